@@ -1,0 +1,161 @@
+"""Derive the short Hermann-Mauguin symbol of a space group from its operations.
+
+The symbol is built by the rules of the International Tables, volume A: the centring of the
+conventional cell, then the mirror, glide or axis found along each of its symmetry directions.
+"""
+
+from functools import cached_property
+from itertools import permutations, product
+
+import numpy as np
+
+# The standard settings of the orthorhombic groups, 16 to 74. No rule picks their order of axes.
+ORTHORHOMBIC_SYMBOLS = """
+    P222 P222_1 P2_12_12 P2_12_12_1 C222_1 C222 F222 I222 I2_12_12_1
+    Pmm2 Pmc2_1 Pcc2 Pma2 Pca2_1 Pnc2 Pmn2_1 Pba2 Pna2_1 Pnn2 Cmm2 Cmc2_1 Ccc2
+    Amm2 Aem2 Ama2 Aea2 Fmm2 Fdd2 Imm2 Iba2 Ima2
+    Pmmm Pnnn Pccm Pban Pmma Pnna Pmna Pcca Pbam Pccn Pbcm Pnnm Pmmn Pbcn Pbca Pnma
+    Cmcm Cmce Cmmm Cccm Cmme Ccce Fmmm Fddd Immm Ibam Ibca Imma
+""".split()
+
+_ORDER_BY_TRACE = {3: 1, -1: 2, 0: 3, 1: 4, 2: 6}
+# Glide vectors and centring translations, in twelfths of the conventional cell.
+_GLIDES = {(0, 0, 0): "m", (6, 0, 0): "a", (0, 6, 0): "b", (0, 0, 6): "c"}
+_CENTRINGS = {(0, 6, 6): "A", (6, 0, 6): "B", (6, 6, 0): "C", (6, 6, 6): "I"}
+_TRANSLATIONS = np.array(list(product(range(-2, 3), repeat=3)))
+_IDENTITY = np.eye(3, dtype=int)
+
+
+class SpaceGroup:
+    """Operations ``position @ matrix + shift`` in a reduced primitive cell, one per matrix."""
+
+    def __init__(self, lattice: np.ndarray, matrices: np.ndarray, shifts: np.ndarray):
+        self._lattice = lattice
+        self._shifts = shifts - np.rint(shifts)
+        self._proper = np.linalg.det(matrices) > 0
+        self._rotations = np.where(self._proper[:, None, None], matrices, -matrices)
+        self._orders = np.array([_ORDER_BY_TRACE[t] for t in self._rotations.trace(0, 1, 2)])
+
+        # The sum of a rotation's powers sends every vector to a multiple of its axis.
+        self._sums, power = np.zeros_like(matrices), _IDENTITY
+        for exponent in range(self._orders.max()):
+            self._sums += power * (exponent < self._orders)[:, None, None]
+            power = power @ self._rotations
+        axes = self._sums[np.arange(len(matrices)), np.abs(self._sums).sum(axis=2).argmax(axis=1)]
+        self._axes = axes // np.gcd.reduce(axes, axis=1)[:, None]
+        self._has_inversion = (~self._proper & (self._orders == 1)).any()
+
+    @cached_property
+    def crystal_system(self) -> str:
+        if (self._proper & (self._orders == 3)).sum() == 8:
+            return "cubic"
+        if self._orders.max() == 2:
+            return "monoclinic" if len(self._axes_of_order(2)) == 1 else "orthorhombic"
+        return {1: "triclinic", 3: "trigonal", 4: "tetragonal", 6: "hexagonal"}[self._orders.max()]
+
+    def symbol(self) -> str | None:
+        """Such as ``P4_2/mnm``; None if the shifts belong to no space group."""
+        match self.crystal_system:
+            case "triclinic":
+                return "P-1" if self._has_inversion else "P1"
+            case "monoclinic":
+                return self._monoclinic()
+            case "orthorhombic":
+                return self._orthorhombic()
+            case "cubic":
+                return self._cubic()
+        return self._uniaxial()
+
+    def _monoclinic(self) -> str:
+        (axis,) = self._axes_of_order(2)
+        is_centred = (self._sums[self._orders == 2] % 2).any()
+        plane = _preferred(self._planes(axis, _IDENTITY), "m", otherwise="c")
+        return ("C" if is_centred else "P") + "/".join(filter(None, [self._axis(axis, 2), plane]))
+
+    def _orthorhombic(self) -> str | None:
+        for cell in map(np.array, permutations(self._axes_of_order(2))):
+            options = [self._planes(axis, cell) or {self._axis(axis, 2)} for axis in cell]
+            for parts in product(_centring(cell), *options):
+                if (symbol := "".join(parts)) in ORTHORHOMBIC_SYMBOLS:
+                    return "I2_12_12_1" if symbol == "I222" and not self._axes_meet(cell) else symbol
+        return None
+
+    def _cubic(self) -> str:
+        cell = np.array(self._axes_of_order(4) or self._axes_of_order(2))
+        centring, diagonal = _centring(cell), cell[0] - cell[1]
+        planes = {"a" if letter in "bc" else letter for letter in self._planes(cell[2], cell)}
+        first = _preferred(planes, "madn") or self._axis(cell[2], 4) or self._axis(cell[2], 2)
+        if centring + first == "I2" and not self._axes_meet(cell):
+            first = "2_1"
+        glide = {"P": "n", "F": "c", "I": "d"}[centring]
+        third = _preferred(self._planes(diagonal, cell), "m", glide) or self._axis(diagonal, 2)
+        return centring + first + ("-3" if self._has_inversion else "3") + third
+
+    def _uniaxial(self) -> str:
+        """Trigonal, tetragonal and hexagonal groups."""
+        order = self._orders.max()
+        turn = np.flatnonzero(self._orders == (4 if order == 4 else 3))[0]
+        flat = _TRANSLATIONS[_TRANSLATIONS.any(1) & ~(_TRANSLATIONS @ self._sums[turn]).any(1)]
+        a = flat[np.linalg.norm(flat @ self._lattice, axis=1).argmin()]
+        a, b, c = cell = np.array([a, a @ self._rotations[turn], self._axes[turn]])
+        centring = _centring(cell)
+
+        first = "-3" if order == 3 and self._has_inversion else self._axis(c, order)
+        if order > 3 and self._has_inversion:
+            first += "/" + _preferred(self._planes(c, cell), "ma", otherwise="n")
+        glide = "d" if centring == "I" else "c"
+        second = _preferred(self._planes(a, cell), "mcbn" if order == 4 else "m", otherwise="c")
+        third = _preferred(self._planes(a - b, cell), "m", otherwise=glide)
+        others = [second or self._axis(a, 2), third or self._axis(a - b, 2)]
+        filler = "1" if any(others) and centring == "P" else ""
+        return centring + first + "".join(part or filler for part in others)
+
+    def _axes_of_order(self, order: int) -> list[tuple[int, ...]]:
+        axes = self._axes[self._orders == order]
+        return sorted({max(tuple(axis), tuple(-axis)) for axis in axes})
+
+    def _along(self, axis: np.ndarray, order: int, proper: bool) -> np.ndarray:
+        parallel = (self._axes == axis).all(axis=1) | (-self._axes == axis).all(axis=1)
+        return np.flatnonzero(parallel & (self._orders == order) & (self._proper == proper))
+
+    def _axis(self, direction: np.ndarray, order: int) -> str:
+        """The rotation, least screw or rotoinversion of this order along a direction, if any."""
+        if not len(rotations := self._along(direction, order, proper=True)):
+            return f"-{order}" if order > 2 and len(self._along(direction, order, False)) else ""
+        axis, rotation = self._axes[rotations[0]], self._rotations[rotations[0]]
+        handedness = sum(np.linalg.det([axis, v, v @ rotation] @ self._lattice) for v in _IDENTITY)
+        advances = (self._shifts[rotations[0]] + _TRANSLATIONS) @ self._sums[rotations[0]]
+        screw = int((np.rint(np.sign(handedness) * advances @ axis / (axis @ axis)) % order).min())
+        return f"{order}_{screw}" if screw else str(order)
+
+    def _planes(self, normal: np.ndarray, cell: np.ndarray) -> set[str]:
+        """The letters of the mirror and glide planes across a direction."""
+        letters = set()
+        for mirror in self._along(normal, 2, proper=False):
+            twice = (self._shifts[mirror] + _TRANSLATIONS) @ (_IDENTITY - self._rotations[mirror])
+            for glide in set(map(tuple, _twelfths(twice / 2, cell).tolist())):
+                letters.add(_GLIDES.get(glide, "d" if {3, 9} & set(glide) else "n"))
+        return letters | {"e"} if len(letters & set("abc")) == 2 else letters
+
+    def _axes_meet(self, cell: np.ndarray) -> bool:
+        """In a body-centred cell, whether the pure twofold axes along a and c cross."""
+        about_a, about_c = (
+            _twelfths(self._shifts[self._along(cell[k], 2, proper=True)[0]], cell) for k in (0, 2)
+        )
+        return (about_a[1] - about_a[0] - about_c[1] + about_c[2]) % 12 == 0
+
+
+def _twelfths(vectors: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    return np.rint(12 * vectors @ np.linalg.inv(cell)).astype(int) % 12
+
+
+def _centring(cell: np.ndarray) -> str:
+    lattice_points = round(abs(np.linalg.det(cell)))
+    if lattice_points == 2:
+        return _CENTRINGS[tuple(_twelfths(_IDENTITY, cell).max(axis=0))]
+    return {1: "P", 3: "R", 4: "F"}[lattice_points]
+
+
+def _preferred(letters: set[str], priority: str, otherwise: str = "") -> str:
+    """The first letter of ``priority`` that is present; nothing if there is no plane at all."""
+    return next((letter for letter in priority if letter in letters), otherwise if letters else "")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crystal_screen.functions.paths import with_slashes
 from crystal_screen.operators.diagnosis import DIAGNOSIS_COLUMNS, compact_report, diagnose
 from crystal_screen.operators.error_history import reprocess_queue
 from crystal_screen.operators.error_report import markdown_report, report_entries
@@ -13,7 +14,7 @@ from crystal_screen.sources.csv_files import (
     write_csv,
     write_csv_file,
 )
-from crystal_screen.sources.file_tree import as_file_table
+from crystal_screen.sources.file_tree import as_file_table, list_files, read_files
 from crystal_screen.storage import materialize, run_together, write_single_file, write_table
 
 DETAILED_CSV = "diagnosis_detailed"
@@ -22,16 +23,28 @@ REPORT = "error_report.md"
 
 
 def diagnose_failures(
-    spark: SparkSession, errors: DataFrame | str, files: DataFrame | str, output_dir: str
+    spark: SparkSession,
+    errors: DataFrame | str,
+    files: DataFrame | str,
+    output_dir: str,
+    report: bool = False,
 ) -> DataFrame:
-    """Classify the failures in a table or in CSV by looking at their files. Returns the diagnosis."""
+    """Classify the failures in a table or in CSV by their files, and return the diagnosis.
+
+    Of a folder tree, only the files that were logged are opened.
+    """
     if isinstance(errors, str):
         errors = read_foreign_csv(spark, errors, FAILURES)
-    diagnosis = diagnose(errors.drop("traceback"), as_file_table(spark, files, "*"))
+    if isinstance(files, str):
+        paths = errors.selectExpr(f"{with_slashes('path')} AS path").distinct()
+        files = read_files(list_files(spark, files).join(paths, "path", "left_semi"), files)
+    diagnosis = diagnose(errors.drop("traceback"), files)
     logged = [name for name in diagnosis.columns if name not in DIAGNOSIS_COLUMNS]
     stored = materialize(diagnosis.select(*DIAGNOSIS_COLUMNS, *logged))
     with replacing(spark, output_dir) as folder:
         write_diagnosis(stored, folder)
+        if report:
+            write_report(stored, folder)
     return stored
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crystal_screen.functions import sql
 from crystal_screen.models.evaluation import error_metrics
 from crystal_screen.models.forests import SavedPipeline, fit_forest
+from crystal_screen.models.loading import TRAINED_MODEL
 from crystal_screen.models.ridge import fit_ridge
 from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.csv_files import write_csv_file
@@ -15,8 +16,6 @@ HELD_OUT_FOLD = 0
 # From this moment per atom upwards, a structure counts as magnetic.
 MAGNETIC_MOMENT = 0.5
 
-WEIGHTS_TABLE = "model_weights.parquet"
-PIPELINE = "pipeline"
 HELD_OUT_ERROR_CSV = "held_out_error.csv"
 
 
@@ -27,7 +26,7 @@ def train_ridge(
     weights = fit_ridge(examples, penalty)
     with replacing(examples.sparkSession, output_dir) as folder:
         named = weights.select(F.lit(name).alias("model"), "feature", "weight")
-        write_table(named, f"{folder}/{WEIGHTS_TABLE}")
+        write_table(named, f"{folder}/{TRAINED_MODEL}")
     return weights
 
 
@@ -49,7 +48,7 @@ def _train_and_test(examples: DataFrame, output_dir: str, prior: float) -> DataF
     stored = materialize(examples)
     held_out = sql.add(stored.where(F.col("fold") == HELD_OUT_FOLD), featurized="true")
     with replacing(examples.sparkSession, output_dir) as folder:
-        path = f"{folder}/{PIPELINE}"
+        path = f"{folder}/{TRAINED_MODEL}"
         fit_forest(stored.where(F.col("fold") != HELD_OUT_FOLD), "label", prior).save(path)
         tested = SavedPipeline.load(path).predict(held_out)
         write_csv_file(error_metrics(tested), f"{folder}/{HELD_OUT_ERROR_CSV}", "n_structures")

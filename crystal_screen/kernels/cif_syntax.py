@@ -16,7 +16,7 @@ from crystal_screen.kernels.ragged import enumerate_items
 _DELIMITED = re.compile(
     rb"""   '([^\r\n]*?)'(?=[ \t\r\n])
         |   "([^\r\n]*?)"(?=[ \t\r\n])
-        |   (?<=[\r\n]);(?:[\r\n](?!;))*+ (.*?) (?:\r?[\r\n];|\n?\Z)
+        |   (?<=[\r\n]);(?:[\r\n](?!;))*+ ((?:[^\r\n]++|[\r\n]++(?!;|\Z))*+) [\r\n]*+;?
         |   \#[^\r\n]*()""",
     re.VERBOSE | re.DOTALL,
 )
@@ -36,12 +36,12 @@ class Tokens:
         blank = np.logical_or.reduce([chars == separator for separator in b" \t\r\n"])
         words = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2)
         spans, bare = _join_delimited(words, chars, text_ends)
-        starts = spans[:, 0]
-        first_chars, fifth_chars = chars[starts], chars.take(starts + 4, mode="clip")
+        starts, ends = spans.T
+        first_chars, fifth_chars = chars[starts], chars[np.minimum(starts + 4, ends)]
 
-        self.file_ends = np.searchsorted(starts, text_ends)
+        self.file_ends = np.searchsorted(starts, text_ends, side="right")
         self.may_be_keyword = bare & ((first_chars == ord("_")) | (fifth_chars == ord("_")))
-        self._is_null = bare & (spans[:, 1] - starts == 1) & np.isin(first_chars, list(b"?."))
+        self._is_null = bare & (ends - starts == 1) & np.isin(first_chars, list(b"?."))
         self._tokens_and_gaps = pa.LargeStringArray.from_buffers(
             spans.size - 1, pa.py_buffer(spans), buffer
         )

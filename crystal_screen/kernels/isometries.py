@@ -85,16 +85,18 @@ def primitive(crystal: Crystal, tolerance: float) -> Crystal:
     positions = crystal.positions @ np.rint(crystal.lattice @ np.linalg.inv(lattice)) % 1
     folded = Crystal(lattice, crystal.species, positions)
 
-    kept, seen = [], np.zeros(len(positions), bool)
+    species, centres, seen = [], [], np.zeros(len(positions), bool)
     copies = round(1 / abs(np.linalg.det(basis)))
     while not seen.all():
         atom = seen.argmin()
         same = _coincide(positions[[atom]], folded.species[[atom]], folded, 2 * tolerance)[0] & ~seen
         if not same.any() or same.sum() % copies:
             return primitive(crystal, tolerance / 2) if tolerance > 1e-6 else crystal
-        kept += [atom] * (same.sum() // copies)
+        gaps = positions[same] - positions[atom]
+        species += [crystal.species[atom]] * (len(gaps) // copies)
+        centres += [positions[atom] + (gaps - np.rint(gaps)).mean(axis=0)] * (len(gaps) // copies)
         seen |= same
-    return Crystal(lattice, crystal.species[kept], positions[kept])
+    return Crystal(lattice, np.array(species), np.array(centres))
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:

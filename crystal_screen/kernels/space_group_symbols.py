@@ -115,7 +115,7 @@ class SpaceGroup:
         return sorted({max(tuple(axis), tuple(-axis)) for axis in axes})
 
     def _along(self, axis: np.ndarray, order: int, proper: bool) -> np.ndarray:
-        parallel = (self._axes == axis).all(axis=1) | (-self._axes == axis).all(axis=1)
+        parallel = (self._axes @ axis) ** 2 == (self._axes**2).sum(axis=1) * np.dot(axis, axis)
         return np.flatnonzero(parallel & (self._orders == order) & (self._proper == proper))
 
     def _axis(self, direction: np.ndarray, order: int) -> str:
@@ -123,9 +123,10 @@ class SpaceGroup:
         if not len(rotations := self._along(direction, order, proper=True)):
             return f"-{order}" if order > 2 and len(self._along(direction, order, False)) else ""
         axis, rotation = self._axes[rotations[0]], self._rotations[rotations[0]]
-        handedness = sum(np.linalg.det([axis, v, v @ rotation] @ self._lattice) for v in _IDENTITY)
+        sense = sum(np.linalg.det([axis, v, v @ rotation] @ self._lattice) for v in _IDENTITY)
+        forwards = axis if sense >= 0 else -axis
         advances = (self._shifts[rotations[0]] + _TRANSLATIONS) @ self._sums[rotations[0]]
-        screw = int((np.rint(np.sign(handedness) * advances @ axis / (axis @ axis)) % order).min())
+        screw = int((np.rint(advances @ forwards / (axis @ axis)) % order).min())
         return f"{order}_{screw}" if screw else str(order)
 
     def _planes(self, normal: np.ndarray, cell: np.ndarray) -> set[str]:

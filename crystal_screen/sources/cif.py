@@ -47,11 +47,12 @@ def parse_cif(files: DataFrame) -> DataFrame:
     frame = "frame" if "frame" in files.columns else "0"
     flagged = sql.compute(files, frame=frame, has_warning=HAS_WARNING, _empty=IS_EMPTY)
     text = F.expr(f"if(_empty, NULL, {TEXT_WITHOUT_BOM})")
-    parsed = sql.unpack(flagged, F.arrow_udf(skipping_nulls(_read_fields), _FIELDS)(text))
+    parsed = sql.unpack(flagged, F.arrow_udf(skipping_nulls(read_fields), _FIELDS)(text))
     return sql.compute(parsed, reason=f"if(_empty, 'empty_file', {DEFECT})").drop("_empty")
 
 
-def _read_fields(texts: pa.Array) -> pa.Array:
+def read_fields(texts: pa.Array) -> pa.Array:
+    """One struct of structure fields for each text of an Arrow batch."""
     batch = CifBatch(texts)
     n_operations, (operations,) = batch.loop(OPERATION_TAG, OPERATION_TAG)
     return to_structs(

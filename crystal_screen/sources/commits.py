@@ -56,6 +56,9 @@ class OutputFolder:
         yield f"{self.root}/{name}"
         if self.last_number() >= number:
             raise RuntimeError(f"Another job wrote to {self.root} in the meantime.")
+        self.publish(name)
+
+    def publish(self, name: str) -> None:
         Location(self.spark, f"{self.root}/_commits/{name}").create_empty()
 
     def _markers(self) -> list[str]:

@@ -22,7 +22,8 @@ def number(value):
 
 def whole_number(value):
     parsed = number(value)
-    return int(parsed) if parsed is not None and parsed.is_integer() and abs(parsed) < 2**31 else None
+    fits = parsed is not None and parsed.is_integer() and -(2**31) <= parsed < 2**31
+    return int(parsed) if fits else None
 
 
 def has_warning(text):

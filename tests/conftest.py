@@ -11,9 +11,11 @@ from crystal_screen.session import build_session
 from tests.brute_force.tables import Tables
 from tests.odd_rows import ODD_ROWS
 
+DEFAULT_SAMPLE = "sf0.01"
+
 
 def pytest_addoption(parser):
-    parser.addoption("--sample", default="sf0.01", help="folder of tables below TEST_DATA_DIR")
+    parser.addoption("--sample", default=DEFAULT_SAMPLE, help="folder of tables below TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +37,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data(request, tmp_path_factory):
     """A folder with the sample tables and the odd rows, and its content in Python."""
-    sample = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample")
+    sample = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample", DEFAULT_SAMPLE)
     folder = tmp_path_factory.mktemp("tables")
     for name in TABLES:
         rows = pq.read_table(sample / f"{name}.parquet")

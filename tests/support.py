@@ -1,5 +1,6 @@
-"""Comparing results with expected rows."""
+"""Setting up inputs, and comparing results with expected rows."""
 
+import csv
 import math
 from collections import namedtuple
 from numbers import Real
@@ -12,6 +13,23 @@ def table(spark, name, rows):
     return spark.createDataFrame(rows, TABLES[name])
 
 
+def write_tree(root, contents):
+    """Write texts or bytes at their relative paths, and return the root as text."""
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
+def read_csv_rows(path):
+    """The sorted records of a CSV file, or of a folder of them, as Python's own reader sees them."""
+    rows = []
+    for part in path.glob("*.csv") if path.is_dir() else [path]:
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return sorted(rows, key=lambda row: list(row.values()))
+
+
 def records(result):
     """The rows of a DataFrame or an Arrow table as named tuples, with times in UTC."""
     arrow = result.toArrow() if hasattr(result, "toArrow") else result

@@ -1,0 +1,44 @@
+"""Queries against their statement in DuckDB SQL."""
+
+import duckdb
+import pytest
+
+from crystal_screen.plans import failures, failures_sql, generation, generation_sql
+from crystal_screen.schemas import TABLES
+from tests.support import assert_rows, records
+
+STATEMENTS = {
+    failures.diagnose_failed_files: failures_sql.FAILURE_DIAGNOSIS,
+    failures.render_error_report: failures_sql.REPORT_ENTRIES,
+    failures.compact_error_report: failures_sql.ERRORS_BY_SOURCE_AND_CATEGORY,
+    failures.write_debug_errors: failures_sql.EXPORTED_LOG,
+    failures.errors_by_category: failures_sql.ERRORS_BY_CATEGORY,
+    failures.errors_by_source: failures_sql.ERRORS_BY_SOURCE,
+    failures.top_messages: failures_sql.TOP_MESSAGES,
+    failures.example_files: failures_sql.EXAMPLE_FILES,
+    failures.sample_failures_for_review: failures_sql.REVIEW_SAMPLE,
+    failures.compare_error_batches: failures_sql.BATCH_COMPARISON,
+    failures.failure_transitions: failures_sql.FAILURE_TRANSITIONS,
+    failures.traceback_signatures: failures_sql.TRACEBACK_SIGNATURES,
+    failures.reprocess_queue: failures_sql.REPROCESS_QUEUE,
+    generation.missing_samples: generation_sql.MISSING_SAMPLES,
+    generation.consolidate_snapshots: generation_sql.CONSOLIDATED_SNAPSHOTS,
+    generation.duplicate_file_contents: generation_sql.DUPLICATE_CONTENTS,
+}
+
+
+@pytest.fixture(scope="module")
+def database(data):
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data.folder}/{name}.parquet'")
+        yield connection
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_equals_its_sql(run, database, query):
+    expected = database.sql(STATEMENTS[query]).to_arrow_table()
+    result = run(query).toArrow()
+    assert result.column_names == expected.column_names
+    assert [column.type.id for column in result] == [column.type.id for column in expected]
+    assert_rows(result, records(expected), tolerance=0)

@@ -1,4 +1,4 @@
-"""Symmetry operations written like ``-x+y, 1/2-X, z+.5``."""
+"""Symmetry operations, written as three sums like ``-x+y, 1/2-X, z+.5``."""
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.numbers import DECIMAL_PATTERN
@@ -9,21 +9,29 @@ IDENTITY = "x, y, z"
 _CONSTANT = rf"(?:[0-9]++/0*+[1-9][0-9]*+|{DECIMAL_PATTERN})"
 _TERM = rf"(?:[xyzXYZ]|{_CONSTANT})"
 _SUM = rf"[+-]?+{_TERM}(?:[+-]{_TERM})*+"
-_OPERATION = rf"\A{_SUM},{_SUM},{_SUM}\z"
-
-
-def is_readable(operation: str) -> str:
-    """Whether the text is three sums of axes, decimals and fractions. Never null."""
-    return f"coalesce(replace({operation}, ' ', '') RLIKE {sql.text(_OPERATION)}, false)"
+_OPERATION_LIST = rf"\A(?:;{_SUM},{_SUM},{_SUM})++\z"
 
 
 def is_identity_only(operations: str) -> str:
     """Whether a list of operations is absent or the usual spelling of the identity alone."""
-    return f"coalesce(forall({operations}, operation -> operation = '{IDENTITY}'), true)"
+    return f"coalesce(forall({operations}, operation -> operation <=> '{IDENTITY}'), true)"
+
 
+def are_readable(operations: str) -> str:
+    """Whether each listed operation is three sums of axes, decimals and fractions."""
+    listing = f"replace(';' || array_join({operations}, ';', '?'), ' ', '')"
+    return f"""({is_identity_only(operations)}
+                OR {listing} RLIKE {sql.text(_OPERATION_LIST)}
+                AND NOT contains(array_join({operations}, ''), ';'))"""
 
-def affine_rows(operation: str) -> str:
-    """A readable operation as three structs: the factors ``x``, ``y``, ``z`` and a ``shift``."""
+
+def read_operations(operations: str) -> str:
+    """A readable list of operations as a struct of ``sums`` and ``operations``.
+
+    ``sums`` are the distinct sums, each as its factors ``x``, ``y``, ``z`` and its ``shift``. An
+    operation is the positions ``x``, ``y``, ``z`` of its three sums among them. Even 192 operations
+    are made of a dozen sums, so only those have to be read, and evaluated for each site.
+    """
 
     def factor(axis: str) -> str:
         # Removing every "-x" shortens a sum by 2 per negative term; every "x", by 1 per term.
@@ -34,7 +42,15 @@ def affine_rows(operation: str) -> str:
     value = """if(contains(term, '/'),
         double(substring_index(term, '/', 1)) / double(substring_index(term, '/', -1)),
         double(term))"""
-    row = sql.struct(
+    coefficients = sql.struct(
         **{axis: factor(axis) for axis in AXES}, shift=sql.total(constants, "term", value)
     )
-    return f"transform(split(lower(replace({operation}, ' ', '')), ','), terms -> {row})"
+    positions = {
+        axis: f"int(array_position(texts, listed[3 * op_no + {i}])) - 1" for i, axis in enumerate(AXES)
+    }
+    table = sql.struct(
+        sums=f"transform(texts, terms -> {coefficients})",
+        operations=f"transform({operations}, (operation, op_no) -> {sql.struct(**positions)})",
+    )
+    listed = f"split(lower(replace(array_join({operations}, ','), ' ', '')), ',')"
+    return sql.let("listed", listed, sql.let("texts", "array_distinct(listed)", table))

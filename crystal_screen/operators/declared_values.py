@@ -7,10 +7,11 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.formulas import read_structural_formula, read_sum_formula
 from crystal_screen.functions.lattice import volume
 from crystal_screen.functions.numbers import NOISE, comparable
-from crystal_screen.functions.operations import affine_rows, is_identity_only
+from crystal_screen.functions.operations import IDENTITY, read_operations
 from crystal_screen.kernels.operation_groups import SHIFT_STEPS, closure_sizes
 from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.symmetry import with_atoms
+from crystal_screen.schemas import AXES
 
 VOLUME_TOLERANCE = 0.01
 AMOUNT_TOLERANCE = 1e-6
@@ -52,15 +53,14 @@ def with_operation_closure(structures: DataFrame) -> DataFrame:
 
     ``n_closed`` is null where the operations generate more than any crystal has.
     """
-    steps = f"int(pmod(row.shift, 1D) * {SHIFT_STEPS} + 0.5 + {NOISE}) % {SHIFT_STEPS}"
-    row = f"concat_ws(' ', int(row.x), int(row.y), int(row.z), {steps})"
-    operation = f"array_join(transform({affine_rows('operation')}, row -> {row}), ' ')"
-    listed = f"sort_array(array_distinct(transform(symops, operation -> {operation})))"
-    canonical = sql.compute(structures, _listed=f"if({is_identity_only('symops')}, NULL, {listed})")
-    closed = F.arrow_udf(closure_sizes, "int")(F.array_join("_listed", " "))
-    counted = sql.compute(
-        canonical.withColumn("n_closed", closed),
-        n_listed="coalesce(array_size(_listed), 1)",
-        n_closed="if(_listed IS NULL, 1, n_closed)",
+    steps = f"int(pmod(s.shift, 1D) * {SHIFT_STEPS} + 0.5 + {NOISE}) % {SHIFT_STEPS}"
+    rows = f"transform(symmetry.sums, s -> concat_ws(' ', int(s.x), int(s.y), int(s.z), {steps}))"
+    matrix = " || ' ' || ".join(f"rows[operation.{axis}]" for axis in AXES)
+    matrices = sql.let("rows", rows, f"transform(symmetry.operations, operation -> {matrix})")
+    symmetry = read_operations(f"if(array_size(symops) > 0, symops, array('{IDENTITY}'))")
+    listed = sql.compute(
+        structures, _listed=f"sort_array(array_distinct({sql.let('symmetry', symmetry, matrices)}))"
     )
-    return sql.add(counted, is_complete="n_listed <=> n_closed").drop("_listed")
+    n_closed = F.arrow_udf(closure_sizes, "int")(F.array_join("_listed", " "))
+    counts = F.struct(F.size("_listed").alias("n_listed"), n_closed.alias("n_closed"))
+    return sql.add(sql.unpack(listed, counts), is_complete="n_listed <=> n_closed").drop("_listed")

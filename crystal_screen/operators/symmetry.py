@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from crystal_screen.functions import sql
 from crystal_screen.functions.lattice import wrap, wrapped_gap
 from crystal_screen.functions.numbers import NOISE
-from crystal_screen.functions.operations import affine_rows, is_identity_only
+from crystal_screen.functions.operations import is_identity_only, read_operations
 from crystal_screen.schemas import AXES
 
 ATOM_FIELDS = ("site_no", "op_no", "element", "label", *AXES, "occupancy")
@@ -28,8 +28,8 @@ def with_atoms(
     """
     as_listed = f"transform(sites, (site, site_no) -> {_atom(fields, 'site', op_no='0')})"
     expanded = sql.let(
-        "operations",
-        f"transform(symops, operation -> {affine_rows('operation')})",
+        "symmetry",
+        read_operations("symops"),
         f"flatten(transform(sites, (site, site_no) -> {_orbit(fields, tolerance)}))",
     )
     atoms = f"""CASE WHEN reason IS NOT NULL THEN NULL
@@ -51,12 +51,14 @@ def _atom(fields: Sequence[str], position: str, op_no: str) -> str:
 
 
 def _orbit(fields: Sequence[str], tolerance: float) -> str:
-    """The atoms that ``operations`` make of ``site``."""
-
-    def coordinate(row: str) -> str:
-        return f"pmod({row}.x * site.x + {row}.y * site.y + {row}.z * site.z + {row}.shift, 1D)"
-
-    image = sql.struct(**{axis: coordinate(f"rows[{i}]") for i, axis in enumerate(AXES)})
+    """The atoms that ``symmetry`` makes of ``site``."""
+    coordinate = "pmod(s.x * site.x + s.y * site.y + s.z * site.z + s.shift, 1D)"
+    image = sql.struct(**{axis: f"coordinates[operation.{axis}]" for axis in AXES})
+    images = sql.let(
+        "coordinates",
+        f"transform(symmetry.sums, s -> {coordinate})",
+        f"transform(symmetry.operations, operation -> {image})",
+    )
     limit = sql.double(tolerance - NOISE / 2)
     coincide = sql.all_of(
         f"{wrapped_gap(f'image.{axis}', f'earlier.{axis}')} < {limit}" for axis in AXES
@@ -68,5 +70,4 @@ def _orbit(fields: Sequence[str], tolerance: float) -> str:
         f"filter(points, (image, i) -> NOT exists(slice(points, 1, i), earlier -> {coincide}))",
     )
     atom = _atom(fields, "image", op_no="int(array_position(images, image)) - 1")
-    images = f"transform(operations, rows -> {image})"
     return sql.let("images", images, f"transform({kept}, image -> {atom})")

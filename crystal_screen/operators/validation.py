@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from crystal_screen.functions import sql
 from crystal_screen.functions.lattice import is_good_cell
 from crystal_screen.functions.numbers import is_finite
-from crystal_screen.functions.operations import is_readable
+from crystal_screen.functions.operations import are_readable
 from crystal_screen.schemas import AXES
 
 _IS_GOOD_SITE = sql.all_of(
@@ -21,7 +21,7 @@ DEFECT = f"""CASE
     WHEN NOT {is_good_cell("cell")} THEN 'bad_cell'
     WHEN sites IS NULL OR size(sites) = 0 THEN 'no_sites'
     WHEN exists(sites, site -> NOT coalesce({_IS_GOOD_SITE}, false)) THEN 'bad_site'
-    WHEN exists(symops, operation -> NOT {is_readable("operation")}) THEN 'bad_operation'
+    WHEN NOT {are_readable("symops")} THEN 'bad_operation'
 END"""
 
 

@@ -158,7 +158,9 @@ def write_files(files: DataFrame, root: str, path_column: str = "path") -> DataF
     Returns the other columns and ``written``, which is also false where the path would lead out of
     ``root``.
     """
-    uri = Location(files.sparkSession, root).uri
+    target = Location(files.sparkSession, root)
+    target.create_folder()
+    uri = target.uri
 
     def write(paths: pa.Array, contents: pa.Array) -> pa.Array:
         pairs = list(zip(paths.to_pylist(), contents.to_pylist()))

@@ -36,6 +36,9 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def create_empty(self) -> None:
         self._fs.create(self._path, False).close()
 

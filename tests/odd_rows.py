@@ -123,6 +123,8 @@ def structures():
         *({"sites": [("Fe", value, 0, 0)]} for value in (None, math.nan, -math.inf)),
         *({"sites": [("Fe", 0, 0, 0, value)]} for value in (0, 1.01, math.nan, 1e-6)),
         *({"symops": [text]} for text in (None, "", "x,y,z,", "2x,y,z", "x+1/0,y,z", "--x,y,z")),
+        {"symops": ["x,y,z;x,y,z"]},
+        {"symops": ["x, y, z", None]},
         {"symops": []},
         {"symops": ["x, y, z", "x, y, z"]},
         {"symops": ["x-1/2,y,z", "1/2+X,y,z"]},

@@ -13,11 +13,6 @@ def read_number(value: str) -> str:
     return f"try_cast(regexp_extract({value}, {pattern}, 1) AS double)"
 
 
-def as_whole_number(value: str) -> str:
-    """A double as an int; null if it has a fractional part or is too large."""
-    return sql.let("n", value, "if(n = rint(n), try_cast(n AS int), NULL)")
-
-
 def is_finite(value: str) -> str:
     """False for NaN too, which Spark orders above infinity."""
     return f"(abs({value}) < double('inf'))"

@@ -1,63 +1,61 @@
 """Link near-identical structures within groups of bounded size."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from crystal_screen.kernels.ragged import (
-    enumerate_items,
-    lengths_of,
-    offsets_of,
-    to_lists,
-    to_matrix,
-    to_rows,
-    to_structs,
-)
+from crystal_screen.kernels.ragged import enumerate_items, lengths_of, offsets_of, to_matrix, to_rows
 from crystal_screen.schemas import AXES
 
 _MAX_ATOM_PAIRS = 2**18
 
 
-def link_groups(groups: pa.ListArray, profile_limits: np.ndarray, position_limit: float) -> pa.Array:
-    """For each member of each group, the smallest id and the size of its family in that group.
-
-    A family grows by searching from its members. Each search looks only at structures that have no
-    family yet, so a group of copies costs one comparison per structure, not one per pair.
-    """
-    members = groups.flatten()
-    ids = members.field("structure_id").to_numpy()
-    profiles = to_rows(members.field("profile"), len(profile_limits))
-    atoms = _Atoms(members.field("atoms"), position_limit)
-    family_id, family_size = ids.copy(), np.ones(len(ids), np.int64)
-
-    offsets = offsets_of(lengths_of(groups))
-    for start, stop in zip(offsets, offsets[1:]):
-        unplaced = np.arange(start, stop)
-        while len(unplaced) > 1:
-            family, unplaced, searched = [unplaced[0]], unplaced[1:], 0
-            while searched < len(family) and len(unplaced):
-                member = family[searched]
-                near = (np.abs(profiles[unplaced] - profiles[member]) < profile_limits).all(axis=1)
-                if near.any():
-                    near[near] = atoms.agree(member, unplaced[near])
-                    family.extend(unplaced[near])
-                    unplaced = unplaced[~near]
-                searched += 1
-            family_id[family], family_size[family] = ids[family].min(), len(family)
-
-    families = to_structs(structure_id=ids, family_id=family_id, family_size=family_size)
-    return to_lists(families, lengths_of(groups))
-
+class Comparer:
+    """Structures, known by their positions in a batch, each with a profile and a list of atoms."""
 
-class _Atoms:
-    def __init__(self, atom_lists: pa.ListArray, limit: float):
+    def __init__(
+        self, profiles: pa.ListArray, atom_lists: pa.ListArray, limits: np.ndarray, atom_limit: float
+    ):
+        self._profiles = to_rows(profiles, len(limits))
+        self._limits = limits
         atoms = atom_lists.flatten()
         self._counts = lengths_of(atom_lists)
         self._offsets = offsets_of(self._counts)
         self._species = atoms.field("element").dictionary_encode().indices.to_numpy()
         self._coordinates = to_matrix(atoms, AXES).T.copy()
-        self._limit = limit
+        self._atom_limit = atom_limit
+
+    def families(self, group: np.ndarray) -> Iterator[list[int]]:
+        """Divide a group into families, each grown by searching from its members.
+
+        A search looks only at structures that have no family yet, so a group of copies costs one
+        comparison per structure, not one per pair.
+        """
+        while len(group):
+            family, group, searched = [group[0]], group[1:], 0
+            while searched < len(family) and len(group):
+                near = self.are_near(family[searched], group)
+                family.extend(group[near])
+                group, searched = group[~near], searched + 1
+            yield family
+
+    def bridges(self, ours: np.ndarray, theirs: np.ndarray, family: np.ndarray) -> Iterator[tuple]:
+        """The pairs of different known families that a near pair of ours and theirs joins."""
+        for own_family in np.unique(family[ours]):
+            unlinked = theirs[family[theirs] != own_family]
+            for member in ours[family[ours] == own_family]:
+                for other_family in np.unique(family[unlinked[self.are_near(member, unlinked)]]):
+                    unlinked = unlinked[family[unlinked] != other_family]
+                    yield own_family, other_family
+
+    def are_near(self, structure: int, others: np.ndarray) -> np.ndarray:
+        near = (np.abs(self._profiles[others] - self._profiles[structure]) < self._limits).all(axis=1)
+        if near.any():
+            near[near] = self._atoms_agree(structure, others[near])
+        return near
 
-    def agree(self, structure: int, others: np.ndarray) -> np.ndarray:
+    def _atoms_agree(self, structure: int, others: np.ndarray) -> np.ndarray:
         """For each other structure, whether every atom of either has a partner in the other."""
         own = slice(*self._offsets[structure : structure + 2])
         other_no, atom_no = enumerate_items(self._counts[others])
@@ -71,7 +69,7 @@ class _Atoms:
             partners = self._species[part, None] == self._species[own]
             for coordinate in self._coordinates:
                 gap = coordinate[part, None] - coordinate[own]
-                partners &= np.abs(gap - np.rint(gap)) < self._limit
+                partners &= np.abs(gap - np.rint(gap)) < self._atom_limit
             all_theirs_met[owner[~partners.any(axis=1)]] = False
             their_atom, own_atom = partners.nonzero()
             own_met[owner[their_atom], own_atom] = True

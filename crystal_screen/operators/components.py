@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
+from crystal_screen.operators.skew import salted_join
 from crystal_screen.storage import materialize
 
 
@@ -25,13 +26,13 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at its parent's least parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    moved = edges.join(grandparents, "parent", "left")
+    moved = salted_join(edges, grandparents, ["parent"])
     return moved.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's least parent, and hang its other parents from that one."""
-    paired = edges.join(_least_parents(edges), "node")
+    paired = salted_join(edges, _least_parents(edges), ["node"])
     return paired.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
 
 

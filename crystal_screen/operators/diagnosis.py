@@ -7,6 +7,7 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.numbers import percent
 from crystal_screen.functions.paths import source_of, with_slashes
 from crystal_screen.operators.ordering import top_per_group
+from crystal_screen.operators.skew import salted_join
 from crystal_screen.sources.cif import HAS_WARNING
 
 # The failure categories in order of precedence, and the hint that reports show for each.
@@ -48,7 +49,7 @@ def attach_evidence(errors: DataFrame, files: DataFrame) -> DataFrame:
         error="nullif(error, '')",
     )
     facts = files.selectExpr("path", "size_bytes", f"{HAS_WARNING} AS has_warning")
-    return logged.join(facts, "path", "left")
+    return salted_join(logged, facts, ["path"])
 
 
 def classify(evidence: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Structures that are the same, or nearly the same, in the cell in which they are stored."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,13 +10,15 @@ from pyspark.sql import functions as F
 from crystal_screen.functions import sql
 from crystal_screen.functions.lattice import wrapped_gap
 from crystal_screen.functions.numbers import NOISE
-from crystal_screen.kernels.families import link_groups
+from crystal_screen.kernels.families import Comparer
+from crystal_screen.kernels.ragged import lengths_of, offsets_of, to_lists, to_structs
 from crystal_screen.operators.components import connected_components
 from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.skew import (
     cogroup_in_tiles,
     grid_blocks,
-    with_chunk_count,
+    join_summary,
+    oversized_groups,
     with_group_summary,
 )
 from crystal_screen.operators.symmetry import with_atoms
@@ -31,7 +35,6 @@ CHUNK_SIZE = 2000
 _PROBES = ((0.13, 0.29, 0.71), (0.59, 0.83, 0.17), (0.89, 0.43, 0.37))
 _PROFILE_TOLERANCES = [LENGTH_TOLERANCE] * 3 + [ANGLE_TOLERANCE] * 3 + [POSITION_TOLERANCE] * 3
 _MEMBER = ("structure_id", "profile", "atoms")
-_FAMILY = "structure_id:bigint, family_id:bigint, family_size:bigint"
 
 
 def fingerprint() -> str:
@@ -71,11 +74,12 @@ def near_duplicate_families(valid: DataFrame, chunk_size: int = CHUNK_SIZE) -> D
             "structure_id", "formula_sum", f"{_profile()} AS profile", "atoms"
         )
     )
-    crowded = points.groupBy("formula_sum").count().where(F.col("count") > chunk_size)
+    crowded = oversized_groups(points, "formula_sum", chunk_size)
     if crowded.isEmpty():
         return _link_within(points, "formula_sum")
-    settled = _link_within(points.join(crowded, "formula_sum", "left_anti"), "formula_sum")
-    return settled.union(_link_crowded(points.join(crowded, "formula_sum", "left_semi"), chunk_size))
+    marked = join_summary(points, crowded, ["formula_sum"])
+    settled = _link_within(marked.where("n_chunks IS NULL"), "formula_sum")
+    return settled.union(_link_crowded(marked.where("n_chunks > 1"), chunk_size))
 
 
 def _profile() -> str:
@@ -89,20 +93,11 @@ def _profile() -> str:
     return sql.array([*(f"cell.{field}" for field in CELL_FIELDS), *map(gap_to, _PROBES)])
 
 
-def _link(groups: pa.Array) -> pa.Array:
-    return link_groups(groups, np.add(_PROFILE_TOLERANCES, NOISE / 2), POSITION_TOLERANCE + NOISE / 2)
-
-
 def _link_within(points: DataFrame, *keys: str) -> DataFrame:
     """Families as far as they show within each group. Groups must be of bounded size."""
     groups = points.groupBy(*keys).agg(F.collect_list(F.struct(*_MEMBER)).alias("members"))
-    return groups.select(F.inline(F.arrow_udf(_link, f"array<struct<{_FAMILY}>>")("members")))
-
-
-def _link_across(left: pa.Table, right: pa.Table) -> pa.Table:
-    both = pa.concat_tables([left.select(_MEMBER), right.select(_MEMBER)], promote_options="default")
-    members = both.to_struct_array().combine_chunks()
-    return pa.Table.from_struct_array(_link(pa.ListArray.from_arrays([0, len(both)], members)).values)
+    families = "array<struct<structure_id:bigint, family_id:bigint, family_size:bigint>>"
+    return groups.select(F.inline(F.arrow_udf(_families_of_groups, families)("members")))
 
 
 def _link_crowded(points: DataFrame, chunk_size: int) -> DataFrame:
@@ -114,31 +109,60 @@ def _link_crowded(points: DataFrame, chunk_size: int) -> DataFrame:
     to be compared with the whole block.
     """
     blocks = grid_blocks("formula_sum", "profile", _PROFILE_TOLERANCES)
-    placed = points.selectExpr(*_MEMBER, f"explode({blocks}) AS block")
-    placed = materialize(with_chunk_count(placed, ["block"], chunk_size))
+    placed = materialize(points.selectExpr(*_MEMBER, f"explode({blocks}) AS block"))
+    placed = join_summary(placed, oversized_groups(placed, "block", chunk_size), ["block"])
     divided = placed.selectExpr("*", "explode(if(n_chunks > 1, array(0, 1), array(0))) AS division")
     chunked = sql.add(divided, chunk="pmod(xxhash64(structure_id, division), n_chunks)")
-    forest = connected_components(_edges(_link_within(chunked, "block", "division", "chunk")))
-
-    oversized = _with_family(placed.where("n_chunks > 1"), forest)
-    sizes = oversized.groupBy("block", "family_id").count()
-    largest = sql.aggregate(sizes, ["block"], family_id="max_by(family_id, struct(count, family_id))")
-    outsiders = materialize(oversized.join(largest, ["block", "family_id"], "left_anti"))
-    if not outsiders.isEmpty():
-        their_blocks = placed.join(outsiders.select("block").distinct(), "block", "left_semi")
-        tiles = cogroup_in_tiles(outsiders, their_blocks, "block", chunk_size)
-        links = tiles.applyInArrow(_link_across, f"struct<{_FAMILY}>")
-        forest = connected_components(forest.union(_edges(links)))
-
-    members = _with_family(points.select("structure_id"), forest)
-    sized = with_group_summary(members, "family_id", "structure_id")
+    linked = _link_within(chunked, "block", "division", "chunk")
+    forest = connected_components(linked.selectExpr("structure_id AS node", "family_id AS parent"))
+
+    bridges = materialize(_bridges_in_blocks(_with_family(placed.where("n_chunks > 1"), forest), chunk_size))
+    if not bridges.isEmpty():
+        forest = connected_components(forest.union(bridges))
+    sized = with_group_summary(_with_family(points, forest), "family_id", "structure_id")
     return sized.selectExpr("structure_id", "family_id", "group_size AS family_size")
 
 
-def _edges(families: DataFrame) -> DataFrame:
-    return families.selectExpr("structure_id AS node", "family_id AS parent")
+def _bridges_in_blocks(members: DataFrame, chunk_size: int) -> DataFrame:
+    """Edges between families, from comparing whoever is outside a block's largest with the block."""
+    members = materialize(members)
+    summary = sql.aggregate(
+        members.groupBy("block", "family_id").count(),
+        ["block"],
+        largest="max_by(family_id, struct(count, family_id))",
+        n_families="count(*)",
+    )
+    divided = join_summary(members, summary.where("n_families > 1"), ["block"], "inner")
+    tiles = cogroup_in_tiles(divided.where("family_id != largest"), divided, "block", chunk_size)
+    return tiles.applyInArrow(_bridges_of_tile, "node bigint, parent bigint")
 
 
 def _with_family(points: DataFrame, forest: DataFrame) -> DataFrame:
     rooted = points.join(forest.withColumnRenamed("node", "structure_id"), "structure_id", "left")
     return sql.add(rooted, family_id="coalesce(parent, structure_id)").drop("parent")
+
+
+def _comparer(members: pa.StructArray) -> Comparer:
+    """Half the noise is added to each limit, which is the same as rounding the differences."""
+    limits = np.add(_PROFILE_TOLERANCES, NOISE / 2)
+    return Comparer(members.field("profile"), members.field("atoms"), limits, POSITION_TOLERANCE + NOISE / 2)
+
+
+def _families_of_groups(groups: pa.Array) -> pa.Array:
+    members = groups.flatten()
+    comparer, ids = _comparer(members), members.field("structure_id").to_numpy()
+    family_id, family_size = np.empty((2, len(ids)), np.int64)
+    for start, stop in pairwise(offsets_of(lengths_of(groups))):
+        for family in comparer.families(np.arange(start, stop)):
+            family_id[family], family_size[family] = ids[family].min(), len(family)
+    families = to_structs(structure_id=ids, family_id=family_id, family_size=family_size)
+    return to_lists(families, lengths_of(groups))
+
+
+def _bridges_of_tile(outsiders: pa.Table, block: pa.Table) -> pa.Table:
+    members = pa.concat_tables([outsiders, block], promote_options="default").to_struct_array()
+    members = members.combine_chunks()
+    ours, theirs = np.split(np.arange(len(members)), [len(outsiders)])
+    pairs = _comparer(members).bridges(ours, theirs, members.field("family_id").to_numpy())
+    parent, node = np.sort(np.array(list(pairs), np.int64).reshape(-1, 2)).T
+    return pa.table({"node": node, "parent": parent})

@@ -10,7 +10,13 @@ from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.duplicates import fingerprint
 from crystal_screen.operators.ordering import top_per_group
 from crystal_screen.operators.primitive_cells import read_crystals, with_primitive_cell
-from crystal_screen.operators.skew import cogroup_in_tiles, grid_blocks
+from crystal_screen.operators.skew import (
+    cogroup_in_tiles,
+    grid_blocks,
+    join_summary_to_each,
+    oversized_groups,
+    salted_join,
+)
 from crystal_screen.operators.symmetry import with_atoms
 from crystal_screen.storage import materialize, run_together
 
@@ -40,14 +46,15 @@ def match_equivalent(new: DataFrame, archive: DataFrame, chunk_size: int = CHUNK
     # In a block full of copies the first few archive rows already settle nearly every file.
     earliest = top_per_group(offered, ["block"], ["structure_id"], chunk_size).drop("rank")
     matches = _compare(wanted, earliest, chunk_size)
-    crowded = offered.groupBy("block").count().where(f"count > {chunk_size}")
+    crowded = oversized_groups(offered, "block", chunk_size)
     if not crowded.isEmpty():
         matches = materialize(matches)
-        unmatched = wanted.join(crowded, "block", "semi").join(matches, ["block", "digest"], "anti")
+        unmatched = wanted.join(matches, ["block", "digest"], "left_anti")
+        unmatched = materialize(salted_join(unmatched, crowded, ["block"], "left_semi"))
         matches = matches.union(_compare(unmatched, offered, chunk_size))
 
     best = sql.aggregate(matches, ["digest"], structure_id="min(structure_id)")
-    return files.join(best, "digest", "left").select("path", "formula", "structure_id")
+    return salted_join(files, best, ["digest"]).select("path", "formula", "structure_id")
 
 
 def _described(valid: DataFrame, name: str) -> DataFrame:
@@ -58,7 +65,7 @@ def _described(valid: DataFrame, name: str) -> DataFrame:
 
 def _blocked(side: DataFrame, other_side: DataFrame, name: str) -> DataFrame:
     """One of each set of exact copies whose formula the other side has, in its grid blocks."""
-    shared = side.join(other_side.select("formula").distinct(), "formula", "left_semi")
+    shared = salted_join(side, other_side.select("formula").distinct(), ["formula"], "left_semi")
     reduced = with_primitive_cell(top_per_group(shared, ["digest"], [name], 1), CELL_TOLERANCE)
     edges = sql.array(f"sqrt({lattice.dot(v, v)})" for v in lattice.matrix_rows("crystal.lattice"))
     blocks = grid_blocks("formula, size(crystal.species)", edges, [CELL_TOLERANCE] * 3, width=4)
@@ -67,7 +74,7 @@ def _blocked(side: DataFrame, other_side: DataFrame, name: str) -> DataFrame:
 
 def _compare(wanted: DataFrame, offered: DataFrame, chunk_size: int) -> DataFrame:
     shared = wanted.select("block").intersect(offered.select("block"))
-    sides = (side.join(shared, "block", "left_semi") for side in (wanted, offered))
+    sides = join_summary_to_each([wanted, offered], shared, ["block"], "left_semi")
     tiles = cogroup_in_tiles(*sides, "block", chunk_size)
     return tiles.applyInArrow(_first_matches, "block bigint, digest binary, structure_id bigint")
 

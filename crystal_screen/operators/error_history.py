@@ -7,7 +7,9 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.paths import SOURCE, file_name_of, with_slashes
 from crystal_screen.functions.text import IS_EMPTY
 from crystal_screen.operators.changes import IS_CHANGE, newest_changes
+from crystal_screen.operators.skew import salted_join
 from crystal_screen.sources.cif import HAS_WARNING, parse_cif
+from crystal_screen.storage import materialize
 
 _CALL_LINE = r'(?s)\A *File "(.*?)", line [0-9]+, in (.*)\z'
 _BATCH_ORDER = "OVER (ORDER BY started_at, batch_id)"
@@ -99,8 +101,9 @@ def reprocess_queue(errors: DataFrame, files: DataFrame) -> DataFrame:
 
 def reprocess_results(queue: DataFrame, events: DataFrame) -> DataFrame:
     """What became of each queued file: ``waiting``, ``deleted``, ``fixed`` or ``still_failing``."""
-    queued = queue.select("path", "modified_at")
-    changes = events.where(IS_CHANGE).join(queued, "path").where("event_ts >= modified_at")
+    queued = materialize(queue.select("path", "modified_at"))
+    relevant = salted_join(events.where(IS_CHANGE), queued, ["path"], "inner")
+    changes = relevant.where("event_ts >= modified_at")
     attempts = sql.aggregate(
         changes.where("op = 'put'"), ["path"], n_attempts="count(DISTINCT event_id)"
     )

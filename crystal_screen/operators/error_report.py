@@ -48,10 +48,18 @@ def example_files(diagnosis: DataFrame, k: int = EXAMPLE_FILES) -> DataFrame:
     return top_per_group(files, ["category"], ["path"], k).select("category", "rank", "path")
 
 
-def report_entries(diagnosis: DataFrame, top_categories: int = TOP_CATEGORIES) -> DataFrame:
+def top_categories(diagnosis: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
+    """The largest categories, each with its most frequent message and its first file."""
+    messages = top_messages(diagnosis, 1).selectExpr("category", "error AS top_error")
+    examples = sql.aggregate(diagnosis, ["category"], example_path="min(path)")
+    largest = _ranked_counts(diagnosis, "category").where(F.col("rank") <= k)
+    return largest.join(messages, "category", "left").join(examples, "category")
+
+
+def report_entries(diagnosis: DataFrame, n_detailed: int = TOP_CATEGORIES) -> DataFrame:
     """All figures of the report, one row each. Reads ``diagnosis`` once per section."""
     categories = errors_by_category(diagnosis)
-    detailed = categories.where(F.col("rank") <= top_categories).select("category")
+    detailed = categories.where(F.col("rank") <= n_detailed).select("category")
     sections = {
         "total": sql.add(error_total(diagnosis), rank="1"),
         "category": categories.withColumnRenamed("category", "item"),
@@ -70,13 +78,13 @@ def report_entries(diagnosis: DataFrame, top_categories: int = TOP_CATEGORIES) -
     )
 
 
-def markdown_report(entries: DataFrame, top_categories: int = TOP_CATEGORIES) -> DataFrame:
+def markdown_report(entries: DataFrame, n_detailed: int = TOP_CATEGORIES) -> DataFrame:
     """The report as one sorted partition of ``text`` passages, each of one or more lines."""
     category_rank = """min(if(section = 'category', rank, NULL))
                        OVER (PARTITION BY if(section = 'category', item, category))"""
     passages = " ".join(
         f"WHEN '{section}' THEN {sql.array(of_section)}"
-        for section, of_section in _passages(top_categories).items()
+        for section, of_section in _passages(n_detailed).items()
     )
     return (
         sql.add(entries.repartition(1), category_rank=category_rank)
@@ -93,7 +101,7 @@ def _ranked_counts(diagnosis: DataFrame, column: str) -> DataFrame:
     return counts.selectExpr(rank, column, "n", "share")
 
 
-def _passages(top_categories: int) -> dict[str, list[str]]:
+def _passages(n_detailed: int) -> dict[str, list[str]]:
     """For each section, the passages that one of its entries adds and where they belong."""
 
     def passage(place: str, template: str, *values: str, when: str = "true") -> str:
@@ -110,7 +118,7 @@ def _passages(top_categories: int) -> dict[str, list[str]]:
             passage("1, 0", "| Category | Count | Share %% | Hint |\n|---|---:|---:|---|"),
             passage("2", "\n## Errors by Source\n"),
             passage("2, 0", "| Source | Count | Share %% |\n|---|---:|---:|"),
-            passage("3", f"\n## Category Details (Top {top_categories})"),
+            passage("3", f"\n## Category Details (Top {n_detailed})"),
             passage("4", RECOMMENDATIONS),
         ],
         "category": [
@@ -121,9 +129,9 @@ def _passages(top_categories: int) -> dict[str, list[str]]:
                 code,
                 "n",
                 "share",
-                when=f"rank <= {top_categories}",
+                when=f"rank <= {n_detailed}",
             ),
-            passage("3, rank, 1", "- Example files:", when=f"rank <= {top_categories}"),
+            passage("3, rank, 1", "- Example files:", when=f"rank <= {n_detailed}"),
         ],
         "source": [passage("2, rank", "| %s | %d | %.2f |", cell, "n", "share")],
         "message": [passage("3, category_rank, 0, rank", "  - %dx: %s", "n", code)],

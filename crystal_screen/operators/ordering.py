@@ -7,15 +7,13 @@ summary with one row per range and group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crystal_screen.storage import materialize
 
-Order = Sequence[str | Column]
 
-
-def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
+def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     For k up to 1000, Spark keeps only that many rows per group and task before it shuffles.
@@ -24,21 +22,26 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> D
     return df.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def with_running_totals(df: DataFrame, keys: Sequence[str], order: Order, *columns: str) -> DataFrame:
-    """For each column add ``running_<column>``, up to and including the row, and ``total_<column>``."""
+def with_running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
+    """Add three sums of each column within the row's group.
+
+    ``before_<column>`` covers the rows that sort earlier, ``running_<column>`` also the row and those
+    that tie with it, and ``total_<column>`` the whole group.
+    """
     ranged = _in_ranges(df, keys, order)
-    group = Window.partitionBy(*keys)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in columns))
-    carried = sums.select(
-        *keys,
-        "_range",
-        *(F.zeroifnull(F.sum(name).over(earlier_ranges)).alias(f"running_{name}") for name in columns),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in columns),
-    )
-    so_far = _within_range(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{c}": F.col(f"running_{c}") + F.sum(c).over(so_far) for c in columns}
-    return _join_ranges(ranged, carried, keys).withColumns(running).drop("_range")
+    group = _across_ranges(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_ranges = _across_ranges(keys).rowsBetween(Window.unboundedPreceding, -1)
+    so_far, ties = Window.partitionBy("_range").orderBy(*order), Window.partitionBy("_range", *order)
+
+    carried, local = {}, {}
+    for name in columns:
+        carried[f"before_{name}"] = F.zeroifnull(F.sum(name).over(earlier_ranges))
+        carried[f"total_{name}"] = F.sum(name).over(group)
+        local[f"running_{name}"] = F.col(f"before_{name}") + F.sum(name).over(so_far)
+        local[f"before_{name}"] = local[f"running_{name}"] - F.sum(name).over(ties)
+    sums = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in columns))
+    joined = ranged.join(sums.withColumns(carried).drop(*columns), "_range")
+    return joined.withColumns(local).drop("_range")
 
 
 def with_previous(
@@ -46,32 +49,26 @@ def with_previous(
 ) -> DataFrame:
     """Add ``name``: the value of ``column`` in the group's previous row, or null in its first."""
     ranged = _in_ranges(df, keys, order)
-    ends = ranged.groupBy(*keys, "_range").agg(F.max_by(column, F.struct(*order)).alias(name))
-    carried = ends.withColumn(name, F.lag(name).over(Window.partitionBy(*keys).orderBy("_range")))
-    window = _within_range(keys, order)
-    is_first = F.row_number().over(window) == 1
-    previous = F.when(is_first, F.col(name)).otherwise(F.lag(column).over(window))
-    return _join_ranges(ranged, carried, keys).withColumn(name, previous).drop("_range")
+    ends = ranged.groupBy("_range").agg(F.max_by(column, F.struct(*order)).alias(name))
+    carried = ends.withColumn(name, F.lag(name).over(_across_ranges(keys)))
+    within = Window.partitionBy("_range").orderBy(*order)
+    previous = F.when(F.row_number().over(within) == 1, F.col(name)).otherwise(F.lag(column).over(within))
+    return ranged.join(carried, "_range").withColumn(name, previous).drop("_range")
 
 
 def value_at_position(position: str, value: str, count: str) -> str:
     """An aggregate over value counts with running totals: the value at a position from 1."""
-    covers = f"{position} > running_{count} - {count} AND {position} <= running_{count}"
-    return f"max(if({covers}, {value}, NULL))"
-
+    return f"max(if({position} > before_{count} AND {position} <= running_{count}, {value}, NULL))"
 
-def _in_ranges(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Range bounds come from a sample, so the numbering is stored before anything relies on it."""
-    ranged = df.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
+def _in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_range``: the row's group and the number of its range, as a struct so that nulls join.
 
-def _within_range(keys: Sequence[str], order: Order):
-    return Window.partitionBy(*keys, "_range").orderBy(*order)
+    Range bounds come from a sample, so the numbering is stored before anything relies on it.
+    """
+    stored = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    return stored.withColumn("_range", F.struct(*keys, F.col("_range").alias("number")))
 
 
-def _join_ranges(ranged: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on the range and the group; in a struct, null keys match too."""
-    key = F.struct(*keys, "_range")
-    summary = carried.withColumn("_key", key).drop(*keys, "_range")
-    return ranged.withColumn("_key", key).join(summary, "_key").drop("_key")
+def _across_ranges(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*(f"_range.{key}" for key in keys)).orderBy("_range.number")

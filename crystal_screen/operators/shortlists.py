@@ -14,7 +14,7 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.numbers import comparable
 from crystal_screen.operators.contacts import with_overlap_screen
 from crystal_screen.operators.ordering import top_per_group
-from crystal_screen.operators.skew import cogroup_in_tiles
+from crystal_screen.operators.skew import cogroup_in_tiles, join_summary
 from crystal_screen.storage import local_table, materialize
 
 # What the Pareto front minimises.
@@ -60,7 +60,7 @@ def pareto_front(scored: DataFrame, chunk_size: int = 200_000) -> DataFrame:
         _beaten_by, points.schema
     )
     front = points.join(beaten, _POINT, "left_anti")
-    return contenders.join(front, _POINT, "left_semi").select(*columns)
+    return join_summary(contenders, front, _POINT, "left_semi").select(*columns)
 
 
 def _running_front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

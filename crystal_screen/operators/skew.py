@@ -1,17 +1,63 @@
-"""Group-wise work that stays within bounds when one group holds much of the data."""
+"""Joins and group-wise work that stay within bounds when one key holds much of the data.
+
+These operators read their inputs more than once, so give them stored tables.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
 
 SALTS = 1024
+HOT_KEY_ROWS = 5000
+# A key that is not among this many most frequent ones holds at most 0.1% of the rows.
+MAX_HOT_KEYS = 1000
+MAX_BROADCAST_ROWS = 100_000
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot or null, to a ``table`` with few rows per key.
+
+    The rows of a hot key stay divided as they came, and its rows in ``table`` are copied to them.
+    """
+    keys = list(keys)
+    counts = sql.aggregate(rows, keys, _n_rows="count(*)").where(F.col("_n_rows") > hot_key_rows)
+    hot = F.broadcast(counts.orderBy(F.desc("_n_rows"), *keys).limit(MAX_HOT_KEYS))
+    is_ordinary = sql.all_of(["_n_rows IS NULL", *(f"{key} IS NOT NULL" for key in keys)])
+    salt = f"if({is_ordinary}, 0, spark_partition_id() % {SALTS})"
+    every_salt = f"explode(sequence(0, if(_n_rows IS NULL, 0, {SALTS - 1})))"
+    salted = sql.add(rows.join(hot, keys, "left"), _salt=salt).drop("_n_rows")
+    copied = sql.add(table.join(hot, keys, "left"), _salt=every_salt).drop("_n_rows")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a narrow table with one row per key: broadcast if it is small, else salted."""
+    (joined,) = join_summary_to_each([rows], summary, keys, how)
+    return joined
+
+
+def join_summary_to_each(
+    sides: Sequence[DataFrame], summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> list[DataFrame]:
+    """Like :func:`join_summary` for several tables, checking the summary's size only once."""
+    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(head) > MAX_BROADCAST_ROWS:
+        return [salted_join(rows, summary, keys, how) for rows in sides]
+    small = F.broadcast(summary.sparkSession.createDataFrame(head))
+    return [rows.join(small, list(keys), how) for rows in sides]
 
 
 def with_group_summary(rows: DataFrame, key: str, id_column: str) -> DataFrame:
-    """Add ``smallest_id`` and ``group_size`` of the rows that share ``key``. Reads ``rows`` twice.
+    """Add ``smallest_id`` and ``group_size`` of the rows that share ``key``.
 
     Groups are summarised and joined back in salted parts, so no task holds a whole group.
     """
@@ -25,19 +71,16 @@ def with_group_summary(rows: DataFrame, key: str, id_column: str) -> DataFrame:
     return salted.join(parts, [key, "_salt"]).drop("_salt")
 
 
-def with_chunk_count(rows: DataFrame, keys: Sequence[str], chunk_size: int) -> DataFrame:
-    """Add ``n_chunks``: into how many parts of ``chunk_size`` rows the row's group divides."""
-    counts = sql.aggregate(rows, keys, n_chunks=f"ceil(count(*) / {chunk_size})")
-    return rows.join(counts.where("n_chunks > 1"), list(keys), "left").fillna({"n_chunks": 1})
+def oversized_groups(rows: DataFrame, key: str, chunk_size: int) -> DataFrame:
+    """The keys with more than ``chunk_size`` rows, and the ``n_chunks`` that they divide into."""
+    return sql.aggregate(rows, [key], n_chunks=f"ceil(count(*) / {chunk_size})").where("n_chunks > 1")
 
 
-def cogroup_in_tiles(
-    left: DataFrame, right: DataFrame, key: str, chunk_size: int
-) -> PandasCogroupedOps:
+def cogroup_in_tiles(left: DataFrame, right: DataFrame, key: str, chunk_size: int) -> PandasCogroupedOps:
     """Cogroup by ``key``, with about ``chunk_size`` rows of each side per call at most.
 
     Larger groups are cut into chunks on both sides, and each left row meets each right row of its
-    group in exactly one call. Reads both inputs twice.
+    group in exactly one call.
     """
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
     counts = sql.aggregate(
@@ -47,16 +90,15 @@ def cogroup_in_tiles(
         _right_chunks=f"greatest(ceil(count_if(NOT is_left) / {chunk_size}), 1)",
     ).where("_left_chunks > 1 OR _right_chunks > 1")
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        chunk = F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce(_{own}_chunks, 1)"))
-        partners = F.expr(f"explode(sequence(0L, coalesce(_{other}_chunks, 1) - 1))")
-        placed = rows.join(counts, key, "left").select(
-            *(F.col(name).alias(name) for name in rows.columns),
-            chunk.alias(f"_{own}_chunk"),
-            partners.alias(f"_{other}_chunk"),
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = rows.selectExpr(
+            *(f"{name} AS {name}" for name in rows.columns),
+            f"pmod(xxhash64(*), coalesce(_{own}_chunks, 1)) AS _{own}_chunk",
+            f"explode(sequence(0L, coalesce(_{other}_chunks, 1) - 1)) AS _{other}_chunk",
         )
         return placed.groupBy(key, "_left_chunk", "_right_chunk")
 
+    left, right = join_summary_to_each([left, right], counts, [key])
     return tiled(left, "left", "right").cogroup(tiled(right, "right", "left"))
 
 

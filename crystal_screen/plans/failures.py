@@ -22,6 +22,10 @@ def _diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.diagnose(*_log_and_files(spark, data_dir))
 
 
+def _stored_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_diagnosis(spark, data_dir).select("path", "source", "error", "category"))
+
+
 def diagnose_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every logged failure by its file, and write the detailed and compact diagnosis."""
     errors, files = _log_and_files(spark, data_dir)
@@ -31,9 +35,8 @@ def diagnose_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Markdown error report, and return one row for each of its entries."""
-    rows = materialize(_diagnosis(spark, data_dir).select("path", "source", "error", "category"))
     with replacing(spark, new_folder(spark, "report")) as folder:
-        return diagnose_job.write_report(rows, folder)
+        return diagnose_job.write_report(_stored_diagnosis(spark, data_dir), folder)
 
 
 def compact_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +54,11 @@ def write_debug_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, f"{folder}/{DEBUG_FAILURES_CSV}", ERROR_LOG)
 
 
+def error_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of logged failures."""
+    return error_report.error_total(read_table(spark, data_dir, "prediction_errors"))
+
+
 def errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged failures per category, with rank, share of all failures and hint."""
     return error_report.errors_by_category(_diagnosis(spark, data_dir))
@@ -71,6 +79,11 @@ def example_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_report.example_files(_diagnosis(spark, data_dir))
 
 
+def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest failure categories, each with its usual message and a file to look at."""
+    return error_report.top_categories(_stored_diagnosis(spark, data_dir))
+
+
 def sample_failures_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of twenty failed files per source and category, with weights."""
     return diagnosis.review_sample(_diagnosis(spark, data_dir))

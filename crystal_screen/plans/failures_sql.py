@@ -36,6 +36,8 @@ SELECT source, category, hint, count(*) AS n_errors, count(DISTINCT path) AS n_f
        {_SHARE} AS share
 FROM diagnosed GROUP BY source, category, hint"""
 
+ERROR_TOTAL = "SELECT count(*) AS n FROM prediction_errors"
+
 ERRORS_BY_CATEGORY = f"""{_DIAGNOSED}
 SELECT (row_number() OVER (ORDER BY count(*) DESC, category))::INT AS rank,
        category, count(*) AS n, {_SHARE} AS share, hint
@@ -56,6 +58,13 @@ EXAMPLE_FILES = f"""{_DIAGNOSED}
 SELECT category, (row_number() OVER (PARTITION BY category ORDER BY path))::INT AS rank, path
 FROM diagnosed WHERE path IS NOT NULL GROUP BY category, path QUALIFY rank <= 3"""
 
+TOP_CATEGORIES = f"""
+WITH messages AS (SELECT category, error AS top_error FROM ({TOP_MESSAGES}) WHERE rank = 1),
+     examples AS (SELECT category, path AS example_path FROM ({EXAMPLE_FILES}) WHERE rank = 1)
+SELECT category, rank, n, share, top_error, example_path
+FROM ({ERRORS_BY_CATEGORY}) LEFT JOIN messages USING (category) LEFT JOIN examples USING (category)
+WHERE rank <= 5"""
+
 REPORT_ENTRIES = f"""
 WITH categories AS ({ERRORS_BY_CATEGORY})
 SELECT 'total' AS section, '' AS category, 1 AS rank, NULL AS item, count(*) AS n, NULL AS share

@@ -28,13 +28,16 @@ class OutputFolder:
 
     def last_number(self) -> int:
         """The number of the last finished write; -1 before the first."""
-        return max((int(name.split("-")[0]) for name in self._markers()), default=-1)
+        return next((int(name.split("-")[0]) for name in self._newest_first()), -1)
 
     def visible(self) -> list[str]:
         """The folders that readers see: the last complete write and the additions since."""
-        names = self._markers()
-        start = max((i for i, name in enumerate(names) if f"-{_COMPLETE}-" in name), default=0)
-        return [f"{self.root}/{name}" for name in names[start:]]
+        folders = []
+        for name in self._newest_first():
+            folders.append(f"{self.root}/{name}")
+            if f"-{_COMPLETE}-" in name:
+                break
+        return folders[::-1]
 
     def current(self) -> str:
         """The folder of the last finished write."""
@@ -59,10 +62,13 @@ class OutputFolder:
         self.publish(name)
 
     def publish(self, name: str) -> None:
-        Location(self.spark, f"{self.root}/_commits/{name}").create_empty()
+        """Markers are filed by the hundred, so that a stream's newest stays quick to find."""
+        hundred = name.split("-")[0][:-2]
+        Location(self.spark, f"{self.root}/_commits/{hundred}/{name}").create_empty()
 
-    def _markers(self) -> list[str]:
-        return Location(self.spark, f"{self.root}/_commits").names()
+    def _newest_first(self) -> Iterator[str]:
+        for hundred in reversed(Location(self.spark, f"{self.root}/_commits").names()):
+            yield from reversed(Location(self.spark, f"{self.root}/_commits/{hundred}").names())
 
 
 def replacing(spark: SparkSession, output_dir: str) -> AbstractContextManager[str]:

@@ -6,12 +6,14 @@ whole listing in one process. Empty files are the most common failure here, so t
 
 import errno
 import fnmatch
+import os
 import posixpath
 import re
 from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,9 +25,9 @@ from crystal_screen.storage import Location, materialize
 
 FILES_PER_TASK = 50_000
 FOLDERS_PER_TASK = 2_000
+FOLDERS_IN_FIRST_TASK = 16
 REMOTE_REQUESTS_PER_TASK = 16
 
-_ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_())])
 _PATH_ERRORS = {errno.ENOENT, errno.EACCES, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG}
 
 
@@ -41,8 +43,14 @@ class Folder:
 
     def children(self, path: str) -> Iterator[tuple[str, bool]]:
         """The path of each file and folder in a folder, and whether it is a folder."""
-        for entry in self._fs.get_file_info(fs.FileSelector(self._prefix + path)):
-            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+        if self._is_local:
+            # A mounted folder can be listed as a stream, however many files it holds.
+            with os.scandir(self._prefix + path) as entries:
+                for entry in entries:
+                    if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                        yield posixpath.join(path, entry.name), not entry.is_file()
+        else:
+            for entry in self._fs.get_file_info(fs.FileSelector(self._prefix + path)):
                 yield posixpath.join(path, entry.base_name), not entry.is_file
 
     def read(self, path: str) -> bytes:
@@ -94,26 +102,11 @@ def list_files(
 ) -> DataFrame:
     """The ``path`` of every file below ``root`` whose name fits a shell pattern, in any case.
 
-    A task opens at most ``folders_per_task`` of the folders that it discovers and hands back the
-    rest, which the next wave of tasks shares out. The result is divided evenly by path, however
-    unevenly the files are spread over folders.
+    A task opens a limited number of the folders that it discovers and hands back the rest, which the
+    next wave of tasks shares out. The result is divided evenly by path, however unevenly the files
+    are spread over folders.
     """
     uri = Location(spark, root).uri
-    is_wanted = re.compile(fnmatch.translate(pattern), re.IGNORECASE).match
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder, allowance = Folder(uri), folders_per_task
-        for batch in batches:
-            queue = deque(batch["path"].to_pylist())
-            while queue:
-                entries = []
-                for path, is_folder in folder.children(queue.popleft()):
-                    if is_folder and allowance:
-                        allowance -= 1
-                        queue.append(path)
-                    elif is_folder or is_wanted(posixpath.basename(path)):
-                        entries.append({"path": path, "is_folder": is_folder})
-                yield from pa.Table.from_pylist(entries, _ENTRY).to_batches(FILES_PER_TASK)
 
     def share_out(paths: DataFrame, count: int, per_task: int) -> DataFrame:
         tasks = max(spark.sparkContext.defaultParallelism, count // max(per_task, 1))
@@ -121,18 +114,38 @@ def list_files(
 
     folders, waves, n_files = spark.range(1, numPartitions=1).selectExpr("'' AS path"), [], 0
     while True:
+        allowance = folders_per_task if waves else min(folders_per_task, FOLDERS_IN_FIRST_TASK)
+        found = folders.mapInArrow(partial(_walk, uri, pattern, allowance), "path string, is_folder boolean")
         counts = Observation()
-        entries = folders.mapInArrow(walk, "path string, is_folder boolean").observe(
-            counts, F.count_if("is_folder").alias("folders"), F.count("*").alias("entries")
-        )
-        waves.append(materialize(entries))
-        n_files += counts.get["entries"] - counts.get["folders"]
+        found = found.observe(counts, F.count_if("is_folder").alias("folders"), F.count("*").alias("all"))
+        waves.append(materialize(found))
+        n_files += counts.get["all"] - counts.get["folders"]
         if not counts.get["folders"]:
-            files = reduce(DataFrame.union, waves).where("NOT is_folder")
-            return share_out(files, n_files, FILES_PER_TASK)
+            return share_out(reduce(DataFrame.union, waves).where("NOT is_folder"), n_files, FILES_PER_TASK)
         folders = share_out(waves[-1].where("is_folder"), counts.get["folders"], folders_per_task)
 
 
+def _walk(
+    uri: str, pattern: str, allowance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The matching files below the given folders, and the subfolders beyond the allowance."""
+    folder, is_wanted = Folder(uri), re.compile(fnmatch.translate(pattern), re.IGNORECASE).match
+
+    def entries(queue: deque[str]) -> Iterator[dict]:
+        nonlocal allowance
+        while queue:
+            for path, is_folder in folder.children(queue.popleft()):
+                if is_folder and allowance:
+                    allowance -= 1
+                    queue.append(path)
+                elif is_folder or is_wanted(posixpath.basename(path)):
+                    yield {"path": path, "is_folder": is_folder}
+
+    for batch in batches:
+        for rows in batched(entries(deque(batch["path"].to_pylist())), FILES_PER_TASK):
+            yield pa.RecordBatch.from_pylist(list(rows))
+
+
 def read_files(listing: DataFrame, root: str, path_column: str = "path") -> DataFrame:
     """Add ``size_bytes``, ``sha256`` and ``text`` to listed files; nulls if one cannot be opened.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.schemas import TABLES
-from crystal_screen.storage import Location
+from crystal_screen.storage import stored_bytes
 
 _SMALL_BYTES_PER_CORE = 8 * 2**20
 
@@ -17,13 +17,8 @@ def read_table(
     Parquet are one task however much work they hold, so a small table is then dealt out to all
     cores. A large table has enough splits already and is never shuffled.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(TABLES[name]).parquet(path)
+    table = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if (
-        spread_by
-        and len(table.inputFiles()) < cores
-        and Location(spark, path).size() < cores * _SMALL_BYTES_PER_CORE
-    ):
+    if spread_by and stored_bytes(table) < cores * _SMALL_BYTES_PER_CORE:
         return table.repartition(cores, spread_by)
     return table

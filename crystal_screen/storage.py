@@ -32,10 +32,6 @@ class Location:
             return []
         return sorted(child.getPath().getName() for child in self._fs.listStatus(self._path))
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -72,6 +68,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files, which Spark knows from listing them."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store ``df`` as a new Parquet table and return that table."""
     df.write.parquet(path, partitionBy=list(partition_by))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crystal_screen.schemas import FILE_EVENTS
 from crystal_screen.sources.commits import OutputFolder
-from crystal_screen.storage import Location, new_folder, run_together
+from crystal_screen.storage import Location, new_folder, run_together, stored_bytes
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
@@ -24,6 +24,8 @@ STATE_SETTINGS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_TASK_BYTES = 2**17
+_MAX_TASK_BYTES = 2**27
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int) -> DataFrame:
@@ -73,10 +75,10 @@ class FeedJob(ABC):
 
     def replay(self, stored_events: DataFrame, n_batches: int = 3) -> DataFrame:
         """Run over a stored table of events as if it arrived in portions, and return the result."""
-        tasks = stored_events.rdd.getNumPartitions() or 1
+        tasks = _tasks_per_batch(self.spark, stored_bytes(stored_events) // n_batches)
+        numbered = stored_events.withColumn("position", F.monotonically_increasing_id())
         feed_dir = new_folder(self.spark, "feed")
-        in_order = stored_events.withColumn("position", F.monotonically_increasing_id())
-        in_order.repartitionByRange(n_batches * tasks, "position").drop("position").write.parquet(feed_dir)
+        numbered.repartitionByRange(n_batches * tasks, "position").drop("position").write.parquet(feed_dir)
         Location(self.spark, feed_dir).discard_on_exit()
         self.start(read_feed(self.spark, feed_dir, tasks), state_partitions=tasks).awaitTermination()
         return self.result()
@@ -97,6 +99,12 @@ class FeedJob(ABC):
             batch.write.format("noop").mode("append").save()
 
 
+def _tasks_per_batch(spark: SparkSession, batch_bytes: int) -> int:
+    """Every task keeps state files of its own, so a small replay should not use all cores."""
+    worthwhile = min(batch_bytes // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return max(1, worthwhile, batch_bytes // _MAX_TASK_BYTES)
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: dict) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back right after."""

@@ -33,7 +33,7 @@ def structure(structure_id, sites=IRON_OXIDE, cell=CUBE, symops=None, **columns)
     }
 
 
-def cif_text(sites=IRON_OXIDE, cell=CUBE, symops=(), before="", after=""):
+def cif_text(sites=IRON_OXIDE, cell=CUBE, symops=()):
     lines = ["data_test"]
     for name, value in zip(CELL_FIELDS, cell):
         lines.append(f"_cell_{'length' if len(name) == 1 else 'angle'}_{name} {value}")
@@ -41,7 +41,7 @@ def cif_text(sites=IRON_OXIDE, cell=CUBE, symops=(), before="", after=""):
         lines += ["loop_", "_symmetry_equiv_pos_as_xyz", *(f"'{text}'" for text in symops)]
     lines += ["loop_", "_atom_site_type_symbol", *(f"_atom_site_fract_{axis}" for axis in "xyz")]
     lines += [" ".join(map(str, values)) for values in sites]
-    return before + "\n".join(lines) + "\n" + after
+    return "\n".join(lines) + "\n"
 
 
 def xyz_frame(atoms=("Fe 0 0 0", "O 2 2 2"), lattice="4 0 0 0 4 0 0 0 4", count=None):

@@ -28,7 +28,7 @@ def test_any_batch_of_token_soup_reads_as_each_text_would_alone(texts):
 
 
 def test_every_truncation_of_a_file_reads_as_it_would_alone():
-    text = cif_text(symops=["x, y, z"], before="# note\n_chemical_formula_sum\n;\nFe1 O1\n;\n")
+    text = "# note\n_chemical_formula_sum\n;\nFe1 O1\n;\n" + cif_text(symops=["x, y, z"])
     cut = [text[:length] for length in range(len(text) + 1)]
     assert read_fields(pa.array(cut)).to_pylist() == list(map(cif_fields, cut))
 

@@ -20,7 +20,7 @@ from tests.support import assert_rows, read_csv_rows, records, table, write_tree
 # Made-up files: two that can be scored, and one for each way of failing.
 FILES = {
     "vae/good.cif": cif_text(),
-    "lm/warned.cif": cif_text([("O", 0.1, 0, 0), ("Gd", 0, 0, 0)], symops=["x,y,z", "-x,y,z"], before=WARNING),
+    "lm/warned.cif": WARNING + cif_text([("O", 0.1, 0, 0), ("Gd", 0, 0, 0)], symops=["x,y,z", "-x,y,z"]),
     "vae/empty.cif": "",
     "lm/cut.cif": cif_text()[:50],
     "lm/spoiled.cif": WARNING,
@@ -136,7 +136,8 @@ def test_converting_again_leaves_no_stale_frames(command, tmp_path):
     assert written == ["cif/run/a.extxyz/cif_split/cand_0002.cif", "cif/run/b.xyz/cif_split/cand_0001.cif"]
     sites = cif_fields((folder / written[0]).read_text())["sites"]
     assert [(site["label"], site["x"]) for site in sites] == [("H1", 0.25), ("O1", 0), ("H2", 0.75)]
-    assert read_csv_rows(folder / "skipped") == [{"path": "run/a.extxyz", "frame": "0", "reason": "bad_count"}]
+    (rejected,) = read_csv_rows(folder / "skipped")
+    assert rejected == {"path": "run/a.extxyz", "frame": "0", "reason": "bad_count"}
 
 
 def test_cleaning_the_cleaned_folder_changes_nothing(spark, inputs, command, tree, tmp_path):

@@ -12,10 +12,12 @@ STATEMENTS = {
     failures.render_error_report: failures_sql.REPORT_ENTRIES,
     failures.compact_error_report: failures_sql.ERRORS_BY_SOURCE_AND_CATEGORY,
     failures.write_debug_errors: failures_sql.EXPORTED_LOG,
+    failures.error_total: failures_sql.ERROR_TOTAL,
     failures.errors_by_category: failures_sql.ERRORS_BY_CATEGORY,
     failures.errors_by_source: failures_sql.ERRORS_BY_SOURCE,
     failures.top_messages: failures_sql.TOP_MESSAGES,
     failures.example_files: failures_sql.EXAMPLE_FILES,
+    failures.top_categories: failures_sql.TOP_CATEGORIES,
     failures.sample_failures_for_review: failures_sql.REVIEW_SAMPLE,
     failures.compare_error_batches: failures_sql.BATCH_COMPARISON,
     failures.failure_transitions: failures_sql.FAILURE_TRANSITIONS,

@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from crystal_screen.operators import skew
 from crystal_screen.operators.components import connected_components
 from crystal_screen.operators.duplicates import near_duplicate_families
 from crystal_screen.operators.ordering import with_previous, with_running_totals
-from crystal_screen.operators.skew import cogroup_in_tiles, grid_blocks
 from crystal_screen.operators.validation import with_reason
 from tests.brute_force import graphs
 from tests.brute_force.crystals import Structure
@@ -25,11 +26,13 @@ def skewed(spark):
 
 
 def test_running_totals_equal_those_of_one_window(skewed):
-    rows = skewed.fillna({"value": 0})
+    rows = skewed.selectExpr("key", "place % 2000 AS place", "coalesce(value, 0) AS value")
+    in_order = "PARTITION BY key ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING"
     expected = rows.selectExpr(
         "*",
-        "sum(value) OVER (PARTITION BY key ORDER BY place) AS running_value",
+        f"coalesce(sum(value) OVER ({in_order} AND 1 PRECEDING), 0) AS before_value",
         "sum(value) OVER (PARTITION BY key) AS total_value",
+        f"sum(value) OVER ({in_order} AND CURRENT ROW) AS running_value",
     )
     assert_rows(with_running_totals(rows, ["key"], ["place"], "value"), records(expected))
 
@@ -39,13 +42,31 @@ def test_previous_values_equal_those_of_one_window(skewed):
     assert_rows(with_previous(skewed, ["key"], ["place"], "value", "before"), records(expected))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salted_and_size_checked_joins_equal_a_plain_join(spark, skewed, monkeypatch, how):
+    rows = skewed.replace({2: 1, 3: 1}, subset="key")
+    names = spark.range(5).selectExpr("id AS key", "string(id) AS name")
+    expected = records(rows.join(names, "key", how))
+    assert_rows(skew.salted_join(rows, names, ["key"], how, hot_key_rows=500), expected)
+    assert_rows(skew.join_summary(rows, names, ["key"], how), expected)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 4)
+    assert_rows(skew.join_summary(rows, names, ["key"], how), expected)
+
+
+def test_a_salted_join_divides_a_hot_key_among_tasks(spark):
+    rows = spark.range(0, 60_000, 1, 64).selectExpr("id", "if(id % 10 = 0, id, 1) AS key")
+    joined = skew.salted_join(rows, spark.range(60_000).selectExpr("id AS key", "1").hint("merge"), ["key"])
+    sizes = joined.selectExpr("id", "spark_partition_id() AS task").groupBy("task").agg(F.count("id"))
+    assert max(size for _, size in sizes.collect()) < 20_000
+
+
 def test_tiles_are_small_and_cover_each_pair_once(skewed):
     def sizes(left, right):
         return pa.table({"left": [len(left)], "right": [len(right)]})
 
     left = skewed.fillna({"key": -1})
     right = left.where("value = 1")
-    tiles = cogroup_in_tiles(left, right, "key", 300).applyInArrow(sizes, "left long, right long")
+    tiles = skew.cogroup_in_tiles(left, right, "key", 300).applyInArrow(sizes, "left long, right long")
     rows = tiles.collect()
     assert max(map(max, rows)) < 400
     assert sum(row.left * row.right for row in rows) == left.join(right, "key").count()
@@ -53,7 +74,7 @@ def test_tiles_are_small_and_cover_each_pair_once(skewed):
 
 def test_rows_within_the_tolerances_share_a_block(spark):
     def blocks(a, b):
-        return grid_blocks("'same'", f"array({a}, {b})", [0.02, 0.5])
+        return skew.grid_blocks("'same'", f"array({a}, {b})", [0.02, 0.5])
 
     points = spark.range(20_000).selectExpr("id * 1e-4 AS a", "90 - id * 7e-3 AS b")
     apart = f"NOT arrays_overlap({blocks('a', 'b')}, {blocks('a + 0.02', 'b - 0.5')})"

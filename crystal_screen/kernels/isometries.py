@@ -13,7 +13,7 @@ from crystal_screen.kernels.periodic import reduce_lattices
 
 # Any reduced basis of a lattice is made of these combinations of any other.
 _SHORT_VECTORS = np.array([v for v in product((-1, 0, 1), repeat=3) if any(v)])
-_MAX_ATOM_PAIRS = 2**16
+_ATOM_PAIRS_PER_STEP = 2**12
 
 
 class Crystal(NamedTuple):
@@ -50,7 +50,7 @@ def motions(
 
     tested = 0
     while tested < len(source.species) and len(shifts):
-        step = np.clip(_MAX_ATOM_PAIRS // (len(shifts) * len(target.species)), 1, 2 * tested + 3)
+        step = max(_ATOM_PAIRS_PER_STEP // (len(shifts) * len(target.species)), 1)
         part = slice(tested, tested + step)
         images = source.positions[part] @ matrices + shifts[:, None]
         landed = _coincide(images, source.species[part], target, tolerance).any(axis=2).all(axis=1)

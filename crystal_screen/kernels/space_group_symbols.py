@@ -73,10 +73,13 @@ class SpaceGroup:
         return ("C" if is_centred else "P") + "/".join(filter(None, [self._axis(axis, 2), plane]))
 
     def _orthorhombic(self) -> str | None:
-        for cell in map(np.array, permutations(self._axes_of_order(2))):
-            options = [self._planes(axis, cell) or {self._axis(axis, 2)} for axis in cell]
-            for parts in product(_centring(cell), *options):
-                if (symbol := "".join(parts)) in ORTHORHOMBIC_SYMBOLS:
+        cell = np.array(self._axes_of_order(2))
+        centring = _centring(cell)
+        options = {name: self._planes(axis, cell) or {self._axis(axis, 2)} for name, axis in zip("abc", cell)}
+        for order in map("".join, permutations("abc")):
+            renamed = str.maketrans(order + order.upper(), "abcABC")
+            for parts in product(centring, *map(options.get, order)):
+                if (symbol := "".join(parts).translate(renamed)) in ORTHORHOMBIC_SYMBOLS:
                     return "I2_12_12_1" if symbol == "I222" and not self._axes_meet(cell) else symbol
         return None
 

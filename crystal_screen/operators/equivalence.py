@@ -66,7 +66,7 @@ def _described(valid: DataFrame, name: str) -> DataFrame:
 def _blocked(side: DataFrame, other_side: DataFrame, name: str) -> DataFrame:
     """One of each set of exact copies whose formula the other side has, in its grid blocks."""
     shared = salted_join(side, other_side.select("formula").distinct(), ["formula"], "left_semi")
-    reduced = with_primitive_cell(top_per_group(shared, ["digest"], [name], 1), CELL_TOLERANCE)
+    reduced = with_primitive_cell(top_per_group(shared, ["digest"], [name], 1), sql.double(CELL_TOLERANCE))
     edges = sql.array(f"sqrt({lattice.dot(v, v)})" for v in lattice.matrix_rows("crystal.lattice"))
     blocks = grid_blocks("formula, size(crystal.species)", edges, [CELL_TOLERANCE] * 3, width=4)
     return materialize(reduced.selectExpr(name, "digest", "crystal", f"explode({blocks}) AS block"))

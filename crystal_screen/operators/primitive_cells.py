@@ -16,17 +16,18 @@ from crystal_screen.schemas import AXES
 _CRYSTAL = "lattice array<double>, species array<bigint>, positions array<double>"
 
 
-def with_primitive_cell(structures: DataFrame, tolerance: float) -> DataFrame:
+def with_primitive_cell(structures: DataFrame, tolerance: str) -> DataFrame:
     """Add ``crystal`` to rows with ``atoms``: the reduced primitive lattice and the atoms in it.
 
-    Atoms count as alike if they have the same element and occupancy.
+    Atoms count as alike if they have the same element and occupancy. ``tolerance`` is an expression
+    for how far, in Å, a translation may leave an atom from such a one.
     """
 
-    def primitive_cells(cells: pa.Array, atoms: pa.Array) -> pa.Array:
+    def primitive_cells(cells: pa.Array, atoms: pa.Array, tolerances: pa.Array) -> pa.Array:
         batch = Crystals(cells, atoms)
         kinds, species = np.unique(batch.atoms.field("species").to_numpy(), return_inverse=True)
         given = _split(batch.lattices, species, batch.positions, batch.offsets)
-        found = [primitive(crystal, tolerance) for crystal in given]
+        found = list(map(primitive, given, tolerances.to_pylist()))
         return to_structs(
             lattice=pa.array([c.lattice.ravel() for c in found], pa.list_(pa.float64())),
             species=pa.array([kinds[c.species] for c in found], pa.list_(pa.int64())),
@@ -37,7 +38,8 @@ def with_primitive_cell(structures: DataFrame, tolerance: float) -> DataFrame:
         species="xxhash64(atom.element, rint(1000 * atom.occupancy))",
         **{axis: f"atom.{axis}" for axis in AXES},
     )
-    crystal = F.arrow_udf(primitive_cells, _CRYSTAL)("cell", F.expr(f"transform(atoms, atom -> {atom})"))
+    arguments = map(F.expr, ("cell", f"transform(atoms, atom -> {atom})", tolerance))
+    crystal = F.arrow_udf(primitive_cells, _CRYSTAL)(*arguments)
     return sql.unpack(structures, F.struct(crystal.alias("crystal")))
 
 

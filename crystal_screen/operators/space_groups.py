@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
+from crystal_screen.functions.operations import is_identity_only
 from crystal_screen.kernels.isometries import Crystal, lattice_maps, motions
 from crystal_screen.kernels.space_group_symbols import SpaceGroup
 from crystal_screen.operators.primitive_cells import read_crystals, with_primitive_cell
-from crystal_screen.operators.symmetry import with_atoms
+from crystal_screen.operators.symmetry import MERGE_TOLERANCE, with_atoms
 
 # How far, in Å, an operation may leave an atom from the one that it should land on.
 SYMMETRY_TOLERANCE = 0.01
@@ -26,14 +27,13 @@ def with_space_group(valid: DataFrame, tolerance: float = SYMMETRY_TOLERANCE) ->
     Also adds ``point_group``, ``crystal_system``, ``n_operations`` and ``n_primitive_atoms`` per
     primitive cell, ``declared_space_group``, and ``as_declared`` (null if none was declared).
     """
-
-    def detect(crystals: pa.Array) -> pa.Array:
-        return pa.array([_detect(crystal, tolerance) for crystal in read_crystals(crystals)], _FOUND)
-
-    reduced = with_primitive_cell(with_atoms(valid), tolerance)
+    # Where images of a site were merged, the atom that was kept is off its place by that much more.
+    merging = f"if({is_identity_only('symops')}, 0D, {MERGE_TOLERANCE}D * (cell.a + cell.b + cell.c))"
+    prepared = sql.add(with_atoms(valid), _tolerance=f"{sql.double(tolerance)} + {merging}")
+    reduced = with_primitive_cell(prepared, "_tolerance")
+    detect = F.arrow_udf(_detect_all, "space_group string, crystal_system string, n_operations int")
     found = sql.unpack(
-        reduced.withColumnRenamed("space_group", "declared_space_group"),
-        F.arrow_udf(detect, "space_group string, crystal_system string, n_operations int")("crystal"),
+        reduced.withColumnRenamed("space_group", "declared_space_group"), detect("crystal", "_tolerance")
     )
     # Dropping the centring, the screws and the glides leaves the point group in this setting.
     setting = "translate(regexp_replace(substring(space_group, 2), '_.', ''), 'abcden', 'mmmmmm')"
@@ -43,7 +43,11 @@ def with_space_group(valid: DataFrame, tolerance: float = SYMMETRY_TOLERANCE) ->
                            replace(replace({setting}, '-4m2', '-42m'), '-62m', '-6m2'))""",
         n_primitive_atoms="size(crystal.species)",
         as_declared="translate(declared_space_group, ' _', '') = translate(space_group, '_', '')",
-    ).drop("crystal")
+    ).drop("crystal", "_tolerance")
+
+
+def _detect_all(crystals: pa.Array, tolerances: pa.Array) -> pa.Array:
+    return pa.array(list(map(_detect, read_crystals(crystals), tolerances.to_pylist())), _FOUND)
 
 
 def _detect(crystal: Crystal, tolerance: float) -> tuple[str, str, int]:

@@ -48,9 +48,10 @@ def read_operations(operations: str) -> str:
     positions = {
         axis: f"int(array_position(texts, listed[3 * op_no + {i}])) - 1" for i, axis in enumerate(AXES)
     }
+    normalised = "transform(texts, spelling -> translate(spelling, 'XYZ ', 'xyz'))"
     table = sql.struct(
-        sums=f"transform(texts, terms -> {coefficients})",
+        sums=f"transform({normalised}, terms -> {coefficients})",
         operations=f"transform({operations}, (operation, op_no) -> {sql.struct(**positions)})",
     )
-    listed = f"split(lower(replace(array_join({operations}, ','), ' ', '')), ',')"
+    listed = f"split(array_join({operations}, ', '), ',')"
     return sql.let("listed", listed, sql.let("texts", "array_distinct(listed)", table))

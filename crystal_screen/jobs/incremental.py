@@ -12,7 +12,6 @@ from crystal_screen.schemas import OUTCOMES
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.commits import KeyedTable, OutputFolder
 from crystal_screen.sources.file_tree import list_files, read_files
-from crystal_screen.storage import materialize
 
 FILES_PER_COMMIT = 20_000_000
 # Each portion scans the input table again, so there are never many.
@@ -34,14 +33,12 @@ class ResumableScoring:
     def run(self, files: DataFrame | str, attempt: int, files_per_commit: int = FILES_PER_COMMIT) -> int:
         """Score the files that have no stored outcome, in portions. Returns how many there were."""
         is_tree = isinstance(files, str)
-        listing = list_files(self.store.spark, files, CIF_NAMES) if is_tree else files.select("path")
-        remaining = materialize(listing.join(self.finished(), "path", "left_anti"))
+        listing = list_files(self.store.spark, files, CIF_NAMES) if is_tree else files
+        remaining = listing.join(self.finished(), "path", "left_anti")
         n_remaining = remaining.count()
         n_portions = min(math.ceil(n_remaining / files_per_commit), MAX_COMMITS_PER_ATTEMPT)
         for portion_no in range(n_portions):
-            in_portion = f"pmod(xxhash64(path), {n_portions}) = {portion_no}"
-            portion = (listing if is_tree else files).where(in_portion)
-            portion = portion.join(remaining.where(in_portion), "path", "left_semi")
+            portion = remaining.where(f"pmod(xxhash64(path), {n_portions}) = {portion_no}")
             with self.store.write(replace=False) as folder:
                 self.write_portion(read_files(portion, files) if is_tree else portion, attempt, folder)
         return n_remaining

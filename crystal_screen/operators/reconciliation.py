@@ -5,43 +5,36 @@ from pyspark.sql import DataFrame
 from crystal_screen.functions import sql
 from crystal_screen.functions.lattice import wrapped_gap
 from crystal_screen.operators.ordering import top_per_group
-from crystal_screen.operators.skew import grid_blocks
+from crystal_screen.operators.skew import grid_blocks, salted_join
 from crystal_screen.schemas import AXES, CELL_FIELDS
 from crystal_screen.sources.cif import parse_cif
 from crystal_screen.sources.xyz import split_frames
+from crystal_screen.storage import materialize
 
 TOLERANCE = 1e-4
 
 # Names of single-frame files. "cand" counts frames from 1, the others from 0.
 _FRAME_FILE = r"(?:\A|/)(cand|gen|generated_crystals)_([0-9]+)\.cif\z"
+_PLACE = ["run_id", "frame"]
+_CONTENT = [*_PLACE, "digest"]
 
 
 def reconcile_frames(xyz_files: DataFrame, cif_files: DataFrame) -> DataFrame:
     """Each accepted frame's ``status``: ``match``, ``differs`` or ``missing``, and the ``cif_path``.
 
     A frame's siblings are the CIF files of its run that are named after its number. One run can
-    hold many of both, so a frame is only compared with the siblings whose geometry is close.
+    hold many of both, so copies are compared only once, and only where their geometry is close.
     """
-    pattern = sql.text(_FRAME_FILE)
-    number = f"try_cast(regexp_extract(path, {pattern}, 2) AS bigint)"
-    siblings = cif_files.where(f"run_id IS NOT NULL AND path RLIKE {pattern}").selectExpr(
-        "path AS cif_path",
-        "run_id",
-        f"{number} - int(regexp_extract(path, {pattern}, 1) = 'cand') AS frame",
-        "text",
-    )
-    first_siblings = sql.aggregate(siblings, ["run_id", "frame"], first_sibling="min(cif_path)")
-
-    contents = parse_cif(siblings).where("reason IS NULL")
-    blocked = contents.selectExpr("cif_path", "struct(cell, sites) AS cif", _block())
-    distinct = top_per_group(blocked, ["block", "cif"], ["cif_path"], 1)
-    frames = split_frames(xyz_files).where("reason IS NULL").selectExpr("*", _block())
-    compared = sql.aggregate(
-        frames.join(distinct, "block", "left"),
-        ["path", "run_id", "frame"],
-        first_match=f"min(if({_same_structure()}, cif_path, NULL))",
+    frames = materialize(_valid_with_digest(split_frames(xyz_files)))
+    siblings = _named_after_a_frame(cif_files)
+
+    pairs = _one_per_content(frames, "xyz").join(
+        _one_per_content(_valid_with_digest(parse_cif(siblings)), "cif").drop("digest"), [*_PLACE, "block"]
     )
-    return compared.join(first_siblings, ["run_id", "frame"], "left").selectExpr(
+    first_matches = sql.aggregate(pairs.where(_same_structure()), _CONTENT, first_match="min(cif.path)")
+    first_siblings = sql.aggregate(siblings, _PLACE, first_sibling="min(path)")
+    verdicts = frames.select(_CONTENT).distinct().join(first_siblings, _PLACE)
+    return salted_join(frames, verdicts.join(first_matches, _CONTENT, "left"), _CONTENT).selectExpr(
         "path",
         "frame",
         """CASE WHEN first_match IS NOT NULL THEN 'match'
@@ -50,23 +43,36 @@ def reconcile_frames(xyz_files: DataFrame, cif_files: DataFrame) -> DataFrame:
     )
 
 
-def _block() -> str:
+def _named_after_a_frame(cif_files: DataFrame) -> DataFrame:
+    pattern = sql.text(_FRAME_FILE)
+    prefix, number = (f"regexp_extract(path, {pattern}, {group})" for group in (1, 2))
+    named = cif_files.where(f"run_id IS NOT NULL AND path RLIKE {pattern}")
+    return sql.add(named, frame=f"try_cast({number} AS int) - int({prefix} = 'cand')")
+
+
+def _valid_with_digest(structures: DataFrame) -> DataFrame:
+    digest = "unhex(sha2(to_json(struct(cell, sites)), 256)) AS digest"
+    return structures.where("reason IS NULL").selectExpr("path", *_PLACE, "cell", "sites", digest)
+
+
+def _one_per_content(structures: DataFrame, name: str) -> DataFrame:
+    """The first of each set of copies as the struct ``name``, once for each of its grid blocks."""
     # A coordinate's gap to the origin changes no more than the coordinate, even across the edge.
     values = [f"cell.{field}" for field in CELL_FIELDS] + [
-        f"{sql.total('sites', 'site', wrapped_gap(f'site.{axis}', '0D'))} / size(sites)"
-        for axis in AXES
+        f"{sql.total('sites', 'site', wrapped_gap(f'site.{axis}', '0D'))} / size(sites)" for axis in AXES
     ]
-    blocks = grid_blocks("sites.element", sql.array(values), [TOLERANCE] * len(values), width=100)
-    keys = f"transform({blocks}, grid -> {sql.struct(run='run_id', no='bigint(frame)', grid='grid')})"
-    return f"explode({keys}) AS block"
+    blocks = grid_blocks("sites.element", sql.array(values), [TOLERANCE] * len(values), width=20)
+    return top_per_group(structures, _CONTENT, ["path"], 1).selectExpr(
+        *_CONTENT, f"struct(path, cell, sites) AS {name}", f"explode({blocks}) AS block"
+    )
 
 
 def _same_structure() -> str:
     same_place = sql.all_of(f"{wrapped_gap(f'p.{axis}', f'q.{axis}')} <= {TOLERANCE}" for axis in AXES)
     return sql.all_of(
         [
-            "sites.element = cif.sites.element",
-            *(f"abs(cell.{field} - cif.cell.{field}) <= {TOLERANCE}" for field in CELL_FIELDS),
-            f"array_min(zip_with(sites, cif.sites, (p, q) -> {same_place}))",
+            "xyz.sites.element = cif.sites.element",
+            *(f"abs(xyz.cell.{field} - cif.cell.{field}) <= {TOLERANCE}" for field in CELL_FIELDS),
+            f"array_min(zip_with(xyz.sites, cif.sites, (p, q) -> {same_place}))",
         ]
     )

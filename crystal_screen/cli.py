@@ -67,12 +67,17 @@ class Commands:
     def diagnose(self) -> None:
         """Classify the failures in a CSV by their files; write the diagnosis and the report."""
         errors = self.options.errors_csv
-        diagnose.diagnose_failures(self.spark, errors, self._files(), self.output, report=True)
+        diagnose.diagnose_failures(self.spark, errors, self._files(), self.output, follow_up=True)
 
     def screen(self) -> None:
         """Score and diagnose in one job."""
         screen.screen(self.spark, self._files(), *self._scoring(), self.output).show(100, False)
 
+    def compare(self) -> None:
+        """Compare the failures per category of two diagnosed runs, given their output folders."""
+        runs = self.options.before, self.options.after
+        diagnose.compare_diagnoses(self.spark, *runs, self.output).show(truncate=False)
+
     def resume(self) -> None:
         """Score the CIF files that have no outcome in the output folder yet."""
         job = incremental.ResumableScoring(self.spark, self.output, *self._scoring())
@@ -174,6 +179,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.train, tables).add_argument("kind", choices=TRAINERS)
     command(Commands.query, tables).add_argument("name", choices=sorted(QUERIES), metavar="name")
 
+    compare = command(Commands.compare)
+    compare.add_argument("before")
+    compare.add_argument("after")
+
     inventory = command(Commands.inventory)
     inventory.add_argument("root")
     inventory.add_argument("--pattern", default="*.cif", help="shell pattern for file names")

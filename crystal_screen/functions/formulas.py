@@ -58,6 +58,13 @@ def first_appearance_formula(symbols: str) -> str:
     return f"array_join(transform(array_distinct({symbols}), symbol -> {term}), ' ')"
 
 
+def numbered_labels(symbols: str) -> str:
+    """Each symbol with its running number, such as ``O1``, ``Fe1``, ``O2``."""
+    positions = f"filter(transform({symbols}, (s, i) -> if(s = symbol, i, -1)), i -> i >= 0)"
+    labels = f"transform({positions}, (i, k) -> {sql.struct(position='i', label='symbol || (k + 1)')})"
+    return f"sort_array(flatten(transform(array_distinct({symbols}), symbol -> {labels}))).label"
+
+
 def _symbol(token: str) -> str:
     return f"regexp_extract({token}, '[A-Za-z]+', 0)"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions import sql
-from crystal_screen.functions.formulas import first_appearance_formula, run_length_formula
+from crystal_screen.functions.formulas import first_appearance_formula, numbered_labels, run_length_formula
 from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.elements import Elements, standard_order
 from crystal_screen.operators.symmetry import with_atoms
@@ -25,14 +25,10 @@ def convert_xyz(spark: SparkSession, files: DataFrame | str, output_dir: str) ->
     Sites are labelled by element and running number. Returns the written files with their text.
     """
     frames = _with_contents(split_frames(as_file_table(spark, files, XYZ_NAMES)).where(IS_FRAME))
-    site = sql.struct(
-        element="atom.element",
-        label=f"atom.element || {sql.occurrences('slice(symbols, 1, i + 1)', 'atom.element')}",
-        **{name: f"atom.{name}" for name in (*AXES, "occupancy")},
-    )
+    site = sql.struct(label="label", **{name: f"atom.{name}" for name in ("element", *AXES, "occupancy")})
     named = sql.compute(
         sql.compute(frames, symbols="atoms.element"),
-        atoms=f"transform(atoms, (atom, i) -> {site})",
+        atoms=f"zip_with(atoms, {numbered_labels('symbols')}, (atom, label) -> {site})",
         runs=f"if(reason IS NULL, {run_length_formula('symbols')}, NULL)",
         counts=first_appearance_formula("symbols"),
         file_name="format_string('cand_%04d.cif', frame + 1)",

@@ -3,23 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions.paths import with_slashes
-from crystal_screen.operators.diagnosis import DIAGNOSIS_COLUMNS, compact_report, diagnose
-from crystal_screen.operators.error_history import reprocess_queue
+from crystal_screen.operators.diagnosis import DIAGNOSIS_COLUMNS, POSTPROCESS_FAILED, compact_report, diagnose
+from crystal_screen.operators.error_history import compare_runs, reprocess_queue
 from crystal_screen.operators.error_report import markdown_report, report_entries
-from crystal_screen.schemas import FAILURES, column_types
-from crystal_screen.sources.commits import replacing
-from crystal_screen.sources.csv_files import (
-    parse_csv_records,
-    read_foreign_csv,
-    write_csv,
-    write_csv_file,
-)
+from crystal_screen.schemas import DIAGNOSIS, FAILURES, column_types
+from crystal_screen.sources.commits import OutputFolder, replacing
+from crystal_screen.sources.csv_files import parse_csv_records, read_csv, write_csv, write_csv_file
 from crystal_screen.sources.file_tree import as_file_table, list_files, read_files
 from crystal_screen.storage import materialize, run_together, write_single_file, write_table
 
 DETAILED_CSV = "diagnosis_detailed"
 COMPACT_CSV = "diagnosis_compact.csv"
 REPORT = "error_report.md"
+REPROCESS_CSV = "reprocess"
+COMPARISON_CSV = "comparison.csv"
 
 
 def diagnose_failures(
@@ -27,14 +24,15 @@ def diagnose_failures(
     errors: DataFrame | str,
     files: DataFrame | str,
     output_dir: str,
-    report: bool = False,
+    follow_up: bool = False,
 ) -> DataFrame:
     """Classify the failures in a table or in CSV by their files, and return the diagnosis.
 
-    Of a folder tree, only the files that were logged are opened.
+    Of a folder tree, only the files that were logged are opened. With ``follow_up``, the job also
+    writes the Markdown report and the list of files whose post-processing has to be run again.
     """
     if isinstance(errors, str):
-        errors = read_foreign_csv(spark, errors, FAILURES)
+        errors = read_csv(spark, errors, FAILURES, strict=False)
     if isinstance(files, str):
         paths = errors.selectExpr(f"{with_slashes('path')} AS path").distinct()
         files = read_files(list_files(spark, files).join(paths, "path", "left_semi"), files)
@@ -43,8 +41,10 @@ def diagnose_failures(
     stored = materialize(diagnosis.select(*DIAGNOSIS_COLUMNS, *logged))
     with replacing(spark, output_dir) as folder:
         write_diagnosis(stored, folder)
-        if report:
+        if follow_up:
             write_report(stored, folder)
+            spoiled = stored.where(stored.category == POSTPROCESS_FAILED)
+            write_csv(spoiled.select("path", "source").distinct(), f"{folder}/{REPROCESS_CSV}")
     return stored
 
 
@@ -67,6 +67,18 @@ def write_report(stored_diagnosis: DataFrame, folder: str) -> DataFrame:
     return entries
 
 
+def compare_diagnoses(spark: SparkSession, before_dir: str, after_dir: str, output_dir: str) -> DataFrame:
+    """Compare the failures per category in the output folders of two diagnosis or screening jobs."""
+    before, after = (
+        read_csv(spark, f"{OutputFolder(spark, job_dir).current()}/{DETAILED_CSV}", DIAGNOSIS, strict=False)
+        for job_dir in (before_dir, after_dir)
+    )
+    comparison = materialize(compare_runs(before, after))
+    with replacing(spark, output_dir) as folder:
+        write_csv_file(comparison, f"{folder}/{COMPARISON_CSV}", "category")
+    return comparison
+
+
 def write_reprocess_queue(errors: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
     """Store the ``work_list`` of logged files whose post-processing failed, and return it."""
     with replacing(errors.sparkSession, output_dir) as folder:

@@ -22,7 +22,9 @@ def screen(
 
     Returns the number of files per source and ``outcome``: ``predicted`` or a failure category.
     """
-    sized = sql.compute(as_file_table(spark, files, CIF_NAMES), size_bytes=TEXT_BYTES)
+    # The text decides what is empty. Only a file that could not be opened has no size.
+    size = f"if(size_bytes IS NULL, NULL, {TEXT_BYTES})"
+    sized = sql.compute(as_file_table(spark, files, CIF_NAMES), size_bytes=size)
     results = classify(materialize(outcomes(parse_cif(sized), elements, model, "size_bytes")))
     failures = results.where("stage IS NOT NULL")
     diagnosis = failures.select(*DIAGNOSIS_COLUMNS, "frame", "stage", "detail")

@@ -4,15 +4,19 @@ Coordinates are fractional row vectors, and a motion is ``position @ matrix + sh
 are in Å.
 """
 
+from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
 from crystal_screen.kernels.periodic import reduce_lattices
+from crystal_screen.kernels.ragged import enumerate_items
 
 # Any reduced basis of a lattice is made of these combinations of any other.
 _SHORT_VECTORS = np.array([v for v in product((-1, 0, 1), repeat=3) if any(v)])
+_CORNERS = np.array(list(product((-1, 1), repeat=3)))
+_ATOMS_WITHOUT_BINS = 100
 _ATOM_PAIRS_PER_STEP = 2**12
 
 
@@ -24,6 +28,47 @@ class Crystal(NamedTuple):
     positions: np.ndarray
 
 
+class _AtomFinder:
+    """Finds the atoms at given points. A large cell is divided into bins, so that few are looked at."""
+
+    def __init__(self, crystal: Crystal, tolerance: float):
+        self._crystal, self._tolerance = crystal, tolerance
+        n_atoms = len(crystal.species)
+        self._grid, self._members = None, np.arange(n_atoms)
+        if n_atoms > _ATOMS_WITHOUT_BINS:
+            reach = tolerance * np.linalg.norm(np.linalg.inv(crystal.lattice), axis=0)
+            self._grid = (0.5 / reach).clip(1, np.cbrt(n_atoms)).astype(int)
+            touched = self._bin_of(crystal.positions[:, None] + _CORNERS * reach)
+            bins, atoms = np.divmod(np.unique(touched * n_atoms + self._members[:, None]), n_atoms)
+            _, slots = enumerate_items(np.bincount(bins))
+            self._members = np.zeros((self._grid.prod(), slots.max() + 1), int)
+            self._members[bins, slots] = atoms
+        self.atoms_per_point = self._members.shape[-1]
+
+    def covers(self, points: np.ndarray, species: np.ndarray) -> np.ndarray:
+        """Whether an atom of the given species lies at each point."""
+        return self._lie_at(self._near(points), points, species).any(axis=-1)
+
+    def stacked_on(self, atom: int) -> np.ndarray:
+        """The atom and the like ones at its position."""
+        point, species = self._crystal.positions[atom], self._crystal.species[atom]
+        atoms = np.unique(self._near(point))
+        return atoms[self._lie_at(atoms, point, species)]
+
+    def _bin_of(self, points: np.ndarray) -> np.ndarray:
+        steps = np.floor(points * self._grid).astype(int)
+        return np.ravel_multi_index(np.moveaxis(steps, -1, 0), self._grid, mode="wrap")
+
+    def _near(self, points: np.ndarray) -> np.ndarray:
+        return self._members if self._grid is None else self._members[self._bin_of(points)]
+
+    def _lie_at(self, atoms: np.ndarray, points: np.ndarray, species: np.ndarray) -> np.ndarray:
+        gaps = points[..., None, :] - self._crystal.positions[atoms]
+        offsets = (gaps - np.rint(gaps)).reshape(-1, 3) @ self._crystal.lattice
+        is_near = (_lengths(offsets) <= self._tolerance).reshape(gaps.shape[:-1])
+        return is_near & (species[..., None] == self._crystal.species[atoms])
+
+
 def lattice_maps(source: np.ndarray, target: np.ndarray, tolerance: float) -> np.ndarray:
     """The integer matrices that give a basis of ``target`` with the shape of ``source``."""
     vectors = _SHORT_VECTORS @ target
@@ -37,25 +82,27 @@ def lattice_maps(source: np.ndarray, target: np.ndarray, tolerance: float) -> np
 
 def motions(
     source: Crystal, target: Crystal, matrices: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The matrices and shifts that put every atom of ``source`` on a like atom of ``target``.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield each matrix and shift that puts every atom of ``source`` on a like atom of ``target``.
 
     One atom of the rarest species has to land on such an atom, which fixes the shifts worth trying.
-    They are tested on a few atoms at a time, so wrong ones drop out early.
+    A few candidates are tested on a few atoms at a time, so wrong ones drop out early.
     """
     anchor = np.bincount(source.species)[source.species].argmin()
-    landings = target.positions[target.species == source.species[anchor]]
+    like_anchor = target.positions[target.species == source.species[anchor]]
+    landings = np.array(list(dict.fromkeys(map(tuple, like_anchor.tolist())))).reshape(-1, 3)
     shifts = (landings - (source.positions[anchor] @ matrices)[:, None]).reshape(-1, 3)
     matrices = matrices.repeat(len(landings), axis=0)
 
-    tested = 0
-    while tested < len(source.species) and len(shifts):
-        step = max(_ATOM_PAIRS_PER_STEP // (len(shifts) * len(target.species)), 1)
-        part = slice(tested, tested + step)
-        images = source.positions[part] @ matrices + shifts[:, None]
-        landed = _coincide(images, source.species[part], target, tolerance).any(axis=2).all(axis=1)
-        matrices, shifts, tested = matrices[landed], shifts[landed], tested + step
-    return matrices, shifts
+    finder = _AtomFinder(target, tolerance)
+    images_per_step = max(_ATOM_PAIRS_PER_STEP // finder.atoms_per_point, 1)
+    for start in range(0, len(shifts), images_per_step):
+        alive, tested = np.arange(start, min(start + images_per_step, len(shifts))), 0
+        while tested < len(source.species) and len(alive):
+            part = slice(tested, tested := tested + images_per_step // len(alive))
+            images = source.positions[part] @ matrices[alive] + shifts[alive, None]
+            alive = alive[finder.covers(images, source.species[part]).all(axis=1)]
+        yield from zip(matrices[alive], shifts[alive])
 
 
 def are_equivalent(a: Crystal, b: Crystal, cell_tolerance: float, site_tolerance: float) -> bool:
@@ -63,39 +110,42 @@ def are_equivalent(a: Crystal, b: Crystal, cell_tolerance: float, site_tolerance
 
     def covers(source: Crystal, target: Crystal) -> bool:
         matrices = lattice_maps(source.lattice, target.lattice, cell_tolerance)
-        return len(motions(source, target, matrices, site_tolerance)[0]) > 0
+        return any(motions(source, target, matrices, site_tolerance))
 
     return covers(a, b) and covers(b, a)
 
 
 def primitive(crystal: Crystal, tolerance: float) -> Crystal:
-    """The crystal in its smallest repeating cell."""
-    counts = np.bincount(crystal.species)
-    if np.gcd.reduce(counts) == 1:
-        return crystal
-    _, shifts = motions(crystal, crystal, np.eye(3, dtype=int)[None], tolerance)
-    repeats = len(shifts)
-    if repeats <= 1:
+    """The crystal in its smallest repeating cell, found by folding along one translation at a time."""
+    formula_units = np.gcd.reduce(np.bincount(crystal.species))
+    if formula_units == 1:
         return crystal
-
-    # The translations form a group, so each is a multiple of one over their number.
-    steps = np.vstack([repeats * np.eye(3), np.rint(repeats * shifts) % repeats]).astype(int)
-    basis = _integer_basis(steps) / repeats
+    orders = np.flatnonzero(formula_units % np.arange(1, formula_units + 1) == 0)[:, None] + 1
+    for _, shift in motions(crystal, crystal, np.eye(3, dtype=int)[None], tolerance):
+        steps = np.rint(orders * shift)
+        fitting = (_lengths((shift - steps / orders) @ crystal.lattice) <= tolerance).argmax()
+        if fitting and (smaller := _folded(crystal, steps[fitting], orders[fitting, 0], tolerance)):
+            return primitive(smaller, tolerance)
+    return crystal
+
+
+def _folded(crystal: Crystal, steps: np.ndarray, order: int, tolerance: float) -> Crystal | None:
+    """The crystal with ``steps / order`` as a lattice vector; None if its atoms do not stack up."""
+    basis = _integer_basis(np.vstack([order * np.eye(3), steps]).astype(int)) / order
     lattice = reduce_lattices((basis @ crystal.lattice)[None])[0]
     positions = crystal.positions @ np.rint(crystal.lattice @ np.linalg.inv(lattice)) % 1
-    folded = Crystal(lattice, crystal.species, positions)
+    finder = _AtomFinder(Crystal(lattice, crystal.species, positions), 2 * tolerance)
 
     species, centres, seen = [], [], np.zeros(len(positions), bool)
-    copies = round(1 / abs(np.linalg.det(basis)))
     while not seen.all():
         atom = seen.argmin()
-        same = _coincide(positions[[atom]], folded.species[[atom]], folded, 2 * tolerance)[0] & ~seen
-        if not same.any() or same.sum() % copies:
-            return primitive(crystal, tolerance / 2) if tolerance > 1e-6 else crystal
+        same = finder.stacked_on(atom)
+        if not len(same) or len(same) % order or seen[same].any():
+            return None
         gaps = positions[same] - positions[atom]
-        species += [crystal.species[atom]] * (len(gaps) // copies)
-        centres += [positions[atom] + (gaps - np.rint(gaps)).mean(axis=0)] * (len(gaps) // copies)
-        seen |= same
+        species += [crystal.species[atom]] * (len(gaps) // order)
+        centres += [positions[atom] + (gaps - np.rint(gaps)).mean(axis=0)] * (len(gaps) // order)
+        seen[same] = True
     return Crystal(lattice, np.array(species), np.array(centres))
 
 
@@ -103,14 +153,6 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("...k,...k->...", vectors, vectors))
 
 
-def _coincide(points: np.ndarray, species: np.ndarray, crystal: Crystal, tolerance: float):
-    """For each point and each atom, whether the atom is of that species and lies there."""
-    gaps = points[..., None, :] - crystal.positions
-    offsets = (gaps - np.rint(gaps)).reshape(-1, 3) @ crystal.lattice
-    is_near = (_lengths(offsets) <= tolerance).reshape(gaps.shape[:-1])
-    return is_near & (species[:, None] == crystal.species)
-
-
 def _integer_basis(vectors: np.ndarray) -> np.ndarray:
     """Three vectors that span the same integer lattice as the given ones, by Euclid's algorithm."""
     basis = []

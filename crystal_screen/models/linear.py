@@ -24,6 +24,7 @@ class LinearModel:
 
     @classmethod
     def load(cls, model_weights: DataFrame, name: str) -> "LinearModel":
+        """The named model; if the table has none, one without weights."""
         return load_all(model_weights.where(F.col("model") == name)).get(name, cls({}))
 
     @property

@@ -1,22 +1,48 @@
 """Connected components of a graph of any size or diameter."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
+from crystal_screen.kernels.graphs import component_roots
 from crystal_screen.operators.skew import salted_join
 from crystal_screen.storage import materialize
 
+EDGES_PER_STEP = 1_000_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP) -> DataFrame:
     """Rewire edges from a ``node`` to a smaller ``parent`` until each parent is a component's least.
 
     The result has one row for every node but the least of its component. Large-star and small-star
     steps alternate (Kiveris et al., SoCC 2014), so long chains take logarithmically many passes.
+    After each pass, tasks also join up what they can see, ``edges_per_step`` edges at a time.
     """
-    edges = materialize(edges.where("node != parent").select("node", "parent").distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = np.empty((0, 2), np.int64)
+        for batch in batches:
+            pending = np.concatenate([pending, np.column_stack([batch["node"], batch["parent"]])])
+            while len(pending) >= edges_per_step:
+                yield _stars(pending[:edges_per_step])
+                pending = pending[edges_per_step:]
+        yield _stars(pending)
+
+    edges = edges.where("node != parent").select("node", "parent").distinct()
+    while True:
+        edges = materialize(edges.mapInArrow(contract, "node bigint, parent bigint"))
+        if _is_star_forest(edges):
+            return edges
+        edges = _small_star(_large_star(edges))
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    ids, ends = np.unique(edges, return_inverse=True)
+    roots = ids[component_roots(len(ids), *ends.T)]
+    return pa.record_batch({"node": ids[ids != roots], "parent": roots[ids != roots]})
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

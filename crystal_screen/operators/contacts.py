@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.numbers import NOISE, comparable
+from crystal_screen.kernels.graphs import component_roots
 from crystal_screen.kernels.periodic import NEAREST_COPY_REACH, Crystals
 from crystal_screen.kernels.ragged import skipping_nulls, to_lists, to_structs
 from crystal_screen.operators.elements import Elements
@@ -83,7 +84,8 @@ def with_fragments(
     def fragments(cells: pa.Array, atoms: pa.Array, radii: pa.Array) -> pa.Array:
         crystals = Crystals(cells, atoms)
         first, second = _bonds(crystals, bond_factor * radii.flatten().to_numpy())
-        sizes = _component_sizes(len(crystals.owner), first, second)
+        roots = component_roots(len(crystals.owner), first, second)
+        sizes = np.bincount(roots, minlength=len(roots))
         starts = crystals.offsets[:-1]
         counts = {
             "n_atoms": crystals.n_atoms,
@@ -111,15 +113,3 @@ def _bonds(crystals: Crystals, reach: np.ndarray) -> tuple[np.ndarray, np.ndarra
         pairs.append(atom[bonded] * len(reach) + other[bonded])
     ordered = np.sort(np.concatenate(pairs))
     return np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], len(reach))
-
-
-def _component_sizes(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The size of each connected component at its smallest node, and 0 at the other nodes."""
-    root = np.arange(n_nodes)
-    while len(first):
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while (root != root[root]).any():
-            root = root[root]
-        apart = root[first] != root[second]
-        first, second = root[first[apart]], root[second[apart]]
-    return np.bincount(root, minlength=n_nodes)

@@ -8,6 +8,7 @@ from crystal_screen.functions.numbers import percent
 from crystal_screen.functions.paths import source_of, with_slashes
 from crystal_screen.operators.ordering import top_per_group
 from crystal_screen.operators.skew import salted_join
+from crystal_screen.schemas import DIAGNOSIS, column_types
 from crystal_screen.sources.cif import HAS_WARNING
 
 # The failure categories in order of precedence, and the hint that reports show for each.
@@ -20,7 +21,7 @@ HINTS = {
 }
 FILE_NOT_FOUND, EMPTY_FILE, POSTPROCESS_FAILED, NO_STRUCTURES, OTHER = HINTS
 
-DIAGNOSIS_COLUMNS = ("path", "source", "error", "size_bytes", "has_warning", "category", "hint")
+DIAGNOSIS_COLUMNS = tuple(column_types(DIAGNOSIS))
 
 CATEGORY = f"""CASE
     WHEN size_bytes IS NULL THEN '{FILE_NOT_FOUND}'

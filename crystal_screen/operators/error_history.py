@@ -15,6 +15,14 @@ _CALL_LINE = r'(?s)\A *File "(.*?)", line [0-9]+, in (.*)\z'
 _BATCH_ORDER = "OVER (ORDER BY started_at, batch_id)"
 
 
+def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Error rows per category in two diagnoses. A category that one of them lacks counts 0 there."""
+    counts = sql.aggregate(before, ["category"], n_before="count(*)").join(
+        sql.aggregate(after, ["category"], n_after="count(*)"), "category", "full"
+    )
+    return sql.add(counts.fillna(0), change="n_after - n_before")
+
+
 def compare_batches(diagnosis: DataFrame, batches: DataFrame) -> DataFrame:
     """Each batch's error rows per category, beside those of the batch before."""
     pairs = batches.selectExpr("batch_id", f"lag(batch_id) {_BATCH_ORDER} AS previous_batch_id")

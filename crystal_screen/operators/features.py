@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.lattice import volume
+from crystal_screen.functions.numbers import is_finite
 from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.elements import Elements
 
@@ -26,7 +27,7 @@ FEATURES = (
     *FAMILIES,
 )
 FEATURE_VECTOR = sql.array(f"double({name})" for name in FEATURES)
-IS_COMPLETE = sql.all_of(f"{name} IS NOT NULL" for name in FEATURES)
+IS_COMPLETE = sql.all_of(map(is_finite, FEATURES))
 
 
 def with_features(structures: DataFrame, elements: Elements) -> DataFrame:

@@ -53,13 +53,13 @@ def _detect_all(crystals: pa.Array, tolerances: pa.Array) -> pa.Array:
 def _detect(crystal: Crystal, tolerance: float) -> tuple[str, str, int]:
     """Operations that barely fit may not form a group; the tolerance is then tightened."""
     while tolerance > 1e-7:
-        matrices = lattice_maps(crystal.lattice, crystal.lattice, tolerance)
-        matrices, shifts = motions(crystal, crystal, matrices, tolerance)
-        codes, distinct = np.unique(_codes(matrices), return_index=True)
-        if len(distinct) <= 1:
+        candidates = lattice_maps(crystal.lattice, crystal.lattice, tolerance)
+        operations = motions(crystal, crystal, candidates, tolerance)
+        one_per_matrix = {matrix.tobytes(): (matrix, shift) for matrix, shift in operations}
+        if len(one_per_matrix) <= 1:
             break
-        matrices, shifts = matrices[distinct], shifts[distinct]
-        if np.isin(_codes(matrices[:, None] @ matrices), codes).all():
+        matrices, shifts = map(np.array, zip(*one_per_matrix.values()))
+        if set(_codes(matrices[:, None] @ matrices)) == set(_codes(matrices)):
             group = SpaceGroup(crystal.lattice, matrices, shifts)
             if symbol := group.symbol():
                 return symbol, group.crystal_system, len(matrices)
@@ -67,6 +67,6 @@ def _detect(crystal: Crystal, tolerance: float) -> tuple[str, str, int]:
     return _NO_SYMMETRY
 
 
-def _codes(matrices: np.ndarray) -> np.ndarray:
+def _codes(matrices: np.ndarray) -> list[int]:
     """One integer for each matrix of small entries."""
-    return matrices.reshape(-1, 9) @ 8 ** np.arange(9)
+    return (matrices.reshape(-1, 9) @ 8 ** np.arange(9)).tolist()

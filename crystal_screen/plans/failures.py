@@ -104,7 +104,8 @@ def failure_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traceback_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures grouped by where and how they were raised, since one message hides several causes."""
-    return error_history.traceback_signatures(read_table(spark, data_dir, "prediction_errors"))
+    errors = read_table(spark, data_dir, "prediction_errors", spread_by="logged_at")
+    return error_history.traceback_signatures(errors)
 
 
 def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,10 @@ PREDICTIONS = (
 FAILURES = "path string, frame int, stage string, error string, detail string"
 DEBUG_FAILURES = f"{FAILURES}, traceback string"
 OUTCOMES = f"{PREDICTIONS}, stage string, error string, detail string, traceback string"
+DIAGNOSIS = (
+    "path string, source string, error string, size_bytes bigint, has_warning boolean,"
+    " category string, hint string"
+)
 
 
 def column_types(flat_schema: str) -> dict[str, str]:

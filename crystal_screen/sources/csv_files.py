@@ -15,7 +15,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
 }
 
 _FIELD = r'(?>"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
@@ -24,7 +23,7 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write a folder of CSV files, each with a header."""
-    df.write.options(**_DIALECT, quoteAll=True).csv(folder)
+    df.write.options(**_DIALECT, quoteAll=True, timeZone="UTC").csv(folder)
 
 
 def write_csv_file(summary: DataFrame, path: str, *order: str) -> None:
@@ -33,15 +32,14 @@ def write_csv_file(summary: DataFrame, path: str, *order: str) -> None:
     write_single_file(summary.sparkSession, path, lambda folder: write_csv(one_part, folder))
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back what :func:`write_csv` wrote. Empty text comes back as null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str, strict: bool = True) -> DataFrame:
+    """Read CSV files of any size, with columns by position. Empty text comes back as null.
 
-
-def read_foreign_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read well-formed CSV files of any size, with either line ending."""
-    options = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
-    return spark.read.schema(schema).options(**options, multiLine=True).csv(path)
+    When ``strict``, the files must be as :func:`write_csv` writes them for this schema. Otherwise
+    they may have further columns and either line ending.
+    """
+    options = _DIALECT | ({"mode": "FAILFAST", "enforceSchema": False} if strict else {"lineSep": None})
+    return spark.read.csv(path, schema, multiLine=True, **options)
 
 
 def parse_csv_records(files: DataFrame, schema: str) -> DataFrame:

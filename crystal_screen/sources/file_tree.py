@@ -139,7 +139,8 @@ def _walk(
                     allowance -= 1
                     queue.append(path)
                 elif is_folder or is_wanted(posixpath.basename(path)):
-                    yield {"path": path, "is_folder": is_folder}
+                    # A name that is not UTF-8 is still listed, and then fails as unreadable.
+                    yield {"path": path.encode(errors="replace").decode(), "is_folder": is_folder}
 
     for batch in batches:
         for rows in batched(entries(deque(batch["path"].to_pylist())), FILES_PER_TASK):

@@ -13,7 +13,7 @@ def read_table(
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
-    Ahead of costly work on each row, name a unique column as ``spread_by``. A few megabytes of
+    Ahead of costly work on each row, name a varied column as ``spread_by``. A few megabytes of
     Parquet are one task however much work they hold, so a small table is then dealt out to all
     cores. A large table has enough splits already and is never shuffled.
     """

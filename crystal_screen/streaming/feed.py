@@ -4,13 +4,13 @@ Events can be days late and can be delivered again at any time, and none may be
 sets a watermark; their state is kept on disk in RocksDB instead of on the heap.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crystal_screen.schemas import FILE_EVENTS
@@ -76,9 +76,9 @@ class FeedJob(ABC):
     def replay(self, stored_events: DataFrame, n_batches: int = 3) -> DataFrame:
         """Run over a stored table of events as if it arrived in portions, and return the result."""
         tasks = _tasks_per_batch(self.spark, stored_bytes(stored_events) // n_batches)
-        numbered = stored_events.withColumn("position", F.monotonically_increasing_id())
+        events_per_file = math.ceil(stored_events.count() / (n_batches * tasks))
         feed_dir = new_folder(self.spark, "feed")
-        numbered.repartitionByRange(n_batches * tasks, "position").drop("position").write.parquet(feed_dir)
+        stored_events.write.option("maxRecordsPerFile", events_per_file).parquet(feed_dir)
         Location(self.spark, feed_dir).discard_on_exit()
         self.start(read_feed(self.spark, feed_dir, tasks), state_partitions=tasks).awaitTermination()
         return self.result()

@@ -91,6 +91,46 @@ def test_predict_and_then_diagnose(command, tree, stored_model):
     assert categories == CATEGORIES | {"lm/noble.cif": "file_not_found"}
     assert [row["share"] for row in read_csv_rows(diagnosed / "diagnosis_compact.csv")] == ["20.0"] * 5
     assert "Total error rows: **5**" in (diagnosed / "error_report.md").read_text()
+    assert read_csv_rows(diagnosed / "reprocess") == [{"path": "lm/spoiled.cif", "source": "lm"}]
+
+    next_run = command("screen", "--dir", f"{tree}/lm", *stored_model)
+    compared = command("compare", diagnosed.parent, next_run.parent)
+    assert {row["category"]: row["change"] for row in read_csv_rows(compared / "comparison.csv")} == {
+        **dict.fromkeys(CATEGORIES.values(), "0"),
+        "empty_file": "-1",
+        "file_not_found": "-1",
+    }
+
+
+def test_diagnose_reads_a_failure_file_written_on_windows(command, tree, tmp_path):
+    text = '\ufeffpath,frame,stage,error,detail\r\nlm\\cut.cif,0,parse,"no structures, sorry",\r\n'
+    write_tree(tmp_path, {"failures.csv": text})
+    diagnosed = command("diagnose", "--errors-csv", tmp_path / "failures.csv", "--dir", tree)
+    (row,) = read_csv_rows(diagnosed / "diagnosis_detailed")
+    assert (row["path"], row["category"], row["detail"]) == ("lm/cut.cif", "no_structures_parsed", "")
+
+
+def test_a_frame_scores_the_same_as_the_file_converted_from_it(command, stored_model, tmp_path):
+    frame = xyz_frame(["Gd 1 2 3", "Co -1 0 0.5"], lattice="0 4 0.5 5 0 0 1 1 6")
+    root = write_tree(tmp_path / "xyz", {"run/a.extxyz": frame})
+    (direct,) = read_csv_rows(command("predict-xyz", "--dir", root, *stored_model) / "predictions")
+    converted = command("convert", "--dir", root) / "cif"
+    (indirect,) = read_csv_rows(command("predict", "--dir", converted, *stored_model) / "predictions")
+    assert float(direct["prediction"]) == pytest.approx(float(indirect["prediction"]), rel=1e-12)
+
+
+def test_incremental_commands_build_on_their_output_folder(spark, command, files, stored_model, tmp_path):
+    listing, feed = str(tmp_path / "listing"), str(tmp_path / "feed")
+    files.write.parquet(listing)
+    table(spark, "file_events", [event(1, "new.cif", cif_text(), at())]).write.parquet(feed)
+
+    def stored(folder, name):
+        return OutputFolder(spark, str(folder.parent)).read(name, "path string").count()
+
+    for changes, n_merged in ((listing, len(FILES)), (feed, len(FILES) + 1)):
+        assert stored(command("merge", changes, *stored_model), "outcomes") == n_merged
+        assert stored(command("resume", "--files-table", listing, *stored_model), "outcomes") == len(FILES)
+        assert stored(command("stream", "predictions", "--feed-dir", feed, *stored_model), "predictions") == 1
 
 
 def test_screen_writes_everything_and_a_rerun_replaces_it(command, tree, stored_model):

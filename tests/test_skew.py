@@ -82,12 +82,13 @@ def test_rows_within_the_tolerances_share_a_block(spark):
     assert points.selectExpr(f"avg(size({blocks('a', 'b')}))").first()[0] < 1.3
 
 
-def test_components_of_a_long_chain_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_per_step", [3, 1000])
+def test_components_of_a_long_chain_and_a_random_graph(spark, edges_per_step):
     generator = random.Random(3)
     chain = generator.sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *(generator.choices(range(200, 500), k=2) for _ in range(200))]
     forest = connected_components(
-        spark.createDataFrame([(max(e), min(e)) for e in edges], "node long, parent long")
+        spark.createDataFrame([(max(e), min(e)) for e in edges], "node long, parent long"), edges_per_step
     )
     pieces = graphs.components(range(500), edges)
     assert_rows(forest, [(node, min(piece)) for piece in pieces for node in piece - {min(piece)}])

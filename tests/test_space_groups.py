@@ -113,6 +113,14 @@ def test_space_groups_are_found_in_any_cell(spark, crystals, repeats):
     assert_rows(found, [(i, *group[:2]) for i, group in enumerate(GROUPS)])
 
 
+def test_a_large_supercell_folds_down_unless_it_has_a_vacancy(spark):
+    whole = disguised(structure(0), 1, repeats=(6, 5, 7))
+    holed = {**whole, "structure_id": 1, "sites": whole["sites"][2:]}
+    found = with_space_group(archive(spark, [whole, holed])).orderBy("structure_id").collect()
+    assert [row.n_primitive_atoms for row in found] == [2, 418]
+    assert found[0].space_group == "Pm-3m" and found[1].n_operations <= 8
+
+
 def test_symmetry_depends_on_elements_occupancies_and_tolerance(spark):
     variants = {
         "Im-3m": [("Fe", 0, 0, 0), ("Fe", 0.5, 0.5, 0.5001)],

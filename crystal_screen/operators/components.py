@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
     After each pass, tasks also join up what they can see, ``edges_per_step`` edges at a time.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = np.empty((0, 2), np.int64)
         for batch in batches:
             pending = np.concatenate([pending, np.column_stack([batch["node"], batch["parent"]])])
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
 
     edges = edges.where("node != parent").select("node", "parent").distinct()
     while True:
-        edges = materialize(edges.mapInArrow(contract, "node bigint, parent bigint"))
+        edges = materialize(edges.mapInArrow(join_up, "node bigint, parent bigint"))
         if _is_star_forest(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -34,3 +34,9 @@ def standard_order(sites: str, elements: Elements) -> str:
         position="position",
     )
     return f"sort_array(transform({sites}, (site, position) -> {key})).position"
+
+
+def with_ordered_sites(structures: DataFrame, elements: Elements) -> DataFrame:
+    """Put ``sites`` in the standard order, and add their ``old_positions``."""
+    ordered = sql.compute(structures, old_positions=standard_order("sites", elements))
+    return sql.add(ordered, sites="transform(old_positions, position -> sites[position])")

@@ -6,7 +6,7 @@ from crystal_screen.functions.lattice import is_good_cell
 from crystal_screen.functions.numbers import denoise
 from crystal_screen.operators import contacts, declared_values, duplicates, geometry
 from crystal_screen.operators.composition import with_composition
-from crystal_screen.operators.elements import standard_order
+from crystal_screen.operators.elements import with_ordered_sites
 from crystal_screen.operators.features import FEATURES, with_features
 from crystal_screen.operators.space_groups import with_space_group
 from crystal_screen.operators.symmetry import with_atoms
@@ -68,11 +68,10 @@ def structure_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_site_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed sites of each valid structure, renumbered by electronegativity."""
     inputs = Inputs(spark, data_dir)
-    order = standard_order("sites", inputs.elements)
-    ordered = f"transform({order}, i -> named_struct('old_no', i, 'site', sites[i]))"
-    sites = inputs.valid_structures().selectExpr("structure_id", f"posexplode({ordered}) AS (site_no, s)")
-    fields = (f"s.site.{name}" for name in ("element", "label", *AXES))
-    return sites.select("structure_id", "site_no", "s.old_no", *fields)
+    ordered = with_ordered_sites(inputs.valid_structures(), inputs.elements)
+    sites = ordered.selectExpr("structure_id", "posexplode(arrays_zip(old_positions, sites)) AS (site_no, s)")
+    fields = (f"s.sites.{name}" for name in ("element", "label", *AXES))
+    return sites.selectExpr("structure_id", "site_no", "s.old_positions AS old_no", *fields)
 
 
 def structure_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,7 @@ class OutputFolder:
 
     def read(self, table: str, schema: str) -> DataFrame:
         """The rows that the visible writes put in a Parquet table."""
-        parts = [f"{folder}/{table}" for folder in self.visible()]
-        rows = self.spark.read.schema(schema).parquet(*parts)
-        return rows if parts else rows.limit(0)
+        return _read_parts(self.spark, self.visible(), table, schema)
 
     @contextmanager
     def write(self, replace: bool, number: int | None = None) -> Iterator[str]:
@@ -83,9 +81,7 @@ class KeyedTable:
     ``max_parts`` writes have piled up, the next one folds them into a single part.
     """
 
-    def __init__(
-        self, output: OutputFolder, name: str, schema: str, keys: list[str], max_parts: int = 32
-    ):
+    def __init__(self, output: OutputFolder, name: str, schema: str, keys: list[str], max_parts: int = 32):
         self._output = output
         self._name = name
         self._schema = schema
@@ -94,11 +90,11 @@ class KeyedTable:
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``keys_of`` in the key columns that it has."""
-        columns = list(column_types(self._schema))
-        parts = self._output.read(self._name, f"{self._schema}, write_no bigint")
+        columns, folders = list(column_types(self._schema)), self._output.visible()
+        parts = _read_parts(self._output.spark, folders, self._name, f"{self._schema}, write_no bigint")
         if keys_of is not None:
             parts = parts.join(keys_of, keys_of.columns, "left_semi")
-        if len(self._output.visible()) <= 1:
+        if len(folders) <= 1:
             return parts.select(*columns)
         values = F.struct(*(column for column in columns if column not in self._keys))
         newest = parts.groupBy(*self._keys).agg(F.max_by(values, "write_no").alias("newest"))
@@ -113,3 +109,9 @@ class KeyedTable:
             rows = self.read().join(rows, self._keys, "left_anti").unionByName(rows)
         with self._output.write(replace=compact, number=number) as folder:
             rows.selectExpr("*", f"{number}L AS write_no").write.parquet(f"{folder}/{self._name}")
+
+
+def _read_parts(spark: SparkSession, folders: list[str], table: str, schema: str) -> DataFrame:
+    """Without any part, the limit tells Spark that it can drop every join with the table."""
+    rows = spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in folders))
+    return rows if folders else rows.limit(0)

@@ -103,26 +103,23 @@ def list_files(
     """The ``path`` of every file below ``root`` whose name fits a shell pattern, in any case.
 
     A task opens a limited number of the folders that it discovers and hands back the rest, which the
-    next wave of tasks shares out. The result is divided evenly by path, however unevenly the files
-    are spread over folders.
+    next wave of tasks shares out.
     """
     uri = Location(spark, root).uri
-
-    def share_out(paths: DataFrame, count: int, per_task: int) -> DataFrame:
-        tasks = max(spark.sparkContext.defaultParallelism, count // max(per_task, 1))
-        return paths.select("path").repartition(tasks, "path")
-
-    folders, waves, n_files = spark.range(1, numPartitions=1).selectExpr("'' AS path"), [], 0
+    folders, waves = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
     while True:
         allowance = folders_per_task if waves else min(folders_per_task, FOLDERS_IN_FIRST_TASK)
         found = folders.mapInArrow(partial(_walk, uri, pattern, allowance), "path string, is_folder boolean")
-        counts = Observation()
-        found = found.observe(counts, F.count_if("is_folder").alias("folders"), F.count("*").alias("all"))
-        waves.append(materialize(found))
-        n_files += counts.get["all"] - counts.get["folders"]
-        if not counts.get["folders"]:
-            return share_out(reduce(DataFrame.union, waves).where("NOT is_folder"), n_files, FILES_PER_TASK)
-        folders = share_out(waves[-1].where("is_folder"), counts.get["folders"], folders_per_task)
+        handed_back = Observation()
+        waves.append(materialize(found.observe(handed_back, F.count_if("is_folder").alias("n"))))
+        if not handed_back.get["n"]:
+            return reduce(DataFrame.union, waves).where("NOT is_folder").select("path")
+        folders = _share_out(waves[-1].where("is_folder"), "path", handed_back.get["n"] // FOLDERS_PER_TASK)
+
+
+def _share_out(rows: DataFrame, path_column: str, tasks: int) -> DataFrame:
+    """Paths are tiny but each costs a request, so tasks are sized by count rather than by bytes."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, tasks), path_column)
 
 
 def _walk(
@@ -150,7 +147,8 @@ def _walk(
 def read_files(listing: DataFrame, root: str, path_column: str = "path") -> DataFrame:
     """Add ``size_bytes``, ``sha256`` and ``text`` to listed files; nulls if one cannot be opened.
 
-    Bytes that are not UTF-8 become the replacement character in ``text``.
+    Files are dealt out evenly, however they are spread over folders. Bytes that are not UTF-8 become
+    the replacement character in ``text``.
     """
     uri = Location(listing.sparkSession, root).uri
 
@@ -159,7 +157,7 @@ def read_files(listing: DataFrame, root: str, path_column: str = "path") -> Data
 
     content = F.struct(F.arrow_udf(read, "binary")(path_column).alias("_content"))
     return sql.add(
-        sql.unpack(listing, content),
+        sql.unpack(_share_out(listing, path_column, listing.count() // FILES_PER_TASK), content),
         size_bytes="bigint(length(_content))",
         sha256="sha2(_content, 256)",
         text="make_valid_utf8(string(_content))",

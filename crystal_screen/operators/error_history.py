@@ -7,7 +7,7 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.paths import SOURCE, file_name_of, with_slashes
 from crystal_screen.functions.text import IS_EMPTY
 from crystal_screen.operators.changes import IS_CHANGE, newest_changes
-from crystal_screen.operators.skew import salted_join
+from crystal_screen.operators.skew import join_summary, salted_join
 from crystal_screen.sources.cif import HAS_WARNING, parse_cif
 from crystal_screen.storage import materialize
 
@@ -42,7 +42,8 @@ def compare_batches(diagnosis: DataFrame, batches: DataFrame) -> DataFrame:
 def failure_transitions(errors: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch, how many failing files are new, persisting or back again, and how many resolved."""
     numbered = batches.selectExpr("batch_id", f"row_number() {_BATCH_ORDER} AS batch_no")
-    failing = _with_file_path(errors).join(numbered, "batch_id").select("path", "batch_no").distinct()
+    listed = join_summary(_with_file_path(errors), numbered, ["batch_id"], "inner")
+    failing = listed.select("path", "batch_no").distinct()
     gap = "batch_no - lag(batch_no) OVER (PARTITION BY path ORDER BY batch_no)"
     counts = sql.aggregate(
         sql.add(failing, gap=gap),

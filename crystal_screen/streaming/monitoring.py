@@ -1,6 +1,7 @@
 """Watch generation runs while they write: failures, current files, bursts and repairs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.paths import SOURCE
@@ -124,43 +125,49 @@ class RunSessions(UpsertJob):
 class RepairTimes(UpsertJob):
     """Each unreadable put with the first readable rewrite that follows it within a day.
 
-    A batch is paired up together with the stored puts of its paths from the surrounding days, so a
-    late rewrite corrects the answers that were already written.
+    A batch is paired up together with the stored puts of the same paths from the days next to its
+    own. A late rewrite can only move a repair earlier, and then corrects the stored answer.
     """
 
     output_mode = "append"
     schema = (
-        "event_id bigint, path string, event_ts timestamp, parsed boolean,"
-        " repair_event_id bigint, wait_seconds bigint"
+        "path string, day timestamp, event_id bigint, event_ts timestamp, parsed boolean,"
+        " repair_ts timestamp, repair_event_id bigint"
     )
-    keys = ["path", "event_ts", "event_id"]
+    keys = ["path", "day", "event_id"]
 
     def transform(self, events: DataFrame) -> DataFrame:
-        puts = parse_cif(events.where(IS_PUT)).selectExpr(*self.keys, "reason IS NULL AS parsed")
+        puts = parse_cif(events.where(IS_PUT)).selectExpr(
+            "path", f"{_slot_start(REPAIR_WINDOW)} AS day", "event_id", "event_ts", "reason IS NULL AS parsed"
+        )
         return puts.dropDuplicates(["event_id"])
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with materialized(batch) as rows:
-            times = (f"coalesce({end}(unix_micros(event_ts)), 0)" for end in ("min", "max"))
-            first, last = rows.selectExpr(*times).first()
-            nearby = self.table.read(keys_of=rows.select("path").distinct()).where(
-                f"""event_ts BETWEEN timestamp_micros({first - REPAIR_WINDOW})
-                                 AND timestamp_micros({last + REPAIR_WINDOW})"""
-            )
-            puts = sql.add(rows, is_new="true").unionByName(nearby, allowMissingColumns=True)
-            paired = with_repair(puts.withColumnRenamed("repair_event_id", "stored_repair"))
-            # Stored puts after the batch only serve as repairs; their own answers cannot change.
-            changed = paired.where(f"event_ts <= timestamp_micros({last})").where(
-                "is_new OR repair_event_id IS DISTINCT FROM stored_repair"
+            puts = sql.add(rows, is_new="true").unionByName(self._stored_near(rows), allowMissingColumns=True)
+            stored = sql.struct(event_ts="repair_ts", event_id="repair_event_id")
+            is_better = f"repair IS NOT NULL AND (repair_ts IS NULL OR repair < {stored})"
+            changed = with_repair(puts).where(f"is_new OR {is_better}")
+            self.table.upsert(
+                sql.add(changed, repair_ts="repair.event_ts", repair_event_id="repair.event_id"), batch_no
             )
-            self.table.upsert(changed, batch_no)
 
     def result(self) -> DataFrame:
-        return self.table.read().where("NOT parsed").drop("parsed")
+        wait = f"(unix_micros(repair_ts) - unix_micros(event_ts)) div {SECOND} AS wait_seconds"
+        failed = self.table.read().where("NOT parsed")
+        return failed.selectExpr("event_id", "path", "event_ts", "repair_event_id", wait)
+
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        """The range of days is also given as a plain filter, so that the scan skips older parts."""
+        days = sql.array(f"timestamp_micros(unix_micros(day) + {k * REPAIR_WINDOW})" for k in (-1, 0, 1))
+        wanted = rows.selectExpr("path", f"explode({days}) AS day")
+        first, last = wanted.selectExpr("min(unix_micros(day))", "max(unix_micros(day))").first()
+        in_range = F.col("day").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        return self.table.read(keys_of=wanted.distinct()).where(in_range)
 
 
 def with_repair(puts: DataFrame) -> DataFrame:
-    """Add ``repair_event_id`` and ``wait_seconds``: the path's next ``parsed`` put within a day.
+    """Add ``repair``: the time and id of the path's next ``parsed`` put, if it is within a day.
 
     The search runs within each path and hour, and continues on one row per hour, so a path that is
     rewritten all the time is never sorted in one piece.
@@ -176,9 +183,5 @@ def with_repair(puts: DataFrame) -> DataFrame:
     found = sql.add(
         hourly.join(later_hours, ["path", "hour"]), repair=f"coalesce({in_same_hour}, in_later_hour)"
     )
-    wait = "(unix_micros(repair.event_ts) - unix_micros(event_ts))"
-    return sql.add(
-        found,
-        repair_event_id=f"if({wait} <= {REPAIR_WINDOW}, repair.event_id, NULL)",
-        wait_seconds=f"if({wait} <= {REPAIR_WINDOW}, {wait} div {SECOND}, NULL)",
-    ).drop("hour", "readable", "in_later_hour", "repair")
+    is_timely = f"unix_micros(repair.event_ts) - unix_micros(event_ts) <= {REPAIR_WINDOW}"
+    return sql.add(found, repair=f"if({is_timely}, repair, NULL)").drop("hour", "readable", "in_later_hour")

@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, least of all one that is off by half an hour.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

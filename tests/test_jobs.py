@@ -1,8 +1,11 @@
 """The batch jobs from folder to folder, mostly through the command line."""
 
+import os
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from crystal_screen.cli import main
@@ -194,6 +197,18 @@ def test_cleaning_the_cleaned_folder_changes_nothing(spark, inputs, command, tre
     assert {path: Path(tree, path).read_text() for path in FILES} == FILES
 
 
+def test_tasks_that_die_half_way_lose_and_double_nothing(spark, inputs, files, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    unreliable = files.coalesce(2).mapInArrow(die_on_first_attempt, files.schema)
+    for job in (partial(clean_cif, spark), partial(predict_cif, spark, model=inputs.model())):
+        shaken, calm = (job(f, inputs.elements, output_dir=str(tmp_path)) for f in (unreliable, files))
+        assert_rows(shaken, records(calm))
+
+
 def test_export_writes_one_file_per_valid_structure(spark, tmp_path):
     archive = with_reason(table(spark, "structures", [structure(1), structure(2, cell=None)]))
     export_structures(archive, str(tmp_path))

@@ -6,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crystal_screen.storage import materialize
 from crystal_screen.streaming import monitoring, scoring
 from crystal_screen.streaming.feed import read_feed
 from tests.brute_force import feed
-from tests.support import assert_rows
+from tests.brute_force.formats import read_cif
+from tests.builders import at, cif_text, event
+from tests.support import assert_rows, table
 
 JOBS = {
     scoring.Predictions: (feed.predictions, "event_id path event_ts stage formula prediction"),
@@ -34,6 +37,23 @@ def shuffled_feed(data, tmp_path_factory):
     return str(folder)
 
 
+def test_repairs_of_a_few_busy_paths_arriving_in_any_order(spark, tmp_path):
+    generator = random.Random(2)
+    events = [
+        event(
+            event_id,
+            generator.choice("abc"),
+            cif_text() if generator.random() < 0.1 else "",
+            at(minutes=30 * generator.randrange(500)),
+        )
+        for event_id in range(300)
+    ]
+    in_order = sorted(map(read_cif, events), key=lambda e: (e.event_ts, e.event_id))
+    stored = materialize(table(spark, "file_events", events).coalesce(1))
+    replayed = monitoring.RepairTimes(spark, str(tmp_path)).replay(stored, n_batches=10)
+    assert_rows(replayed, feed.repair_times(in_order))
+
+
 def crashing(job, batch_no, after_publishing):
     """Make the job die in a batch, just before or just after its results become visible."""
     write_batch, publish = job.write_batch, job.output.publish

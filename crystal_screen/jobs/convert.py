@@ -80,7 +80,6 @@ def _publish(files: DataFrame, output_dir: str, *identity: str) -> DataFrame:
     """Save each ``text`` at its ``cif_path``, and list the rows that were skipped with the reason."""
     with replacing(files.sparkSession, output_dir) as folder:
         manifest = write_files(files, f"{folder}/{CIF_FOLDER}", "cif_path")
-        skipped = manifest.where("NOT written").fillna({"reason": "unsafe_path"})
-        write_csv(skipped.select(*identity, "reason"), f"{folder}/{SKIPPED_CSV}")
-    written = manifest.where("written").drop("written", "reason")
+        write_csv(manifest.where("reason IS NOT NULL").select(*identity, "reason"), f"{folder}/{SKIPPED_CSV}")
+    written = manifest.where("reason IS NULL").drop("reason")
     return read_files(written, f"{folder}/{CIF_FOLDER}", "cif_path")

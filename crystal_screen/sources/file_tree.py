@@ -10,7 +10,7 @@ import os
 import posixpath
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from itertools import batched
@@ -26,9 +26,11 @@ from crystal_screen.storage import Location, materialize
 FILES_PER_TASK = 50_000
 FOLDERS_PER_TASK = 2_000
 FOLDERS_IN_FIRST_TASK = 16
+FILES_PER_READ = 64
 REMOTE_REQUESTS_PER_TASK = 16
 
 _PATH_ERRORS = {errno.ENOENT, errno.EACCES, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG}
+_NOT_NAMES = {"", ".", ".."}
 
 
 class Folder:
@@ -54,7 +56,7 @@ class Folder:
                 yield posixpath.join(path, entry.base_name), not entry.is_file
 
     def read(self, path: str) -> bytes:
-        with self._fs.open_input_file(self._prefix + path) as file:
+        with self._fs.open_input_file(self._inside(path)) as file:
             return file.read()
 
     def read_all(self, paths: list[str]) -> list[bytes | None]:
@@ -72,14 +74,20 @@ class Folder:
 
     def write_all(self, contents: dict[str, bytes]) -> None:
         def write(path: str) -> None:
-            with self._fs.open_output_stream(self._prefix + path, compression=None) as file:
+            with self._fs.open_output_stream(self._inside(path), compression=None) as file:
                 file.write(contents[path])
 
-        for parent in {posixpath.dirname(path) for path in contents}:
-            self._fs.create_dir(self._prefix + parent)
+        for parent in {posixpath.dirname(self._inside(path)) for path in contents}:
+            self._fs.create_dir(parent)
         self._map(write, list(contents))
 
-    def _map(self, action, paths: list[str]) -> list:
+    def _inside(self, path: str) -> str:
+        """Paths come from the data, so segments that could lead out of the folder are escaped."""
+        *folders, name = path.replace("\0", "%00").split("/")
+        parent = "".join(f"%{folder}/" if folder in _NOT_NAMES else f"{folder}/" for folder in folders)
+        return self._prefix + parent + (f"%{name}%" if name in _NOT_NAMES else name)
+
+    def _map(self, action: Callable, paths: list[str]) -> list:
         """Remote stores answer slowly but in parallel, so requests to them overlap."""
         if self._is_local:
             return [action(path) for path in paths]
@@ -126,7 +134,7 @@ def _walk(
     uri: str, pattern: str, allowance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The matching files below the given folders, and the subfolders beyond the allowance."""
-    folder, is_wanted = Folder(uri), re.compile(fnmatch.translate(pattern), re.IGNORECASE).match
+    folder, is_wanted = Folder(uri), re.compile(fnmatch.translate(pattern), re.IGNORECASE | re.ASCII).match
 
     def entries(queue: deque[str]) -> Iterator[dict]:
         nonlocal allowance
@@ -152,12 +160,17 @@ def read_files(listing: DataFrame, root: str, path_column: str = "path") -> Data
     """
     uri = Location(listing.sparkSession, root).uri
 
-    def read(paths: pa.Array) -> pa.Array:
-        return pa.array(Folder(uri).read_all(paths.to_pylist()), pa.binary())
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        for batch in batches:
+            for start in range(0, len(batch), FILES_PER_READ):
+                rows = batch.slice(start, FILES_PER_READ)
+                contents = folder.read_all(rows[path_column].to_pylist())
+                yield rows.append_column("_content", pa.array(contents, pa.binary()))
 
-    content = F.struct(F.arrow_udf(read, "binary")(path_column).alias("_content"))
+    shared = _share_out(listing, path_column, listing.count() // FILES_PER_TASK)
     return sql.add(
-        sql.unpack(_share_out(listing, path_column, listing.count() // FILES_PER_TASK), content),
+        shared.mapInArrow(read, sql.add(listing, _content="binary(NULL)").schema),
         size_bytes="bigint(length(_content))",
         sha256="sha2(_content, 256)",
         text="make_valid_utf8(string(_content))",
@@ -165,25 +178,19 @@ def read_files(listing: DataFrame, root: str, path_column: str = "path") -> Data
 
 
 def write_files(files: DataFrame, root: str, path_column: str = "path") -> DataFrame:
-    """Save each non-null ``text`` at its path below ``root``; a retried task writes the same bytes.
+    """Save each non-null ``text`` at its path below ``root``, and return the other columns.
 
-    Returns the other columns and ``written``, which is also false where the path would lead out of
-    ``root``.
+    A retried task writes the same bytes again.
     """
     target = Location(files.sparkSession, root)
     target.create_folder()
     uri = target.uri
 
-    def write(paths: pa.Array, contents: pa.Array) -> pa.Array:
-        pairs = list(zip(paths.to_pylist(), contents.to_pylist()))
-        written = [content is not None and _stays_inside(path) for path, content in pairs]
-        Folder(uri).write_all(dict(pair for pair, wanted in zip(pairs, written) if wanted))
-        return pa.array(written, pa.bool_())
-
-    save = F.arrow_udf(write, "boolean").asNondeterministic()
-    written = save(path_column, F.col("text").cast("binary"))
-    return materialize(files.withColumn("written", written).drop("text"))
-
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        for batch in batches:
+            paths, texts = batch.select([path_column, "text"]).drop_null().columns
+            folder.write_all(dict(zip(paths.to_pylist(), texts.cast(pa.binary()).to_pylist())))
+            yield batch.drop_columns("text")
 
-def _stays_inside(path: str | None) -> bool:
-    return bool(path) and "\0" not in path and not {"", ".", ".."} & set(path.split("/"))
+    return materialize(files.mapInArrow(write, files.drop("text").schema))

@@ -9,9 +9,10 @@ from crystal_screen.sources.commits import OutputFolder
 from crystal_screen.sources.csv_files import parse_csv_records, read_csv, write_csv
 from tests.support import assert_rows, read_csv_rows, write_tree
 
+CHARACTERS = '"\\,\n\r é#\0\ufeff'
 AWKWARD = [
-    (number, "".join(chars), "end")
-    for number, chars in enumerate(c for n in (1, 2, 3, 4) for c in product('"\\,\n\r é#', repeat=n))
+    (number, "".join(chars), "".join(chars))
+    for number, chars in enumerate(c for n in (1, 2, 3, 4) for c in product(CHARACTERS, repeat=n))
 ]
 SCHEMA = "number int, value string, last string"
 HEADER = "path,frame,stage,error,detail"

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         # Even tiny inputs stay divided, so that the code for joining up partitions is exercised.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",

@@ -3,7 +3,16 @@
 import duckdb
 import pytest
 
-from crystal_screen.plans import failures, failures_sql, generation, generation_sql
+from crystal_screen.plans import (
+    changes,
+    changes_sql,
+    failures,
+    failures_sql,
+    generation,
+    generation_sql,
+    structures,
+    structures_sql,
+)
 from crystal_screen.schemas import TABLES
 from tests.support import assert_rows, records
 
@@ -26,6 +35,12 @@ STATEMENTS = {
     generation.missing_samples: generation_sql.MISSING_SAMPLES,
     generation.consolidate_snapshots: generation_sql.CONSOLIDATED_SNAPSHOTS,
     generation.duplicate_file_contents: generation_sql.DUPLICATE_CONTENTS,
+    structures.validate_structures: structures_sql.VALIDITY,
+    structures.normalize_site_order: structures_sql.ORDERED_SITES,
+    structures.structure_composition: structures_sql.COMPOSITION,
+    structures.duplicate_structures: structures_sql.DUPLICATE_STRUCTURES,
+    changes.stream_file_catalog: changes_sql.FILE_CATALOG,
+    changes.stream_run_sessions: changes_sql.RUN_SESSIONS,
 }
 
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -22,7 +23,7 @@ from crystal_screen.plans import (
 )
 from crystal_screen.plans.inputs import Inputs
 from crystal_screen.session import build_session
-from crystal_screen.sources.commits import OutputFolder, replacing
+from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.periodic_table import periodic_table
 from crystal_screen.streaming import monitoring, scoring
 from crystal_screen.streaming.feed import read_feed
@@ -202,7 +203,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if getattr(options, "job", None) in SCORING_STREAMS and not options.model_file:
         parser.error(f"the {options.job} stream needs --model-file")
-    spark = SparkSession.getActiveSession() or build_session()
-    options.action(Commands(spark, options))
-    for folder in OutputFolder(spark, options.output).visible()[-1:]:
-        print(f"Last written: {folder}")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("crystal_screen").setLevel(logging.INFO)
+    options.action(Commands(SparkSession.getActiveSession() or build_session(), options))

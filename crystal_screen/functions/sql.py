@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def text(value: str) -> str:
-    """A string literal."""
+    """A string literal. Dollar signs are escaped too, or Spark would expand ``${...}`` in it."""
     escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
@@ -68,7 +68,7 @@ def aggregate(df: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
 
 
 def compute(df: DataFrame, **columns: str) -> DataFrame:
-    """Add columns that are too costly to evaluate more than once per row.
+    """Add or replace columns that are too costly to evaluate more than once per row.
 
     Catalyst copies the expression of an ordinary column into each later filter on it, and even
     into the body of a lambda, where it runs once per array element. It never does so with the
@@ -79,5 +79,7 @@ def compute(df: DataFrame, **columns: str) -> DataFrame:
 
 
 def unpack(df: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a struct, such as a UDF's result, evaluating it once like ``compute``."""
-    return df.select("*", F.inline(F.array(fields)))
+    """Like :func:`compute`, for the fields of a struct such as a UDF's result."""
+    extended = df.select("*", F.inline(F.array(fields)))
+    replaced = [df[name] for name in extended.columns[len(df.columns) :] if name in df.columns]
+    return extended.drop(*replaced) if replaced else extended

@@ -4,6 +4,7 @@ The element statistics follow Ward et al., npj Computational Materials 2, 16028
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.lattice import volume
@@ -43,8 +44,7 @@ def with_features(structures: DataFrame, elements: Elements) -> DataFrame:
         known=elements.lookup("part.element", *PROPERTIES.values()),
     )
     features = sql.let("parts", f"transform(composition, part -> {part})", _features())
-    computed = sql.compute(with_composition(structures), _features=features)
-    return computed.selectExpr("*", "_features.*").drop("_features")
+    return sql.unpack(with_composition(structures), F.expr(features))
 
 
 def _features() -> str:

@@ -5,6 +5,7 @@ name exists in ``_commits``. A job that stops half-way leaves no marker, so read
 earlier results. Nothing is ever overwritten or removed, and no atomic rename is needed.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from crystal_screen.schemas import column_types
 from crystal_screen.storage import Location
 
+_LOG = logging.getLogger(__name__)
+
 _COMPLETE = "full"
 _ADDITION = "add"
 
@@ -63,6 +66,7 @@ class OutputFolder:
         """Markers are filed by the hundred, so that a stream's newest stays quick to find."""
         hundred = name.split("-")[0][:-2]
         Location(self.spark, f"{self.root}/_commits/{hundred}/{name}").create_empty()
+        _LOG.info("Published %s/%s", self.root, name)
 
     def _newest_first(self) -> Iterator[str]:
         for hundred in reversed(Location(self.spark, f"{self.root}/_commits").names()):

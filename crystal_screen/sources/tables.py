@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crystal_screen.schemas import TABLES
 from crystal_screen.storage import stored_bytes
 
-_SMALL_BYTES_PER_CORE = 8 * 2**20
+_SMALL_BYTES_PER_CORE = 32 * 2**20
 
 
 def read_table(
@@ -13,9 +13,9 @@ def read_table(
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
-    Ahead of costly work on each row, name a varied column as ``spread_by``. A few megabytes of
-    Parquet are one task however much work they hold, so a small table is then dealt out to all
-    cores. A large table has enough splits already and is never shuffled.
+    Ahead of costly work on each row, name a varied column as ``spread_by``. A Parquet row group is
+    one task however much work it holds, so a small table is then dealt out to all cores. A large
+    table has enough splits already and is never shuffled.
     """
     table = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism

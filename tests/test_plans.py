@@ -21,7 +21,7 @@ def test_scoring_needs_no_shuffle_and_runs_each_costly_step_once(inputs):
     scored = outcomes(parse_cif(inputs.table("cif_files")), inputs.elements, inputs.model())
     for plan in map(plan_of, route_outcomes(scored)):
         assert "Exchange" not in plan and "from_json" not in plan
-        for step in ("ArrowEvalPython", "bad_operation", "named_struct(atoms", "named_struct(_features"):
+        for step in ("ArrowEvalPython", "bad_operation", "named_struct(atoms", "named_struct(z_mean"):
             assert plan.count(step) == 1
 
 

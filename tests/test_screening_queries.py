@@ -13,6 +13,7 @@ from crystal_screen.models.trees import TreeEnsemble
 from crystal_screen.operators import shortlists
 from crystal_screen.operators.scoring import with_prediction
 from crystal_screen.plans import screening
+from crystal_screen.sources.cif import parse_cif
 from tests.brute_force.tables import grouped
 from tests.support import assert_rows, records
 
@@ -65,6 +66,16 @@ def test_screen_and_diagnose(run, data):
     )
 
 
+def test_scoring_scored_rows_again_replaces_their_columns(inputs):
+    def scored(files):
+        return with_prediction(parse_cif(files), inputs.elements, inputs.model())
+
+    once = scored(inputs.cif_files())
+    twice = scored(once)
+    assert sorted(twice.columns) == sorted(once.columns)
+    assert_rows(twice.select("path", "prediction"), records(once.select("path", "prediction")))
+
+
 def test_score_linear_model(run, data):
     answers = [(s, model, data.predict(s, model)) for s in data.structures for model in data.models]
     expected = [(s.structure_id, model, data.stage(s, value), value) for s, model, value in answers]

@@ -9,6 +9,7 @@ from crystal_screen.functions.paths import SOURCE
 from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.contacts import with_overlap_screen
 from crystal_screen.operators.symmetry import with_atoms
+from crystal_screen.storage import materialize
 
 # 2^14 buckets give a standard error below 1%.
 SKETCH_BITS = 14
@@ -63,7 +64,9 @@ def element_pair_moments(scored: DataFrame) -> DataFrame:
     )
     alone = "max(if(element_a = element_b, double(n_structures), NULL))"
     expected = f"{alone} OVER (PARTITION BY element_a) * {alone} OVER (PARTITION BY element_b)"
-    lifted = sql.add(counts, lift=f"double(n_structures) * sum(n_as_first) OVER () / ({expected})")
+    counts = materialize(counts)
+    with_total = counts.withColumn("n_scored", counts.agg(F.sum("n_as_first")).scalar())
+    lifted = sql.add(with_total, lift=f"double(n_structures) * n_scored / ({expected})")
     return lifted.where("element_a != element_b").select(
         "element_a", "element_b", "n_structures", "lift", "mean_prediction", "max_prediction"
     )

@@ -63,8 +63,9 @@ def with_hint(df: DataFrame, category: str = "category") -> DataFrame:
 
 
 def with_share(counts: DataFrame, count: str = "n") -> DataFrame:
-    """Add ``share``: an aggregated row's percentage of all that were counted."""
-    return sql.add(counts, share=percent(count, f"sum({count}) OVER ()"))
+    """Add ``share``: a row's percentage of all that were counted."""
+    with_total = counts.withColumn("_total", counts.agg(F.sum(count)).scalar())
+    return sql.add(with_total, share=percent(count, "_total")).drop("_total")
 
 
 def compact_report(diagnosis: DataFrame) -> DataFrame:

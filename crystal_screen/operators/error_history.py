@@ -7,12 +7,15 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.paths import SOURCE, file_name_of, with_slashes
 from crystal_screen.functions.text import IS_EMPTY
 from crystal_screen.operators.changes import IS_CHANGE, newest_changes
-from crystal_screen.operators.skew import join_summary, salted_join
+from crystal_screen.operators.skew import salted_join
 from crystal_screen.sources.cif import HAS_WARNING, parse_cif
-from crystal_screen.storage import materialize
+from crystal_screen.storage import collect_bounded, local_table, materialize
+
+# Batches follow a schedule and do not grow with the data. This is ten years of hourly ones.
+MAX_BATCHES = 100_000
 
 _CALL_LINE = r'(?s)\A *File "(.*?)", line [0-9]+, in (.*)\z'
-_BATCH_ORDER = "OVER (ORDER BY started_at, batch_id)"
+_STATES = ("new", "persisting", "returned", "resolved")
 
 
 def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -25,13 +28,11 @@ def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def compare_batches(diagnosis: DataFrame, batches: DataFrame) -> DataFrame:
     """Each batch's error rows per category, beside those of the batch before."""
-    pairs = batches.selectExpr("batch_id", f"lag(batch_id) {_BATCH_ORDER} AS previous_batch_id")
-    sides = pairs.where("previous_batch_id IS NOT NULL").selectExpr(
-        "*", "explode(array(previous_batch_id, batch_id)) AS logged_in"
-    )
+    pairs = _schedule(batches).where("previous_batch_id IS NOT NULL")
+    sides = pairs.selectExpr("*", "explode(array(previous_batch_id, batch_id)) AS logged_in")
     counts = diagnosis.groupBy(F.col("batch_id").alias("logged_in"), "category").count()
     compared = sql.aggregate(
-        counts.join(sides, "logged_in"),
+        counts.join(F.broadcast(sides), "logged_in"),
         ["batch_id", "category", "previous_batch_id"],
         n_before="sum(if(logged_in = previous_batch_id, count, 0))",
         n_after="sum(if(logged_in = batch_id, count, 0))",
@@ -41,21 +42,23 @@ def compare_batches(diagnosis: DataFrame, batches: DataFrame) -> DataFrame:
 
 def failure_transitions(errors: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch, how many failing files are new, persisting or back again, and how many resolved."""
-    numbered = batches.selectExpr("batch_id", f"row_number() {_BATCH_ORDER} AS batch_no")
-    listed = join_summary(_with_file_path(errors), numbered, ["batch_id"], "inner")
-    failing = listed.select("path", "batch_no").distinct()
-    gap = "batch_no - lag(batch_no) OVER (PARTITION BY path ORDER BY batch_no)"
+    schedule = _schedule(batches)
+    failing = _with_file_path(errors).select("path", "batch_id").distinct()
+    of_file = "OVER (PARTITION BY path ORDER BY batch_no)"
+    history = sql.add(
+        failing.join(F.broadcast(schedule), "batch_id"),
+        last_failed=f"lag(batch_id) {of_file}",
+        next_failed=f"lead(batch_id) {of_file}",
+    )
+    here = "if(last_failed IS NULL, 'new', if(last_failed = previous_batch_id, 'persisting', 'returned'))"
+    afterwards = "if(next_failed = next_batch_id, NULL, 'resolved')"
     counts = sql.aggregate(
-        sql.add(failing, gap=gap),
-        ["batch_no"],
-        n_failing="count(*)",
-        n_new="count_if(gap IS NULL)",
-        n_persisting="count_if(gap = 1)",
-        n_returned="count_if(gap > 1)",
+        history.selectExpr(f"stack(2, batch_id, {here}, next_batch_id, {afterwards}) AS (batch_id, state)"),
+        ["batch_id"],
+        n_failing="count_if(state != 'resolved')",
+        **{f"n_{state}": f"count_if(state = '{state}')" for state in _STATES},
     )
-    every_batch = numbered.join(counts, "batch_no", "left").fillna(0)
-    resolved = "lag(n_failing, 1, 0) OVER (ORDER BY batch_no) - n_persisting"
-    return sql.add(every_batch, n_resolved=resolved).drop("batch_no")
+    return schedule.select("batch_id").join(counts, "batch_id", "left").fillna(0)
 
 
 def traceback_signatures(errors: DataFrame) -> DataFrame:
@@ -130,3 +133,15 @@ def reprocess_results(queue: DataFrame, events: DataFrame) -> DataFrame:
 
 def _with_file_path(errors: DataFrame) -> DataFrame:
     return sql.add(errors.where("path IS NOT NULL"), path=with_slashes("path"))
+
+
+def _schedule(batches: DataFrame) -> DataFrame:
+    """Each batch with its position and its neighbours, in the order in which they started."""
+    in_order = batches.orderBy("started_at", "batch_id")
+    ids = [row.batch_id for row in collect_bounded(in_order, MAX_BATCHES, "batches")]
+    rows = [
+        {"batch_id": own, "batch_no": number, "previous_batch_id": before, "next_batch_id": after}
+        for number, (before, own, after) in enumerate(zip([None, *ids], ids, [*ids[1:], None]))
+    ]
+    schema = "batch_id bigint, batch_no int, previous_batch_id bigint, next_batch_id bigint"
+    return local_table(batches.sparkSession, rows, schema)

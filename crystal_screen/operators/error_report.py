@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
-from crystal_screen.operators.diagnosis import HINTS, POSTPROCESS_FAILED, with_hint, with_share
+from crystal_screen.functions.numbers import percent
+from crystal_screen.operators.diagnosis import HINTS, POSTPROCESS_FAILED, with_hint
 from crystal_screen.operators.ordering import top_per_group
 
 TOP_CATEGORIES = 5
@@ -28,11 +29,11 @@ def error_total(diagnosis: DataFrame) -> DataFrame:
 
 
 def errors_by_category(diagnosis: DataFrame) -> DataFrame:
-    return with_hint(_ranked_counts(diagnosis, "category"))
+    return with_hint(_errors_by(diagnosis, "category"))
 
 
 def errors_by_source(diagnosis: DataFrame) -> DataFrame:
-    return _ranked_counts(diagnosis, "source")
+    return _errors_by(diagnosis, "source")
 
 
 def top_messages(diagnosis: DataFrame, k: int = TOP_MESSAGES) -> DataFrame:
@@ -52,30 +53,22 @@ def top_categories(diagnosis: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
     """The largest categories, each with its most frequent message and its first file."""
     messages = top_messages(diagnosis, 1).selectExpr("category", "error AS top_error")
     examples = sql.aggregate(diagnosis, ["category"], example_path="min(path)")
-    largest = _ranked_counts(diagnosis, "category").where(F.col("rank") <= k)
+    largest = _errors_by(diagnosis, "category").where(F.col("rank") <= k)
     return largest.join(messages, "category", "left").join(examples, "category")
 
 
 def report_entries(diagnosis: DataFrame, n_detailed: int = TOP_CATEGORIES) -> DataFrame:
     """All figures of the report, one row each. Reads ``diagnosis`` once per section."""
-    categories = errors_by_category(diagnosis)
-    detailed = categories.where(F.col("rank") <= n_detailed).select("category")
-    sections = {
-        "total": sql.add(error_total(diagnosis), rank="1"),
-        "category": categories.withColumnRenamed("category", "item"),
-        "source": errors_by_source(diagnosis).withColumnRenamed("source", "item"),
-        "message": top_messages(diagnosis).withColumnRenamed("error", "item"),
-        "example": example_files(diagnosis).withColumnRenamed("path", "item"),
-    }
-    for name in ("message", "example"):
-        sections[name] = sections[name].join(detailed, "category", "left_semi")
-    entries = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        (rows.withColumn("section", F.lit(name)) for name, rows in sections.items()),
-    )
-    return entries.selectExpr(
-        "section", "coalesce(category, '') AS category", "rank", "item", "n", "share"
-    )
+    counts = _ranked_counts(diagnosis, "category", "source")
+    largest = counts.where(f"section = 'category' AND rank <= {n_detailed}").selectExpr("item AS category")
+    total = sql.add(error_total(diagnosis), section="'total'", rank="1")
+    messages = sql.add(top_messages(diagnosis), section="'message'", item="error")
+    examples = sql.add(example_files(diagnosis), section="'example'", item="path")
+
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    details = union(messages, examples).join(largest, "category", "left_semi")
+    entries = reduce(union, [total, counts, details]).fillna({"category": ""})
+    return entries.select("section", "category", "rank", "item", "n", "share")
 
 
 def markdown_report(entries: DataFrame, n_detailed: int = TOP_CATEGORIES) -> DataFrame:
@@ -95,10 +88,20 @@ def markdown_report(entries: DataFrame, n_detailed: int = TOP_CATEGORIES) -> Dat
     )
 
 
-def _ranked_counts(diagnosis: DataFrame, column: str) -> DataFrame:
-    counts = with_share(diagnosis.groupBy(column).agg(F.count("*").alias("n")))
-    rank = f"row_number() OVER (ORDER BY n DESC, {column}) AS rank"
-    return counts.selectExpr(rank, column, "n", "share")
+def _ranked_counts(diagnosis: DataFrame, *columns: str) -> DataFrame:
+    """For each column (``section``) and each of its values (``item``): ``rank``, ``n`` and ``share``."""
+    values = diagnosis.unpivot([], list(columns), "section", "item")
+    return sql.aggregate(values, ["section", "item"], n="count(*)").selectExpr(
+        "section",
+        "row_number() OVER (PARTITION BY section ORDER BY n DESC, item) AS rank",
+        "item",
+        "n",
+        f"{percent('n', 'sum(n) OVER (PARTITION BY section)')} AS share",
+    )
+
+
+def _errors_by(diagnosis: DataFrame, column: str) -> DataFrame:
+    return _ranked_counts(diagnosis, column).drop("section").withColumnRenamed("item", column)
 
 
 def _passages(n_detailed: int) -> dict[str, list[str]]:

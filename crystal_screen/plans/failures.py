@@ -41,7 +41,7 @@ def render_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the failures per source and category as one CSV file, and return them."""
-    report = materialize(diagnosis.compact_report(_diagnosis(spark, data_dir)))
+    report = materialize(diagnosis.compact_report(_stored_diagnosis(spark, data_dir)))
     with replacing(spark, new_folder(spark, "report")) as folder:
         diagnose_job.write_compact_report(report, folder)
     return report

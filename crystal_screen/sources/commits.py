@@ -9,6 +9,7 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,7 @@ def replacing(spark: SparkSession, output_dir: str) -> AbstractContextManager[st
     return OutputFolder(spark, output_dir).write(replace=True)
 
 
+@dataclass
 class KeyedTable:
     """A table in an output folder that holds one current row per key.
 
@@ -85,34 +87,38 @@ class KeyedTable:
     ``max_parts`` writes have piled up, the next one folds them into a single part.
     """
 
-    def __init__(self, output: OutputFolder, name: str, schema: str, keys: list[str], max_parts: int = 32):
-        self._output = output
-        self._name = name
-        self._schema = schema
-        self._keys = keys
-        self._max_parts = max_parts
+    output: OutputFolder
+    name: str
+    schema: str
+    keys: list[str]
+    max_parts: int = 32
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``keys_of`` in the key columns that it has."""
-        columns, folders = list(column_types(self._schema)), self._output.visible()
-        parts = _read_parts(self._output.spark, folders, self._name, f"{self._schema}, write_no bigint")
+        folders = self.output.visible()
+        versions = self._versions(folders)
         if keys_of is not None:
-            parts = parts.join(keys_of, keys_of.columns, "left_semi")
-        if len(folders) <= 1:
-            return parts.select(*columns)
-        values = F.struct(*(column for column in columns if column not in self._keys))
-        newest = parts.groupBy(*self._keys).agg(F.max_by(values, "write_no").alias("newest"))
-        return newest.select(*self._keys, "newest.*").select(*columns)
+            versions = versions.join(keys_of, keys_of.columns, "left_semi")
+        current = self._newest(versions) if len(folders) > 1 else versions
+        return current.select(*column_types(self.schema))
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace ``rows``, which must have distinct keys."""
-        number = self._output.last_number() + 1 if number is None else number
-        rows = rows.select(*column_types(self._schema))
-        compact = len(self._output.visible()) >= self._max_parts
-        if compact:
-            rows = self.read().join(rows, self._keys, "left_anti").unionByName(rows)
-        with self._output.write(replace=compact, number=number) as folder:
-            rows.selectExpr("*", f"{number}L AS write_no").write.parquet(f"{folder}/{self._name}")
+        """Insert or replace ``rows``, which must have distinct keys. They are evaluated only once."""
+        number = self.output.last_number() + 1 if number is None else number
+        versions = rows.selectExpr(*column_types(self.schema), f"{number}L AS write_no")
+        folders = self.output.visible()
+        if compact := len(folders) >= self.max_parts:
+            versions = self._newest(versions.unionByName(self._versions(folders)))
+        with self.output.write(replace=compact, number=number) as folder:
+            versions.write.parquet(f"{folder}/{self.name}")
+
+    def _versions(self, folders: list[str]) -> DataFrame:
+        return _read_parts(self.output.spark, folders, self.name, f"{self.schema}, write_no bigint")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = F.struct(*(column for column in versions.columns if column not in self.keys))
+        newest = versions.groupBy(*self.keys).agg(F.max_by(values, "write_no").alias("newest"))
+        return newest.select(*self.keys, "newest.*")
 
 
 def _read_parts(spark: SparkSession, folders: list[str], table: str, schema: str) -> DataFrame:

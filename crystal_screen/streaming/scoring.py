@@ -1,5 +1,9 @@
 """Validate and score files as they arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +73,9 @@ class InferenceQueue(FeedJob):
             "symops",
             "sites",
         )
-        return identified.dropDuplicates(["identity"]).drop("identity")
+        # A stream's duplicates are not thinned out before the shuffle, and one text can be very common.
+        thinned = identified.mapInArrow(_one_per_identity, identified.schema)
+        return thinned.dropDuplicates(["identity"]).drop("identity")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         rejection = ["event_id", "event_ts", "reason"]
@@ -91,6 +97,11 @@ class InferenceQueue(FeedJob):
         return self.output.read("quarantine", f"{_EVENT}, reason string, path string")
 
 
+def _one_per_identity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["identity"].unique(), batch["identity"]))
+
+
 class TopCandidates(FeedJob):
     """Publishes each source's best predictions after every batch, following rewrites and deletes.
 

@@ -1,6 +1,7 @@
 """Streams end with the same result whatever the delivery order, repeats and crashes."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,6 +55,24 @@ def test_repairs_of_a_few_busy_paths_arriving_in_any_order(spark, tmp_path):
     assert_rows(replayed, feed.repair_times(in_order))
 
 
+def test_a_running_stream_follows_new_files_and_folds_its_table(spark, data, shuffled_feed, tmp_path):
+    job = monitoring.FileCatalog(spark, str(tmp_path / "out"))
+    job.table.max_parts = 2
+    (arrivals := tmp_path / "feed").mkdir()
+    query = job.start(read_feed(spark, str(arrivals), 10), every="100 milliseconds", state_partitions=2)
+    try:
+        for batch_no, part in enumerate(Path(shuffled_feed).iterdir()):
+            (arrivals / part.name).hardlink_to(part)
+            # The first call can return on a listing that was taken just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.output.last_number() == batch_no
+    finally:
+        query.stop()
+    assert len(job.output.visible()) == 1
+    assert_rows(job.result(), feed.file_catalog(data.changes))
+
+
 def crashing(job, batch_no, after_publishing):
     """Make the job die in a batch, just before or just after its results become visible."""
     write_batch, publish = job.write_batch, job.output.publish

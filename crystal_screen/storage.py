@@ -43,9 +43,11 @@ class Location:
             raise OSError(f"Could not rename {self.uri} to {target.uri}.")
 
     def discard(self) -> None:
+        """Remove a working folder. Only for those that this run made under a name of its own."""
         self._fs.delete(self._path, True)
 
     def discard_on_exit(self) -> None:
+        """Like :meth:`discard`, when the application ends."""
         self._fs.deleteOnExit(self._path)
 
 

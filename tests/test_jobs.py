@@ -265,6 +265,17 @@ def test_a_trained_model_scores_a_folder(command, data, tree, kind):
     assert all(0 < float(row["prediction"]) < 4 for row in read_csv_rows(scored / "predictions"))
 
 
+def test_written_failures_can_be_imported_as_a_table(spark, command, tree, stored_model):
+    failures = command("predict", "--dir", tree, *stored_model) / "failures"
+    imported = spark.read.parquet(str(command("import-logs", "--dir", failures) / "failures"))
+    assert_rows(imported.select("path"), [(path,) for path in CATEGORIES])
+
+
+def test_the_whole_archive_can_be_exported(command, data):
+    folder = command("export", "--data-dir", data.folder)
+    assert {path.stem for path in folder.rglob("*.cif")} == {str(s.structure_id) for s in data.valid}
+
+
 def test_a_named_query_is_stored(spark, command, data):
     folder = command("query", "validate_structures", "--data-dir", data.folder)
     assert spark.read.parquet(str(folder / "result")).count() == len(data.structures)

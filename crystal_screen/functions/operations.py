@@ -14,7 +14,7 @@ _OPERATION_LIST = rf"\A(?:;{_SUM},{_SUM},{_SUM})++\z"
 
 def is_identity_only(operations: str) -> str:
     """Whether a list of operations is absent or the usual spelling of the identity alone."""
-    return f"coalesce(forall({operations}, operation -> operation <=> '{IDENTITY}'), true)"
+    return f"coalesce(array_size(array_remove({operations}, '{IDENTITY}')) = 0, true)"
 
 
 def are_readable(operations: str) -> str:

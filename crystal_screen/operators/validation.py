@@ -8,11 +8,14 @@ from crystal_screen.functions.numbers import is_finite
 from crystal_screen.functions.operations import are_readable
 from crystal_screen.schemas import AXES
 
-_IS_GOOD_SITE = sql.all_of(
+# Whole-array functions are compiled where a lambda would be interpreted. A null element makes
+# array_contains null, and NaN is the maximum of any array that holds it.
+_HAS_GOOD_SITES = sql.all_of(
     [
-        "site.element != ''",
-        *(is_finite(f"site.{axis}") for axis in AXES),
-        "(site.occupancy IS NULL OR site.occupancy > 0D AND site.occupancy <= 1D)",
+        "NOT array_contains(sites.element, '')",
+        *(f"NOT array_contains(sites.{axis}, double('-inf'))" for axis in AXES),
+        *(is_finite(f"array_max(sites.{axis})") for axis in AXES),
+        "coalesce(array_min(sites.occupancy) > 0D AND array_max(sites.occupancy) <= 1D, true)",
     ]
 )
 
@@ -20,7 +23,7 @@ _IS_GOOD_SITE = sql.all_of(
 DEFECT = f"""CASE
     WHEN NOT {is_good_cell("cell")} THEN 'bad_cell'
     WHEN sites IS NULL OR size(sites) = 0 THEN 'no_sites'
-    WHEN exists(sites, site -> NOT coalesce({_IS_GOOD_SITE}, false)) THEN 'bad_site'
+    WHEN {_HAS_GOOD_SITES} IS NOT TRUE THEN 'bad_site'
     WHEN NOT {are_readable("symops")} THEN 'bad_operation'
 END"""
 

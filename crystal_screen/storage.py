@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,6 +13,8 @@ from crystal_screen.functions import sql
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -102,6 +104,13 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         Location(df.sparkSession, folder).discard()
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """A function that stores any number of tables like :func:`materialized`, all until the block ends."""
+    with ExitStack() as tables:
+        yield lambda df: tables.enter_context(materialized(df))
+
+
 def write_single_file(spark: SparkSession, path: str, write_one_part: Callable[[str], None]) -> None:
     """Have Spark write a folder with one part file, and put that file at ``path``."""
     parts = f"{path}.{uuid.uuid4().hex}.parts"

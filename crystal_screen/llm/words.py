@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from crystal_screen.kernels.ragged import offsets_of
+from crystal_screen.kernels.ragged import enumerate_items, offsets_of
 
 PORTION_BYTES = 2**20
 _LONG_WORD_BYTES = 64
@@ -44,12 +44,18 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES)
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts, and where each starts followed by the end. Null is empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts, and how many each has."""
+    points = np.frombuffer(utf8(texts)[0].decode().encode("utf-32-le"), "<u4")
+    return points, pc.utf8_length(texts).fill_null(0).to_numpy().astype(np.int64)
+
+
 def strings_at(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.StringArray:
     """The strings between consecutive offsets."""
     buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
@@ -100,6 +106,12 @@ class Words:
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and length of each run of ``width`` words. A shorter text is one run."""
+        lengths = np.minimum(self.counts, width)
+        owner, place = enumerate_items(self.counts - lengths + (lengths > 0))
+        return owner, offsets_of(self.counts)[owner] + place, lengths[owner]
+
     def strings(self) -> pa.StringArray:
         return strings_at(np.frombuffer(self.data, np.uint8)[self.inside], offsets_of(self.lengths))
 

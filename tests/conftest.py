@@ -36,9 +36,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data(request, tmp_path_factory):
+def sample(request):
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {DEFAULT_SAMPLE}.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample", DEFAULT_SAMPLE)
+
+
+@pytest.fixture(scope="session")
+def data(sample, tmp_path_factory):
     """A folder with the sample tables and the odd rows, and its content in Python."""
-    sample = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample", DEFAULT_SAMPLE)
     folder = tmp_path_factory.mktemp("tables")
     for name in TABLES:
         rows = pq.read_table(sample / f"{name}.parquet")

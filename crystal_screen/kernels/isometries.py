@@ -1,167 +1,189 @@
-"""Find the rigid motions that carry one crystal onto another, or onto itself.
+"""Find the rigid motions that carry crystals onto others, or onto themselves, a whole batch at once.
 
-Coordinates are fractional row vectors, and a motion is ``position @ matrix + shift``. Tolerances
-are in Å.
+Coordinates are fractional row vectors, and a motion is ``position @ matrix + shift``. Candidate motions
+of all crystals are the rows of one array, which tests on more and more atoms thin out.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 
 from crystal_screen.kernels.periodic import reduce_lattices
-from crystal_screen.kernels.ragged import enumerate_items
+from crystal_screen.kernels.ragged import enumerate_in_chunks, enumerate_items, offsets_of
 
 # Any reduced basis of a lattice is made of these combinations of any other.
 _SHORT_VECTORS = np.array([v for v in product((-1, 0, 1), repeat=3) if any(v)])
 _CORNERS = np.array(list(product((-1, 1), repeat=3)))
-_ATOMS_WITHOUT_BINS = 100
-_ATOM_PAIRS_PER_STEP = 2**12
 
 
-class Crystal(NamedTuple):
-    """Atoms in a reduced cell. Only atoms of equal species can stand in for each other."""
+@dataclass
+class Cells:
+    """Crystals in reduced cells, each with a tolerance in Å, and their atoms ordered by ``owners``.
 
-    lattice: np.ndarray
+    Only atoms of equal ``species``, a small number, can stand in for each other.
+    """
+
+    lattices: np.ndarray
+    tolerances: np.ndarray
+    owners: np.ndarray
     species: np.ndarray
     positions: np.ndarray
 
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.bincount(self.owners, minlength=len(self.lattices))
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        return offsets_of(self.sizes)
+
+    @cached_property
+    def n_alike(self) -> np.ndarray:
+        """For each atom, how many of its species its crystal has."""
+        _, kind, counts = np.unique(self.owners << 32 | self.species, return_inverse=True, return_counts=True)
+        return counts[kind]
+
+    def distances(self, crystal: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """The lengths of fractional vectors, less whole cells."""
+        return lengths(times(gaps - np.rint(gaps), self.lattices[crystal]))
+
+    def atoms_at(self, crystal: np.ndarray, species: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The last atom of the given species within the tolerance of each point, or -1."""
+        keys, members = self._bins
+        wanted = self._bin_of(crystal, points) << 32 | species
+        first, found = np.searchsorted(keys, wanted), np.full(len(points), -1)
+        for point, nth in enumerate_in_chunks(np.searchsorted(keys, wanted, "right") - first):
+            atom, owner = members[first[point] + nth], crystal[point]
+            is_near = self.distances(owner, points[point] - self.positions[atom]) <= self.tolerances[owner]
+            np.maximum.at(found, point[is_near], atom[is_near])
+        return found
+
+    @cached_property
+    def _reach(self) -> np.ndarray:
+        return self.tolerances[:, None] * np.linalg.norm(np.linalg.inv(self.lattices), axis=1)
+
+    @cached_property
+    def _bins(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of bin and species, with the atoms whose tolerance reaches into that bin."""
+        corners = self.positions + _CORNERS[:, None] * self._reach[self.owners]
+        touched = np.sort(self._bin_of(self.owners, corners), axis=0)
+        corner, atom = np.nonzero(np.diff(touched, axis=0, prepend=-1))
+        keys = touched[corner, atom] << 32 | self.species[atom]
+        return np.sort(keys), atom[np.argsort(keys)]
+
+    def _bin_of(self, crystal: np.ndarray, points: np.ndarray) -> np.ndarray:
+        grids = np.minimum(0.5 / self._reach, np.cbrt(self.sizes)[:, None] + 1).clip(1).astype(int)
+        x, y, z = np.moveaxis(np.floor(points * grids[crystal]).astype(int) % grids[crystal], -1, 0)
+        return offsets_of(grids.prod(axis=1))[crystal] + (x * grids[crystal, 1] + y) * grids[crystal, 2] + z
+
+
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("...k,...k->...", vectors, vectors))
 
-class _AtomFinder:
-    """Finds the atoms at given points. A large cell is divided into bins, so that few are looked at."""
-
-    def __init__(self, crystal: Crystal, tolerance: float):
-        self._crystal, self._tolerance = crystal, tolerance
-        n_atoms = len(crystal.species)
-        self._grid, self._members = None, np.arange(n_atoms)
-        if n_atoms > _ATOMS_WITHOUT_BINS:
-            reach = tolerance * np.linalg.norm(np.linalg.inv(crystal.lattice), axis=0)
-            self._grid = (0.5 / reach).clip(1, np.cbrt(n_atoms)).astype(int)
-            touched = self._bin_of(crystal.positions[:, None] + _CORNERS * reach)
-            bins, atoms = np.divmod(np.unique(touched * n_atoms + self._members[:, None]), n_atoms)
-            _, slots = enumerate_items(np.bincount(bins))
-            self._members = np.zeros((self._grid.prod(), slots.max() + 1), int)
-            self._members[bins, slots] = atoms
-        self.atoms_per_point = self._members.shape[-1]
-
-    def covers(self, points: np.ndarray, species: np.ndarray) -> np.ndarray:
-        """Whether an atom of the given species lies at each point."""
-        return self._lie_at(self._near(points), points, species).any(axis=-1)
-
-    def stacked_on(self, atom: int) -> np.ndarray:
-        """The atom and the like ones at its position."""
-        point, species = self._crystal.positions[atom], self._crystal.species[atom]
-        atoms = np.unique(self._near(point))
-        return atoms[self._lie_at(atoms, point, species)]
-
-    def _bin_of(self, points: np.ndarray) -> np.ndarray:
-        steps = np.floor(points * self._grid).astype(int)
-        return np.ravel_multi_index(np.moveaxis(steps, -1, 0), self._grid, mode="wrap")
-
-    def _near(self, points: np.ndarray) -> np.ndarray:
-        return self._members if self._grid is None else self._members[self._bin_of(points)]
-
-    def _lie_at(self, atoms: np.ndarray, points: np.ndarray, species: np.ndarray) -> np.ndarray:
-        gaps = points[..., None, :] - self._crystal.positions[atoms]
-        offsets = (gaps - np.rint(gaps)).reshape(-1, 3) @ self._crystal.lattice
-        is_near = (_lengths(offsets) <= self._tolerance).reshape(gaps.shape[:-1])
-        return is_near & (species[..., None] == self._crystal.species[atoms])
-
-
-def lattice_maps(source: np.ndarray, target: np.ndarray, tolerance: float) -> np.ndarray:
-    """The integer matrices that give a basis of ``target`` with the shape of ``source``."""
-    vectors = _SHORT_VECTORS @ target
-    fits = np.abs(_lengths(vectors) - _lengths(source)[:, None]) <= tolerance
-    choices = np.array(list(product(*map(np.flatnonzero, fits))), int).reshape(-1, 3)
-    bases, turned = vectors[choices], [1, 2, 0]
-    error = _lengths(bases - bases[:, turned]) - _lengths(source - source[turned])
-    matrices = _SHORT_VECTORS[choices[(np.abs(error) <= tolerance).all(axis=1)]]
-    return matrices[np.rint(np.abs(np.linalg.det(matrices))) == 1]
-
-
-def motions(
-    source: Crystal, target: Crystal, matrices: np.ndarray, tolerance: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield each matrix and shift that puts every atom of ``source`` on a like atom of ``target``.
 
-    One atom of the rarest species has to land on such an atom, which fixes the shifts worth trying.
-    A few candidates are tested on a few atoms at a time, so wrong ones drop out early.
-    """
-    anchor = np.bincount(source.species)[source.species].argmin()
-    like_anchor = target.positions[target.species == source.species[anchor]]
-    landings = np.array(list(dict.fromkeys(map(tuple, like_anchor.tolist())))).reshape(-1, 3)
-    shifts = (landings - (source.positions[anchor] @ matrices)[:, None]).reshape(-1, 3)
-    matrices = matrices.repeat(len(landings), axis=0)
-
-    finder = _AtomFinder(target, tolerance)
-    images_per_step = max(_ATOM_PAIRS_PER_STEP // finder.atoms_per_point, 1)
-    for start in range(0, len(shifts), images_per_step):
-        alive, tested = np.arange(start, min(start + images_per_step, len(shifts))), 0
-        while tested < len(source.species) and len(alive):
-            part = slice(tested, tested := tested + images_per_step // len(alive))
-            images = source.positions[part] @ matrices[alive] + shifts[alive, None]
-            alive = alive[finder.covers(images, source.species[part]).all(axis=1)]
-        yield from zip(matrices[alive], shifts[alive])
-
-
-def are_equivalent(a: Crystal, b: Crystal, cell_tolerance: float, site_tolerance: float) -> bool:
-    """Whether two primitive cells hold the same crystal, or mirror images of it."""
-
-    def covers(source: Crystal, target: Crystal) -> bool:
-        matrices = lattice_maps(source.lattice, target.lattice, cell_tolerance)
-        return any(motions(source, target, matrices, site_tolerance))
-
-    return covers(a, b) and covers(b, a)
-
-
-def primitive(crystal: Crystal, tolerance: float) -> Crystal:
-    """The crystal in its smallest repeating cell, found by folding along one translation at a time."""
-    formula_units = np.gcd.reduce(np.bincount(crystal.species))
-    if formula_units == 1:
-        return crystal
-    orders = np.flatnonzero(formula_units % np.arange(1, formula_units + 1) == 0)[:, None] + 1
-    for _, shift in motions(crystal, crystal, np.eye(3, dtype=int)[None], tolerance):
-        steps = np.rint(orders * shift)
-        fitting = (_lengths((shift - steps / orders) @ crystal.lattice) <= tolerance).argmax()
-        if fitting and (smaller := _folded(crystal, steps[fitting], orders[fitting, 0], tolerance)):
-            return primitive(smaller, tolerance)
-    return crystal
-
-
-def _folded(crystal: Crystal, steps: np.ndarray, order: int, tolerance: float) -> Crystal | None:
-    """The crystal with ``steps / order`` as a lattice vector; None if its atoms do not stack up."""
-    basis = _integer_basis(np.vstack([order * np.eye(3), steps]).astype(int)) / order
-    lattice = reduce_lattices((basis @ crystal.lattice)[None])[0]
-    positions = crystal.positions @ np.rint(crystal.lattice @ np.linalg.inv(lattice)) % 1
-    finder = _AtomFinder(Crystal(lattice, crystal.species, positions), 2 * tolerance)
-
-    species, centres, seen = [], [], np.zeros(len(positions), bool)
-    while not seen.all():
-        atom = seen.argmin()
-        same = finder.stacked_on(atom)
-        if not len(same) or len(same) % order or seen[same].any():
-            return None
-        gaps = positions[same] - positions[atom]
-        species += [crystal.species[atom]] * (len(gaps) // order)
-        centres += [positions[atom] + (gaps - np.rint(gaps)).mean(axis=0)] * (len(gaps) // order)
-        seen[same] = True
-    return Crystal(lattice, np.array(species), np.array(centres))
-
-
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("...k,...k->...", vectors, vectors))
+def times(vectors: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+    return np.einsum("...j,...jk->...k", vectors, matrices)
 
 
-def _integer_basis(vectors: np.ndarray) -> np.ndarray:
-    """Three vectors that span the same integer lattice as the given ones, by Euclid's algorithm."""
-    basis = []
+def lattice_maps(sources: np.ndarray, targets: np.ndarray, tolerances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The integer matrices that give a target a basis shaped like its source, and the pair that each is for."""
+    vectors = _SHORT_VECTORS @ targets
+    pair, chosen = np.arange(len(sources)), np.empty((len(sources), 0), int)
     for axis in range(3):
-        while len(nonzero := np.flatnonzero(vectors[:, axis])) > 1:
-            pivot = nonzero[np.abs(vectors[nonzero, axis]).argmin()]
-            multiples = vectors[:, axis] // vectors[pivot, axis]
-            multiples[pivot] = 0
-            vectors = vectors - np.outer(multiples, vectors[pivot])
-        basis.append(vectors[nonzero[0]])
-        vectors = np.delete(vectors, nonzero[0], axis=0)
-    return np.array(basis)
+        row, choice = np.nonzero((np.abs(lengths(vectors).T - lengths(sources[:, axis])) <= tolerances).T[pair])
+        pair, chosen = pair[row], np.column_stack([chosen[row], choice])
+        basis, model = vectors[pair[:, None], chosen], sources[pair, : axis + 1]
+        error = lengths(basis - basis[:, -1:]) - lengths(model - model[:, -1:])
+        fits = np.abs(error).max(axis=1) <= tolerances[pair]
+        pair, chosen = pair[fits], chosen[fits]
+    is_basis = np.rint(np.abs(np.linalg.det(_SHORT_VECTORS[chosen]))) == 1
+    return pair[is_basis], _SHORT_VECTORS[chosen[is_basis]]
+
+
+def fitting_shifts(
+    source: Cells, target: Cells, pair: np.ndarray, matrices: np.ndarray, folding: bool = False
+) -> np.ndarray:
+    """For each matrix, a shift that puts every atom of its source on a like atom of its target; else NaN.
+
+    One atom of the rarest species has to land on such an atom, which fixes the shifts worth trying.
+    With ``folding``, only those count along which the cell can be folded.
+    """
+    anchors = np.lexsort((source.n_alike, source.owners))[source.offsets[pair]]
+    by_kind = np.argsort(kinds := target.owners << 32 | target.species, kind="stable")
+    wanted = pair << 32 | source.species[anchors]
+    tried, end = (np.searchsorted(kinds, wanted, side, by_kind) for side in ("left", "right"))
+    found, width = np.full((len(pair), 3), np.nan), 1
+    while (counts := (end - tried).clip(0, width) * np.isnan(found[:, 0])).any():
+        for task, nth in enumerate_in_chunks(counts):
+            images = times(source.positions[anchors[task]], matrices[task])
+            shifts = target.positions[by_kind[tried[task] + nth]] - images
+            fits = _fold_steps(source, pair[task], shifts)[0] > 0 if folding else np.ones(len(task), bool)
+            fits[fits] = _cover(source, target, pair[task[fits]], matrices[task[fits]], shifts[fits])
+            solved, first = np.unique(task[fits], return_index=True)
+            found[solved] = shifts[fits][first]
+        tried, width = tried + width, 4 * width
+    return found
+
+
+def _cover(source: Cells, target: Cells, pair: np.ndarray, matrices: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """Whether each motion fits all atoms. A few are tested first, so wrong motions drop out early."""
+    is_alive, tested = np.ones(len(pair), bool), 0
+    while (counts := (source.sizes[pair] - tested).clip(0, tested + 2) * is_alive).any():
+        for motion, nth in enumerate_in_chunks(counts):
+            atom = source.offsets[pair[motion]] + tested + nth
+            images = times(source.positions[atom], matrices[motion]) + shifts[motion]
+            is_alive[motion[target.atoms_at(pair[motion], source.species[atom], images) < 0]] = False
+        tested += tested + 2
+    return is_alive
+
+
+def covers(source: Cells, target: Cells, cell_tolerance: float) -> np.ndarray:
+    """Whether some motion, perhaps a mirroring one, puts each source on the target in its place."""
+    pair, matrices = lattice_maps(source.lattices, target.lattices, np.full(len(source.lattices), cell_tolerance))
+    fitting = pair[~np.isnan(fitting_shifts(source, target, pair, matrices)[:, 0])]
+    return np.bincount(fitting, minlength=len(source.lattices)) > 0
+
+
+def primitive(cells: Cells) -> Cells:
+    """The crystals in their smallest repeating cells, found by folding along one translation at a time."""
+    active = np.arange(len(cells.lattices))
+    while len(active):
+        shifts = fitting_shifts(cells, cells, active, np.tile(np.eye(3), (len(active), 1, 1)), folding=True)
+        repeats = ~np.isnan(shifts[:, 0])
+        cells, active = _folded(cells, active[repeats], shifts[repeats])
+    return cells
+
+
+def _fold_steps(cells: Cells, crystal: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order n and an axis, if n shifts make whole cells and one of them along that axis; else order 0."""
+    formula_units = np.gcd.reduceat(cells.n_alike, cells.offsets[:-1])[crystal]
+    orders = np.rint(1 / np.maximum(shifts % 1, 1e-9)).astype(int).T
+    error = cells.distances(crystal, shifts - np.rint(orders[..., None] * shifts) / orders[..., None])
+    orders = orders * ((orders > 1) & (formula_units % orders == 0) & (error <= cells.tolerances[crystal]))
+    return orders.max(axis=0), orders.argmax(axis=0)
+
+
+def _folded(cells: Cells, crystal: np.ndarray, shifts: np.ndarray) -> tuple[Cells, np.ndarray]:
+    """Make each shift a lattice vector. Returns the batch, and the crystals whose atoms stacked up evenly."""
+    order, axis = _fold_steps(cells, crystal, shifts)
+    lattices, orders = cells.lattices.copy(), np.ones(len(cells.lattices), int)
+    lattices[crystal, axis] = times(np.rint(order[:, None] * (shifts % 1)) / order[:, None], lattices[crystal])
+    lattices[crystal], orders[crystal] = reduce_lattices(lattices[crystal]), order
+
+    moving = orders[cells.owners] > 1
+    owners, species = cells.owners[moving], cells.species[moving]
+    positions = times(cells.positions[moving], np.rint(cells.lattices @ np.linalg.inv(lattices))[owners]) % 1
+    top = Cells(lattices, 2 * cells.tolerances, owners, species, positions).atoms_at(owners, species, positions)
+    heights, gaps = np.bincount(top, minlength=len(top)), positions - positions[top]
+    np.add.at(positions, top, (gaps - np.rint(gaps)) / heights[top, None])
+
+    crystal = np.setdiff1d(crystal, owners[(top[top] != top) | (heights % orders[owners] > 0)])
+    is_folded = np.isin(np.arange(len(lattices)), crystal)
+    kept, stacks = ~is_folded[cells.owners], enumerate_items(heights // orders[owners] * is_folded[owners])[0]
+    columns = zip((cells.owners, cells.species, cells.positions), (owners, species, positions))
+    atoms = [np.concatenate([old[kept], new[stacks]]) for old, new in columns]
+    in_order = np.argsort(atoms[0], kind="stable")
+    lattices[~is_folded] = cells.lattices[~is_folded]
+    return Cells(lattices, cells.tolerances, *(column[in_order] for column in atoms)), crystal

@@ -64,3 +64,14 @@ def skipping_nulls(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]
 
     on_complete_rows.__name__ = function.__name__
     return on_complete_rows
+
+
+def in_slices(function: Callable[..., pa.Array], max_rows: int = 1024) -> Callable[..., pa.Array]:
+    """Give a function of columns that needs much memory per row at most ``max_rows`` at a time."""
+
+    def on_slices(*columns: pa.Array) -> pa.Array:
+        starts = range(0, len(columns[0]), max_rows)
+        return pa.concat_arrays([function(*(column.slice(start, max_rows) for column in columns)) for start in starts])
+
+    on_slices.__name__ = function.__name__
+    return on_slices

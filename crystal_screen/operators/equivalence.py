@@ -1,36 +1,37 @@
 """Recognise a known crystal in another cell, origin, orientation or supercell."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crystal_screen.functions import lattice, sql
-from crystal_screen.kernels.isometries import are_equivalent
+from crystal_screen.kernels.isometries import covers
+from crystal_screen.kernels.ragged import in_slices
 from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.duplicates import fingerprint
 from crystal_screen.operators.ordering import top_per_group
-from crystal_screen.operators.primitive_cells import read_crystals, with_primitive_cell
-from crystal_screen.operators.skew import (
-    cogroup_in_tiles,
-    grid_blocks,
-    join_summary_to_each,
-    oversized_groups,
-    salted_join,
-)
+from crystal_screen.operators.prefilter import possibly_in
+from crystal_screen.operators.primitive_cells import SPECIES, read_cells, with_primitive_cell
+from crystal_screen.operators.skew import grid_blocks, join_in_tiles, oversized_groups, salted_join
 from crystal_screen.operators.symmetry import with_atoms
 from crystal_screen.storage import materialize, run_together
 
 # In Å: between the edges and face diagonals of two primitive cells, and between matched atoms.
 CELL_TOLERANCE = 0.1
 SITE_TOLERANCE = 0.3
+FIRST_CANDIDATES = 8
 CHUNK_SIZE = 500
 
 
 def match_equivalent(new: DataFrame, archive: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """For each valid new structure, the smallest id in the archive with the same crystal, or null.
 
-    Only structures with the same reduced formula and like primitive cells are compared. Mirror
-    images count as the same crystal. The result has ``path``, ``formula`` and ``structure_id``.
+    Exact copies are worked on once, and a join on what no change of cell alters (the atoms and the
+    edges of the primitive cell) picks the pairs to test. Mirror images count as the same crystal.
+    The result has ``path``, ``formula`` and ``structure_id``.
     """
     files, known = run_together(
         new.sparkSession,
@@ -44,53 +45,51 @@ def match_equivalent(new: DataFrame, archive: DataFrame, chunk_size: int = CHUNK
     )
 
     # In a block full of copies the first few archive rows already settle nearly every file.
-    earliest = top_per_group(offered, ["block"], ["structure_id"], chunk_size).drop("rank")
-    matches = _compare(wanted, earliest, chunk_size)
-    crowded = oversized_groups(offered, "block", chunk_size)
-    if not crowded.isEmpty():
-        matches = materialize(matches)
-        unmatched = wanted.join(matches, ["block", "digest"], "left_anti")
-        unmatched = materialize(salted_join(unmatched, crowded, ["block"], "left_semi"))
-        matches = matches.union(_compare(unmatched, offered, chunk_size))
-
-    best = sql.aggregate(matches, ["digest"], structure_id="min(structure_id)")
+    matches = []
+    for n_first in (min(FIRST_CANDIDATES, chunk_size), chunk_size):
+        earliest = top_per_group(offered, ["block"], ["structure_id"], n_first)
+        matches.append(materialize(_compare(wanted, earliest, chunk_size)))
+        unmatched = wanted.join(matches[-1], ["block", "digest"], "left_anti")
+        crowded = oversized_groups(offered, "block", n_first)
+        wanted = materialize(salted_join(unmatched, crowded, ["block"], "left_semi"))
+        if wanted.isEmpty():
+            break
+    else:
+        matches.append(_compare(wanted, offered, chunk_size))
+
+    best = sql.aggregate(reduce(DataFrame.union, matches), ["digest"], structure_id="min(structure_id)")
     return salted_join(files, best, ["digest"]).select("path", "formula", "structure_id")
 
 
 def _described(valid: DataFrame, name: str) -> DataFrame:
+    """``mixture`` hashes each species' share of the atoms, which unlike a formula no supercell changes."""
+    share = f"{sql.occurrences('species', 's')} / size(species)"
+    shares = f"transform(sort_array(array_distinct(species)), s -> xxhash64(s, {share}))"
+    mixture = f"xxhash64({sql.let('species', f'transform(atoms, atom -> {SPECIES})', shares)}) AS mixture"
     return with_composition(with_atoms(valid)).selectExpr(
-        name, "formula_reduced AS formula", f"{fingerprint()} AS digest", "cell", "atoms"
+        name, "formula_reduced AS formula", mixture, f"{fingerprint()} AS digest", "cell", "atoms"
     )
 
 
 def _blocked(side: DataFrame, other_side: DataFrame, name: str) -> DataFrame:
-    """One of each set of exact copies whose formula the other side has, in its grid blocks."""
-    shared = salted_join(side, other_side.select("formula").distinct(), ["formula"], "left_semi")
-    reduced = with_primitive_cell(top_per_group(shared, ["digest"], [name], 1), sql.double(CELL_TOLERANCE))
+    """One of each set of exact copies whose mixture the other side may have, in its grid blocks."""
+    distinct = top_per_group(possibly_in(side, other_side, "mixture"), ["digest"], [name], 1)
     edges = sql.array(f"sqrt({lattice.dot(v, v)})" for v in lattice.matrix_rows("crystal.lattice"))
-    blocks = grid_blocks("formula, size(crystal.species)", edges, [CELL_TOLERANCE] * 3, width=4)
-    return materialize(reduced.selectExpr(name, "digest", "crystal", f"explode({blocks}) AS block"))
+    reduced = sql.add(with_primitive_cell(distinct, sql.double(CELL_TOLERANCE)), edges=edges)
+    blocks = grid_blocks("sort_array(crystal.species)", "edges", [CELL_TOLERANCE] * 3, width=4)
+    return materialize(reduced.selectExpr(name, "digest", "crystal", "edges", f"explode({blocks}) AS block"))
 
 
 def _compare(wanted: DataFrame, offered: DataFrame, chunk_size: int) -> DataFrame:
-    shared = wanted.select("block").intersect(offered.select("block"))
-    sides = join_summary_to_each([wanted, offered], shared, ["block"], "left_semi")
-    tiles = cogroup_in_tiles(*sides, "block", chunk_size)
-    return tiles.applyInArrow(_first_matches, "block bigint, digest binary, structure_id bigint")
-
-
-def _first_matches(wanted: pa.Table, offered: pa.Table) -> pa.Table:
-    offered = offered.sort_by("structure_id")
-    crystals = read_crystals(pa.concat_arrays(wanted["crystal"].chunks + offered["crystal"].chunks))
-    new, known = crystals[: len(wanted)], crystals[len(wanted) :]
-    edges = np.linalg.norm([crystal.lattice for crystal in crystals], axis=2)
-
-    def first_match(row: int) -> int | None:
-        similar = (np.abs(edges[len(new) :] - edges[row]) <= CELL_TOLERANCE).all(axis=1)
-        for candidate in np.flatnonzero(similar):
-            if are_equivalent(new[row], known[candidate], CELL_TOLERANCE, SITE_TOLERANCE):
-                return candidate
-        return None
-
-    found = offered["structure_id"].take(pa.array(map(first_match, range(len(new))), pa.int64()))
-    return wanted.select(["block", "digest"]).append_column("structure_id", found).drop_null()
+    likely = possibly_in(offered, wanted, "block")
+    archived = likely.selectExpr("block", "structure_id", "struct(edges, crystal) AS old")
+    edges_agree = sql.all_of(f"abs(edges[{i}] - old.edges[{i}]) <= {CELL_TOLERANCE}" for i in range(3))
+    pairs = join_in_tiles(wanted, archived, "block", chunk_size).where(edges_agree)
+    is_match = F.arrow_udf(in_slices(_are_equivalent), "boolean")("crystal", "old.crystal")
+    tested = sql.unpack(pairs, F.struct(is_match.alias("is_match")))
+    return sql.aggregate(tested.where("is_match"), ["block", "digest"], structure_id="min(structure_id)")
+
+
+def _are_equivalent(first: pa.Array, second: pa.Array) -> pa.Array:
+    a, b = read_cells(np.full(len(first), SITE_TOLERANCE), first, second)
+    return pa.array(covers(a, b, CELL_TOLERANCE) & covers(b, a, CELL_TOLERANCE))

@@ -1,58 +1,54 @@
 """Bring structures into their smallest, shortest cell, whatever cell they were stored in."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
-from crystal_screen.kernels.isometries import Crystal, primitive
+from crystal_screen.kernels.isometries import Cells, primitive
 from crystal_screen.kernels.periodic import Crystals
-from crystal_screen.kernels.ragged import lengths_of, offsets_of, to_rows, to_structs
+from crystal_screen.kernels.ragged import enumerate_items, in_slices, lengths_of, to_lists, to_rows, to_structs
 from crystal_screen.schemas import AXES
 
+# Atoms count as alike if they have the same element and occupancy.
+SPECIES = "xxhash64(atom.element, rint(1000 * atom.occupancy))"
+
 _CRYSTAL = "lattice array<double>, species array<bigint>, positions array<double>"
 
 
 def with_primitive_cell(structures: DataFrame, tolerance: str) -> DataFrame:
     """Add ``crystal`` to rows with ``atoms``: the reduced primitive lattice and the atoms in it.
 
-    Atoms count as alike if they have the same element and occupancy. ``tolerance`` is an expression
-    for how far, in Å, a translation may leave an atom from such a one.
+    ``tolerance`` is an expression for how far, in Å, a translation may leave an atom from a like one.
     """
 
     def primitive_cells(cells: pa.Array, atoms: pa.Array, tolerances: pa.Array) -> pa.Array:
         batch = Crystals(cells, atoms)
         kinds, species = np.unique(batch.atoms.field("species").to_numpy(), return_inverse=True)
-        given = _split(batch.lattices, species, batch.positions, batch.offsets)
-        found = list(map(primitive, given, tolerances.to_pylist()))
+        found = primitive(Cells(batch.lattices, tolerances.to_numpy(), batch.owner, species, batch.positions))
         return to_structs(
-            lattice=pa.array([c.lattice.ravel() for c in found], pa.list_(pa.float64())),
-            species=pa.array([kinds[c.species] for c in found], pa.list_(pa.int64())),
-            positions=pa.array([c.positions.ravel() for c in found], pa.list_(pa.float64())),
+            lattice=to_lists(found.lattices.ravel(), np.full(len(cells), 9)),
+            species=to_lists(kinds[found.species], found.sizes),
+            positions=to_lists(found.positions.ravel(), 3 * found.sizes),
         )
 
-    atom = sql.struct(
-        species="xxhash64(atom.element, rint(1000 * atom.occupancy))",
-        **{axis: f"atom.{axis}" for axis in AXES},
-    )
+    atom = sql.struct(species=SPECIES, **{axis: f"atom.{axis}" for axis in AXES})
     arguments = map(F.expr, ("cell", f"transform(atoms, atom -> {atom})", tolerance))
-    crystal = F.arrow_udf(primitive_cells, _CRYSTAL)(*arguments)
+    crystal = F.arrow_udf(in_slices(primitive_cells), _CRYSTAL)(*arguments)
     return sql.unpack(structures, F.struct(crystal.alias("crystal")))
 
 
-def read_crystals(column: pa.StructArray) -> list[Crystal]:
-    """A ``crystal`` column as NumPy arrays, with species numbered across the whole column."""
-    _, species = np.unique(column.field("species").flatten().to_numpy(), return_inverse=True)
-    lattices = to_rows(column.field("lattice"), 9).reshape(-1, 3, 3)
-    positions = column.field("positions").flatten().to_numpy().reshape(-1, 3)
-    return list(_split(lattices, species, positions, offsets_of(lengths_of(column.field("species")))))
-
-
-def _split(
-    lattices: np.ndarray, species: np.ndarray, positions: np.ndarray, offsets: np.ndarray
-) -> Iterator[Crystal]:
-    for lattice, start, stop in zip(lattices, offsets, offsets[1:]):
-        yield Crystal(lattice, species[start:stop], positions[start:stop])
+def read_cells(tolerances: np.ndarray, *columns: pa.StructArray) -> list[Cells]:
+    """``crystal`` columns as NumPy arrays, with species numbered across all of them."""
+    kinds = np.unique(np.concatenate([column.field("species").flatten() for column in columns]))
+    return [
+        Cells(
+            to_rows(column.field("lattice"), 9).reshape(-1, 3, 3),
+            tolerances,
+            enumerate_items(lengths_of(column.field("species")))[0],
+            np.searchsorted(kinds, column.field("species").flatten()),
+            column.field("positions").flatten().to_numpy().reshape(-1, 3),
+        )
+        for column in columns
+    ]

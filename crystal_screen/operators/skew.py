@@ -5,7 +5,7 @@ These operators read their inputs more than once, so give them stored tables.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
@@ -16,6 +16,8 @@ HOT_KEY_ROWS = 5000
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_ROWS = 100_000
 
+_TILE = ("_left_chunk", "_right_chunk")
+
 
 def salted_join(
     rows: DataFrame,
@@ -82,6 +84,17 @@ def cogroup_in_tiles(left: DataFrame, right: DataFrame, key: str, chunk_size: in
     Larger groups are cut into chunks on both sides, and each left row meets each right row of its
     group in exactly one call.
     """
+    left, right = (side.groupBy(key, *_TILE) for side in _tiled(left, right, key, chunk_size))
+    return left.cogroup(right)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, chunk_size: int) -> DataFrame:
+    """An inner join in which a key may be common on both sides; its pairs are shared out like that."""
+    left, right = _tiled(left, right, key, chunk_size)
+    return left.join(right, [key, *_TILE]).drop(*_TILE, "_left_chunks", "_right_chunks")
+
+
+def _tiled(left: DataFrame, right: DataFrame, key: str, chunk_size: int) -> tuple[DataFrame, DataFrame]:
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
     counts = sql.aggregate(
         sides,
@@ -90,16 +103,15 @@ def cogroup_in_tiles(left: DataFrame, right: DataFrame, key: str, chunk_size: in
         _right_chunks=f"greatest(ceil(count_if(NOT is_left) / {chunk_size}), 1)",
     ).where("_left_chunks > 1 OR _right_chunks > 1")
 
-    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = rows.selectExpr(
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
             *(f"{name} AS {name}" for name in rows.columns),
             f"pmod(xxhash64(*), coalesce(_{own}_chunks, 1)) AS _{own}_chunk",
             f"explode(sequence(0L, coalesce(_{other}_chunks, 1) - 1)) AS _{other}_chunk",
         )
-        return placed.groupBy(key, "_left_chunk", "_right_chunk")
 
     left, right = join_summary_to_each([left, right], counts, [key])
-    return tiled(left, "left", "right").cogroup(tiled(right, "right", "left"))
+    return tiled(left, "left", "right"), tiled(right, "right", "left")
 
 
 def grid_blocks(exact: str, values: str, tolerances: Sequence[float], width: int = 10) -> str:

@@ -5,68 +5,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crystal_screen.functions import sql
+from crystal_screen.functions import space_group_symbols, sql
 from crystal_screen.functions.operations import is_identity_only
-from crystal_screen.kernels.isometries import Crystal, lattice_maps, motions
-from crystal_screen.kernels.space_group_symbols import SpaceGroup
-from crystal_screen.operators.primitive_cells import read_crystals, with_primitive_cell
+from crystal_screen.kernels.ragged import in_slices, to_lists, to_structs
+from crystal_screen.kernels.symmetry_elements import DIRECTIONS, PLANES, SYSTEMS, Symmetry
+from crystal_screen.operators.primitive_cells import read_cells, with_primitive_cell
+from crystal_screen.operators.skew import join_summary
 from crystal_screen.operators.symmetry import MERGE_TOLERANCE, with_atoms
 
 # How far, in Å, an operation may leave an atom from the one that it should land on.
 SYMMETRY_TOLERANCE = 0.01
 
-_NO_SYMMETRY = ("P1", "triclinic", 1)
-_FOUND = pa.struct(
-    [("space_group", pa.string()), ("crystal_system", pa.string()), ("n_operations", pa.int32())]
-)
+_OPERATION = "struct<direction string, is_proper boolean, fold bigint, screw bigint, planes array<string>>"
+_SYMMETRY = f"crystal_system string, centring string, axes_meet boolean, operations array<{_OPERATION}>"
 
 
 def with_space_group(valid: DataFrame, tolerance: float = SYMMETRY_TOLERANCE) -> DataFrame:
     """Replace ``space_group`` by the one found, as its standard short Hermann-Mauguin symbol.
 
     Also adds ``point_group``, ``crystal_system``, ``n_operations`` and ``n_primitive_atoms`` per
-    primitive cell, ``declared_space_group``, and ``as_declared`` (null if none was declared).
+    primitive cell, and keeps what the structure claimed as ``declared_space_group``.
     """
     # Where images of a site were merged, the atom that was kept is off its place by that much more.
     merging = f"if({is_identity_only('symops')}, 0D, {MERGE_TOLERANCE}D * (cell.a + cell.b + cell.c))"
     prepared = sql.add(with_atoms(valid), _tolerance=f"{sql.double(tolerance)} + {merging}")
-    reduced = with_primitive_cell(prepared, "_tolerance")
-    detect = F.arrow_udf(_detect_all, "space_group string, crystal_system string, n_operations int")
-    found = sql.unpack(
-        reduced.withColumnRenamed("space_group", "declared_space_group"), detect("crystal", "_tolerance")
-    )
-    # Dropping the centring, the screws and the glides leaves the point group in this setting.
-    setting = "translate(regexp_replace(substring(space_group, 2), '_.', ''), 'abcden', 'mmmmmm')"
+    reduced = with_primitive_cell(prepared, "_tolerance").withColumnRenamed("space_group", "declared_space_group")
+    found = sql.unpack(reduced, F.arrow_udf(in_slices(_symmetry), _SYMMETRY)("crystal", "_tolerance"))
+
+    names = """CASE WHEN o.is_proper THEN array(concat_ws('_', o.fold, nullif(o.screw, 0)))
+                    WHEN o.fold > 2 THEN array('-' || o.fold) ELSE o.planes END"""
+    elements = {
+        f"along_{name}": f"flatten(transform(filter(operations, o -> o.direction = '{name}'), o -> {names}))"
+        for name in DIRECTIONS
+    }
+    described = sql.compute(found, **elements, has_inversion="exists(operations, o -> o.fold = 1 AND NOT o.is_proper)")
     return sql.add(
-        found,
-        point_group=f"""if(crystal_system = 'trigonal', replace({setting}, '1', ''),
-                           replace(replace({setting}, '-4m2', '-42m'), '-62m', '-6m2'))""",
+        sql.compute(described, space_group=space_group_symbols.symbol()),
+        point_group=space_group_symbols.point_group("space_group"),
+        n_operations="size(operations)",
         n_primitive_atoms="size(crystal.species)",
-        as_declared="translate(declared_space_group, ' _', '') = translate(space_group, '_', '')",
-    ).drop("crystal", "_tolerance")
-
+    ).drop("crystal", "_tolerance", "operations", "axes_meet", *elements)
 
-def _detect_all(crystals: pa.Array, tolerances: pa.Array) -> pa.Array:
-    return pa.array(list(map(_detect, read_crystals(crystals), tolerances.to_pylist())), _FOUND)
 
+def with_group_number(found: DataFrame, space_groups: DataFrame) -> DataFrame:
+    """Replace ``space_group_no`` by the ``number`` of the found ``symbol``, and add ``as_declared``.
 
-def _detect(crystal: Crystal, tolerance: float) -> tuple[str, str, int]:
-    """Operations that barely fit may not form a group; the tolerance is then tightened."""
-    while tolerance > 1e-7:
-        candidates = lattice_maps(crystal.lattice, crystal.lattice, tolerance)
-        operations = motions(crystal, crystal, candidates, tolerance)
-        one_per_matrix = {matrix.tobytes(): (matrix, shift) for matrix, shift in operations}
-        if len(one_per_matrix) <= 1:
-            break
-        matrices, shifts = map(np.array, zip(*one_per_matrix.values()))
-        if set(_codes(matrices[:, None] @ matrices)) == set(_codes(matrices)):
-            group = SpaceGroup(crystal.lattice, matrices, shifts)
-            if symbol := group.symbol():
-                return symbol, group.crystal_system, len(matrices)
-        tolerance /= 2
-    return _NO_SYMMETRY
+    Numbers are compared because, unlike symbols, they are the same in every setting. The declared
+    one is kept as ``declared_space_group_no``; without one, ``as_declared`` is null.
+    """
+    numbers = space_groups.selectExpr("symbol AS space_group", "int(number) AS space_group_no")
+    declared = found.withColumnRenamed("space_group_no", "declared_space_group_no")
+    numbered = join_summary(declared, numbers, ["space_group"])
+    return sql.add(numbered, as_declared="space_group_no = declared_space_group_no")
 
 
-def _codes(matrices: np.ndarray) -> list[int]:
-    """One integer for each matrix of small entries."""
-    return (matrices.reshape(-1, 9) @ 8 ** np.arange(9)).tolist()
+def _symmetry(crystals: pa.Array, tolerances: pa.Array) -> pa.Array:
+    found = Symmetry(*read_cells(tolerances.to_numpy(), crystals))
+    planes = found.planes()
+    operations = to_structs(
+        direction=found.directions(),
+        is_proper=found.is_proper,
+        fold=found.orders,
+        screw=found.screws(),
+        planes=to_lists(pa.array(list(PLANES)).take(planes.nonzero()[1]), planes.sum(axis=1)),
+    )
+    return to_structs(
+        crystal_system=pa.array(SYSTEMS).take(found.system),
+        centring=found.centrings(),
+        axes_meet=found.axes_meet(),
+        operations=to_lists(operations.take(np.argsort(found.crystal)), np.bincount(found.crystal)),
+    )

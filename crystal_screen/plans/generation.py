@@ -50,14 +50,22 @@ def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.source_scorecard(parse_cif(inputs.cif_files()), inputs.valid_structures())
 
 
-def match_equivalent_structures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each readable file, whether the archive has its crystal in any cell, and as which id."""
-    inputs = Inputs(spark, data_dir)
-    readable = parse_cif(inputs.cif_files()).where("reason IS NULL")
+def _match_archive(inputs: Inputs, table: str) -> DataFrame:
+    readable = parse_cif(inputs.table(table, spread_by="path")).where("reason IS NULL")
     matches = match_equivalent(readable, inputs.valid_structures())
     return matches.selectExpr("path", "formula", "structure_id IS NOT NULL AS is_known", "structure_id")
 
 
+def match_equivalent_structures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each readable file, whether the archive has its crystal in any cell, and as which id."""
+    return _match_archive(Inputs(spark, data_dir), "cif_files")
+
+
+def match_resubmitted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which resubmitted files only write an archived crystal anew, and so need no second look."""
+    return _match_archive(Inputs(spark, data_dir), "resubmitted_files")
+
+
 def element_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which elements each source favours."""
     return coverage.element_prevalence(Inputs(spark, data_dir).valid_structures())

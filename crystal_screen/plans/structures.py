@@ -8,8 +8,9 @@ from crystal_screen.operators import contacts, declared_values, duplicates, geom
 from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.elements import with_ordered_sites
 from crystal_screen.operators.features import FEATURES, with_features
-from crystal_screen.operators.space_groups import with_space_group
+from crystal_screen.operators.space_groups import with_group_number, with_space_group
 from crystal_screen.operators.symmetry import with_atoms
+from crystal_screen.operators.validation import with_reason
 from crystal_screen.plans.inputs import Inputs
 from crystal_screen.schemas import AXES
 from crystal_screen.sources.tables import read_table
@@ -99,20 +100,34 @@ def complete_symmetry_operations(spark: SparkSession, data_dir: str) -> DataFram
     return closed.select("structure_id", "n_listed", "n_closed", "is_complete")
 
 
-def detect_space_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The space group that each valid structure's atoms have, beside the one that it declares."""
-    return with_space_group(_valid(spark, data_dir)).select(
+def _space_groups(valid: DataFrame, data_dir: str) -> DataFrame:
+    numbers = read_table(valid.sparkSession, data_dir, "space_groups")
+    return with_group_number(with_space_group(valid), numbers).select(
         "structure_id",
         "space_group",
+        "space_group_no",
         "point_group",
         "crystal_system",
         "n_operations",
         "n_primitive_atoms",
         "declared_space_group",
+        "declared_space_group_no",
         "as_declared",
     )
 
 
+def detect_space_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The space group that each valid structure's atoms have, beside the one that it declares."""
+    return _space_groups(_valid(spark, data_dir), data_dir)
+
+
+def relaxed_space_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symmetry that each follow-up relaxation ended in, although all are stored as P 1."""
+    relaxed = with_reason(read_table(spark, data_dir, "relaxed_structures", spread_by="structure_id"))
+    found = _space_groups(relaxed.where("reason IS NULL"), data_dir)
+    return found.drop("declared_space_group", "declared_space_group_no", "as_declared")
+
+
 def overlap_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest distance between atoms in each valid structure, and whether it is possible."""
     screened = contacts.with_overlap_screen(with_atoms(_valid(spark, data_dir), AXES))

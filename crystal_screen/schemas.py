@@ -33,6 +33,9 @@ TABLES = {
     "xyz_files": FILES,
     "file_events": FILE_EVENTS,
     "structures": STRUCTURES,
+    "resubmitted_files": FILES,
+    "relaxed_structures": STRUCTURES,
+    "space_groups": "symbol string, number bigint, point_group string, crystal_system string",
     "moment_labels": "structure_id bigint, moment double, computed_at timestamp",
     "prediction_errors": ERROR_LOG,
     "error_csv_files": "file_name string, text string",

@@ -11,6 +11,7 @@ from crystal_screen.operators import skew
 from crystal_screen.operators.components import connected_components
 from crystal_screen.operators.duplicates import near_duplicate_families
 from crystal_screen.operators.ordering import with_previous, with_running_totals
+from crystal_screen.operators.prefilter import possibly_in
 from crystal_screen.operators.validation import with_reason
 from tests.brute_force import graphs
 from tests.brute_force.crystals import Structure
@@ -112,3 +113,14 @@ def test_families_of_a_formula_that_no_task_may_hold(spark):
     rows = [structure(int(i), **variants[k]) for k, i in enumerate(generator.permutation(len(variants)))]
     families = near_duplicate_families(with_reason(table(spark, "structures", rows)), chunk_size=25)
     assert_rows(families, graphs.near_duplicate_families(list(map(Structure, rows))))
+
+
+def test_a_prefilter_loses_no_wanted_row_and_lets_few_others_through(spark):
+    wanted = spark.range(0, 200_000, 10)
+    passed = possibly_in(spark.range(200_000), wanted, "id")
+    assert wanted.subtract(passed).isEmpty() and passed.count() < 20_100
+
+
+def test_a_join_in_tiles_gives_each_pair_once(spark):
+    left, right = (spark.range(40).selectExpr(f"id AS {name}", "least(id, 5) AS key") for name in "ab")
+    assert_rows(skew.join_in_tiles(left, right, "key", 4), records(left.join(right, "key")))

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from crystal_screen.operators.equivalence import match_equivalent
-from crystal_screen.operators.space_groups import with_space_group
+from crystal_screen.operators.space_groups import with_group_number, with_space_group
 from crystal_screen.operators.validation import with_reason
 from crystal_screen.plans import generation, structures
 from tests.brute_force.crystals import Structure, read_operation
+from tests.brute_force.formats import read_cif
 from tests.builders import structure
 from tests.support import assert_rows, records, table
 
@@ -121,16 +122,35 @@ def test_a_large_supercell_folds_down_unless_it_has_a_vacancy(spark):
     assert found[0].space_group == "Pm-3m" and found[1].n_operations <= 8
 
 
-def test_symmetry_depends_on_elements_occupancies_and_tolerance(spark):
+def test_symmetry_depends_on_elements_occupancies_and_tolerance(spark, inputs):
     variants = {
         "Im-3m": [("Fe", 0, 0, 0), ("Fe", 0.5, 0.5, 0.5001)],
         "Pm-3m": [("Fe", 0, 0, 0), ("Fe", 0.5, 0.5, 0.5, 0.5), ("Co", 0.5, 0.5, 0.5, 0.5)],
         "P4mm": [("Fe", 0, 0, 0), ("O", 0.5, 0.5, 0.52)],
         "P4/mmm": [("Fe", 0, 0, 0), ("Fe", 0, 0, 0), ("Fe", 0, 0, 0.5), ("Fe", 0, 0, 0.5)],
     }
-    rows = [structure(i, sites, space_group="P m -3 m") for i, sites in enumerate(variants.values())]
-    found = with_space_group(archive(spark, rows)).select("structure_id", "space_group", "as_declared")
-    assert_rows(found, [(i, symbol, symbol == "Pm-3m") for i, symbol in enumerate(variants)])
+    rows = [structure(i, sites, space_group_no=221) for i, sites in enumerate(variants.values())]
+    found = with_group_number(with_space_group(archive(spark, rows)), inputs.table("space_groups"))
+    expected = [(i, symbol, symbol == "Pm-3m") for i, symbol in enumerate(variants)]
+    assert_rows(found.select("structure_id", "space_group", "as_declared"), expected)
+
+
+def test_a_declaration_counts_in_any_setting(spark, inputs, crystals):
+    declarations = [("P 1 21/c 1", 14), ("P2_1/n", 14), ("P2/c", 13), (None, None)]
+    rows = [{**crystals[5], "space_group": name, "space_group_no": number} for name, number in declarations]
+    found = with_group_number(with_space_group(archive(spark, rows)), inputs.table("space_groups"))
+    expected = [(name, 14, number and number == 14) for name, number in declarations]
+    assert_rows(found.select("declared_space_group", "space_group_no", "as_declared"), expected)
+
+
+def test_relaxed_structures_get_listed_groups_that_no_change_of_cell_alters(spark, run, data):
+    rows, listed = records(run(structures.relaxed_space_groups)), data.rows("space_groups")
+    valid = [row for row in data.rows("relaxed_structures") if Structure(row).valid]
+    assert len(rows) == len(valid) and {row[1:5] for row in rows} <= {tuple(row.values()) for row in listed}
+    assert sum(row.space_group_no > 1 for row in rows) > len(rows) / 2
+    again = records(with_space_group(archive(spark, [disguised(row, 3, (1, 1, 2)) for row in valid])))
+    # Noise close to the tolerance may count as symmetry in one cell and not in another.
+    assert len({(row.structure_id, row.space_group) for row in again} & {row[:2] for row in rows}) > 0.95 * len(rows)
 
 
 def test_archive_has_at_least_the_symmetry_that_it_lists(run, data):
@@ -164,6 +184,29 @@ def test_crystals_are_recognised_in_disguise(spark, crystals, chunk_size):
     assert_rows(matches.select("path", "structure_id"), expected)
 
 
+def test_a_partly_occupied_crystal_is_recognised_in_a_supercell(spark):
+    mixed = structure(1, [("Co", 0, 0, 0, 0.5), ("Fe", 0, 0, 0, 0.5), ("O", 0.5, 0.5, 0.5)])
+
+    def doubled(structure_id, cobalt):
+        sites = [("Co", 0, 0, 0, cobalt), ("Fe", 0, 0, 0, 1 - cobalt), ("O", 0.25, 0.5, 0.5)]
+        sites += [(element, x + 0.5, *rest) for element, x, *rest in sites]
+        return structure(structure_id, sites, (8, 4, 4, 90, 90, 90))
+
+    matches = match_equivalent(archive(spark, [doubled(2, 0.5), doubled(3, 0.25)]), archive(spark, [mixed]))
+    assert_rows(matches.drop("formula"), [("lab/2.cif", 1), ("lab/3.cif", None)])
+
+
+def test_resubmitted_files_match_structures_of_like_atoms_and_packing(run, data):
+    files = {s.path: s for s in map(read_cif, data.rows("resubmitted_files")) if s.valid}
+    rows, stored = records(run(generation.match_resubmitted_files)), {s.structure_id: s for s in data.valid}
+    matched = [(files[row.path], stored[row.structure_id]) for row in rows if row.is_known]
+    assert sorted(row.path for row in rows) == sorted(files) and len(rows) / 4 < len(matched) < len(rows)
+    for file, known in matched:
+        scale = len(file.atoms) / len(known.atoms)
+        assert file.amounts == pytest.approx({element: n * scale for element, n in known.amounts.items()}, rel=1e-3)
+        assert file.volume == pytest.approx(known.volume * scale, rel=0.1)
+
+
 def test_matched_files_share_formula_and_packing_with_their_structure(run, data):
     rows = records(run(generation.match_equivalent_structures))
     files, stored = {s.path: s for s in data.cif_files if s.valid}, {s.structure_id: s for s in data.valid}

@@ -1,26 +1,41 @@
 """Output folders whose writes become visible all at once, or not at all.
 
-Every write goes to a numbered folder of its own, and counts only once an empty marker of the same
-name exists in ``_commits``. A job that stops half-way leaves no marker, so readers keep seeing the
-earlier results. Nothing is ever overwritten or removed, and no atomic rename is needed.
+Every write goes to a numbered folder of its own, and ends by creating a marker with its number in
+``_commits``. The newest marker lists the folders that readers see. A job that stops half-way leaves no
+marker, so the earlier results stay. Nothing is ever overwritten or removed.
 """
 
 import logging
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from crystal_screen.operators.prefilter import possibly_in
 from crystal_screen.schemas import column_types
 from crystal_screen.storage import Location
 
 _LOG = logging.getLogger(__name__)
 
-_COMPLETE = "full"
-_ADDITION = "add"
+COMMITS = "_commits"
+WRITE_NAME = re.compile(r"[0-9]{10}-write-[0-9a-f]{12}")
+MAX_PARTS = 32
+
+
+def newest_marker(names_in: Callable[[str], list[str]]) -> str | None:
+    """The newest marker's path within an output folder, given a way to list its subfolders.
+
+    Markers are filed by the hundred, so that a stream's newest stays quick to find.
+    """
+    for hundred in sorted(names_in(COMMITS), reverse=True):
+        if numbers := [name for name in names_in(f"{COMMITS}/{hundred}") if name.isdigit()]:
+            return f"{COMMITS}/{hundred}/{max(numbers)}"
+    return None
 
 
 class OutputFolder:
@@ -32,16 +47,13 @@ class OutputFolder:
 
     def last_number(self) -> int:
         """The number of the last finished write; -1 before the first."""
-        return next((int(name.split("-")[0]) for name in self._newest_first()), -1)
+        marker = self._newest_marker()
+        return int(marker.rpartition("/")[2]) if marker else -1
 
     def visible(self) -> list[str]:
-        """The folders that readers see: the last complete write and the additions since."""
-        folders = []
-        for name in self._newest_first():
-            folders.append(f"{self.root}/{name}")
-            if f"-{_COMPLETE}-" in name:
-                break
-        return folders[::-1]
+        """The folders that readers see, oldest first."""
+        marker = self._newest_marker()
+        return [f"{self.root}/{name}" for name in self._at(marker).read_text().split()] if marker else []
 
     def current(self) -> str:
         """The folder of the last finished write."""
@@ -49,29 +61,53 @@ class OutputFolder:
             raise FileNotFoundError(f"No job has finished writing to {self.root}.")
         return folders[-1]
 
-    def read(self, table: str, schema: str) -> DataFrame:
-        """The rows that the visible writes put in a Parquet table."""
-        return _read_parts(self.spark, self.visible(), table, schema)
+    def read(self, table: str, schema: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows that the visible writes, or only the given ones, put in a Parquet table."""
+        folders = self.visible() if folders is None else folders
+        columns = StructType.fromDDL(schema)
+        rows = self.spark.read.schema(columns).parquet(*(f"{part}/{table}" for part in folders)).select(columns.names)
+        # Without any part, the limit tells Spark that it can drop every join with the table.
+        return rows if folders else rows.limit(0)
+
+    def due_for_folding(self, number: int, max_parts: int) -> list[str]:
+        """The visible folders whose rows the write with this number should take over.
+
+        Every ``max_parts``-th write takes over those since the last such one, every ``max_parts``-th
+        of these does the same a level up, and so on. After n writes, both the number of visible
+        folders and the times that a row was rewritten are logarithmic in n.
+        """
+        span = 1
+        while number and number % (span * max_parts) == 0:
+            span *= max_parts
+        first = 0 if number == span > 1 else number - span + 1
+        return [folder for folder in self.visible() if int(folder.rpartition("/")[2].split("-")[0]) >= first]
 
     @contextmanager
-    def write(self, replace: bool, number: int | None = None) -> Iterator[str]:
-        """Hand out a new folder, and publish it if the block ends without an error."""
+    def write(self, replace: bool | Sequence[str], number: int | None = None) -> Iterator[str]:
+        """Hand out a new folder, and publish it if the block ends without an error.
+
+        It then takes the place of all visible folders, of none, or of those listed in ``replace``.
+        """
         number = self.last_number() + 1 if number is None else number
-        name = f"{number:010d}-{_COMPLETE if replace else _ADDITION}-{uuid.uuid4().hex[:12]}"
-        yield f"{self.root}/{name}"
-        if self.last_number() >= number:
+        kept = [] if replace is True else [folder for folder in self.visible() if folder not in (replace or ())]
+        folder = f"{self.root}/{number:010d}-write-{uuid.uuid4().hex[:12]}"
+        self._at(COMMITS).create_folder()
+        yield folder
+        self.publish(number, [*kept, folder])
+
+    def publish(self, number: int, folders: Sequence[str]) -> None:
+        """Of two writers that race for a number, only one can create its marker."""
+        marker = self._at(f"{COMMITS}/{number // 100:08d}/{number:010d}")
+        names = "\n".join(folder.rpartition("/")[2] for folder in folders)
+        if self.last_number() >= number or not marker.create_once(names):
             raise RuntimeError(f"Another job wrote to {self.root} in the meantime.")
-        self.publish(name)
+        _LOG.info("Published %s", folders[-1])
 
-    def publish(self, name: str) -> None:
-        """Markers are filed by the hundred, so that a stream's newest stays quick to find."""
-        hundred = name.split("-")[0][:-2]
-        Location(self.spark, f"{self.root}/_commits/{hundred}/{name}").create_empty()
-        _LOG.info("Published %s/%s", self.root, name)
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, f"{self.root}/{path}")
 
-    def _newest_first(self) -> Iterator[str]:
-        for hundred in reversed(Location(self.spark, f"{self.root}/_commits").names()):
-            yield from reversed(Location(self.spark, f"{self.root}/_commits/{hundred}").names())
+    def _newest_marker(self) -> str | None:
+        return newest_marker(lambda path: self._at(path).names())
 
 
 def replacing(spark: SparkSession, output_dir: str) -> AbstractContextManager[str]:
@@ -79,26 +115,35 @@ def replacing(spark: SparkSession, output_dir: str) -> AbstractContextManager[st
     return OutputFolder(spark, output_dir).write(replace=True)
 
 
+def published(spark: SparkSession, path: str, name: str) -> str:
+    """If ``path`` is a job's output folder, what its last finished run wrote as ``name``; else ``path``."""
+    if not Location(spark, f"{path}/{COMMITS}").exists():
+        return path
+    folder = OutputFolder(spark, path).current()
+    return f"{folder}/{name}" if Location(spark, f"{folder}/{name}").exists() else folder
+
+
 @dataclass
 class KeyedTable:
     """A table in an output folder that holds one current row per key.
 
     An upsert writes only its own rows, which hide earlier ones with the same key. Once
-    ``max_parts`` writes have piled up, the next one folds them into a single part.
+    ``max_parts`` writes of like age have piled up, they are folded into a single part.
     """
 
     output: OutputFolder
     name: str
     schema: str
     keys: list[str]
-    max_parts: int = 32
+    max_parts: int = MAX_PARTS
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``keys_of`` in the key columns that it has."""
         folders = self.output.visible()
         versions = self._versions(folders)
         if keys_of is not None:
-            versions = versions.join(keys_of, keys_of.columns, "left_semi")
+            likely = possibly_in(versions, keys_of, ", ".join(keys_of.columns))
+            versions = likely.join(keys_of, keys_of.columns, "left_semi")
         current = self._newest(versions) if len(folders) > 1 else versions
         return current.select(*column_types(self.schema))
 
@@ -106,22 +151,15 @@ class KeyedTable:
         """Insert or replace ``rows``, which must have distinct keys. They are evaluated only once."""
         number = self.output.last_number() + 1 if number is None else number
         versions = rows.selectExpr(*column_types(self.schema), f"{number}L AS write_no")
-        folders = self.output.visible()
-        if compact := len(folders) >= self.max_parts:
-            versions = self._newest(versions.unionByName(self._versions(folders)))
-        with self.output.write(replace=compact, number=number) as folder:
-            versions.write.parquet(f"{folder}/{self.name}")
+        if folded := self.output.due_for_folding(number, self.max_parts):
+            versions = self._newest(versions.unionByName(self._versions(folded)))
+        with self.output.write(folded, number) as folder:
+            versions.sortWithinPartitions(self.keys).write.parquet(f"{folder}/{self.name}")
 
     def _versions(self, folders: list[str]) -> DataFrame:
-        return _read_parts(self.output.spark, folders, self.name, f"{self.schema}, write_no bigint")
+        return self.output.read(self.name, f"{self.schema}, write_no bigint", folders)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in versions.columns if column not in self.keys))
         newest = versions.groupBy(*self.keys).agg(F.max_by(values, "write_no").alias("newest"))
         return newest.select(*self.keys, "newest.*")
-
-
-def _read_parts(spark: SparkSession, folders: list[str], table: str, schema: str) -> DataFrame:
-    """Without any part, the limit tells Spark that it can drop every join with the table."""
-    rows = spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in folders))
-    return rows if folders else rows.limit(0)

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +13,7 @@ from crystal_screen.functions import sql
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 
 class Location:
@@ -37,8 +37,22 @@ class Location:
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_empty(self) -> None:
-        self._fs.create(self._path, False).close()
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_once(self, text: str) -> bool:
+        """Make a small file appear with its whole content, unless it exists. Returns whether it was made."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists() or not self._fs.rename(draft, self._path):
+            self._fs.delete(draft, False)
+            return False
+        return True
 
     def rename(self, target: "Location") -> None:
         if not self._fs.rename(self._path, target._path):
@@ -83,6 +97,17 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_tables(df: DataFrame, folder: str, column: str, names: list[str], *partition_by: str) -> list[DataFrame]:
+    """Store each row in the new table below ``folder`` that its ``column`` names, all in one pass."""
+    spark = df.sparkSession
+    df.write.parquet(folder, partitionBy=[column, *partition_by])
+    for name in names:
+        written = Location(spark, f"{folder}/{column}={name}")
+        written.create_folder()
+        written.rename(Location(spark, f"{folder}/{name}"))
+    return [spark.read.schema(df.drop(column).schema).parquet(f"{folder}/{name}") for name in names]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, where it outlives any executor.
 
@@ -95,11 +120,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
+def materialized(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but only for the length of a block, as long-running jobs need."""
     folder = new_folder(df.sparkSession, "step")
     try:
-        yield write_table(df, folder)
+        yield write_table(df, folder, *partition_by)
     finally:
         Location(df.sparkSession, folder).discard()
 
@@ -108,7 +133,7 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 def scratch_tables() -> Iterator[Store]:
     """A function that stores any number of tables like :func:`materialized`, all until the block ends."""
     with ExitStack() as tables:
-        yield lambda df: tables.enter_context(materialized(df))
+        yield lambda df, *partition_by: tables.enter_context(materialized(df, *partition_by))
 
 
 def write_single_file(spark: SparkSession, path: str, write_one_part: Callable[[str], None]) -> None:

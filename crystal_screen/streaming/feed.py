@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crystal_screen.schemas import FILE_EVENTS
-from crystal_screen.sources.commits import OutputFolder
+from crystal_screen.sources.commits import MAX_PARTS, OutputFolder
 from crystal_screen.storage import Location, new_folder, run_together, stored_bytes
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -41,6 +41,7 @@ class FeedJob(ABC):
     """
 
     output_mode = "update"
+    max_parts = MAX_PARTS
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -84,12 +85,14 @@ class FeedJob(ABC):
         return self.result()
 
     def append_tables(self, batch_no: int, **tables: DataFrame) -> None:
-        """Add rows to several tables, all or none."""
-        with self.output.write(replace=False, number=batch_no) as folder:
-            run_together(
-                self.spark,
-                *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()),
-            )
+        """Add rows to several tables, all or none. Small earlier additions are folded in when due."""
+        folded = self.output.due_for_folding(batch_no, self.max_parts)
+
+        def append(folder: str, name: str, rows: DataFrame) -> None:
+            rows.union(self.output.read(name, rows.schema.toDDL(), folded)).write.parquet(f"{folder}/{name}")
+
+        with self.output.write(folded, batch_no) as folder:
+            run_together(self.spark, *(partial(append, folder, *table) for table in tables.items()))
 
     def _write_once(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no > self.output.last_number():

@@ -105,8 +105,8 @@ def _one_per_identity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 class TopCandidates(FeedJob):
     """Publishes each source's best predictions after every batch, following rewrites and deletes.
 
-    All paths' latest predictions are stored, but are only read again when a leader changes.
-    Otherwise the new ranking follows from the old one and the batch.
+    All paths' latest predictions are stored, but a source's are only read again when one of its
+    leaders gets worse. Otherwise the new ranking follows from the old one and the batch.
     """
 
     _CANDIDATE = "path string, formula string, prediction double"
@@ -119,28 +119,36 @@ class TopCandidates(FeedJob):
         self._model = model
         self._k = k
         self._store = OutputFolder(spark, f"{output_dir}/candidates")
-        self._candidates = KeyedTable(self._store, "candidates", self._CANDIDATE, ["path"])
+        schema = f"source string, {self._CANDIDATE}"
+        self._candidates = KeyedTable(self._store, "candidates", schema, ["source", "path"])
 
     def transform(self, events: DataFrame) -> DataFrame:
         contents = sql.add(events.where(IS_CHANGE), text=f"if({IS_PUT}, text, NULL)")
         scored = with_prediction(parse_cif(contents), self._elements, self._model)
         answer = sql.struct(formula="formula_sum", prediction="prediction")
         newest = sql.aggregate(scored, ["path"], answer=f"max_by({answer}, {VERSION})")
-        return newest.select("path", "answer.*")
+        return newest.selectExpr(SOURCE, "path", "answer.*")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with materialized(batch) as rows:
             if batch_no > self._store.last_number():
                 self._candidates.upsert(rows, batch_no)
-            leaders = self.result().select(*rows.columns)
-            if leaders.join(rows, "path", "left_semi").isEmpty():
-                field = leaders.union(rows)
-            else:
-                field = self._candidates.read()
             order = [F.expr(comparable("prediction")).desc(), "path"]
-            scored = field.where("prediction IS NOT NULL").selectExpr("*", SOURCE)
+            scored = self._contenders(rows).where("prediction IS NOT NULL")
             with self.output.write(replace=True, number=batch_no) as folder:
                 top_per_group(scored, ["source"], order, self._k).write.parquet(f"{folder}/ranking")
 
     def result(self) -> DataFrame:
         return self.output.read("ranking", f"source string, rank int, {self._CANDIDATE}")
+
+    def _contenders(self, changed: DataFrame) -> DataFrame:
+        leaders = self.result().select(changed.columns)
+        known = leaders.join(changed, "path", "left_anti").unionByName(changed)
+        revised = leaders.join(changed.selectExpr("path", "prediction AS now"), "path")
+        shaken = revised.where("now IS NULL OR now < prediction").select("source").distinct()
+        first, last = shaken.agg(F.min("source"), F.max("source")).first()
+        if first is None:
+            return known
+        # The range reaches the Parquet files, which are sorted by source.
+        stored = self._candidates.read(keys_of=shaken).where(F.col("source").between(first, last))
+        return known.join(shaken, "source", "left_anti").unionByName(stored)

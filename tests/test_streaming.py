@@ -73,6 +73,15 @@ def test_a_running_stream_follows_new_files_and_folds_its_table(spark, data, shu
     assert_rows(job.result(), feed.file_catalog(data.changes))
 
 
+def test_many_appended_batches_stay_in_few_folders(spark, data, inputs, tmp_path):
+    job = scoring.InferenceQueue(spark, str(tmp_path))
+    job.max_parts = 2
+    queue = job.replay(inputs.table("file_events"), n_batches=7)
+    assert job.output.last_number() >= 6 and len(job.output.visible()) <= 3
+    expected, columns = JOBS[scoring.InferenceQueue]
+    assert_rows(queue.select(columns.split()), expected(data.changes))
+
+
 def crashing(job, batch_no, after_publishing):
     """Make the job die in a batch, just before or just after its results become visible."""
     write_batch, publish = job.write_batch, job.output.publish

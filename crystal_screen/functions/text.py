@@ -1,6 +1,16 @@
 """Expressions over the ``text`` column of a table of files."""
 
+from collections.abc import Collection
+
+EMPTY, UNREADABLE = "empty_file", "unreadable_file"
+
 IS_EMPTY = "(text IS NULL OR text = '')"
 TEXT_BYTES = "bigint(coalesce(octet_length(text), 0))"
 TEXT_SHA256 = "sha2(text, 256)"
 TEXT_WITHOUT_BOM = "if(startswith(text, '\N{BYTE ORDER MARK}'), substring(text, 2), text)"
+
+
+def lack_of_text(columns: Collection[str]) -> str:
+    """Why a file has no text, or null if it has. In a scanned tree, one that could not be opened has no size."""
+    unopened = "size_bytes IS NULL" if {"size_bytes", "sha256"} <= set(columns) else "false"
+    return f"if({IS_EMPTY}, if({unopened}, '{UNREADABLE}', '{EMPTY}'), NULL)"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.numbers import NUMBER_PATTERN
-from crystal_screen.functions.text import IS_EMPTY, TEXT_WITHOUT_BOM
+from crystal_screen.functions.text import TEXT_WITHOUT_BOM, lack_of_text
 from crystal_screen.kernels.cif_syntax import CifBatch
 from crystal_screen.kernels.ragged import skipping_nulls, to_lists, to_structs
 from crystal_screen.operators.validation import DEFECT
@@ -20,6 +20,17 @@ from crystal_screen.schemas import ANGLES, AXES, CELL, DECLARED, LENGTHS, SITE
 
 CIF_NAMES = "*.cif"
 
+CELL_TAGS = {
+    **{edge: f"_cell_length_{edge}" for edge in LENGTHS},
+    **{angle: f"_cell_angle_{angle}" for angle in ANGLES},
+}
+SITE_TAGS = {
+    "element": "_atom_site_type_symbol",
+    "label": "_atom_site_label",
+    "multiplicity": "_atom_site_symmetry_multiplicity",
+    **{axis: f"_atom_site_fract_{axis}" for axis in AXES},
+    "occupancy": "_atom_site_occupancy",
+}
 # Tags that the dialects use for the same thing.
 SPACE_GROUP_TAG = "_symmetry_space_group_name_h-m|_space_group_name_h-m_alt"
 SPACE_GROUP_NO_TAG = "_symmetry_int_tables_number|_space_group_it_number"
@@ -45,10 +56,10 @@ def parse_cif(files: DataFrame) -> DataFrame:
     unless it is given). Empty files, of which there can be whole runs, never reach the reader.
     """
     frame = "frame" if "frame" in files.columns else "0"
-    flagged = sql.compute(files, frame=frame, has_warning=HAS_WARNING, _empty=IS_EMPTY)
-    text = F.expr(f"if(_empty, NULL, {TEXT_WITHOUT_BOM})")
+    flagged = sql.compute(files, frame=frame, has_warning=HAS_WARNING, _lack=lack_of_text(files.columns))
+    text = F.expr(f"if(_lack IS NULL, {TEXT_WITHOUT_BOM}, NULL)")
     parsed = sql.unpack(flagged, F.arrow_udf(skipping_nulls(read_fields), _FIELDS)(text))
-    return sql.compute(parsed, reason=f"if(_empty, 'empty_file', {DEFECT})").drop("_empty")
+    return sql.compute(parsed, reason=f"coalesce(_lack, {DEFECT})").drop("_lack")
 
 
 def read_fields(texts: pa.Array) -> pa.Array:
@@ -57,10 +68,7 @@ def read_fields(texts: pa.Array) -> pa.Array:
     n_operations, (operations,) = batch.loop(OPERATION_TAG, OPERATION_TAG)
     return to_structs(
         block_name=batch.block_name(),
-        cell=to_structs(
-            **{edge: _numbers(batch.item(f"_cell_length_{edge}")) for edge in LENGTHS},
-            **{angle: _numbers(batch.item(f"_cell_angle_{angle}")) for angle in ANGLES},
-        ),
+        cell=to_structs(**{name: _numbers(batch.item(tag)) for name, tag in CELL_TAGS.items()}),
         space_group=batch.item(SPACE_GROUP_TAG),
         space_group_no=_whole_numbers(batch.item(SPACE_GROUP_NO_TAG)),
         symops=to_lists(operations, n_operations),
@@ -75,14 +83,7 @@ def read_fields(texts: pa.Array) -> pa.Array:
 
 
 def _sites(batch: CifBatch) -> pa.Array:
-    n_sites, (element, label, multiplicity, occupancy, *position) = batch.loop(
-        "_atom_site_fract_x",
-        "_atom_site_type_symbol",
-        "_atom_site_label",
-        "_atom_site_symmetry_multiplicity",
-        "_atom_site_occupancy",
-        *(f"_atom_site_fract_{axis}" for axis in AXES),
-    )
+    n_sites, (element, label, multiplicity, *position, occupancy) = batch.loop(SITE_TAGS["x"], *SITE_TAGS.values())
     sites = to_structs(
         element=element,
         label=label,

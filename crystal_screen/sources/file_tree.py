@@ -12,7 +12,7 @@ import re
 from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
+from crystal_screen.sources.commits import WRITE_NAME, newest_marker, published
 from crystal_screen.storage import Location, materialize
 
+CIF_FOLDER = "cif"
 FILES_PER_TASK = 50_000
 FOLDERS_PER_TASK = 2_000
 FOLDERS_IN_FIRST_TASK = 16
@@ -31,6 +33,9 @@ REMOTE_REQUESTS_PER_TASK = 16
 
 _PATH_ERRORS = {errno.ENOENT, errno.EACCES, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG}
 _NOT_NAMES = {"", ".", ".."}
+# A byte of a name that is not UTF-8 is listed like %E9.
+_STRAY_BYTE = re.compile("[\udc80-\udcff]")
+_ESCAPED_BYTE = re.compile(rb"%([89A-F][0-9A-F])")
 
 
 class Folder:
@@ -55,8 +60,23 @@ class Folder:
             for entry in self._fs.get_file_info(fs.FileSelector(self._prefix + path)):
                 yield posixpath.join(path, entry.base_name), not entry.is_file
 
+    def visible_writes(self, path: str) -> list[str]:
+        """The names of the finished writes that readers of an output folder should see."""
+
+        def names_in(subfolder: str) -> list[str]:
+            selector = fs.FileSelector(self._prefix + posixpath.join(path, subfolder), allow_not_found=True)
+            return [entry.base_name for entry in self._fs.get_file_info(selector)]
+
+        marker = newest_marker(names_in)
+        return self.read(posixpath.join(path, marker)).decode().split() if marker else []
+
     def read(self, path: str) -> bytes:
-        with self._fs.open_input_file(self._inside(path)) as file:
+        location = self._inside(path)
+        if self._is_local and "%" in location and not os.path.exists(location):
+            raw_name = _ESCAPED_BYTE.sub(lambda escape: bytes([int(escape[1], 16)]), location.encode())
+            with open(raw_name, "rb") as file:
+                return file.read()
+        with self._fs.open_input_file(location) as file:
             return file.read()
 
     def read_all(self, paths: list[str]) -> list[bytes | None]:
@@ -95,8 +115,14 @@ class Folder:
             return list(pool.map(action, paths))
 
 
+def tree_root(spark: SparkSession, root: str) -> str:
+    """The output folder of a job that writes CIF files stands for the tree that it wrote last."""
+    return published(spark, root, CIF_FOLDER)
+
+
 def scan_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """``path``, ``size_bytes``, ``sha256`` and ``text`` of all matching files below ``root``."""
+    root = tree_root(spark, root)
     return read_files(list_files(spark, root, pattern), root)
 
 
@@ -111,7 +137,7 @@ def list_files(
     """The ``path`` of every file below ``root`` whose name fits a shell pattern, in any case.
 
     A task opens a limited number of the folders that it discovers and hands back the rest, which the
-    next wave of tasks shares out.
+    next wave of tasks shares out. Of an output folder within the tree, only the visible writes count.
     """
     uri = Location(spark, root).uri
     folders, waves = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
@@ -135,17 +161,24 @@ def _walk(
 ) -> Iterator[pa.RecordBatch]:
     """The matching files below the given folders, and the subfolders beyond the allowance."""
     folder, is_wanted = Folder(uri), re.compile(fnmatch.translate(pattern), re.IGNORECASE | re.ASCII).match
+    visible_writes = cache(folder.visible_writes)
+
+    def is_hidden(path: str) -> bool:
+        parent, name = posixpath.split(path)
+        return bool(WRITE_NAME.fullmatch(name)) and name not in visible_writes(parent)
 
     def entries(queue: deque[str]) -> Iterator[dict]:
         nonlocal allowance
         while queue:
             for path, is_folder in folder.children(queue.popleft()):
-                if is_folder and allowance:
+                if is_folder and is_hidden(path):
+                    continue
+                listed = _STRAY_BYTE.sub(lambda stray: f"%{ord(stray[0]) & 255:X}", path)
+                if is_folder and (allowance > 0 or listed != path):
                     allowance -= 1
                     queue.append(path)
                 elif is_folder or is_wanted(posixpath.basename(path)):
-                    # A name that is not UTF-8 is still listed, and then fails as unreadable.
-                    yield {"path": path.encode(errors="replace").decode(), "is_folder": is_folder}
+                    yield {"path": listed, "is_folder": is_folder}
 
     for batch in batches:
         for rows in batched(entries(deque(batch["path"].to_pylist())), FILES_PER_TASK):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from crystal_screen.functions import lattice, sql
 from crystal_screen.functions.numbers import is_finite, read_number
-from crystal_screen.functions.text import IS_EMPTY
+from crystal_screen.functions.text import lack_of_text
 from crystal_screen.schemas import AXES
 
 XYZ_NAMES = "*.*xyz"
@@ -18,7 +18,7 @@ _BEFORE_COUNT_LINE = r"\n(?=[ \t]*+[0-9]++[ \t]*+(?:\n|\z))"
 _LATTICE = r'(?<![A-Za-z0-9_])Lattice="([^"]*)"'
 
 # Whether a row stands for a frame, rather than for a file that has none.
-IS_FRAME = "(reason IS NULL OR reason NOT IN ('empty_file', 'no_frames'))"
+IS_FRAME = "(reason IS NULL OR reason NOT IN ('empty_file', 'unreadable_file', 'no_frames'))"
 
 
 def split_frames(files: DataFrame) -> DataFrame:
@@ -26,13 +26,13 @@ def split_frames(files: DataFrame) -> DataFrame:
 
     Sites have wrapped fractional coordinates. ``reason`` is ``bad_lattice``, ``bad_count`` or
     ``bad_atom`` for a rejected frame. A file without frames keeps one row, as frame 0 with the
-    reason ``empty_file`` or ``no_frames``.
+    reason ``empty_file``, ``unreadable_file`` or ``no_frames``.
     """
     pieces = rf"split('\n' || replace(text, '\r\n', '\n'), {sql.text(_BEFORE_COUNT_LINE)})"
     kept = [f"`{name}`" for name in files.columns if name != "text"]
     frames = files.selectExpr(
         *kept,
-        f"{IS_EMPTY} AS _empty",
+        f"{lack_of_text(files.columns)} AS _lack",
         f"posexplode_outer(filter({pieces}, (piece, i) -> i > 0)) AS (frame, _frame_text)",
     )
     lines = sql.compute(frames, _lines=r"split(_frame_text, '\n')")
@@ -71,7 +71,7 @@ def _fields(line: str) -> str:
 def _reason() -> str:
     has_position = sql.all_of(is_finite(f"atom.{axis}") for axis in AXES)
     return f"""CASE
-        WHEN _empty THEN 'empty_file'
+        WHEN _lack IS NOT NULL THEN _lack
         WHEN frame IS NULL THEN 'no_frames'
         WHEN size(_matrix) != 9 OR NOT {lattice.is_good_cell("cell")} THEN 'bad_lattice'
         WHEN size(_atoms) = 0 OR size(_atoms) IS DISTINCT FROM _announced THEN 'bad_count'

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.numbers import NOISE, is_finite
-from crystal_screen.schemas import ANGLES, LENGTHS
+from crystal_screen.schemas import ANGLES, CELL_FIELDS, LENGTHS
 
 Vector = Sequence[str]
 
@@ -15,13 +15,15 @@ def _shape_factor(cell: str) -> str:
     return f"(1D - pow({ca}, 2) - pow({cb}, 2) - pow({cg}, 2) + 2D * {ca} * {cb} * {cg})"
 
 
+def is_in_range(cell: str, field: str) -> str:
+    """Whether a length is positive and finite, or an angle strictly between 0 and 180."""
+    value = f"{cell}.{field}"
+    return f"({value} > 0D AND {is_finite(value) if field in LENGTHS else f'{value} < 180D'})"
+
+
 def is_good_cell(cell: str) -> str:
     """Whether the six values describe a real, non-flat cell. Never null."""
-    checks = [
-        *(f"{cell}.{edge} > 0D AND {is_finite(f'{cell}.{edge}')}" for edge in LENGTHS),
-        *(f"{cell}.{angle} > 0D AND {cell}.{angle} < 180D" for angle in ANGLES),
-        f"{_shape_factor(cell)} > {NOISE}",
-    ]
+    checks = [*(is_in_range(cell, field) for field in CELL_FIELDS), f"{_shape_factor(cell)} > {NOISE}"]
     return f"coalesce({sql.all_of(checks)}, false)"
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crystal_screen.kernels.ragged import enumerate_items
+from crystal_screen.kernels.ragged import enumerate_items, to_structs
 
 # The tokens that can hold white space: quoted values, text blocks and comments.
 _DELIMITED = re.compile(
@@ -35,10 +35,11 @@ class Tokens:
 
         blank = np.logical_or.reduce([chars == separator for separator in b" \t\r\n"])
         words = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2)
-        spans, bare = _join_delimited(words, chars, text_ends)
+        spans, bare, self._openings = _join_delimited(words, chars, text_ends)
         starts, ends = spans.T
         first_chars, fifth_chars = chars[starts], chars[np.minimum(starts + 4, ends)]
 
+        self._chars, self._text_ends = chars, text_ends
         self.file_ends = np.searchsorted(starts, text_ends, side="right")
         self.may_be_keyword = bare & ((first_chars == ord("_")) | (fifth_chars == ord("_")))
         self._is_null = bare & (ends - starts == 1) & np.isin(first_chars, list(b"?."))
@@ -50,11 +51,22 @@ class Tokens:
         wanted = pa.array(2 * positions, mask=(positions < 0) | self._is_null[positions])
         return self._tokens_and_gaps.take(wanted).cast(pa.string())
 
+    def located(self, positions: np.ndarray) -> pa.StructArray:
+        """Each token's ``value`` even if it stands for null, and the ``line_no`` where it opens."""
+        line_feeds, openings = np.flatnonzero(self._chars == ord("\n")), self._openings[positions]
+        text_starts = np.append(0, self._text_ends)[np.searchsorted(self._text_ends, openings, side="right")]
+        # Every text was given a line feed in front, so counting them numbers its lines from 1.
+        lines = np.searchsorted(line_feeds, openings) - np.searchsorted(line_feeds, text_starts)
+        return to_structs(
+            value=self._tokens_and_gaps.take(pa.array(2 * positions, mask=positions < 0)).cast(pa.string()),
+            line_no=pa.array(lines.astype(np.int32), mask=positions < 0),
+        )
+
 
 def _join_delimited(
     words: np.ndarray, chars: np.ndarray, text_ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Turn the spans of words into those of tokens, and tell which tokens are bare."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Turn the spans of words into those of tokens; tell which are bare, and where each opens."""
     starts = words[:, 0].copy()
     marked = starts[np.isin(chars[starts], list(b"'\"#;"))]
     limits = text_ends[np.searchsorted(text_ends, marked, side="right")]
@@ -70,17 +82,21 @@ def _join_delimited(
     token, step = enumerate_items(next_word - first_word)
     kept[first_word[token] + step] = (step == 0) & (found[token, 2] != _COMMENT_GROUP)
     words[first_word], bare[first_word] = found[:, 3:], False
-    return words.compress(kept, axis=0), bare[kept]
+    return words.compress(kept, axis=0), bare[kept], starts[kept]
 
 
 class CifBatch:
-    """Look up values by tag, in every text of a batch. Of repeated things the last counts."""
+    """Look up values by tag, in every text of a batch. Of repeated things the last counts.
 
-    def __init__(self, texts: pa.Array):
+    Values are strings, or with ``located`` the structs of :meth:`Tokens.located`.
+    """
+
+    def __init__(self, texts: pa.Array, located: bool = False):
         self._n_files = len(texts)
         # One more text gives position -1 a token and a keyword to point at in any batch.
         closing = pa.array(["data_"], pa.large_string())
         self._tokens = Tokens(pa.concat_arrays([texts.cast(pa.large_string()), closing]))
+        self._read = self._tokens.located if located else self._tokens.values
 
         candidates = np.flatnonzero(self._tokens.may_be_keyword)
         names = pc.ascii_lower(self._tokens.values(candidates)).dictionary_encode()
@@ -104,12 +120,12 @@ class CifBatch:
         token = self._tokens.values(np.where(keyword < 0, -1, self._position[keyword]))
         return pc.utf8_slice_codeunits(token, len("data_"))
 
-    def item(self, tag: str) -> pa.StringArray:
+    def item(self, tag: str) -> pa.Array:
         """The value of a tag outside any loop. Tags are patterns, to allow for synonyms."""
         keyword = self._last(self._matching(tag) & ~self._is_column & (self._n_values > 0))
-        return self._tokens.values(np.where(keyword < 0, -1, self._position[keyword] + 1))
+        return self._read(np.where(keyword < 0, -1, self._position[keyword] + 1))
 
-    def loop(self, key_tag: str, *tags: str) -> tuple[np.ndarray, list[pa.StringArray]]:
+    def loop(self, key_tag: str, *tags: str) -> tuple[np.ndarray, list[pa.Array]]:
         """Each text's row count in the loop with ``key_tag``, and some columns of all those rows."""
         key = self._last(self._matching(key_tag) & self._is_column)
         head = self._head[key]
@@ -120,11 +136,11 @@ class CifBatch:
         first_value = self._position[last_column][file] + 1
         in_loop = self._is_column & (self._head == np.append(head, -1)[self._file])
 
-        def column(tag: str) -> pa.StringArray:
+        def column(tag: str) -> pa.Array:
             column_no = (self._last(self._matching(tag) & in_loop) - head - 1)[file]
             value_no = row * width[file] + column_no
             present = (column_no >= 0) & (value_no < n_values[file])
-            return self._tokens.values(np.where(present, first_value + value_no, -1))
+            return self._read(np.where(present, first_value + value_no, -1))
 
         return n_rows, [column(tag) for tag in tags]
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.paths import source_of
+from crystal_screen.functions.text import UNREADABLE
 from crystal_screen.operators.elements import Elements
 from crystal_screen.operators.features import FEATURES, with_features
+from crystal_screen.operators.validation import FAULTS
 from crystal_screen.schemas import DEBUG_FAILURES, OUTCOMES, PREDICTIONS, column_types
 
 # The stages of scoring, in order, and the message that a failure in each is logged with.
@@ -17,8 +19,10 @@ STAGE_ERRORS = {
     "featurize": "unknown element",
     "predict": "missing feature",
 }
+UNREADABLE_ERROR = "file could not be opened"
+FAULTS_IN_DETAIL = 6
 FAILED_STAGE = """CASE
-    WHEN reason = 'empty_file' THEN 'scan'
+    WHEN reason IN ('empty_file', 'unreadable_file') THEN 'scan'
     WHEN reason IS NOT NULL THEN 'parse'
     WHEN NOT featurized THEN 'featurize'
     WHEN prediction IS NULL THEN 'predict'
@@ -49,12 +53,14 @@ def outcomes(structures: DataFrame, elements: Elements, model: Model, *keep: str
     if "model_error" not in scored.columns:
         scored = sql.add(scored, model_error="string(NULL)", model_traceback="string(NULL)")
     missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in FEATURES)
+    unreadable = sql.choose("reason", {UNREADABLE: UNREADABLE_ERROR})
     explained = sql.add(
         scored,
         formula="if(stage IS NULL, formula_sum, NULL)",
-        error=f"coalesce(model_error, {sql.choose('stage', STAGE_ERRORS)})",
+        error=f"coalesce(model_error, {unreadable}, {sql.choose('stage', STAGE_ERRORS)})",
         detail=f"""CASE stage WHEN 'featurize' THEN array_join(unknown_elements, ' ')
                               WHEN 'predict' THEN nullif(concat_ws(' ', {missing}), '')
+                              WHEN 'parse' THEN {_parse_detail()}
                               ELSE reason END""",
     )
     traceback = f"coalesce(model_traceback, {_stage_trace()})"
@@ -69,14 +75,25 @@ def route_outcomes(outcome_rows: DataFrame, *keep: str) -> tuple[DataFrame, Data
     )
 
 
+def _parse_detail() -> str:
+    """The reason and the first values at fault, such as ``bad_cell: a, b`` or ``bad_site: row 3 x``."""
+    named = "concat_ws(' ', 'row ' || nullif(f.row_no, 0), nullif(f.field, ''))"
+    first = f"slice(filter({FAULTS}, f -> f.reason = reason), 1, {FAULTS_IN_DETAIL})"
+    return f"trim(TRAILING ': ' FROM reason || ': ' || array_join(transform({first}, f -> {named}), ', '))"
+
+
 def _stage_trace() -> str:
-    """The traceback of a failure that raised no exception: the stages that the file went through."""
+    """The traceback of a failure that raised no exception: the stages that the file went through.
+
+    It is laid out like Python's, with the stage as the function, so that both kinds group by signature.
+    """
     stages = list(STAGE_ERRORS)
     passed = {
         stage: "".join(f"    {earlier}: passed\n" for earlier in stages[:position])
         for position, stage in enumerate(stages)
     }
     return rf"""concat(
-        'Traceback (most recent stage last):\n  File "', path, '", frame ', frame, '\n',
-        {sql.choose("stage", passed)},
-        '    ', stage, ': failed', coalesce(' (' || detail || ')', ''), '\n', error)"""
+        'Traceback (most recent call last):\n  File "<scoring>", line 1, in ', stage, '\n',
+        '    ', path, ', frame ', frame, '\n', {sql.choose("stage", passed)},
+        '    ', stage, ': failed', coalesce(' (' || detail || ')', ''), '\n',
+        coalesce(reason, replace(error, ' ', '_')), ': ', error)"""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
-from crystal_screen.functions.lattice import is_good_cell
+from crystal_screen.functions.lattice import is_good_cell, is_in_range
 from crystal_screen.functions.numbers import is_finite
 from crystal_screen.functions.operations import are_readable
-from crystal_screen.schemas import AXES
+from crystal_screen.schemas import AXES, CELL_FIELDS
 
 # Whole-array functions are compiled where a lambda would be interpreted. A null element makes
 # array_contains null, and NaN is the maximum of any array that holds it.
@@ -28,6 +28,38 @@ DEFECT = f"""CASE
 END"""
 
 
+def fault(reason: str, row_no: str = "0", field: str = "") -> str:
+    return sql.struct(reason=reason, row_no=row_no, field=sql.text(field))
+
+
+def _faults() -> str:
+    def failed(checks: dict[str, str], reason: str, row_no: str = "0") -> str:
+        found = (f"if({check}, NULL, {fault(sql.text(reason), row_no, field)})" for field, check in checks.items())
+        return f"array_compact({sql.array(found)})"
+
+    def each(items: str, checks: dict[str, str], reason: str) -> str:
+        return f"coalesce(flatten(transform({items}, (item, i) -> {failed(checks, reason, 'i + 1')})), array())"
+
+    cell = {field: is_in_range("cell", field) for field in CELL_FIELDS}
+    cell["angles"] = f"{sql.all_of(cell.values())} IS NOT TRUE OR {is_good_cell('cell')}"
+    site = {
+        "element": "item.element != ''",
+        **{axis: is_finite(f"item.{axis}") for axis in AXES},
+        "occupancy": "item.occupancy IS NULL OR item.occupancy > 0D AND item.occupancy <= 1D",
+    }
+    lists = [
+        failed(cell, "bad_cell"),
+        failed({"": "size(sites) > 0"}, "no_sites"),
+        each("sites", site, "bad_site"),
+        each("symops", {"": are_readable("array(item)")}, "bad_operation"),
+    ]
+    return f"concat({', '.join(lists)})"
+
+
+# Everything wrong with a row, as an array of reason, number of the site or operation, and field.
+FAULTS = _faults()
+
+
 def with_reason(structures: DataFrame) -> DataFrame:
     """Add ``reason``: why a structure is unusable, or null."""
     return sql.compute(structures, reason=DEFECT)

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from tests.brute_force.crystals import CELL_FIELDS, Structure, is_good_cell, wrap
+from tests.brute_force.crystals import CELL_FIELDS, Structure, is_finite, is_good_cell, read_operation, wrap
 
 BLANKS = " \t\r\n"
 SYNONYMS = {
@@ -31,13 +31,16 @@ def has_warning(text):
     return any(line.startswith("# WARNING") and "could not post-process" in line for line in lines)
 
 
-def cif_tokens(text):
-    """Yield (kind, value), where kind is tag, data, loop or value."""
+def cif_tokens(text, located=False):
+    """Yield (kind, value), where kind is tag, data, loop or value. Located values are pairs of text and line."""
     text, at = "\n" + text.removeprefix("\ufeff") + "\n", 0
 
     def first(start, condition):
         return next((i for i in range(start, len(text) - 1) if condition(i)), len(text) - 1)
 
+    def value(written, is_null=False):
+        return "value", (written, text.count("\n", 0, at)) if located else None if is_null else written
+
     while at < len(text):
         char = text[at]
         if char in BLANKS:
@@ -48,13 +51,13 @@ def cif_tokens(text):
             continue
         if char == ";" and text[at - 1] in "\r\n":
             end = first(at, lambda i: text[i] in "\r\n" and text[i + 1] == ";")
-            yield "value", text[at + 1 : end].strip("\r\n")
+            yield value(text[at + 1 : end].strip("\r\n"))
             at = first(end + 1, lambda i: text[i] in BLANKS)
             continue
         if char in "'\"":
             end = first(at + 1, lambda i: text[i] in "\r\n" or text[i] == char and text[i + 1] in BLANKS)
             if text[end] == char:
-                yield "value", text[at + 1 : end]
+                yield value(text[at + 1 : end])
                 at = end + 1
                 continue
         end = first(at, lambda i: text[i] in BLANKS)
@@ -66,12 +69,12 @@ def cif_tokens(text):
         elif word.lower() == "loop_":
             yield "loop", None
         else:
-            yield "value", None if word in ("?", ".") else word
+            yield value(word, word in ("?", "."))
 
 
-def cif_fields(text):
-    """The columns of the structure archive, as a dictionary."""
-    tokens = list(cif_tokens(text))[::-1]
+def cif_content(text, located=False):
+    """The block's name, its items by tag, and a function that gives the rows of the loop with a tag."""
+    tokens = list(cif_tokens(text, located))[::-1]
     items, loops, block_name = {}, [], None
 
     def take_all(kind):
@@ -95,6 +98,13 @@ def cif_fields(text):
     def rows_of(tag):
         return next((rows for tags, rows in reversed(loops) if tag in tags), [])
 
+    return block_name, items, rows_of
+
+
+def cif_fields(text):
+    """The columns of the structure archive, as a dictionary."""
+    block_name, items, rows_of = cif_content(text)
+
     def formula(tag):
         return items.get(tag) and re.sub("[ \t\r\n]+", " ", items[tag]).strip(" ")
 
@@ -126,6 +136,26 @@ def cif_fields(text):
     }
 
 
+def cif_faults(text):
+    """Yield reason, row number, field, and the token with its line if there is one."""
+    fields, (_, items, rows_of) = cif_fields(text), cif_content(text, located=True)
+    bad = [name for name, value in fields["cell"].items() if not 0 < (value or 0) < (180 if name[1:] else math.inf)]
+    for name in bad:
+        yield "bad_cell", 0, name, items.get(f"_cell_{'angle' if name[1:] else 'length'}_{name}")
+    if not bad and not is_good_cell(fields["cell"]):
+        yield "bad_cell", 0, "angles", None
+    if not fields["sites"]:
+        yield "no_sites", 0, "", None
+    for row_no, (site, row) in enumerate(zip(fields["sites"], rows_of("_atom_site_fract_x")), 1):
+        checks = [("element", "type_symbol", site["element"])]
+        checks += [(axis, f"fract_{axis}", is_finite(site[axis])) for axis in "xyz"]
+        checks += [("occupancy", "occupancy", site["occupancy"] is None or 0 < site["occupancy"] <= 1)]
+        yield from (("bad_site", row_no, name, row.get(f"_atom_site_{tag}")) for name, tag, ok in checks if not ok)
+    for row_no, (operation, row) in enumerate(zip(fields["symops"], rows_of("_symmetry_equiv_pos_as_xyz")), 1):
+        if not read_operation(operation):
+            yield "bad_operation", row_no, "", row["_symmetry_equiv_pos_as_xyz"]
+
+
 def read_cif(file):
     """A file's row, extended by the structure in its text."""
     text = file["text"] or ""

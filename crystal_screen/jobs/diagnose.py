@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions.paths import with_slashes
+from crystal_screen.jobs.predict import FAILURES_CSV
 from crystal_screen.operators.diagnosis import DIAGNOSIS_COLUMNS, POSTPROCESS_FAILED, compact_report, diagnose
 from crystal_screen.operators.error_history import compare_runs, reprocess_queue
 from crystal_screen.operators.error_report import markdown_report, report_entries
-from crystal_screen.schemas import DIAGNOSIS, FAILURES, column_types
-from crystal_screen.sources.commits import OutputFolder, replacing
-from crystal_screen.sources.csv_files import parse_csv_records, read_csv, write_csv, write_csv_file
-from crystal_screen.sources.file_tree import as_file_table, list_files, read_files
+from crystal_screen.schemas import DIAGNOSIS, ERROR_LOG, FAILURES, column_types
+from crystal_screen.sources.cif import CIF_NAMES
+from crystal_screen.sources.cif_faults import locate_faults
+from crystal_screen.sources.commits import published, replacing
+from crystal_screen.sources.csv_files import parse_csv_records, read_csv_by_header, write_csv, write_csv_file
+from crystal_screen.sources.file_tree import as_file_table, list_files, read_files, tree_root
 from crystal_screen.storage import materialize, run_together, write_single_file, write_table
 
 DETAILED_CSV = "diagnosis_detailed"
 COMPACT_CSV = "diagnosis_compact.csv"
 REPORT = "error_report.md"
 REPROCESS_CSV = "reprocess"
+QUARANTINE_CSV = "quarantine"
+FAULTS_CSV = "faults"
 COMPARISON_CSV = "comparison.csv"
 
 
@@ -28,19 +33,26 @@ def diagnose_failures(
 ) -> DataFrame:
     """Classify the failures in a table or in CSV by their files, and return the diagnosis.
 
+    The CSV may be given as a scoring job's output folder. Its header must name ``path`` and ``error``;
+    malformed records go to ``quarantine``.
+
     Of a folder tree, only the files that were logged are opened. With ``follow_up``, the job also
     writes the Markdown report and the list of files whose post-processing has to be run again.
     """
+    malformed = None
     if isinstance(errors, str):
-        errors = read_csv(spark, errors, FAILURES, strict=False)
+        log = published(spark, errors, FAILURES_CSV)
+        errors, malformed = read_csv_by_header(spark, log, ERROR_LOG, required=["path", "error"])
     if isinstance(files, str):
-        paths = errors.selectExpr(f"{with_slashes('path')} AS path").distinct()
-        files = read_files(list_files(spark, files).join(paths, "path", "left_semi"), files)
+        root, paths = tree_root(spark, files), errors.selectExpr(f"{with_slashes('path')} AS path").distinct()
+        files = read_files(list_files(spark, root).join(paths, "path", "left_semi"), root)
     diagnosis = diagnose(errors.drop("traceback"), files)
     logged = [name for name in diagnosis.columns if name not in DIAGNOSIS_COLUMNS]
     stored = materialize(diagnosis.select(*DIAGNOSIS_COLUMNS, *logged))
     with replacing(spark, output_dir) as folder:
         write_diagnosis(stored, folder)
+        if malformed is not None:
+            write_csv(malformed, f"{folder}/{QUARANTINE_CSV}")
         if follow_up:
             write_report(stored, folder)
             spoiled = stored.where(stored.category == POSTPROCESS_FAILED)
@@ -67,12 +79,23 @@ def write_report(stored_diagnosis: DataFrame, folder: str) -> DataFrame:
     return entries
 
 
+def read_diagnosis(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The detailed diagnosis in the output folder of a diagnosis or screening job."""
+    rows, _ = read_csv_by_header(spark, published(spark, job_dir, DETAILED_CSV), DIAGNOSIS, DIAGNOSIS_COLUMNS)
+    return rows
+
+
+def list_faults(spark: SparkSession, files: DataFrame | str, output_dir: str) -> DataFrame:
+    """Write which values of each unreadable CIF file are missing or wrong and where, and return that."""
+    faults = materialize(locate_faults(as_file_table(spark, files, CIF_NAMES)))
+    with replacing(spark, output_dir) as folder:
+        write_csv(faults, f"{folder}/{FAULTS_CSV}")
+    return faults
+
+
 def compare_diagnoses(spark: SparkSession, before_dir: str, after_dir: str, output_dir: str) -> DataFrame:
     """Compare the failures per category in the output folders of two diagnosis or screening jobs."""
-    before, after = (
-        read_csv(spark, f"{OutputFolder(spark, job_dir).current()}/{DETAILED_CSV}", DIAGNOSIS, strict=False)
-        for job_dir in (before_dir, after_dir)
-    )
+    before, after = (read_diagnosis(spark, job_dir) for job_dir in (before_dir, after_dir))
     comparison = materialize(compare_runs(before, after))
     with replacing(spark, output_dir) as folder:
         write_csv_file(comparison, f"{folder}/{COMPARISON_CSV}", "category")
@@ -90,6 +113,8 @@ def import_failure_logs(spark: SparkSession, csv_files: DataFrame | str, output_
 
     Returns the rows of both, with their ``file_name`` and a ``malformed`` flag.
     """
+    if isinstance(csv_files, str):
+        csv_files = published(spark, csv_files, FAILURES_CSV)
     files = as_file_table(spark, csv_files, "*.csv").selectExpr("path AS file_name", "text")
     records = materialize(parse_csv_records(files, FAILURES))
     good = records.where("NOT malformed").select("file_name", *column_types(FAILURES))

@@ -1,11 +1,14 @@
 """Standard CSV (RFC 4180), in which Windows paths and multi-line tracebacks stay intact."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.text import TEXT_WITHOUT_BOM
 from crystal_screen.schemas import column_types
-from crystal_screen.storage import write_single_file
+from crystal_screen.storage import materialize, write_single_file
 
 # Spark's own defaults escape with a backslash, trim values and keep only milliseconds.
 _DIALECT = {
@@ -33,14 +36,29 @@ def write_csv_file(summary: DataFrame, path: str, *order: str) -> None:
     write_single_file(summary.sparkSession, path, lambda folder: write_csv(one_part, folder))
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, strict: bool = True) -> DataFrame:
-    """Read CSV files of any size, with columns by position. Empty text comes back as null.
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV files as :func:`write_csv` writes them for this schema. Empty text comes back as null."""
+    return spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)
+
+
+def read_csv_by_header(
+    spark: SparkSession, path: str, known: str, required: Collection[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The well-formed rows of CSV files with one header, and the ``record`` text of the others.
 
-    When ``strict``, the files must be as :func:`write_csv` writes them for this schema. Otherwise
-    they may have further columns and either line ending.
+    Columns are bound by name, with their type in the schema ``known`` or else as text. A header that
+    lacks a ``required`` column, or differs between the files, is an error.
     """
-    options = _DIALECT | ({"mode": "FAILFAST", "enforceSchema": False} if strict else {"lineSep": None})
-    return spark.read.csv(path, schema, multiLine=True, **options)
+    options = _DIALECT | {"lineSep": None, "multiLine": True}
+    names = [name.removeprefix("\N{BYTE ORDER MARK}") for name in spark.read.csv(path, **options).columns]
+    if absent := [name for name in required if name not in names]:
+        raise ValueError(f"The header of {path} lacks the columns {', '.join(absent)}.")
+    types = column_types(known)
+    schema = StructType([StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in names])
+    checks = {"enforceSchema": False, "columnNameOfCorruptRecord": "_record"}
+    # Spark notices a malformed record only if it reads all columns.
+    records = materialize(spark.read.csv(path, schema.add("_record", "string"), **options, **checks))
+    return records.where("_record IS NULL").drop("_record"), records.selectExpr("_record AS record").dropna()
 
 
 def parse_csv_records(files: DataFrame, schema: str) -> DataFrame:

@@ -5,17 +5,20 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions import sql
-from crystal_screen.operators.changes import IS_PUT, VERSION, newest_changes
+from crystal_screen.functions.text import UNREADABLE
+from crystal_screen.operators.changes import IS_CHANGE, IS_PUT, VERSION
 from crystal_screen.operators.elements import Elements
+from crystal_screen.operators.prefilter import possibly_in
 from crystal_screen.operators.scoring import Model, outcomes
+from crystal_screen.operators.skew import join_summary
 from crystal_screen.schemas import OUTCOMES
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.commits import KeyedTable, OutputFolder
-from crystal_screen.sources.file_tree import list_files, read_files
+from crystal_screen.sources.file_tree import list_files, read_files, tree_root
+from crystal_screen.storage import materialized, scratch_tables
 
+MIN_PORTIONS = 8
 FILES_PER_COMMIT = 20_000_000
-# Each portion scans the input table again, so there are never many.
-MAX_COMMITS_PER_ATTEMPT = 16
 
 
 class ResumableScoring:
@@ -27,24 +30,39 @@ class ResumableScoring:
         self._model = model
 
     def finished(self) -> DataFrame:
-        """The stored outcomes, each with the ``attempt`` that stored it. Failures are final too."""
+        """The stored outcomes, each with the ``attempt`` that stored it.
+
+        Failures are final too, except that a file which could not be opened is left for the next attempt.
+        """
         return self.store.read("outcomes", f"attempt int, {OUTCOMES}")
 
     def run(self, files: DataFrame | str, attempt: int, files_per_commit: int = FILES_PER_COMMIT) -> int:
-        """Score the files that have no stored outcome, in portions. Returns how many there were."""
-        is_tree = isinstance(files, str)
-        listing = list_files(self.store.spark, files, CIF_NAMES) if is_tree else files
-        remaining = listing.join(self.finished(), "path", "left_anti")
-        n_remaining = remaining.count()
-        n_portions = min(math.ceil(n_remaining / files_per_commit), MAX_COMMITS_PER_ATTEMPT)
-        for portion_no in range(n_portions):
-            portion = remaining.where(f"pmod(xxhash64(path), {n_portions}) = {portion_no}")
-            with self.store.write(replace=False) as folder:
-                self.write_portion(read_files(portion, files) if is_tree else portion, attempt, folder)
+        """Score the files that have no stored outcome, and return how many there were.
+
+        The remaining work is found once, by path, and set aside in portions that each read only their
+        own files. A stop loses one portion: about an eighth of the work, or ``files_per_commit`` if less.
+        """
+        root = tree_root(self.store.spark, files) if isinstance(files, str) else None
+        work = list_files(self.store.spark, root, CIF_NAMES) if root else files
+        with scratch_tables() as store:
+            remaining = store(work.select("path").join(self.finished(), "path", "left_anti"))
+            if not (n_remaining := remaining.count()):
+                return 0
+            if root:
+                work = remaining
+            elif self.store.visible():
+                work = join_summary(possibly_in(work, remaining, "path"), remaining, ["path"], "left_semi")
+            n_portions = max(math.ceil(n_remaining / files_per_commit), MIN_PORTIONS)
+            divided = store(sql.add(work, portion=f"pmod(xxhash64(path), {n_portions})"), "portion")
+            for (number,) in sorted(divided.select("portion").distinct().collect()):
+                portion = divided.where(divided.portion == number)
+                with self.store.write(replace=False) as folder:
+                    self.write_portion(read_files(portion, root) if root else portion, attempt, folder)
         return n_remaining
 
     def write_portion(self, files: DataFrame, attempt: int, folder: str) -> None:
-        scored = outcomes(parse_cif(files), self._elements, self._model)
+        opened = parse_cif(files).where(f"reason IS DISTINCT FROM '{UNREADABLE}'")
+        scored = outcomes(opened, self._elements, self._model)
         sql.add(scored, attempt=str(attempt)).write.parquet(f"{folder}/outcomes")
 
 
@@ -64,19 +82,28 @@ class PredictionTable:
         return self._table.read().where(IS_PUT).drop("op").withColumnRenamed("event_ts", "version_ts")
 
     def load(self, files: DataFrame) -> None:
-        """Merge a listing of files. Each is a put at ``modified_at`` that loses ties with events."""
-        self._apply(sql.add(files, op="'put'", event_ts="modified_at", event_id="bigint(NULL)"))
+        """Merge a listing of distinct files. Each is a put at ``modified_at`` that loses ties with events."""
+        puts = sql.add(files, op="'put'", event_ts="modified_at", event_id="bigint(NULL)")
+        if self._table.output.visible():
+            self.merge(puts)
+        else:
+            self._table.upsert(self._scored(puts))
 
     def merge(self, events: DataFrame) -> None:
-        """Merge puts and deletes, in any order and any number of times."""
-        self._apply(newest_changes(events))
-
-    def _apply(self, changes: DataFrame) -> None:
-        """Score and store only the changes that are newer than what the table holds."""
-        stored = self._table.read(keys_of=changes.select("path"))
-        versions = stored.selectExpr("path", f"{VERSION} AS stored")
-        newer = changes.join(versions, "path", "left").where(f"stored IS NULL OR {VERSION} > stored")
-        structures = parse_cif(sql.add(newer, text=f"if({IS_PUT}, text, NULL)"))
-        self._table.upsert(
-            outcomes(structures, self._elements, self._model, "op", "event_ts", "event_id")
-        )
+        """Merge puts and deletes, in any order and any number of times.
+
+        The changes that are newer than all others and than the table are picked by their keys alone.
+        Only their texts are then fetched and scored.
+        """
+        changes = sql.add(events.where(IS_CHANGE), version=VERSION)
+        newest = sql.aggregate(changes, ["path"], version="max(version)")
+        stored = self._table.read(keys_of=newest.select("path")).selectExpr("path", f"{VERSION} AS stored")
+        newer = newest.join(stored, "path", "left").where("stored IS NULL OR version > stored")
+        with materialized(newer.drop("stored")) as winners:
+            likely = possibly_in(changes, winners, "path, version")
+            winning = join_summary(likely, winners, ["path", "version"], "left_semi")
+            self._table.upsert(self._scored(winning).dropDuplicates(["path"]))
+
+    def _scored(self, changes: DataFrame) -> DataFrame:
+        structures = parse_cif(sql.add(changes, text=f"if({IS_PUT}, text, NULL)"))
+        return outcomes(structures, self._elements, self._model, "op", "event_ts", "event_id")

@@ -10,6 +10,7 @@ from crystal_screen.operators.ordering import top_per_group
 from crystal_screen.operators.skew import salted_join
 from crystal_screen.schemas import DIAGNOSIS, column_types
 from crystal_screen.sources.cif import HAS_WARNING
+from crystal_screen.storage import materialize
 
 # The failure categories in order of precedence, and the hint that reports show for each.
 HINTS = {
@@ -37,20 +38,19 @@ def diagnose(errors: DataFrame, files: DataFrame) -> DataFrame:
     return classify(attach_evidence(errors, files))
 
 
+def with_logged_source(errors: DataFrame) -> DataFrame:
+    """Normalise logged paths and errors, and add ``source``."""
+    path = f"nullif({with_slashes('path')}, '')"
+    return sql.add(errors, path=path, source=f"coalesce({source_of(path)}, 'unknown')", error="nullif(error, '')")
+
+
 def attach_evidence(errors: DataFrame, files: DataFrame) -> DataFrame:
-    """Normalise logged paths, and add ``source`` and the file's ``size_bytes`` and ``has_warning``.
+    """Add ``source``, and the ``size_bytes`` and ``has_warning`` of the logged file.
 
     Texts are reduced to one flag before the join, so none is shuffled.
     """
-    path = f"nullif({with_slashes('path')}, '')"
-    logged = sql.add(
-        errors,
-        path=path,
-        source=f"coalesce({source_of(path)}, 'unknown')",
-        error="nullif(error, '')",
-    )
     facts = files.selectExpr("path", "size_bytes", f"{HAS_WARNING} AS has_warning")
-    return salted_join(logged, facts, ["path"])
+    return salted_join(with_logged_source(errors), facts, ["path"])
 
 
 def classify(evidence: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def review_sample(diagnosis: DataFrame, size: int = 20) -> DataFrame:
     ``weight`` is the number of files that each sampled one stands for.
     """
     stratum = ["source", "category"]
-    files = diagnosis.where("path IS NOT NULL").select(*stratum, "path").distinct()
+    files = materialize(diagnosis.where("path IS NOT NULL").select(*stratum, "path").distinct())
     sizes = files.groupBy(*stratum).agg(F.count("*").alias("n_files"))
     sample = top_per_group(files, stratum, [F.sha2("path", 256)], size).join(sizes, stratum)
     weight = f"n_files / least(n_files, {size}) AS weight"

@@ -7,12 +7,11 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.paths import SOURCE, file_name_of, with_slashes
 from crystal_screen.functions.text import IS_EMPTY
 from crystal_screen.operators.changes import IS_CHANGE, newest_changes
-from crystal_screen.operators.skew import salted_join
+from crystal_screen.operators.ordering import with_previous
+from crystal_screen.operators.prefilter import possibly_in
+from crystal_screen.operators.skew import join_summary, salted_join
 from crystal_screen.sources.cif import HAS_WARNING, parse_cif
-from crystal_screen.storage import collect_bounded, local_table, materialize
-
-# Batches follow a schedule and do not grow with the data. This is ten years of hourly ones.
-MAX_BATCHES = 100_000
+from crystal_screen.storage import materialize
 
 _CALL_LINE = r'(?s)\A *File "(.*?)", line [0-9]+, in (.*)\z'
 _STATES = ("new", "persisting", "returned", "resolved")
@@ -28,11 +27,11 @@ def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def compare_batches(diagnosis: DataFrame, batches: DataFrame) -> DataFrame:
     """Each batch's error rows per category, beside those of the batch before."""
-    pairs = _schedule(batches).where("previous_batch_id IS NOT NULL")
+    pairs = _with_previous_batch(batches).where("previous_batch_id IS NOT NULL")
     sides = pairs.selectExpr("*", "explode(array(previous_batch_id, batch_id)) AS logged_in")
     counts = diagnosis.groupBy(F.col("batch_id").alias("logged_in"), "category").count()
     compared = sql.aggregate(
-        counts.join(F.broadcast(sides), "logged_in"),
+        counts.join(sides, "logged_in"),
         ["batch_id", "category", "previous_batch_id"],
         n_before="sum(if(logged_in = previous_batch_id, count, 0))",
         n_after="sum(if(logged_in = batch_id, count, 0))",
@@ -44,9 +43,9 @@ def failure_transitions(errors: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch, how many failing files are new, persisting or back again, and how many resolved."""
     schedule = _schedule(batches)
     failing = _with_file_path(errors).select("path", "batch_id").distinct()
-    of_file = "OVER (PARTITION BY path ORDER BY batch_no)"
+    of_file = "OVER (PARTITION BY path ORDER BY started_at, batch_id)"
     history = sql.add(
-        failing.join(F.broadcast(schedule), "batch_id"),
+        join_summary(failing, schedule, ["batch_id"], "inner"),
         last_failed=f"lag(batch_id) {of_file}",
         next_failed=f"lead(batch_id) {of_file}",
     )
@@ -85,17 +84,21 @@ def traceback_signatures(errors: DataFrame) -> DataFrame:
 
 
 def retry_candidates(errors: DataFrame, files: DataFrame) -> DataFrame:
-    """Files with logged failures that hold a valid structure now. Only logged files are parsed."""
+    """Files with logged failures that hold a valid structure now.
+
+    Files that may be logged are parsed where they are read, and only their verdicts are shuffled.
+    """
+    logged = _with_file_path(errors)
     history = sql.aggregate(
-        _with_file_path(errors),
+        logged,
         ["path"],
         n_errors="count(*)",
         n_batches="count(DISTINCT batch_id)",
         last_logged_at="max(logged_at)",
         last_error="min_by(error, struct(-unix_micros(logged_at), error IS NULL, error))",
     )
-    logged = history.join(files.where(f"NOT {IS_EMPTY}").select("path", "text"), "path")
-    return parse_cif(logged).where("reason IS NULL").select(*history.columns, "has_warning")
+    likely = possibly_in(files.where(f"NOT {IS_EMPTY}").select("path", "text"), logged, "path")
+    return history.join(parse_cif(likely).where("reason IS NULL").select("path", "has_warning"), "path")
 
 
 def reprocess_queue(errors: DataFrame, files: DataFrame) -> DataFrame:
@@ -114,15 +117,14 @@ def reprocess_queue(errors: DataFrame, files: DataFrame) -> DataFrame:
 def reprocess_results(queue: DataFrame, events: DataFrame) -> DataFrame:
     """What became of each queued file: ``waiting``, ``deleted``, ``fixed`` or ``still_failing``."""
     queued = materialize(queue.select("path", "modified_at"))
-    relevant = salted_join(events.where(IS_CHANGE), queued, ["path"], "inner")
-    changes = relevant.where("event_ts >= modified_at")
-    attempts = sql.aggregate(
-        changes.where("op = 'put'"), ["path"], n_attempts="count(DISTINCT event_id)"
-    )
     status = """CASE WHEN op = 'delete' THEN 'deleted'
                      WHEN reason IS NULL AND NOT has_warning THEN 'fixed'
                      ELSE 'still_failing' END AS status"""
-    latest = parse_cif(newest_changes(changes)).selectExpr("path", status, "event_ts")
+    likely = parse_cif(possibly_in(events.where(IS_CHANGE), queued, "path"))
+    judged = materialize(likely.selectExpr("path", "op", "event_id", "event_ts", status))
+    changes = salted_join(judged, queued, ["path"], "inner").where("event_ts >= modified_at")
+    attempts = sql.aggregate(changes.where("op = 'put'"), ["path"], n_attempts="count(DISTINCT event_id)")
+    latest = newest_changes(changes).select("path", "status", "event_ts")
     return (
         queued.join(latest, "path", "left")
         .join(attempts, "path", "left")
@@ -135,13 +137,13 @@ def _with_file_path(errors: DataFrame) -> DataFrame:
     return sql.add(errors.where("path IS NOT NULL"), path=with_slashes("path"))
 
 
+def _with_previous_batch(batches: DataFrame) -> DataFrame:
+    order = ["started_at", "batch_id"]
+    return with_previous(batches.select(order), [], order, "batch_id", "previous_batch_id")
+
+
 def _schedule(batches: DataFrame) -> DataFrame:
-    """Each batch with its position and its neighbours, in the order in which they started."""
-    in_order = batches.orderBy("started_at", "batch_id")
-    ids = [row.batch_id for row in collect_bounded(in_order, MAX_BATCHES, "batches")]
-    rows = [
-        {"batch_id": own, "batch_no": number, "previous_batch_id": before, "next_batch_id": after}
-        for number, (before, own, after) in enumerate(zip([None, *ids], ids, [*ids[1:], None]))
-    ]
-    schema = "batch_id bigint, batch_no int, previous_batch_id bigint, next_batch_id bigint"
-    return local_table(batches.sparkSession, rows, schema)
+    """Each batch with both its neighbours, in the order in which they started."""
+    chained = _with_previous_batch(batches)
+    following = chained.selectExpr("previous_batch_id AS batch_id", "batch_id AS next_batch_id")
+    return materialize(chained.join(following, "batch_id", "left"))

@@ -38,9 +38,7 @@ def errors_by_source(diagnosis: DataFrame) -> DataFrame:
 
 def top_messages(diagnosis: DataFrame, k: int = TOP_MESSAGES) -> DataFrame:
     """The most frequent original errors of each category."""
-    counts = diagnosis.where("error IS NOT NULL").groupBy("category", "error").count()
-    top = top_per_group(counts, ["category"], [F.desc("count"), "error"], k)
-    return top.selectExpr("category", "rank", "error", "count AS n")
+    return _top_messages(_tally(diagnosis, "category", "error"), k)
 
 
 def example_files(diagnosis: DataFrame, k: int = EXAMPLE_FILES) -> DataFrame:
@@ -58,15 +56,17 @@ def top_categories(diagnosis: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
 
 
 def report_entries(diagnosis: DataFrame, n_detailed: int = TOP_CATEGORIES) -> DataFrame:
-    """All figures of the report, one row each. Reads ``diagnosis`` once per section."""
-    counts = _ranked_counts(diagnosis, "category", "source")
-    largest = counts.where(f"section = 'category' AND rank <= {n_detailed}").selectExpr("item AS category")
-    total = sql.add(error_total(diagnosis), section="'total'", rank="1")
-    messages = sql.add(top_messages(diagnosis), section="'message'", item="error")
+    """All figures of the report, one row each. Reads ``diagnosis`` for one tally and for the examples."""
+    tally = _tally(diagnosis, "source", "category", "error")
+    counts = _ranked_counts(tally, "category", "source")
+    largest = counts.where(f"section = 'category' AND rank <= {n_detailed}").selectExpr("item AS detailed")
+    total = tally.selectExpr("coalesce(sum(n), 0) AS n", "'total' AS section", "1 AS rank")
+    messages = sql.add(_top_messages(tally, TOP_MESSAGES), section="'message'", item="error")
     examples = sql.add(example_files(diagnosis), section="'example'", item="path")
 
     union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    details = union(messages, examples).join(largest, "category", "left_semi")
+    # Spark computes the tally once as long as no filter, not even one for nulls, is pushed below it.
+    details = union(messages, examples).join(largest, F.expr("category <=> detailed"), "left_semi")
     entries = reduce(union, [total, counts, details]).fillna({"category": ""})
     return entries.select("section", "category", "rank", "item", "n", "share")
 
@@ -88,10 +88,20 @@ def markdown_report(entries: DataFrame, n_detailed: int = TOP_CATEGORIES) -> Dat
     )
 
 
-def _ranked_counts(diagnosis: DataFrame, *columns: str) -> DataFrame:
+def _tally(diagnosis: DataFrame, *columns: str) -> DataFrame:
+    return sql.aggregate(diagnosis, columns, n="count(*)")
+
+
+def _top_messages(tally: DataFrame, k: int) -> DataFrame:
+    counts = sql.aggregate(tally, ["category", "error"], n="sum(n)")
+    top = top_per_group(counts, ["category"], [F.isnull("error"), F.desc("n"), "error"], k)
+    return top.where("error IS NOT NULL").select("category", "rank", "error", "n")
+
+
+def _ranked_counts(tally: DataFrame, *columns: str) -> DataFrame:
     """For each column (``section``) and each of its values (``item``): ``rank``, ``n`` and ``share``."""
-    values = diagnosis.unpivot([], list(columns), "section", "item")
-    return sql.aggregate(values, ["section", "item"], n="count(*)").selectExpr(
+    values = tally.unpivot(["n"], list(columns), "section", "item")
+    return sql.aggregate(values, ["section", "item"], n="sum(n)").selectExpr(
         "section",
         "row_number() OVER (PARTITION BY section ORDER BY n DESC, item) AS rank",
         "item",
@@ -101,7 +111,7 @@ def _ranked_counts(diagnosis: DataFrame, *columns: str) -> DataFrame:
 
 
 def _errors_by(diagnosis: DataFrame, column: str) -> DataFrame:
-    return _ranked_counts(diagnosis, column).drop("section").withColumnRenamed("item", column)
+    return _ranked_counts(_tally(diagnosis, column), column).drop("section").withColumnRenamed("item", column)
 
 
 def _passages(n_detailed: int) -> dict[str, list[str]]:

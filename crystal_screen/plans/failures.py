@@ -33,6 +33,11 @@ def diagnose_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("batch_id", *diagnosis.DIAGNOSIS_COLUMNS)
 
 
+def locate_parse_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write which values of each unreadable CIF file are missing or wrong, and on which line."""
+    return diagnose_job.list_faults(spark, Inputs(spark, data_dir).cif_files(), new_folder(spark, "faults"))
+
+
 def render_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Markdown error report, and return one row for each of its entries."""
     with replacing(spark, new_folder(spark, "report")) as folder:
@@ -66,7 +71,8 @@ def errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged failures per source, with rank and share of all failures."""
-    return error_report.errors_by_source(_diagnosis(spark, data_dir))
+    errors = read_table(spark, data_dir, "prediction_errors")
+    return error_report.errors_by_source(diagnosis.with_logged_source(errors))
 
 
 def top_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,14 @@ import re
 
 import pytest
 
+from crystal_screen.jobs.incremental import PredictionTable, ResumableScoring
+from crystal_screen.operators.diagnosis import diagnose
+from crystal_screen.operators.error_report import report_entries
 from crystal_screen.operators.scoring import outcomes, route_outcomes
 from crystal_screen.plans import failures, generation, screening, structures
 from crystal_screen.sources.cif import parse_cif
+from crystal_screen.sources.commits import KeyedTable
+from crystal_screen.storage import materialize
 
 
 def plan_of(df):
@@ -17,11 +22,28 @@ def columns_read(df):
     return [set(re.findall(r"(\w+)#", names)) for names in re.findall(r"FileScan \w+ \[(.*?)\]", plan_of(df))]
 
 
+def columns_shuffled(df):
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        own = set(node.schema().fieldNames()) if "Exchange" in node.nodeName() else set()
+        return own.union(*(below(node.children().apply(i)) for i in range(node.children().size())))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_scoring_needs_no_shuffle_and_runs_each_costly_step_once(inputs):
     scored = outcomes(parse_cif(inputs.table("cif_files")), inputs.elements, inputs.model())
     for plan in map(plan_of, route_outcomes(scored)):
         assert "Exchange" not in plan and "from_json" not in plan
-        for step in ("ArrowEvalPython", "bad_operation", "named_struct(atoms", "named_struct(z_mean"):
+        for step in ("ArrowEvalPython", "THEN bad_operation", "named_struct(atoms", "named_struct(z_mean"):
             assert plan.count(step) == 1
 
 
@@ -31,6 +53,7 @@ def test_scoring_needs_no_shuffle_and_runs_each_costly_step_once(inputs):
         (structures.lattice_geometry, {"structure_id", "cell"}),
         (structures.structure_features, {"structure_id", "cell", "symops", "sites"}),
         (structures.parse_declared_formulas, {"structure_id", "declared"}),
+        (failures.errors_by_source, {"path"}),
         (screening.top_candidates, {"path", "text"}),
         (generation.requested_formula_fidelity, {"path", "text"}),
     ],
@@ -46,3 +69,30 @@ def test_diagnosis_reads_no_tracebacks(run):
 @pytest.mark.parametrize("query", [screening.top_candidates, failures.sample_failures_for_review])
 def test_rankings_are_cut_before_the_shuffle(run, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(run(query)))
+
+
+@pytest.mark.parametrize("query", [failures.retry_candidates, failures.reprocess_results, failures.top_messages])
+def test_no_file_text_is_shuffled(run, no_automatic_broadcasts, query):
+    shuffled = columns_shuffled(run(query))
+    assert "path" in shuffled and "text" not in shuffled
+
+
+def test_a_merge_shuffles_no_text(spark, inputs, no_automatic_broadcasts, monkeypatch, tmp_path):
+    shuffled = set()
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: shuffled.update(columns_shuffled(rows)))
+    PredictionTable(spark, str(tmp_path), inputs.elements, inputs.model()).merge(inputs.table("file_events"))
+    assert "path" in shuffled and "text" not in shuffled
+
+
+def test_each_portion_of_a_resumable_job_reads_only_its_own_files(spark, inputs, tmp_path):
+    job, plans = ResumableScoring(spark, str(tmp_path), inputs.elements, inputs.model()), []
+    job.write_portion = lambda files, *_: plans.append(plan_of(files))
+    job.run(inputs.table("cif_files"), attempt=1, files_per_commit=inputs.table("cif_files").count() // 20)
+    assert len(plans) > 16
+    assert all(re.search(r"PartitionFilters: \[[^\]]*portion#\w+ = ", plan) and "Join" not in plan for plan in plans)
+
+
+def test_the_report_reads_the_diagnosis_only_twice(inputs):
+    entries = report_entries(materialize(diagnose(inputs.table("prediction_errors"), inputs.table("cif_files"))))
+    entries.collect()
+    assert plan_of(entries).partition("Initial Plan")[0].count("FileScan") == 2

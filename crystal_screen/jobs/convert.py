@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.formulas import first_appearance_formula, numbered_labels, run_length_formula
+from crystal_screen.functions.lattice import is_good_cell
 from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.elements import Elements, standard_order
 from crystal_screen.operators.symmetry import with_atoms
-from crystal_screen.schemas import AXES
+from crystal_screen.schemas import AXES, CELL_FIELDS
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.cif_writer import p1_cif_text
 from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.csv_files import write_csv
-from crystal_screen.sources.file_tree import as_file_table, read_files, write_files
+from crystal_screen.sources.file_tree import CIF_FOLDER, as_file_table, read_files, write_files
 from crystal_screen.sources.xyz import IS_FRAME, XYZ_NAMES, split_frames
 
-CIF_FOLDER = "cif"
 SKIPPED_CSV = "skipped"
 
+_WRITTEN_FIELDS = ("element", "label", *AXES, "occupancy")
+
 
 def convert_xyz(spark: SparkSession, files: DataFrame | str, output_dir: str) -> DataFrame:
     """Write each accepted frame as ``<XYZ path>/cif_split/cand_<frame + 1>.cif``.
@@ -49,9 +51,10 @@ def clean_cif(
 ) -> DataFrame:
     """Rewrite each readable file at its relative path, with all its atoms in the standard order.
 
-    Returns the written files with their text.
+    Numbers are rounded to eight decimals. Returns the written files with their text.
     """
-    structures = _with_contents(parse_cif(as_file_table(spark, files, CIF_NAMES)))
+    expanded = with_atoms(parse_cif(as_file_table(spark, files, CIF_NAMES)), _WRITTEN_FIELDS)
+    structures = with_composition(_rounded(expanded))
     ordered = f"transform({standard_order('atoms', elements)}, position -> atoms[position])"
     cleaned = structures.selectExpr(
         "path", "reason", "path AS cif_path", f"{p1_cif_text(atoms=ordered)} AS text"
@@ -65,15 +68,36 @@ def with_p1_text(structures: DataFrame) -> DataFrame:
 
 
 def export_structures(structures: DataFrame, output_dir: str) -> DataFrame:
-    """Write each valid structure as ``<structure_id>.cif``. Returns the files with their text."""
-    exported = with_p1_text(structures).selectExpr(
-        "structure_id", "reason", "structure_id || '.cif' AS cif_path", "text"
-    )
+    """Write each valid structure as ``<millions>/<thousands>/<structure_id>.cif``.
+
+    That keeps every folder quick to list. Returns the files with their text.
+    """
+    path = "format_string('%d/%03d/%d.cif', structure_id DIV 1000000, structure_id DIV 1000 % 1000, structure_id)"
+    exported = with_p1_text(structures).selectExpr("structure_id", "reason", f"{path} AS cif_path", "text")
     return _publish(exported, output_dir, "structure_id")
 
 
 def _with_contents(structures: DataFrame) -> DataFrame:
-    return with_composition(with_atoms(structures, ("element", "label", *AXES, "occupancy")))
+    return with_composition(with_atoms(structures, _WRITTEN_FIELDS))
+
+
+def _rounded(structures: DataFrame) -> DataFrame:
+    """The cell and atoms as they will be written, so that volume and formula follow from those values.
+
+    A cell or occupancy that rounding would make invalid stays in full.
+    """
+    cell = sql.struct(**{field: f"round(cell.{field}, 8)" for field in CELL_FIELDS})
+    atom = sql.struct(
+        element="atom.element",
+        label="atom.label",
+        **{axis: f"if(rint(atom.{axis} * 1e8) = 1e8, 0D, atom.{axis})" for axis in AXES},
+        occupancy="if(atom.occupancy = 1D OR atom.occupancy < 5e-9, atom.occupancy, round(atom.occupancy, 8))",
+    )
+    return sql.compute(
+        structures,
+        cell=sql.let("short", cell, f"if({is_good_cell('short')}, short, cell)"),
+        atoms=f"transform(atoms, atom -> {atom})",
+    )
 
 
 def _publish(files: DataFrame, output_dir: str, *identity: str) -> DataFrame:

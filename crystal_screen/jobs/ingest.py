@@ -6,7 +6,9 @@ from crystal_screen.functions.paths import SOURCE
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.file_tree import as_file_table, scan_files
-from crystal_screen.storage import materialize, run_together, write_table
+from crystal_screen.storage import write_table, write_tables
+
+INVENTORY_TABLE = "files"
 
 _STRUCTURE = (
     "frame",
@@ -27,30 +29,25 @@ def take_inventory(spark: SparkSession, root: str, pattern: str, output_dir: str
     Later jobs read that table far faster than they could open the files one by one.
     """
     with replacing(spark, output_dir) as folder:
-        return write_table(scan_files(spark, root, pattern), f"{folder}/files")
+        return write_table(scan_files(spark, root, pattern), f"{folder}/{INVENTORY_TABLE}")
 
 
 def admit_for_inference(spark: SparkSession, files: DataFrame | str, output_dir: str) -> DataFrame:
-    """Store valid CIF files in ``structures``, by source, and the others in ``quarantine``.
+    """Store valid CIF files in ``structures`` and the others in ``quarantine``, both by source.
 
     Returns one row per file, read back from the two tables.
     """
     parsed = parse_cif(as_file_table(spark, files, CIF_NAMES))
     kept_text = "if(reason IS NULL, NULL, text) AS text"
-    stored = materialize(parsed.selectExpr("path", *_STRUCTURE, "reason", kept_text, SOURCE))
-    valid = stored.where("reason IS NULL").drop("reason", "text")
-    invalid = stored.where("reason IS NOT NULL").select("path", "reason", "has_warning", "text")
+    verdict = "if(reason IS NULL, 'structures', 'quarantine') AS verdict"
+    judged = parsed.selectExpr("path", *_STRUCTURE, "reason", kept_text, SOURCE, verdict)
     with replacing(spark, output_dir) as folder:
-        admitted, rejected = run_together(
-            spark,
-            lambda: write_table(valid, f"{folder}/structures", "source"),
-            lambda: write_table(invalid, f"{folder}/quarantine"),
-        )
-    return admitted.unionByName(rejected, allowMissingColumns=True).selectExpr(
+        admitted, rejected = write_tables(judged, folder, "verdict", ["structures", "quarantine"], "source")
+    return admitted.unionByName(rejected).selectExpr(
         "path",
         SOURCE,
         "reason IS NULL AS admitted",
         "reason",
-        "array_size(sites) AS n_sites",
+        "if(reason IS NULL, size(sites), NULL) AS n_sites",
         "has_warning",
     )

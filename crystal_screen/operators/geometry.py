@@ -32,14 +32,16 @@ def with_lattice(structures: DataFrame) -> DataFrame:
     )
 
 
+def cartesian_position(site: str) -> tuple[str, str, str]:
+    """Where a site lies, in Å, given the columns of :func:`with_lattice`."""
+    x, y, z = (f"{site}.{axis}" for axis in "xyz")
+    return f"({x} * a_x + {y} * b_x)", f"({y} * b_y)", f"({x} * a_z + {y} * b_z + {z} * c_z)"
+
+
 def cartesian_sites(structures: DataFrame) -> DataFrame:
     """One row per listed ``site``, with its ``site_no`` and ``cart_x``, ``cart_y``, ``cart_z`` in Å."""
-    return sql.add(
-        with_lattice(structures).selectExpr("*", "posexplode(sites) AS (site_no, site)"),
-        cart_x="site.x * a_x + site.y * b_x",
-        cart_y="site.y * b_y",
-        cart_z="site.x * a_z + site.y * b_z + site.z * c_z",
-    )
+    sites = with_lattice(structures).selectExpr("*", "posexplode(sites) AS (site_no, site)")
+    return sql.add(sites, **dict(zip(("cart_x", "cart_y", "cart_z"), cartesian_position("site"))))
 
 
 def with_reduced_lengths(structures: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from crystal_screen.functions import sql
 from crystal_screen.functions.lattice import wrapped_gap
 from crystal_screen.operators.ordering import top_per_group
-from crystal_screen.operators.skew import grid_blocks, salted_join
+from crystal_screen.operators.skew import grid_blocks, join_in_tiles, salted_join
 from crystal_screen.schemas import AXES, CELL_FIELDS
 from crystal_screen.sources.cif import parse_cif
 from crystal_screen.sources.xyz import split_frames
 from crystal_screen.storage import materialize
 
 TOLERANCE = 1e-4
+CHUNK_SIZE = 2000
 
 # Names of single-frame files. "cand" counts frames from 1, the others from 0.
 _FRAME_FILE = r"(?:\A|/)(cand|gen|generated_crystals)_([0-9]+)\.cif\z"
@@ -19,18 +20,18 @@ _PLACE = ["run_id", "frame"]
 _CONTENT = [*_PLACE, "digest"]
 
 
-def reconcile_frames(xyz_files: DataFrame, cif_files: DataFrame) -> DataFrame:
+def reconcile_frames(xyz_files: DataFrame, cif_files: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Each accepted frame's ``status``: ``match``, ``differs`` or ``missing``, and the ``cif_path``.
 
     A frame's siblings are the CIF files of its run that are named after its number. One run can
     hold many of both, so copies are compared only once, and only where their geometry is close.
+    Crowds of near copies are compared in tiles of ``chunk_size`` by ``chunk_size``.
     """
     frames = materialize(_valid_with_digest(split_frames(xyz_files)))
     siblings = _named_after_a_frame(cif_files)
 
-    pairs = _one_per_content(frames, "xyz").join(
-        _one_per_content(_valid_with_digest(parse_cif(siblings)), "cif").drop("digest"), [*_PLACE, "block"]
-    )
+    offered = _one_per_content(_valid_with_digest(parse_cif(siblings)), "cif").select("block", "cif")
+    pairs = join_in_tiles(_one_per_content(frames, "xyz"), offered, "block", chunk_size)
     first_matches = sql.aggregate(pairs.where(_same_structure()), _CONTENT, first_match="min(cif.path)")
     first_siblings = sql.aggregate(siblings, _PLACE, first_sibling="min(path)")
     verdicts = frames.select(_CONTENT).distinct().join(first_siblings, _PLACE)
@@ -61,17 +62,17 @@ def _one_per_content(structures: DataFrame, name: str) -> DataFrame:
     values = [f"cell.{field}" for field in CELL_FIELDS] + [
         f"{sql.total('sites', 'site', wrapped_gap(f'site.{axis}', '0D'))} / size(sites)" for axis in AXES
     ]
-    blocks = grid_blocks("sites.element", sql.array(values), [TOLERANCE] * len(values), width=20)
-    return top_per_group(structures, _CONTENT, ["path"], 1).selectExpr(
-        *_CONTENT, f"struct(path, cell, sites) AS {name}", f"explode({blocks}) AS block"
-    )
+    blocks = grid_blocks("run_id, frame, sites.element", sql.array(values), [TOLERANCE] * len(values), width=20)
+    compared = f"struct(path, run_id, frame, cell, sites) AS {name}"
+    firsts = top_per_group(structures, _CONTENT, ["path"], 1)
+    return materialize(firsts.selectExpr(*_CONTENT, compared, f"explode({blocks}) AS block"))
 
 
 def _same_structure() -> str:
     same_place = sql.all_of(f"{wrapped_gap(f'p.{axis}', f'q.{axis}')} <= {TOLERANCE}" for axis in AXES)
     return sql.all_of(
         [
-            "xyz.sites.element = cif.sites.element",
+            *(f"xyz.{field} = cif.{field}" for field in (*_PLACE, "sites.element")),
             *(f"abs(xyz.cell.{field} - cif.cell.{field}) <= {TOLERANCE}" for field in CELL_FIELDS),
             f"array_min(zip_with(xyz.sites, cif.sites, (p, q) -> {same_place}))",
         ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions.lattice import volume
 from crystal_screen.functions.paths import with_slashes
-from crystal_screen.jobs import convert, ingest
+from crystal_screen.jobs import convert, ingest, pack
 from crystal_screen.operators.composition import with_composition
 from crystal_screen.operators.provenance import with_provenance
 from crystal_screen.operators.reconciliation import reconcile_frames
@@ -90,6 +90,15 @@ def convert_xyz_to_cif(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pack_cifs_to_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack each folder's CIF files into extended-XYZ files, and describe each frame as it reads back."""
+    written = pack.pack_cif(spark, Inputs(spark, data_dir).cif_files(), new_folder(spark, "packed"))
+    frames = split_frames(written.selectExpr("struct(*) AS written", "text"))
+    return with_composition(frames).selectExpr(
+        "written.*", "n_atoms", "formula_sum AS formula", f"{volume('cell')} AS volume"
+    )
+
+
 def clean_cif_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every readable CIF file in one clean form, and describe each as it reads back."""
     inputs = Inputs(spark, data_dir)

@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 
 from crystal_screen.plans import files
-from tests.brute_force.crystals import gap
+from tests.brute_force.crystals import gap, is_good_cell, shape_factor
 from tests.brute_force.formats import read_cif
 from tests.brute_force.tables import grouped, matching
 from tests.support import assert_rows, records
@@ -110,11 +110,33 @@ def test_convert_xyz_to_cif(run, data):
 def test_clean_cif_folder(run, data):
     def described(s):
         ordered = sorted(s.atoms, key=lambda atom: data.standard_order(atom.element))
-        return (s.path, len(ordered), " ".join(atom.label for atom in ordered), s.volume)
+        cell = {name: round(value, 8) for name, value in s.cell.items()}
+        volume = cell["a"] * cell["b"] * cell["c"] * shape_factor(cell) ** 0.5 if is_good_cell(cell) else s.volume
+        return (s.path, len(ordered), " ".join(atom.label for atom in ordered), round(volume, 8))
 
     assert_rows(run(files.clean_cif_folder), [described(s) for s in data.cif_files if s.valid])
 
 
+def test_pack_cifs_to_xyz(run, data):
+    def can_be_packed(s):
+        return s.valid and all(a.occupancy == 1 and a.element.isascii() and a.element.isalpha() for a in s.atoms)
+
+    rows = sorted(records(run(files.pack_cifs_to_xyz)))
+    sources = {s.path: s for s in data.cif_files if can_be_packed(s)}
+    expected = [(s.path, len(s.atoms), s.formula_sum, s.volume) for s in sources.values()]
+    assert_rows([(row.path, *row[4:]) for row in rows], expected)
+    for frames in grouped(rows, lambda row: row.xyz_path).values():
+        assert [row.frame for row in frames] == list(range(len(frames)))
+        assert len({row.path.rpartition("/")[0] for row in frames}) == 1
+    for frames in grouped(rows, lambda row: row.path.rpartition("/")[0]).values():
+        assert len({row.xyz_path for row in frames}) == -(-len(frames) // 1000)
+    for row in rows:
+        source, lines = sources[row.path], [line.split() for line in row.text.splitlines()[2:]]
+        assert [line[0] for line in lines] == [atom.element for atom in source.atoms]
+        written = [float(value) for line in lines for value in line[1:]]
+        assert written == pytest.approx((source.positions @ source.lattice).ravel(), abs=1e-8)
+
+
 def test_export_p1_cif_reads_back_as_the_same_atoms(run, data):
     exported = records(run(files.export_p1_cif))
     assert_rows(

@@ -18,6 +18,7 @@ FOREST_SETTINGS = {
     "minInstancesPerNode": 3,
     "seed": 1,
 }
+_MIN_TASKS = 8
 _EXAMPLES_PER_TASK = 500_000
 
 
@@ -25,14 +26,14 @@ def fit_forest(training: DataFrame, target: str, prior: float) -> PipelineModel:
     """A pipeline from the named feature columns to a ``prediction`` of ``target``.
 
     With a target of 0 or 1 the prediction is a probability. Without any training rows it is always
-    ``prior``. The same rows give the same forest, however they are laid out.
+    ``prior``. The same rows give the same forest, however they are laid out and on any cluster.
     """
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     if not (n_examples := training.count()):
         statement = f"SELECT *, {sql.double(prior)} AS prediction FROM __THIS__"
         return PipelineModel([assembler, SQLTransformer(statement=statement)])
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, n_examples // _EXAMPLES_PER_TASK)
+    # MLlib draws its samples per partition, so their number must follow from the rows alone.
+    tasks = max(_MIN_TASKS, n_examples // _EXAMPLES_PER_TASK)
     ordered = training.repartition(tasks, "structure_id").sortWithinPartitions("structure_id")
     forest = RandomForestRegressor(labelCol=target, **FOREST_SETTINGS)
     return Pipeline(stages=[assembler, forest]).fit(ordered)

@@ -1,5 +1,7 @@
 """Open a stored model of any supported kind."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from crystal_screen.models.forests import SavedPipeline
@@ -14,14 +16,18 @@ from crystal_screen.storage import Location
 TRAINED_MODEL = "model"
 
 
-def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model:
+def load_model(
+    spark: SparkSession, path: str, name: str | None = None, features: Sequence[str] | None = None
+) -> Model:
     """Load a pickle or ONNX file, an MLlib pipeline, or a Parquet table of weights or tree nodes.
 
     The output folder of a training job stands for the model last trained there. ``name`` picks one
-    of several linear models in a table.
+    of several linear models in a table. ``features`` are the inputs of a pickle or ONNX file, in order.
     """
     if path.lower().endswith((".pkl", ".pickle", ".onnx")):
-        return SuppliedModel.from_file(spark, path)
+        return SuppliedModel.from_file(spark, path, features)
+    if features:
+        raise ValueError(f"The model in {path} names its own features.")
     if trained := OutputFolder(spark, path).visible():
         path = f"{trained[-1]}/{TRAINED_MODEL}"
     if "stages" in Location(spark, path).names():

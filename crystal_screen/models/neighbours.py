@@ -1,8 +1,9 @@
-"""Exact nearest labelled neighbours in standardised feature space, without comparing all pairs.
+"""Nearest labelled neighbours in standardised feature space, without comparing all pairs.
 
-Feature space is divided into the regions around some centres. A structure first searches its own
-region, which bounds how far away its neighbours can be, and then only those other regions that
-reach within that bound. Only the centres are broadcast.
+Feature space is divided into regions of like size around some centres. A structure first searches
+its own region, which bounds how far away its neighbours can be, and then the few nearest of the other
+regions that reach within that bound. So its cost does not grow with the number of examples. Only the
+centres are broadcast.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from crystal_screen.storage import materialize
 
 REGION_SIZE = 2000
 MAX_REGIONS = 16_384
+PROBES = 8
 
 _SAMPLES_PER_REGION = 16
 _MAX_MATRIX_ENTRIES = 2**19
@@ -32,8 +34,13 @@ _SLACK = 1e-7
 _NEIGHBOUR = "structure_id bigint, neighbour_id bigint, distance double, label double"
 
 
-def nearest_labelled(complete: DataFrame, k: int = 5, region_size: int = REGION_SIZE) -> DataFrame:
-    """For each row without a ``label``, the ``k`` nearest rows that have one, with their ``rank``."""
+def nearest_labelled(
+    complete: DataFrame, k: int = 5, region_size: int = REGION_SIZE, probes: int | None = PROBES
+) -> DataFrame:
+    """For each row without a ``label``, ``k`` near rows that have one, with their ``rank``.
+
+    They are the nearest in its ``probes`` nearest regions; with None, the nearest of all.
+    """
     rows = materialize(complete)
     if not (moments := measure(rows.where("label IS NOT NULL"), FEATURES)):
         return _nearest(rows.sparkSession.createDataFrame([], _NEIGHBOUR), k)
@@ -54,7 +61,7 @@ def nearest_labelled(complete: DataFrame, k: int = 5, region_size: int = REGION_
     at_home = materialize(_nearest(at_home, k))
     bounds = at_home.where(F.col("rank") == k).selectExpr("structure_id", "distance AS bound")
     bounded = queries.join(bounds, "structure_id", "left").fillna({"bound": float("inf")})
-    visits = bounded.withColumn("region", F.explode(_other_regions_within_bound(centres)))
+    visits = bounded.withColumn("region", F.explode(_other_regions_within_bound(centres, probes)))
     return _nearest(at_home.drop("rank").union(_search(visits, examples, k, chunk_size)), k)
 
 
@@ -63,7 +70,7 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
 
 
 def _choose_centres(examples: DataFrame, count: int) -> np.ndarray:
-    """A few k-means steps on a bounded sample. Centres affect only the speed, never the result."""
+    """A few k-means steps on a bounded sample."""
     sample = examples.select("point").distinct().orderBy(F.xxhash64("point"))
     points = _matrix(sample.limit(count * _SAMPLES_PER_REGION).toArrow()["point"].combine_chunks())
     centres = points[:count]
@@ -80,7 +87,7 @@ def _home_region(centres: Broadcast) -> Column:
     return F.arrow_udf(home_region, "bigint")("point")
 
 
-def _other_regions_within_bound(centres: Broadcast) -> Column:
+def _other_regions_within_bound(centres: Broadcast, probes: int | None) -> Column:
     """Another region lies wholly beyond the plane halfway between its centre and the home centre."""
 
     def other_regions(points: pa.Array, homes: pa.Array, bounds: pa.Array) -> pa.Array:
@@ -91,6 +98,10 @@ def _other_regions_within_bound(centres: Broadcast) -> Column:
             lead = squares - squares[rows, home[part], None]
             reached = lead <= 2 * np.sqrt(np.abs(apart) + _SLACK) * bound[part, None] + _SLACK
             reached[rows, home[part]] = False
+            if probes and probes < len(centres.value):
+                # A row that has not found k neighbours yet must look everywhere.
+                is_near = squares <= np.partition(squares, probes - 1)[:, probes - 1, None]
+                reached &= is_near | np.isinf(bound[part, None])
             regions.append(reached.nonzero()[1])
             counts.append(reached.sum(axis=1))
         return to_lists(pa.array(np.concatenate(regions)), np.concatenate(counts))

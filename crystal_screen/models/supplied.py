@@ -4,6 +4,7 @@ import pickle
 import posixpath
 import traceback
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,19 +27,32 @@ class SuppliedModel:
     """Scores with whatever ``load`` returns, which is called once in each task.
 
     That is a function, or an object with a ``predict`` method, from a pandas DataFrame of features
-    to one number per row. It is given the columns in ``features``, else those in its own
-    ``feature_names_in_``, else all; rows that lack one of them are not passed. If it raises, the
-    batch is halved until the rows at fault are found, and only those fail. A model that cannot be
-    loaded fails the job.
+    to one number per row. It is given the columns in ``features``; rows that lack one of them are
+    not passed. If it raises, the batch is halved until the rows at fault are found, and only those
+    fail. A model that cannot be loaded fails the job.
     """
 
     load: Callable[[], object]
-    features: Sequence[str] | None = None
+    features: Sequence[str]
+
+    @classmethod
+    def checked(cls, load: Callable[[], object], features: Sequence[str] | None = None) -> "SuppliedModel":
+        """Load the model once, and refuse unknown features or a wrong number of them before any work.
+
+        Without ``features``, the model takes those in its own ``feature_names_in_``, else all.
+        """
+        model = load()
+        names = tuple(features or getattr(model, "feature_names_in_", FEATURES))
+        if unknown := [name for name in names if name not in FEATURES]:
+            raise ValueError(f"Unknown features: {', '.join(unknown)}. Choose from {', '.join(FEATURES)}.")
+        if (width := _input_width(model, names)) != len(names):
+            raise ValueError(f"The model takes {width} features, but would get {len(names)}. Name them in order.")
+        return cls(load, names)
 
     @classmethod
     def of(cls, predictor: object, features: Sequence[str] | None = None) -> "SuppliedModel":
         """A small predictor, sent along with the tasks. Keep a large one in a file."""
-        return cls(lambda: predictor, features)
+        return cls.checked(lambda: predictor, features)
 
     @classmethod
     def from_file(
@@ -49,15 +63,14 @@ class SuppliedModel:
         Unpickling runs code from the file, so use only files that you trust.
         """
         folder, name = posixpath.split(Location(spark, path).uri)
-        decode = _onnx_predictor if name.lower().endswith(".onnx") else pickle.loads
-        return cls(lambda: decode(Folder(folder).read(name)), features)
+        decode = _OnnxPredictor if name.lower().endswith(".onnx") else pickle.loads
+        return cls.checked(lambda: decode(Folder(folder).read(name)), features)
 
     def predict(self, features: DataFrame) -> DataFrame:
         def answers(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             model = self.load()
-            names = list(self.features or getattr(model, "feature_names_in_", FEATURES))
             for featurized, vectors in batches:
-                rows = pd.DataFrame(to_rows(vectors, len(FEATURES)), columns=FEATURES)[names]
+                rows = pd.DataFrame(to_rows(vectors, len(FEATURES)), columns=FEATURES)[list(self.features)]
                 usable = rows[featurized.to_numpy(zero_copy_only=False)].dropna()
                 yield _answer(getattr(model, "predict", model), usable, len(rows))
 
@@ -65,6 +78,20 @@ class SuppliedModel:
         return sql.unpack(features, answer)
 
 
+def _input_width(model: object, names: Sequence[str]) -> int:
+    """The number of inputs that a model declares, or else the one on which a trial row succeeds.
+
+    A model that rejects the trial row at every width may only dislike its values, so it is believed.
+    """
+    if (declared := getattr(model, "n_features_in_", None)) is not None:
+        return declared
+    for columns in (names, *(FEATURES[:width] for width in range(1, len(FEATURES) + 1))):
+        with suppress(Exception):
+            getattr(model, "predict", model)(pd.DataFrame(np.ones((1, len(columns))), columns=columns))
+            return len(columns)
+    return len(names)
+
+
 def _answer(predict: Callable, usable: pd.DataFrame, n_rows: int) -> pa.Array:
     predictions = np.full(n_rows, np.nan)
     errors, tracebacks = [None] * n_rows, [None] * n_rows
@@ -89,13 +116,18 @@ def _answer(predict: Callable, usable: pd.DataFrame, n_rows: int) -> pa.Array:
     )
 
 
-def _onnx_predictor(content: bytes) -> Callable[[pd.DataFrame], np.ndarray]:
+class _OnnxPredictor:
     """A graph with one matrix as its input. Needs the optional ``onnxruntime`` package."""
-    import onnxruntime
-
-    options = onnxruntime.SessionOptions()
-    options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
-    (matrix,) = session.get_inputs()
-    dtype = np.float64 if matrix.type == "tensor(double)" else np.float32
-    return lambda rows: session.run(None, {matrix.name: rows.to_numpy(dtype)})[0]
+
+    def __init__(self, content: bytes):
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        self._session = onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+        (self._matrix,) = self._session.get_inputs()
+        self.n_features_in_ = next((width for width in self._matrix.shape[-1:] if isinstance(width, int)), None)
+
+    def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        dtype = np.float64 if self._matrix.type == "tensor(double)" else np.float32
+        return self._session.run(None, {self._matrix.name: rows.to_numpy(dtype)})[0]

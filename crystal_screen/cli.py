@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crystal_screen.jobs import convert, diagnose, incremental, ingest, predict, screen, train
+from crystal_screen.jobs import convert, diagnose, incremental, ingest, pack, predict, screen, train
 from crystal_screen.models.loading import load_model
 from crystal_screen.operators.elements import Elements
 from crystal_screen.operators.scoring import Model
@@ -23,7 +23,7 @@ from crystal_screen.plans import (
 )
 from crystal_screen.plans.inputs import Inputs
 from crystal_screen.session import build_session
-from crystal_screen.sources.commits import replacing
+from crystal_screen.sources.commits import published, replacing
 from crystal_screen.sources.periodic_table import periodic_table
 from crystal_screen.streaming import monitoring, scoring
 from crystal_screen.streaming.feed import read_feed
@@ -74,6 +74,10 @@ class Commands:
         """Score and diagnose in one job."""
         screen.screen(self.spark, self._files(), *self._scoring(), self.output).show(100, False)
 
+    def faults(self) -> None:
+        """List the missing and wrong values of unreadable CIF files, with their lines."""
+        diagnose.list_faults(self.spark, self._files(), self.output)
+
     def compare(self) -> None:
         """Compare the failures per category of two diagnosed runs, given their output folders."""
         runs = self.options.before, self.options.after
@@ -82,12 +86,12 @@ class Commands:
     def resume(self) -> None:
         """Score the CIF files that have no outcome in the output folder yet."""
         job = incremental.ResumableScoring(self.spark, self.output, *self._scoring())
-        print(f"Scored {job.run(self._files(), self.options.attempt)} files.")
+        print(f"Scored {job.run(self._files(), self.options.attempt, self.options.files_per_commit)} files.")
 
     def merge(self) -> None:
         """Bring the outcomes in the output folder up to date with a table of files or of changes."""
         table = incremental.PredictionTable(self.spark, self.output, *self._scoring())
-        rows = self.spark.read.parquet(self.options.table)
+        rows = self._table(self.options.table)
         (table.merge if "op" in rows.columns else table.load)(rows)
 
     def inventory(self) -> None:
@@ -106,6 +110,10 @@ class Commands:
         """Split extended-XYZ files into one P 1 CIF file per frame."""
         convert.convert_xyz(self.spark, self._files(), self.output)
 
+    def pack(self) -> None:
+        """Pack each folder's CIF files into a few multi-frame extended-XYZ files."""
+        pack.pack_cif(self.spark, self._files(), self.output)
+
     def clean(self) -> None:
         """Rewrite CIF files with all atoms listed in the standard order."""
         convert.clean_cif(self.spark, self._files(), self._elements(), self.output)
@@ -134,7 +142,10 @@ class Commands:
             result.write.parquet(f"{folder}/result")
 
     def _files(self) -> DataFrame | str:
-        return self.options.dir or self.spark.read.parquet(self.options.files_table)
+        return self.options.dir or self._table(self.options.files_table)
+
+    def _table(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(published(self.spark, path, ingest.INVENTORY_TABLE))
 
     def _inputs(self) -> Inputs:
         return Inputs(self.spark, self.options.data_dir)
@@ -144,18 +155,20 @@ class Commands:
         return Elements(self.spark.read.parquet(path) if path else periodic_table(self.spark))
 
     def _scoring(self) -> tuple[Elements, Model]:
-        model = load_model(self.spark, self.options.model_file, self.options.model_name)
+        model = load_model(self.spark, self.options.model_file, self.options.model_name, self.options.features)
         return self._elements(), model
 
 
 def build_parser() -> argparse.ArgumentParser:
     source, elements, model, tables = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     either = source.add_mutually_exclusive_group(required=True)
-    either.add_argument("--dir", "--cif-dir", help="root of a folder tree")
-    either.add_argument("--files-table", help="Parquet table with path, size_bytes and text")
+    either.add_argument("--dir", "--cif-dir", help="root of a folder tree, or the output folder of a job")
+    either.add_argument("--files-table", help="Parquet table of path, size_bytes and text, or an inventory")
     elements.add_argument("--elements", help="Parquet table of element properties; else built in")
     model.add_argument("--model-file", required=True, help="pickle, ONNX, MLlib or Parquet model")
     model.add_argument("--model-name", help="which of several linear models in a table")
+    features = {"type": lambda names: names.split(","), "help": "a model file's inputs, in order, with commas"}
+    model.add_argument("--features", **features)
     tables.add_argument("--data-dir", required=True, help="folder of Parquet tables")
 
     parser = argparse.ArgumentParser(prog="crystal-screen", description=__doc__)
@@ -170,10 +183,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     for action in (Commands.predict, Commands.predict_xyz, Commands.screen):
         command(action, source, elements, model)
-    command(Commands.diagnose, source).add_argument("--errors-csv", required=True)
-    command(Commands.resume, source, elements, model).add_argument("--attempt", type=int, default=1)
+    command(Commands.diagnose, source).add_argument(
+        "--errors-csv", required=True, help="failures as CSV, or the output folder of a scoring job"
+    )
+    resume = command(Commands.resume, source, elements, model)
+    resume.add_argument("--attempt", type=int, default=1)
+    resume.add_argument("--files-per-commit", type=int, default=incremental.FILES_PER_COMMIT)
     command(Commands.merge, elements, model).add_argument("table")
-    for action in (Commands.admit, Commands.import_logs, Commands.convert):
+    for action in (Commands.admit, Commands.faults, Commands.import_logs, Commands.convert, Commands.pack):
         command(action, source)
     command(Commands.clean, source, elements)
     command(Commands.export, tables)
@@ -195,6 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running at an interval, such as "1 minute"')
     stream.add_argument("--model-file", help=f"needed for {' and '.join(SCORING_STREAMS)}")
     stream.add_argument("--model-name")
+    stream.add_argument("--features", **features)
     return parser
 
 

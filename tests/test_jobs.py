@@ -5,17 +5,23 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from crystal_screen.cli import main
 from crystal_screen.jobs.convert import clean_cif, export_structures
+from crystal_screen.jobs.diagnose import diagnose_failures
 from crystal_screen.jobs.incremental import PredictionTable, ResumableScoring
-from crystal_screen.jobs.predict import predict_cif
+from crystal_screen.jobs.pack import pack_cif
+from crystal_screen.jobs.predict import predict_cif, write_failures
 from crystal_screen.models.linear import LinearModel
-from crystal_screen.operators.diagnosis import POSTPROCESS_FAILED
+from crystal_screen.operators.diagnosis import DIAGNOSIS_COLUMNS, POSTPROCESS_FAILED, diagnose
+from crystal_screen.operators.error_history import traceback_signatures
+from crystal_screen.operators.scoring import outcomes
 from crystal_screen.operators.validation import with_reason
+from crystal_screen.sources.cif import parse_cif
 from crystal_screen.sources.commits import OutputFolder
+from crystal_screen.sources.file_tree import read_files
 from tests.brute_force.formats import cif_fields
 from tests.builders import WARNING, at, cif_text, event, file, structure, xyz_frame
 from tests.support import assert_rows, read_csv_rows, records, table, write_tree
@@ -83,7 +89,8 @@ def test_predict_and_then_diagnose(command, tree, stored_model):
     assert debug == compact
     assert {(row["stage"], row["detail"]) for row in compact} == {
         ("scan", "empty_file"),
-        ("parse", "bad_cell"),
+        ("parse", "bad_cell: c, alpha, beta, gamma"),
+        ("parse", "bad_cell: a, b, c, alpha, beta, gamma"),
         ("featurize", "Qq"),
         ("predict", "en_mean en_min en_max en_dev"),
     }
@@ -113,6 +120,81 @@ def test_diagnose_reads_a_failure_file_written_on_windows(command, tree, tmp_pat
     assert (row["path"], row["category"], row["detail"]) == ("lm/cut.cif", "no_structures_parsed", "")
 
 
+def test_exported_logs_are_diagnosed_like_their_table(spark, inputs, tmp_path):
+    log, files = inputs.table("prediction_errors"), inputs.table("cif_files")
+    write_failures(log, str(tmp_path))
+    expected = records(diagnose(log, files).select("batch_id", *DIAGNOSIS_COLUMNS))
+    for name in ("failures", "failures_debug"):
+        diagnosis = diagnose_failures(spark, str(tmp_path / name), files, str(tmp_path / "out"))
+        assert_rows(diagnosis.select("batch_id", *DIAGNOSIS_COLUMNS), expected)
+
+
+def test_diagnose_refuses_an_unknown_header_and_quarantines_malformed_records(command, tree, tmp_path):
+    log = "error,note,frame,path\nno structures,x,0,lm/cut.cif\njunk line\ne,x,one,p\ne,x,0,p,extra\n"
+    write_tree(tmp_path, {"log.csv": log, "other.csv": "file,message\na,b\n"})
+    diagnosed = command("diagnose", "--errors-csv", tmp_path / "log.csv", "--dir", tree)
+    assert [row["category"] for row in read_csv_rows(diagnosed / "diagnosis_detailed")] == ["no_structures_parsed"]
+    quarantined = [row["record"] for row in read_csv_rows(diagnosed / "quarantine")]
+    assert quarantined == ["e,x,0,p,extra", "e,x,one,p", "junk line"]
+    with pytest.raises(ValueError, match="lacks the columns path, error"):
+        command("diagnose", "--errors-csv", tmp_path / "other.csv", "--dir", tree)
+
+
+def test_failures_name_the_value_at_fault_and_group_by_signature(spark, inputs):
+    texts = ["", cif_text([("Fe", 0, 0, 0), ("O", 0, "0..5", 0)]), cif_text(symops=["x,y,z", "x,y"])]
+    files = table(spark, "cif_files", [file(f"{number}.cif", text) for number, text in enumerate(texts)])
+    failures = outcomes(parse_cif(files), inputs.elements, inputs.model(), "modified_at")
+    assert_rows(failures.select("detail"), [("empty_file",), ("bad_site: row 2 y",), ("bad_operation: row 2",)])
+    signatures = traceback_signatures(failures.withColumnRenamed("modified_at", "logged_at"))
+    assert_rows(
+        signatures.select("exception", "function_name"),
+        [("empty_file", "scan"), ("bad_site", "parse"), ("bad_operation", "parse")],
+    )
+
+
+def test_a_file_that_could_not_be_opened_is_not_empty_and_not_final(spark, inputs, tmp_path):
+    listing = spark.createDataFrame([("empty.cif",), ("gone.cif",)], "path string")
+    files = read_files(listing, write_tree(tmp_path / "cif", {"empty.cif": ""}))
+    failures = outcomes(parse_cif(files), inputs.elements, inputs.model()).select("path", "stage", "detail")
+    assert_rows(failures, [("empty.cif", "scan", "empty_file"), ("gone.cif", "scan", "unreadable_file")])
+    job = ResumableScoring(spark, str(tmp_path), inputs.elements, inputs.model())
+    job.run(files, attempt=1)
+    assert_rows(job.finished().select("path"), [("empty.cif",)])
+
+
+def test_a_model_file_gets_the_named_features_and_its_output_folder_is_diagnosed(command, tree, tmp_path):
+    (tmp_path / "four.pkl").write_bytes(cloudpickle.dumps(lambda rows: rows.to_numpy() @ [1000, 100, 1, 0]))
+    predict = partial(command, "predict", "--dir", tree, "--model-file", tmp_path / "four.pkl")
+    for features, complaint in (([], "takes 4 features"), (["--features", "n_atoms,typo"], "Unknown features: typo")):
+        with pytest.raises(ValueError, match=complaint):
+            predict(*features)
+    scored = predict("--features", "n_atoms,n_elements,z_max,en_min")
+    assert [row["prediction"] for row in read_csv_rows(scored / "predictions")] == ["3264.0", "2226.0"]
+    inventory = command("inventory", tree).parent
+    diagnosed = command("diagnose", "--errors-csv", scored.parent, "--files-table", inventory)
+    assert {row["path"]: row["category"] for row in read_csv_rows(diagnosed / "diagnosis_detailed")} == CATEGORIES
+
+
+def test_faults_are_listed_with_their_lines(command, tmp_path):
+    root = write_tree(tmp_path / "cif", {"a.cif": cif_text([("Fe", 0, 0, 0), ("?", 0, "0..5", 0)])})
+    rows = [list(row.values()) for row in read_csv_rows(command("faults", "--dir", root) / "faults")]
+    assert rows == [["a.cif", "bad_site", "2", "element", "?", "14"], ["a.cif", "bad_site", "2", "y", "0..5", "14"]]
+
+
+def test_packing_divides_a_large_folder_in_order_of_path(spark, tmp_path):
+    paths = [f"run/{number:02}.cif" for number in range(25)]
+    shared = cif_text([("Fe", 0, 0, 0, 0.5)]).replace("fract_z", "fract_z _atom_site_occupancy")
+    others = {"top.cif": cif_text(), "ion.cif": cif_text([("Fe2+", 0, 0, 0)]), "shared.cif": shared, "empty.cif": ""}
+    files = table(spark, "cif_files", [file(*item) for item in (dict.fromkeys(paths, cif_text()) | others).items()])
+    expected = [(path, f"run/frames_{number // 10:06}.extxyz", number % 10) for number, path in enumerate(paths)]
+    expected.append(("top.cif", "frames_000000.extxyz", 0))
+    assert_rows(pack_cif(spark, files, str(tmp_path), frames_per_file=10).drop("text"), expected)
+    output = OutputFolder(spark, str(tmp_path))
+    assert_rows(output.read("index", "path string, xyz_path string, frame int"), expected)
+    skipped = read_csv_rows(Path(output.current(), "skipped"))
+    assert [row["reason"] for row in skipped] == ["empty_file", "bad_element", "partial_occupancy"]
+
+
 def test_a_frame_scores_the_same_as_the_file_converted_from_it(command, stored_model, tmp_path):
     frame = xyz_frame(["Gd 1 2 3", "Co -1 0 0.5"], lattice="0 4 0.5 5 0 0 1 1 6")
     root = write_tree(tmp_path / "xyz", {"run/a.extxyz": frame})
@@ -168,7 +250,7 @@ def test_admitting_twice_leaves_one_copy_divided_by_source(spark, command, tree)
     )
 
 
-def test_converting_again_leaves_no_stale_frames(command, tmp_path):
+def test_converting_again_leaves_no_stale_frames(spark, command, stored_model, tmp_path):
     water = xyz_frame(["H 1 0 0", "O 0 0 0", "H -1 0 0"])
     root = write_tree(tmp_path / "xyz", {"run/a.extxyz": water * 3, "run/b.xyz": water})
     assert len(list(command("convert", "--dir", root).rglob("cand_*.cif"))) == 4
@@ -182,6 +264,13 @@ def test_converting_again_leaves_no_stale_frames(command, tmp_path):
     (rejected,) = read_csv_rows(folder / "skipped")
     assert rejected == {"path": "run/a.extxyz", "frame": "0", "reason": "bad_count"}
 
+    with pytest.raises(InterruptedError), OutputFolder(spark, str(folder.parent)).write(replace=True) as unfinished:
+        write_tree(Path(unfinished), {"cif/half.cif": cif_text()})
+        raise InterruptedError
+    for root, prefix in ((folder.parent, ""), (tmp_path, f"convert/{folder.name}/cif/")):
+        scored = read_csv_rows(command("predict", "--dir", root, *stored_model) / "predictions")
+        assert [row["path"] for row in scored] == [prefix + path.removeprefix("cif/") for path in written]
+
 
 def test_cleaning_the_cleaned_folder_changes_nothing(spark, inputs, command, tree, tmp_path):
     folder = command("clean", "--dir", tree)
@@ -197,6 +286,14 @@ def test_cleaning_the_cleaned_folder_changes_nothing(spark, inputs, command, tre
     assert {path: Path(tree, path).read_text() for path in FILES} == FILES
 
 
+def test_cleaning_rounds_to_eight_decimals_unless_that_spoils_the_cell(spark, inputs, tmp_path):
+    sites = [("Fe", 0.999999997, 0.123456789, 0)]
+    rows = [file(f"{a}.cif", cif_text(sites, (a, 100, 100, 90, 90, 90))) for a in (1e-9, 4.123456789)]
+    thin, usual = sorted(records(clean_cif(spark, table(spark, "cif_files", rows), inputs.elements, str(tmp_path))))
+    assert cif_fields(thin.text)["cell"]["a"] == 1e-9
+    assert all(part in usual.text for part in (" 4.12345679\n", " 41234.56790000\n", " 0.00000000  0.12345679 "))
+
+
 def test_tasks_that_die_half_way_lose_and_double_nothing(spark, inputs, files, tmp_path):
     def die_on_first_attempt(batches):
         yield from batches
@@ -210,13 +307,17 @@ def test_tasks_that_die_half_way_lose_and_double_nothing(spark, inputs, files, t
 
 
 def test_export_writes_one_file_per_valid_structure(spark, tmp_path):
-    archive = with_reason(table(spark, "structures", [structure(1), structure(2, cell=None)]))
+    archive = with_reason(table(spark, "structures", [structure(12_034_567), structure(2, cell=None)]))
     export_structures(archive, str(tmp_path))
     (path,) = tmp_path.rglob("*.cif")
-    assert path.name == "1.cif" and cif_fields(path.read_text())["declared"]["volume"] == 64
+    assert path.match("cif/12/034/12034567.cif") and cif_fields(path.read_text())["declared"]["volume"] == 64
+
 
+def test_a_crashed_job_resumes_without_scoring_a_file_twice(spark, inputs, tmp_path):
+    texts = FILES | {f"more/{number}.cif": cif_text() for number in range(40)}
+    files = table(spark, "cif_files", [file(*item) for item in texts.items()])
+    tree = write_tree(tmp_path / "cif", texts)
 
-def test_a_crashed_job_resumes_without_scoring_a_file_twice(spark, inputs, files, tree, tmp_path):
     class CrashesInSecondPortion:
         portions = 0
 
@@ -229,14 +330,14 @@ def test_a_crashed_job_resumes_without_scoring_a_file_twice(spark, inputs, files
         return ResumableScoring(spark, str(tmp_path / "store"), inputs.elements, model)
 
     with pytest.raises(Exception, match="lost"):
-        job(CrashesInSecondPortion()).run(files, attempt=1, files_per_commit=4)
+        job(CrashesInSecondPortion()).run(files, attempt=1)
     resumed = job(constant(2.0))
     before = records(resumed.finished())
-    assert 0 < len(before) < len(FILES)
+    assert 0 < len(before) < len(texts)
 
-    assert resumed.run(tree, attempt=2) == len(FILES) - len(before)
+    assert resumed.run(tree, attempt=2) == len(texts) - len(before)
     assert resumed.run(files, attempt=3) == 0
-    assert_rows(resumed.finished().select("path"), [(path,) for path in FILES])
+    assert_rows(resumed.finished().select("path"), [(path,) for path in texts])
     assert_rows(resumed.finished().where("attempt = 1"), before)
 
 

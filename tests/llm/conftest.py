@@ -13,7 +13,7 @@ ODD_TEXTS = [
     "ONE",
     "x" * 100_000,
     " ".join(f"long{number % 5000}x{number % 7}" for number in range(120_000)),
-    "İstanbul ÉCOLE \N{KELVIN SIGN} 漢字 仮名 𝒳 😀 a\x00b c\x1cd mail@example.org\u0085x",
+    "İstanbul ÉCOLE \N{KELVIN SIGN} 漢字\u00a0仮名\u2003𝒳 😀 a\x00b c\x1cd mail@example.org\u0085x",
     "it's  <|endoftext|>  we'll   go \n\n 12.5%\t'til  ",
     "same line here\r\nsame line here\r\nsame line here\n\n \nsame line here",
 ]

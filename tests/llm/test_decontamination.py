@@ -18,7 +18,8 @@ def test_query(spark, corpus):
     expected = []
     for doc_id, text in corpus.texts.items():
         n_words, hit, items = brute_force.contamination(text, benchmark)
-        expected.append((doc_id, n_words, len(hit), len(items), sha256(",".join(items).encode()).hexdigest(), bool(hit)))
+        digest = sha256(",".join(items).encode()).hexdigest()
+        expected.append((doc_id, n_words, len(hit), len(items), digest, bool(hit)))
     assert sum(row[-1] for row in expected) > 5
     assert_rows(queries.benchmark_contamination(spark, corpus.folder), expected)
 

@@ -20,7 +20,7 @@ from tests.support import assert_rows
 
 # The address is made up.
 ROWS = [(2, "a b"), (2, "a b"), (2, "c"), (None, "a b"), (None, "x@example.org"), (1, None), (3, "")]
-CLASHING = "key row rank draw rate size score n word fingerprint leader removed lines place rejected_id _salt a.b".split()
+CLASHING = "key row rank draw rate size score n word fingerprint leader removed place rejected_id _salt a.b".split()
 
 
 @pytest.fixture(scope="module")

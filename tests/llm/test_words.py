@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from crystal_screen.llm.words import NOT_PUNCTUATION, Words, portions
 from tests.llm import brute_force
 
-TEXTS = st.lists(st.none() | st.text("aB9 _,\n\t\x00\x7féÉ 😀"))
+TEXTS = st.lists(st.none() | st.text("aB9 _,\n\t\x00\x7féÉ\u00a0😀"))
 
 
 @given(TEXTS)

@@ -21,8 +21,11 @@ MAX_BROADCAST_IDS = 1_000_000
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
-    """Only ``doc_id``, ``text`` and the given SQL expressions, with null texts made empty."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text", *others)
+    """Only ``doc_id``, ``text`` and the given SQL expressions, with null texts made empty.
+
+    Bytes that are not UTF-8 become the replacement character.
+    """
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(make_valid_utf8(text), '') AS text", *others)
 
 
 def map_texts(

@@ -218,4 +218,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def mask(texts: pa.Array) -> pa.Array:
         return pa.array((_masked(text, spans) if spans else text for text, spans in scan(texts)), pa.string())
 
-    return docs.withColumn("text", mask("text"))
+    return docs.withColumn("text", mask(F.make_valid_utf8("text")))

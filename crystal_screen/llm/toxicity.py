@@ -101,7 +101,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1, of every row. Only the text counts, and null is empty."""
-    return texts_of(docs).select("doc_id", _score(docs.sparkSession, model).alias("score"))
+    return docs.select(F.col("doc_id").cast("bigint"), _score(docs.sparkSession, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -116,7 +116,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.scores(texts))
 
-    return toxicity("text")
+    return toxicity(F.make_valid_utf8("text"))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

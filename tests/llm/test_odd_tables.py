@@ -109,6 +109,13 @@ def test_class_model(docs):
     assert_rows(unknown, per_row(*[0] * 7))
 
 
+def test_bytes_that_are_not_utf8_count_as_one_character(spark):
+    # The text is corrupted on purpose.
+    broken = spark.sql("SELECT 1L AS doc_id, string(X'FF') || ' x@example.org' AS text, 'en' AS lang")
+    assert_rows(find_personal_data(broken).selectExpr("inline(spans)"), [("email", 2, 15)])
+    assert_rows(judge_quality(broken, {}).select("n_words", "word_chars"), [(2, 14)])
+
+
 def test_pipeline_stages(spark, corpus, docs):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:3]:

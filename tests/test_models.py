@@ -124,10 +124,10 @@ def test_an_onnx_graph_scores(spark, score, tmp_path):
     assert_rows(answers(score, model), expected)
 
 
-def test_a_model_that_cannot_be_loaded_fails_the_job(spark, data, score, tmp_path):
+def test_a_model_that_cannot_be_loaded_fails_the_job(spark, data, tmp_path):
     (tmp_path / "cut.pkl").write_bytes(pickle.dumps(list(range(99)))[:20])
-    with pytest.raises(Exception, match="UnpicklingError"):
-        answers(score, load_model(spark, str(tmp_path / "cut.pkl"))).collect()
+    with pytest.raises(pickle.UnpicklingError):
+        load_model(spark, str(tmp_path / "cut.pkl"))
     with pytest.raises(ValueError, match="linear_v1, linear_v2"):
         load_model(spark, f"{data.folder}/model_weights.parquet", "linear_v3")
 

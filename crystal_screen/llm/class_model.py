@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
-from crystal_screen.kernels.ragged import lengths_of, offsets_of, to_lists
-from crystal_screen.llm.corpus import COUNTING_BYTES, map_texts, share, sums_by_text, texts_of, word_counts
+from crystal_screen.kernels.ragged import offsets_of, to_lists
+from crystal_screen.llm.corpus import map_texts, share, sums_by_text, texts_of, word_counts
 from crystal_screen.llm.exchange import END, FIRST_WORD, RARE, cluster, exchange_word
 from crystal_screen.llm.words import Words, strings_at, utf8
 from crystal_screen.operators.skew import salted_join
@@ -26,10 +26,11 @@ from crystal_screen.storage import materialize, materialized
 
 PRIOR = 0.5
 _LONGEST_BROADCAST_WORD = 100
-_WORDS_PER_BLOCK = 1024
+_LOOKUP_BYTES = 2**22
 _TOKENS_PER_TALLY = 2**21
+_CELLS_PER_BLOCK = 2**16
 _TASKS_PER_MERGE = 64
-_TALLIES = "block bigint, origin int, cells array<int>, counts array<bigint>"
+_TALLIES = "block bigint, origin int, cells binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -106,11 +107,11 @@ def train_class_model(docs: DataFrame, settings: Clustering = Clustering()) -> C
 
     def number(portion: pa.RecordBatch) -> dict:
         tokens, lengths, _ = _tokens(portion["text"], words.value)
-        return {"tokens": strings_at(tokens, tokens.itemsize * offsets_of(lengths)).view(pa.binary())}
+        return {"tokens": _packed(tokens, lengths)}
 
     n_words, n_core = FIRST_WORD + len(frequent), FIRST_WORD + min(len(frequent), settings.core_words)
     in_core = np.where(np.arange(n_words) < n_core, np.arange(n_words), RARE)
-    with materialized(map_texts(texts, number, "tokens binary", COUNTING_BYTES)) as corpus:
+    with materialized(map_texts(texts, number, "tokens binary", _LOOKUP_BYTES)) as corpus:
         classes = cluster(_count_pairs(corpus, in_core, n_core), settings.n_classes, settings.max_sweeps)[in_core]
         if n_words > n_core:
             classes = _exchange_others(corpus, classes, n_core, settings.n_classes)
@@ -142,7 +143,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         }
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double, rare array<string>"
-    partial = map_texts(texts_of(docs), score_frequent, schema, COUNTING_BYTES)
+    partial = map_texts(texts_of(docs), score_frequent, schema, _LOOKUP_BYTES)
     partial = materialize(sql.add(partial, row_no="monotonically_increasing_id()"))
     seen = salted_join(partial.selectExpr("row_no", "explode(rare) AS word"), model.rare_words, ["word"], "inner")
     extras = sql.aggregate(seen, ["row_no"], n_seen="count(*)", gain=f"sum(log10(1 + n / {PRIOR}D))")
@@ -185,53 +186,71 @@ def _tokens(texts: pa.Array, frequent: pa.StringArray) -> tuple[np.ndarray, np.n
     return np.insert(numbers, words.counts.cumsum(), END), words.counts + 1, strings.filter(places.is_null())
 
 
-def _tally(corpus: DataFrame, cells_of: Callable[[np.ndarray, np.ndarray], np.ndarray], block_size: int) -> DataFrame:
-    """Count the cells that ``cells_of`` makes of all bigrams, as one sparse row per block of cells.
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Runs of numbers as their bytes, which Spark moves far faster than arrays."""
+    return strings_at(values, values.itemsize * offsets_of(lengths)).view(pa.binary())
 
-    Rows are merged for a few tasks each and then once more, so no task receives a whole block's input.
+
+def _unpacked(runs: pa.BinaryArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(utf8(runs)[0], dtype)
+
+
+def _tally(
+    corpus: DataFrame,
+    shape: tuple[int, int],
+    cells_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    summarise: Callable[[int, np.ndarray], object],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count the rows and columns that ``cells_of`` makes of all bigrams; return row numbers and their summaries.
+
+    Rows are dealt out to blocks in turn, so frequent words are spread evenly. A block's sparse counts
+    are merged for a few tasks each and then once more, so no task receives a whole block's input.
     """
+    n_rows, width = shape
+    height = min(max(_CELLS_PER_BLOCK // width, 1), n_rows)
+    n_blocks, block_size = -(-n_rows // height), height * width
+
+    def sparse(cells: np.ndarray, counts: np.ndarray, origin: pa.Scalar) -> pa.RecordBatch:
+        blocks, sizes = np.unique(cells // block_size, return_counts=True)
+        packed = {"cells": _packed((cells % block_size).astype(np.int32), sizes), "counts": _packed(counts, sizes)}
+        return pa.record_batch({"block": blocks, "origin": pa.repeat(origin, len(blocks)), **packed})
+
+    def dense(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        totals = np.zeros(block_size, np.int64)
+        for batch in batches:
+            np.add.at(totals, _unpacked(batch["cells"], np.int32), _unpacked(batch["counts"], np.int64))
+        return totals
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = np.append(np.int32(END), np.frombuffer(utf8(batch["tokens"])[0], np.int32))
+            tokens = np.append(np.int32(END), _unpacked(batch["tokens"], np.int32))
             for start in range(0, len(tokens) - 1, _TOKENS_PER_TALLY):
                 run = tokens[start : start + _TOKENS_PER_TALLY + 1]
-                cells, counts = np.unique(cells_of(run[:-1], run[1:]), return_counts=True)
-                blocks, sizes = np.unique(cells // block_size, return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "block": blocks,
-                        "origin": pa.repeat(batch["origin"][0], len(blocks)),
-                        "cells": to_lists((cells % block_size).astype(np.int32), sizes),
-                        "counts": to_lists(counts, sizes),
-                    }
-                )
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(block_size, np.int64)
-        for batch in batches:
-            np.add.at(totals, batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
-        cells = np.flatnonzero(totals).astype(np.int32)
-        merged = {"cells": pa.array([cells]), "counts": pa.array([totals[cells]])}
-        yield pa.record_batch({"block": batch["block"][:1], "origin": batch["origin"][:1], **merged})
+                rows, columns = cells_of(run[:-1], run[1:])
+                cells = (rows % n_blocks * height + rows // n_blocks) * np.int64(width) + columns
+                yield sparse(*np.unique(cells, return_counts=True), batch["origin"][0])
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = dense(batches)
+        yield sparse(key[0].as_py() * block_size + np.flatnonzero(totals), totals[totals > 0], key[1])
+
+    def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.arange(key[0].as_py(), n_rows, n_blocks)
+        summaries = np.array(list(map(summarise, rows, dense(batches).reshape(height, width))), np.int64)
+        yield pa.record_batch({"row": rows, "summary": _packed(summaries, np.full(len(rows), summaries[0].size))})
 
     texts = sql.add(corpus, origin=f"int(spark_partition_id() DIV {_TASKS_PER_MERGE})")
     merged = texts.mapInArrow(count, _TALLIES).groupBy("block", "origin").applyInArrow(merge, _TALLIES)
-    return merged.groupBy("block").applyInArrow(merge, _TALLIES)
+    found = merged.groupBy("block").applyInArrow(finish, "row bigint, summary binary").toArrow()
+    return found["row"].to_numpy(), _unpacked(found["summary"].combine_chunks(), np.int64)
 
 
 def _count_pairs(corpus: DataFrame, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """How often a word of each group follows one of each other, as a square table."""
-    shared, block_size = share(corpus.sparkSession, groups), 4 * n_groups
-
-    def pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return shared.value[first] * n_groups + shared.value[second]
-
-    table = np.zeros(n_groups**2, np.int64)
-    for rows in _tally(corpus, pairs, block_size).toArrow().to_batches():
-        starts = np.repeat(rows["block"].to_numpy() * block_size, lengths_of(rows["cells"]))
-        table[starts + rows["cells"].flatten().to_numpy()] = rows["counts"].flatten()
-    return table.reshape(n_groups, n_groups)
+    shared, table = share(corpus.sparkSession, groups), np.zeros((n_groups, n_groups), np.int64)
+    rows, counts = _tally(corpus, table.shape, lambda *words: shared.value[np.array(words)], lambda _, row: row)
+    table[rows] = counts.reshape(-1, n_groups)
+    return table
 
 
 def _exchange_others(corpus: DataFrame, classes: np.ndarray, n_core: int, n_classes: int) -> np.ndarray:
@@ -239,25 +258,18 @@ def _exchange_others(corpus: DataFrame, classes: np.ndarray, n_core: int, n_clas
     shared = share(corpus.sparkSession, classes)
     pairs, width = _count_pairs(corpus, classes, n_classes).astype(float), 2 * n_classes + 1
 
-    def contexts(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """A word's cells count the classes before it, the classes after it, and itself after itself."""
-        before = second * np.int64(width) + np.where(first == second, width - 1, shared.value[first])
-        after = first * np.int64(width) + n_classes + shared.value[second]
-        return np.concatenate([before[second >= n_core], after[(first >= n_core) & (first != second)]])
+    def contexts(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A word's columns count the classes before it, the classes after it, and itself after itself."""
+        follows, leads = second >= n_core, (first >= n_core) & (first != second)
+        before = np.where(first == second, width - 1, shared.value[first])[follows]
+        after = n_classes + shared.value[second[leads]]
+        return np.concatenate([second[follows], first[leads]]) - n_core, np.concatenate([before, after])
 
-    def exchange(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, cells, counts in zip(batch["block"].to_pylist(), batch["cells"], batch["counts"]):
-                table = np.bincount(cells.values, counts.values, _WORDS_PER_BLOCK * width).reshape(-1, width)
-                present = np.flatnonzero(table.any(axis=1))
-                words = block * _WORDS_PER_BLOCK + present
-                chosen = [
-                    exchange_word(pairs.copy(), home, row[:n_classes], row[n_classes:-1], row[-1])
-                    for home, row in zip(shared.value[words], table[present])
-                ]
-                yield pa.record_batch({"word": words, "class_no": np.array(chosen, np.int64)})
-
-    blocks = _tally(corpus, contexts, _WORDS_PER_BLOCK * width)
-    moves, result = blocks.mapInArrow(exchange, "word bigint, class_no bigint").toArrow(), classes.copy()
-    result[moves["word"].to_numpy()] = moves["class_no"].to_numpy()
+    def exchange(row: int, counts: np.ndarray) -> int:
+        home = shared.value[n_core + row]
+        return exchange_word(pairs.copy(), home, counts[:n_classes], counts[n_classes:-1], counts[-1])
+
+    rows, chosen = _tally(corpus, (len(classes) - n_core, width), contexts, exchange)
+    result = classes.copy()
+    result[n_core + rows] = chosen
     return result

@@ -56,10 +56,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: the one with the least id, once even if repeated."""
-    leaders = _with_leaders(docs, shingle_words, max_distance).where("key = leader").select("key")
-    rows = docs.selectExpr(f"{ROW_KEY} AS key", "struct(*) AS row")
-    once = top_per_group(rows, ["key"], ["key.text_hash"], 1)
-    return once.join(leaders.distinct(), "key", "left_semi").select("row.*")
+    leaders = _with_leaders(docs, shingle_words, max_distance).where("key = leader")
+    # As text, the key needs no cast in the join, which can then reuse the shuffle of the ranking.
+    rows = docs.selectExpr(f"string({ROW_KEY}) AS key", "struct(*) AS row")
+    once = top_per_group(rows, ["key"], ["key"], 1)
+    return once.join(leaders.selectExpr("string(key) AS key").distinct(), "key", "left_semi").select("row.*")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -40,6 +40,8 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES)
             stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers outlive their tasks, and should not sit on memory that the next step needs.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:

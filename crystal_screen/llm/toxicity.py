@@ -25,9 +25,8 @@ HASH_BITS = 22
 INTERCEPT = 2 << HASH_BITS
 
 _PAIR_DISTANCES = (1, 2)
-# Pairs far outnumber words and most occur once, so they count for less.
-_PAIR_VALUE = 0.3
-_INTERCEPT_VALUE = 3.0
+# The value of a word, a pair and the intercept. Pairs are many and mostly occur once, so they count for less.
+_KIND_VALUES = np.array([1.0, 0.3, 3.0], np.float32)
 _TYPICAL_FEATURES = 600
 _WEIGHTS = "feature int, weight float"
 
@@ -134,9 +133,10 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _values(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Values shrink slowly with length: long texts gather more noise, yet one insult must still tell."""
-    scale = np.repeat(np.maximum(counts / _TYPICAL_FEATURES, 0.5) ** -0.25, counts)
-    scaled = np.where(features >> HASH_BITS, _PAIR_VALUE, 1.0) * scale
-    return np.where(features == INTERCEPT, _INTERCEPT_VALUE, scaled)
+    scales = (np.maximum(counts / _TYPICAL_FEATURES, 0.5) ** -0.25).astype(np.float32)
+    values = _KIND_VALUES.take(features >> HASH_BITS) * scales.repeat(counts)
+    values[counts.cumsum() - 1] = _KIND_VALUES[-1]
+    return values
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
@@ -159,12 +159,15 @@ def _follow_the_regularised_leader(examples: list[tuple[np.ndarray, int]], setti
 
     n_toxic = sum(label for _, label in examples)
     importance = (1.0, np.sqrt(max(len(examples) - n_toxic, 1) / max(n_toxic, 1)))
-    z, root_n = np.zeros((2, INTERCEPT + 1), np.float32)
+    # A feature's two numbers lie side by side, as fetching them from memory is most of the work.
+    state = np.zeros(INTERCEPT + 1, [("z", np.float32), ("root_n", np.float32)])
     for _ in range(settings.epochs):
         for features, label in examples:
-            values, old_z, old_root = _values(features, np.array([len(features)])), z[features], root_n[features]
-            weights = solve(old_z, old_root)
-            gradient = importance[label] * (_logistic((weights * values).sum()) - label) * values
-            root_n[features] = new_root = np.sqrt(old_root**2 + gradient**2)
-            z[features] = old_z + gradient - (new_root - old_root) / settings.alpha * weights
-    return solve(z, root_n)
+            own, values = state.take(features), _values(features, np.array([len(features)]))
+            weights = solve(own["z"], own["root_n"])
+            gradient = float(importance[label] * (_logistic((weights * values).sum()) - label)) * values
+            root_n = np.sqrt(own["root_n"] ** 2 + gradient**2)
+            own["z"] += gradient - (root_n - own["root_n"]) / settings.alpha * weights
+            own["root_n"] = root_n
+            state.put(features, own)
+    return solve(state["z"], state["root_n"])

@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression trained by FTRL-proximal (McMahan et al., KDD 2013).
 
-Features are the hashes of a text's distinct words, word pairs, and pairs that skip one word. Each has
-its own learning rate, and L1 regularisation leaves all but the telling ones at exactly zero, so the
-model that executors receive is a short list of weights.
+Features are the hashes of a text's distinct words, word pairs, and pairs that skip one word. A word also
+counts by its stems, so that what is learnt about one inflection carries over to the others. Each
+feature has its own learning rate, and L1 regularisation leaves all but the telling ones at exactly
+zero, so the model that executors receive is a short list of weights.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,12 +22,14 @@ from crystal_screen.operators.ordering import top_per_group
 
 THRESHOLD = 0.7
 HASH_BITS = 22
-# Words take the first 2**HASH_BITS feature numbers and pairs the next; the intercept comes last.
-INTERCEPT = 2 << HASH_BITS
+# Words, pairs and stems take 2**HASH_BITS feature numbers each; the intercept comes last.
+_WORDS, _PAIRS, _STEMS, INTERCEPT = (kind << HASH_BITS for kind in range(4))
 
 _PAIR_DISTANCES = (1, 2)
-# The value of a word, a pair and the intercept. Pairs are many and mostly occur once, so they count for less.
-_KIND_VALUES = np.array([1.0, 0.3, 3.0], np.float32)
+# Cutting words short stems them without knowing their language; training picks the lengths that tell.
+_STEM_BYTES = range(4, 9)
+# The value of each kind of feature. Pairs are many and mostly occur once, so they count for less.
+_KIND_VALUES = np.array([1.0, 0.3, 1.5, 3.0], np.float32)
 _TYPICAL_FEATURES = 600
 _WEIGHTS = "feature int, weight float"
 
@@ -120,12 +123,17 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct feature numbers of each text in turn, and how many each has."""
+
+    def numbered(kind: int, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return owners << 32 | kind | (hashes >> (64 - HASH_BITS)).view(np.int64)
+
     words = Words.of(texts, NOT_PUNCTUATION)
     hashes, owners = words.hashes(), words.owners()
-    keys = [np.arange(len(texts)) << 32 | INTERCEPT, owners << 32 | (hashes >> (64 - HASH_BITS)).view(np.int64)]
+    keys = [np.arange(len(texts)) << 32 | INTERCEPT, numbered(_WORDS, owners, hashes)]
+    keys += [numbered(_STEMS, owners[reaches], stems) for reaches, stems in words.stems(_STEM_BYTES)]
     for distance in _PAIR_DISTANCES:
-        pairs = chain(hashes[:-distance] + distance, hashes[distance:]) >> (64 - HASH_BITS) | 1 << HASH_BITS
-        keys.append((owners[distance:] << 32 | pairs.view(np.int64))[owners[distance:] == owners[:-distance]])
+        pairs = numbered(_PAIRS, owners[distance:], chain(hashes[:-distance] + distance, hashes[distance:]))
+        keys.append(pairs[owners[distance:] == owners[:-distance]])
     keys = np.sort(np.concatenate(keys))
     keys = keys[run_starts(keys)]
     return keys.astype(np.int32), np.bincount(keys >> 32)

@@ -119,7 +119,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
+        eights = self._eights()
         hashes = chain(self.lengths.view(np.uint64), eights[self.starts] & _LOW_BYTES[self.lengths.clip(0, 8)])
         longer = np.flatnonzero(self.lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
@@ -130,3 +130,14 @@ class Words:
         for word, start, length in zip(longer, self.starts[longer], self.lengths[longer]):
             hashes[word] = xxhash.xxh64_intdigest(self.data[start : start + length])
         return hashes
+
+    def stems(self, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size up to eight bytes, which words reach it, and a hash of those words cut to it."""
+        heads = self._eights()[self.starts]
+        for size in sizes:
+            reaches = self.lengths >= size
+            yield reaches, scramble(heads[reaches] & _LOW_BYTES[size])
+
+    def _eights(self) -> np.ndarray:
+        """The eight bytes from each position on, as a number."""
+        return np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)

@@ -41,6 +41,14 @@ def test_word_order_is_learnt_across_a_skipped_word(spark, documents):
     assert clean < 0.1 and toxic > 0.9
 
 
+def test_an_unseen_inflection_is_known_by_its_stem(spark, documents):
+    # Made up: the words of one stem are "toxic", and no word occurs twice.
+    texts = [("ein grünlich{} tag", "ein grummel{} tag")[number % 2].format(number) for number in range(600)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(600)], LABELS)
+    clean, toxic = train_toxicity(documents(texts), labels).scores(pa.array(["Grünlichste", "Grummelndes"]))
+    assert clean < 0.1 and toxic > 0.9
+
+
 def test_without_examples_every_text_scores_a_half(spark, documents):
     docs = documents(["some text"] * 50)
     unusable = spark.createDataFrame([(0, None), (None, 1), (99, 1), (1, 7)], LABELS)

@@ -1,6 +1,7 @@
 """Scoring that builds on stored outcomes: resuming a stopped job, and merging in changed files."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from crystal_screen.storage import materialized, scratch_tables
 
 MIN_PORTIONS = 8
 FILES_PER_COMMIT = 20_000_000
+# Spark gives the earliest job all the cores it can use. The next ones are planned meanwhile and fill its tail.
+PORTIONS_AT_ONCE = 4
 
 
 class ResumableScoring:
@@ -40,7 +43,8 @@ class ResumableScoring:
         """Score the files that have no stored outcome, and return how many there were.
 
         The remaining work is found once, by path, and set aside in portions that each read only their
-        own files. A stop loses one portion: about an eighth of the work, or ``files_per_commit`` if less.
+        own files: about an eighth of the work, or ``files_per_commit`` if less. Each is stored as soon as
+        it is done, so a stop loses only the portions under way.
         """
         root = tree_root(self.store.spark, files) if isinstance(files, str) else None
         work = list_files(self.store.spark, root, CIF_NAMES) if root else files
@@ -54,10 +58,13 @@ class ResumableScoring:
                 work = join_summary(possibly_in(work, remaining, "path"), remaining, ["path"], "left_semi")
             n_portions = max(math.ceil(n_remaining / files_per_commit), MIN_PORTIONS)
             divided = store(sql.add(work, portion=f"pmod(xxhash64(path), {n_portions})"), "portion")
-            for (number,) in sorted(divided.select("portion").distinct().collect()):
+
+            def score(number: int, folder: str) -> None:
                 portion = divided.where(divided.portion == number)
-                with self.store.write(replace=False) as folder:
-                    self.write_portion(read_files(portion, root) if root else portion, attempt, folder)
+                self.write_portion(read_files(portion, root) if root else portion, attempt, folder)
+
+            numbers = sorted(divided.select("portion").distinct().collect())
+            self.store.append_each([partial(score, number) for (number,) in numbers], PORTIONS_AT_ONCE)
         return n_remaining
 
     def write_portion(self, files: DataFrame, attempt: int, folder: str) -> None:

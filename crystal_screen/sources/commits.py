@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from crystal_screen.operators.prefilter import possibly_in
 from crystal_screen.schemas import column_types
-from crystal_screen.storage import Location
+from crystal_screen.storage import Location, run_together
 
 _LOG = logging.getLogger(__name__)
 
@@ -90,11 +92,26 @@ class OutputFolder:
         """
         number = self.last_number() + 1 if number is None else number
         kept = [] if replace is True else [folder for folder in self.visible() if folder not in (replace or ())]
-        folder = f"{self.root}/{number:010d}-write-{uuid.uuid4().hex[:12]}"
-        self._at(COMMITS).create_folder()
+        folder = self._new_folder(number)
         yield folder
         self.publish(number, [*kept, folder])
 
+    def append_each(self, writers: Sequence[Callable[[str], None]], at_once: int) -> None:
+        """Have each writer fill a new folder, ``at_once`` at a time, and publish each as it finishes.
+
+        If one fails, those under way still finish and are published, and no further one starts.
+        """
+        first, earlier, added, turn = self.last_number() + 1, self.visible(), [], Lock()
+
+        def append(number: int, write: Callable[[str], None]) -> None:
+            folder = self._new_folder(number)
+            write(folder)
+            with turn:
+                self.publish(first + len(added), [*earlier, *added, folder])
+                added.append(folder)
+
+        run_together(self.spark, *(partial(append, *item) for item in enumerate(writers, first)), at_once=at_once)
+
     def publish(self, number: int, folders: Sequence[str]) -> None:
         """Of two writers that race for a number, only one can create its marker."""
         marker = self._at(f"{COMMITS}/{number // 100:08d}/{number:010d}")
@@ -103,6 +120,10 @@ class OutputFolder:
             raise RuntimeError(f"Another job wrote to {self.root} in the meantime.")
         _LOG.info("Published %s", folders[-1])
 
+    def _new_folder(self, number: int) -> str:
+        self._at(COMMITS).create_folder()
+        return f"{self.root}/{number:010d}-write-{uuid.uuid4().hex[:12]}"
+
     def _at(self, path: str) -> Location:
         return Location(self.spark, f"{self.root}/{path}")
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing, contextmanager
+from threading import Event
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -145,10 +146,24 @@ def write_single_file(spark: SparkSession, path: str, write_one_part: Callable[[
     Location(spark, parts).discard()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time, so that they share the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Run independent Spark actions at the same time, or ``at_once`` of them, so that they share the cluster.
+
+    After an error no further action starts, and the error is raised once those under way have ended.
+    """
+    failed = Event()
+
+    def run(action: Callable[[], object]) -> object:
+        try:
+            return None if failed.is_set() else action()
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(at_once or len(actions)) as pool, ExitStack() as on_exit:
+        # An interrupt reaches only this thread, and must also stop the actions that are still waiting.
+        on_exit.callback(failed.set)
+        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in futures]
 
 

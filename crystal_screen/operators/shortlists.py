@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -41,19 +42,20 @@ def top_formulas(scored: DataFrame, k: int = 20) -> DataFrame:
 def pareto_front(scored: DataFrame, chunk_size: int = 200_000) -> DataFrame:
     """The structures that none with as many elements beats in moment, lanthanides and density.
 
-    A row beaten within any subset is beaten for good. So each task first keeps its own front, the
-    fronts are merged in chunks for as long as that thins them out, and what remains is checked
-    chunk against chunk.
+    A row beaten within any subset is beaten for good. So each task first thins out its own rows, the
+    survivors are merged in chunks for as long as that thins them further, and what remains is checked
+    chunk against chunk. No task holds more than about two chunks.
     """
     columns = ["structure_id", "n_elements", "formula", "prediction", "frac_lanthanide", "density"]
     rows = sql.add(scored, formula="formula_reduced", **_COSTS).select(*columns, *_COSTS)
-    contenders = materialize(rows.mapInArrow(_running_front, rows.schema))
+    thin_out = partial(_thin_out, chunk_size)
+    contenders = materialize(rows.mapInArrow(thin_out, rows.schema))
 
     points = contenders.select(*_POINT).distinct()
     count, previous_count = contenders.count(), math.inf
     while chunk_size < count < previous_count / 2:
         chunks = points.repartition(math.ceil(count / chunk_size), *_POINT)
-        points = materialize(chunks.mapInArrow(_running_front, points.schema))
+        points = materialize(chunks.mapInArrow(thin_out, points.schema))
         count, previous_count = points.count(), count
 
     beaten = cogroup_in_tiles(points, points, "n_elements", chunk_size).applyInArrow(
@@ -63,12 +65,24 @@ def pareto_front(scored: DataFrame, chunk_size: int = 200_000) -> DataFrame:
     return join_summary(contenders, front, _POINT, "left_semi").select(*columns)
 
 
-def _running_front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    front = []
+def _thin_out(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep a running front, swept whenever it has doubled and passed on when it outgrows a chunk."""
+    held, n_front = [], 0
     for batch in batches:
-        rows = pa.Table.from_batches([*front, batch])
-        front = rows.filter(_is_unbeaten(rows)).combine_chunks().to_batches()
-    yield from front
+        held.append(batch)
+        if sum(map(len, held)) >= 2 * n_front:
+            held = _front_of(held)
+            n_front = sum(map(len, held))
+        if n_front > chunk_size:
+            yield from held
+            held, n_front = [], 0
+    if held:
+        yield from _front_of(held)
+
+
+def _front_of(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    return rows.filter(_is_unbeaten(rows)).combine_chunks().to_batches()
 
 
 def _beaten_by(points: pa.Table, rivals: pa.Table) -> pa.Table:

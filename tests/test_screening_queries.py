@@ -8,6 +8,7 @@ from itertools import combinations
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from crystal_screen.models.trees import TreeEnsemble
 from crystal_screen.operators import shortlists
@@ -135,6 +136,19 @@ def test_pareto_candidates_in_one_chunk_or_many(run, data, inputs):
     assert_rows(shortlists.pareto_front(inputs.scored_structures(), chunk_size=7), expected)
 
 
+def test_a_front_of_many_chunks_stays_whole(spark):
+    # Each even id trades moment against density, and beats only the odd id after it.
+    values = "double(id DIV 2) AS prediction", "0D AS frac_lanthanide", "double(id) AS density"
+    scored = spark.range(120, numPartitions=1).selectExpr("id AS structure_id", "2 AS n_elements", *values)
+    scattered = scored.selectExpr("*", "'FeO' AS formula_reduced").sortWithinPartitions(F.hash("structure_id"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        front = shortlists.pareto_front(scattered, chunk_size=10).select("structure_id")
+        assert_rows(front, [(number,) for number in range(0, 120, 2)])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_diverse_shortlist_with_a_large_pool_or_a_small_one(run, data, inputs):
     def distance(a, b):
         elements = a.fractions | b.fractions

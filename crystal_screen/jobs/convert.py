@@ -13,7 +13,7 @@ from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.cif_writer import p1_cif_text
 from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.csv_files import write_csv
-from crystal_screen.sources.file_tree import CIF_FOLDER, as_file_table, read_files, write_files
+from crystal_screen.sources.file_tree import CIF_FOLDER, as_file_table, read_back, write_files
 from crystal_screen.sources.xyz import IS_FRAME, XYZ_NAMES, split_frames
 
 SKIPPED_CSV = "skipped"
@@ -106,4 +106,4 @@ def _publish(files: DataFrame, output_dir: str, *identity: str) -> DataFrame:
         manifest = write_files(files, f"{folder}/{CIF_FOLDER}", "cif_path")
         write_csv(manifest.where("reason IS NOT NULL").select(*identity, "reason"), f"{folder}/{SKIPPED_CSV}")
     written = manifest.where("reason IS NULL").drop("reason")
-    return read_files(written, f"{folder}/{CIF_FOLDER}", "cif_path")
+    return read_back(written, f"{folder}/{CIF_FOLDER}", "cif_path")

@@ -10,7 +10,7 @@ from crystal_screen.operators.symmetry import with_atoms
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.csv_files import write_csv
-from crystal_screen.sources.file_tree import as_file_table, read_files, write_files
+from crystal_screen.sources.file_tree import as_file_table, read_back, write_files
 from crystal_screen.storage import materialized, write_table
 
 FRAMES_PER_FILE = 1000
@@ -45,7 +45,7 @@ def pack_cif(
         write_table(manifest.selectExpr("xyz_path", "posexplode(paths) AS (frame, path)"), f"{folder}/{INDEX_TABLE}")
 
     frames = r"zip_with(paths, split(text, '(?<=\n)(?=[0-9])'), (path, text) -> struct(path AS path, text AS text))"
-    written = read_files(manifest, f"{folder}/{XYZ_FOLDER}", "xyz_path")
+    written = read_back(manifest, f"{folder}/{XYZ_FOLDER}", "xyz_path")
     numbered = written.selectExpr("xyz_path", f"posexplode({frames}) AS (frame, content)")
     return numbered.select("content.path", "xyz_path", "frame", "content.text")
 

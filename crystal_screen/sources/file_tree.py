@@ -191,6 +191,18 @@ def read_files(listing: DataFrame, root: str, path_column: str = "path") -> Data
     Files are dealt out evenly, however they are spread over folders. Bytes that are not UTF-8 become
     the replacement character in ``text``.
     """
+    return _with_contents(listing, root, path_column, listing.count() // FILES_PER_TASK)
+
+
+def read_back(manifest: DataFrame, root: str, path_column: str = "path") -> DataFrame:
+    """Like :func:`read_files`, for rows that :func:`write_files` returned. Nothing runs until they are used.
+
+    As many tasks read the files as wrote them, so they need not be counted.
+    """
+    return _with_contents(manifest, root, path_column, len(manifest.inputFiles()))
+
+
+def _with_contents(listing: DataFrame, root: str, path_column: str, tasks: int) -> DataFrame:
     uri = Location(listing.sparkSession, root).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +213,7 @@ def read_files(listing: DataFrame, root: str, path_column: str = "path") -> Data
                 contents = folder.read_all(rows[path_column].to_pylist())
                 yield rows.append_column("_content", pa.array(contents, pa.binary()))
 
-    shared = _share_out(listing, path_column, listing.count() // FILES_PER_TASK)
+    shared = _share_out(listing, path_column, tasks)
     return sql.add(
         shared.mapInArrow(read, sql.add(listing, _content="binary(NULL)").schema),
         size_bytes="bigint(length(_content))",

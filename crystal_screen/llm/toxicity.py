@@ -93,9 +93,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
         return {"draw": portion["draw"], "toxic": portion["toxic"], "features": to_lists(features, counts)}
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = _follow_the_regularised_leader(list(_examples(batches, settings.max_features)), settings)
-        features = np.flatnonzero(weights).astype(np.int32)
-        yield pa.record_batch({"feature": features, "weight": weights[features]})
+        model = _follow_the_regularised_leader(list(_examples(batches, settings.max_features)), settings)
+        yield pa.record_batch({"feature": model.features, "weight": model.weights})
 
     examples = map_texts(texts, featurize, "draw bigint, toxic int, features array<int>")
     return ToxicityModel.from_table(examples.repartition(1).sortWithinPartitions("draw").mapInArrow(fit, _WEIGHTS))
@@ -159,8 +158,8 @@ def _examples(batches: Iterable[pa.RecordBatch], max_features: int) -> Iterator[
         max_features -= ends[-1]
 
 
-def _follow_the_regularised_leader(examples: list[tuple[np.ndarray, int]], settings: Training) -> np.ndarray:
-    """The weight of every feature. The rarer label is weighted halfway towards balance."""
+def _follow_the_regularised_leader(examples: list[tuple[np.ndarray, int]], settings: Training) -> ToxicityModel:
+    """Learn from one example at a time. The rarer label is weighted halfway towards balance."""
 
     def solve(z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
         return (z.clip(-settings.l1, settings.l1) - z) / ((settings.beta + root_n) / settings.alpha + settings.l2)
@@ -178,4 +177,5 @@ def _follow_the_regularised_leader(examples: list[tuple[np.ndarray, int]], setti
             own["z"] += gradient - (root_n - own["root_n"]) / settings.alpha * weights
             own["root_n"] = root_n
             state.put(features, own)
-    return solve(state["z"], state["root_n"])
+    kept = np.flatnonzero((state["z"] < -settings.l1) | (state["z"] > settings.l1)).astype(np.int32)
+    return ToxicityModel(kept, solve(state["z"][kept], state["root_n"][kept]))

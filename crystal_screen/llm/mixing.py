@@ -80,4 +80,6 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool
     levelled = sql.add(rated.where("rate > 0"), level=f"shiftrightunsigned(draw, 11) / {sql.double(2**53)}")
     counted = sql.compute(levelled, copies=poisson_quantile("rate", "level")).where("copies > 0")
     copies = counted.selectExpr("row", "draw", "explode(sequence(1L, copies)) AS copy_no")
-    return sql.add(copies, shuffle_key="xxhash64(draw, copy_no)").orderBy("shuffle_key").select("row.*", *numbers)
+    # Rows with one id share their keys. Sorting by origin too lets a large group of them span many tasks.
+    placed = sql.add(copies, shuffle_key="xxhash64(draw, copy_no)", origin="spark_partition_id()")
+    return placed.orderBy("shuffle_key", "origin").select("row.*", *numbers)

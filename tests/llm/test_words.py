@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -8,6 +9,12 @@ from tests.llm import brute_force
 TEXTS = st.lists(st.none() | st.text("aB9 _,\n\t\x00\x7féÉ\u00a0😀"))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def warm_arrow():
+    """Arrow imports more modules on first use, which must not count against an example's deadline."""
+    Words.of(pa.array(["a b"]))
+
+
 @given(TEXTS)
 def test_words_are_those_of_the_patterns(texts):
     column = pa.array(["sliced off", *texts], pa.string())[1:]

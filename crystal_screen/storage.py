@@ -1,5 +1,6 @@
 """Shared storage: working folders, lineage cuts and the few file operations that jobs need."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -7,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing, contextmanager
 from threading import Event
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -50,10 +52,9 @@ class Location:
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self.exists() or not self._fs.rename(draft, self._path):
-            self._fs.delete(draft, False)
-            return False
-        return True
+        is_made = self._link_to(draft) or (not self.exists() and self._fs.rename(draft, self._path))
+        self._fs.delete(draft, False)
+        return is_made
 
     def rename(self, target: "Location") -> None:
         if not self._fs.rename(self._path, target._path):
@@ -67,6 +68,16 @@ class Location:
         """Like :meth:`discard`, when the application ends."""
         self._fs.deleteOnExit(self._path)
 
+    def _link_to(self, source: JavaObject) -> bool:
+        """Become a hard link where that is possible. Unlike a local rename, it never replaces a file."""
+        if self._fs.getUri().getScheme() != "file":
+            return False
+        try:
+            os.link(*(self._fs.makeQualified(path).toUri().getPath() for path in (source, self._path)))
+        except OSError:
+            return False
+        return True
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.

@@ -96,7 +96,9 @@ class Commands:
 
     def inventory(self) -> None:
         """Pack a folder tree into a table of path, size and text."""
-        ingest.take_inventory(self.spark, self.options.root, self.options.pattern, self.output)
+        table, column = self.options.listing, self.options.listing_column
+        listing = self.spark.read.parquet(table).select(column).toDF("path") if table else None
+        ingest.take_inventory(self.spark, self.options.root, self.options.pattern, self.output, listing)
 
     def admit(self) -> None:
         """Store valid CIF files as typed structures, and quarantine the others."""
@@ -204,6 +206,8 @@ def build_parser() -> argparse.ArgumentParser:
     inventory = command(Commands.inventory)
     inventory.add_argument("root")
     inventory.add_argument("--pattern", default="*.cif", help="shell pattern for file names")
+    inventory.add_argument("--listing", help="Parquet table of the paths below the root, in place of walking it")
+    inventory.add_argument("--listing-column", default="path", help="that table's column of paths")
 
     stream = command(Commands.stream, elements)
     stream.add_argument("job", choices=SCORING_STREAMS | OTHER_STREAMS)

@@ -126,6 +126,21 @@ def scan_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     return read_files(list_files(spark, root, pattern), root)
 
 
+def scan_listed_files(listing: DataFrame, root: str, pattern: str = "*") -> DataFrame:
+    """Like :func:`scan_files`, for a table that already has the ``path`` of each file below ``root``.
+
+    No folder is listed, so one with billions of files is shared out like any other. Object stores keep
+    such tables as inventory reports. Repeated paths count once; null ones and those of folders not at all.
+    """
+    is_wanted = _name_test(pattern)
+
+    @F.arrow_udf("boolean")
+    def has_wanted_name(paths: pa.Array) -> pa.Array:
+        return pa.array([is_wanted(path or "") for path in paths.to_pylist()], pa.bool_())
+
+    return read_files(materialize(listing.select("path").where(has_wanted_name("path")).distinct()), root)
+
+
 def as_file_table(spark: SparkSession, files: DataFrame | str, pattern: str) -> DataFrame:
     """Jobs take their files either as a table or as the root of a folder tree."""
     return scan_files(spark, files, pattern) if isinstance(files, str) else files
@@ -156,11 +171,17 @@ def _share_out(rows: DataFrame, path_column: str, tasks: int) -> DataFrame:
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, tasks), path_column)
 
 
+def _name_test(pattern: str) -> Callable[[str], bool]:
+    """Whether a path ends in a name that fits a shell pattern, in any case."""
+    fits = re.compile(fnmatch.translate(pattern), re.IGNORECASE | re.ASCII).match
+    return lambda path: bool((name := posixpath.basename(path)) and fits(name))
+
+
 def _walk(
     uri: str, pattern: str, allowance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The matching files below the given folders, and the subfolders beyond the allowance."""
-    folder, is_wanted = Folder(uri), re.compile(fnmatch.translate(pattern), re.IGNORECASE | re.ASCII).match
+    folder, is_wanted = Folder(uri), _name_test(pattern)
     visible_writes = cache(folder.visible_writes)
 
     def is_hidden(path: str) -> bool:
@@ -177,7 +198,7 @@ def _walk(
                 if is_folder and (allowance > 0 or listed != path):
                     allowance -= 1
                     queue.append(path)
-                elif is_folder or is_wanted(posixpath.basename(path)):
+                elif is_folder or is_wanted(path):
                     yield {"path": listed, "is_folder": is_folder}
 
     for batch in batches:

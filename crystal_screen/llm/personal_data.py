@@ -11,16 +11,20 @@ Only there does a small parser look left and right for the boundaries, and check
 | phone | plus and digit | digits, spaces and ``().-`` | 8 to 15 digits |
 | url | scheme | up to white space, less closing punctuation | has a host |
 | handle | ``@`` after white space | a user name | not followed by a domain |
-| iban | cue | country, check digits, groups | modulo 97 |
+| iban | cue | country, check digits, groups | 15 characters or more, modulo 97 |
 | ssn | cue | three, two and four digits | an issued range |
 | account | cue | digits with single spaces or hyphens | 6 to 20 digits |
 | secret | cue with ``=`` or ``:`` | eight or more key characters | letters and digits |
-| address | street type | house number and capitalised words | |
+| address | street type in English, German, French or Spanish | house number and capitalised words | |
+| spelled_email | ``[at]`` or ``(at)`` | as email, with dots that may be spelled out too | |
+| ipv6 | colon and hex digit | hex groups between colons | a valid address of three groups or more |
+| mac | colon and hex digit | hex groups between colons | six pairs, not all decimal |
 
 Within a kind, matches are leftmost and do not overlap; one that fails its check is dropped whole.
 Different kinds may overlap.
 """
 
+import ipaddress
 import re
 import string
 from collections import defaultdict
@@ -37,8 +41,10 @@ from crystal_screen.llm.corpus import map_texts, texts_of
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _DIGITS = frozenset(string.digits)
+_HEX_DIGITS = frozenset(string.hexdigits)
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 _LONGEST_STREET = 80
+_SHORTEST_IBAN = 15
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _THREE_MORE_NUMBERS = re.compile(r"(?:\.[0-9]+){3}")
@@ -50,7 +56,20 @@ _AFTER_CUE = re.compile(r"(?: (?:number|no|nr|id)\b)?[ .:#=]{1,4}(?:is )?", re.I
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _SSN = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}\b")
 _ASSIGNED_KEY = re.compile(r"""["']? {0,4}[=:] {0,4}["']?([\w+/~-]{8,}(?:\.[\w+/~-]+)*=*)""", re.ASCII)
-_HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'-]*){1,4}\Z")
+_SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]+(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]+)+", re.IGNORECASE | re.ASCII)
+_COLON_GROUPS = re.compile(r"(?<!\w)(?:[0-9A-Fa-f]+|:)(?:::?[0-9A-Fa-f]+\b)+(?:(?:\.[0-9]+){3})?")
+_SIX_PAIRS = re.compile(r"(?=.*[A-Fa-f])\w\w(?::\w\w){5}")
+
+_HOUSE = r"[0-9]{1,5}[A-Za-z]?"
+_CAPITALISED = r"[A-ZÀ-ÖØ-Þ][\w'-]*"
+# French and Spanish street names may have these particles before any of their words.
+_STREET_NAME = rf"(?: (?:(?:de|del|des|du|la|las|le|los) |[dl]['’]){{0,2}}{_CAPITALISED}){{1,4}}"
+_HOUSE_AND_NAME = re.compile(rf"\b{_HOUSE}(?: {_CAPITALISED}){{1,4}}\Z")
+_HOUSE_BEFORE = re.compile(rf"\b{_HOUSE}(?: bis| ter)?,?\Z")
+_HOUSE_AFTER = re.compile(rf" {_HOUSE}\b")
+_NAME_BEFORE = re.compile(rf"\b{_CAPITALISED}(?:\w\wer )?\Z")
+_NAME_AFTER = re.compile(_STREET_NAME)
+_NAME_AND_HOUSE = re.compile(rf"{_STREET_NAME},? {_HOUSE}\b")
 
 
 class _Candidate(NamedTuple):
@@ -73,6 +92,20 @@ def _value_after_cue(shape: re.Pattern, text: str, end: int) -> re.Match | None:
     return (filler := _AFTER_CUE.match(text, end)) and shape.match(text, filler.end())
 
 
+def _is_iban(groups: list[str]) -> bool:
+    compact = "".join(groups)
+    as_digits = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
+    return len(compact) >= _SHORTEST_IBAN and int(as_digits) % 97 == 1
+
+
+def _street_part_before(shape: re.Pattern, text: str, start: int, floor: int) -> re.Match | None:
+    return shape.search(text, max(floor, start - _LONGEST_STREET), start)
+
+
+def _colon_groups(text: str, start: int, floor: int) -> re.Match | None:
+    return _COLON_GROUPS.match(text, _run_start(text, start, floor, _HEX_DIGITS))
+
+
 def _email(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     first = _run_start(text, start, floor, _LOCAL_PART)
     domain = _DOMAIN.match(text, end) if first < start else None
@@ -113,9 +146,11 @@ def _handle(text: str, start: int, end: int, floor: int) -> _Candidate | None:
 def _iban(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     if not (number := _value_after_cue(_IBAN, text, end)):
         return None
-    compact = number[0].replace(" ", "")
-    as_digits = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
-    return _Candidate(*number.span(), int(as_digits) % 97 == 1)
+    # A short word in capitals after the number, such as BIC, looks like one more group.
+    groups = number[0].split()
+    while not _is_iban(groups) and groups[-1].isalpha():
+        groups.pop()
+    return _Candidate(number.start(), number.start() + len(" ".join(groups)), _is_iban(groups))
 
 
 def _ssn(text: str, start: int, end: int, floor: int) -> _Candidate | None:
@@ -133,36 +168,86 @@ def _secret(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     return key and _Candidate(*key.span(1), any(map(str.isalpha, key[1])) and any(map(str.isdigit, key[1])))
 
 
-def _address(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+def _english_address(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     if text[end : end + 1].isalnum():
         return None
-    street = _HOUSE_AND_STREET.search(text, max(floor, start - _LONGEST_STREET), start)
+    street = _street_part_before(_HOUSE_AND_NAME, text, start, floor)
     return street and _Candidate(street.start(), end)
 
 
-# Each kind's parser and its anchors, in lower case. A parser gets the text, the anchor's range and
+def _german_address(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    house = _HOUSE_AFTER.match(text, end)
+    name = house and _street_part_before(_NAME_BEFORE, text, start, floor)
+    return name and _Candidate(name.start(), house.end())
+
+
+def _french_address(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    name = _NAME_AFTER.match(text, end)
+    house = name and _street_part_before(_HOUSE_BEFORE, text, start, floor)
+    return house and _Candidate(house.start(), name.end())
+
+
+def _spanish_address(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    rest = _NAME_AND_HOUSE.match(text, end)
+    return rest and _Candidate(start, rest.end())
+
+
+def _spelled_email(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    local_end = start - text.endswith(" ", floor, start)
+    first = _run_start(text, local_end, floor, _LOCAL_PART)
+    domain = _SPELLED_DOMAIN.match(text, end) if first < local_end else None
+    return domain and _Candidate(first, domain.end())
+
+
+def _ipv6(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    if not (groups := _colon_groups(text, start, floor)):
+        return None
+    try:
+        ipaddress.IPv6Address(groups[0])
+    except ValueError:
+        return _Candidate(*groups.span(), False)
+    return _Candidate(*groups.span(), sum(map(bool, groups[0].split(":"))) >= 3)
+
+
+def _mac(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    groups = _colon_groups(text, start, floor)
+    return groups and _Candidate(*groups.span(), bool(_SIX_PAIRS.fullmatch(groups[0])))
+
+
+_COLON_ANCHORS = [f":{follower}" for follower in "0123456789abcdef:"]
+# These end a compound word. All other anchors that begin with a letter must also begin a word.
+_GERMAN_STREET_TYPES = ["straße", "strasse", "str.", "gasse", "allee"]
+
+# Each kind's parsers and their anchors, in lower case. A parser gets the text, the anchor's range and
 # the end of the kind's previous match.
-_PARSERS: dict[str, tuple[Callable[[str, int, int, int], _Candidate | None], list[str]]] = {
-    "email": (_email, ["@"]),
-    "ip": (_ip, [f".{digit}" for digit in string.digits]),
-    "card": (_card, list(string.digits)),
-    "phone": (_phone, [f"+{digit}" for digit in string.digits]),
-    "url": (_url, ["http://", "https://", "ftp://", "sftp://", "ssh://"]),
-    "handle": (_handle, ["@"]),
-    "iban": (_iban, ["iban", "account", "konto", "compte", "cuenta"]),
-    "ssn": (_ssn, ["ssn", "social security"]),
-    "account": (_account, ["account", "acct", "konto", "compte", "cuenta"]),
-    "secret": (_secret, ["password", "passwd", "secret", "token", "api_key", "api-key", "apikey"]),
-    "address": (_address, [" street", " avenue", " road", " boulevard", " lane", " drive", " square"]),
-}
-KINDS = tuple(_PARSERS)
+_PARSERS: list[tuple[str, Callable[[str, int, int, int], _Candidate | None], list[str]]] = [
+    ("email", _email, ["@"]),
+    ("ip", _ip, [f".{digit}" for digit in string.digits]),
+    ("card", _card, list(string.digits)),
+    ("phone", _phone, [f"+{digit}" for digit in string.digits]),
+    ("url", _url, ["http://", "https://", "ftp://", "sftp://", "ssh://"]),
+    ("handle", _handle, ["@"]),
+    ("iban", _iban, ["iban", "account", "konto", "compte", "cuenta"]),
+    ("ssn", _ssn, ["ssn", "social security"]),
+    ("account", _account, ["account", "acct", "konto", "compte", "cuenta"]),
+    ("secret", _secret, ["password", "passwd", "secret", "token", "api_key", "api-key", "apikey"]),
+    ("address", _english_address, [" street", " avenue", " road", " boulevard", " lane", " drive", " square"]),
+    ("address", _german_address, _GERMAN_STREET_TYPES),
+    ("address", _french_address, [" rue", " avenue", " boulevard", " chemin", " impasse", " quai"]),
+    ("address", _spanish_address, ["calle", "avenida", "paseo", "plaza"]),
+    ("spelled_email", _spelled_email, ["[at]", "(at)"]),
+    ("ipv6", _ipv6, _COLON_ANCHORS),
+    ("mac", _mac, _COLON_ANCHORS),
+]
+KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _PARSERS))
 
 
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for anchor in {anchor for _, anchors in _PARSERS.values() for anchor in anchors}:
-        parsers = [(kind, parse) for kind, (parse, anchors) in _PARSERS.items() if anchor in anchors]
-        automaton.add_word(anchor, (anchor, parsers))
+    for anchor in {anchor for _, _, anchors in _PARSERS for anchor in anchors}:
+        parsers = [(kind, parse) for kind, parse, anchors in _PARSERS if anchor in anchors]
+        begins_word = anchor[0].isalpha() and anchor not in _GERMAN_STREET_TYPES
+        automaton.add_word(anchor, (len(anchor), begins_word, parsers))
     automaton.make_automaton()
     return automaton
 
@@ -172,9 +257,9 @@ def scan(texts: pa.Array) -> Iterator[tuple[str | None, list[tuple[str, int, int
     automaton = _automaton()
     for value, lowered in zip(texts, pc.ascii_lower(texts).fill_null("")):
         text, floors, spans = value.as_py(), defaultdict(int), defaultdict(list)
-        for last, (anchor, parsers) in automaton.iter(lowered.as_py()):
-            start = last + 1 - len(anchor)
-            if anchor[0].isalpha() and text[start - 1 : start].isalpha():
+        for last, (length, begins_word, parsers) in automaton.iter(lowered.as_py()):
+            start = last + 1 - length
+            if begins_word and text[start - 1 : start].isalpha():
                 continue
             for kind, parse in parsers:
                 if start >= floors[kind] and (found := parse(text, start, last + 1, floors[kind])):

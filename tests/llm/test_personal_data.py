@@ -1,5 +1,6 @@
 """All addresses, numbers and keys here are made up for the tests."""
 
+import time
 from hashlib import sha256
 
 import pyarrow as pa
@@ -49,6 +50,17 @@ def test_expansion_finds_what_the_patterns_find(text):
         ("Account no. 1234 5678 is empty", "account", "1234 5678"),
         ('access_token = "abc123def456".', "secret", "abc123def456"),
         ("lives at 221B Old Mill Road, upstairs", "address", "221B Old Mill Road"),
+        ("IBAN ES91 2100 0418 4502 0005 1332 BIC MADEUPXX", "iban", "ES91 2100 0418 4502 0005 1332"),
+        ("Sie wohnt in der Übungsstraße 12a, oben", "address", "Übungsstraße 12a"),
+        ("Büro: Beispieler Straße 5.", "address", "Beispieler Straße 5"),
+        ("an die Max-Muster-Str. 7 senden", "address", "Max-Muster-Str. 7"),
+        ("au 12 bis, rue de l'Exemple Perdu à midi", "address", "12 bis, rue de l'Exemple Perdu"),
+        ("vive en Calle del Ejemplo, 34 desde ayer", "address", "Calle del Ejemplo, 34"),
+        ("write to some.one [AT] example (dot) org!", "spelled_email", "some.one [AT] example (dot) org"),
+        ("some.one(at)example.org.", "spelled_email", "some.one(at)example.org"),
+        ("source:2001:db8::8a2e:370:7334.", "ipv6", "2001:db8::8a2e:370:7334"),
+        ("[2001:DB8:0:0:0:0:2:1]:443", "ipv6", "2001:DB8:0:0:0:0:2:1"),
+        ("card 00:00:5E:00:53:AF: down", "mac", "00:00:5E:00:53:AF"),
     ],
 )
 def test_schemes_and_cues_add_spans(text, kind, found):
@@ -64,12 +76,25 @@ def test_schemes_and_cues_add_spans(text, kind, found):
         "a token of thanks; password: forgotten",
         "3 Long Roads and 4 people down the road",
         "http:// and a @ sign",
+        "IBAN DE00 WORD WORD BIC",
+        "Die Straße 5 Minuten entlang. Der Straße 2 Meter folgen",
+        "la rue Principale, 3 ruelles Étroites y la calle tiene 4 casas",
+        "meet [at] noon, (at) example.org",
+        "at 12:30:45, std::face, a::b, ::1 and 10:20:30:40:50:60",
+        ":".join(["a1"] * 16),
     ],
 )
 def test_lookalikes_are_left_alone(text):
     assert spans_of(text) == []
 
 
+@pytest.mark.parametrize("unit", ["a:", "a::", "ag:", "1.", "1 ", "+1", "a@", "a[at]", "Astraße ", " rue A", "token="])
+def test_a_long_run_of_anchors_is_scanned_in_linear_time(unit):
+    start = time.process_time()
+    spans_of(unit * 50_000)
+    assert time.process_time() - start < 5
+
+
 def test_masking_covers_overlapping_spans_once(documents):
     masked = mask_personal_data(documents(["é a@example.org, http://10.0.0.1/x!", None, "clean"]))
     assert_rows(masked, [(0, "é <EMAIL>, <URL>!"), (1, None), (2, "clean")])

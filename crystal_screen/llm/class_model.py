@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
-from crystal_screen.kernels.ragged import offsets_of, to_lists
-from crystal_screen.llm.corpus import map_texts, share, sums_by_text, texts_of, word_counts
+from crystal_screen.kernels.ragged import to_lists
+from crystal_screen.llm.corpus import map_texts, pack_runs, share, sums_by_text, texts_of, unpack_runs, word_counts
 from crystal_screen.llm.exchange import END, FIRST_WORD, RARE, cluster, exchange_word
-from crystal_screen.llm.words import Words, strings_at, utf8
+from crystal_screen.llm.words import Words
 from crystal_screen.operators.skew import salted_join
 from crystal_screen.storage import materialize, materialized
 
@@ -107,7 +107,7 @@ def train_class_model(docs: DataFrame, settings: Clustering = Clustering()) -> C
 
     def number(portion: pa.RecordBatch) -> dict:
         tokens, lengths, _ = _tokens(portion["text"], words.value)
-        return {"tokens": _packed(tokens, lengths)}
+        return {"tokens": pack_runs(tokens, lengths)}
 
     n_words, n_core = FIRST_WORD + len(frequent), FIRST_WORD + min(len(frequent), settings.core_words)
     in_core = np.where(np.arange(n_words) < n_core, np.arange(n_words), RARE)
@@ -186,15 +186,6 @@ def _tokens(texts: pa.Array, frequent: pa.StringArray) -> tuple[np.ndarray, np.n
     return np.insert(numbers, words.counts.cumsum(), END), words.counts + 1, strings.filter(places.is_null())
 
 
-def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    """Runs of numbers as their bytes, which Spark moves far faster than arrays."""
-    return strings_at(values, values.itemsize * offsets_of(lengths)).view(pa.binary())
-
-
-def _unpacked(runs: pa.BinaryArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(utf8(runs)[0], dtype)
-
-
 def _tally(
     corpus: DataFrame,
     shape: tuple[int, int],
@@ -212,18 +203,18 @@ def _tally(
 
     def sparse(cells: np.ndarray, counts: np.ndarray, origin: pa.Scalar) -> pa.RecordBatch:
         blocks, sizes = np.unique(cells // block_size, return_counts=True)
-        packed = {"cells": _packed((cells % block_size).astype(np.int32), sizes), "counts": _packed(counts, sizes)}
+        packed = {"cells": pack_runs((cells % block_size).astype(np.int32), sizes), "counts": pack_runs(counts, sizes)}
         return pa.record_batch({"block": blocks, "origin": pa.repeat(origin, len(blocks)), **packed})
 
     def dense(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(block_size, np.int64)
         for batch in batches:
-            np.add.at(totals, _unpacked(batch["cells"], np.int32), _unpacked(batch["counts"], np.int64))
+            np.add.at(totals, unpack_runs(batch["cells"], np.int32), unpack_runs(batch["counts"], np.int64))
         return totals
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = np.append(np.int32(END), _unpacked(batch["tokens"], np.int32))
+            tokens = np.append(np.int32(END), unpack_runs(batch["tokens"], np.int32))
             for start in range(0, len(tokens) - 1, _TOKENS_PER_TALLY):
                 run = tokens[start : start + _TOKENS_PER_TALLY + 1]
                 rows, columns = cells_of(run[:-1], run[1:])
@@ -237,12 +228,12 @@ def _tally(
     def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.arange(key[0].as_py(), n_rows, n_blocks)
         summaries = np.array(list(map(summarise, rows, dense(batches).reshape(height, width))), np.int64)
-        yield pa.record_batch({"row": rows, "summary": _packed(summaries, np.full(len(rows), summaries[0].size))})
+        yield pa.record_batch({"row": rows, "summary": pack_runs(summaries, np.full(len(rows), summaries[0].size))})
 
     texts = sql.add(corpus, origin=f"int(spark_partition_id() DIV {_TASKS_PER_MERGE})")
     merged = texts.mapInArrow(count, _TALLIES).groupBy("block", "origin").applyInArrow(merge, _TALLIES)
     found = merged.groupBy("block").applyInArrow(finish, "row bigint, summary binary").toArrow()
-    return found["row"].to_numpy(), _unpacked(found["summary"].combine_chunks(), np.int64)
+    return found["row"].to_numpy(), unpack_runs(found["summary"].combine_chunks(), np.int64)
 
 
 def _count_pairs(corpus: DataFrame, groups: np.ndarray, n_groups: int) -> np.ndarray:

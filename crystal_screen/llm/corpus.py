@@ -9,7 +9,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystal_screen.llm.words import PORTION_BYTES, Words, portions
+from crystal_screen.kernels.ragged import offsets_of
+from crystal_screen.llm.words import PORTION_BYTES, Words, portions, strings_at, utf8
 
 # Tells rows apart even where ids are null or repeated. Rows equal in id and text share it.
 ROW_KEY = "named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64(coalesce(text, '')))"
@@ -56,6 +57,15 @@ def sums_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sums
 
 
+def pack_runs(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Runs of numbers as their bytes, which Spark moves far faster than arrays."""
+    return strings_at(values, values.itemsize * offsets_of(lengths)).view(pa.binary())
+
+
+def unpack_runs(runs: pa.BinaryArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(utf8(runs)[0], dtype)
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """Each lower-cased ``word`` between white space, and its number ``n`` of occurrences."""
 

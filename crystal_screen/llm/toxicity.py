@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
-from crystal_screen.kernels.ragged import lengths_of, to_lists
-from crystal_screen.llm.corpus import map_texts, share, sums_by_text, texts_of
+from crystal_screen.llm.corpus import map_texts, pack_runs, share, sums_by_text, texts_of, unpack_runs
 from crystal_screen.llm.words import NOT_PUNCTUATION, Words, chain, portions, run_starts
 from crystal_screen.operators.ordering import top_per_group
+from crystal_screen.storage import materialized
 
 THRESHOLD = 0.7
 HASH_BITS = 22
@@ -31,6 +31,7 @@ _STEM_BYTES = range(4, 9)
 # The value of each kind of feature. Pairs are many and mostly occur once, so they count for less.
 _KIND_VALUES = np.array([1.0, 0.3, 1.5, 3.0], np.float32)
 _TYPICAL_FEATURES = 600
+_EXAMPLES = "draw bigint, toxic int, n_features bigint, features binary"
 _WEIGHTS = "feature int, weight float"
 
 
@@ -39,7 +40,8 @@ class Training:
     """The settings of FTRL-proximal, named as in the paper, and the bounds of its training sample.
 
     The sample is the first ``max_examples`` labelled documents in a fixed random order, or as many
-    of them as have ``max_features`` features in all.
+    of them as have ``max_features`` features in all. The task that learns receives no more than that,
+    at four bytes a feature, however long the documents are.
     """
 
     alpha: float = 2.0
@@ -90,14 +92,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
 
     def featurize(portion: pa.RecordBatch) -> dict:
         features, counts = _features(portion["text"])
-        return {"draw": portion["draw"], "toxic": portion["toxic"], "features": to_lists(features, counts)}
+        runs = pack_runs(features, counts)
+        return {"draw": portion["draw"], "toxic": portion["toxic"], "n_features": counts, "features": runs}
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _follow_the_regularised_leader(list(_examples(batches, settings.max_features)), settings)
+        model = _follow_the_regularised_leader(list(_examples(batches)), settings)
         yield pa.record_batch({"feature": model.features, "weight": model.weights})
 
-    examples = map_texts(texts, featurize, "draw bigint, toxic int, features array<int>")
-    return ToxicityModel.from_table(examples.repartition(1).sortWithinPartitions("draw").mapInArrow(fit, _WEIGHTS))
+    with materialized(map_texts(texts, featurize, _EXAMPLES)) as examples:
+        in_order = _first_examples(examples, settings.max_features).repartition(1).sortWithinPartitions("draw")
+        return ToxicityModel.from_table(in_order.mapInArrow(fit, _WEIGHTS))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -150,12 +154,17 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _examples(batches: Iterable[pa.RecordBatch], max_features: int) -> Iterator[tuple[np.ndarray, int]]:
+def _first_examples(examples: DataFrame, max_features: int) -> DataFrame:
+    """As many as have ``max_features`` in all. Only the sizes of the bounded sample are fetched to tell."""
+    sizes = examples.select("draw", "n_features").toArrow().sort_by("draw")
+    beyond = sizes["draw"].to_numpy()[sizes["n_features"].to_numpy().cumsum() > max_features]
+    return examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples
+
+
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
     for batch in batches:
-        ends = lengths_of(batch["features"]).cumsum()
-        rows = np.split(batch["features"].flatten().to_numpy(), ends)[: np.count_nonzero(ends <= max_features)]
+        rows = np.split(unpack_runs(batch["features"], np.int32), batch["n_features"].to_numpy().cumsum())
         yield from zip(rows, batch["toxic"].to_pylist())
-        max_features -= ends[-1]
 
 
 def _follow_the_regularised_leader(examples: list[tuple[np.ndarray, int]], settings: Training) -> ToxicityModel:

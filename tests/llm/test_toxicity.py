@@ -49,6 +49,17 @@ def test_an_unseen_inflection_is_known_by_its_stem(spark, documents):
     assert clean < 0.1 and toxic > 0.9
 
 
+def test_the_bound_on_features_takes_the_first_examples_that_fit(spark, documents):
+    # Made up: each text is one short word, which with the intercept makes two features.
+    docs = documents(["ok", "ugh"] * 100)
+    labels = spark.createDataFrame([(number, number % 2) for number in range(200)], LABELS)
+    by_features, by_count, whole = (
+        train_toxicity(docs, labels, settings).weights.tolist()
+        for settings in (Training(max_features=121), Training(max_examples=60), Training())
+    )
+    assert by_features == by_count != whole
+
+
 def test_without_examples_every_text_scores_a_half(spark, documents):
     docs = documents(["some text"] * 50)
     unusable = spark.createDataFrame([(0, None), (None, 1), (99, 1), (1, 7)], LABELS)

@@ -10,7 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crystal_screen.storage import materialize
+from crystal_screen.operators.skew import join_summary
+from crystal_screen.storage import Store, materialize
+
+# Spark's increasing ids hold the partition in the bits above these, and count its rows in these.
+_ROW_NUMBER_BITS = 33
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
@@ -22,6 +26,26 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return df.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], store: Store = materialize) -> DataFrame:
+    """Add the row's ``position`` in its group, from 0, and the ``group_size``.
+
+    Rows that tie get consecutive positions, and may span tasks however many they are. The rows are
+    shuffled once; ``df`` is read twice, so give it a stored table.
+    """
+    serial = F.monotonically_increasing_id()
+    ranged = df.withColumn("_serial", serial).repartitionByRange(*keys, *order, "_serial")
+    numbered = store(ranged.sortWithinPartitions(*keys, *order, "_serial").withColumn("_serial", serial))
+    numbered = numbered.withColumn("_range", F.struct(*keys, F.shiftright("_serial", _ROW_NUMBER_BITS).alias("number")))
+
+    across = _across_ranges(keys)
+    sizes = numbered.groupBy("_range").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
+    earlier = F.zeroifnull(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    whole = F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    shifts = sizes.select("_range", (earlier - F.col("first")).alias("_shift"), whole.alias("group_size"))
+    placed = join_summary(numbered, shifts, ["_range"], "inner")
+    return placed.withColumn("position", F.col("_serial") + F.col("_shift")).drop("_range", "_serial", "_shift")
+
+
 def with_running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
     """Add three sums of each column within the row's group.
 

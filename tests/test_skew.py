@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crystal_screen.operators import skew
 from crystal_screen.operators.components import connected_components
 from crystal_screen.operators.duplicates import near_duplicate_families
-from crystal_screen.operators.ordering import with_previous, with_running_totals
+from crystal_screen.operators.ordering import with_positions, with_previous, with_running_totals
 from crystal_screen.operators.prefilter import possibly_in
 from crystal_screen.operators.validation import with_reason
 from tests.brute_force import graphs
@@ -124,3 +124,12 @@ def test_a_prefilter_loses_no_wanted_row_and_lets_few_others_through(spark):
 def test_a_join_in_tiles_gives_each_pair_once(spark):
     left, right = (spark.range(40).selectExpr(f"id AS {name}", "least(id, 5) AS key") for name in "ab")
     assert_rows(skew.join_in_tiles(left, right, "key", 4), records(left.join(right, "key")))
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1, 100])
+def test_positions_count_through_ties_and_across_ranges(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, id % 2, NULL) AS key", "if(id < 600, 7, id) AS value")
+    groups = {key: sorted(row.value for row in rows.collect() if row.key == key) for key in (None, 0, 1)}
+    expected = [(key, value, len(group), place) for key, group in groups.items() for place, value in enumerate(group)]
+    assert_rows(with_positions(rows, ["key"], ["value"]), expected)

@@ -14,6 +14,7 @@ from crystal_screen.llm.simhash import near_duplicate_groups
 from crystal_screen.llm.token_store import write_tokens
 from crystal_screen.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from crystal_screen.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from crystal_screen.llm.vector_index import build_vector_index
 from crystal_screen.storage import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -27,6 +28,7 @@ URL_RULES = (
 )
 TOXICITY_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
+QUERY_EVERY = 50
 _COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -140,3 +142,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest others for each whose id is a multiple of fifty."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = build_vector_index(vectors, new_folder(spark, "vector-index"))
+    return index.search(vectors.where(f"vec_id % {QUERY_EVERY} = 0"))

@@ -1,11 +1,13 @@
 """The definitions of the corpus operators in plain Python, one text or pair at a time."""
 
+import hashlib
 import math
 import re
 import string
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import xxhash
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -132,3 +134,91 @@ def url_rule(url, rules):
     host = lower(host)
     fitting = [r for r in rules if (host == r.host or host.endswith(f".{r.host}")) and path.startswith(r.path)]
     return host, path, max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(row):
+    values = (row[name] for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(digests, fanout):
+    """The root of a whole tree, and for each digest the slot and the siblings at each level."""
+    proofs, level, width = [[] for _ in digests], digests, 1
+    while len(level) > 1:
+        runs = [level[start : start + fanout] for start in range(0, len(level), fanout)]
+        for number, proof in enumerate(proofs):
+            run, slot = divmod(number // width, fanout)
+            proof.append((slot, runs[run][:slot] + runs[run][slot + 1 :]))
+        level, width = [sha256(*run) for run in runs], width * fanout
+    return level[0], proofs
+
+
+def manifest(rows, fanout=8):
+    """Each row with its leaf, subroot, root and proof."""
+    langs = sorted({row["lang"] for row in rows}, key=lambda lang: (lang is not None, (lang or "").encode()))
+    ordered = sorted(rows, key=lambda row: (row["doc_id"] is not None, row["doc_id"] or 0, leaf(row)))
+    groups = [[row for row in ordered if row["lang"] == lang] for lang in langs]
+    trees = [merkle_tree([leaf(row) for row in group], fanout) for group in groups]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return [
+        (row, leaf(row), subroot, root, proof + upper)
+        for group, (subroot, proofs), upper in zip(groups, trees, upper_proofs)
+        for row, proof in zip(group, proofs)
+    ]
+
+
+def fold(digest, proof):
+    for slot, siblings in proof:
+        digest = sha256(*siblings[:slot], digest, *siblings[slot:])
+    return digest
+
+
+def letter_runs(text):
+    return re.findall("[A-Za-z\u00c0-\u00ff]+", lower(text))
+
+
+def near_words(counts):
+    """For each word, those at an edit distance of one. Short words try every edit, long ones every other word."""
+    letters, near = set("".join(counts)), {}
+    long_words = [word for word in counts if len(word) >= 100]
+    for word in counts:
+        if len(word) > 100:
+            near[word] = {other for other in long_words if _one_edit_apart(word, other)}
+        else:
+            cuts = [(word[:place], word[place + skip :]) for place in range(len(word) + 1) for skip in (0, 1)]
+            edited = {head + letter + tail for head, tail in cuts for letter in ("", *letters)}
+            near[word] = {other for other in edited if other in counts} - {word}
+    return near
+
+
+def _one_edit_apart(first, second):
+    same = next((place for place, (a, b) in enumerate(zip(first, second)) if a != b), min(len(first), len(second)))
+    return first != second and any(first[same + a :] == second[same + b :] for a, b in ((1, 1), (1, 0), (0, 1)))
+
+
+def spelling_groups(counts, ratio=10):
+    near, forms = near_words(counts), {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= ratio * counts[word] else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]
+
+
+def nearest(vectors, query_ids, k=5):
+    """For each query, the id and the cosine of its nearest among the other vectors of a dictionary."""
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), float)
+    lengths, found = np.sqrt((matrix * matrix).sum(axis=1)), {}
+    for query_id in query_ids:
+        query = np.array(vectors[query_id], float)
+        scores = (matrix * query).sum(axis=1) / (lengths * np.sqrt((query * query).sum()))
+        best = [place for place in np.lexsort((ids, -scores))[: k + 1] if ids[place] != query_id][:k]
+        found[query_id] = list(zip(ids[best].tolist(), scores[best].tolist()))
+    return found

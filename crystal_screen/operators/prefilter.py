@@ -1,18 +1,73 @@
-"""Thinning out a large table ahead of a selective join, without shuffling it."""
+"""Thinning out a large table ahead of a selective join, without shuffling it.
+
+The keys of the other side are folded into a split-block Bloom filter (Putze et al., WEA 2007): a key
+picks a block of eight 64-bit words and sets one bit in each. A block is a row, so building the filter is
+one aggregation, and asking it is one broadcast join.
+"""
+
+import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 2**20
+from crystal_screen.functions import sql
 
+_LOG = logging.getLogger(__name__)
 
-def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Every row whose ``key`` occurs in ``wanted``, and a few others; an exact join should follow.
+# About 0.02% of absent keys pass a filter with this many keys per block, and 45% one with the most.
+KEYS_PER_BLOCK = 24
+MAX_KEYS_PER_BLOCK = 150
+# 128 MB of bits, which let 0.7% of absent keys pass at 100 million keys, and 5% at 150 million.
+MAX_BLOCKS = 2**21
+
+_BITS = {f"_word_{number}": f"1L << int((_hash >> {6 * number}) & 63)" for number in range(8)}
+_ALL_SET = sql.all_of(f"({word} & ({bit})) != 0" for word, bit in _BITS.items())
+
+
+def blocks_for(n_keys: int) -> int | None:
+    """The size of a filter for so many keys; None if even the largest that may be broadcast is of no use."""
+    if n_keys > MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
+        return None
+    return min(max(math.ceil(n_keys / KEYS_PER_BLOCK), 1), MAX_BLOCKS)
+
+
+class KeyFilter:
+    """Tells which rows may have a ``key`` (SQL expressions, with commas) that occurs in ``wanted``.
 
-    ``wanted`` is folded into a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, which is
-    broadcast. Beyond some ten million keys it lets more and more rows through, but never loses one.
+    The keys are counted first, and the filter is sized to them. It never loses a row, null keys included.
+    With too many keys nothing is broadcast and every row counts as possible.
     """
-    word = f"pmod(xxhash64({key}) >> 18, {FILTER_WORDS})"
-    bits = " | ".join(f"(1L << int((xxhash64({key}) >> {shift}) & 63))" for shift in (0, 6, 12))
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+
+    def __init__(self, wanted: DataFrame, key: str):
+        self._key = key
+        hashes = wanted.selectExpr(f"xxhash64({key}) AS _hash")
+        if (n_keys := hashes.count()) > MAX_BLOCKS * KEYS_PER_BLOCK:
+            (n_keys,) = hashes.select(F.approx_count_distinct("_hash")).first()
+        self.n_blocks = blocks_for(n_keys)
+        if self.n_blocks:
+            words = {word: f"bit_or({bit})" for word, bit in _BITS.items()}
+            self._blocks = sql.aggregate(sql.add(hashes, _block=self._block()), ["_block"], **words)
+        else:
+            _LOG.warning("%d keys are too many for a filter; all rows go on to the join.", n_keys)
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """Every row whose key is wanted, and a few others; an exact join should follow."""
+        return self._probe(rows, "inner", _ALL_SET) if self.n_blocks else rows
+
+    def impossible(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that :meth:`possible` leaves out."""
+        return self._probe(rows, "left", f"_block IS NULL OR NOT {_ALL_SET}") if self.n_blocks else rows.limit(0)
+
+    def _block(self) -> str:
+        return f"pmod(xxhash64(_hash), {self.n_blocks})"
+
+    def _probe(self, rows: DataFrame, how: str, condition: str) -> DataFrame:
+        hashed = rows.selectExpr("*", f"xxhash64({self._key}) AS _hash")
+        joined = hashed.join(F.broadcast(self._blocks), F.expr(f"{self._block()} = _block"), how)
+        return joined.where(condition).drop("_hash", *self._blocks.columns)
+
+
+def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Every row whose ``key`` occurs in ``wanted``, and a few others; an exact join should follow."""
+    return KeyFilter(wanted, key).possible(rows)

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crystal_screen.operators import skew
+from crystal_screen.operators import prefilter, skew
 from crystal_screen.operators.components import connected_components
 from crystal_screen.operators.duplicates import near_duplicate_families
 from crystal_screen.operators.ordering import with_positions, with_previous, with_running_totals
-from crystal_screen.operators.prefilter import possibly_in
+from crystal_screen.operators.prefilter import KeyFilter, possibly_in
 from crystal_screen.operators.validation import with_reason
 from tests.brute_force import graphs
 from tests.brute_force.crystals import Structure
@@ -121,6 +121,24 @@ def test_a_prefilter_loses_no_wanted_row_and_lets_few_others_through(spark):
     assert wanted.subtract(passed).isEmpty() and passed.count() < 20_100
 
 
+def test_a_prefilter_stays_selective_when_as_full_as_with_a_hundred_million_keys(spark, monkeypatch):
+    shrunk = 1000
+    monkeypatch.setattr(prefilter, "MAX_BLOCKS", prefilter.blocks_for(100_000_000) // shrunk)
+    keys = KeyFilter(spark.range(100_000_000 // shrunk), "id")
+    assert keys.n_blocks == prefilter.MAX_BLOCKS
+    assert keys.possible(spark.range(-100_000, 0)).count() < 1_000
+
+
+@pytest.mark.parametrize("n_keys", [0, 100, 1000])
+def test_a_prefilter_divides_all_rows_even_with_too_many_keys(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(prefilter, "MAX_BLOCKS", 1)
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS id")
+    wanted = rows.where(f"coalesce(id, 0) < {n_keys}")
+    keys = KeyFilter(wanted.union(wanted), "id")
+    assert (keys.n_blocks is None) == (n_keys == 1000) and wanted.subtract(keys.possible(rows)).isEmpty()
+    assert_rows(keys.possible(rows).union(keys.impossible(rows)), records(rows))
+
+
 def test_a_join_in_tiles_gives_each_pair_once(spark):
     left, right = (spark.range(40).selectExpr(f"id AS {name}", "least(id, 5) AS key") for name in "ab")
     assert_rows(skew.join_in_tiles(left, right, "key", 4), records(left.join(right, "key")))

@@ -13,20 +13,20 @@ from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.cif_writer import p1_cif_text
 from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.csv_files import write_csv
-from crystal_screen.sources.file_tree import CIF_FOLDER, as_file_table, read_back, write_files
-from crystal_screen.sources.xyz import IS_FRAME, XYZ_NAMES, split_frames
+from crystal_screen.sources.file_tree import CIF_FOLDER, Files, as_file_table, read_back, write_files
+from crystal_screen.sources.xyz import IS_FRAME, read_frames
 
 SKIPPED_CSV = "skipped"
 
 _WRITTEN_FIELDS = ("element", "label", *AXES, "occupancy")
 
 
-def convert_xyz(spark: SparkSession, files: DataFrame | str, output_dir: str) -> DataFrame:
+def convert_xyz(spark: SparkSession, files: Files, output_dir: str) -> DataFrame:
     """Write each accepted frame as ``<XYZ path>/cif_split/cand_<frame + 1>.cif``.
 
     Sites are labelled by element and running number. Returns the written files with their text.
     """
-    frames = _with_contents(split_frames(as_file_table(spark, files, XYZ_NAMES)).where(IS_FRAME))
+    frames = _with_contents(read_frames(spark, files).where(IS_FRAME))
     site = sql.struct(label="label", **{name: f"atom.{name}" for name in ("element", *AXES, "occupancy")})
     named = sql.compute(
         sql.compute(frames, symbols="atoms.element"),
@@ -46,9 +46,7 @@ def convert_xyz(spark: SparkSession, files: DataFrame | str, output_dir: str) ->
     return _publish(converted, output_dir, "path", "frame")
 
 
-def clean_cif(
-    spark: SparkSession, files: DataFrame | str, elements: Elements, output_dir: str
-) -> DataFrame:
+def clean_cif(spark: SparkSession, files: Files, elements: Elements, output_dir: str) -> DataFrame:
     """Rewrite each readable file at its relative path, with all its atoms in the standard order.
 
     Numbers are rounded to eight decimals. Returns the written files with their text.

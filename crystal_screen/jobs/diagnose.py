@@ -1,7 +1,9 @@
 """Explain failures, and write the detailed diagnosis, the compact one and the Markdown report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from crystal_screen.functions import sql
 from crystal_screen.functions.paths import with_slashes
 from crystal_screen.jobs.predict import FAILURES_CSV
 from crystal_screen.operators.diagnosis import DIAGNOSIS_COLUMNS, POSTPROCESS_FAILED, compact_report, diagnose
@@ -11,9 +13,15 @@ from crystal_screen.schemas import DIAGNOSIS, ERROR_LOG, FAILURES, column_types
 from crystal_screen.sources.cif import CIF_NAMES
 from crystal_screen.sources.cif_faults import locate_faults
 from crystal_screen.sources.commits import published, replacing
-from crystal_screen.sources.csv_files import parse_csv_records, read_csv_by_header, write_csv, write_csv_file
-from crystal_screen.sources.file_tree import as_file_table, list_files, read_files, tree_root
-from crystal_screen.storage import materialize, run_together, write_single_file, write_table
+from crystal_screen.sources.csv_files import (
+    parse_csv_records,
+    read_csv_by_header,
+    read_csv_records,
+    write_csv,
+    write_csv_file,
+)
+from crystal_screen.sources.file_tree import Files, FileTree, as_file_table
+from crystal_screen.storage import materialize, run_together, write_single_file, write_table, write_tables
 
 DETAILED_CSV = "diagnosis_detailed"
 COMPACT_CSV = "diagnosis_compact.csv"
@@ -22,30 +30,32 @@ REPROCESS_CSV = "reprocess"
 QUARANTINE_CSV = "quarantine"
 FAULTS_CSV = "faults"
 COMPARISON_CSV = "comparison.csv"
+LOG_TABLE, MALFORMED_TABLE = "error_log", "malformed"
+
+_NEEDED_FOR_DIAGNOSIS = ("path", "error")
 
 
 def diagnose_failures(
     spark: SparkSession,
     errors: DataFrame | str,
-    files: DataFrame | str,
+    files: Files,
     output_dir: str,
     follow_up: bool = False,
 ) -> DataFrame:
     """Classify the failures in a table or in CSV by their files, and return the diagnosis.
 
-    The CSV may be given as a scoring job's output folder. Its header must name ``path`` and ``error``;
-    malformed records go to ``quarantine``.
+    The log may be given as the output folder of a scoring job or of :func:`ingest_error_log`. A CSV header
+    must name ``path`` and ``error``; malformed records go to ``quarantine``.
 
-    Of a folder tree, only the files that were logged are opened. With ``follow_up``, the job also
-    writes the Markdown report and the list of files whose post-processing has to be run again.
+    A folder tree is not walked: each logged path is opened directly, once. The tree's selection also selects
+    the failures. With ``follow_up``, the job also writes the Markdown report and the list of files whose
+    post-processing has to be run again.
     """
-    malformed = None
-    if isinstance(errors, str):
-        log = published(spark, errors, FAILURES_CSV)
-        errors, malformed = read_csv_by_header(spark, log, ERROR_LOG, required=["path", "error"])
-    if isinstance(files, str):
-        root, paths = tree_root(spark, files), errors.selectExpr(f"{with_slashes('path')} AS path").distinct()
-        files = read_files(list_files(spark, root).join(paths, "path", "left_semi"), root)
+    errors, malformed = _read_log(spark, errors) if isinstance(errors, str) else (errors, None)
+    if not isinstance(files, DataFrame):
+        tree = FileTree.of(spark, files)
+        errors = tree.selection.apply(errors)
+        files = tree.look_up(errors.selectExpr(f"{with_slashes('path')} AS path"))
     diagnosis = diagnose(errors.drop("traceback"), files)
     logged = [name for name in diagnosis.columns if name not in DIAGNOSIS_COLUMNS]
     stored = materialize(diagnosis.select(*DIAGNOSIS_COLUMNS, *logged))
@@ -60,6 +70,31 @@ def diagnose_failures(
     return stored
 
 
+def ingest_error_log(spark: SparkSession, csv_file: str, output_dir: str, range_bytes: int | None = None) -> DataFrame:
+    """Load one compact or debug failure CSV of any size into the typed table ``error_log``, and return that.
+
+    Many tasks share the file, and no text is shuffled. Each row has its ``record_no`` in the file from 1,
+    and the ``line_no`` on which it starts; columns of the log that the file lacks are null, and others are
+    left out. Malformed records keep their numbers and go to the table ``malformed`` with their text.
+    """
+    records = read_csv_records(spark, csv_file, ERROR_LOG, _NEEDED_FOR_DIAGNOSIS, range_bytes)
+    present = [f"row.{name}" for name in column_types(ERROR_LOG) if name in records.schema["row"].dataType.names]
+    columns = StructType.fromDDL(f"record_no bigint, line_no bigint, {ERROR_LOG}, record string")
+    typed = records.select("record_no", "line_no", *present, "record").to(columns)
+    routed = sql.add(typed, table=f"if(record IS NULL, '{LOG_TABLE}', '{MALFORMED_TABLE}')")
+    with replacing(spark, output_dir) as folder:
+        log, _ = write_tables(routed, folder, "table", [LOG_TABLE, MALFORMED_TABLE])
+    return log.drop("record")
+
+
+def _read_log(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame | None]:
+    """The logged failures at a path, and the malformed records if they come as CSV."""
+    table = published(spark, path, LOG_TABLE)
+    if table != path and table.endswith(f"/{LOG_TABLE}"):
+        return spark.read.schema(f"record_no bigint, line_no bigint, {ERROR_LOG}").parquet(table), None
+    return read_csv_by_header(spark, published(spark, path, FAILURES_CSV), ERROR_LOG, _NEEDED_FOR_DIAGNOSIS)
+
+
 def write_diagnosis(stored_diagnosis: DataFrame, folder: str) -> None:
     run_together(
         stored_diagnosis.sparkSession,
@@ -85,7 +120,7 @@ def read_diagnosis(spark: SparkSession, job_dir: str) -> DataFrame:
     return rows
 
 
-def list_faults(spark: SparkSession, files: DataFrame | str, output_dir: str) -> DataFrame:
+def list_faults(spark: SparkSession, files: Files, output_dir: str) -> DataFrame:
     """Write which values of each unreadable CIF file are missing or wrong and where, and return that."""
     faults = materialize(locate_faults(as_file_table(spark, files, CIF_NAMES)))
     with replacing(spark, output_dir) as folder:
@@ -108,7 +143,7 @@ def write_reprocess_queue(errors: DataFrame, files: DataFrame, output_dir: str)
         return write_table(reprocess_queue(errors, files).drop("modified_at"), f"{folder}/work_list")
 
 
-def import_failure_logs(spark: SparkSession, csv_files: DataFrame | str, output_dir: str) -> DataFrame:
+def import_failure_logs(spark: SparkSession, csv_files: Files, output_dir: str) -> DataFrame:
     """Store the records of many small failure CSV files as a table, and quarantine malformed ones.
 
     Returns the rows of both, with their ``file_name`` and a ``malformed`` flag.

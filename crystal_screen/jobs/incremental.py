@@ -15,7 +15,7 @@ from crystal_screen.operators.skew import join_summary
 from crystal_screen.schemas import OUTCOMES
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.commits import KeyedTable, OutputFolder
-from crystal_screen.sources.file_tree import list_files, read_files, tree_root
+from crystal_screen.sources.file_tree import Files, FileTree, read_files
 from crystal_screen.storage import materialized, scratch_tables
 
 MIN_PORTIONS = 8
@@ -39,20 +39,20 @@ class ResumableScoring:
         """
         return self.store.read("outcomes", f"attempt int, {OUTCOMES}")
 
-    def run(self, files: DataFrame | str, attempt: int, files_per_commit: int = FILES_PER_COMMIT) -> int:
+    def run(self, files: Files, attempt: int, files_per_commit: int = FILES_PER_COMMIT) -> int:
         """Score the files that have no stored outcome, and return how many there were.
 
         The remaining work is found once, by path, and set aside in portions that each read only their
         own files: about an eighth of the work, or ``files_per_commit`` if less. Each is stored as soon as
         it is done, so a stop loses only the portions under way.
         """
-        root = tree_root(self.store.spark, files) if isinstance(files, str) else None
-        work = list_files(self.store.spark, root, CIF_NAMES) if root else files
+        tree = None if isinstance(files, DataFrame) else FileTree.of(self.store.spark, files, CIF_NAMES)
+        work = tree.paths(self.store.spark) if tree else files
         with scratch_tables() as store:
             remaining = store(work.select("path").join(self.finished(), "path", "left_anti"))
             if not (n_remaining := remaining.count()):
                 return 0
-            if root:
+            if tree:
                 work = remaining
             elif self.store.visible():
                 work = join_summary(possibly_in(work, remaining, "path"), remaining, ["path"], "left_semi")
@@ -61,7 +61,7 @@ class ResumableScoring:
 
             def score(number: int, folder: str) -> None:
                 portion = divided.where(divided.portion == number)
-                self.write_portion(read_files(portion, root) if root else portion, attempt, folder)
+                self.write_portion(read_files(portion, tree.root) if tree else portion, attempt, folder)
 
             numbers = sorted(divided.select("portion").distinct().collect())
             self.store.append_each([partial(score, number) for (number,) in numbers], PORTIONS_AT_ONCE)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crystal_screen.functions.paths import SOURCE
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.commits import replacing
-from crystal_screen.sources.file_tree import as_file_table, scan_files, scan_listed_files
+from crystal_screen.sources.file_tree import Files, FileTree, as_file_table, scan_files
 from crystal_screen.storage import write_table, write_tables
 
 INVENTORY_TABLE = "files"
@@ -23,20 +23,17 @@ _STRUCTURE = (
 )
 
 
-def take_inventory(
-    spark: SparkSession, root: str, pattern: str, output_dir: str, listing: DataFrame | None = None
-) -> DataFrame:
+def take_inventory(spark: SparkSession, root: FileTree | str, pattern: str, output_dir: str) -> DataFrame:
     """Pack the matching files of a folder tree into the table ``files``, empty ones included.
 
-    Later jobs read that table far faster than they could open the files one by one. With a ``listing``
-    of each ``path``, the tree is not walked, and a listed file that is gone has a row without a size.
+    Later jobs read that table far faster than they could open the files one by one.
     """
-    files = scan_files(spark, root, pattern) if listing is None else scan_listed_files(listing, root, pattern)
+    files = scan_files(spark, root, pattern)
     with replacing(spark, output_dir) as folder:
         return write_table(files, f"{folder}/{INVENTORY_TABLE}")
 
 
-def admit_for_inference(spark: SparkSession, files: DataFrame | str, output_dir: str) -> DataFrame:
+def admit_for_inference(spark: SparkSession, files: Files, output_dir: str) -> DataFrame:
     """Store valid CIF files in ``structures`` and the others in ``quarantine``, both by source.
 
     Returns one row per file, read back from the two tables.

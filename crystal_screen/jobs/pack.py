@@ -10,7 +10,7 @@ from crystal_screen.operators.symmetry import with_atoms
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.csv_files import write_csv
-from crystal_screen.sources.file_tree import as_file_table, read_back, write_files
+from crystal_screen.sources.file_tree import Files, as_file_table, read_back, write_files
 from crystal_screen.storage import materialized, write_table
 
 FRAMES_PER_FILE = 1000
@@ -28,7 +28,7 @@ END"""
 
 
 def pack_cif(
-    spark: SparkSession, files: DataFrame | str, output_dir: str, frames_per_file: int = FRAMES_PER_FILE
+    spark: SparkSession, files: Files, output_dir: str, frames_per_file: int = FRAMES_PER_FILE
 ) -> DataFrame:
     """Write the readable files of each folder, in order of path, as ``<folder>/frames_<number>.extxyz``.
 

@@ -4,28 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.text import TEXT_BYTES
-from crystal_screen.jobs.diagnose import write_diagnosis, write_report
-from crystal_screen.jobs.predict import write_outcomes
+from crystal_screen.jobs.diagnose import read_diagnosis, write_diagnosis, write_report
+from crystal_screen.jobs.predict import PREDICTIONS_CSV, write_outcomes
 from crystal_screen.operators.diagnosis import DIAGNOSIS_COLUMNS, classify, with_share
 from crystal_screen.operators.elements import Elements
 from crystal_screen.operators.scoring import Model, outcomes
+from crystal_screen.schemas import PREDICTIONS
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
-from crystal_screen.sources.commits import replacing
-from crystal_screen.sources.file_tree import as_file_table
+from crystal_screen.sources.commits import OutputFolder, replacing
+from crystal_screen.sources.csv_files import read_csv
+from crystal_screen.sources.file_tree import Files, FileTree, as_file_table
 from crystal_screen.storage import materialize, run_together
 
+LISTING_TABLE = "listing"
+_LISTING = "path string, size_bytes bigint, is_stale boolean"
+_IS_STALE = "size_bytes IS NULL OR coalesce(size_bytes != listed_bytes, false) AS is_stale"
 
-def screen(
-    spark: SparkSession, files: DataFrame | str, elements: Elements, model: Model, output_dir: str
-) -> DataFrame:
+
+def screen(spark: SparkSession, files: Files, elements: Elements, model: Model, output_dir: str) -> DataFrame:
     """Write everything that scoring and diagnosis write, reading each file only once.
 
+    If the files come from a listing with sizes, the table ``listing`` tells each one's ``size_bytes`` now,
+    and whether its entry ``is_stale``: the file is gone or has another size.
+
     Returns the number of files per source and ``outcome``: ``predicted`` or a failure category.
     """
-    # The text decides what is empty. Only a file that could not be opened has no size.
-    size = f"if(size_bytes IS NULL, NULL, {TEXT_BYTES})"
-    sized = sql.compute(as_file_table(spark, files, CIF_NAMES), size_bytes=size)
-    results = classify(materialize(outcomes(parse_cif(sized), elements, model, "size_bytes")))
+    texts = as_file_table(spark, files, CIF_NAMES)
+    if isinstance(files, DataFrame):
+        # The text decides what is empty. Only a file that could not be opened has no size.
+        texts = sql.compute(texts, size_bytes=f"if(size_bytes IS NULL, NULL, {TEXT_BYTES})")
+    sizes = [name for name in ("size_bytes", "listed_bytes") if name in texts.columns]
+    results = classify(materialize(outcomes(parse_cif(texts), elements, model, *sizes)))
     failures = results.where("stage IS NOT NULL")
     diagnosis = failures.select(*DIAGNOSIS_COLUMNS, "frame", "stage", "detail")
     with replacing(spark, output_dir) as folder:
@@ -35,6 +44,8 @@ def screen(
             lambda: write_diagnosis(diagnosis, folder),
             lambda: write_outcomes(results, folder),
         )
+        if "listed_bytes" in sizes:
+            results.selectExpr("path", "size_bytes", _IS_STALE).write.parquet(f"{folder}/{LISTING_TABLE}")
 
     counts = sql.aggregate(
         sql.add(results, outcome="if(stage IS NULL, 'predicted', category)"),
@@ -46,3 +57,19 @@ def screen(
     return with_share(counts, "n_failed").select(
         "source", "outcome", "n_files", "share", "example_path"
     )
+
+
+def screen_listed(root: str, listing: DataFrame, elements: Elements, model: Model, output_dir: str) -> DataFrame:
+    """:func:`screen` every file that a ``listing`` of ``path`` and ``size_bytes`` names, whatever its name.
+
+    The tree is not walked, and texts go from the files straight to the parser. Returns one row per listed
+    path, as read back from the outputs: ``size_bytes`` and ``is_stale``, and either the ``prediction`` or the
+    ``stage`` and ``category`` of the failure. A file that is gone fails as ``file_not_found``.
+    """
+    spark = listing.sparkSession
+    screen(spark, FileTree(root, listing.select("path", "size_bytes"), pattern="*"), elements, model, output_dir)
+    output = OutputFolder(spark, output_dir)
+    predictions = read_csv(spark, f"{output.current()}/{PREDICTIONS_CSV}", PREDICTIONS).select("path", "prediction")
+    failures = read_diagnosis(spark, output_dir).select("path", "stage", "category")
+    judged = output.read(LISTING_TABLE, _LISTING).join(predictions.unionByName(failures, True), "path")
+    return judged.select("path", "size_bytes", "is_stale", "stage", "prediction", "category")

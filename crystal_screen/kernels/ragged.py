@@ -66,6 +66,17 @@ def skipping_nulls(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]
     return on_complete_rows
 
 
+def once_per_value(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Give a costly function of one column each distinct value of a batch only once. Nulls give null."""
+
+    def on_distinct_values(column: pa.Array) -> pa.Array:
+        encoded = column.dictionary_encode()
+        return function(encoded.dictionary).take(encoded.indices)
+
+    on_distinct_values.__name__ = function.__name__
+    return on_distinct_values
+
+
 def in_slices(function: Callable[..., pa.Array], max_rows: int = 1024) -> Callable[..., pa.Array]:
     """Give a function of columns that needs much memory per row at most ``max_rows`` at a time."""
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
+from crystal_screen.functions.numbers import NOISE
 from crystal_screen.storage import collect_bounded
 
 # The periodic table has 118 entries. This leaves room for isotopes and ions under their own names.
@@ -40,3 +41,13 @@ def with_ordered_sites(structures: DataFrame, elements: Elements) -> DataFrame:
     """Put ``sites`` in the standard order, and add their ``old_positions``."""
     ordered = sql.compute(structures, old_positions=standard_order("sites", elements))
     return sql.add(ordered, sites="transform(old_positions, position -> sites[position])")
+
+
+def with_property_gaps(atom_types: DataFrame, elements: Elements, *properties: str) -> DataFrame:
+    """Add ``<property>_gap``: the value that a file states for an ``element``, minus the table's.
+
+    It is null if the element is unknown or either value is null, and 0 if it is only rounding noise.
+    """
+    known = sql.compute(atom_types, _known=elements.lookup("element", *properties))
+    gaps = {f"{name}_gap": f"{name} - _known.{name}" for name in properties}
+    return sql.add(known, **{name: f"if(abs({gap}) < {NOISE}, 0D, {gap})" for name, gap in gaps.items()}).drop("_known")

@@ -1,5 +1,10 @@
 """Recover from a file's path which generator, run and sample it came from."""
 
+import re
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
@@ -7,6 +12,9 @@ from crystal_screen.functions.paths import file_name_of, source_of, with_slashes
 
 _RUN_TIME = r"(?<![0-9])[0-9]{8}(?![0-9])(?:_[0-9]{6}(?![0-9]))?"
 _CONDITIONED_STEM = r"FM([0-9]+)(?:_([0-9]+))?_[0-9]+\z"
+# Folders that say nothing about the run: one that may follow the source, and those that may end a path.
+_OUTPUTS_FOLDER = "outputs"
+_GENERIC_PREFIX, _GENERIC_FOLDER = "cif_", "generated_crystals_cif"
 
 
 def with_provenance(files: DataFrame) -> DataFrame:
@@ -18,32 +26,82 @@ def with_provenance(files: DataFrame) -> DataFrame:
     """
     slashed = sql.add(files, path=with_slashes("path"))
     stem = rf"regexp_replace({file_name_of('path')}, '\\.[^.]*\\z', '')"
-    named = sql.compute(slashed, source=source_of("path"), run=_run(), _stem=stem)
+    named = sql.compute(slashed, source=source_of("path"), run=_run("path"), _stem=stem)
     return sql.add(
         named,
-        run_ts=_run_time(),
+        run_ts=_run_time("run"),
         sample_no=_number_in_stem(r"(?<![0-9])([0-9]+)\z", 1),
         condition_no=_number_in_stem(_CONDITIONED_STEM, 1),
         snapshot_no=_number_in_stem(_CONDITIONED_STEM, 2),
     ).drop("_stem")
 
 
-def _run() -> str:
-    folders = """filter(segments, (name, i) ->
-        i > 0 AND i < size(segments) - 1 AND NOT (i = 1 AND name = 'outputs'))"""
-    is_generic = "startswith(name, 'cif_') OR name = 'generated_crystals_cif'"
+@dataclass(frozen=True)
+class Selection:
+    """The files of some ``sources`` and ``runs``, whose ``run_ts`` is from ``since`` to before ``until``.
+
+    The terms are those of :func:`with_provenance`, and what is not given does not restrict. Since all of
+    them come from the folders of a path, a walk can tell early that a folder holds nothing selected.
+    """
+
+    sources: Collection[str] = ()
+    runs: Collection[str] = ()
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows with a selected ``path``. A Parquet table in path order skips the row groups of other sources."""
+        run = _run(with_slashes("path"))
+        if self.sources:
+            rows = rows.where(" OR ".join(f"startswith(path, {sql.text(source)})" for source in self.sources))
+        for value, allowed in ((source_of("path"), self.sources), (run, self.runs)):
+            if allowed:
+                rows = rows.where(f"{value} IN ({', '.join(map(sql.text, allowed))})")
+        for comparison, limit in ((">=", self.since), ("<", self.until)):
+            if limit:
+                rows = rows.where(f"{_run_time(run)} {comparison} timestamp_ntz'{limit:%Y-%m-%d %H:%M:%S}'")
+        return rows
+
+    def may_lie_in(self, folder: str) -> bool:
+        """Whether a selected file could be in a folder or anywhere below it."""
+        source, *names = re.split(r"[/\\]", folder)
+        names = names[1:] if names[:1] == [_OUTPUTS_FOLDER] else names
+        return (
+            (not self.sources or source in self.sources)
+            and (not self.runs or any(_leads_to_run(names, run.split("/")) for run in self.runs))
+            and self._may_be_in_time("/".join(names))
+        )
+
+    def _may_be_in_time(self, start_of_run: str) -> bool:
+        if not (found := re.search(_RUN_TIME, start_of_run)):
+            return True
+        stamp = found[0] if "_" in found[0] else f"{found[0]}_000000"
+        since, until = (limit and f"{limit:%Y%m%d_%H%M%S}" for limit in (self.since, self.until))
+        return (not since or stamp >= since) and (not until or stamp < until)
+
+
+def _leads_to_run(names: list[str], run: list[str]) -> bool:
+    """Whether folders are on the way to a run's, or generic ones within it."""
+    are_generic = all(name.startswith(_GENERIC_PREFIX) or name == _GENERIC_FOLDER for name in names[len(run) :])
+    return names[: len(run)] == run[: len(names)] and are_generic
+
+
+def _run(path: str) -> str:
+    folders = f"""filter(segments, (name, i) ->
+        i > 0 AND i < size(segments) - 1 AND NOT (i = 1 AND name = '{_OUTPUTS_FOLDER}'))"""
+    is_generic = f"startswith(name, '{_GENERIC_PREFIX}') OR name = '{_GENERIC_FOLDER}'"
     depth = f"array_max(transform(folders, (name, i) -> if({is_generic}, NULL, i + 1)))"
     run = sql.let("folders", folders, f"array_join(slice(folders, 1, {depth}), '/')")
-    return sql.let("segments", "split(path, '/')", run)
+    return sql.let("segments", f"split({path}, '/')", run)
 
 
-def _run_time() -> str:
+def _run_time(run: str) -> str:
     year, *middle, second = (
         f"int(substring(stamp, {start}, {length}))"
         for start, length in ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))
     )
     moment = f"try_make_timestamp_ntz({', '.join([year, *middle, second])})"
-    stamp = f"regexp_substr(run, {sql.text(_RUN_TIME)}) || '_000000'"
+    stamp = f"regexp_substr({run}, {sql.text(_RUN_TIME)}) || '_000000'"
     return sql.let("stamp", stamp, f"if({year} > 0 AND {second} < 60, {moment}, NULL)")
 
 

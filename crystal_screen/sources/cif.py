@@ -14,7 +14,7 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.numbers import NUMBER_PATTERN
 from crystal_screen.functions.text import TEXT_WITHOUT_BOM, lack_of_text
 from crystal_screen.kernels.cif_syntax import CifBatch
-from crystal_screen.kernels.ragged import skipping_nulls, to_lists, to_structs
+from crystal_screen.kernels.ragged import once_per_value, to_lists, to_structs
 from crystal_screen.operators.validation import DEFECT
 from crystal_screen.schemas import ANGLES, AXES, CELL, DECLARED, LENGTHS, SITE
 
@@ -31,6 +31,8 @@ SITE_TAGS = {
     **{axis: f"_atom_site_fract_{axis}" for axis in AXES},
     "occupancy": "_atom_site_occupancy",
 }
+TYPE_SYMBOL_TAG = "_atom_type_symbol"
+TYPE_PROPERTIES = ("electronegativity", "radius", "ionic_radius")
 # Tags that the dialects use for the same thing.
 SPACE_GROUP_TAG = "_symmetry_space_group_name_h-m|_space_group_name_h-m_alt"
 SPACE_GROUP_NO_TAG = "_symmetry_int_tables_number|_space_group_it_number"
@@ -53,15 +55,32 @@ def parse_cif(files: DataFrame) -> DataFrame:
 
     The new columns are those of the structure archive: ``block_name``, ``has_warning``, ``cell``,
     ``space_group``, ``space_group_no``, ``symops``, ``sites``, ``declared``, and ``frame`` (0,
-    unless it is given). Empty files, of which there can be whole runs, never reach the reader.
+    unless it is given). Empty files, of which there can be whole runs, never reach the reader. Nor does
+    a text that its batch has already shown, as a run's snapshots do many times over; that takes no shuffle.
     """
     frame = "frame" if "frame" in files.columns else "0"
     flagged = sql.compute(files, frame=frame, has_warning=HAS_WARNING, _lack=lack_of_text(files.columns))
     text = F.expr(f"if(_lack IS NULL, {TEXT_WITHOUT_BOM}, NULL)")
-    parsed = sql.unpack(flagged, F.arrow_udf(skipping_nulls(read_fields), _FIELDS)(text))
+    parsed = sql.unpack(flagged, F.arrow_udf(once_per_value(read_fields), _FIELDS)(text))
     return sql.compute(parsed, reason=f"coalesce(_lack, {DEFECT})").drop("_lack")
 
 
+def atom_types(files: DataFrame) -> DataFrame:
+    """Replace ``text`` by one row per row of its ``_atom_type_`` loop; of several loops the last counts.
+
+    The new columns are ``type_no`` from 0, whether the file also ``parsed`` as a valid structure, ``element``
+    as written, and the ``TYPE_PROPERTIES``, null where absent or not a number. Files that never mention
+    the loop's key are not parsed at all.
+    """
+    properties = ", ".join(f"{name} double" for name in TYPE_PROPERTIES)
+    read = F.arrow_udf(once_per_value(_read_types), f"array<struct<element string, {properties}>>")
+    mentioning = files.where(F.col("text").rlike(f"(?i){TYPE_SYMBOL_TAG}"))
+    parsed = parse_cif(mentioning).withColumn("_types", read(F.expr(TEXT_WITHOUT_BOM)))
+    kept = [f"`{name}`" for name in files.columns if name != "text"]
+    rows = parsed.selectExpr(*kept, "posexplode(_types) AS (type_no, _type)", "reason IS NULL AS parsed")
+    return rows.selectExpr(*kept, "type_no", "parsed", "_type.*")
+
+
 def read_fields(texts: pa.Array) -> pa.Array:
     """One struct of structure fields for each text of an Arrow batch."""
     batch = CifBatch(texts)
@@ -94,6 +113,12 @@ def _sites(batch: CifBatch) -> pa.Array:
     return to_lists(sites, n_sites)
 
 
+def _read_types(texts: pa.Array) -> pa.Array:
+    tags = (f"_atom_type_{name}" for name in TYPE_PROPERTIES)
+    n_types, (element, *values) = CifBatch(texts).loop(TYPE_SYMBOL_TAG, TYPE_SYMBOL_TAG, *tags)
+    return to_lists(to_structs(element=element, **dict(zip(TYPE_PROPERTIES, map(_numbers, values)))), n_types)
+
+
 def _numbers(values: pa.Array) -> pa.Array:
     numbers = pc.if_else(pc.match_substring_regex(values, f"^{NUMBER_PATTERN}$"), values, None)
     uncertain = pc.ends_with(numbers, ")").fill_null(False)

@@ -1,14 +1,17 @@
 """Standard CSV (RFC 4180), in which Windows paths and multi-line tracebacks stay intact."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.text import TEXT_WITHOUT_BOM
 from crystal_screen.schemas import column_types
-from crystal_screen.storage import materialize, write_single_file
+from crystal_screen.sources.csv_ranges import split_csv_files
+from crystal_screen.sources.folders import split_uri
+from crystal_screen.storage import Location, materialize, write_single_file
 
 # Spark's own defaults escape with a backslash, trim values and keep only milliseconds.
 _DIALECT = {
@@ -23,6 +26,7 @@ _DIALECT = {
 
 _FIELD = r'(?>"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_COMPRESSED_NAME = r"\.(?:bz2|deflate|gz|lz4|snappy|zstd?)\z"
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -41,24 +45,44 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)
 
 
+def read_csv_records(
+    spark: SparkSession, path: str, known: str, required: Collection[str], range_bytes: int | None = None
+) -> DataFrame:
+    """The records of a CSV file or a folder of them. Many tasks share a file, whatever its size.
+
+    Each has its ``file``, its ``record_no`` there from 1, and the ``line_no`` on which it starts. A well-formed
+    one is a ``row`` of the header's columns, with their types in the schema ``known`` or else as text, and
+    null for empty fields. Any other is given as its ``record`` text. A header that lacks a ``required`` column,
+    or differs between the files, is an error. So is a compressed file, which cannot be divided.
+    """
+    files = _csv_files(spark, path)
+    if _any_compressed(files):
+        raise ValueError(f"Unpack {path} first; a compressed file cannot be read by byte ranges.")
+    scheme, authority, _ = split_uri(Location(spark, path).uri)
+    headers, records = split_csv_files(files, f"{scheme}://{authority}/", range_bytes)
+    if len(headers) > 1:
+        raise ValueError(f"The files in {path} have different headers.")
+    names = _column_names(headers[0] if headers else [], required, path)
+    fields = _unquoted("transform(fields, field -> make_valid_utf8(string(field)))")
+    values, fit = _typed(column_types(known).get(name, "string") for name in names)
+    checked = sql.compute(sql.compute(records, _fields=fields), is_good=f"{fit} AND NOT is_cut_off")
+    row = F.when(checked.is_good, F.struct(*(F.expr(value).alias(name) for name, value in zip(names, values))))
+    record = F.expr("if(is_good, NULL, make_valid_utf8(array_join(cast(fields AS array<string>), ',')))")
+    return checked.select("file", "record_no", "line_no", row.alias("row"), record.alias("record"))
+
+
 def read_csv_by_header(
     spark: SparkSession, path: str, known: str, required: Collection[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The well-formed rows of CSV files with one header, and the ``record`` text of the others.
+    """The well-formed rows of :func:`read_csv_records`, and the ``record`` text of the others, both stored.
 
-    Columns are bound by name, with their type in the schema ``known`` or else as text. A header that
-    lacks a ``required`` column, or differs between the files, is an error.
+    Compressed files are accepted too. Spark's own source reads those, each in one task.
     """
-    options = _DIALECT | {"lineSep": None, "multiLine": True}
-    names = [name.removeprefix("\N{BYTE ORDER MARK}") for name in spark.read.csv(path, **options).columns]
-    if absent := [name for name in required if name not in names]:
-        raise ValueError(f"The header of {path} lacks the columns {', '.join(absent)}.")
-    types = column_types(known)
-    schema = StructType([StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in names])
-    checks = {"enforceSchema": False, "columnNameOfCorruptRecord": "_record"}
-    # Spark notices a malformed record only if it reads all columns.
-    records = materialize(spark.read.csv(path, schema.add("_record", "string"), **options, **checks))
-    return records.where("_record IS NULL").drop("_record"), records.selectExpr("_record AS record").dropna()
+    if _any_compressed(_csv_files(spark, path)):
+        records = _read_compressed(spark, path, known, required)
+    else:
+        records = materialize(read_csv_records(spark, path, known, required).select("row", "record"))
+    return records.where("record IS NULL").select("row.*"), records.select("record").dropna()
 
 
 def parse_csv_records(files: DataFrame, schema: str) -> DataFrame:
@@ -74,22 +98,60 @@ def parse_csv_records(files: DataFrame, schema: str) -> DataFrame:
     rows = files.selectExpr(*kept, f"explode(filter({records}, (record, i) -> i > 0)) AS record")
 
     fields = f"regexp_extract_all(',' || record, {sql.text(f',({_FIELD})')})"
+    values, fit = _typed(types.values())
+    return sql.add(sql.compute(rows, _fields=_unquoted(fields)), malformed=f"NOT {fit}").selectExpr(
+        *kept,
+        *(f"if(malformed, NULL, {value}) AS {name}" for name, value in zip(types, values)),
+        "malformed",
+        "record",
+    )
+
+
+def _unquoted(fields: str) -> str:
     value = """CASE
         WHEN field IN ('', '""') THEN NULL
         WHEN field LIKE '"%"' THEN replace(substring(field, 2, length(field) - 2), '""', '"')
         ELSE field END"""
-    split = sql.compute(rows, _fields=f"transform({fields}, field -> {value})")
+    return f"transform({fields}, field -> {value})"
 
-    typed, checks = {}, [f"size(_fields) = {len(types)}"]
-    for position, (name, data_type) in enumerate(types.items()):
+
+def _typed(data_types: Iterable[str]) -> tuple[list[str], str]:
+    """The value of each of ``_fields`` as its type, and whether their number and all their texts fit."""
+    values, checks = [], []
+    for position, data_type in enumerate(data_types):
         field = f"get(_fields, {position})"
-        typed[name] = f"try_cast({field} AS {data_type})"
+        values.append(f"try_cast({field} AS {data_type})")
         if data_type != "string":
-            fits = rf"{typed[name]} IS NOT NULL AND {field} NOT RLIKE '\\A\\s|\\s\\z'"
+            fits = rf"{values[-1]} IS NOT NULL AND {field} NOT RLIKE '\\A\\s|\\s\\z'"
             checks.append(f"({field} IS NULL OR {fits})")
-    return sql.add(split, malformed=f"NOT {sql.all_of(checks)}").selectExpr(
-        *kept,
-        *(f"if(malformed, NULL, {value}) AS {name}" for name, value in typed.items()),
-        "malformed",
-        "record",
-    )
+    return values, sql.all_of([f"size(_fields) = {len(values)}", *checks])
+
+
+def _csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` within its store and the ``size_bytes`` of each file that Spark would read at a location."""
+    within_store = rf"regexp_replace(path, {sql.text(r'^[^/]+(?://[^/]*)?/')}, '') AS path"
+    return spark.read.format("binaryFile").load(path).selectExpr(within_store, "length AS size_bytes")
+
+
+def _any_compressed(files: DataFrame) -> bool:
+    return not files.where(files.path.rlike(_COMPRESSED_NAME)).isEmpty()
+
+
+def _column_names(header: list[str], required: Collection[str], path: str) -> list[str]:
+    """Empty and repeated names get their position, as in Spark's own source."""
+    folded = [name.lower() for name in header]
+    names = [name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{i}" for i, name in enumerate(header)]
+    if absent := [name for name in required if name not in names]:
+        raise ValueError(f"The header of {path} lacks the columns {', '.join(absent)}.")
+    return names
+
+
+def _read_compressed(spark: SparkSession, path: str, known: str, required: Collection[str]) -> DataFrame:
+    options = _DIALECT | {"lineSep": None, "multiLine": True}
+    header = [name.removeprefix("\N{BYTE ORDER MARK}") for name in spark.read.csv(path, **options).columns]
+    types, names = column_types(known), _column_names(header, required, path)
+    schema = StructType([StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in names])
+    checks = {"enforceSchema": False, "columnNameOfCorruptRecord": "_record"}
+    # Spark notices a malformed record only if it reads all columns.
+    records = materialize(spark.read.csv(path, schema.add("_record", "string"), **options, **checks))
+    return records.selectExpr("struct(* EXCEPT (_record)) AS row", "_record AS record")

@@ -4,215 +4,96 @@ Spark's own file sources skip zero-byte files and names that start with an under
 whole listing in one process. Empty files are the most common failure here, so they must be seen.
 """
 
-import errno
-import fnmatch
-import os
-import posixpath
-import re
-from collections import deque
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache, partial, reduce
-from itertools import batched
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions import sql
-from crystal_screen.sources.commits import WRITE_NAME, newest_marker, published
+from crystal_screen.operators.prefilter import possibly_in
+from crystal_screen.operators.provenance import Selection
+from crystal_screen.sources.commits import published
+from crystal_screen.sources.folders import Folder
+from crystal_screen.sources.listing import existing_uri, list_files, task_count, with_matching_name
 from crystal_screen.storage import Location, materialize
 
 CIF_FOLDER = "cif"
 FILES_PER_TASK = 50_000
-FOLDERS_PER_TASK = 2_000
-FOLDERS_IN_FIRST_TASK = 16
 FILES_PER_READ = 64
-REMOTE_REQUESTS_PER_TASK = 16
-
-_PATH_ERRORS = {errno.ENOENT, errno.EACCES, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG}
-_NOT_NAMES = {"", ".", ".."}
-# A byte of a name that is not UTF-8 is listed like %E9.
-_STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_ESCAPED_BYTE = re.compile(rb"%([89A-F][0-9A-F])")
-
-
-class Folder:
-    """A folder as tasks see it. Paths are relative to it and use slashes."""
-
-    def __init__(self, uri: str):
-        scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
-        self._is_local = scheme == "file"
-        scheme = "s3" if scheme == "s3a" else scheme
-        self._fs, top = fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
-        self._prefix = f"{top.rstrip('/')}{path.rstrip('/')}/"
-
-    def children(self, path: str) -> Iterator[tuple[str, bool]]:
-        """The path of each file and folder in a folder, and whether it is a folder."""
-        if self._is_local:
-            # A mounted folder can be listed as a stream, however many files it holds.
-            with os.scandir(self._prefix + path) as entries:
-                for entry in entries:
-                    if entry.is_file() or entry.is_dir(follow_symlinks=False):
-                        yield posixpath.join(path, entry.name), not entry.is_file()
-        else:
-            for entry in self._fs.get_file_info(fs.FileSelector(self._prefix + path)):
-                yield posixpath.join(path, entry.base_name), not entry.is_file
-
-    def visible_writes(self, path: str) -> list[str]:
-        """The names of the finished writes that readers of an output folder should see."""
-
-        def names_in(subfolder: str) -> list[str]:
-            selector = fs.FileSelector(self._prefix + posixpath.join(path, subfolder), allow_not_found=True)
-            return [entry.base_name for entry in self._fs.get_file_info(selector)]
-
-        marker = newest_marker(names_in)
-        return self.read(posixpath.join(path, marker)).decode().split() if marker else []
-
-    def read(self, path: str) -> bytes:
-        location = self._inside(path)
-        if self._is_local and "%" in location and not os.path.exists(location):
-            raw_name = _ESCAPED_BYTE.sub(lambda escape: bytes([int(escape[1], 16)]), location.encode())
-            with open(raw_name, "rb") as file:
-                return file.read()
-        with self._fs.open_input_file(location) as file:
-            return file.read()
-
-    def read_all(self, paths: list[str]) -> list[bytes | None]:
-        """The contents, with None for files that are gone or not permitted."""
-
-        def read_if_possible(path: str) -> bytes | None:
-            try:
-                return self.read(path)
-            except OSError as error:
-                if error.errno not in _PATH_ERRORS:
-                    raise
-                return None
-
-        return self._map(read_if_possible, paths)
-
-    def write_all(self, contents: dict[str, bytes]) -> None:
-        def write(path: str) -> None:
-            with self._fs.open_output_stream(self._inside(path), compression=None) as file:
-                file.write(contents[path])
-
-        for parent in {posixpath.dirname(self._inside(path)) for path in contents}:
-            self._fs.create_dir(parent)
-        self._map(write, list(contents))
-
-    def _inside(self, path: str) -> str:
-        """Paths come from the data, so segments that could lead out of the folder are escaped."""
-        *folders, name = path.replace("\0", "%00").split("/")
-        parent = "".join(f"%{folder}/" if folder in _NOT_NAMES else f"{folder}/" for folder in folders)
-        return self._prefix + parent + (f"%{name}%" if name in _NOT_NAMES else name)
-
-    def _map(self, action: Callable, paths: list[str]) -> list:
-        """Remote stores answer slowly but in parallel, so requests to them overlap."""
-        if self._is_local:
-            return [action(path) for path in paths]
-        with ThreadPoolExecutor(REMOTE_REQUESTS_PER_TASK) as pool:
-            return list(pool.map(action, paths))
-
-
-def tree_root(spark: SparkSession, root: str) -> str:
-    """The output folder of a job that writes CIF files stands for the tree that it wrote last."""
-    return published(spark, root, CIF_FOLDER)
-
-
-def scan_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """``path``, ``size_bytes``, ``sha256`` and ``text`` of all matching files below ``root``."""
-    root = tree_root(spark, root)
-    return read_files(list_files(spark, root, pattern), root)
+
+_STATUS = pa.struct({"size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 
 
-def scan_listed_files(listing: DataFrame, root: str, pattern: str = "*") -> DataFrame:
-    """Like :func:`scan_files`, for a table that already has the ``path`` of each file below ``root``.
+@dataclass(frozen=True)
+class FileTree:
+    """Which files below ``root`` a job should read. Every job takes this in place of a plain root.
 
-    No folder is listed, so one with billions of files is shared out like any other. Object stores keep
-    such tables as inventory reports. Repeated paths count once; null ones and those of folders not at all.
+    With a ``listing``, a table of each ``path`` such as an object store's inventory report, no folder is
+    opened at all, so one with billions of files is shared out like any other. The listing may be out of
+    date: files are read as they are now, and a listed one that is gone has no size. Repeated paths count
+    once; null ones and those of folders not at all. A shell ``pattern`` for the names replaces the job's own.
     """
-    is_wanted = _name_test(pattern)
 
-    @F.arrow_udf("boolean")
-    def has_wanted_name(paths: pa.Array) -> pa.Array:
-        return pa.array([is_wanted(path or "") for path in paths.to_pylist()], pa.bool_())
+    root: str
+    listing: DataFrame | None = None
+    selection: Selection = Selection()
+    pattern: str | None = None
 
-    return read_files(materialize(listing.select("path").where(has_wanted_name("path")).distinct()), root)
+    @classmethod
+    def of(cls, spark: SparkSession, files: "FileTree | str", usual_pattern: str = "*") -> "FileTree":
+        """The output folder of a job that writes CIF files stands for the tree that it wrote last."""
+        tree = cls(files) if isinstance(files, str) else files
+        root = existing_uri(spark, published(spark, tree.root, CIF_FOLDER))
+        return replace(tree, root=root, pattern=tree.pattern or usual_pattern)
 
+    def paths(self, spark: SparkSession) -> DataFrame:
+        """A stored table of each ``path``. A listing's ``size_bytes``, the greatest if several, is ``listed_bytes``."""
+        if self.listing is None:
+            return list_files(spark, self.root, self.pattern or "*", selection=self.selection)
+        listed = with_matching_name(self.selection.apply(self.listing), self.pattern or "*")
+        if "size_bytes" in listed.columns:
+            return materialize(sql.aggregate(listed, ["path"], listed_bytes="max(bigint(size_bytes))"))
+        return materialize(listed.select("path").distinct())
 
-def as_file_table(spark: SparkSession, files: DataFrame | str, pattern: str) -> DataFrame:
-    """Jobs take their files either as a table or as the root of a folder tree."""
-    return scan_files(spark, files, pattern) if isinstance(files, str) else files
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The :meth:`paths` with ``size_bytes``, ``sha256`` and ``text``."""
+        return read_files(self.paths(spark), self.root)
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """Like :meth:`scan` for just the ``path`` values in a table, each opened once, without any walk.
 
-def list_files(
-    spark: SparkSession, root: str, pattern: str = "*", folders_per_task: int = FOLDERS_PER_TASK
-) -> DataFrame:
-    """The ``path`` of every file below ``root`` whose name fits a shell pattern, in any case.
+        The cost follows the number of those paths, not the size of the tree. They must match exactly, case
+        included. If there is a listing, paths that it lacks give no row.
+        """
+        paths = materialize(self.selection.apply(wanted.select("path").dropna()).distinct())
+        if self.listing is not None:
+            listed = possibly_in(self.listing.select("path"), paths, "path")
+            paths = materialize(paths.join(listed.distinct(), "path"))
+        return read_files(paths, self.root)
 
-    A task opens a limited number of the folders that it discovers and hands back the rest, which the
-    next wave of tasks shares out. Of an output folder within the tree, only the visible writes count.
-    """
-    uri = Location(spark, root).uri
-    folders, waves = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
-    while True:
-        allowance = folders_per_task if waves else min(folders_per_task, FOLDERS_IN_FIRST_TASK)
-        found = folders.mapInArrow(partial(_walk, uri, pattern, allowance), "path string, is_folder boolean")
-        handed_back = Observation()
-        waves.append(materialize(found.observe(handed_back, F.count_if("is_folder").alias("n"))))
-        if not handed_back.get["n"]:
-            return reduce(DataFrame.union, waves).where("NOT is_folder").select("path")
-        folders = _share_out(waves[-1].where("is_folder"), "path", handed_back.get["n"] // FOLDERS_PER_TASK)
-
-
-def _share_out(rows: DataFrame, path_column: str, tasks: int) -> DataFrame:
-    """Paths are tiny but each costs a request, so tasks are sized by count rather than by bytes."""
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, tasks), path_column)
-
-
-def _name_test(pattern: str) -> Callable[[str], bool]:
-    """Whether a path ends in a name that fits a shell pattern, in any case."""
-    fits = re.compile(fnmatch.translate(pattern), re.IGNORECASE | re.ASCII).match
-    return lambda path: bool((name := posixpath.basename(path)) and fits(name))
-
-
-def _walk(
-    uri: str, pattern: str, allowance: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The matching files below the given folders, and the subfolders beyond the allowance."""
-    folder, is_wanted = Folder(uri), _name_test(pattern)
-    visible_writes = cache(folder.visible_writes)
-
-    def is_hidden(path: str) -> bool:
-        parent, name = posixpath.split(path)
-        return bool(WRITE_NAME.fullmatch(name)) and name not in visible_writes(parent)
-
-    def entries(queue: deque[str]) -> Iterator[dict]:
-        nonlocal allowance
-        while queue:
-            for path, is_folder in folder.children(queue.popleft()):
-                if is_folder and is_hidden(path):
-                    continue
-                listed = _STRAY_BYTE.sub(lambda stray: f"%{ord(stray[0]) & 255:X}", path)
-                if is_folder and (allowance > 0 or listed != path):
-                    allowance -= 1
-                    queue.append(path)
-                elif is_folder or is_wanted(path):
-                    yield {"path": listed, "is_folder": is_folder}
-
-    for batch in batches:
-        for rows in batched(entries(deque(batch["path"].to_pylist())), FILES_PER_TASK):
-            yield pa.RecordBatch.from_pylist(list(rows))
+
+# Jobs take their files as a table with ``path`` and ``text``, or as a folder tree.
+Files = DataFrame | FileTree | str
+
+
+def as_file_table(spark: SparkSession, files: Files, usual_pattern: str) -> DataFrame:
+    return files if isinstance(files, DataFrame) else FileTree.of(spark, files, usual_pattern).scan(spark)
+
+
+def scan_files(spark: SparkSession, root: FileTree | str, pattern: str = "*") -> DataFrame:
+    """``path``, ``size_bytes``, ``sha256`` and ``text`` of all matching files below ``root``."""
+    return FileTree.of(spark, root, pattern).scan(spark).drop("listed_bytes")
 
 
 def read_files(listing: DataFrame, root: str, path_column: str = "path") -> DataFrame:
-    """Add ``size_bytes``, ``sha256`` and ``text`` to listed files; nulls if one cannot be opened.
+    """Add ``size_bytes``, ``sha256`` and ``text`` to a stored list of files; nulls if one cannot be opened.
 
-    Files are dealt out evenly, however they are spread over folders. Bytes that are not UTF-8 become
+    Files are dealt out in equal ranges of their paths, however they are spread over folders. That keeps
+    a run's repeated snapshots together, so that they are parsed only once. Bytes that are not UTF-8 become
     the replacement character in ``text``.
     """
-    return _with_contents(listing, root, path_column, listing.count() // FILES_PER_TASK)
+    return _with_contents(_in_ranges(listing, path_column), root, path_column)
 
 
 def read_back(manifest: DataFrame, root: str, path_column: str = "path") -> DataFrame:
@@ -220,27 +101,23 @@ def read_back(manifest: DataFrame, root: str, path_column: str = "path") -> Data
 
     As many tasks read the files as wrote them, so they need not be counted.
     """
-    return _with_contents(manifest, root, path_column, len(manifest.inputFiles()))
+    tasks = task_count(manifest.sparkSession, len(manifest.inputFiles()))
+    return _with_contents(manifest.repartition(tasks, path_column), root, path_column)
 
 
-def _with_contents(listing: DataFrame, root: str, path_column: str, tasks: int) -> DataFrame:
+def describe_files(listing: DataFrame, root: str) -> DataFrame:
+    """A stored table of each listed ``path``, its ``size_bytes`` and ``modified_at``; nulls if it is gone."""
     uri = Location(listing.sparkSession, root).uri
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(uri)
         for batch in batches:
-            for start in range(0, len(batch), FILES_PER_READ):
-                rows = batch.slice(start, FILES_PER_READ)
-                contents = folder.read_all(rows[path_column].to_pylist())
-                yield rows.append_column("_content", pa.array(contents, pa.binary()))
+            statuses = folder.describe_all(folder.exactly_named(batch["path"].to_pylist()))
+            yield batch.append_column("status", pa.array(statuses, _STATUS))
 
-    shared = _share_out(listing, path_column, tasks)
-    return sql.add(
-        shared.mapInArrow(read, sql.add(listing, _content="binary(NULL)").schema),
-        size_bytes="bigint(length(_content))",
-        sha256="sha2(_content, 256)",
-        text="make_valid_utf8(string(_content))",
-    ).drop("_content")
+    schema = "path string, status struct<size_bytes bigint, modified_at timestamp>"
+    described = _in_ranges(listing.select("path"), "path").mapInArrow(describe, schema)
+    return materialize(described.select("path", "status.*"))
 
 
 def write_files(files: DataFrame, root: str, path_column: str = "path") -> DataFrame:
@@ -260,3 +137,27 @@ def write_files(files: DataFrame, root: str, path_column: str = "path") -> DataF
             yield batch.drop_columns("text")
 
     return materialize(files.mapInArrow(write, files.drop("text").schema))
+
+
+def _in_ranges(listing: DataFrame, path_column: str) -> DataFrame:
+    tasks = task_count(listing.sparkSession, listing.count() // FILES_PER_TASK)
+    return listing.repartitionByRange(tasks, path_column).sortWithinPartitions(path_column)
+
+
+def _with_contents(shared_out: DataFrame, root: str, path_column: str) -> DataFrame:
+    uri = Location(shared_out.sparkSession, root).uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        for batch in batches:
+            paths = folder.exactly_named(batch[path_column].to_pylist())
+            for start in range(0, len(batch), FILES_PER_READ):
+                contents = folder.read_all(paths[start : start + FILES_PER_READ])
+                yield batch.slice(start, FILES_PER_READ).append_column("_content", pa.array(contents, pa.binary()))
+
+    return sql.add(
+        shared_out.mapInArrow(read, sql.add(shared_out, _content="binary(NULL)").schema),
+        size_bytes="bigint(length(_content))",
+        sha256="sha2(_content, 256)",
+        text="make_valid_utf8(string(_content))",
+    ).drop("_content")

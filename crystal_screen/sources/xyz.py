@@ -2,37 +2,65 @@
 
 A frame is a line with the atom count, a header with ``Lattice="nine numbers"``, and one line per
 atom. Frames are found by their count lines, not by counting ahead, so a broken frame does not take
-the following ones with it.
+the following ones with it, and reading can resume at any count line of a large file.
 """
 
-from pyspark.sql import DataFrame
+import re
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions import lattice, sql
 from crystal_screen.functions.numbers import is_finite, read_number
 from crystal_screen.functions.text import lack_of_text
 from crystal_screen.schemas import AXES
+from crystal_screen.sources.byte_ranges import EARLIER, as_spans, read_spans, survey_ranges
+from crystal_screen.sources.file_tree import Files, FileTree, describe_files, read_files
 
 XYZ_NAMES = "*.*xyz"
+RANGE_BYTES = 2**22
 
 _BEFORE_COUNT_LINE = r"\n(?=[ \t]*+[0-9]++[ \t]*+(?:\n|\z))"
+# The same in the bytes of a file, whose line ends are still as they were written.
+_BEFORE_RAW_COUNT_LINE = re.compile(rb"\n(?=[ \t]*+[0-9]++[ \t]*+(?:\r?\n|\Z))")
 _LATTICE = r'(?<![A-Za-z0-9_])Lattice="([^"]*)"'
 
 # Whether a row stands for a frame, rather than for a file that has none.
 IS_FRAME = "(reason IS NULL OR reason NOT IN ('empty_file', 'unreadable_file', 'no_frames'))"
 
 
+def read_frames(spark: SparkSession, files: Files, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """:func:`split_frames` of a table or a folder tree. The files of a tree also have their ``modified_at``.
+
+    A file of more than ``range_bytes`` is never held whole. Tasks read pieces of about that size, which
+    start at count lines, and its frames keep their numbers. The size of the pieces changes no row.
+    """
+    if isinstance(files, DataFrame):
+        return split_frames(files)
+    tree = FileTree.of(spark, files, XYZ_NAMES)
+    described = describe_files(tree.paths(spark), tree.root)
+    is_large = f"coalesce(size_bytes > {range_bytes}, false)"
+    texts = read_files(described.where(f"NOT {is_large}"), tree.root)
+    if not (large := described.where(is_large)).isEmpty():
+        texts = texts.unionByName(_pieces(large, tree.root, range_bytes), allowMissingColumns=True)
+    return split_frames(texts).drop("sha256")
+
+
 def split_frames(files: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per frame, with ``frame``, ``reason``, ``cell`` and ``sites``.
 
     Sites have wrapped fractional coordinates. ``reason`` is ``bad_lattice``, ``bad_count`` or
     ``bad_atom`` for a rejected frame. A file without frames keeps one row, as frame 0 with the
-    reason ``empty_file``, ``unreadable_file`` or ``no_frames``.
+    reason ``empty_file``, ``unreadable_file`` or ``no_frames``. A row that holds only a piece of a
+    file names the number of its ``first_frame``.
     """
     pieces = rf"split('\n' || replace(text, '\r\n', '\n'), {sql.text(_BEFORE_COUNT_LINE)})"
-    kept = [f"`{name}`" for name in files.columns if name != "text"]
+    kept = [f"`{name}`" for name in files.columns if name not in ("text", "first_frame")]
     frames = files.selectExpr(
         *kept,
         f"{lack_of_text(files.columns)} AS _lack",
+        "first_frame" if "first_frame" in files.columns else "0 AS first_frame",
         f"posexplode_outer(filter({pieces}, (piece, i) -> i > 0)) AS (frame, _frame_text)",
     )
     lines = sql.compute(frames, _lines=r"split(_frame_text, '\n')")
@@ -55,7 +83,7 @@ def split_frames(files: DataFrame) -> DataFrame:
     placed = sql.compute(checked, sites=f"if(reason IS NULL, {_sites()}, NULL)")
     return placed.selectExpr(
         *kept,
-        "coalesce(frame, 0) AS frame",
+        "coalesce(frame, 0) + coalesce(first_frame, 0) AS frame",
         "reason",
         "false AS has_warning",
         "if(reason IS NULL, cell, NULL) AS cell",
@@ -64,6 +92,34 @@ def split_frames(files: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(files: DataFrame, uri: str, range_bytes: int) -> DataFrame:
+    """The ``text`` of whole frames that start in each byte range. Of a file without any, only the first range."""
+
+    def survey(_: BinaryIO, start: int, lines: bytes) -> dict:
+        offsets = [found.start() for found in _BEFORE_RAW_COUNT_LINE.finditer(b"\n" + lines)]
+        return {"n_frames": len(offsets), "first_record": start + offsets[0] if offsets else None}
+
+    def piece(span: dict, content: bytes) -> dict:
+        described = {name: [span[name]] for name in ("path", "size_bytes", "first_frame")}
+        return described | {"micros": pa.array([span["micros"]], pa.int64()), "content": [content]}
+
+    ranges = survey_ranges(files, uri, range_bytes, survey, "n_frames bigint, first_record bigint")
+    counted = sql.add(
+        ranges.join(files.selectExpr("path", "unix_micros(modified_at) AS micros"), "path"),
+        first_frame=f"coalesce(sum(n_frames) {EARLIER}, 0)",
+        has_frames="sum(n_frames) OVER (PARTITION BY path) > 0",
+    )
+    spans = as_spans(counted).unionByName(counted.where("start = 0 AND NOT has_frames").drop("first_record"))
+    schema = "path string, size_bytes bigint, first_frame bigint, micros bigint, content binary"
+    return read_spans(spans, uri, piece, schema).selectExpr(
+        "path",
+        "size_bytes",
+        "int(first_frame) AS first_frame",
+        "timestamp_micros(micros) AS modified_at",
+        "make_valid_utf8(string(content)) AS text",
+    )
+
+
 def _fields(line: str) -> str:
     return rf"array_remove(split(replace({line}, '\t', ' '), ' '), '')"
 

@@ -7,6 +7,7 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.numbers import percent
 from crystal_screen.functions.paths import source_of, with_slashes
 from crystal_screen.operators.ordering import top_per_group
+from crystal_screen.operators.prefilter import possibly_in
 from crystal_screen.operators.skew import salted_join
 from crystal_screen.schemas import DIAGNOSIS, column_types
 from crystal_screen.sources.cif import HAS_WARNING
@@ -47,10 +48,12 @@ def with_logged_source(errors: DataFrame) -> DataFrame:
 def attach_evidence(errors: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``source``, and the ``size_bytes`` and ``has_warning`` of the logged file.
 
-    Texts are reduced to one flag before the join, so none is shuffled.
+    Files that are not logged are dropped where they are read, and the texts of the others are reduced to
+    one flag. So the shuffle follows the size of the log, not that of the corpus.
     """
-    facts = files.selectExpr("path", "size_bytes", f"{HAS_WARNING} AS has_warning")
-    return salted_join(with_logged_source(errors), facts, ["path"])
+    logged = with_logged_source(errors)
+    likely = possibly_in(files.select("path", "size_bytes", "text"), logged, "path").where("size_bytes IS NOT NULL")
+    return salted_join(logged, likely.selectExpr("path", "size_bytes", f"{HAS_WARNING} AS has_warning"), ["path"])
 
 
 def classify(evidence: DataFrame) -> DataFrame:

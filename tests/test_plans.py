@@ -77,6 +77,19 @@ def test_no_file_text_is_shuffled(run, no_automatic_broadcasts, query):
     assert "path" in shuffled and "text" not in shuffled
 
 
+def test_files_that_are_not_logged_are_dropped_before_any_shuffle(inputs, no_automatic_broadcasts):
+    def below(node):
+        children = [node.executedPlan()] if node.nodeName() == "AdaptiveSparkPlan" else []
+        children += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+        children += [node.children().apply(i) for i in range(node.children().size())]
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        return own + [count for child in children for count in below(child)]
+
+    diagnosis = diagnose(materialize(inputs.table("prediction_errors").limit(10)), inputs.table("cif_files"))
+    assert len(diagnosis.collect()) == 10
+    assert 0 < max(below(diagnosis._jdf.queryExecution().executedPlan())) <= 10
+
+
 def test_a_merge_shuffles_no_text(spark, inputs, no_automatic_broadcasts, monkeypatch, tmp_path):
     shuffled = set()
     monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: shuffled.update(columns_shuffled(rows)))

@@ -2,10 +2,13 @@
 
 import pickle
 import posixpath
+import sys
 import traceback
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -16,15 +19,17 @@ from pyspark.sql import functions as F
 from crystal_screen.functions import sql
 from crystal_screen.kernels.ragged import to_rows, to_structs
 from crystal_screen.operators.features import FEATURE_VECTOR, FEATURES
-from crystal_screen.sources.file_tree import Folder
+from crystal_screen.sources.folders import Folder
 from crystal_screen.storage import Location
 
+MODELS_PER_WORKER = 2
+
 _ANSWER = "prediction double, model_error string, model_traceback string"
 
 
 @dataclass(frozen=True)
 class SuppliedModel:
-    """Scores with whatever ``load`` returns, which is called once in each task.
+    """Scores with whatever ``load`` returns, which each Python worker calls only once.
 
     That is a function, or an object with a ``predict`` method, from a pandas DataFrame of features
     to one number per row. It is given the columns in ``features``; rows that lack one of them are
@@ -34,6 +39,8 @@ class SuppliedModel:
 
     load: Callable[[], object]
     features: Sequence[str]
+    # Tells this model from others in the workers, even from one that was opened earlier at the same path.
+    identity: str = field(default_factory=lambda: uuid.uuid4().hex, init=False)
 
     @classmethod
     def checked(cls, load: Callable[[], object], features: Sequence[str] | None = None) -> "SuppliedModel":
@@ -68,7 +75,7 @@ class SuppliedModel:
 
     def predict(self, features: DataFrame) -> DataFrame:
         def answers(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            model = self.load()
+            model = _kept_in_worker(self.identity, self.load)
             for featurized, vectors in batches:
                 rows = pd.DataFrame(to_rows(vectors, len(FEATURES)), columns=FEATURES)[list(self.features)]
                 usable = rows[featurized.to_numpy(zero_copy_only=False)].dropna()
@@ -78,6 +85,20 @@ class SuppliedModel:
         return sql.unpack(features, answer)
 
 
+def _kept_in_worker(identity: str, load: Callable[[], object]) -> object:
+    """Load a model unless this process still holds it, as it does the few that it used last.
+
+    This module's own variables are made anew for each task, since its code travels with the task. A
+    broadcast would not do either: a worker drops those whenever it serves another step, such as parsing.
+    """
+    name = "crystal_screen_worker_models"
+    models = vars(sys.modules.setdefault(name, ModuleType(name))).setdefault("by_identity", {})
+    if identity not in models and len(models) >= MODELS_PER_WORKER:
+        del models[next(iter(models))]
+    models[identity] = models.pop(identity) if identity in models else load()
+    return models[identity]
+
+
 def _input_width(model: object, names: Sequence[str]) -> int:
     """The number of inputs that a model declares, or else the one on which a trial row succeeds.
 

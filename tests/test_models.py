@@ -1,5 +1,6 @@
 """Models that are broken, degenerate or supplied by the caller."""
 
+import os
 import pickle
 
 import numpy as np
@@ -177,3 +178,21 @@ def test_held_out_labels_and_layout_do_not_influence_the_forest(spark, tmp_path)
 def test_classifier_without_training_rows_or_with_one_class(spark, tmp_path, fold, probability):
     tested = train_magnetic_classifier(examples(spark, 4, "1D", fold=fold), str(tmp_path))
     assert {row.probability for row in tested.collect()} == {probability}
+
+
+def test_a_worker_loads_a_model_once_and_a_new_model_anew(spark, tmp_path):
+    log = tmp_path / "loads"
+
+    def opened(value):
+        def load():
+            with log.open("a") as lines:
+                lines.write(f"{value} {os.getpid()}\n")
+            return lambda rows: np.full(len(rows), value)
+
+        return SuppliedModel(load, ["density"])
+
+    rows = examples(spark, 96, "1D").selectExpr("*", "true AS featurized").repartition(96)
+    for value in (1.0, 2.0):
+        assert {row.prediction for row in opened(value).predict(rows).collect()} == {value}
+    loads = log.read_text().splitlines()
+    assert len(loads) == len(set(loads)) < 2 * 96

@@ -76,10 +76,12 @@ def route_outcomes(outcome_rows: DataFrame, *keep: str) -> tuple[DataFrame, Data
 
 
 def _parse_detail() -> str:
-    """The reason and the first values at fault, such as ``bad_cell: a, b`` or ``bad_site: row 3 x``."""
+    """The reason and the first values at fault, such as ``bad_cell: a, b``, and how many more there are."""
     named = "concat_ws(' ', 'row ' || nullif(f.row_no, 0), nullif(f.field, ''))"
-    first = f"slice(filter({FAULTS}, f -> f.reason = reason), 1, {FAULTS_IN_DETAIL})"
-    return f"trim(TRAILING ': ' FROM reason || ': ' || array_join(transform({first}, f -> {named}), ', '))"
+    first = f"array_join(transform(slice(faults, 1, {FAULTS_IN_DETAIL}), f -> {named}), ', ')"
+    more = f"if(size(faults) > {FAULTS_IN_DETAIL}, ' and ' || (size(faults) - {FAULTS_IN_DETAIL}) || ' more', '')"
+    listed = sql.let("faults", f"filter({FAULTS}, f -> f.reason = reason)", f"{first} || {more}")
+    return f"trim(TRAILING ': ' FROM reason || ': ' || {listed})"
 
 
 def _stage_trace() -> str:

@@ -152,6 +152,12 @@ def test_failures_name_the_value_at_fault_and_group_by_signature(spark, inputs):
     )
 
 
+def test_a_failure_tells_how_many_more_values_are_at_fault(spark, inputs):
+    files = table(spark, "cif_files", [file("a.cif", cif_text([("Fe", "?", "?", "?")] * 3))])
+    (failure,) = outcomes(parse_cif(files), inputs.elements, inputs.model()).collect()
+    assert failure.detail.endswith("row 2 y, row 2 z and 3 more")
+
+
 def test_a_file_that_could_not_be_opened_is_not_empty_and_not_final(spark, inputs, tmp_path):
     listing = spark.createDataFrame([("empty.cif",), ("gone.cif",)], "path string")
     files = read_files(listing, write_tree(tmp_path / "cif", {"empty.cif": ""}))

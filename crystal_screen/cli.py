@@ -5,12 +5,15 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.jobs import convert, diagnose, incremental, ingest, pack, predict, screen, train
+from crystal_screen.jobs.archive import Archive
 from crystal_screen.models.loading import load_model
 from crystal_screen.operators.elements import Elements
+from crystal_screen.operators.provenance import Selection
 from crystal_screen.operators.scoring import Model
 from crystal_screen.plans import (
     changes,
@@ -23,7 +26,9 @@ from crystal_screen.plans import (
 )
 from crystal_screen.plans.inputs import Inputs
 from crystal_screen.session import build_session
+from crystal_screen.sources.cif import CIF_NAMES
 from crystal_screen.sources.commits import published, replacing
+from crystal_screen.sources.file_tree import Files, FileTree
 from crystal_screen.sources.periodic_table import periodic_table
 from crystal_screen.streaming import monitoring, scoring
 from crystal_screen.streaming.feed import read_feed
@@ -96,9 +101,20 @@ class Commands:
 
     def inventory(self) -> None:
         """Pack a folder tree into a table of path, size and text."""
-        table, column = self.options.listing, self.options.listing_column
-        listing = self.spark.read.parquet(table).select(column).toDF("path") if table else None
-        ingest.take_inventory(self.spark, self.options.root, self.options.pattern, self.output, listing)
+        ingest.take_inventory(self.spark, self._tree(self.options.root), CIF_NAMES, self.output)
+
+    def archive(self) -> None:
+        """Add the structures of CIF and extended-XYZ files to the archive in the output folder, each only once."""
+        options, archive = self.options, Archive(self.spark, self.output)
+        if options.start_from:
+            archive.start_from(self.spark.read.parquet(options.start_from))
+        tables = options.cif_table, options.xyz_table
+        if options.dir or any(tables):
+            print(f"Added {archive.merge(*(self._files_in(options.dir, table) for table in tables))} structures.")
+
+    def explain(self) -> None:
+        """Divide a tree ensemble's prediction for each CIF file among the features."""
+        predict.explain_cif(self.spark, self._files(), *self._scoring(), self.output)
 
     def admit(self) -> None:
         """Store valid CIF files as typed structures, and quarantine the others."""
@@ -108,6 +124,10 @@ class Commands:
         """Load the failure CSV files of earlier jobs, and quarantine malformed records."""
         diagnose.import_failure_logs(self.spark, self._files(), self.output)
 
+    def ingest_log(self) -> None:
+        """Load one failure CSV of any size into a typed table; the output folder then serves as --errors-csv."""
+        diagnose.ingest_error_log(self.spark, self.options.csv_file, self.output)
+
     def convert(self) -> None:
         """Split extended-XYZ files into one P 1 CIF file per frame."""
         convert.convert_xyz(self.spark, self._files(), self.output)
@@ -143,8 +163,22 @@ class Commands:
         with replacing(self.spark, self.output) as folder:
             result.write.parquet(f"{folder}/result")
 
-    def _files(self) -> DataFrame | str:
-        return self.options.dir or self._table(self.options.files_table)
+    def _files(self) -> Files:
+        return self._files_in(self.options.dir, self.options.files_table)
+
+    def _files_in(self, root: str | None, table: str | None) -> Files | None:
+        return self._selection().apply(self._table(table)) if table else root and self._tree(root)
+
+    def _tree(self, root: str) -> FileTree:
+        listing = None
+        if path := self.options.listing:
+            table = self.spark.read.parquet(published(self.spark, path, screen.LISTING_TABLE))
+            sizes = [table[name].alias("size_bytes") for name in table.columns if name == self.options.size_column]
+            listing = table.select(table[self.options.listing_column].alias("path"), *sizes)
+        return FileTree(root, listing, self._selection(), self.options.pattern)
+
+    def _selection(self) -> Selection:
+        return Selection(self.options.source, self.options.run, self.options.since, self.options.until)
 
     def _table(self, path: str) -> DataFrame:
         return self.spark.read.parquet(published(self.spark, path, ingest.INVENTORY_TABLE))
@@ -162,7 +196,16 @@ class Commands:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    source, elements, model, tables = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    tree, elements, model, tables = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    tree.add_argument("--listing", help="Parquet table of the paths below the root, in place of walking it")
+    tree.add_argument("--listing-column", default="path", help="that table's column of paths")
+    tree.add_argument("--size-column", default="size_bytes", help="its column of sizes, if it has one")
+    tree.add_argument("--pattern", help="shell pattern for file names, in place of the usual one")
+    tree.add_argument("--source", action="append", default=[], help="only this source; may be repeated")
+    tree.add_argument("--run", action="append", default=[], help="only this run; may be repeated")
+    tree.add_argument("--since", type=datetime.fromisoformat, help="only runs whose folder is dated then or later")
+    tree.add_argument("--until", type=datetime.fromisoformat, help="only runs whose folder is dated earlier")
+    source = argparse.ArgumentParser(add_help=False, parents=[tree])
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--dir", "--cif-dir", help="root of a folder tree, or the output folder of a job")
     either.add_argument("--files-table", help="Parquet table of path, size_bytes and text, or an inventory")
@@ -183,10 +226,10 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    for action in (Commands.predict, Commands.predict_xyz, Commands.screen):
+    for action in (Commands.predict, Commands.predict_xyz, Commands.screen, Commands.explain):
         command(action, source, elements, model)
     command(Commands.diagnose, source).add_argument(
-        "--errors-csv", required=True, help="failures as CSV, or the output folder of a scoring job"
+        "--errors-csv", required=True, help="failures as CSV, or the output folder of predict or ingest-log"
     )
     resume = command(Commands.resume, source, elements, model)
     resume.add_argument("--attempt", type=int, default=1)
@@ -203,11 +246,14 @@ def build_parser() -> argparse.ArgumentParser:
     compare.add_argument("before")
     compare.add_argument("after")
 
-    inventory = command(Commands.inventory)
-    inventory.add_argument("root")
-    inventory.add_argument("--pattern", default="*.cif", help="shell pattern for file names")
-    inventory.add_argument("--listing", help="Parquet table of the paths below the root, in place of walking it")
-    inventory.add_argument("--listing-column", default="path", help="that table's column of paths")
+    command(Commands.inventory, tree).add_argument("root")
+    command(Commands.ingest_log).add_argument("csv_file")
+
+    archive = command(Commands.archive, tree)
+    archive.add_argument("--start-from", help="Parquet table of structures with which a new archive begins")
+    archive.add_argument("--dir", help="root of a folder tree with files of either kind")
+    archive.add_argument("--cif-table", help="Parquet table of CIF files, in place of those in the tree")
+    archive.add_argument("--xyz-table", help="Parquet table of extended-XYZ files, likewise")
 
     stream = command(Commands.stream, elements)
     stream.add_argument("job", choices=SCORING_STREAMS | OTHER_STREAMS)
@@ -225,6 +271,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if getattr(options, "job", None) in SCORING_STREAMS and not options.model_file:
         parser.error(f"the {options.job} stream needs --model-file")
+    if getattr(options, "files_table", None) and (options.listing or options.pattern):
+        parser.error("--listing and --pattern go with a folder tree, not with --files-table")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("crystal_screen").setLevel(logging.INFO)
     options.action(Commands(SparkSession.getActiveSession() or build_session(), options))

@@ -4,24 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.paths import source_of
+from crystal_screen.models.examples import complete_features
+from crystal_screen.models.shapley import explain_trees
+from crystal_screen.models.trees import TreeEnsemble
 from crystal_screen.operators.elements import Elements
 from crystal_screen.operators.scoring import Model, outcomes, route_outcomes
 from crystal_screen.schemas import FAILURES, PREDICTIONS
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
 from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.csv_files import read_csv, write_csv
-from crystal_screen.sources.file_tree import as_file_table
-from crystal_screen.sources.xyz import XYZ_NAMES, split_frames
-from crystal_screen.storage import materialize, run_together
+from crystal_screen.sources.file_tree import Files, as_file_table
+from crystal_screen.sources.xyz import read_frames
+from crystal_screen.storage import materialize, materialized, run_together, write_table
 
 PREDICTIONS_CSV = "predictions"
 FAILURES_CSV = "failures"
 DEBUG_FAILURES_CSV = "failures_debug"
+CONTRIBUTIONS_TABLE = "contributions"
 
 
-def predict_cif(
-    spark: SparkSession, files: DataFrame | str, elements: Elements, model: Model, output_dir: str
-) -> DataFrame:
+def predict_cif(spark: SparkSession, files: Files, elements: Elements, model: Model, output_dir: str) -> DataFrame:
     """Score a folder tree or a table of CIF files. Each file becomes a prediction or a failure."""
     structures = parse_cif(as_file_table(spark, files, CIF_NAMES))
     with replacing(spark, output_dir) as folder:
@@ -29,16 +31,26 @@ def predict_cif(
     return read_outcomes(spark, folder)
 
 
-def predict_xyz(
-    spark: SparkSession, files: DataFrame | str, elements: Elements, model: Model, output_dir: str
-) -> DataFrame:
+def predict_xyz(spark: SparkSession, files: Files, elements: Elements, model: Model, output_dir: str) -> DataFrame:
     """Score every frame of extended-XYZ files. A file without frames is one failure."""
-    structures = split_frames(as_file_table(spark, files, XYZ_NAMES))
+    structures = read_frames(spark, files)
     with replacing(spark, output_dir) as folder:
         write_outcomes(materialize(outcomes(structures, elements, model)), folder)
     return read_outcomes(spark, folder)
 
 
+def explain_cif(spark: SparkSession, files: Files, elements: Elements, model: Model, output_dir: str) -> DataFrame:
+    """Store and return the ``contributions`` of the features to each file's prediction by a tree ensemble.
+
+    The baseline is the average of these files. Those that lack a feature give no rows.
+    """
+    if not isinstance(model, TreeEnsemble):
+        raise ValueError("Only a model that is stored as a table of tree nodes can be explained.")
+    complete = complete_features(parse_cif(as_file_table(spark, files, CIF_NAMES)), elements, "path")
+    with materialized(complete) as features, replacing(spark, output_dir) as folder:
+        return write_table(explain_trees(features, model, ["path"]), f"{folder}/{CONTRIBUTIONS_TABLE}")
+
+
 def write_outcomes(stored_outcomes: DataFrame, folder: str) -> None:
     predictions, failures = route_outcomes(stored_outcomes)
     run_together(

@@ -30,6 +30,10 @@ class Tree(NamedTuple):
     right: np.ndarray
     estimate: np.ndarray
 
+    def child(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Where each of some inner nodes sends a value of its feature."""
+        return np.where(np.isnan(value), -1, np.where(value <= self.threshold[node], self.left[node], self.right[node]))
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -44,7 +48,7 @@ class TreeEnsemble:
 
     def predict(self, features: DataFrame) -> DataFrame:
         walked = sql.add(features, _estimates="cast(array() AS array<double>)")
-        for pass_no, trees in enumerate(self._groups_of_trees()):
+        for pass_no, trees in enumerate(self.groups_of_trees()):
             walked = materialize(walked) if pass_no else walked
             walked = walked.withColumn("_estimates", F.concat("_estimates", self._walk(trees)))
 
@@ -54,7 +58,8 @@ class TreeEnsemble:
         summary = sql.let("mean", f"if(featurized, {mean}, NULL)", result)
         return sql.unpack(walked, F.expr(summary)).drop("_estimates")
 
-    def _groups_of_trees(self) -> Iterator[list[Tree]]:
+    def groups_of_trees(self) -> Iterator[list[Tree]]:
+        """All trees, in at least one group, with no more than ``max_nodes`` nodes in each."""
         remaining = self.nodes
         while len(nodes := remaining.limit(self.max_nodes + 1).toArrow()) > self.max_nodes:
             first_left_out = remaining.orderBy("tree_no").offset(self.max_nodes).first().tree_no
@@ -106,7 +111,6 @@ def _reached_estimates(tree: Tree, rows: np.ndarray) -> np.ndarray:
         if step.bit_count() == 1:
             milestone = node.copy()
         here = node[walking]
-        value = rows[walking, tree.feature[here]]
-        child = np.where(value <= tree.threshold[here], tree.left[here], tree.right[here])
-        node[walking] = np.where(np.isnan(value) | (child == milestone[walking]), -1, child)
+        child = tree.child(here, rows[walking, tree.feature[here]])
+        node[walking] = np.where(child == milestone[walking], -1, child)
     return tree.estimate[node]

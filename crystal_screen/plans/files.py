@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from crystal_screen.functions.lattice import volume
 from crystal_screen.functions.paths import with_slashes
 from crystal_screen.jobs import convert, ingest, pack
+from crystal_screen.jobs.archive import Archive
 from crystal_screen.operators.composition import with_composition
+from crystal_screen.operators.elements import with_property_gaps
 from crystal_screen.operators.provenance import with_provenance
 from crystal_screen.operators.reconciliation import reconcile_frames
 from crystal_screen.plans.inputs import Inputs
 from crystal_screen.schemas import CELL_FIELDS
-from crystal_screen.sources.cif import parse_cif
+from crystal_screen.sources.cif import atom_types, parse_cif
 from crystal_screen.sources.xyz import IS_FRAME, split_frames
 from crystal_screen.storage import new_folder
 
@@ -46,6 +48,21 @@ def parse_cif_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.fillna({"occupancy": 1.0})
 
 
+def parse_atom_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The element properties that CIF files state themselves, and how far they are from the element table's."""
+    inputs = Inputs(spark, data_dir)
+    stated = atom_types(inputs.cif_files().select("path", "text"))
+    return with_property_gaps(stated, inputs.elements, "electronegativity", "radius")
+
+
+def merge_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all CIF files and XYZ frames into a copy of the archive, and tell which row holds each."""
+    inputs, archive = Inputs(spark, data_dir), Archive(spark, new_folder(spark, "archive"))
+    archive.start_from(inputs.table("structures", spread_by="structure_id"))
+    archive.merge(inputs.cif_files(), inputs.xyz_files())
+    return archive.links()
+
+
 def admit_for_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid CIF files as typed structures, quarantine the rest, and list both."""
     files = Inputs(spark, data_dir).cif_files()

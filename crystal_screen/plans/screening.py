@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from crystal_screen.jobs.predict import predict_cif, predict_xyz
 from crystal_screen.jobs.screen import screen
 from crystal_screen.models.evaluation import prediction_percentiles
+from crystal_screen.models.shapley import explain_trees
 from crystal_screen.models.trees import TreeEnsemble
 from crystal_screen.operators import coverage, shortlists
 from crystal_screen.operators.scoring import only_scored, with_prediction
 from crystal_screen.operators.symmetry import with_atoms
 from crystal_screen.plans.inputs import Inputs
 from crystal_screen.sources.cif import parse_cif
-from crystal_screen.storage import new_folder
+from crystal_screen.storage import materialize, new_folder
 
 
 def predict_cif_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,13 @@ def score_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("structure_id", "stage", "prediction", "spread")
 
 
+def explain_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature moves each complete structure's tree prediction away from the average structure's."""
+    inputs = Inputs(spark, data_dir)
+    features = materialize(inputs.complete_structures().drop("source", "fold"))
+    return explain_trees(features, TreeEnsemble(inputs.table("model_nodes")), ["structure_id"])
+
+
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's twenty most promising distinct formulas among its plausible CIF files."""
     inputs = Inputs(spark, data_dir)

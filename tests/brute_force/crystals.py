@@ -151,6 +151,16 @@ class Structure:
     def system(self):
         return "-".join(self.amounts)
 
+    @cached_property
+    def content(self):
+        """What duplicates have in common."""
+
+        def rounded(value):
+            return round(value + 1e-9, 5)
+
+        atoms = ((a.element, *(rounded(v) % 1 for v in (a.x, a.y, a.z)), rounded(a.occupancy)) for a in self.atoms)
+        return *map(rounded, self.cell_values), *sorted(atoms)
+
     def features_from(self, elements):
         if not self.valid or not self.amounts.keys() <= elements.keys():
             return None

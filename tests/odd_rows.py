@@ -35,6 +35,9 @@ def cif_files():
         GOOD.replace("\n", " "),
         GOOD.upper(),
         GOOD[:-5],
+        GOOD + "_atom_type_symbol Fe _atom_type_radius 1",
+        GOOD + "loop_ _atom_type_symbol O LOOP_ _ATOM_TYPE_RADIUS _x _Atom_Type_Symbol 1.4(2) x 'Fe' 0..2 x fe 3 x ? 4",
+        "\ufeffloop_ _atom_type_symbol _atom_type_electronegativity\r\nHe 1 Fe 1.83 Fe . _atom_type_ionic_radius 1",
         GOOD + "_cell_length_a ?",
         GOOD + "_cell_length_a\n_cell_length_b '5.5(3)' stray data_ DATA_last",
         GOOD + "_cell_length_a\n;\n6.5\n;\n_chemical_formula_sum\n;\r\n Fe1\r\n\tO1 \r\n;",

@@ -8,8 +8,9 @@ from itertools import groupby
 import pytest
 
 from crystal_screen.plans import files
+from crystal_screen.sources import cif
 from tests.brute_force.crystals import gap, is_good_cell, shape_factor
-from tests.brute_force.formats import read_cif
+from tests.brute_force.formats import cif_content, number, read_cif
 from tests.brute_force.tables import grouped, matching
 from tests.support import assert_rows, records
 
@@ -51,6 +52,36 @@ def test_admit_for_inference(run, data):
     )
 
 
+def test_parse_atom_types(run, data):
+    def gap_to_table(element, name, value):
+        known = data.elements.get(element, {}).get(name)
+        return None if None in (value, known) else value - known
+
+    expected = []
+    for s in data.cif_files:
+        for type_no, row in enumerate(cif_content(s.text or "")[2]("_atom_type_symbol")):
+            element, names = row["_atom_type_symbol"], ("electronegativity", "radius", "ionic_radius")
+            values = {name: number(row.get(f"_atom_type_{name}")) for name in names}
+            gaps = (gap_to_table(element, name, values[name]) for name in names[:2])
+            expected.append((s.path, type_no, s.valid, element, *values.values(), *gaps))
+    assert_rows(run(files.parse_atom_types), expected)
+
+
+def test_a_batch_parses_each_distinct_text_once(spark, data, monkeypatch):
+    n_parsed, read_fields = spark.sparkContext.accumulator(0), cif.read_fields
+
+    def counting(texts):
+        n_parsed.add(len(texts))
+        return read_fields(texts)
+
+    monkeypatch.setattr(cif, "read_fields", counting)
+    some = data.cif_files[-300:]
+    texts = spark.createDataFrame([(s.path, s.text) for s in some] * 6, "path string, text string").coalesce(1)
+    found = cif.parse_cif(texts).selectExpr("path", "if(reason IS NULL, cell.a, NULL) AS a")
+    assert_rows(found, [(s.path, s.cell["a"] if s.valid else None) for s in some] * 6)
+    assert n_parsed.value == len({s.text.removeprefix("\ufeff") for s in some if s.text})
+
+
 def test_file_provenance(run, data):
     def run_time(name):
         match = re.search(r"(?<!\d)(\d{8})(?!\d)(?:_(\d{6})(?!\d))?", name, re.ASCII)

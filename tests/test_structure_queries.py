@@ -178,17 +178,7 @@ def test_bonded_fragments(run, data):
 
 
 def test_duplicate_structures(run, data):
-    def rounded(value):
-        return round(value + 1e-9, 5)
-
-    def content(s):
-        atoms = sorted(
-            (atom.element, *(rounded(v) % 1 for v in (atom.x, atom.y, atom.z)), rounded(atom.occupancy))
-            for atom in s.atoms
-        )
-        return *map(rounded, s.cell_values), *atoms
-
-    groups = grouped(data.valid, content).values()
+    groups = grouped(data.valid, lambda s: s.content).values()
     expected = [(s.structure_id, same[0].structure_id, len(same)) for same in groups for s in same]
     assert_rows(run(structures.duplicate_structures), expected)
 

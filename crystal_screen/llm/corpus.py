@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystal_screen.kernels.ragged import offsets_of
-from crystal_screen.llm.words import PORTION_BYTES, Words, portions, strings_at, utf8
+from crystal_screen.llm.words import PORTION_BYTES, portions, strings_at, utf8, word_strings
+from crystal_screen.operators.prefilter import KeyFilter
 
 # Tells rows apart even where ids are null or repeated. Rows equal in id and text share it.
 ROW_KEY = "named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64(coalesce(text, '')))"
@@ -70,15 +71,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """Each lower-cased ``word`` between white space, and its number ``n`` of occurrences."""
 
     def count(portion: pa.RecordBatch) -> dict:
-        word, n = Words.of(portion["text"]).strings().value_counts().flatten()
+        word, n = word_strings(portion["text"])[0].value_counts().flatten()
         return {"word": word, "n": n}
 
     partial = map_texts(texts.select("text"), count, "word string, n bigint", COUNTING_BYTES)
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not in a stored table. Null counts as an id like any other."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
-    side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-    return docs.join(side, docs["doc_id"].eqNullSafe(side["rejected_id"]), "left_anti")
+def without_ids(docs: DataFrame, rejected: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The rows whose ``doc_id`` is not in a stored table. Null counts as an id like any other.
+
+    If the ids are too many to broadcast, only the rows that may be among them are shuffled.
+    """
+    key = "named_struct('doc_id', bigint(doc_id)) AS key"
+    rows, ids = docs.selectExpr(key, "struct(*) AS row"), rejected.selectExpr(key)
+    if ids.count() <= max_broadcast_ids:
+        return rows.join(F.broadcast(ids), "key", "left_anti").select("row.*")
+    doubtful = KeyFilter(ids, "key")
+    cleared = doubtful.possible(rows).join(ids.distinct(), "key", "left_anti")
+    return doubtful.impossible(rows).union(cleared).select("row.*")

@@ -2,51 +2,40 @@
 
 from pyspark.sql import DataFrame
 
-from crystal_screen.functions import sql
 from crystal_screen.llm.corpus import without_ids
-from crystal_screen.llm.positional_index import build_index, indexed_documents, search
+from crystal_screen.llm.positional_index import build_index, indexed_documents, search_by_document
 from crystal_screen.storage import materialize, materialized
 
 WINDOW_WORDS = 10
 
-_COVERED_WORDS = """aggregate(
-    matches,
-    named_struct('n', 0L, 'reach', 0L),
-    (seen, m) -> named_struct(
-        'n', seen.n + greatest(m.end - greatest(m.start, seen.reach), 0), 'reach', greatest(m.end, seen.reach))
-).n"""
-
 
 def contamination_in_index(
     index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """One row per row of an indexed corpus, telling what it shares with a benchmark.
 
-    ``matches`` lists the word ranges that hold windows of an item, ``n_hit`` of the document's
-    ``n_words`` lie inside one, and ``item_ids`` are the distinct items, sorted as text. An item with
-    a null id makes hits but is not listed, and repeating an item changes nothing.
+    ``matches`` lists the word ranges that hold windows of items, merged where they overlap. ``n_hit`` of the
+    document's ``n_words`` lie inside one, and ``item_ids`` are the distinct items, sorted as text. Items that share
+    a window are all listed; one with a null id makes hits but is not, and repeating an item changes nothing.
     """
-    found = sql.aggregate(
-        search(index, benchmark, window, slop),
-        ["segment", "doc_no"],
-        item_ids="sort_array(collect_set(item_id))",
-        matches="sort_array(collect_set(struct(start, end, item_id)))",
-    )
+    found = search_by_document(index, benchmark, window, slop)
     documents = indexed_documents(index).join(found, ["segment", "doc_no"], "left")
     return documents.selectExpr(
         "doc_id",
         "n_words",
-        f"coalesce({_COVERED_WORDS}, 0) AS n_hit",
-        "matches IS NOT NULL AS contaminated",
+        "coalesce(aggregate(ranges, 0L, (n, range) -> n + range.end - range.start), 0) AS n_hit",
+        "ranges IS NOT NULL AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",
-        "coalesce(matches, array()) AS matches",
+        "coalesce(ranges, array()) AS matches",
     )
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """:func:`contamination_in_index`, with an index that is kept only as long as it is needed.
 
-    Null and empty texts have no words and are clean. Rows with null or repeated ids keep their rows.
+    Null and empty texts have no words and are clean, and very long ones are indexed whole. Rows with null or
+    repeated ids keep their rows. Other columns of either table are ignored whatever their names. An empty corpus
+    gives an empty result, and an empty benchmark contaminates nothing.
     """
     with materialized(build_index(docs)) as index:
         return materialize(contamination_in_index(index, benchmark, window, slop))

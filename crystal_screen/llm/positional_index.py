@@ -8,34 +8,54 @@ term lists the segment's documents.
 Words are runs of letters a to z, digits and non-ASCII characters, after lower-casing A to Z.
 """
 
-from collections.abc import Iterable, Iterator
+import io
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import feather
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from crystal_screen.functions import sql
 from crystal_screen.kernels.ragged import enumerate_in_chunks, enumerate_items, offsets_of, to_lists, to_structs
-from crystal_screen.llm.corpus import share, sums_by_text, texts_of
-from crystal_screen.llm.words import NOT_PUNCTUATION, Words, portions, run_starts, strings_at, utf8
-from crystal_screen.storage import materialize
+from crystal_screen.llm.corpus import sums_by_text, texts_of
+from crystal_screen.llm.words import (
+    NOT_PUNCTUATION,
+    Words,
+    bounded_runs,
+    portions,
+    run_starts,
+    strings_at,
+    utf8,
+    word_strings,
+)
+from crystal_screen.operators.prefilter import possibly_in
+from crystal_screen.sources.folders import Folder
+from crystal_screen.storage import Location, collect_bounded, materialize, new_folder, write_table
 
 SEGMENT_BYTES = 2**23
 QUERY_BLOCK_BYTES = 2**22
+MAX_QUERY_BLOCKS = 100_000
+PAIRS_AT_ONCE = 2**18
 
 _INDEX = "segment bigint, term string, postings binary, documents array<struct<doc_id bigint, n_words bigint>>"
 _MATCHES = "segment bigint, doc_no bigint, doc_id bigint, item_id string, start bigint, end bigint"
+_HITS = "segment bigint, doc_no bigint, item_ids array<string>, ranges array<struct<start bigint, end bigint>>"
+_NO_RANGES = pa.array([], pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _BEYOND = 2**31
+# Two numbers travel as one, the first times this plus the second, so that one sort orders both.
+_PAIR = 2**32
 
 
 def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The index of every word of every row, made without a shuffle. Store it before searching it.
 
-    Rows with a null or repeated id are indexed like any other, each by itself.
+    Rows with a null or repeated id are indexed like any other, each by itself. A very long text gets a segment
+    of its own.
     """
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,24 +82,37 @@ def search(
     Overlapping matches of one item are merged. A row names the document as :func:`indexed_documents`
     does, the ``item_id`` as text, and the word numbers ``start`` and ``end`` (exclusive).
 
-    The items are broadcast in blocks of about ``block_bytes``, each searched in the whole index.
+    Tasks prepare the items in blocks of about ``block_bytes``. The index is read once, and each segment is
+    searched for one block after the other.
     """
-    if window < 1 or slop < 0:
-        raise ValueError("The window must be positive and the slop must not be negative.")
-    blocks = (_Phrases.of(block, window) for block in _blocks(items, block_bytes))
-    return reduce(DataFrame.union, (_search_block(index, phrases, slop) for phrases in blocks))
+    return _search(index, items, window, slop, block_bytes, _Segment.by_item, _MATCHES)
+
+
+def search_by_document(
+    index: DataFrame, items: DataFrame, window: int, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES
+) -> DataFrame:
+    """Like :func:`search`, with one row per document: its sorted ``item_ids``, and the ``ranges`` of all merged.
+
+    A match is never repeated for the items that share its window, so this stays small where very many do.
+    """
+    return sql.aggregate(
+        _search(index, items, window, slop, block_bytes, _Segment.by_document, _HITS),
+        ["segment", "doc_no"],
+        item_ids="sort_array(array_distinct(array_compact(flatten(collect_list(item_ids)))))",
+        ranges="flatten(collect_list(ranges))",
+    )
 
 
 def _invert(segment: int, portion: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.of(portion["text"], NOT_PUNCTUATION)
-    terms = words.strings().dictionary_encode()
+    terms, n_words = word_strings(portion["text"], NOT_PUNCTUATION)
+    terms = terms.dictionary_encode()
     term_of = terms.indices.to_numpy().astype(np.int64)
     positions = np.sort(term_of << 32 | np.arange(len(term_of))).astype(np.int32)
     lists = offsets_of(np.bincount(term_of))
     gaps = np.diff(positions, prepend=np.int32(0))
     gaps[lists[:-1]] = positions[lists[:-1]]
     coded, offsets = _to_varints(gaps)
-    documents = to_lists(to_structs(doc_id=portion["doc_id"], n_words=words.counts), np.array([len(portion)]))
+    documents = to_lists(to_structs(doc_id=portion["doc_id"], n_words=n_words), np.array([len(portion)]))
     return pa.record_batch(
         {
             "segment": np.full(len(lists), segment),
@@ -106,43 +139,40 @@ def _from_varints(coded: np.ndarray) -> np.ndarray:
     return sums_by_text((coded & 127) << 7 * enumerate_items(sizes)[1], sizes)
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """At least one block of items. A block ends with the item that fills it."""
-    schema = pa.schema({"item_id": pa.string(), "text": pa.string()})
-    block, size = [], 0
-    for item in items.selectExpr("string(item_id) AS item_id", "text").where("text != ''").toLocalIterator():
-        if size >= block_bytes:
-            yield pa.RecordBatch.from_pylist(block, schema)
-            block, size = [], 0
-        block.append(item.asDict())
-        size += len(item.text.encode())
-    yield pa.RecordBatch.from_pylist(block, schema)
-
-
 @dataclass
 class _Phrases:
     """The distinct windows of a block of items, as rows of numbers into ``terms``.
 
-    Short ones are padded with their last term. The items of window ``w`` are those numbered
-    ``items[item_offsets[w]:item_offsets[w + 1]]``.
+    Short ones are padded with their last term. ``uses`` has the sorted pairs of a window and an item that holds it.
     """
 
     terms: pa.StringArray
+    item_ids: pa.StringArray
     windows: np.ndarray
     lengths: np.ndarray
-    item_ids: pa.StringArray
-    items: np.ndarray
-    item_offsets: np.ndarray
+    uses: np.ndarray
 
     @classmethod
-    def of(cls, block: pa.RecordBatch, width: int) -> "_Phrases":
-        words = Words.of(block["text"], NOT_PUNCTUATION)
+    def of(cls, block: pa.Table, width: int) -> "_Phrases":
+        words = Words.of(block["text"].combine_chunks(), NOT_PUNCTUATION)
         terms = words.strings().dictionary_encode()
         item, first, length = words.windows(width)
         numbers = terms.indices.to_numpy()[first[:, None] + np.minimum(np.arange(width), length[:, None] - 1)]
         distinct, window = np.unique(np.c_[numbers, length.astype(np.int32)], axis=0, return_inverse=True)
-        items, item_offsets = item[np.argsort(window)], offsets_of(np.bincount(window))
-        return cls(terms.dictionary, distinct[:, :-1], distinct[:, -1], block["item_id"], items, item_offsets)
+        uses = _distinct(window * _PAIR + item)
+        return cls(terms.dictionary, block["item_id"].combine_chunks(), distinct[:, :-1], distinct[:, -1], uses)
+
+    @classmethod
+    def from_bytes(cls, content: bytes, width: int) -> "_Phrases":
+        columns = feather.read_table(pa.BufferReader(content), use_threads=False).columns
+        terms, item_ids, windows, lengths, uses = (column[0].values for column in columns)
+        return cls(terms, item_ids, windows.to_numpy().reshape(-1, width), lengths.to_numpy(), uses.to_numpy())
+
+    def to_bytes(self) -> bytes:
+        content, arrays = io.BytesIO(), vars(self) | {"windows": self.windows.ravel()}
+        table = pa.table({name: to_lists(values, np.array([len(values)])) for name, values in arrays.items()})
+        feather.write_feather(table, content)
+        return content.getvalue()
 
 
 class _Postings:
@@ -169,18 +199,94 @@ class _Postings:
         return np.minimum(self._keys[np.searchsorted(self._keys, base + position)] - base, _BEYOND)
 
 
-def _search_block(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
+class _Segment:
+    """The rows of one segment, and two ways to report what matches in it, a bounded part at a time."""
+
+    def __init__(self, rows: pa.Table, slop: int):
+        self._rows, self._slop = rows, slop
+        self._doc_ids, n_words = rows["documents"].combine_chunks().flatten().flatten()
+        self._doc_starts = offsets_of(n_words.to_numpy())
+
+    def by_item(self, blocks: Iterable[_Phrases]) -> Iterator[dict]:
+        for phrases in blocks:
+            window, starts, ends = self._matches(phrases)
+            offsets = offsets_of(np.bincount(window, minlength=len(phrases.windows)))
+            item, window = np.divmod(np.sort(phrases.uses % _PAIR * _PAIR + phrases.uses // _PAIR), _PAIR)
+            for use, nth in _expand(item, np.diff(offsets)[window]):
+                match, base = offsets[window[use]] + nth, item[use] * _PAIR
+                (owner, _), (start, end) = np.divmod(_merge(base + starts[match], base + ends[match]), _PAIR)
+                (doc, places), item_ids = self._locate(start, end), phrases.item_ids.take(owner)
+                yield {"doc_no": doc, "doc_id": self._doc_ids.take(doc), "item_id": item_ids, **places}
+
+    def by_document(self, blocks: Iterable[_Phrases]) -> Iterator[dict]:
+        """Per document, a row of items for each block, and one row of ranges for all blocks."""
+        reach = np.zeros(self._doc_starts[-1], np.int64)
+        for phrases in blocks:
+            window, start, end = self._matches(phrases)
+            np.maximum.at(reach, start, end)
+            doc, window = np.divmod(_distinct(self._document_at(start) * _PAIR + window), _PAIR)
+            offsets = offsets_of(np.bincount(phrases.uses // _PAIR))
+            for pair, nth in _expand(doc, np.diff(offsets)[window]):
+                hits = _distinct(doc[pair] * _PAIR + phrases.uses[offsets[window[pair]] + nth] % _PAIR)
+                yield _per_document(hits // _PAIR, phrases.item_ids.take(hits % _PAIR), _NO_RANGES)
+        doc, places = self._locate(*_merge(np.flatnonzero(reach), reach[reach > 0]))
+        yield _per_document(doc, pa.array([], pa.string()), to_structs(**places))
+
+    def _matches(self, phrases: _Phrases) -> np.ndarray:
+        """Like :func:`_intersect`, ordered by window and without those that run on into another document."""
+        found = _intersect(_Postings(self._rows, phrases.terms), phrases, self._slop)
+        matches = _, start, end = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
+        return matches[:, end <= self._doc_starts[self._document_at(start) + 1]]
+
+    def _document_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._doc_starts, positions, "right") - 1
+
+    def _locate(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, dict]:
+        doc = self._document_at(start)
+        return doc, {"start": start - self._doc_starts[doc], "end": end - self._doc_starts[doc]}
+
+
+def _search(
+    index: DataFrame,
+    items: DataFrame,
+    window: int,
+    slop: int,
+    block_bytes: int,
+    report: Callable[[_Segment, Iterable[_Phrases]], Iterator[dict]],
+    schema: str,
+) -> DataFrame:
+    if window < 1 or slop < 0:
+        raise ValueError("The window must be positive and the slop must not be negative.")
     spark = index.sparkSession
-    shared = share(spark, phrases)
+    folder = new_folder(spark, "phrases")
+    uri = Location(spark, folder).uri
+
+    def search_segment(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (_Phrases.from_bytes(Folder(uri).read(file), window) for file in files)
+        for columns in report(_Segment(pa.Table.from_batches(batches), slop), blocks):
+            yield pa.record_batch({"segment": pa.repeat(key[0], len(columns["doc_no"])), **columns})
 
-    def search_segment(rows: pa.Table) -> pa.Table:
-        return _segment_matches(rows, shared.value, slop)
+    try:
+        prepared = write_table(_write_blocks(items, window, block_bytes, uri), f"{folder}/terms")
+        files = [row.file for row in collect_bounded(prepared.select("file"), MAX_QUERY_BLOCKS, "blocks of items")]
+        lists = possibly_in(index, prepared.selectExpr("explode(array_append(terms, NULL)) AS term"), "term")
+        return materialize(lists.groupBy("segment").applyInArrow(search_segment, schema))
+    finally:
+        Location(spark, folder).discard()
 
-    wanted = spark.createDataFrame(pa.table({"wanted": pa.concat_arrays([phrases.terms, pa.array([""])])}))
-    lists = index.join(F.broadcast(wanted), F.expr("coalesce(term, '') = wanted"), "left_semi")
-    matches = materialize(lists.groupBy("segment").applyInArrow(search_segment, _MATCHES))
-    shared.unpersist()
-    return matches
+
+def _write_blocks(items: DataFrame, window: int, block_bytes: int, uri: str) -> DataFrame:
+    """Each block's ``file`` in the shared folder, and its ``terms``. Files of lost tasks are not listed."""
+
+    def write(block: pa.Table) -> pa.Table:
+        phrases, file = _Phrases.of(block, window), f"blocks/{uuid.uuid4().hex}.arrow"
+        Folder(uri).write_all({file: phrases.to_bytes()})
+        return pa.table({"file": [file], "terms": to_lists(phrases.terms, np.array([len(phrases.terms)]))})
+
+    texts = items.selectExpr("string(item_id) AS item_id", "make_valid_utf8(text) AS text").where("text != ''")
+    (n_blocks,) = texts.selectExpr(f"coalesce(ceil(sum(octet_length(text)) / {block_bytes}), 1)").first()
+    dealt = sql.add(texts.distinct(), block=f"pmod(xxhash64(item_id, text), {n_blocks})")
+    return dealt.groupBy("block").applyInArrow(write, "file string, terms array<string>")
 
 
 def _intersect(postings: _Postings, phrases: _Phrases, slop: int) -> Iterator[np.ndarray]:
@@ -207,29 +313,29 @@ def _intersect(postings: _Postings, phrases: _Phrases, slop: int) -> Iterator[np
         yield np.stack([possible[window], start, end])[:, end - start <= lengths[window] + slop]
 
 
-def _segment_matches(rows: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
-    doc_ids, n_words = rows["documents"].combine_chunks().flatten().flatten()
-    doc_starts = offsets_of(n_words.to_numpy())
-    found = _intersect(_Postings(rows, phrases.terms), phrases, slop)
-    window, start, end = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
-    doc = np.searchsorted(doc_starts, start, "right") - 1
-
-    n_items = np.diff(phrases.item_offsets)[window]
-    match, nth = enumerate_items(np.where(end <= doc_starts[doc + 1], n_items, 0))
-    item = phrases.items[phrases.item_offsets[window[match]] + nth]
-    order = np.lexsort((start[match], item))
-    item, match = item[order], match[order]
-    reach = np.maximum.accumulate(item << 32 | end[match])
-    opens = run_starts(item)
-    opens[1:] |= (item << 32 | start[match])[1:] >= reach[:-1]
-    doc = doc[match[opens]]
-    return pa.table(
-        {
-            "segment": pa.repeat(rows["segment"][0], len(doc)),
-            "doc_no": doc,
-            "doc_id": doc_ids.take(doc),
-            "item_id": phrases.item_ids.take(item[opens]),
-            "start": start[match[opens]] - doc_starts[doc],
-            "end": (reach[np.roll(opens, -1)] & 0xFFFFFFFF) - doc_starts[doc],
-        }
-    )
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
+def _expand(groups: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`enumerate_items` for a bounded number at a time, but never for just a part of a run of ``groups``."""
+    bounds = np.append(np.flatnonzero(run_starts(groups)), len(groups))
+    for run in bounded_runs(np.diff(offsets_of(sizes)[bounds]), PAIRS_AT_ONCE):
+        owner, nth = enumerate_items(sizes[bounds[run.start] : bounds[run.stop]])
+        yield bounds[run.start] + owner, nth
+
+
+def _merge(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The starts and the ends, in order, of the ranges that overlapping ones form."""
+    order = np.argsort(start)
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    opens = start >= np.append(0, reach)[:-1]
+    return np.stack([start[opens], reach[np.roll(opens, -1)]])
+
+
+def _per_document(doc: np.ndarray, item_ids: pa.Array, ranges: pa.Array) -> dict:
+    """Group either items or ranges by their sorted documents; the other kind is empty."""
+    doc, counts = np.unique(doc, return_counts=True)
+    lists = (to_lists(values, counts * bool(len(values))) for values in (item_ids, ranges))
+    return {"doc_no": doc, **dict(zip(("item_ids", "ranges"), lists))}

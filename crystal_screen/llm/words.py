@@ -1,5 +1,6 @@
 """Splitting a whole Arrow batch of texts into words, without a Python object per word."""
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ import xxhash
 from crystal_screen.kernels.ragged import enumerate_items, offsets_of
 
 PORTION_BYTES = 2**20
+PIECE_BYTES = 2**20
 _LONG_WORD_BYTES = 64
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -31,19 +33,50 @@ def is_in(data: bytes, table: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(table), bool)
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into runs whose ``sizes`` add up to at most ``limit``; a larger item stands alone."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + limit, "right") - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``max_bytes`` of ``text``; a longer text stands alone."""
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        start = 0
-        while start < len(batch):
-            stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
-            yield batch.slice(start, stop - start)
-            start = stop
+        for run in bounded_runs(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), max_bytes):
+            yield batch[run]
     # Workers outlive their tasks, and should not sit on memory that the next step needs.
     pa.default_memory_pool().release_unused()
 
 
+def pieces(texts: pa.Array, letters: bytes = NOT_WHITE_SPACE, overlap: int = 0) -> Iterator[pa.Array]:
+    """A portion's texts as they are, but a very long one that stands alone as several shorter ones.
+
+    Each piece ends after a word, and its last ``overlap`` words also begin the next. So every run of
+    ``overlap + 1`` words lies in exactly one piece, and every piece holds such a run if the text does.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    gap = re.escape(bytes(value for value in range(256) if not letters[value]))
+    word = rb"[%s]*+[^%s]++" % (gap, gap)
+    ending = re.compile(rb"(%s)(?:%s){%d}(?=%s)" % (word, word, overlap, word))
+    (data, _), start = utf8(texts), 0
+    while found := ending.match(data, start + PIECE_BYTES):
+        yield strings_at(data, np.array([start, found.end()]))
+        start = found.end(1)
+    yield strings_at(data, np.array([start, len(data)]))
+
+
+def word_strings(texts: pa.Array, letters: bytes = NOT_WHITE_SPACE) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of a portion with A to Z lower-cased, and how many each text has."""
+    split = (Words.of(piece, letters) for piece in pieces(texts, letters))
+    strings, counts = zip(*((words.strings(), words.counts) for words in split))
+    return strings[0] if len(strings) == 1 else pa.concat_arrays(strings), sum(counts)
+
+
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts, and where each starts followed by the end. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

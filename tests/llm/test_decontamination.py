@@ -3,9 +3,9 @@ from hashlib import sha256
 
 import pytest
 
-from crystal_screen.llm import queries
+from crystal_screen.llm import positional_index, queries
 from crystal_screen.llm.decontamination import contamination_in_index, find_contamination
-from crystal_screen.llm.positional_index import build_index, search
+from crystal_screen.llm.positional_index import build_index, search, search_by_document
 from crystal_screen.storage import materialize
 from tests.llm import brute_force
 from tests.support import assert_rows, records
@@ -44,10 +44,27 @@ def test_phrase_and_proximity_matches(spark, repetitive, slop):
         assert (row.n_words, covered, row.item_ids) == expected and row.n_hit == len(covered)
 
 
-def test_blocks_of_items_find_what_one_block_finds(spark, repetitive):
-    _, items, index = repetitive
+def test_each_item_has_its_own_matches_in_blocks_and_parts_of_any_size(spark, repetitive, monkeypatch):
+    texts, items, index = repetitive
     table = spark.createDataFrame(items, ITEMS).coalesce(1)
-    assert_rows(search(index, table, 4, block_bytes=60), records(search(index, table, 4)))
+    matches, by_document = records(search(index, table, 4)), records(search_by_document(index, table, 4))
+    assert {(row.doc_id, row.item_id, place) for row in matches for place in range(row.start, row.end)} == {
+        (doc_id, str(item_id), place)
+        for doc_id, text in enumerate(texts)
+        for item_id, words in items
+        for place in brute_force.contamination(text, [(item_id, words.split())], 4)[1]
+    }
+    monkeypatch.setattr(positional_index, "PAIRS_AT_ONCE", 3)
+    assert_rows(search(index, table, 4, block_bytes=60), matches)
+    assert_rows(search_by_document(index, table, 4, block_bytes=60), by_document)
+
+
+def test_a_word_that_a_thousand_items_share_is_matched_only_once(spark, documents):
+    texts, items = ["the cat " * 50_000, *["the dog and the cat"] * 300, "none"], [(n, "The") for n in range(1000)]
+    found = find_contamination(documents(texts), spark.createDataFrame(items, ITEMS))
+    all_items = sorted(map(str, range(1000)))
+    expected = [(n, text.count("the"), all_items * ("the" in text)) for n, text in enumerate(texts)]
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), expected)
 
 
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark, documents):

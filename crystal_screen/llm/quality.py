@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from crystal_screen.functions import sql
 from crystal_screen.kernels.ragged import to_lists
 from crystal_screen.llm.corpus import COUNTING_BYTES, map_texts, share, sums_by_text, texts_of
-from crystal_screen.llm.words import Words, byte_set, chain, code_points, is_in, portions, run_starts
+from crystal_screen.llm.words import Words, byte_set, chain, code_points, is_in, pieces, portions, run_starts
 from crystal_screen.operators.ordering import top_per_group
 from crystal_screen.storage import collect_bounded
 
 COMMON_WORDS = 32
-MIN_REFERENCE_WORDS = 2000
 MAX_LANGUAGES = 10_000
 CHARACTER_CLASSES = ("lower", "upper", "caseless", "digit", "space", "stop", "punctuation", "symbol", "other")
 
+_RUNS_AT_ONCE = 2**18
 _SYMBOLS = "#*$%&|<>"
 _STOPS = ".,"
 # Unicode general categories, or their first letters.
@@ -54,6 +54,7 @@ class Limits:
     of them inside runs of ``repeat_window`` words that it holds twice. Otherwise the distances
     decide. Short texts are guarded twice: a histogram with too few entries is not judged, and each
     limit is raised by ``noise_margin`` times the divergence that chance alone gives so few entries.
+    That goes for the entries of the reference too, so a language with little text is judged leniently.
     """
 
     min_words: int = 20
@@ -76,12 +77,12 @@ class Reference:
 
 
 def fit_references(
-    docs: DataFrame, limits: Limits = Limits(), common_words: int = COMMON_WORDS, min_words: int = MIN_REFERENCE_WORDS
+    docs: DataFrame, limits: Limits = Limits(), common_words: int = COMMON_WORDS
 ) -> dict[str, Reference]:
-    """The reference of each ``lang``, counted over all its documents that pass the base rules.
+    """The reference of each ``lang``, counted over all its documents that pass the base rules, however few.
 
-    A null language gets none, nor does one with fewer than ``min_words`` such words. Equally common
-    words are taken in code point order, and repeated rows count as often as they occur.
+    A null language gets none, and an empty table gives none at all. Equally common words are taken in code
+    point order, and repeated rows count as often as they occur.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +99,7 @@ def fit_references(
         n_words="sum(n) FILTER (WHERE kind = 'total')",
         classes="collect_list(struct(entry, n)) FILTER (WHERE kind = 'class')",
         words=f"sort_array(collect_list(struct(entry, n)) FILTER (WHERE kind = 'word' AND rank <= {common_words}))",
-    ).where(f"n_words >= {max(min_words, 1)}")
+    )
     references = {}
     for lang, n_words, classes, words in sorted(collect_bounded(languages, MAX_LANGUAGES, "languages")):
         class_counts, words = np.array([dict(classes)[name] for name in CHARACTER_CLASSES]), dict(words)
@@ -112,23 +113,28 @@ def judge_quality(docs: DataFrame, references: Mapping[str, Reference], limits:
 
     ``word_chars`` counts code points in words, ``n_symbols`` those of ``#*$%&|<>``, ``n_dup_lines`` the
     lines with a word that equal an earlier line, and ``n_repeat_words`` the words in repeated runs.
-    Null and empty texts have zeros and null distances, and fail the base rules. A document whose
-    ``lang`` is null or has no reference is held against the nearest one, named in ``reference_lang``.
-    Without any reference, the base rules alone decide.
+    A document with a null ``lang`` is held against the nearest reference, or the first by name of those that
+    tie; ``reference_lang`` names it. If its language has no reference, the base rules alone decide.
+
+    Null and empty texts have zeros and null distances, and fail the base rules. A very long text is measured
+    whole, a piece at a time; only a hash of each word is kept throughout. Other columns are ignored whatever
+    their names, and an empty table gives an empty result.
     """
-    shared = share(docs.sparkSession, dict(references))
+    shared = share(docs.sparkSession, dict(sorted(references.items())))
 
     def judge(portion: pa.RecordBatch) -> dict:
-        words, classes = Words.of(portion["text"], lower=False), _class_counts(portion["text"])
-        repeated = _repeated_words(words, limits.repeat_window)
-        failed = _fails_base(words.counts, repeated, limits)
-        nearest, distances, diverges = _compare(words, classes, portion["lang"], shared.value, limits)
-        is_symbol = is_in(words.data, byte_set(_SYMBOLS.encode()))
+        measures, comparison, n_symbols = _Measures(), _Comparison(portion["lang"], shared.value), 0
+        for piece, words in measures.read(portion["text"]):
+            comparison.add(words)
+            is_symbol = is_in(words.data, byte_set(_SYMBOLS.encode()))
+            n_symbols += sums_by_text(is_symbol, pc.binary_length(piece).to_numpy())
+        (repeated, failed), classes = measures.base_rules(limits), measures.classes
+        nearest, distances, diverges = comparison.verdicts(classes, limits)
         return {
             "doc_id": portion["doc_id"],
-            "n_words": words.counts,
+            "n_words": measures.n_words,
             "word_chars": classes.sum(axis=1) - classes[:, CHARACTER_CLASSES.index("space")],
-            "n_symbols": sums_by_text(is_symbol, pc.binary_length(portion["text"]).to_numpy()),
+            "n_symbols": n_symbols,
             "n_dup_lines": [_duplicate_lines(text) for text in portion["text"].cast(pa.binary()).to_pylist()],
             "n_repeat_words": repeated,
             "base_failed": failed,
@@ -181,33 +187,50 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(words: Words, width: int) -> np.ndarray:
-    """Runs are compared by a 64-bit hash that starts from the number of their text."""
-    hashes, owners = words.hashes(), words.owners()
-    n_runs = max(len(hashes) - width + 1, 0)
-    runs = owners[:n_runs].view(np.uint64)
-    for offset in range(width):
-        runs = chain(runs, hashes[offset : offset + n_runs])
-    firsts = np.flatnonzero(owners[:n_runs] == owners[width - 1 :])
-    firsts = firsts[np.argsort(runs[firsts])]
-    is_new = run_starts(runs[firsts])
-    repeats = firsts[~(is_new & np.roll(is_new, -1))]
-    reach = np.zeros(len(hashes), np.int64)
-    reach[repeats] = repeats + width
-    return sums_by_text(np.maximum.accumulate(reach) > np.arange(len(reach)), words.counts)
+class _Measures:
+    """What the base rules need to know about a portion's texts, and their counts of character ``classes``."""
+
+    def __init__(self):
+        self.n_words, self.classes, self._hashes = 0, 0, []
+
+    def read(self, texts: pa.Array) -> Iterator[tuple[pa.Array, Words]]:
+        """Measure the texts, and show each piece and its words on the way."""
+        for piece in pieces(texts):
+            words = Words.of(piece, lower=False)
+            self.n_words += words.counts
+            self.classes += _class_counts(piece)
+            self._hashes.append(chain(words.owners().view(np.uint64), words.hashes()))
+            yield piece, words
+
+    def base_rules(self, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
+        """How many words of each text lie in repeated runs, and whether it fails."""
+        repeated = sums_by_text(_in_repeated_runs(np.concatenate(self._hashes), limits.repeat_window), self.n_words)
+        return repeated, (self.n_words < limits.min_words) | (100 * repeated > limits.repeat_percent * self.n_words)
 
 
-def _fails_base(n_words: np.ndarray, repeated: np.ndarray, limits: Limits) -> np.ndarray:
-    return (n_words < limits.min_words) | (100 * repeated > limits.repeat_percent * n_words)
+def _in_repeated_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Runs are compared by a 64-bit hash. As each word's hash covers its text's number, texts do not mingle."""
+    runs, is_inside = np.zeros(max(len(hashes) - width + 1, 0), np.uint64), np.zeros(len(hashes), bool)
+    stretches = [(start, runs[start : start + _RUNS_AT_ONCE]) for start in range(0, len(runs), _RUNS_AT_ONCE)]
+    for start, stretch in stretches:
+        for offset in range(start, start + width):
+            stretch[:] = chain(stretch, hashes[offset : offset + len(stretch)])
+    repeats = np.sort(runs)
+    repeats = repeats[~run_starts(repeats)]
+    for start, stretch in stretches if len(repeats) else ():
+        is_repeat = repeats.take(np.searchsorted(repeats, stretch), mode="clip") == stretch
+        for offset in range(start, start + width):
+            is_inside[offset : offset + len(stretch)] |= is_repeat
+    return is_inside
 
 
 def _passing_rows(portion: pa.RecordBatch, limits: Limits) -> pa.RecordBatch:
     """``lang``, ``words`` and counts of ``classes`` of the rows that pass the base rules."""
-    words = Words.of(portion["text"], lower=False)
-    failed = _fails_base(words.counts, _repeated_words(words, limits.repeat_window), limits)
-    classes = pa.FixedSizeListArray.from_arrays(_class_counts(portion["text"]).ravel(), len(CHARACTER_CLASSES))
-    columns = {"lang": portion["lang"], "words": to_lists(words.strings(), words.counts), "classes": classes}
-    return pa.record_batch(columns).filter(~failed)
+    measures = _Measures()
+    strings = pa.concat_arrays([words.strings() for _, words in measures.read(portion["text"])])
+    classes = pa.FixedSizeListArray.from_arrays(measures.classes.ravel(), len(CHARACTER_CLASSES))
+    columns = {"lang": portion["lang"], "words": to_lists(strings, measures.n_words), "classes": classes}
+    return pa.record_batch(columns).filter(~measures.base_rules(limits)[1])
 
 
 def _tallies(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -224,30 +247,41 @@ def _tallies(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.repeat(lang, len(n)), pa.repeat(kind, len(n)), entries, n], _TALLIES)
 
 
-def _compare(
-    words: Words, classes: np.ndarray, langs: pa.Array, references: Mapping[str, Reference], limits: Limits
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's reference language, its two distances from it, and whether one is too large."""
-
-    def too_far(distance: np.ndarray, counts: np.ndarray, limit: float, min_entries: int) -> np.ndarray:
-        entries = counts.sum(axis=1)
-        by_chance = (counts.shape[1] - 1) / (8 * np.log(2) * entries)
-        return (entries >= min_entries) & (distance**2 > limit**2 + limits.noise_margin * by_chance)
-
-    texts = to_lists(words.strings(), words.counts)
-    declared = pc.index_in(langs, pa.array(list(references), pa.string())).fill_null(-1).to_numpy()
-    nearest, distances = np.full(len(langs), None), np.full((2, len(langs)), np.inf)
-    diverges = np.zeros(len(langs), bool)
-    for number, (lang, reference) in enumerate(references.items()):
-        rows, n_common = np.flatnonzero(np.isin(declared, (number, -1)) & (words.counts > 0)), len(reference.words)
-        bins = pc.index_in(texts.take(rows).flatten(), pa.array(reference.words, pa.string()))
-        common = _histograms(bins.fill_null(n_common).to_numpy(), words.counts[rows], n_common + 1)
-        by_class = jensen_shannon_distance(classes[rows], reference.class_counts)
-        by_word = jensen_shannon_distance(common, reference.word_counts)
-        is_far = too_far(by_class, classes[rows], limits.character_distance, limits.min_judged_characters)
-        is_far |= too_far(by_word, common, limits.word_distance, limits.min_judged_words)
-        is_nearer = by_class + by_word < distances[:, rows].sum(axis=0)
-        rows = rows[is_nearer]
-        nearest[rows], diverges[rows] = lang, is_far[is_nearer]
-        distances[:, rows] = by_class[is_nearer], by_word[is_nearer]
-    return nearest, distances, diverges
+class _Comparison:
+    """The histograms of a portion's texts over the common words of each reference that they may be held against."""
+
+    def __init__(self, langs: pa.Array, references: Mapping[str, Reference]):
+        self._references, self._rows, self._common = references, {}, {}
+        for lang, reference in references.items():
+            if len(rows := np.flatnonzero(pc.equal(langs, lang).fill_null(True))):
+                self._rows[lang], self._common[lang] = rows, np.zeros((len(rows), len(reference.word_counts)), np.int64)
+
+    def add(self, words: Words) -> None:
+        texts = to_lists(words.strings(), words.counts)
+        for lang, rows in self._rows.items():
+            common = self._references[lang].words
+            bins = pc.index_in(texts.take(rows).flatten(), pa.array(common, pa.string())).fill_null(len(common))
+            self._common[lang] += _histograms(bins.to_numpy(), words.counts[rows], len(common) + 1)
+
+    def verdicts(self, classes: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's reference language, its two distances from it, and whether one is too large."""
+
+        def compare(counts: np.ndarray, expected: np.ndarray, limit: float, least: int) -> tuple[np.ndarray, ...]:
+            distance, entries = jensen_shannon_distance(counts, expected), counts.sum(axis=1)
+            by_chance = (len(expected) - 1) / (8 * np.log(2)) * (1 / entries + 1 / expected.sum())
+            return distance, (entries >= least) & (distance**2 > limit**2 + limits.noise_margin * by_chance)
+
+        nearest, distances = np.full(len(classes), None), np.full((2, len(classes)), np.inf)
+        diverges = np.zeros(len(classes), bool)
+        for lang, common in self._common.items():
+            reference, has_words = self._references[lang], common.any(axis=1)
+            rows, common = self._rows[lang][has_words], common[has_words]
+            by_class, odd_characters = compare(
+                classes[rows], reference.class_counts, limits.character_distance, limits.min_judged_characters
+            )
+            by_word, odd_words = compare(common, reference.word_counts, limits.word_distance, limits.min_judged_words)
+            is_nearer = by_class + by_word < distances[:, rows].sum(axis=0)
+            rows = rows[is_nearer]
+            nearest[rows], diverges[rows] = lang, (odd_characters | odd_words)[is_nearer]
+            distances[:, rows] = by_class[is_nearer], by_word[is_nearer]
+        return nearest, distances, diverges

@@ -109,25 +109,89 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def repeated_lines(texts, max_edits, units, min_length):
-    """For each text, the numbers of its lines that repeat an earlier one."""
+def are_close(first, second, max_edits=1, unit="word", min_words=5):
+    def within(units):
+        one, other = units(first), units(second)
+        return abs(len(one) - len(other)) <= max_edits and edit_distance(one, other) <= max_edits
+
+    fewest, most = sorted((len(words(first)), len(words(second))))
+    if unit == "character":
+        return within(list)
+    return (fewest >= min_words and within(words)) or (most < min_words + max_edits and within(list))
 
-    def repeats(line, earlier):
-        first, second = units(line), units(earlier)
-        is_comparable = min(len(first), len(second)) >= min_length and abs(len(first) - len(second)) <= max_edits
-        return is_comparable and edit_distance(first, second) <= max_edits
 
+def repeated_lines(texts, *closeness):
+    """For each text, the numbers of its lines that repeat an earlier one."""
     seen, removed = set(), []
     for text in texts:
         removed.append([])
         for number, line in enumerate((text or "").split("\n")):
             if words(line):
-                if line in seen or any(repeats(line, earlier) for earlier in seen):
+                if line in seen or any(are_close(line, earlier, *closeness) for earlier in seen):
                     removed[-1].append(number)
                 seen.add(line)
     return removed
 
 
+def spark_hash(*numbers):
+    """What Spark's ``xxhash64`` makes of 64-bit integers."""
+    digest = 42
+    for number in numbers:
+        digest = xxhash.xxh64_intdigest(number.to_bytes(8, "little", signed=True), digest)
+    return digest - (digest >> 63 << 64)
+
+
+def poisson(mean, count):
+    return math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
+
+
+def mixture(rows, rates=None):
+    """The id, copy number and shuffle key of each copy, in order. By default shares follow the roots of the sizes."""
+    if rates is None:
+        sizes = Counter()
+        for row in rows:
+            sizes[row["source"]] += len(row["text"] or "") + 1
+        scale = sizes.total() / sum(map(math.sqrt, sizes.values()))
+        rates = {source: scale / math.sqrt(size) for source, size in sizes.items()}
+    copies = []
+    for row in rows:
+        draw, count = spark_hash(0, row["doc_id"]), 0
+        level = (draw % 2**64 >> 11) / 2**53
+        while (level := level - poisson(rates[row["source"]], count)) >= 0:
+            count += 1
+            copies.append((row["doc_id"], count, spark_hash(draw, count)))
+    return sorted(copies, key=lambda copy: copy[2])
+
+
+def toxicity_features(text):
+    """The value of each distinct word, stem, pair and skipping pair, and of the intercept, all without hashing."""
+    own = [term.encode() for term in terms(text)]
+    values = {("word", term): 1.0 for term in own}
+    values |= {("stem", term[:size]): 1.5 for term in own for size in range(4, 9) if len(term) >= size}
+    values |= {(distance, *pair): 0.3 for distance in (1, 2) for pair in zip(own, own[distance:])}
+    scale = max((len(values) + 1) / 600, 0.5) ** -0.25
+    return {feature: value * scale for feature, value in values.items()} | {"intercept": 3.0}
+
+
+def toxicity(text, weights):
+    return 1 / (1 + math.exp(-sum(weights.get(name, 0) * x for name, x in toxicity_features(text).items())))
+
+
+def ftrl_weights(examples, alpha, beta, l1, l2, epochs):
+    """Algorithm 1 of McMahan et al. over pairs of a text and its label, with the toxic ones weighted up."""
+    z, n, weights = Counter(), Counter(), {}
+    n_toxic = sum(label for _, label in examples)
+    for text, label in examples * epochs:
+        error = (toxicity(text, weights) - label) * (math.sqrt((len(examples) - n_toxic) / n_toxic) if label else 1)
+        for name, x in toxicity_features(text).items():
+            gradient = error * x
+            z[name] += gradient - (math.sqrt(n[name] + gradient**2) - math.sqrt(n[name])) / alpha * weights.get(name, 0)
+            n[name] += gradient**2
+            excess = max(abs(z[name]) - l1, 0)
+            weights[name] = -math.copysign(excess, z[name]) / ((beta + math.sqrt(n[name])) / alpha + l2)
+    return {name: weight for name, weight in weights.items() if weight}
+
+
 def url_rule(url, rules):
     """The host, the path, and the longest rule that fits or None."""
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
@@ -136,6 +200,19 @@ def url_rule(url, rules):
     return host, path, max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
 
 
+def host_ranks(links, seeds, damping=0.85):
+    """The exact trust and distrust by host, from solving the linear equations."""
+    numbers = {host: number for number, host in enumerate({*seeds, *(host for link in links for host in link)})}
+    matrix, ranks = np.zeros((len(numbers), len(numbers))), []
+    for host, target in links:
+        matrix[numbers[host], numbers[target]] = host != target
+    for edges, verdict in ((matrix, "allow"), (matrix.T, "block")):
+        steps = damping * edges / edges.sum(axis=1, keepdims=True).clip(1)
+        solved = np.linalg.solve(np.eye(len(numbers)) - steps.T, [seeds.get(host) == verdict for host in numbers])
+        ranks.append(Counter(dict(zip(numbers, solved))))
+    return ranks
+
+
 def sha256(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 

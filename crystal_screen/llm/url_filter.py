@@ -5,10 +5,10 @@ Trust is a personalised PageRank that flows along links from trusted hosts (Gyö
 Raj, AIRWeb 2006). Everything here is Spark SQL.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from crystal_screen.functions import sql
 from crystal_screen.llm.corpus import HOT_ROWS
 from crystal_screen.operators.skew import salted_join
-from crystal_screen.storage import materialize, materialized, scratch_tables
+from crystal_screen.storage import Store, materialize, materialized, scratch_tables
 
 ALLOW, BLOCK = "allow", "block"
-# Words that mark a host as unwanted when they stand by themselves in its name.
-BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "porn", "spam", "viagra", "xxx")
 
+_NODE = ["flow", "host"]
 _URL = sql.text(r"://([^/?#]*)([^?#]*)")
 _LINK = sql.text(r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)""")
 
@@ -39,14 +38,26 @@ class Propagation:
     """How rank spreads, and when it blocks a host.
 
     Every seed starts with a rank of 1, and a host passes ``damping`` of what it gets to its neighbours
-    in equal parts. That repeats until no host gains ``tolerance``, or ``max_steps`` times. A host is
-    blocked if its distrust reaches ``threshold`` and exceeds its trust.
+    in equal parts. That repeats until the ranks of all hosts together lack less than ``tolerance`` of
+    their exact values. A host is blocked if its distrust reaches ``threshold`` and exceeds its trust.
+
+    The last two settings only divide the work. A host's links are dealt out in parts of about
+    ``links_per_part``, and ``steps_per_job`` steps share one shuffle of the links and one stored result.
     """
 
     damping: float = 0.85
     tolerance: float = 1e-3
-    max_steps: int = 50
     threshold: float = 0.1
+    links_per_part: int = 10_000
+    steps_per_job: int = 4
+
+    def __post_init__(self):
+        if not 0 < self.damping < 1 or self.tolerance <= 0 or min(self.links_per_part, self.steps_per_job) < 1:
+            raise ValueError("The damping must lie between 0 and 1, and the tolerance and sizes be positive.")
+
+    def still_to_come(self, moving: float) -> float:
+        """The most that all later steps can add, if the last one brought so much to hosts that pass it on."""
+        return moving * self.damping / (1 - self.damping)
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -56,43 +67,51 @@ def host_links(pages: DataFrame) -> DataFrame:
     return sql.add(links, target=_lower("target")).where("host NOT IN ('', target)").distinct()
 
 
-def seed_hosts(hosts: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
-    """``host`` and ``verdict`` of the hosts with a blocked word in their name, or a rule for their root."""
-    named = f"arrays_overlap(split(host, '[^a-z]+'), {sql.constant(list(blocked_words), 'array<string>')})"
-    verdict = f"if({named}, '{BLOCK}', {_longest_rule(rules, 'host', sql.text('/'))}.verdict)"
-    return hosts.selectExpr("host", f"{verdict} AS verdict").where("verdict IS NOT NULL")
+def seed_hosts(urls: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``host`` and ``verdict`` of the hosts to most of whose URLs (``host``, ``path``) the rules give that verdict.
+
+    A host that is only linked to goes by the rule for its front page.
+    """
+    fronts = links.selectExpr("target", "'/'", "false").distinct()
+    known = urls.selectExpr("host", "path", "true AS is_page").union(fronts)
+    tallies = sql.aggregate(
+        sql.add(known, verdict=f"{_longest_rule(rules, 'host', 'path')}.verdict"),
+        ["host"],
+        half="count_if(is_page) / 2",
+        allowed=f"count_if(is_page AND verdict = '{ALLOW}')",
+        blocked=f"count_if(is_page AND verdict = '{BLOCK}')",
+        front="max(verdict) FILTER (WHERE NOT is_page)",
+    )
+    verdict = f"CASE WHEN half = 0 THEN front WHEN allowed > half THEN '{ALLOW}' WHEN blocked > half THEN '{BLOCK}' END"
+    return tallies.selectExpr("host", f"{verdict} AS verdict").where("verdict IS NOT NULL")
 
 
 def rank_hosts(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
-    """``host``, ``trust``, ``distrust`` and ``verdict`` of every host that a seed reaches.
+    """``host``, ``trust``, ``distrust`` and ``verdict`` of every host that gets any rank.
 
-    ``seeds`` has a ``host`` and a ``verdict``, which it keeps; listed with both, it is blocked.
-    Repeated links count once, and links with a null end or to the same host not at all.
+    ``seeds`` has a ``host`` and a ``verdict``, which it keeps; listed with both, it is blocked. Equal trust
+    and distrust leave a host allowed. Repeated links count once, and links with a null end or to the same
+    host not at all. The rank in motion shrinks by the damping in every step, so the number of steps grows
+    only with the logarithm of the number of seeds.
     """
     both_ways = f"stack(2, '{ALLOW}', host, target, '{BLOCK}', target, host) AS (flow, host, target)"
     with scratch_tables() as store:
         edges = store(links.where("host != target").selectExpr(both_ways).distinct())
-        degrees = store(sql.aggregate(edges, ["flow", "host"], degree="count(*)"))
-        start = sql.aggregate(seeds.where("host IS NOT NULL"), ["host"], flow="max(verdict)")
-        gains = [store(start.selectExpr("flow", "host", "1D AS gain", "flow AS seed"))]
-        for _ in range(settings.max_steps):
-            shares = gains[-1].join(degrees, ["flow", "host"]).selectExpr("flow", "host", "gain / degree AS share")
-            sent = salted_join(edges, shares, ["flow", "host"], "inner", HOT_ROWS)
-            arrived = sent.selectExpr("flow", "target AS host", "share")
-            gained = sql.aggregate(arrived, ["flow", "host"], gain=f"{sql.double(settings.damping)} * sum(share)")
-            gains.append(store(sql.add(gained, seed="string(NULL)")))
-            if gains[-1].where(f"gain >= {sql.double(settings.tolerance)}").isEmpty():
-                break
-        ranks = sql.aggregate(
-            reduce(DataFrame.unionByName, gains),
+        degrees = store(sql.aggregate(edges, _NODE, degree="count(*)"))
+        degrees = sql.add(degrees, n_parts=f"ceil(degree / {settings.links_per_part})")
+        start = sql.aggregate(seeds.where("host IS NOT NULL"), ["host"], flow="max(verdict)").dropna()
+        start = store(start.join(degrees, _NODE, "left").select(*_NODE, "n_parts"))
+        ranks = _propagate(store(_weighted(edges, degrees, settings, store)), start, settings, store)
+        summed = sql.aggregate(
+            ranks.unionByName(sql.add(start, seed="flow"), allowMissingColumns=True),
             ["host"],
-            trust=f"sum(if(flow = '{ALLOW}', gain, 0))",
-            distrust=f"sum(if(flow = '{BLOCK}', gain, 0))",
+            trust=f"coalesce(sum(rank) FILTER (WHERE flow = '{ALLOW}'), 0)",
+            distrust=f"coalesce(sum(rank) FILTER (WHERE flow = '{BLOCK}'), 0)",
             seed="max(seed)",
         )
         is_suspect = f"distrust >= {sql.double(settings.threshold)} AND distrust > trust"
         verdict = f"coalesce(seed, if({is_suspect}, '{BLOCK}', '{ALLOW}'))"
-        return materialize(sql.add(ranks, verdict=verdict).drop("seed"))
+        return materialize(sql.add(summed, verdict=verdict).drop("seed"))
 
 
 def judge_urls(
@@ -101,15 +120,16 @@ def judge_urls(
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of every row.
 
     The longest rule that fits decides, and a blocking one wins a tie. Without one, the host's rank in
-    the graph of the pages' links does, starting from ``seeds`` or else from :func:`seed_hosts`. A
-    host that no seed reaches is allowed. A URL that is null or lacks ``://`` has an empty host and
-    path, a null ``html`` has no links, and repeated rows keep their rows.
+    the graph of the pages' links does, starting from ``seeds``, such as a blocklist, or else from
+    :func:`seed_hosts`. A host that no seed reaches is allowed.
+
+    A URL that is null or lacks ``://`` has an empty host and path, and a null or empty ``html`` has no links.
+    Both are read whole, however long. Rows with null or repeated ids keep their rows, other columns are
+    ignored whatever their names, and an empty table gives an empty result.
     """
     urls = pages.selectExpr("page_id", f"{_host('url')} AS host", f"{_part('url', 2)} AS path")
     with materialized(host_links(pages)) as links:
-        if seeds is None:
-            seeds = seed_hosts(urls.select("host").union(links.select("target")).distinct(), rules)
-        ranks = rank_hosts(links, seeds, settings)
+        ranks = rank_hosts(links, seed_hosts(urls, links, rules) if seeds is None else seeds, settings)
     ranked = salted_join(urls, ranks, ["host"], hot_key_rows=HOT_ROWS)
     return sql.add(ranked, fitting=_longest_rule(rules, "host", "path")).selectExpr(
         *urls.columns,
@@ -120,6 +140,32 @@ def judge_urls(
     )
 
 
+def _weighted(edges: DataFrame, degrees: DataFrame, settings: Propagation, store: Store) -> DataFrame:
+    """Give each edge its ``part`` and ``weight``, and the ``n_parts`` of its target: null if that has no edges."""
+    leaving = salted_join(edges, degrees, _NODE, "inner", HOT_ROWS).selectExpr(
+        *edges.columns, "pmod(xxhash64(target), n_parts) AS part", f"{sql.double(settings.damping)} / degree AS weight"
+    )
+    targets = degrees.selectExpr("flow", "host AS target", "n_parts")
+    return salted_join(store(leaving), targets, ["flow", "target"], hot_key_rows=HOT_ROWS)
+
+
+def _propagate(edges: DataFrame, start: DataFrame, settings: Propagation, store: Store) -> DataFrame:
+    """Power iteration. Each host has its ``rank`` so far, of which the last step brought ``gain``."""
+    ranks, renewed = sql.add(start, rank="1D", gain="1D"), sql.add(start, rank="1D", gain="0D")
+    while True:
+        (moving,) = ranks.selectExpr("coalesce(sum(gain) FILTER (WHERE n_parts > 0), 0)").first()
+        if (lacking := settings.still_to_come(moving)) < settings.tolerance:
+            return ranks
+        enough = math.floor(math.log(settings.tolerance / lacking, settings.damping)) + 1
+        for _ in range(min(enough, settings.steps_per_job)):
+            parts = ranks.selectExpr(*_NODE, "explode(sequence(0L, n_parts - 1)) AS part", "rank", "gain")
+            sent = edges.join(parts, [*_NODE, "part"]).selectExpr(
+                "flow", "target AS host", "n_parts", "rank * weight AS rank", "gain * weight AS gain"
+            )
+            ranks = sql.aggregate(sent.union(renewed), [*_NODE, "n_parts"], rank="sum(rank)", gain="sum(gain)")
+        ranks = store(ranks)
+
+
 def _lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 

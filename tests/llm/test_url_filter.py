@@ -1,8 +1,9 @@
 """All hosts here are made up for the tests."""
 
 import random
+import re
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from crystal_screen.llm import queries
@@ -11,15 +12,47 @@ from tests.llm import brute_force
 from tests.support import assert_rows, records
 
 PAGES = "page_id bigint, url string, html string"
+SEEDS = "host string, verdict string"
+
+
+def linking_to(hosts):
+    return "".join(f'<a href="//{host}">' for host in hosts)
+
+
+def assert_verdicts_of_a_linear_solve(rows, pages):
+    rules, verdicts, links = queries.URL_RULES, defaultdict(list), set()
+    for page in pages:
+        host, _, rule = brute_force.url_rule(page["url"], rules)
+        verdicts[host].append(rule and rule.verdict)
+        links.update((host, target) for target in re.findall('href="//([^"]+)', page["html"] or ""))
+    for host in {target for _, target in links} - verdicts.keys():
+        rule = brute_force.url_rule(f"http://{host}/", rules)[2]
+        verdicts[host].append(rule and rule.verdict)
+    seeds = {h: v for h, own in verdicts.items() for v, n in Counter(own).items() if v and 2 * n > len(own)}
+    trust, distrust = brute_force.host_ranks(links, seeds)
+
+    rows = {row.page_id: row for row in records(rows)}
+    assert len(rows) == len(pages)
+    for page in pages:
+        row, (host, path, rule) = rows[page["page_id"]], brute_force.url_rule(page["url"], rules)
+        by_rank = seeds.get(host, "block" if distrust[host] >= 0.1 and distrust[host] > trust[host] else "allow")
+        assert row[1:5] == (host, path, rule and rule.host + rule.path, rule.verdict if rule else by_rank)
+        assert (row.trust, row.distrust) == pytest.approx((trust[host], distrust[host]), abs=1e-3)
 
 
 def test_query(spark, corpus):
-    rows = {row.page_id: row for row in records(queries.url_verdicts(spark, corpus.folder))}
-    assert len(rows) == len(corpus.rows("pages"))
-    for page in corpus.rows("pages"):
-        row, (host, path, rule) = rows[page["page_id"]], brute_force.url_rule(page["url"], queries.URL_RULES)
-        assert (row.host, row.path, row.rule) == (host, path, rule and rule.host + rule.path)
-        assert row.verdict == (rule.verdict if rule else "block" if row.distrust else "allow")
+    assert_verdicts_of_a_linear_solve(queries.url_verdicts(spark, corpus.folder), corpus.rows("pages"))
+
+
+def test_a_link_farm_cannot_hide_its_hub_by_spreading_distrust_thinly(spark, tmp_path):
+    farm = [f"farm{number}.test" for number in range(900)]
+    links = {"http://hub.test/": farm, "http://bad.net/es/": [], "http://shop.com/": ["friend.test", "cited.com"]}
+    links |= {f"http://{host}/": ["bad.net"] for host in farm}
+    pages = [{"page_id": n, "url": url, "html": linking_to(hosts)} for n, (url, hosts) in enumerate(links.items())]
+    spark.createDataFrame(pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path))
+    assert_verdicts_of_a_linear_solve(judged, pages)
+    assert_rows(judged.where("verdict = 'block'").select("host", "distrust"), [("bad.net", 1.0), ("hub.test", 0.7225)])
 
 
 def test_links_are_read_in_any_quoting_and_case(spark):
@@ -29,17 +62,16 @@ def test_links_are_read_in_any_quoting_and_case(spark):
     assert_rows(host_links(pages), [("a.test", "b.test"), ("a.test", "c.test")])
 
 
-def test_ranks_solve_the_pagerank_equations(spark):
-    chance, size, settings = random.Random(1), 30, Propagation(damping=0.3, tolerance=1e-4)
-    links = [(chance.randrange(size), chance.randrange(size)) for _ in range(90)]
-    table = spark.createDataFrame([*((str(a), str(b)) for a, b in links), (None, "1")], "host string, target string")
-    seeds = spark.createDataFrame([("0", "allow"), ("1", "allow"), ("2", "block")], "host string, verdict string")
-    ranks = {int(row.host): row for row in records(rank_hosts(table, seeds, settings))}
-    matrix = np.array([[a != b and (a, b) in links for b in range(size)] for a in range(size)], float)
-    for column, edges, sources in (("trust", matrix, [0, 1]), ("distrust", matrix.T, [2])):
-        steps = settings.damping * edges / edges.sum(axis=1, keepdims=True).clip(1)
-        expected = np.linalg.solve(np.eye(size) - steps.T, np.isin(range(size), sources))
-        assert [getattr(ranks.get(host), column, 0) for host in range(size)] == pytest.approx(expected, abs=1e-3)
+@pytest.mark.parametrize("settings", [Propagation(), Propagation(0.3, 1e-5, links_per_part=2, steps_per_job=3)])
+def test_ranks_in_a_graph_with_cycles_solve_the_pagerank_equations(spark, settings):
+    chance, seeds = random.Random(1), {"0": "allow", "1": "allow", "2": "block"}
+    links = [(str(chance.randrange(30)), str(chance.randrange(30))) for _ in range(90)]
+    table = spark.createDataFrame([*links, (None, "1")], "host string, target string")
+    listed = spark.createDataFrame([*seeds.items(), ("2", "allow"), ("3", None), (None, "block")], SEEDS)
+    ranks = records(rank_hosts(table, listed, settings))
+    trust, distrust = brute_force.host_ranks(links, seeds, settings.damping)
+    assert all(row.trust <= trust[row.host] + 1e-12 and row.distrust <= distrust[row.host] + 1e-12 for row in ranks)
+    assert trust.total() + distrust.total() - sum(row.trust + row.distrust for row in ranks) < settings.tolerance
 
 
 def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted_or_ruled(spark):
@@ -52,11 +84,25 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted_or_ruled(spa
         "http://casino.test/": ["victim.test"],
         "http://victim.test/": [],
     }
-    rows = [(None, url, "".join(f'<a href="//{host}">' for host in hosts)) for url, hosts in links.items()]
+    rows = [(None, url, linking_to(hosts)) for url, hosts in links.items()]
     pages = spark.createDataFrame(rows + rows[:1] * 600, PAGES).selectExpr("*", "1 AS host", "2 AS verdict")
-    judged = judge_urls(pages, [Rule("allow", "good.test"), Rule("allow", "feeder.test", "/about/")])
+    seeds = spark.createDataFrame([("good.test", "allow"), ("casino.test", "block")], SEEDS)
+    judged = judge_urls(pages, [Rule("allow", "feeder.test", "/about/")], seeds)
     assert judged.count() == len(rows) + 600
     assert_rows(
         judged.where("verdict = 'block'").select("host", "path"),
         [("casino.test", "/"), ("farm.test", "/"), ("feeder.test", "/")],
     )
+
+
+def test_blocking_wins_a_tie_of_rules(spark):
+    pages = spark.createDataFrame([(1, "http://a.b.test/x/", None)], PAGES)
+    rules = [Rule("allow", "a.b.test", "/"), Rule("block", "b.test", "/x/"), Rule("allow", "b.test", "/x/")]
+    assert_rows(judge_urls(pages, rules).select("rule", "verdict"), [("b.test/x/", "block")])
+
+
+def test_a_very_long_url_and_page_are_read_to_their_ends(spark):
+    path, html = "/" + "p" * 2_000_000, "<a name=x>text</a> " * 500_000 + linking_to(["bad.test"])
+    pages = spark.createDataFrame([(1, f"http://a.test{path}?q", html)], PAGES)
+    judged = judge_urls(pages, [], spark.createDataFrame([("bad.test", "block")], SEEDS))
+    assert_rows(judged.select("path", "verdict"), [(path, "block")])

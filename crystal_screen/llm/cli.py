@@ -10,7 +10,7 @@ from crystal_screen.llm import decontamination, simhash, toxicity
 from crystal_screen.llm.class_model import score_texts, train_class_model
 from crystal_screen.llm.corpus import without_ids
 from crystal_screen.llm.line_dedup import drop_repeated_lines
-from crystal_screen.llm.line_variants import UNITS
+from crystal_screen.llm.line_variants import UNITS, Closeness
 from crystal_screen.llm.mixing import mix_sources, source_rates
 from crystal_screen.llm.personal_data import mask_personal_data
 from crystal_screen.llm.quality import fit_references, judge_quality
@@ -51,7 +51,8 @@ class Commands:
 
     def dedup_lines(self) -> None:
         """Remove the lines that repeat an earlier one, exactly or nearly."""
-        self._write(drop_repeated_lines(self.rows, self.options.max_edits, self.options.unit))
+        closeness = Closeness(self.options.max_edits, self.options.unit, self.options.min_words)
+        self._write(drop_repeated_lines(self.rows, closeness))
 
     def decontaminate(self) -> None:
         """Drop the documents that quote a benchmark."""
@@ -126,6 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(Commands.dedup_lines)
     option("--max-edits", type=int, default=1)
     option("--unit", choices=UNITS, default="word", help="what one edit inserts, deletes or replaces")
+    option("--min-words", type=int, default=Closeness.min_words, help="shorter lines are compared by characters")
 
     option = command(Commands.decontaminate)
     option("--benchmark", required=True, help="Parquet table of item_id and text")

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
-from crystal_screen.kernels.ragged import to_lists
 from crystal_screen.llm.corpus import HOT_ROWS, ROW_KEY, map_texts, texts_of
-from crystal_screen.llm.line_variants import UNITS, Lines, are_close
+from crystal_screen.llm.line_variants import Closeness
 from crystal_screen.llm.words import portions
-from crystal_screen.operators.prefilter import possibly_in
+from crystal_screen.operators.prefilter import KeyFilter, possibly_in
 from crystal_screen.operators.skew import salted_join
 from crystal_screen.storage import Store, materialize, scratch_tables
 
@@ -28,53 +27,50 @@ _LINES = r"split(text, '\n')"
 _PLACE = "place struct<key struct<doc_id bigint, text_hash bigint>, line_no int>"
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, unit: str = "word", min_length: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """The lines that repeat an earlier one: the document's ``key``, ``line_no`` and ``is_exact``.
 
-    Lines end at line feeds, are numbered from 0, and are ordered by ``doc_id`` (nulls first), then by
-    number. A line repeats any earlier line, kept or not, that equals it, or that is at most
-    ``max_edits`` edits of a ``unit`` (word or character) away if both have ``min_length`` units;
-    shorter lines are too easily alike by chance. Blank lines never repeat. Rows equal in id and text
-    count as one document. A line of n units has about (2n)^k / k! variants for k edits.
+    Lines end at line feeds and are numbered from 0. They are ordered by ``doc_id`` (nulls first), then by a hash
+    of the text where ids tie, then by number. A line repeats any earlier line, kept or not, that equals it or
+    is close to it. Blank lines never repeat. Rows equal in id and text count as one document. A line of n units
+    has about (2n)^k / k! variants for k edits, which are made a bounded number at a time.
     """
-    if unit not in UNITS or max_edits < 0:
-        raise ValueError(f"The unit must be one of {UNITS}, and the number of edits must not be negative.")
     texts = texts_of(docs, f"{ROW_KEY} AS key").drop("doc_id")
     with scratch_tables() as store:
-        lines = store(_describe_lines(texts, max_edits, unit, min_length))
+        lines = store(_describe_lines(texts, closeness))
         distinct = store(sql.aggregate(lines, ["digest"], place="min(place)", n="count(*)", parts="first(parts)"))
         copied = distinct.where("n > 1").selectExpr("digest", "place AS earliest")
         copies = possibly_in(lines.drop("parts"), copied, "digest")
         exact = salted_join(copies, copied, ["digest"], "inner", HOT_ROWS).where("place != earliest")
-        near = _near_repeats(store(_candidates(texts, distinct, store)), max_edits, unit, store)
+        near = _near_repeats(store(_candidates(texts, distinct, store)), closeness, store)
         repeats = exact.selectExpr("place.*", "true AS is_exact").union(near.selectExpr("place.*", "false"))
         return materialize(repeats.distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, unit: str = "word", min_length: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """Take the :func:`repeated_lines` out of ``text``, and list their numbers in ``removed_lines``.
 
-    Every row and every other column stays. A null text stays null, and one that loses all its lines
-    becomes empty.
+    That column replaces any of its name; every other column stays, and every row, also a repeated one. Texts and
+    lines of any length are compared whole. A null text stays null, one that loses all its lines becomes empty,
+    and an empty table gives an empty result. Only the texts that may lose a line are shuffled.
     """
-    repeats = repeated_lines(docs, max_edits, unit, min_length)
-    removals = sql.aggregate(repeats, ["key"], removed="sort_array(collect_list(line_no))")
+    repeats = repeated_lines(docs, closeness)
+    removals = materialize(sql.aggregate(repeats, ["key"], removed="sort_array(collect_list(line_no))"))
     rows = docs.drop("removed_lines").selectExpr(f"{ROW_KEY} AS key", "struct(*) AS row")
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
     rebuilt = sql.let("lines", r"split(row.text, '\n')", rf"array_join({kept}, '\n')")
     cleaned = F.col("row").withField("text", F.expr(f"if(removed IS NULL, row.text, {rebuilt})"))
-    joined = rows.join(removals, "key", "left").withColumn("row", cleaned)
-    return joined.selectExpr("row.*", "coalesce(removed, array()) AS removed_lines")
+    affected = KeyFilter(removals, "key")
+    joined = affected.possible(rows).join(removals.hint("merge"), "key", "left").withColumn("row", cleaned)
+    every_row = joined.unionByName(affected.impossible(rows), allowMissingColumns=True)
+    return every_row.selectExpr("row.*", "coalesce(removed, array()) AS removed_lines")
 
 
-def _describe_lines(texts: DataFrame, max_edits: int, unit: str, min_length: int) -> DataFrame:
+def _describe_lines(texts: DataFrame, closeness: Closeness) -> DataFrame:
     """The ``place``, ``digest`` and hashed ``parts`` of each line, which travel instead of its text."""
 
     def describe(portion: pa.RecordBatch) -> dict:
-        lines = Lines(portion["text"], unit)
-        parts, is_long = lines.parts(max_edits), lines.lengths >= min_length
-        lists = to_lists(parts[is_long].ravel(), is_long * parts.shape[1])
-        return {"place": portion["place"], "digest": portion["digest"], "parts": lists}
+        return {"place": portion["place"], "digest": portion["digest"], "parts": closeness.parts(portion["text"])}
 
     lines = texts.selectExpr("key", f"posexplode({_LINES}) AS (line_no, text)").where(r"text RLIKE '\\S'")
     placed = lines.selectExpr("struct(key, line_no) AS place", "unhex(md5(text)) AS digest", "text")
@@ -93,17 +89,17 @@ def _candidates(texts: DataFrame, distinct: DataFrame, store: Store) -> DataFram
     return ordered.withColumn("rank", F.monotonically_increasing_id())
 
 
-def _near_repeats(candidates: DataFrame, max_edits: int, unit: str, store: Store) -> DataFrame:
+def _near_repeats(candidates: DataFrame, closeness: Closeness, store: Store) -> DataFrame:
     """The ``place`` of each candidate that is close to an earlier one."""
 
     def emit_variants(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
-            for line, variant in Lines(portion["text"], unit).variants(max_edits):
+            for line, variant in closeness.variants(portion["text"]):
                 yield pa.record_batch({"rank": portion["rank"].take(line), "variant": variant})
 
     def verify(portion: pa.RecordBatch) -> dict:
         pairs = zip(portion["text"].to_pylist(), portion["earlier_text"].to_pylist())
-        return {"place": portion["place"].filter(np.array([are_close(*pair, max_edits, unit) for pair in pairs]))}
+        return {"place": portion["place"].filter(np.array([closeness.holds(*pair) for pair in pairs]))}
 
     variants = store(candidates.select("rank", "text").mapInArrow(emit_variants, "rank bigint, variant bigint"))
     groups = sql.aggregate(variants, ["variant"], earliest="min(rank)", latest="max(rank)")

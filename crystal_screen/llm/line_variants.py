@@ -1,17 +1,64 @@
 """Hashes of the deletion variants of lines, each in constant time, and the exact check that follows."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from crystal_screen.kernels.ragged import enumerate_in_chunks, offsets_of
+from crystal_screen.kernels.ragged import enumerate_in_chunks, offsets_of, to_lists
 from crystal_screen.llm.words import Words, chain, code_points, scramble
 
 UNITS = ("word", "character")
 _BASE = 0xD6E8FEB86659FD93
 
 
+@dataclass(frozen=True)
+class Closeness:
+    """When two lines are near repeats: if at most ``max_edits`` units are inserted, deleted or replaced.
+
+    Words are the ``unit`` only between lines that both have ``min_words``, since among fewer one word is most
+    of the line. Lines with fewer, such as headings or sentences in a script without spaces, are compared by
+    characters, with each other and with all that so many edits could give more words.
+    """
+
+    max_edits: int = 1
+    unit: str = "word"
+    min_words: int = 5
+
+    def __post_init__(self):
+        if self.unit not in UNITS or self.max_edits < 0:
+            raise ValueError(f"The unit must be one of {UNITS}, and the number of edits must not be negative.")
+
+    def holds(self, first: str, second: str) -> bool:
+        words = first.encode().split(), second.encode().split()
+        units = {"word": words, "character": (first, second)}
+        applies = self._applies(np.array([len(own) for own in words]))
+        return any(applies[unit].all() and _within(*units[unit], self.max_edits) for unit in UNITS)
+
+    def variants(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """:meth:`Lines.variants` in each unit that applies. Two lines share one exactly if they are close."""
+        for numbers, lines in self._readings(texts):
+            yield from ((numbers[line], keys) for line, keys in lines.variants(self.max_edits))
+
+    def parts(self, texts: pa.Array) -> pa.ListArray:
+        """Each line's :meth:`Lines.parts` in each unit that applies."""
+        found = [(numbers, lines.parts(self.max_edits)) for numbers, lines in self._readings(texts)]
+        numbers, parts = map(np.concatenate, zip(*found))
+        sizes = np.bincount(numbers, minlength=len(texts)) * parts.shape[1]
+        return to_lists(parts[np.argsort(numbers)].ravel(), sizes)
+
+    def _applies(self, n_words: np.ndarray) -> dict[str, np.ndarray]:
+        return {
+            "word": (n_words >= self.min_words) & (self.unit == "word"),
+            "character": (n_words < self.min_words + self.max_edits) | (self.unit == "character"),
+        }
+
+    def _readings(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, "Lines"]]:
+        for unit, applies in self._applies(Words.of(texts, lower=False).counts).items():
+            yield np.flatnonzero(applies), Lines(texts.filter(applies), unit)
+
+
 class Lines:
     """Lines as sequences of words or characters; ``lengths`` tells how many each has."""
 
@@ -22,7 +69,7 @@ class Lines:
         else:
             points, self.lengths = code_points(texts)
             hashes = scramble(points + np.uint64(1))
-        offsets = offsets_of(self.lengths)
+        offsets, self._seed = offsets_of(self.lengths), UNITS.index(unit)
         self._starts, self._ends = offsets[:-1], offsets[1:]
         self._sums = np.append(np.uint64(0), (hashes * np.full(len(hashes), _BASE, np.uint64).cumprod()).cumsum())
         self._inverse_powers = np.full(len(hashes) + 1, pow(_BASE, -1, 2**64), np.uint64).cumprod()
@@ -35,7 +82,7 @@ class Lines:
         within ``max_edits`` insertions, deletions and replacements of each other.
         """
         lines = np.arange(len(self.lengths))
-        return self._continue(lines, self._starts, np.zeros(len(lines), np.uint64), max_edits)
+        return self._continue(lines, self._starts, np.full(len(lines), self._seed, np.uint64), max_edits)
 
     def parts(self, max_edits: int) -> np.ndarray:
         """A few hashes per line, one of which it shares with every line within ``max_edits``.
@@ -69,13 +116,6 @@ class Lines:
             yield from self._continue(line[begun], gap + choice % 2, longer, gaps - 1)
 
 
-def are_close(first: str, second: str, max_edits: int, unit: str) -> bool:
-    """Whether the edit distance of two lines is at most ``max_edits``."""
-    if unit == "word":
-        return _within(first.encode().split(), second.encode().split(), max_edits)
-    return _within(first, second, max_edits)
-
-
 def _within(first: Sequence, second: Sequence, edits: int) -> bool:
     if not edits or abs(len(first) - len(second)) > edits:
         return first == second

@@ -112,7 +112,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without the lines that repeat an earlier one up to one word."""
+    """The documents without the lines that repeat an earlier one up to one word, or one character if short."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.selectExpr(
         "doc_id",

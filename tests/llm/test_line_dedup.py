@@ -7,11 +7,11 @@ from hypothesis import strategies as st
 
 from crystal_screen.llm import queries
 from crystal_screen.llm.line_dedup import drop_repeated_lines
-from crystal_screen.llm.line_variants import Lines, are_close
+from crystal_screen.llm.line_variants import Closeness
 from tests.llm import brute_force
 from tests.support import assert_rows, records
 
-LINES = st.text("abé", min_size=1, max_size=7)
+LINES = st.text("aé ", min_size=1, max_size=8)
 
 
 def without(text, removed):
@@ -19,15 +19,15 @@ def without(text, removed):
 
 
 @settings(max_examples=1000, deadline=None)
-@given(LINES, LINES, st.integers(0, 3))
-def test_lines_share_a_variant_exactly_if_they_are_close(first, second, max_edits):
-    lines, variants = Lines(pa.array([first, second]), "character"), (set(), set())
-    for numbers, keys in lines.variants(max_edits):
+@given(LINES, LINES, st.tuples(st.integers(0, 3), st.sampled_from(["word", "character"]), st.integers(1, 3)))
+def test_lines_share_a_variant_exactly_if_they_are_close(first, second, settings):
+    lines, closeness, variants = pa.array([first, second]), Closeness(*settings), (set(), set())
+    for numbers, keys in closeness.variants(lines):
         for number, key in zip(numbers, keys):
             variants[number].add(key)
-    is_close = brute_force.edit_distance(first, second) <= max_edits
-    assert bool(variants[0] & variants[1]) == is_close == are_close(first, second, max_edits, "character")
-    assert not is_close or set.intersection(*map(set, lines.parts(max_edits)))
+    is_close = brute_force.are_close(first, second, *settings)
+    assert bool(variants[0] & variants[1]) == is_close == closeness.holds(first, second)
+    assert not is_close or set.intersection(*map(set, closeness.parts(lines).to_pylist()))
 
 
 @pytest.mark.parametrize("max_edits, unit", [(1, "word"), (2, "word"), (2, "character")])
@@ -35,19 +35,36 @@ def test_removals_are_those_of_comparing_all_pairs(documents, max_edits, unit):
     chance = random.Random(max_edits)
     lines = [" ".join(chance.choices(["a", "b", "é", "dd", "A"], k=chance.randrange(9))) for _ in range(240)]
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
-    removed = brute_force.repeated_lines(texts, max_edits, brute_force.words if unit == "word" else list, 5)
+    removed = brute_force.repeated_lines(texts, max_edits, unit)
     assert_rows(
-        drop_repeated_lines(documents(texts), max_edits, unit),
+        drop_repeated_lines(documents(texts), Closeness(max_edits, unit)),
         [(number, without(text, removed[number]), removed[number]) for number, text in enumerate(texts)],
     )
 
 
 def test_a_line_with_a_changing_word_stays_once(documents):
-    texts = [f"Visitor {number} has read this page\nSame footer\nown{number}" for number in range(1200)]
-    expected = [(0, texts[0], []), *((number, f"own{number}", [0, 1]) for number in range(1, 1200))]
+    texts = [f"Visitor {number} has read this page\nSame footer\nown {number}/{number}" for number in range(1200)]
+    expected = [(0, texts[0], []), *((number, f"own {number}/{number}", [0, 1]) for number in range(1, 1200))]
     assert_rows(drop_repeated_lines(documents(texts)), expected)
 
 
+def test_short_lines_and_those_without_spaces_are_compared_by_characters(documents):
+    texts = [
+        "Copyright 2023 Example Corporation\n今天的天气非常好。\nRead more\nall rights are reserved",
+        "Copyright 2024 Example Corporation\n昨天的天气非常好。\nRead less\nall rights are re served",
+    ]
+    assert_rows(drop_repeated_lines(documents(texts)), [(0, texts[0], []), (1, "Read less", [0, 1, 3])])
+
+
+def test_of_two_texts_with_one_id_the_same_is_always_the_earlier(spark):
+    rows = [(1, "first\nshared"), (1, "other\nshared")]
+    forward, backward = (
+        sorted(records(drop_repeated_lines(spark.createDataFrame(ordered, "doc_id bigint, text string").coalesce(1))))
+        for ordered in (rows, rows[::-1])
+    )
+    assert forward == backward and sorted(row.removed_lines for row in forward) == [[], [1]]
+
+
 def test_query(spark, corpus):
     rows, texts = sorted(records(queries.deduplicated_lines(spark, corpus.folder))), corpus.texts
     assert [row.doc_id for row in rows] == sorted(texts)
@@ -55,13 +72,15 @@ def test_query(spark, corpus):
     for row in rows:
         removed = []
         for number, line in enumerate((texts[row.doc_id] or "").split("\n")):
-            words = brute_force.words(line)
-            # One edit leaves either the first two or the last two of five words as they are.
-            groups = [by_end.setdefault(tuple(end), []) for end in (words[:2], words[-2:]) if len(words) >= 5]
-            similar = (other for group in groups for other in group if len(set(words) ^ set(other)) <= 2)
-            if words and (line in seen or any(brute_force.edit_distance(words, other) <= 1 for other in similar)):
+            if not (words := brute_force.words(line)):
+                continue
+            # One edit leaves the first two or the last two of five words as they are, and changes few distinct units.
+            keys = [(tuple(end), set(words)) for end in (words[:2], words[-2:]) if len(words) >= 5]
+            keys += [("short", set(line))] if len(words) <= 5 else []
+            similar = (other for key, own in keys for other, units in by_end.get(key, ()) if len(own ^ units) <= 2)
+            if line in seen or any(brute_force.are_close(line, other) for other in similar):
                 removed.append(number)
+            for key, own in keys if line not in seen else ():
+                by_end.setdefault(key, []).append((line, own))
             seen.add(line)
-            for group in groups:
-                group.append(words)
         assert row[1:] == (without(texts[row.doc_id], removed), len(removed), ",".join(map(str, removed)))

@@ -18,6 +18,9 @@ from crystal_screen.storage import local_table, materialize
 # A text's characters and one for its end, which stands in for its number of tokens.
 CHARACTERS = "coalesce(length(text), 0) + 1"
 DOCUMENTS = "1"
+# Rows that repeat more often than this are dealt out to all tasks before they are copied.
+HEAVY_RATE = 4
+RANGES_PER_TASK = 4
 
 # Null is a source like any other, and must find its rate in a join.
 _SOURCE_KEY = "coalesce(concat('=', source), '') AS key"
@@ -68,18 +71,40 @@ def poisson_quantile(mean: str, level: str) -> str:
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool = True) -> DataFrame:
     """Every row as often as it was drawn, in one random order over all copies.
 
-    ``rates`` has one ``rate`` per ``source``; a source that it lacks is left out. Rows with the same
-    id draw the same number of copies each, and a row without an id draws by its text. Null and empty
-    texts are mixed like any other. If ``numbered``, rows get a ``copy_no`` from 1 and the
-    ``shuffle_key`` by which they are sorted, in place of any columns with these names.
+    ``rates`` has one ``rate`` per ``source``, null included; a source that it lacks is left out. Rows with the
+    same id draw the same number of copies each, and tie in the order, where a hash of the text decides. A row
+    without an id draws by its text. Null, empty and very long texts are mixed like any other, and an empty table
+    gives an empty mixture. If ``numbered``, rows get a ``copy_no`` from 1 and the ``shuffle_key`` by which they
+    are sorted, in place of any columns with these names; all other columns stay.
     """
     numbers = ["copy_no", "shuffle_key"] if numbered else []
     draw = f"xxhash64({int(seed)}L, bigint(doc_id), if(doc_id IS NULL, text, NULL))"
     rows = docs.drop(*numbers).selectExpr(_SOURCE_KEY, f"{draw} AS draw", "struct(*) AS row")
     rated = join_summary(rows, rates.selectExpr(_SOURCE_KEY, "double(rate) AS rate"), ["key"], "inner")
-    levelled = sql.add(rated.where("rate > 0"), level=f"shiftrightunsigned(draw, 11) / {sql.double(2**53)}")
-    counted = sql.compute(levelled, copies=poisson_quantile("rate", "level")).where("copies > 0")
-    copies = counted.selectExpr("row", "draw", "explode(sequence(1L, copies)) AS copy_no")
-    # Rows with one id share their keys. Sorting by origin too lets a large group of them span many tasks.
-    placed = sql.add(copies, shuffle_key="xxhash64(draw, copy_no)", origin="spark_partition_id()")
-    return placed.orderBy("shuffle_key", "origin").select("row.*", *numbers)
+    copies = _copy_ranges(rated).selectExpr("row", "draw", "explode(sequence(first, last)) AS copy_no")
+    # Equal rows share their keys. Sorting by origin too lets a large group of them span many tasks.
+    order = {"shuffle_key": "xxhash64(draw, copy_no)", "tie": "xxhash64(row.text)", "origin": "spark_partition_id()"}
+    return sql.add(copies, **order).orderBy(*order).select("row.*", *numbers)
+
+
+def _with_copies(rated: DataFrame) -> DataFrame:
+    levelled = sql.add(rated, level=f"shiftrightunsigned(draw, 11) / {sql.double(2**53)}")
+    return sql.compute(levelled, copies=poisson_quantile("rate", "level")).where("copies > 0")
+
+
+def _copy_ranges(rated: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``draw``, and ranges of copy numbers from ``first`` to ``last`` that cover its count.
+
+    A small source with a large weight lies in few tasks, which would have to make much of the mixture. So
+    its copies are cut into ranges of equal size, and only one row per range is sent to the task that makes them.
+    """
+    light, heavy = rated.where(f"rate > 0 AND rate <= {HEAVY_RATE}"), rated.where(f"rate > {HEAVY_RATE}")
+    in_place = _with_copies(light).selectExpr("row", "draw", "1L AS first", "copies AS last")
+    (expected,) = heavy.selectExpr("sum(rate)").first()
+    if expected is None:
+        return in_place
+    tasks = int(rated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = max(math.ceil(expected / (tasks * RANGES_PER_TASK)), HEAVY_RATE)
+    ranges = _with_copies(heavy).selectExpr("*", f"explode(sequence(1L, copies, {size}L)) AS first")
+    spread = ranges.selectExpr("row", "draw", "first", f"least(first + {size - 1}L, copies) AS last")
+    return in_place.union(spread.repartition(tasks, "draw", "first", F.expr("xxhash64(row.text)")))

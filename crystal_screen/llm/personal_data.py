@@ -14,7 +14,8 @@ Only there does a small parser look left and right for the boundaries, and check
 | iban | cue | country, check digits, groups | 15 characters or more, modulo 97 |
 | ssn | cue | three, two and four digits | an issued range |
 | account | cue | digits with single spaces or hyphens | 6 to 20 digits |
-| secret | cue with ``=`` or ``:`` | eight or more key characters | letters and digits |
+| secret | cue in a name before ``=`` or ``:``, or ``Bearer`` | eight or more key characters | letters and digits |
+| login | ``://`` | user, colon and password, before an at-sign | |
 | address | street type in English, German, French or Spanish | house number and capitalised words | |
 | spelled_email | ``[at]`` or ``(at)`` | as email, with dots that may be spelled out too | |
 | ipv6 | colon and hex digit | hex groups between colons | a valid address of three groups or more |
@@ -55,7 +56,12 @@ _USER_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]{2,29}(?![\w@(-]|\.\w)")
 _AFTER_CUE = re.compile(r"(?: (?:number|no|nr|id)\b)?[ .:#=]{1,4}(?:is )?", re.IGNORECASE)
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _SSN = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}\b")
-_ASSIGNED_KEY = re.compile(r"""["']? {0,4}[=:] {0,4}["']?([\w+/~-]{8,}(?:\.[\w+/~-]+)*=*)""", re.ASCII)
+_KEY = r"((?:[\w+/~-]\.?){7,}[\w+/~-]=*)"
+# A cue may be one part of a longer name, as in secret_access_key or secretKey, but not of a longer word.
+_REST_OF_NAME = r"(?:(?:[_-]|[A-Z][a-z])[\w-]{1,40})?"
+_ASSIGNED_KEY = re.compile(rf"""{_REST_OF_NAME}["']? {{0,4}}[=:] {{0,4}}["']?{_KEY}""", re.ASCII)
+_PRESENTED_KEY = re.compile(_KEY, re.ASCII)
+_USER_AND_PASSWORD = re.compile(r"""[^\s:/?#@<>"']*:[^\s/?#<>"']+(?=@[\w\[])""")
 _SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]+(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]+)+", re.IGNORECASE | re.ASCII)
 _COLON_GROUPS = re.compile(r"(?<!\w)(?:[0-9A-Fa-f]+|:)(?:::?[0-9A-Fa-f]+\b)+(?:(?:\.[0-9]+){3})?")
 _SIX_PAIRS = re.compile(r"(?=.*[A-Fa-f])\w\w(?::\w\w){5}")
@@ -163,11 +169,23 @@ def _account(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     return number and _Candidate(*number.span(), 6 <= len(_digits(number[0])) <= 20)
 
 
-def _secret(text: str, start: int, end: int, floor: int) -> _Candidate | None:
-    key = _ASSIGNED_KEY.match(text, end)
+def _secret(key: re.Match | None) -> _Candidate | None:
     return key and _Candidate(*key.span(1), any(map(str.isalpha, key[1])) and any(map(str.isdigit, key[1])))
 
 
+def _assigned_secret(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    return _secret(_ASSIGNED_KEY.match(text, end))
+
+
+def _presented_secret(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    return _secret(_PRESENTED_KEY.match(text, end))
+
+
+def _login(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    login = _USER_AND_PASSWORD.match(text, end)
+    return login and _Candidate(*login.span())
+
+
 def _english_address(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     if text[end : end + 1].isalnum():
         return None
@@ -215,6 +233,9 @@ def _mac(text: str, start: int, end: int, floor: int) -> _Candidate | None:
 
 
 _COLON_ANCHORS = [f":{follower}" for follower in "0123456789abcdef:"]
+_SECRET_CUES = ["password", "passwd", "secret", "token"]
+_SECRET_CUES += [f"{use}{joint}key" for use in ("api", "access", "private") for joint in ("", "_", "-")]
+_ENGLISH_STREET_TYPES = "street st avenue ave road rd boulevard blvd lane ln drive dr square sq".split()
 # These end a compound word. All other anchors that begin with a letter must also begin a word.
 _GERMAN_STREET_TYPES = ["straße", "strasse", "str.", "gasse", "allee"]
 
@@ -230,8 +251,10 @@ _PARSERS: list[tuple[str, Callable[[str, int, int, int], _Candidate | None], lis
     ("iban", _iban, ["iban", "account", "konto", "compte", "cuenta"]),
     ("ssn", _ssn, ["ssn", "social security"]),
     ("account", _account, ["account", "acct", "konto", "compte", "cuenta"]),
-    ("secret", _secret, ["password", "passwd", "secret", "token", "api_key", "api-key", "apikey"]),
-    ("address", _english_address, [" street", " avenue", " road", " boulevard", " lane", " drive", " square"]),
+    ("secret", _assigned_secret, _SECRET_CUES),
+    ("secret", _presented_secret, ["bearer "]),
+    ("login", _login, ["://"]),
+    ("address", _english_address, [f" {street_type}" for street_type in _ENGLISH_STREET_TYPES]),
     ("address", _german_address, _GERMAN_STREET_TYPES),
     ("address", _french_address, [" rue", " avenue", " boulevard", " chemin", " impasse", " quai"]),
     ("address", _spanish_address, ["calle", "avenida", "paseo", "plaza"]),
@@ -273,7 +296,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of every row, also of those with a null or repeated id.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Spans are ordered as
-    ``KINDS``, then by start. Null and empty texts have none.
+    ``KINDS``, then by start, so none tie. Null and empty texts have none, and a very long one is scanned whole, in
+    linear time. Other columns are ignored whatever their names, and an empty table gives an empty result.
     """
 
     def find(portion: pa.RecordBatch) -> dict:
@@ -296,7 +320,8 @@ def _masked(text: str, spans: list[tuple[str, int, int]]) -> str:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each span in ``text`` by a tag such as ``<EMAIL>``; overlapping spans share one tag.
 
-    Null texts stay null, and all rows and other columns are kept.
+    It names the span that starts first, or the longest of those. Null texts stay null, and all rows and other
+    columns are kept, whatever their names.
     """
 
     @F.arrow_udf("string")

@@ -49,6 +49,12 @@ def test_expansion_finds_what_the_patterns_find(text):
         ("my SSN is 123-45-6789.", "ssn", "123-45-6789"),
         ("Account no. 1234 5678 is empty", "account", "1234 5678"),
         ('access_token = "abc123def456".', "secret", "abc123def456"),
+        ('secret_key = "abc123def456"', "secret", "abc123def456"),
+        ("AWS_SECRET_ACCESS_KEY=made/Up+abc0123def", "secret", "made/Up+abc0123def"),
+        ("{secretKey: 'abc123def456'}", "secret", "abc123def456"),
+        ("Authorization: Bearer bWFkZQ.dXA1.a2V5 sent", "secret", "bWFkZQ.dXA1.a2V5"),
+        ("postgres://user:p@ssword@localhost:5432/shop", "login", "user:p@ssword"),
+        ("meet at 12 Main St. today", "address", "12 Main St"),
         ("lives at 221B Old Mill Road, upstairs", "address", "221B Old Mill Road"),
         ("IBAN ES91 2100 0418 4502 0005 1332 BIC MADEUPXX", "iban", "ES91 2100 0418 4502 0005 1332"),
         ("Sie wohnt in der Übungsstraße 12a, oben", "address", "Übungsstraße 12a"),
@@ -74,6 +80,8 @@ def test_schemes_and_cues_add_spans(text, kind, found):
         "SSN 000-45-6789",
         "account 42 and subaccount 12345678",
         "a token of thanks; password: forgotten",
+        "tokenizer = model2024x, secretary: Room12345, the bearer therefore",
+        "redis://localhost:6379 and 5 Old Stories",
         "3 Long Roads and 4 people down the road",
         "http:// and a @ sign",
         "IBAN DE00 WORD WORD BIC",
@@ -88,7 +96,9 @@ def test_lookalikes_are_left_alone(text):
     assert spans_of(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a:", "a::", "ag:", "1.", "1 ", "+1", "a@", "a[at]", "Astraße ", " rue A", "token="])
+@pytest.mark.parametrize(
+    "unit", ["a:", "a::", "ag:", "1.", "1 ", "+1", "a@", "a[at]", "Astraße ", " rue A", "token=", "token_", "://a:"]
+)
 def test_a_long_run_of_anchors_is_scanned_in_linear_time(unit):
     start = time.process_time()
     spans_of(unit * 50_000)

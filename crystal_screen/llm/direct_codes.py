@@ -18,8 +18,10 @@ All values are little-endian, and each section is padded to a multiple of eight
 | and, if the next level has any: bitmap; marks before each block | 8 uint64; uint32 | blocks |
 """
 
-from collections.abc import Buffer
+import io
 from dataclasses import dataclass
+from functools import cached_property
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ MAGIC = b"TOKDAC01"
 _LEVELS = 4
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+_PAGE_BYTES = 2**12
 
 
 def encode_shard(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
@@ -62,68 +65,101 @@ def encode_shard(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> byt
 
 
 @dataclass
-class _Level:
-    chunks: np.ndarray
-    bitmap: np.ndarray
-    directory: np.ndarray
+class _Section:
+    """An array within a file, read only as far as it is asked for."""
+
+    file: BinaryIO
+    offset: int
+    dtype: np.dtype
+    length: int
+
+    def whole(self) -> np.ndarray:
+        return self._read(0, self.length)
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """Fetch the pages that hold these places, consecutive ones in one request."""
+        per_page = _PAGE_BYTES // self.dtype.itemsize
+        pages, slot = np.unique(places // per_page, return_inverse=True)
+        runs = np.split(pages * per_page, np.flatnonzero(np.diff(pages) > 1) + 1)
+        fetched = [self._read(run[0], run[-1] + per_page) if len(run) else self._read(0, 0) for run in runs]
+        return np.concatenate(fetched)[slot * per_page + places % per_page]
+
+    def _read(self, start: int, stop: int) -> np.ndarray:
+        self.file.seek(self.offset + start * self.dtype.itemsize)
+        return np.frombuffer(self.file.read((min(stop, self.length) - start) * self.dtype.itemsize), self.dtype)
 
-    def continues(self, places: np.ndarray) -> np.ndarray:
-        return (self.bitmap[places >> 6] >> (places & 63).astype(np.uint64) & 1).astype(bool)
 
-    def rank(self, places: np.ndarray) -> np.ndarray:
-        """The number of marks before each place."""
+@dataclass
+class _Level:
+    chunks: _Section
+    bitmap: _Section
+    directory: _Section
+
+    def follow(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each place is marked as continuing, and the number of marks before it."""
         block, bit = np.divmod(places, _BLOCK_BITS)
+        words = self.bitmap.at(block)
+        continues = words[np.arange(len(bit)), bit >> 6] >> (bit & 63).astype(np.uint64) & 1
         earlier = (bit[:, None] - 64 * np.arange(_BLOCK_WORDS)).clip(0, 64).astype(np.uint64)
-        words = self.bitmap.reshape(-1, _BLOCK_WORDS)[block] << (64 - earlier)
-        return self.directory[block] + np.bitwise_count(words).sum(axis=1, dtype=np.int64)
+        marks = np.bitwise_count(words << (64 - earlier)).sum(axis=1, dtype=np.int64)
+        return continues.astype(bool), self.directory.at(block) + marks
 
 
 class Shard:
-    """A view of one file's bytes. Over a memory map, a lookup touches only the pages that it needs."""
+    """One file, open for seeking or as its bytes. A lookup reads only the few pages that it needs."""
 
-    def __init__(self, content: Buffer):
-        if bytes(memoryview(content)[: len(MAGIC)]) != MAGIC:
+    def __init__(self, content: BinaryIO | bytes):
+        file = io.BytesIO(content) if isinstance(content, bytes) else content
+        file.seek(0)
+        if file.read(len(MAGIC)) != MAGIC:
             raise ValueError("This is not a file of token ids.")
         offset = len(MAGIC)
 
-        def section(dtype: str, length: int) -> np.ndarray:
+        def section(dtype: str, length: int) -> _Section:
             nonlocal offset
-            values = np.frombuffer(content, dtype, length, offset)
-            offset += values.nbytes + -values.nbytes % 8
+            values = _Section(file, offset, np.dtype(dtype), length)
+            offset += -(-length * values.dtype.itemsize // 8) * 8
             return values
 
-        n_documents, n_symbols, *sizes = section("<i8", 2 + _LEVELS)
-        self.doc_ids = pa.array(section("<i8", n_documents), mask=section("?", n_documents))
-        self.doc_offsets = np.append(0, section("<i8", n_documents))
+        n_documents, n_symbols, *sizes = section("<i8", 2 + _LEVELS).whole().tolist()
+        self._doc_ids, self._is_null, self._doc_ends = (section(dtype, n_documents) for dtype in ("<i8", "?", "<i8"))
         self._symbols = section("<u4", n_symbols)
         self._levels = []
         for size, next_size in zip(sizes, [*sizes[1:], 0]):
             chunks, blocks = section("u1", size), -(-size // _BLOCK_BITS) if next_size else 0
-            self._levels.append(_Level(chunks, section("<u8", blocks * _BLOCK_WORDS), section("<u4", blocks)))
+            self._levels.append(_Level(chunks, section(f"({_BLOCK_WORDS},)<u8", blocks), section("<u4", blocks)))
             if not next_size:
                 break
 
     def __len__(self) -> int:
-        return len(self._levels[0].chunks)
+        return self._levels[0].chunks.length
+
+    @cached_property
+    def doc_ids(self) -> pa.Array:
+        return pa.array(self._doc_ids.whole(), mask=self._is_null.whole())
+
+    @cached_property
+    def doc_offsets(self) -> np.ndarray:
+        return np.append(0, self._doc_ends.whole())
 
     def ids_at(self, positions: np.ndarray) -> np.ndarray:
         """The ids at any positions of this file."""
         places = np.asarray(positions, np.int64)
         if ((places < 0) | (places >= len(self))).any():
             raise IndexError("A position lies outside the file.")
-        numbers, unfinished = np.zeros(len(places), np.uint32), np.arange(len(places))
+        numbers, unfinished = np.zeros(len(places), np.int64), np.arange(len(places))
         for depth, level in enumerate(self._levels):
-            numbers[unfinished] |= level.chunks[places].astype(np.uint32) << 8 * depth
-            if len(level.bitmap):
-                continues = level.continues(places)
-                unfinished, places = unfinished[continues], level.rank(places[continues])
-        return self._symbols[numbers]
+            numbers[unfinished] |= level.chunks.at(places).astype(np.int64) << 8 * depth
+            if level.bitmap.length:
+                continues, ranks = level.follow(places)
+                unfinished, places = unfinished[continues], ranks[continues]
+        return self._symbols.at(numbers)
 
     def ids(self) -> np.ndarray:
         """All ids in order. Reading straight through needs no ranks."""
-        numbers = self._levels[-1].chunks.astype(np.uint32)
+        numbers = self._levels[-1].chunks.whole().astype(np.uint32)
         for level in self._levels[-2::-1]:
-            continuing = np.flatnonzero(np.unpackbits(level.bitmap.view(np.uint8), bitorder="little").view(bool))
-            higher, numbers = numbers << 8, level.chunks.astype(np.uint32)
-            numbers[continuing] |= higher
-        return self._symbols[numbers]
+            marks = np.unpackbits(level.bitmap.whole().view(np.uint8), bitorder="little").view(bool)
+            higher, numbers = numbers << 8, level.chunks.whole().astype(np.uint32)
+            numbers[np.flatnonzero(marks)] |= higher
+        return self._symbols.whole()[numbers]

@@ -9,6 +9,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
 from crystal_screen.kernels.ragged import to_lists
@@ -25,7 +27,7 @@ from crystal_screen.llm.tokenization import Encoder
 from crystal_screen.llm.words import portions
 from crystal_screen.operators.ordering import with_running_totals
 from crystal_screen.sources.commits import OutputFolder, replacing
-from crystal_screen.sources.file_tree import Folder
+from crystal_screen.sources.folders import Folder
 from crystal_screen.storage import Location, materialize
 
 SHARD_TEXT_BYTES = 6 * 2**20
@@ -45,17 +47,18 @@ def write_tokens(
     """Encode every row's text, append ``end_id``, and store the ids in place of an earlier store.
 
     Documents are laid out by ascending ``doc_id``, nulls first and equal ids by a hash of their text.
-    Without ``order_by_id`` nothing is shuffled and they stay in the order of their partitions, as a
-    shuffled mixture should. Repeated rows are all written; a null or empty text gives only the end id.
+    Without ``order_by_id`` nothing is shuffled and they keep their order, as a shuffled mixture should. For a
+    table just as it was read, that is the order in which it was written, however Spark divides the reading;
+    for any other DataFrame it is that of the partitions.
+
+    Repeated rows are all written, a null or empty text gives only the end id, and a very long one gets a shard of
+    its own. Other columns are ignored whatever their names, and an empty table gives a store without shards.
     ``tokenizer_file`` is a path on the submitting machine; executors do not need it.
     """
     spark = docs.sparkSession
     # A worker keeps a broadcast value between tasks, and with it what the encoder has memorised.
     encoder = share(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
-    texts = texts_of(docs)
-    if order_by_id:
-        ranked = sql.add(texts, text_hash="xxhash64(text)", origin="spark_partition_id()")
-        texts = ranked.orderBy("doc_id", "text_hash", "origin").select(texts.columns)
+    texts = _by_id(docs) if order_by_id else _as_written(docs)
 
     with replacing(spark, output_dir) as folder:
         uri = Location(spark, folder).uri
@@ -63,15 +66,16 @@ def write_tokens(
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A task owns one core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            for number, portion in enumerate(portions(batches, shard_text_bytes)):
+            for number, portion in enumerate(portions(_stretches(batches), shard_text_bytes)):
                 ids, lengths = encoder.value.encode(portion["text"])
                 ids = np.insert(ids, lengths.cumsum(), end_id)
                 file = f"shards/{TaskContext.get().partitionId():08d}/{number:08d}-{uuid.uuid4().hex[:12]}.dac"
                 Folder(uri).write_all({file: encode_shard(portion["doc_id"], lengths + 1, ids)})
-                yield pa.record_batch({"file": [file], "n_tokens": [len(ids)], "n_documents": [len(portion)]})
+                sizes = {"n_tokens": [len(ids)], "n_documents": [len(portion)]}
+                yield pa.record_batch({"stretch": portion["stretch"][:1], "file": [file], **sizes})
 
-        shards = materialize(texts.mapInArrow(write, "file string, n_tokens bigint, n_documents bigint"))
-        placed = with_running_totals(shards, [], ["file"], "n_tokens")
+        shards = texts.mapInArrow(write, "stretch string, file string, n_tokens bigint, n_documents bigint")
+        placed = with_running_totals(materialize(shards), [], ["stretch", "file"], "n_tokens")
         manifest = placed.selectExpr("file", "before_n_tokens AS start", "n_tokens", "n_documents")
         manifest.write.parquet(f"{folder}/manifest")
     return TokenStore(spark, output_dir)
@@ -94,14 +98,15 @@ class TokenStore:
         return self._read("ids_crc32", "bigint", _checksums)
 
     def ids_at(self, positions: DataFrame) -> DataFrame:
-        """The ``token_id`` at each ``position`` of the corpus. Null or outside positions give no row."""
+        """The ``token_id`` at each ``position`` of the corpus, by ranged reads. Null or outside ones give no row."""
         uri = self._uri
 
         def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for file in batch["file"].unique().to_pylist():
                     rows = batch.filter(pc.equal(batch["file"], file))
-                    ids = Shard(Folder(uri).read(file)).ids_at(rows["place"].to_numpy())
+                    with Folder(uri).open(file) as content:
+                        ids = Shard(content).ids_at(rows["place"].to_numpy())
                     yield pa.record_batch({"position": rows["position"], "token_id": ids.astype(np.int64)})
 
         stripes = f"explode(sequence(start >> {_STRIPE_BITS}, (start + n_tokens - 1) >> {_STRIPE_BITS}))"
@@ -126,6 +131,29 @@ class TokenStore:
         return entries.mapInArrow(read, f"doc_id bigint, start bigint, n_tokens bigint, {name} {data_type}")
 
 
+def _by_id(docs: DataFrame) -> DataFrame:
+    ranked = sql.add(texts_of(docs), text_hash="xxhash64(text)", origin="spark_partition_id()")
+    return ranked.orderBy("doc_id", "text_hash", "origin").selectExpr("doc_id", "text", "'' AS stretch")
+
+
+def _as_written(docs: DataFrame) -> DataFrame:
+    """Name the ``stretch`` of a file that each row comes from, such that the names sort in the order of writing.
+
+    Spark deals stretches out to tasks by their size, so the order of the tasks says nothing about it.
+    """
+    if not docs.inputFiles() or docs._jdf.queryExecution().analyzed().children().nonEmpty():
+        return texts_of(docs, "'' AS stretch")
+    origin = docs.metadataColumn("_metadata")
+    stretch = F.format_string("%05d %s %019d", F.length(origin.file_path), origin.file_path, origin.file_block_start)
+    return texts_of(docs.select("doc_id", "text", stretch.alias("stretch")), "stretch")
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["stretch"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
 def _id_lists(shard: Shard) -> pa.Array:
     return to_lists(pa.array(shard.ids(), pa.int64()), np.diff(shard.doc_offsets))
 

@@ -1,6 +1,7 @@
-from collections import Counter
-from itertools import pairwise
+import zlib
+from itertools import accumulate
 
+import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -8,7 +9,7 @@ from crystal_screen.llm import queries
 from crystal_screen.llm.token_store import TokenStore
 from crystal_screen.storage import materialize
 from tests.llm import brute_force
-from tests.support import records
+from tests.support import assert_rows, records
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, corpus):
@@ -30,11 +31,22 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus):
     benchmark = [(row["item_id"], brute_force.terms(row["text"])) for row in corpus.rows("benchmark")]
     assert sorted(clean) == sorted(i for i in distinct if not brute_force.contamination(texts[i], benchmark)[1])
     assert len(texts) > len(harmless) > len(distinct) > len(clean)
-    assert set(mixed) < set(clean) and len(set(mixed)) < len(mixed) and Counter(encoded) == Counter(mixed)
 
-    (folder,) = corpus_pipeline.run(spark, corpus.folder).select("folder").first()
-    stored = records(TokenStore(spark, folder).documents().orderBy("start"))
+    survivors = [row for row in corpus.rows("documents") if row["doc_id"] in clean]
+    drawn = [doc_id for doc_id, _, _ in brute_force.mixture(survivors)]
+    assert sorted(mixed) == sorted(encoded) == sorted(drawn) and len(set(mixed)) < len(mixed)
+
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
-    assert Counter(row.doc_id for row in stored) == Counter(mixed)
-    assert all(tokenizer.decode(row.ids[:-1]) == (texts[row.doc_id] or "") for row in stored)
-    assert sum(a.doc_id > b.doc_id for a, b in pairwise(stored)) > len(stored) / 3
+    tokenizer.encode_special_tokens = True
+    ids = [[*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, queries.END_ID] for doc_id in drawn]
+    stream = list(zip(drawn, accumulate(map(len, ids), initial=0), (zlib.crc32(np.array(own, "<u4")) for own in ids)))
+    assert_rows(docs.select("doc_id", "start", "ids_crc32"), stream)
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    try:
+        again = corpus_pipeline.run(spark, corpus.folder)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert_rows(again.select("doc_id", "start", "ids_crc32"), stream)
+    assert [row.ids for row in records(TokenStore(spark, again.first().folder).documents().orderBy("start"))] == ids

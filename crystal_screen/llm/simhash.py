@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from crystal_screen.functions import sql
 from crystal_screen.llm.corpus import HOT_ROWS, ROW_KEY, map_texts, texts_of
 from crystal_screen.llm.hamming_join import hamming_links
-from crystal_screen.llm.words import Words, run_starts, utf8
+from crystal_screen.llm.words import Words, pieces, run_starts, utf8
 from crystal_screen.operators.components import connected_components
 from crystal_screen.operators.ordering import top_per_group
+from crystal_screen.operators.prefilter import KeyFilter
 from crystal_screen.operators.skew import salted_join
 from crystal_screen.storage import materialize
 
@@ -26,17 +27,8 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     Words lie between white space and have A to Z lower-cased. A shingle is a run of them, joined by
     spaces and hashed with XXH64; repeats count, and a shorter text is one shingle.
     """
-    words, digest = Words.of(texts), xxhash.xxh64_intdigest
-    spaced, offsets = utf8(pc.binary_join_element_wise(words.strings(), "", " "))
-    owner, first, length = words.windows(shingle_words)
-    ranges = zip(offsets[first].tolist(), (offsets[first + length] - 1).tolist())
-    hashes = np.array([digest(spaced[start:end], SEED) for start, end in ranges], np.uint64).view(np.int64)
-    starts = np.flatnonzero(run_starts(owner))
-    n_shingles, result = np.diff(starts, append=len(owner)), np.zeros(len(texts), np.int64)
-    for bit in range(64):
-        has_majority = 2 * np.add.reduceat(hashes >> bit & 1, starts) > n_shingles
-        result[owner[starts]] |= has_majority.astype(np.int64) << bit
-    return result
+    votes = sum(_votes(piece, shingle_words) for piece in pieces(texts, overlap=shingle_words - 1))
+    return np.packbits(votes > 0, axis=1, bitorder="little").view("<i8")[:, 0]
 
 
 def near_duplicate_groups(
@@ -45,8 +37,10 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the
-    least id that links reach. Texts without words have fingerprint zero and so form a group. Rows
-    with a null or repeated id keep their rows; a group without any id has a null ``component_id``.
+    least id that links reach. A bit on which the shingles tie is zero. Null texts and those without words
+    have fingerprint zero and so form a group; a very long one is hashed whole, a piece at a time. Rows with
+    a null or repeated id keep their rows, and a group without any id has a null ``component_id``. Other
+    columns are ignored whatever their names, and an empty table gives an empty result.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
     return grouped.selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id")
@@ -55,12 +49,32 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, unchanged: the one with the least id, once even if repeated."""
-    leaders = _with_leaders(docs, shingle_words, max_distance).where("key = leader")
+    """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns whatever their names.
+
+    It is the one with the least id, or else without one. A hash of the text decides between rows with equal ids,
+    and a repeated row stays once. Only the texts of rows that may have to go are shuffled.
+    """
+    grouped = _with_leaders(docs, shingle_words, max_distance)
+    fates = sql.aggregate(grouped, ["key"], n="count(*)", loses="bool_or(key != leader)").where("loses OR n > 1")
     # As text, the key needs no cast in the join, which can then reuse the shuffle of the ranking.
-    rows = docs.selectExpr(f"string({ROW_KEY}) AS key", "struct(*) AS row")
-    once = top_per_group(rows, ["key"], ["key"], 1)
-    return once.join(leaders.selectExpr("string(key) AS key").distinct(), "key", "left_semi").select("row.*")
+    contested = materialize(fates.selectExpr("string(key) AS key", "loses"))
+    rows, doubtful = docs.selectExpr(f"string({ROW_KEY}) AS key", "struct(*) AS row"), KeyFilter(contested, "key")
+    once = top_per_group(doubtful.possible(rows), ["key"], ["key"], 1).join(contested, "key", "left")
+    return doubtful.impossible(rows).select("row.*").union(once.where("loses IS NOT TRUE").select("row.*"))
+
+
+def _votes(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """For each text and bit, how many more of its shingles' hashes have the bit than lack it."""
+    words, digest = Words.of(texts), xxhash.xxh64_intdigest
+    spaced, offsets = utf8(pc.binary_join_element_wise(words.strings(), "", " "))
+    owner, first, length = words.windows(shingle_words)
+    ranges = zip(offsets[first].tolist(), (offsets[first + length] - 1).tolist())
+    hashes = np.array([digest(spaced[start:end], SEED) for start, end in ranges], np.uint64).view(np.int64)
+    starts = np.flatnonzero(run_starts(owner))
+    n_shingles, votes = np.diff(starts, append=len(owner)), np.zeros((len(texts), 64), np.int64)
+    for bit in range(64):
+        votes[owner[starts], bit] = 2 * np.add.reduceat(hashes >> bit & 1, starts) - n_shingles
+    return votes
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

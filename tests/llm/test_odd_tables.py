@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from crystal_screen.llm import queries
 from crystal_screen.llm.class_model import score_texts, train_class_model
+from crystal_screen.llm.corpus import without_ids
 from crystal_screen.llm.decontamination import drop_contaminated, find_contamination
 from crystal_screen.llm.line_dedup import drop_repeated_lines
 from crystal_screen.llm.mixing import mix_sources, source_rates
@@ -66,6 +67,11 @@ def test_decontamination(spark, docs):
     assert_kept(drop_contaminated(docs, benchmark), docs, ROWS[3:])
 
 
+def test_ids_that_are_too_many_to_broadcast_are_removed_all_the_same(spark, docs):
+    rejected = spark.createDataFrame([(None,), (3,), (3,), (9,)], "doc_id int")
+    assert_kept(without_ids(docs, rejected, max_broadcast_ids=1), docs, [*ROWS[:3], ROWS[5]])
+
+
 def test_personal_data(docs):
     assert_rows(find_personal_data(docs).selectExpr("doc_id", "size(spans) AS n"), per_row(0, 0, 0, 0, 1, 0, 0))
     assert_kept(mask_personal_data(docs), docs, [*ROWS[:4], (None, "<EMAIL>"), *ROWS[5:]])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
 from crystal_screen.llm.corpus import map_texts, pack_runs, share, sums_by_text, texts_of, unpack_runs
-from crystal_screen.llm.words import NOT_PUNCTUATION, Words, chain, portions, run_starts
+from crystal_screen.llm.words import NOT_PUNCTUATION, Words, chain, pieces, portions, run_starts
 from crystal_screen.operators.ordering import top_per_group
 from crystal_screen.storage import materialized
 
@@ -81,9 +81,10 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
     """Fit the model to the documents whose ``doc_id`` has a ``toxic`` value of 0 or 1 in ``labels``.
 
-    Rows with a null id or label are not used. A repeated id counts once, and as toxic if any of its
-    labels says so. Without examples, the model scores every text 0.5. The result does not depend on
-    how the tables are partitioned.
+    Rows with a null id or label are not used, and a null text is empty. A repeated id counts once, with the
+    first of its texts by code point, and as toxic if any of its labels says so. Without examples, as from an
+    empty table, the model scores every text 0.5. Other columns are ignored whatever their names, and the
+    result does not depend on how the tables are partitioned.
     """
     known = sql.aggregate(labels.where("int(toxic) IN (0, 1)"), ["doc_id"], toxic="max(int(toxic))")
     labelled = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -105,12 +106,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score``, from 0 to 1, of every row. Only the text counts, and null is empty."""
+    """``doc_id`` and ``score``, from 0 to 1, of every row, also of repeated ones and those with a null id.
+
+    Only the text counts, whatever other columns there are, and null is empty. A very long text is scored whole,
+    a piece at a time. An empty table gives an empty result.
+    """
     return docs.select(F.col("doc_id").cast("bigint"), _score(docs.sparkSession, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged and without a shuffle."""
+    """The rows that :func:`score_toxicity` puts below ``threshold``, not at it, unchanged and without a shuffle."""
     return docs.where(_score(docs.sparkSession, model) < threshold)
 
 
@@ -126,20 +131,27 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct feature numbers of each text in turn, and how many each has."""
+    keys = np.arange(len(texts)) << 32 | INTERCEPT
+    for piece in pieces(texts, NOT_PUNCTUATION, max(_PAIR_DISTANCES)):
+        keys = np.concatenate([keys, *_occurrences(Words.of(piece, NOT_PUNCTUATION))])
+        keys.sort()
+        keys = keys[run_starts(keys)]
+    return keys.astype(np.int32), np.bincount(keys >> 32)
+
+
+def _occurrences(words: Words) -> Iterator[np.ndarray]:
+    """Feature numbers, each below the number of its text."""
 
     def numbered(kind: int, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         return owners << 32 | kind | (hashes >> (64 - HASH_BITS)).view(np.int64)
 
-    words = Words.of(texts, NOT_PUNCTUATION)
     hashes, owners = words.hashes(), words.owners()
-    keys = [np.arange(len(texts)) << 32 | INTERCEPT, numbered(_WORDS, owners, hashes)]
-    keys += [numbered(_STEMS, owners[reaches], stems) for reaches, stems in words.stems(_STEM_BYTES)]
+    yield numbered(_WORDS, owners, hashes)
+    for reaches, stems in words.stems(_STEM_BYTES):
+        yield numbered(_STEMS, owners[reaches], stems)
     for distance in _PAIR_DISTANCES:
         pairs = numbered(_PAIRS, owners[distance:], chain(hashes[:-distance] + distance, hashes[distance:]))
-        keys.append(pairs[owners[distance:] == owners[:-distance]])
-    keys = np.sort(np.concatenate(keys))
-    keys = keys[run_starts(keys)]
-    return keys.astype(np.int32), np.bincount(keys >> 32)
+        yield pairs[owners[distance:] == owners[:-distance]]
 
 
 def _values(features: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -3,10 +3,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from crystal_screen.llm import queries
-from crystal_screen.llm.toxicity import ToxicityModel, Training, train_toxicity
-from tests.support import records
+from crystal_screen.llm.toxicity import ToxicityModel, Training, score_toxicity, train_toxicity
+from tests.llm import brute_force
+from tests.support import assert_rows, records
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -32,6 +34,30 @@ def test_model_is_sparse_and_ignores_held_out_labels_and_partitions(spark, corpu
     assert dict(zip(model.features, model.weights)) == dict(zip(other.features, other.weights))
 
 
+def test_weights_and_scores_are_those_of_the_plain_algorithm(spark, documents):
+    # Made up: texts with "grumble" are mostly "toxic". The last ten have no label.
+    chance, vocabulary = random.Random(1), "a fine Grumble grumbled morning rain tea über walks".split()
+    texts = [" ".join(chance.choices(vocabulary, k=chance.randrange(9))) for _ in range(90)]
+    labels = [(number, int(("Grumble" in texts[number]) != (chance.random() < 0.1))) for number in range(80)]
+    examples = [(texts[number], labels[number][1]) for number in sorted(range(80), key=brute_force.spark_hash)]
+    settings = {"alpha": 0.3, "beta": 1.0, "l1": 1.5, "l2": 0.5, "epochs": 3}
+    weights = brute_force.ftrl_weights(examples, **settings)
+    model = train_toxicity(documents(texts), spark.createDataFrame(labels, LABELS), Training(**settings))
+    assert len(weights) > 20 and sorted(model.weights) == pytest.approx(sorted(weights.values()), abs=1e-4)
+    scores = [(number, brute_force.toxicity(text, weights)) for number, text in enumerate(texts)]
+    assert_rows(score_toxicity(documents(texts), model), scores, tolerance=1e-4)
+
+
+def test_a_repeated_id_is_learnt_by_its_first_text_and_its_worst_label(spark):
+    # Made up: each even id has the texts "bad" and "zoo", and both labels.
+    rows = [(number, text) for number in range(200) for text in (["zoo", "bad"], ["ok"])[number % 2]]
+    labels = [(number, label) for number in range(200) for label in ([0, 1], [0])[number % 2]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = train_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    bad, second, unseen = model.scores(pa.array(["bad", "zoo", "new"]))
+    assert bad > 0.9 > second == unseen
+
+
 def test_word_order_is_learnt_across_a_skipped_word(spark, documents):
     # Made up: the same two words are "toxic" in one order only, and never stand next to each other.
     chance = random.Random(1)

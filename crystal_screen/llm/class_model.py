@@ -2,13 +2,13 @@
 
 A token's probability is that of its class after the class before, times that of the token within its
 class. Tokens are the words between white space, with A to Z lower-cased, and then one end. Both
-factors add a half to every count, and the class of rare words keeps one such half for unseen words.
+factors add a half to every count, and the class ``RARE`` keeps one such half for unseen words.
 
-All counts cover all training text. The full vocabulary stays a table; only its frequent words, whose
-number is bounded, are broadcast.
+All counts cover all training text, and every word gets its class by exchange. The vocabulary stays a table.
+Tasks look its most frequent words up in a broadcast of bounded size, and the occurrences of all others are
+joined to it. Where that line is drawn changes no class and no score.
 """
 
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,137 +17,125 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
-from crystal_screen.kernels.ragged import to_lists
+from crystal_screen.kernels.ragged import to_lists, to_structs
 from crystal_screen.llm.corpus import map_texts, pack_runs, share, sums_by_text, texts_of, unpack_runs, word_counts
-from crystal_screen.llm.exchange import END, FIRST_WORD, RARE, cluster, exchange_word
-from crystal_screen.llm.words import Words
+from crystal_screen.llm.exchange import END, FIRST_WORD, RARE
+from crystal_screen.llm.word_classes import Clustering, Tiling, classify, count_bigrams
+from crystal_screen.llm.words import word_strings
+from crystal_screen.operators.ordering import with_positions
 from crystal_screen.operators.skew import salted_join
-from crystal_screen.storage import materialize, materialized
+from crystal_screen.storage import materialize, scratch_tables
 
 PRIOR = 0.5
+# A broadcast entry is a word of at most so many bytes, and its numbers.
 _LONGEST_BROADCAST_WORD = 100
+_ENTRY_BYTES = 128
 _LOOKUP_BYTES = 2**22
-_TOKENS_PER_TALLY = 2**21
-_CELLS_PER_BLOCK = 2**16
-_TASKS_PER_MERGE = 64
-_TALLIES = "block bigint, origin int, cells binary, counts binary"
+_UNLISTED = -1
+_OTHERS = "others array<struct<word string, before int, after int>>"
 
 
 @dataclass(frozen=True)
-class Clustering:
-    """How words get their classes.
-
-    The ``core_words`` most frequent ones are exchanged until none moves, or for ``max_sweeps``. Then
-    tasks exchange all other frequent words at once, by the classes of their neighbours. Frequent
-    means seen ``min_count`` times, or as much more often as leaves at most ``max_words``. The rest
-    have too little context to place, and share one class, in which each keeps its own count.
-    """
-
-    n_classes: int = 32
-    core_words: int = 1024
-    max_sweeps: int = 10
-    min_count: int = 3
-    max_words: int = 2**18
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The frequent ``words``, numbered from ``FIRST_WORD``, and ``counts`` and ``classes`` by number.
+class ClassModel:
+    """A table of ``words``, the counts of each class after each other, and each class's number of ``members``.
 
-    ``pairs`` counts each class after each other, and ``n_rare`` the distinct words not listed.
+    The table has each ``word``, its count ``n``, its ``number`` by falling count, and its ``class_no``. The end
+    and the unseen word are members too.
     """
 
-    words: pa.StringArray
-    counts: np.ndarray
-    classes: np.ndarray
+    words: DataFrame
     pairs: np.ndarray
-    n_rare: int
-
-    def log_steps(self) -> np.ndarray:
-        """Per pair of classes, what to add to log10(count + ``PRIOR``) to get a token's log10 probability."""
-        members = np.bincount(self.classes, minlength=len(self.pairs))
-        members[RARE] += self.n_rare
-        smoothed, sizes = self.pairs + PRIOR, self.pairs.sum(axis=0) + PRIOR * members.clip(1)
-        return np.log10(smoothed / smoothed[:, members > 0].sum(axis=1, keepdims=True) / sizes)
-
-
-@dataclass(frozen=True)
-class ClassModel:
-    """The frequent words, and a table of each other ``word`` and its count ``n``."""
-
-    lexicon: Lexicon
-    rare_words: DataFrame
+    members: np.ndarray
 
     @property
     def n_tokens(self) -> int:
-        return int(self.lexicon.pairs.sum())
+        return int(self.pairs.sum())
 
     @property
     def n_distinct(self) -> int:
-        return len(self.lexicon.words) + self.lexicon.n_rare + (self.n_tokens > 0)
+        return int(self.members.sum()) - FIRST_WORD + (self.n_tokens > 0)
 
-    def word_classes(self) -> DataFrame:
-        """``word``, ``n`` and ``class_no`` of the whole vocabulary."""
-        counts, classes = self.lexicon.counts[FIRST_WORD:], self.lexicon.classes[FIRST_WORD:]
-        frequent = pa.table({"word": self.lexicon.words, "n": counts, "class_no": classes})
-        rare = sql.add(self.rare_words, class_no=f"{RARE}L")
-        return rare.union(rare.sparkSession.createDataFrame(frequent))
+    def log_steps(self) -> np.ndarray:
+        """Per pair of classes, what to add to log10(count + ``PRIOR``) to get a token's log10 probability."""
+        smoothed, sizes = self.pairs + PRIOR, self.pairs.sum(axis=0) + PRIOR * self.members.clip(1)
+        return np.log10(smoothed / smoothed[:, self.members > 0].sum(axis=1, keepdims=True) / sizes)
 
 
 def train_class_model(docs: DataFrame, settings: Clustering = Clustering()) -> ClassModel:
-    """Learn from every row, repeated ones too. A null or empty text is one end token.
+    """Learn from every whole text, repeated ones too. A null or empty text is one end token.
 
-    Without rows, every word is unseen. The result does not depend on how the table is partitioned.
+    Equally frequent words are numbered in code point order, and a word that gains equally in several classes stays
+    where it is, or else takes the first. Without rows, every word is unseen. Other columns are ignored whatever
+    their names, and the result does not depend on how the table is partitioned.
     """
-    if settings.n_classes <= FIRST_WORD:
-        raise ValueError(f"There must be more than {FIRST_WORD} classes.")
     texts = texts_of(docs).select("text")
-    frequent, rare_words, n_rare = _split_vocabulary(materialize(word_counts(texts)), settings)
-    words = share(docs.sparkSession, frequent["word"].combine_chunks())
-
-    def number(portion: pa.RecordBatch) -> dict:
-        tokens, lengths, _ = _tokens(portion["text"], words.value)
-        return {"tokens": pack_runs(tokens, lengths)}
-
-    n_words, n_core = FIRST_WORD + len(frequent), FIRST_WORD + min(len(frequent), settings.core_words)
-    in_core = np.where(np.arange(n_words) < n_core, np.arange(n_words), RARE)
-    with materialized(map_texts(texts, number, "tokens binary", _LOOKUP_BYTES)) as corpus:
-        classes = cluster(_count_pairs(corpus, in_core, n_core), settings.n_classes, settings.max_sweeps)[in_core]
-        if n_words > n_core:
-            classes = _exchange_others(corpus, classes, n_core, settings.n_classes)
-        pairs = _count_pairs(corpus, classes, settings.n_classes)
-    counts = np.concatenate([[pairs[END].sum(), 0], frequent["n"]])
-    return ClassModel(Lexicon(words.value, counts, classes, pairs, n_rare), rare_words)
-
-
-def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    with scratch_tables() as store:
+        placed = with_positions(store(sql.add(word_counts(texts), rarity="-n")), [], ["rarity", "word"], store)
+        vocabulary = placed.selectExpr("word", "n", f"position + {FIRST_WORD} AS number")
+        listed, unlisted = _divide(vocabulary, settings.broadcast_bytes)
+        shared = share(docs.sparkSession, (listed["word"].combine_chunks(), _by_place(listed["number"])))
+
+        def number(portion: pa.RecordBatch) -> dict:
+            _, numbers, lengths, others = _look_up(portion["text"], *shared.value)
+            return {"tokens": pack_runs(numbers, lengths), "others": others}
+
+        corpus = store(_with_row_no(map_texts(texts, number, f"tokens binary, {_OTHERS}", _LOOKUP_BYTES)))
+        n_words, n_occurrences = vocabulary.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
+        tiling = Tiling(FIRST_WORD + n_words, n_occurrences + corpus.count(), settings)
+        joined = _joined(corpus, unlisted, "number").select("before", "own", "after")
+        bigrams = count_bigrams(corpus.select("tokens"), _listed_bigrams, tiling)
+        classes, pairs = classify(bigrams.union(count_bigrams(joined, _other_bigrams, tiling)), tiling)
+        words = materialize(vocabulary.join(classes, "number").select("word", "n", "number", "class_no"))
+    members = np.bincount([END, RARE], minlength=settings.n_classes)
+    for class_no, count in words.groupBy("class_no").count().collect():
+        members[class_no] += count
+    return ClassModel(words, pairs, members)
+
+
+def score_texts(docs: DataFrame, model: ClassModel, broadcast_bytes: int = Clustering.broadcast_bytes) -> DataFrame:
     """One row per row, also for null or repeated ids; a null or empty text is one end token.
 
-    ``score`` is the log10 probability of the text and ``perplexity`` its inverse geometric mean per
-    token. ``unigram_score`` is the same without classes or context, and ``n_known`` of ``n_tokens``
-    were seen in training. Only the occurrences of rare words are shuffled, to meet their counts.
+    ``score`` is the log10 probability of the whole text, however long, and ``perplexity`` its inverse geometric
+    mean per token. ``unigram_score`` is the same without classes or context, and ``n_known`` of ``n_tokens``
+    were seen in training. Other columns are ignored whatever their names, and an empty table gives an empty
+    result. Only the occurrences of words that are not broadcast are shuffled.
     """
-    shared = share(docs.sparkSession, model.lexicon)
-
-    def score_frequent(portion: pa.RecordBatch) -> dict:
-        lexicon = shared.value
-        tokens, lengths, rare = _tokens(portion["text"], lexicon.words)
-        classes = lexicon.classes[tokens]
+    listed, unlisted = _divide(model.words, broadcast_bytes)
+    counts = np.append([model.pairs[END].sum(), 0], listed["n"].to_numpy())
+    shared = share(docs.sparkSession, (listed["word"].combine_chunks(), _by_place(listed["class_no"]), counts))
+    # Steps from and to an unlisted word are added after the join, and find a zero in the last row and column.
+    log_steps = np.pad(model.log_steps(), (0, 1))
+
+    def score_listed(portion: pa.RecordBatch) -> dict:
+        *lexicon, n = shared.value
+        places, classes, lengths, others = _look_up(portion["text"], *lexicon)
         return {
             "doc_id": portion["doc_id"],
             "n_tokens": lengths,
-            "n_known": sums_by_text((lexicon.counts > 0)[tokens], lengths),
-            "log_counts": sums_by_text(np.log10(lexicon.counts + PRIOR)[tokens], lengths),
-            "log_steps": sums_by_text(lexicon.log_steps()[np.roll(classes, 1), classes], lengths),
-            "rare": to_lists(rare, sums_by_text(tokens == RARE, lengths)),
+            "n_known": sums_by_text((n > 0)[places], lengths),
+            "log_counts": sums_by_text(np.log10(n + PRIOR)[places], lengths),
+            "log_steps": sums_by_text(log_steps[np.roll(classes, 1), classes], lengths),
+            "others": others,
         }
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double, rare array<string>"
-    partial = map_texts(texts_of(docs), score_frequent, schema, _LOOKUP_BYTES)
-    partial = materialize(sql.add(partial, row_no="monotonically_increasing_id()"))
-    seen = salted_join(partial.selectExpr("row_no", "explode(rare) AS word"), model.rare_words, ["word"], "inner")
-    extras = sql.aggregate(seen, ["row_no"], n_seen="count(*)", gain=f"sum(log10(1 + n / {PRIOR}D))")
-    whole = sql.add(partial.join(extras, "row_no", "left"), log_counts="log_counts + coalesce(gain, 0)")
+    def step(before: str, own: str) -> str:
+        table, width = sql.constant(log_steps.ravel().tolist(), "array<double>"), len(log_steps)
+        return f"{table}[pmod({before}, {width}) * {width} + pmod({own}, {width})]"
+
+    schema = f"doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double, {_OTHERS}"
+    partial = materialize(_with_row_no(map_texts(texts_of(docs), score_listed, schema, _LOOKUP_BYTES)))
+    extras = sql.aggregate(
+        _joined(partial, unlisted, f"coalesce(class_no, {RARE})"),
+        ["row_no"],
+        n_seen="count(n)",
+        more_counts=f"sum(log10(1 + n / {PRIOR}D))",
+        more_steps=f"sum({step('before', 'own')} + {step('own', 'after')})",
+    )
+    whole = sql.add(
+        partial.join(extras, "row_no", "left"),
+        log_counts="log_counts + coalesce(more_counts, 0)",
+        log_steps="log_steps + coalesce(more_steps, 0)",
+    )
     log_total = np.log10(model.n_tokens + PRIOR * (model.n_distinct + 1))
     return whole.selectExpr(
         "doc_id",
@@ -159,108 +147,50 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _split_vocabulary(vocabulary: DataFrame, settings: Clustering) -> tuple[pa.Table, DataFrame, int]:
-    """The frequent words by falling count, the table of the others, and their number.
+def _divide(vocabulary: DataFrame, broadcast_bytes: int) -> tuple[pa.Table, DataFrame]:
+    """The rows that are sure to fit into a broadcast, and the table of the others."""
+    fits = f"number < {FIRST_WORD + broadcast_bytes // _ENTRY_BYTES} AND octet_length(word) <= {_LONGEST_BROADCAST_WORD}"
+    return vocabulary.where(fits).toArrow(), vocabulary.where(f"NOT ({fits})")
 
-    Counts are graded in eighths of a doubling, so about 500 rows at most tell where to cut.
-    """
-    may_be_frequent = f"n >= {settings.min_count} AND length(word) <= {_LONGEST_BROADCAST_WORD}"
-    graded = sql.add(vocabulary, grade=f"if({may_be_frequent}, 1 + floor(8 * log2(n)), 0)")
-    grades = graded.groupBy("grade").count().toArrow().sort_by([("grade", "descending")])
-    sizes = grades["count"].to_numpy()
-    cut = grades["grade"].to_numpy()[sizes.cumsum() > settings.max_words].max(initial=0)
-    frequent = graded.where(f"grade > {cut}").drop("grade").toArrow()
-    rare = graded.where(f"grade <= {cut}").drop("grade")
-    return frequent.sort_by([("n", "descending"), ("word", "ascending")]), rare, int(sizes.sum()) - len(frequent)
 
+def _by_place(values: pa.ChunkedArray) -> np.ndarray:
+    """The numbers or classes of the listed words, after those of the end and of any other word."""
+    return np.append([END, _UNLISTED], values.to_numpy()).astype(np.int32)
 
-def _tokens(texts: pa.Array, frequent: pa.StringArray) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
-    """The numbers of all tokens, how many each text has, and the rare words.
 
-    Every text stops with the end, which so serves as the context of the next one's first word.
-    """
-    words = Words.of(texts)
-    strings = words.strings()
-    places = pc.index_in(strings, frequent)
-    numbers = places.fill_null(RARE - FIRST_WORD).to_numpy() + FIRST_WORD
-    return np.insert(numbers, words.counts.cumsum(), END), words.counts + 1, strings.filter(places.is_null())
-
-
-def _tally(
-    corpus: DataFrame,
-    shape: tuple[int, int],
-    cells_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
-    summarise: Callable[[int, np.ndarray], object],
-) -> tuple[np.ndarray, np.ndarray]:
-    """Count the rows and columns that ``cells_of`` makes of all bigrams; return row numbers and their summaries.
-
-    Rows are dealt out to blocks in turn, so frequent words are spread evenly. A block's sparse counts
-    are merged for a few tasks each and then once more, so no task receives a whole block's input.
+def _look_up(texts: pa.Array, listed: pa.StringArray, by_place: np.ndarray) -> tuple:
+    """The place and the value of every token, how many each text has, and each text's unlisted words.
+
+    Those come with the values around them. Every text stops with the end, which so also comes before the
+    next one's first word.
     """
-    n_rows, width = shape
-    height = min(max(_CELLS_PER_BLOCK // width, 1), n_rows)
-    n_blocks, block_size = -(-n_rows // height), height * width
-
-    def sparse(cells: np.ndarray, counts: np.ndarray, origin: pa.Scalar) -> pa.RecordBatch:
-        blocks, sizes = np.unique(cells // block_size, return_counts=True)
-        packed = {"cells": pack_runs((cells % block_size).astype(np.int32), sizes), "counts": pack_runs(counts, sizes)}
-        return pa.record_batch({"block": blocks, "origin": pa.repeat(origin, len(blocks)), **packed})
-
-    def dense(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(block_size, np.int64)
-        for batch in batches:
-            np.add.at(totals, unpack_runs(batch["cells"], np.int32), unpack_runs(batch["counts"], np.int64))
-        return totals
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = np.append(np.int32(END), unpack_runs(batch["tokens"], np.int32))
-            for start in range(0, len(tokens) - 1, _TOKENS_PER_TALLY):
-                run = tokens[start : start + _TOKENS_PER_TALLY + 1]
-                rows, columns = cells_of(run[:-1], run[1:])
-                cells = (rows % n_blocks * height + rows // n_blocks) * np.int64(width) + columns
-                yield sparse(*np.unique(cells, return_counts=True), batch["origin"][0])
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = dense(batches)
-        yield sparse(key[0].as_py() * block_size + np.flatnonzero(totals), totals[totals > 0], key[1])
-
-    def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = np.arange(key[0].as_py(), n_rows, n_blocks)
-        summaries = np.array(list(map(summarise, rows, dense(batches).reshape(height, width))), np.int64)
-        yield pa.record_batch({"row": rows, "summary": pack_runs(summaries, np.full(len(rows), summaries[0].size))})
-
-    texts = sql.add(corpus, origin=f"int(spark_partition_id() DIV {_TASKS_PER_MERGE})")
-    merged = texts.mapInArrow(count, _TALLIES).groupBy("block", "origin").applyInArrow(merge, _TALLIES)
-    found = merged.groupBy("block").applyInArrow(finish, "row bigint, summary binary").toArrow()
-    return found["row"].to_numpy(), unpack_runs(found["summary"].combine_chunks(), np.int64)
-
-
-def _count_pairs(corpus: DataFrame, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """How often a word of each group follows one of each other, as a square table."""
-    shared, table = share(corpus.sparkSession, groups), np.zeros((n_groups, n_groups), np.int64)
-    rows, counts = _tally(corpus, table.shape, lambda *words: shared.value[np.array(words)], lambda _, row: row)
-    table[rows] = counts.reshape(-1, n_groups)
-    return table
-
-
-def _exchange_others(corpus: DataFrame, classes: np.ndarray, n_core: int, n_classes: int) -> np.ndarray:
-    """One exchange step for every word outside the core, each taken as if no other word moved."""
-    shared = share(corpus.sparkSession, classes)
-    pairs, width = _count_pairs(corpus, classes, n_classes).astype(float), 2 * n_classes + 1
-
-    def contexts(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A word's columns count the classes before it, the classes after it, and itself after itself."""
-        follows, leads = second >= n_core, (first >= n_core) & (first != second)
-        before = np.where(first == second, width - 1, shared.value[first])[follows]
-        after = n_classes + shared.value[second[leads]]
-        return np.concatenate([second[follows], first[leads]]) - n_core, np.concatenate([before, after])
-
-    def exchange(row: int, counts: np.ndarray) -> int:
-        home = shared.value[n_core + row]
-        return exchange_word(pairs.copy(), home, counts[:n_classes], counts[n_classes:-1], counts[-1])
-
-    rows, chosen = _tally(corpus, (len(classes) - n_core, width), contexts, exchange)
-    result = classes.copy()
-    result[n_core + rows] = chosen
-    return result
+    words, counts = word_strings(texts)
+    found = pc.index_in(words, listed)
+    places = np.insert(found.fill_null(-1).to_numpy() + FIRST_WORD, counts.cumsum(), END)
+    values = by_place[places]
+    where = np.flatnonzero(values == _UNLISTED)
+    others = to_structs(word=words.filter(found.is_null()), before=values[where - 1], after=values[where + 1])
+    return places, values, counts + 1, to_lists(others, sums_by_text(values == _UNLISTED, counts + 1))
+
+
+def _with_row_no(rows: DataFrame) -> DataFrame:
+    return sql.add(rows, row_no="monotonically_increasing_id()")
+
+
+def _joined(rows: DataFrame, unlisted: DataFrame, value: str) -> DataFrame:
+    """Each occurrence of an unlisted word with its ``own`` value, the one ``before``, and ``after`` if listed."""
+    occurrences = rows.selectExpr("row_no", "posexplode(others) AS (nth, other)").select("row_no", "nth", "other.*")
+    valued = sql.add(salted_join(occurrences, unlisted, ["word"]), own=value)
+    return sql.add(valued, before=f"if(before = {_UNLISTED}, lag(own) OVER (PARTITION BY row_no ORDER BY nth), before)")
+
+
+def _listed_bigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    second = unpack_runs(batch["tokens"], np.int32)
+    first = np.roll(second, 1)
+    are_listed = (first != _UNLISTED) & (second != _UNLISTED)
+    return first[are_listed], second[are_listed]
+
+
+def _other_bigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    before, own, after = (column.to_numpy() for column in batch.columns)
+    return np.append(before, own[after != _UNLISTED]), np.append(own, after[after != _UNLISTED])

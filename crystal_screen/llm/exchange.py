@@ -2,55 +2,82 @@
 
 The aim is the likelihood of a class bigram model. Up to a constant, that is the sum of n log n over the
 counts of class pairs, less twice that sum over the counts of classes.
+
+All that matters about a word is its *context*: how often the other words before it are of each class, the
+same for those after it, and last how often it follows itself.
 """
 
 import numpy as np
 
-# The end of a text is both word 0 and class 0. Word 1 stands for all rare words, and stays in class 1.
+from crystal_screen.llm.words import run_starts
+
+# The end of a text is both word 0 and class 0. Word 1 stands for all unseen words, and stays in class 1.
 END, RARE = 0, 1
 FIRST_WORD = 2
+# A gain below this share of the number of tokens may be mere rounding.
+_NOISE = 1e-13
 
 
-def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+def log_likelihood(pairs: np.ndarray) -> float:
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=0)).sum()
 
 
-def _shift(pairs: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, doubled: float) -> None:
-    pairs[:, home] += before
-    pairs[home] += after
-    pairs[home, home] += doubled
+def best_classes(pairs: np.ndarray, homes: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's best class and what the likelihood gains there, if no other word moves.
 
+    ``pairs`` counts each class after each other, with the words in their ``homes``. Of classes that tie,
+    a word takes its home, or else the first.
+    """
+    pairs, words = pairs.astype(float), np.arange(len(homes))
+    before, after, doubled = np.split(contexts, [len(pairs), 2 * len(pairs)], axis=1)
+    is_home = homes[:, None] == np.arange(len(pairs))
+    within, count = before + after + doubled, before.sum(axis=1, keepdims=True) + doubled
+    gains = _gains_across(pairs, homes, before, after) + _gains_across(pairs.T, homes, after, before)
+    gains += _growth(pairs.diagonal() - is_home * within, within)
+    gains -= 2 * _growth(pairs.sum(axis=0) - is_home * count, count)
+    gains -= gains[words, homes, None]
+    gains[:, END] = 0
+    best = np.where(gains.max(axis=1) > _NOISE * pairs.sum(), gains.argmax(axis=1), homes)
+    return best, gains[words, best]
 
-def exchange_word(pairs: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, doubled: float) -> int:
-    """Move a word from its ``home`` to the best class, update the counts of class ``pairs``, and return it.
 
-    ``before`` and ``after`` count the classes of the other words around it, and ``doubled`` how
-    often it follows itself.
-    """
-    _shift(pairs, home, -before, -after, -doubled)
-    now, within, sizes = _n_log_n(pairs), pairs.diagonal(), pairs.sum(axis=0)
-    across = (_n_log_n(pairs + before[:, None]) - now).T + _n_log_n(pairs + after) - now
-    gains = across.sum(axis=1) - across.diagonal() + _n_log_n(within + before + after + doubled) - now.diagonal()
-    # Taking the word out also took those that follow it out of their classes' sizes.
-    sizes += after
-    gains -= 2 * (_n_log_n(sizes + before.sum() + doubled) - _n_log_n(sizes))
-    gains[END] = -np.inf
-    best = int(gains.argmax()) if gains.max() > gains[home] else home
-    _shift(pairs, best, before, after, doubled)
-    return best
-
-
-def cluster(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
-    """The class of each word of a square table of bigram counts, after sweeps until none moves."""
+def cluster(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
+    """The class of each word of a square table of bigram counts, after moving one at a time until none moves."""
     classes = np.arange(len(bigrams))
     classes[FIRST_WORD:] = FIRST_WORD + (classes[FIRST_WORD:] - FIRST_WORD) % (n_classes - FIRST_WORD)
     members = np.eye(n_classes)[classes]
     pairs, others = members.T @ bigrams @ members, bigrams - np.diag(bigrams.diagonal())
-    for _ in range(max_sweeps):
+    while True:
         earlier = classes.copy()
         for word in range(FIRST_WORD, len(classes)):
             before, after = (np.bincount(classes, counts, n_classes) for counts in (others[:, word], others[word]))
-            classes[word] = exchange_word(pairs, classes[word], before, after, bigrams[word, word])
+            context = np.concatenate([before, after, [bigrams[word, word]]])
+            (classes[word],), _ = best_classes(pairs, earlier[[word]], context[None])
+            for home, sign in ((earlier[word], -1), (classes[word], 1)):
+                pairs[:, home] += sign * before
+                pairs[home] += sign * after
+                pairs[home, home] += sign * bigrams[word, word]
         if (classes == earlier).all():
-            break
-    return classes
+            return classes
+
+
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _gains_across(pairs: np.ndarray, homes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Per word and class that it might join, the growth of the pairs of another class and that one."""
+    word, source = np.nonzero(before)
+    entries, added, without = np.arange(len(word)), before[word, source], pairs[source]
+    without[entries, homes[word]] -= added
+    at_home = source == homes[word]
+    without[at_home] -= after[word[at_home]]
+    growth = _growth(without, added[:, None])
+    growth[entries, source] = 0
+    gains, firsts = np.zeros(before.shape), np.flatnonzero(run_starts(word))
+    gains[word[firsts]] = np.add.reduceat(growth, firsts)
+    return gains

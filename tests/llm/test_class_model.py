@@ -2,22 +2,32 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from crystal_screen.llm import queries
-from crystal_screen.llm.class_model import Clustering, score_texts, train_class_model
-from crystal_screen.llm.exchange import END, FIRST_WORD, RARE, cluster
+from crystal_screen.llm import queries, word_classes
+from crystal_screen.llm.class_model import score_texts, train_class_model
+from crystal_screen.llm.exchange import END, FIRST_WORD, RARE, best_classes, cluster
+from crystal_screen.llm.word_classes import Clustering
 from tests.llm import brute_force
 from tests.support import assert_rows, records
 
+FEW_CORE_WORDS = Clustering(n_classes=5, core_words=24, tolerance=1e-9)
+
 
 def tokens(text):
     return [*brute_force.words(brute_force.lower(text)), None]
 
 
+def likelihood(classes):
+    """The part of a token sequence's log likelihood that depends on its classes."""
+    pairs, sizes = Counter(pairwise(classes)), Counter(classes[1:])
+    return sum(n * math.log(n / sizes[first] / sizes[second]) for (first, second), n in pairs.items())
+
+
 def test_query(spark, corpus):
     texts = {doc_id: tokens(text) for doc_id, text in corpus.texts.items()}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
@@ -32,40 +42,68 @@ def test_query(spark, corpus):
 
 
 def test_no_single_move_improves_the_clustering():
-    def likelihood(classes):
-        pairs, sizes = Counter(pairwise(classes[sequence])), Counter(classes[sequence[1:]])
-        return sum(n * math.log(n / sizes[first] / sizes[second]) for (first, second), n in pairs.items())
-
     sequence = np.array([END, *np.random.default_rng(1).zipf(1.4, 600) % 14, END])
     bigrams = np.bincount(sequence[:-1] * 14 + sequence[1:], minlength=14 * 14).reshape(14, 14)
-    classes = cluster(bigrams, 5, max_sweeps=50)
+    classes = cluster(bigrams, 5)[sequence]
     for word in range(FIRST_WORD, 14):
         for other in range(RARE, 5):
-            assert likelihood(np.where(np.arange(14) == word, other, classes)) <= likelihood(classes) + 1e-9
+            assert likelihood(np.where(sequence == word, other, classes)) <= likelihood(classes) + 1e-9
+
+
+def test_a_word_stays_at_home_or_takes_the_first_of_classes_that_tie():
+    # Two words have the end on both sides. One is alone in class 1; the other shares class 2 with unlike words.
+    pairs = np.zeros((5, 5))
+    pairs[END, [1, 2]] = pairs[[1, 2], END] = 3
+    pairs[2, 2] = 9
+    contexts = np.tile([3, 0, 0, 0, 0, 3, 0, 0, 0, 0, 0], (2, 1))
+    best, gains = best_classes(pairs, np.array([1, 2]), contexts)
+    assert best.tolist() == [1, 1] and gains[0] == 0 < gains[1]
 
 
 @pytest.fixture(scope="module")
 def grammar(documents):
-    """Texts that repeat an article, a noun and a verb, and a model with few core and frequent words."""
+    """Texts that repeat an article, a noun and a verb, and a model in which most words are outside the core."""
     chance = random.Random(1)
     odds = [1 / rank for rank in range(1, 21)]
     texts = [
         " ".join(f"{kind}{chance.choices(range(20), odds)[0]}" for kind in "anv" * chance.randrange(9))
         for _ in range(400)
-    ] + ["once twice twice a9 a9"]
-    return texts, train_class_model(documents(texts), Clustering(n_classes=5, core_words=24, max_words=50))
+    ] + ["once twice twice a9 a9", f"a0 n{'o' * 200} v0"]
+    return texts, train_class_model(documents(texts), replace(FEW_CORE_WORDS, broadcast_bytes=4000))
 
 
-def test_classes_follow_the_parts_of_speech(grammar):
-    lexicon = grammar[1].lexicon
-    found = {(word[0], number) for word, number in zip(lexicon.words.to_pylist(), lexicon.classes[FIRST_WORD:])}
-    assert 24 < len(lexicon.words) <= 50 and lexicon.n_rare > 2
+def test_classes_follow_the_parts_of_speech_even_for_a_long_word_seen_once(grammar):
+    found = {(row.word[0], row.class_no) for row in records(grammar[1].words) if row.word[0] in "anv"}
     assert len(found) == len({number for _, number in found}) == 3
 
 
+def test_steps_go_on_until_no_word_has_a_better_class(grammar):
+    texts, model = grammar
+    classes = {row.word: row.class_no for row in records(model.words)}
+    sequence = [None, *(token for text in texts for token in tokens(text))]
+    reached = likelihood([classes.get(token, END) for token in sequence])
+    for word in classes:
+        for other in range(RARE, 5):
+            moved = [other if token == word else classes.get(token, END) for token in sequence]
+            assert likelihood(moved) <= reached + 1e-6
+
+
+def test_equally_frequent_words_are_numbered_by_code_point(grammar):
+    rows = records(grammar[1].words.orderBy("number"))
+    assert rows == sorted(rows, key=lambda row: (-row.n, row.word)) and rows[-1].n == rows[-2].n
+
+
+def test_dividing_the_work_finely_changes_no_class_and_no_score(documents, grammar, monkeypatch):
+    (texts, model), docs = grammar, documents([*grammar[0], "unseen a0 unknown unheard twice"])
+    monkeypatch.setattr(word_classes, "_TASKS_PER_MERGE", 2)
+    tiny = replace(FEW_CORE_WORDS, broadcast_bytes=50, words_per_range=16, tokens_per_tile=1000)
+    assert_rows(train_class_model(documents(texts).repartition(2), tiny).words, records(model.words))
+    assert_rows(score_texts(docs, model, broadcast_bytes=1000), records(score_texts(docs, model)))
+
+
 def test_scores_are_transitions_times_emissions(documents, grammar):
     texts, model = grammar
-    classes = {row.word: row.class_no for row in records(model.word_classes())} | {None: END}
+    classes = {row.word: row.class_no for row in records(model.words)} | {None: END}
     sequence = [token for text in texts for token in tokens(text)]
     counts, pairs = Counter(sequence), Counter(pairwise([END, *map(classes.get, sequence)]))
     sizes, members = Counter(map(classes.get, sequence)), Counter([*classes.values(), RARE])

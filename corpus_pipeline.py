@@ -1,8 +1,8 @@
 """From raw documents to a shuffled training corpus of token ids.
 
-Each stage takes the session, what the stage before it kept, and the folder of tables. Null and empty
-texts pass through as empty documents, of which one survives deduplication. Repeated rows are
-duplicates too, extra columns are carried along, and an empty table gives an empty result.
+Each stage takes the session, what the stage before it kept, and the folder of tables. Every stage reads
+texts whole, however long, and gives an empty result for an empty table. All but the last return the columns
+that they were given, whatever their names. The same documents always give the same token stream.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,46 @@ from crystal_screen.storage import materialize, new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the table ``labels`` rejects."""
+    """Drop the documents that a classifier trained on the table ``labels`` rejects.
+
+    A score that equals the threshold rejects. A null text is scored as an empty one, other nulls play no part,
+    and repeated rows share one fate.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of linked SimHash fingerprints."""
+    """Keep the document with the least id of each group of linked SimHash fingerprints.
+
+    Null and empty texts form one group, and repeated rows are duplicates too. A null id loses to any other,
+    and a hash of the text decides between equal ids.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with an item of the table ``benchmark``."""
+    """Drop the documents that share ten consecutive words with an item of the table ``benchmark``.
+
+    Null and empty texts are clean. Rows with the same id, null included, all go if one of them is contaminated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source's share follows the square root of its size."""
+    """Draw one shuffled epoch in which each source's share follows the square root of its size.
+
+    Null is a source like any other, and null and empty texts are mixed too. Rows with the same id draw the
+    same count, and a hash of the text orders them.
+    """
     return mix_sources(docs, source_rates(docs), numbered=False)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files in the shuffled order, and list each document as read back from their ``folder``."""
+    """Write token files in the shuffled order, and list each document as read back from their ``folder``.
+
+    That is the order in which the mixture was stored, so no rows tie and none is shuffled again. Repeated rows
+    are all written, a null or empty text gives only the end id, and other columns are ignored.
+    """
     folder = new_folder(spark, "tokens")
     store = write_tokens(docs, folder, tokenizer_file(), END_ID, order_by_id=False)
     return store.checksums().withColumn("folder", F.lit(folder))

@@ -6,21 +6,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crystal_screen.llm import decontamination, simhash, toxicity
+from crystal_screen.llm import decontamination, simhash, spelling, toxicity
 from crystal_screen.llm.class_model import score_texts, train_class_model
 from crystal_screen.llm.corpus import without_ids
 from crystal_screen.llm.line_dedup import drop_repeated_lines
 from crystal_screen.llm.line_variants import UNITS, Closeness
+from crystal_screen.llm.merkle import Layout, Manifest, write_manifest
 from crystal_screen.llm.mixing import mix_sources, source_rates
 from crystal_screen.llm.personal_data import mask_personal_data
 from crystal_screen.llm.quality import fit_references, judge_quality
 from crystal_screen.llm.token_store import write_tokens
 from crystal_screen.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from crystal_screen.llm.vector_index import IndexSettings, VectorIndex, build_vector_index
 from crystal_screen.session import build_session
 from crystal_screen.sources.commits import published, replacing
 from crystal_screen.storage import write_table
 
 DOCUMENTS, VERDICTS, SCORES, MODEL = "documents", "verdicts", "scores", "model"
+PROOFS, UNLISTED, SPELLINGS, NEIGHBOURS = "proofs", "unlisted", "spellings", "neighbours"
 
 
 class Commands:
@@ -84,6 +87,43 @@ class Commands:
         seeds = self._read(self.options.seeds) if self.options.seeds else None
         self._write(judge_urls(self.rows, rules, seeds), VERDICTS)
 
+    def manifest(self) -> None:
+        """Write a Merkle manifest of the documents, and print its root."""
+        layout = Layout(self.options.fields, self.options.group, self.options.fanout, self.options.stride)
+        print(write_manifest(self.rows, self.options.output, layout).root)
+
+    def prove(self) -> None:
+        """Extract from a manifest the proofs for the ids in the input."""
+        self._write(Manifest(self.spark, self.options.manifest).proofs(self.rows), PROOFS)
+
+    def audit(self) -> None:
+        """Check a copy of a dataset against its manifest, and end with an error if they differ."""
+        manifest = Manifest(self.spark, self.options.manifest)
+        if self.options.root not in (None, manifest.root):
+            raise SystemExit(f"The manifest has the root {manifest.root}, not the expected one.")
+        with replacing(self.spark, self.options.output) as folder:
+            verdicts = write_table(manifest.audit(self.rows).select("doc_id", "verified"), f"{folder}/{VERDICTS}")
+            unlisted = write_table(manifest.unlisted(self.rows), f"{folder}/{UNLISTED}")
+        n_listed, n_verified, n_rows = verdicts.count(), verdicts.where("verified").count(), self.rows.count()
+        if not (n_listed == n_verified == n_rows and unlisted.isEmpty()):
+            raise SystemExit(f"The copy differs: its {n_rows} rows verify {n_verified} of {n_listed} listed ones.")
+
+    def spellings(self) -> None:
+        """Group the spellings of the words in the documents."""
+        options = self.options
+        groups = spelling.spelling_variants(self.rows, options.min_length, options.min_count, options.ratio)
+        self._write(groups, SPELLINGS)
+
+    def index_vectors(self) -> None:
+        """Build a nearest-neighbour index of a table of vec_id and embedding."""
+        settings = IndexSettings(self.options.k, self.options.recall, n_trees=self.options.trees)
+        build_vector_index(self.rows, self.options.output, settings)
+
+    def neighbours(self) -> None:
+        """Find the nearest indexed vectors for each vec_id and embedding of the input."""
+        index = VectorIndex(self.spark, self.options.index)
+        self._write(index.search(self.rows, skip_own_id=not self.options.foreign_ids), NEIGHBOURS)
+
     def _training_rows(self) -> DataFrame:
         return self._read(self.options.fit_on) if self.options.fit_on else self.rows
 
@@ -149,6 +189,32 @@ def build_parser() -> argparse.ArgumentParser:
     option("--seeds", help="Parquet table of host and verdict, from which trust and distrust spread")
     for verdict in (ALLOW, BLOCK):
         option(f"--{verdict}", nargs="+", action="extend", default=[], metavar="HOST/PATH")
+
+    option = command(Commands.manifest)
+    option("--fields", nargs="+", default=Layout.fields, help="the columns that a leaf covers")
+    option("--group", default=Layout.group, help="the column by whose values there are subroots")
+    option("--fanout", type=int, default=Layout.fanout)
+    option("--stride", type=int, default=Layout.stride, help="store only one level in so many")
+
+    command(Commands.prove)("--manifest", required=True, help="output folder of the manifest command")
+
+    option = command(Commands.audit)
+    option("--manifest", required=True, help="output folder of the manifest command")
+    option("--root", help="the published root, which the manifest must have")
+
+    option = command(Commands.spellings)
+    option("--min-length", type=int, default=spelling.MIN_LENGTH)
+    option("--min-count", type=int, default=spelling.MIN_COUNT)
+    option("--ratio", type=float, default=spelling.RATIO, help="how much more frequent the right spelling is")
+
+    option = command(Commands.index_vectors)
+    option("--k", type=int, default=IndexSettings.k, help="how many neighbours a search returns")
+    option("--recall", type=float, default=IndexSettings.recall, help="the share of true neighbours to find")
+    option("--trees", type=int, default=IndexSettings.n_trees)
+
+    option = command(Commands.neighbours)
+    option("--index", required=True, help="output folder of the index-vectors command")
+    option("--foreign-ids", action="store_true", help="the input's ids are not the index's, so skip none")
     return parser
 
 

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -55,6 +56,15 @@ def data(sample, tmp_path_factory):
     return Tables(folder)
 
 
+@pytest.fixture(scope="session")
+def database(data):
+    """The same tables as views in DuckDB."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data.folder}/{name}.parquet'")
+        yield connection
+
+
 @pytest.fixture(scope="session")
 def run(spark, data):
     """Run a ready-made query on that folder."""

@@ -48,6 +48,14 @@ def assert_rows(result, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
 
 
+def assert_same_table(result, relation):
+    """A DataFrame has exactly the columns, types and rows of a DuckDB relation."""
+    actual, expected = result.toArrow(), relation.to_arrow_table()
+    assert actual.column_names == expected.column_names
+    assert [column.type.id for column in actual] == [column.type.id for column in expected]
+    assert_rows(actual, records(expected), tolerance=0)
+
+
 def _order(row):
     exact = [str(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -1,6 +1,5 @@
 """Queries against their statement in DuckDB SQL."""
 
-import duckdb
 import pytest
 
 from crystal_screen.plans import (
@@ -13,8 +12,7 @@ from crystal_screen.plans import (
     structures,
     structures_sql,
 )
-from crystal_screen.schemas import TABLES
-from tests.support import assert_rows, records
+from tests.support import assert_same_table
 
 STATEMENTS = {
     failures.diagnose_failed_files: failures_sql.FAILURE_DIAGNOSIS,
@@ -44,18 +42,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def database(data):
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data.folder}/{name}.parquet'")
-        yield connection
-
-
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_equals_its_sql(run, database, query):
-    expected = database.sql(STATEMENTS[query]).to_arrow_table()
-    result = run(query).toArrow()
-    assert result.column_names == expected.column_names
-    assert [column.type.id for column in result] == [column.type.id for column in expected]
-    assert_rows(result, records(expected), tolerance=0)
+    assert_same_table(run(query), database.sql(STATEMENTS[query]))

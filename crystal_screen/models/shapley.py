@@ -34,7 +34,7 @@ _BASELINE, _PREDICTION = len(FEATURES), len(FEATURES) + 1
 
 
 class _Walks(NamedTuple):
-    """Mixtures at a ``node``, which take the features in the bits of ``own`` from a ``row`` and ``foreign`` ones not."""
+    """Mixtures at a ``node``, which take the features in the bits of ``own`` from a ``row``, but not ``foreign``."""
 
     row: np.ndarray
     node: np.ndarray

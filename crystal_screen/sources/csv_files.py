@@ -140,7 +140,9 @@ def _any_compressed(files: DataFrame) -> bool:
 def _column_names(header: list[str], required: Collection[str], path: str) -> list[str]:
     """Empty and repeated names get their position, as in Spark's own source."""
     folded = [name.lower() for name in header]
-    names = [name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{i}" for i, name in enumerate(header)]
+    names = [
+        name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{i}" for i, name in enumerate(header)
+    ]
     if absent := [name for name in required if name not in names]:
         raise ValueError(f"The header of {path} lacks the columns {', '.join(absent)}.")
     return names

@@ -72,7 +72,8 @@ def test_one_csv_file_in_ranges_of_any_size(spark, tmp_path, monkeypatch, range_
 def test_a_log_is_ingested_with_its_malformed_records_and_then_diagnosed(spark, tmp_path):
     # The last record is cut off on purpose.
     malformed = ["junk", "a,e,soon,", 'a,e,,"cut\noff']
-    log = "\n".join(["path,error,logged_at,note", 'lm\\a.cif,"no\nstructures",2024-07-01T00:00:00.000001Z,x', *malformed])
+    good = 'lm\\a.cif,"no\nstructures",2024-07-01T00:00:00.000001Z,x'
+    log = "\n".join(["path,error,logged_at,note", good, *malformed])
     root, output = write_tree(tmp_path, {"log.csv": log, "lm/a.cif": ""}), f"{tmp_path}/ingested"
     moment = datetime(2024, 7, 1, microsecond=1, tzinfo=UTC)
     assert_rows(

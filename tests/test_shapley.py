@@ -91,6 +91,7 @@ def test_a_constant_feature_at_a_threshold_contributes_nothing(spark):
 
 def test_files_are_explained_from_the_command_line(spark, data, tmp_path):
     root = write_tree(tmp_path / "cif", {"a.cif": cif_text(), "b.cif": cif_text([("Gd", 0, 0, 0)]), "empty.cif": ""})
-    main(["explain", "--dir", root, "--model-file", f"{data.folder}/model_nodes.parquet", "--output", f"{tmp_path}/out"])
+    model_file = f"{data.folder}/model_nodes.parquet"
+    main(["explain", "--dir", root, "--model-file", model_file, "--output", f"{tmp_path}/out"])
     rows = OutputFolder(spark, f"{tmp_path}/out").read("contributions", "path string").groupBy("path").count()
     assert_rows(rows.collect(), [("a.cif", len(FEATURES)), ("b.cif", len(FEATURES))])

@@ -141,7 +141,7 @@ def _as_written(docs: DataFrame) -> DataFrame:
 
     Spark deals stretches out to tasks by their size, so the order of the tasks says nothing about it.
     """
-    if not docs.inputFiles() or docs._jdf.queryExecution().analyzed().children().nonEmpty():
+    if not docs.inputFiles() or docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
         return texts_of(docs, "'' AS stretch")
     origin = docs.metadataColumn("_metadata")
     stretch = F.format_string("%05d %s %019d", F.length(origin.file_path), origin.file_path, origin.file_block_start)

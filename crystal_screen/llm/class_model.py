@@ -149,7 +149,8 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_bytes: int = Clust
 
 def _divide(vocabulary: DataFrame, broadcast_bytes: int) -> tuple[pa.Table, DataFrame]:
     """The rows that are sure to fit into a broadcast, and the table of the others."""
-    fits = f"number < {FIRST_WORD + broadcast_bytes // _ENTRY_BYTES} AND octet_length(word) <= {_LONGEST_BROADCAST_WORD}"
+    room = broadcast_bytes // _ENTRY_BYTES
+    fits = f"number < {FIRST_WORD + room} AND octet_length(word) <= {_LONGEST_BROADCAST_WORD}"
     return vocabulary.where(fits).toArrow(), vocabulary.where(f"NOT ({fits})")
 
 

@@ -30,11 +30,17 @@ def best_classes(pairs: np.ndarray, homes: np.ndarray, contexts: np.ndarray) ->
     """
     pairs, words = pairs.astype(float), np.arange(len(homes))
     before, after, doubled = np.split(contexts, [len(pairs), 2 * len(pairs)], axis=1)
-    is_home = homes[:, None] == np.arange(len(pairs))
-    within, count = before + after + doubled, before.sum(axis=1, keepdims=True) + doubled
     gains = _gains_across(pairs, homes, before, after) + _gains_across(pairs.T, homes, after, before)
-    gains += _growth(pairs.diagonal() - is_home * within, within)
-    gains -= 2 * _growth(pairs.sum(axis=0) - is_home * count, count)
+
+    within = before + after + doubled
+    word, target = np.nonzero(within)
+    added = within[word, target]
+    gains[word, target] += _growth(pairs[target, target] - (target == homes[word]) * added, added)
+
+    cases, case = np.unique((before.sum(axis=1) + doubled[:, 0]) * len(pairs) + homes, return_inverse=True)
+    count, home = np.divmod(cases[:, None], len(pairs))
+    gains -= (2 * _growth(pairs.sum(axis=0) - (home == np.arange(len(pairs))) * count, count))[case]
+
     gains -= gains[words, homes, None]
     gains[:, END] = 0
     best = np.where(gains.max(axis=1) > _NOISE * pairs.sum(), gains.argmax(axis=1), homes)
@@ -45,20 +51,25 @@ def cluster(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
     """The class of each word of a square table of bigram counts, after moving one at a time until none moves."""
     classes = np.arange(len(bigrams))
     classes[FIRST_WORD:] = FIRST_WORD + (classes[FIRST_WORD:] - FIRST_WORD) % (n_classes - FIRST_WORD)
-    members = np.eye(n_classes)[classes]
-    pairs, others = members.T @ bigrams @ members, bigrams - np.diag(bigrams.diagonal())
-    while True:
-        earlier = classes.copy()
-        for word in range(FIRST_WORD, len(classes)):
-            before, after = (np.bincount(classes, counts, n_classes) for counts in (others[:, word], others[word]))
-            context = np.concatenate([before, after, [bigrams[word, word]]])
-            (classes[word],), _ = best_classes(pairs, earlier[[word]], context[None])
-            for home, sign in ((earlier[word], -1), (classes[word], 1)):
+    others = bigrams - np.diag(bigrams.diagonal())
+
+    def contexts(words: np.ndarray) -> np.ndarray:
+        counts = [others.T[words] @ members, others[words] @ members, bigrams[words, words]]
+        return np.column_stack(counts).astype(np.int64)
+
+    members, words = np.eye(n_classes)[classes], np.arange(FIRST_WORD, len(classes))
+    pairs = members.T @ bigrams @ members
+    while len(restless := words[best_classes(pairs, classes[words], contexts(words))[1] > 0]):
+        for word in restless[:, None]:
+            context, earlier = contexts(word), classes[word]
+            classes[word], _ = best_classes(pairs, earlier, context)
+            before, after, (doubled,) = np.split(context[0], [n_classes, 2 * n_classes])
+            for (home,), sign in ((earlier, -1), (classes[word], 1)):
+                members[word, home] += sign
                 pairs[:, home] += sign * before
                 pairs[home] += sign * after
-                pairs[home, home] += sign * bigrams[word, word]
-        if (classes == earlier).all():
-            return classes
+                pairs[home, home] += sign * doubled
+    return classes
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -71,13 +82,16 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
 
 def _gains_across(pairs: np.ndarray, homes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Per word and class that it might join, the growth of the pairs of another class and that one."""
-    word, source = np.nonzero(before)
-    entries, added, without = np.arange(len(word)), before[word, source], pairs[source]
-    without[entries, homes[word]] -= added
-    at_home = source == homes[word]
-    without[at_home] -= after[word[at_home]]
+    owner, source = np.nonzero(before)
+    added = before[owner, source]
+    # Unless the source is the word's home, three small numbers settle the growth, and many words share them.
+    cases = np.where(source == homes[owner], -1 - owner, (added * len(pairs) + source) * len(pairs) + homes[owner])
+    _, examples, case = np.unique(cases, return_index=True, return_inverse=True)
+    word, source, added, rows = owner[examples], source[examples], added[examples], np.arange(len(examples))
+    without = pairs[source] - (source == homes[word])[:, None] * after[word]
+    without[rows, homes[word]] -= added
     growth = _growth(without, added[:, None])
-    growth[entries, source] = 0
-    gains, firsts = np.zeros(before.shape), np.flatnonzero(run_starts(word))
-    gains[word[firsts]] = np.add.reduceat(growth, firsts)
+    growth[rows, source] = 0
+    gains, firsts = np.zeros(before.shape), np.flatnonzero(run_starts(owner))
+    gains[owner[firsts]] = np.add.reduceat(growth[case], firsts)
     return gains

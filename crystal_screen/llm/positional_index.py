@@ -22,17 +22,9 @@ from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
 from crystal_screen.kernels.ragged import enumerate_in_chunks, enumerate_items, offsets_of, to_lists, to_structs
-from crystal_screen.llm.corpus import sums_by_text, texts_of
-from crystal_screen.llm.words import (
-    NOT_PUNCTUATION,
-    Words,
-    bounded_runs,
-    portions,
-    run_starts,
-    strings_at,
-    utf8,
-    word_strings,
-)
+from crystal_screen.llm.corpus import texts_of
+from crystal_screen.llm.varints import pack_sorted, unpack_sorted
+from crystal_screen.llm.words import NOT_PUNCTUATION, Words, bounded_runs, portions, run_starts, word_strings
 from crystal_screen.operators.prefilter import possibly_in
 from crystal_screen.sources.folders import Folder
 from crystal_screen.storage import Location, collect_bounded, materialize, new_folder, write_table
@@ -108,37 +100,18 @@ def _invert(segment: int, portion: pa.RecordBatch) -> pa.RecordBatch:
     terms = terms.dictionary_encode()
     term_of = terms.indices.to_numpy().astype(np.int64)
     positions = np.sort(term_of << 32 | np.arange(len(term_of))).astype(np.int32)
-    lists = offsets_of(np.bincount(term_of))
-    gaps = np.diff(positions, prepend=np.int32(0))
-    gaps[lists[:-1]] = positions[lists[:-1]]
-    coded, offsets = _to_varints(gaps)
+    sizes = np.append(0, np.bincount(term_of))
     documents = to_lists(to_structs(doc_id=portion["doc_id"], n_words=n_words), np.array([len(portion)]))
     return pa.record_batch(
         {
-            "segment": np.full(len(lists), segment),
+            "segment": np.full(len(sizes), segment),
             "term": pa.concat_arrays([pa.nulls(1, pa.string()), terms.dictionary]),
-            "postings": strings_at(coded, np.append(0, offsets[lists])).view(pa.binary()),
-            "documents": pa.concat_arrays([documents, pa.nulls(len(lists) - 1, documents.type)]),
+            "postings": pack_sorted(positions, sizes),
+            "documents": pa.concat_arrays([documents, pa.nulls(len(sizes) - 1, documents.type)]),
         }
     )
 
 
-def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seven bits per byte, with the top bit set in all but a value's last; and where each value starts."""
-    offsets = offsets_of(1 + sum((values >> shift > 0).view(np.uint8) for shift in (7, 14, 21, 28)))
-    coded, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        goes_on = values > 127
-        coded[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        values, places = values[goes_on] >> 7, places[goes_on] + 1
-    return coded, offsets
-
-
-def _from_varints(coded: np.ndarray) -> np.ndarray:
-    sizes = np.diff(np.flatnonzero(coded < 128), prepend=-1)
-    return sums_by_text((coded & 127) << 7 * enumerate_items(sizes)[1], sizes)
-
-
 @dataclass
 class _Phrases:
     """The distinct windows of a block of items, as rows of numbers into ``terms``.
@@ -181,14 +154,11 @@ class _Postings:
     def __init__(self, rows: pa.Table, terms: pa.StringArray):
         lists = pa.table({"term": pc.index_in(rows["term"], terms), "postings": rows["postings"]})
         lists = lists.drop_null().sort_by("term")
-        data, offsets = utf8(lists["postings"].combine_chunks())
-        coded = np.frombuffer(data, np.uint8)
+        positions, sizes = unpack_sorted(lists["postings"].combine_chunks())
         self.sizes = np.zeros(len(terms), np.int64)
-        self.sizes[lists["term"].to_numpy()] = sums_by_text(coded < 128, np.diff(offsets))
+        self.sizes[lists["term"].to_numpy()] = sizes
         self._offsets = offsets_of(self.sizes)
-        totals = offsets_of(_from_varints(coded))
-        bases = (np.arange(len(terms)) << 32) - totals[self._offsets[:-1]]
-        self._keys = np.append(totals[1:] + np.repeat(bases, self.sizes), len(terms) << 32)
+        self._keys = np.append(np.repeat(np.arange(len(terms)) << 32, self.sizes) + positions, len(terms) << 32)
 
     def nth(self, term: np.ndarray, n: np.ndarray) -> np.ndarray:
         return self._keys[self._offsets[term] + n] & 0xFFFFFFFF

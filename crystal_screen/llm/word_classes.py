@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
-from crystal_screen.llm.corpus import pack_runs, unpack_runs
+from crystal_screen.kernels.ragged import enumerate_items, offsets_of
+from crystal_screen.llm import varints
+from crystal_screen.llm.corpus import unpack_runs
 from crystal_screen.llm.exchange import FIRST_WORD, RARE, best_classes, cluster, log_likelihood
-from crystal_screen.llm.words import run_starts, scramble
+from crystal_screen.llm.words import bounded_runs, run_starts, scramble
 from crystal_screen.storage import materialize, materialized, scratch_tables
 
-_WORDS_AT_ONCE = 512
+_CELLS_AT_ONCE = 2**14
 _TASKS_PER_MERGE = 256
 _TALLIES = "range bigint, part bigint, origin int, keys binary, counts binary"
 _CONTEXTS = "range bigint, keys binary, counts binary, homes binary, pairs array<bigint>"
@@ -50,7 +52,7 @@ class Clustering:
     tolerance: float = 0.025
     broadcast_bytes: int = 2**25
     words_per_range: int = 2**18
-    tokens_per_tile: int = 2**21
+    tokens_per_tile: int = 2**20
 
     def __post_init__(self):
         if not FIRST_WORD < self.n_classes <= 256 or self.tolerance <= 0:
@@ -81,54 +83,52 @@ class Tiling:
     def most_parts(self) -> int:
         return self.n_tokens // self.settings.tokens_per_tile + 1
 
-    def part_of(self, words: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-        """As counts fall, the n-th range holds at most an n-th of the tokens, and needs an n-th of the parts."""
-        return words % -(-self.most_parts // (ranges + 1))
-
     def count(self, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
         """The entries for some occurrences of bigrams, as one row per tile."""
         first, second = first.astype(np.int64), second.astype(np.int64)
         apart = first // self.size != second // self.size
-        leading = 2 * (second * self.size + first % self.size)
-        following = 2 * (first[apart] * self.size + second[apart] % self.size) + 1
-        ranges, rarer = np.append(first, second[apart]) // self.size, np.maximum(first, second)
-        parts = self.part_of(np.append(rarer, rarer[apart]), ranges)
-        return self.tally(ranges, parts, np.append(leading, following), np.ones(len(ranges), np.int64))
-
-    def entries(self, tile: dict) -> tuple[np.ndarray, ...]:
-        """The ``own`` word, its ``neighbour``, whether the own ``is_second``, and the count, for a tile's row."""
-        keys, counts = (np.frombuffer(tile[name], np.int64) for name in ("keys", "counts"))
-        neighbour, place = np.divmod(keys >> 1, self.size)
-        return tile["range"] * self.size + place, neighbour, keys & 1, counts
-
-    def tally(
-        self, ranges: np.ndarray, parts: np.ndarray, keys: np.ndarray, counts: np.ndarray, origin: int = 0
+        own, neighbour = np.append(first, second[apart]), np.append(second, first[apart])
+        ranges = own // self.size
+        keys = 2 * ((neighbour - ranges) * self.size + own) + (np.arange(len(own)) >= len(first))
+        order = np.argsort(keys)
+        return self.rows(ranges[order], np.maximum(own, neighbour)[order], keys[order], np.ones_like(keys))
+
+    def entries(self, tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """The own word's place, its neighbour, whether the own is the second, and the count, for a tile's row."""
+        keys, counts = _unpack(tile)
+        neighbour = keys // (2 * self.size)
+        return (keys >> 1) - neighbour * self.size, neighbour, keys & 1, counts
+
+    def rows(
+        self, ranges: np.ndarray, words: np.ndarray, keys: np.ndarray, counts: np.ndarray, origin: int = 0
     ) -> pa.RecordBatch:
-        """One row for each range and part, with its distinct keys and the sums of their counts."""
-        groups = pa.array(ranges * self.most_parts + parts).dictionary_encode()
-        group, order = groups.indices.to_numpy().astype(np.min_scalar_type(len(groups.dictionary))), np.argsort(keys)
-        order = order[np.argsort(group[order], kind="stable")]
-        group, keys = group[order], keys[order]
-        firsts = np.flatnonzero(run_starts(group) | run_starts(keys))
-        sizes, sums = np.bincount(group[firsts]), np.add.reduceat(counts[order], firsts)
-        ranges, parts = np.divmod(groups.dictionary.to_numpy(), self.most_parts)
-        packed = {"keys": pack_runs(keys[firsts], sizes), "counts": pack_runs(sums, sizes)}
-        return pa.record_batch({"range": ranges, "part": parts, "origin": np.full(len(sizes), origin, "i4"), **packed})
+        """Add up the counts of sorted keys, in one row for each range and the part of it that a word picks.
+
+        As counts fall, the n-th range holds at most an n-th of the tokens, and needs an n-th of the parts.
+        """
+        tiles = pa.array(ranges * self.most_parts + words % -(-self.most_parts // (ranges + 1))).dictionary_encode()
+        tile = tiles.indices.to_numpy().astype(np.min_scalar_type(len(tiles.dictionary)))
+        order = np.argsort(tile, kind="stable")
+        tile, keys = tile[order], keys[order]
+        firsts = np.flatnonzero(run_starts(tile) | run_starts(keys))
+        ranges, parts = np.divmod(tiles.dictionary.to_numpy(), self.most_parts)
+        packed = _pack(keys[firsts], _sums_from(firsts, counts[order]), np.bincount(tile[firsts]))
+        return pa.record_batch({"range": ranges, "part": parts, "origin": np.full(len(parts), origin, "i4"), **packed})
 
 
 def count_bigrams(
     rows: DataFrame, bigrams_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], tiling: Tiling
 ) -> DataFrame:
     """Partial counts for :func:`classify`, of the first and second words that ``bigrams_of`` finds in the rows."""
-    limit = tiling.settings.tokens_per_tile // 2
+    limit = tiling.settings.tokens_per_tile // 2 + 1
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = np.empty((2, 0), np.int32)
         for batch in batches:
             waiting = np.append(waiting, bigrams_of(batch), axis=1)
             while waiting.shape[1] > limit:
-                yield tiling.count(*waiting[:, : limit + 1])
-                waiting = waiting[:, limit + 1 :]
+                yield tiling.count(*waiting[:, :limit])
+                waiting = waiting[:, limit:]
         yield tiling.count(*waiting)
 
     return rows.mapInArrow(count, _TALLIES)
@@ -174,10 +174,12 @@ class _Steps:
         tiling = self._tiling
         n_core = min(FIRST_WORD + tiling.settings.core_words, tiling.n_words)
 
-        def count(tile: dict) -> pa.RecordBatch:
-            own, neighbour, is_second, counts = tiling.entries(tile)
-            first, second = (np.where(words < n_core, words, RARE)[is_second == 0] for words in (own, neighbour))
-            return pa.record_batch(_summed(first * n_core + second, counts[is_second == 0]), ["cell", "n"])
+        def count(tile: pa.RecordBatch) -> pa.RecordBatch:
+            place, neighbour, is_second, counts = tiling.entries(tile)
+            own = tile["range"][0].as_py() * tiling.size + place
+            first, second = (np.where(words < n_core, words, RARE) for words in (own, neighbour))
+            sums = np.bincount(first * n_core + second, counts * (1 - is_second))
+            return pa.record_batch({"cell": np.flatnonzero(sums), "n": sums[sums > 0].astype(np.int64)})
 
         cells = sql.aggregate(_per_row(self._tiles, count, "cell bigint, n bigint"), ["cell"], n="sum(n)").toArrow()
         table = np.zeros((n_core, n_core))
@@ -192,23 +194,28 @@ class _Steps:
         tiling, n_classes = self._tiling, self._n_classes
         width = 2 * n_classes + 1
 
-        def report(tile: dict) -> pa.RecordBatch:
-            own, neighbour, is_second, counts = tiling.entries(tile)
-            both = (neighbour // tiling.size == tile["range"]) & (neighbour != own)
-            own, neighbour = np.append(own, neighbour[both]), np.append(neighbour, own[both])
-            is_second, counts = np.append(is_second, 1 - is_second[both]), np.append(counts, counts[both])
-            columns = is_second * n_classes + np.frombuffer(tile["classes"], np.uint8)[own % tiling.size]
-            keys, counts = _summed(neighbour * width + np.where(own == neighbour, width - 1, columns), counts)
-            ranges = keys // (width * tiling.size)
-            return tiling.tally(ranges, tiling.part_of(keys // width, ranges), keys, counts, tile["origin"])
+        def report(tile: pa.RecordBatch) -> pa.RecordBatch:
+            keys, counts = _summed(*told(tile))
+            words = keys // width
+            return tiling.rows(words // tiling.size, words, keys, counts, tile["origin"][0].as_py())
+
+        def told(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            place, neighbour, is_second, counts = tiling.entries(tile)
+            known, start = unpack_runs(tile["classes"], np.uint8), tile["range"][0].as_py() * tiling.size
+            is_doubled = neighbour == start + place
+            keys = neighbour * width + np.where(is_doubled, width - 1, is_second * n_classes + known[place])
+            mutual = np.flatnonzero((neighbour >= start) & (neighbour < start + tiling.size) & ~is_doubled)
+            mirrored = (start + place[mutual]) * width + n_classes + known[neighbour[mutual] - start]
+            return np.append(keys, mirrored), np.append(counts, counts[mutual])
 
         def gather(rows: pa.Table) -> pa.Table:
-            keys, counts = _total(rows)
-            (words, columns), number = np.divmod(keys, width), rows["range"][0].as_py()
-            homes = unpack_runs(rows["classes"].combine_chunks(), np.uint8)[words % tiling.size]
+            (rows,) = rows.combine_chunks().to_batches()
+            (keys, counts), number = _summed(*_unpack(rows)), rows["range"][0].as_py()
+            words = keys // width
+            homes, columns = unpack_runs(rows["classes"], np.uint8)[words - number * tiling.size], keys - words * width
             cells = np.where(columns < n_classes, columns, homes) * n_classes + homes
             pairs = np.bincount(cells, counts * (columns // n_classes != 1), n_classes**2).astype(np.int64)
-            packed = {"keys": [keys.tobytes()], "counts": [counts.tobytes()], "homes": [homes.tobytes()]}
+            packed = _pack(keys, counts) | {"homes": [homes[run_starts(words)].tobytes()]}
             return pa.table({"range": [number], **packed, "pairs": [pairs]})
 
         classes = classes.select("range", "classes")
@@ -234,22 +241,22 @@ class _Steps:
         """The ``classes`` after the words of one group have moved, and the ``gain`` that those expect."""
         size, min_count, width = self._tiling.size, self._tiling.settings.min_count, 2 * self._n_classes + 1
 
-        def choose(row: dict) -> pa.RecordBatch:
-            keys, counts = (np.frombuffer(row[name], np.int64) for name in ("keys", "counts"))
-            is_first = run_starts(keys // width)
-            words, homes, gain = keys[is_first] // width, np.frombuffer(row["homes"], np.uint8)[is_first], 0.0
-            has_turn = (words >= FIRST_WORD) & (scramble(words.view(np.uint64)) % n_groups == turn)
-            cells = (is_first.cumsum() - 1) * width + keys % width
-            for start in range(0, len(words), _WORDS_AT_ONCE):
-                run = slice(*np.searchsorted(cells, [start * width, (start + _WORDS_AT_ONCE) * width]))
-                dense = np.zeros((min(_WORDS_AT_ONCE, len(words) - start), width))
-                dense.flat[cells[run] - start * width] = counts[run]
-                is_seen = dense[:, len(pairs) :].sum(axis=1) >= min_count
-                movers = np.flatnonzero(has_turn[start : start + len(dense)] & is_seen)
-                homes[start + movers], gains = best_classes(pairs, homes[start + movers], dense[movers])
+        def choose(row: pa.RecordBatch) -> pa.RecordBatch:
+            keys, counts = _unpack(row)
+            owners, columns = np.divmod(keys, width)
+            firsts = np.flatnonzero(run_starts(owners))
+            words, homes, gain = owners[firsts], unpack_runs(row["homes"], np.uint8).copy(), 0.0
+            is_seen = _sums_from(firsts, counts * (columns >= len(pairs))) >= min_count
+            has_turn = is_seen & (words >= FIRST_WORD) & (scramble(words.view(np.uint64)) % n_groups == turn)
+            movers, sizes = np.flatnonzero(has_turn), np.diff(firsts, append=len(keys))
+            for run in bounded_runs(sizes[movers], _CELLS_AT_ONCE):
+                mover, nth = enumerate_items(sizes[movers[run]])
+                cells, dense = firsts[movers[run]][mover] + nth, np.zeros((len(movers[run]), width), np.int64)
+                dense[mover, columns[cells]] = counts[cells]
+                homes[movers[run]], gains = best_classes(pairs, homes[movers[run]], dense)
                 gain += gains.sum()
             packed = {"places": [(words % size).astype(np.int32).tobytes()], "homes": [homes.tobytes()]}
-            return pa.record_batch({"range": [row["range"]], **packed, "gain": [gain]})
+            return pa.record_batch({"range": row["range"], **packed, "gain": [gain]})
 
         def assemble(rows: pa.Table) -> pa.Table:
             places, classes = unpack_runs(rows["places"].combine_chunks(), np.int32), np.full(size, RARE, np.uint8)
@@ -263,18 +270,19 @@ class _Steps:
     def listed(self, classes: DataFrame) -> DataFrame:
         size, n_words = self._tiling.size, self._tiling.n_words
 
-        def unpack(row: dict) -> pa.RecordBatch:
-            numbers = np.arange(row["range"] * size, min((row["range"] + 1) * size, n_words))
-            class_nos = np.frombuffer(row["classes"], np.uint8, len(numbers)).astype(np.int32)
-            return pa.record_batch({"number": numbers, "class_no": class_nos})
+        def unpack(row: pa.RecordBatch) -> pa.RecordBatch:
+            start = row["range"][0].as_py() * size
+            class_nos = unpack_runs(row["classes"], np.uint8)[: n_words - start].astype(np.int32)
+            return pa.record_batch({"number": start + np.arange(len(class_nos)), "class_no": class_nos})
 
         return _per_row(classes, unpack, "number bigint, class_no int")
 
 
-def _per_row(rows: DataFrame, function: Callable[[dict], pa.RecordBatch], schema: str) -> DataFrame:
+def _per_row(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (function(*batch.slice(number, 1).to_pylist()) for number in range(len(batch)))
+            yield from (function(batch.slice(number, 1)) for number in range(len(batch)))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
@@ -285,18 +293,34 @@ def _in_tasks(tallies: DataFrame, tiling: Tiling) -> DataFrame:
     return tallies.repartition(min(tiling.most_parts + tiling.n_ranges, max(cores, tiling.most_parts)), "range", "part")
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+def _sums_from(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    totals = offsets_of(counts)
+    return np.diff(totals[firsts], append=totals[-1])
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sums of their counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
+    bits = int(counts.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits < 64:
+        # Sorting numbers is several times as fast as finding their order.
+        both = np.sort(keys << bits | counts)
+        keys, counts = both >> bits, both & (1 << bits) - 1
+    else:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
     firsts = np.flatnonzero(run_starts(keys))
-    return [keys[firsts], np.add.reduceat(counts[order], firsts)]
+    return keys[firsts], _sums_from(firsts, counts)
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray | None = None) -> dict[str, pa.Array]:
+    sizes = np.array([len(keys)]) if sizes is None else sizes
+    return {"keys": varints.pack_sorted(keys, sizes), "counts": varints.pack(counts, sizes)}
 
 
-def _total(tallies: pa.Table) -> list[np.ndarray]:
-    return _summed(*(unpack_runs(tallies[name].combine_chunks(), np.int64) for name in ("keys", "counts")))
+def _unpack(tallies: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return varints.unpack_sorted(tallies["keys"])[0], varints.unpack(tallies["counts"])[0]
 
 
 def _merge(tallies: pa.Table) -> pa.Table:
-    keys, counts = (pa.array([values.tobytes()]) for values in _total(tallies))
-    return tallies.select(["range", "part", "origin"])[:1].append_column("keys", keys).append_column("counts", counts)
+    merged = _pack(*_summed(*_unpack(*tallies.combine_chunks().to_batches())))
+    return pa.table({name: tallies[name][:1] for name in ("range", "part", "origin")} | merged)

@@ -50,6 +50,12 @@ def test_no_single_move_improves_the_clustering():
             assert likelihood(np.where(sequence == word, other, classes)) <= likelihood(classes) + 1e-9
 
 
+@pytest.mark.parametrize("large", [9, 2**60])
+def test_counts_are_summed_by_keys_of_any_size(large):
+    keys, counts = word_classes._summed(np.array([large, 3, large]), np.array([100, 1, 20]))
+    assert (keys.tolist(), counts.tolist()) == ([3, large], [1, 120])
+
+
 def test_a_word_stays_at_home_or_takes_the_first_of_classes_that_tie():
     # Two words have the end on both sides. One is alone in class 1; the other shares class 2 with unlike words.
     pairs = np.zeros((5, 5))

@@ -1,8 +1,10 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from crystal_screen.llm import varints
 from crystal_screen.llm.words import NOT_PUNCTUATION, Words, portions
 from tests.llm import brute_force
 
@@ -35,3 +37,10 @@ def test_hashes_tell_words_apart_by_any_byte():
 def test_portions_keep_every_row_and_let_a_long_text_stand_alone():
     batch = pa.record_batch({"text": ["ab", None, "cd", "too long", "", "e"]})
     assert [len(portion) for portion in portions([batch], 4)] == [3, 1, 2]
+
+
+@given(st.lists(st.lists(st.integers(0, 2**62) | st.integers(0, 300)).map(sorted)))
+def test_runs_of_numbers_survive_packing(runs):
+    values, lengths = np.array(sum(runs, []), np.int64), np.array(list(map(len, runs)), np.int64)
+    for pack, unpack in ((varints.pack, varints.unpack), (varints.pack_sorted, varints.unpack_sorted)):
+        assert [part.tolist() for part in unpack(pack(values, lengths))] == [values.tolist(), lengths.tolist()]

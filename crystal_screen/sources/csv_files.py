@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from crystal_screen.functions import sql
 from crystal_screen.functions.text import TEXT_WITHOUT_BOM
 from crystal_screen.schemas import column_types
+from crystal_screen.sources.compressed import read_unpacked
 from crystal_screen.sources.csv_ranges import split_csv_files
 from crystal_screen.sources.folders import split_uri
 from crystal_screen.storage import Location, materialize, write_single_file
@@ -26,7 +27,8 @@ _DIALECT = {
 
 _FIELD = r'(?>"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_COMPRESSED_NAME = r"\.(?:bz2|deflate|gz|lz4|snappy|zstd?)\z"
+# Hadoop frames these codecs in its own way, which only Spark's source can read.
+_HADOOP_FRAMED_NAME = r"\.(?:lz4|snappy)\z"
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -53,14 +55,20 @@ def read_csv_records(
     Each has its ``file``, its ``record_no`` there from 1, and the ``line_no`` on which it starts. A well-formed
     one is a ``row`` of the header's columns, with their types in the schema ``known`` or else as text, and
     null for empty fields. Any other is given as its ``record`` text. A header that lacks a ``required`` column,
-    or differs between the files, is an error. So is a compressed file, which cannot be divided.
+    or differs between the files, is an error. Files may be compressed with gzip, deflate, bzip2 or Zstandard.
     """
-    files = _csv_files(spark, path)
-    if _any_compressed(files):
-        raise ValueError(f"Unpack {path} first; a compressed file cannot be read by byte ranges.")
+    files, headers = _csv_files(spark, path), []
+    if _any_hadoop_framed(files):
+        raise ValueError(f"Unpack {path} first; LZ4 and Snappy files cannot be read by byte ranges.")
+
+    def split(plain_files: DataFrame, uri: str) -> DataFrame:
+        their_headers, their_records = split_csv_files(plain_files, uri, range_bytes)
+        headers.extend(their_headers)
+        return their_records
+
     scheme, authority, _ = split_uri(Location(spark, path).uri)
-    headers, records = split_csv_files(files, f"{scheme}://{authority}/", range_bytes)
-    if len(headers) > 1:
+    records = read_unpacked(files, f"{scheme}://{authority}/", split, "file")
+    if any(header != headers[0] for header in headers):
         raise ValueError(f"The files in {path} have different headers.")
     names = _column_names(headers[0] if headers else [], required, path)
     fields = _unquoted("transform(fields, field -> make_valid_utf8(string(field)))")
@@ -76,10 +84,10 @@ def read_csv_by_header(
 ) -> tuple[DataFrame, DataFrame]:
     """The well-formed rows of :func:`read_csv_records`, and the ``record`` text of the others, both stored.
 
-    Compressed files are accepted too. Spark's own source reads those, each in one task.
+    LZ4 and Snappy files are accepted too. Spark's own source reads those, each in one task.
     """
-    if _any_compressed(_csv_files(spark, path)):
-        records = _read_compressed(spark, path, known, required)
+    if _any_hadoop_framed(_csv_files(spark, path)):
+        records = _read_whole_files(spark, path, known, required)
     else:
         records = materialize(read_csv_records(spark, path, known, required).select("row", "record"))
     return records.where("record IS NULL").select("row.*"), records.select("record").dropna()
@@ -133,8 +141,8 @@ def _csv_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).selectExpr(within_store, "length AS size_bytes")
 
 
-def _any_compressed(files: DataFrame) -> bool:
-    return not files.where(files.path.rlike(_COMPRESSED_NAME)).isEmpty()
+def _any_hadoop_framed(files: DataFrame) -> bool:
+    return not files.where(files.path.rlike(_HADOOP_FRAMED_NAME)).isEmpty()
 
 
 def _column_names(header: list[str], required: Collection[str], path: str) -> list[str]:
@@ -148,7 +156,7 @@ def _column_names(header: list[str], required: Collection[str], path: str) -> li
     return names
 
 
-def _read_compressed(spark: SparkSession, path: str, known: str, required: Collection[str]) -> DataFrame:
+def _read_whole_files(spark: SparkSession, path: str, known: str, required: Collection[str]) -> DataFrame:
     options = _DIALECT | {"lineSep": None, "multiLine": True}
     header = [name.removeprefix("\N{BYTE ORDER MARK}") for name in spark.read.csv(path, **options).columns]
     types, names = column_types(known), _column_names(header, required, path)

@@ -86,6 +86,11 @@ class Folder:
         location = self._locate(path)
         return open(location, "rb") if self._is_local else self._fs.open_input_file(location)
 
+    def create(self, path: str) -> BinaryIO:
+        """A new file for writing, in a folder that is made if need be."""
+        self._fs.create_dir(posixpath.dirname(self._inside(path)))
+        return self._fs.open_output_stream(self._inside(path), compression=None)
+
     def read(self, path: str) -> bytes:
         with self.open(path) as file:
             return file.read()

@@ -6,6 +6,7 @@ the following ones with it, and reading can resume at any count line of a large
 """
 
 import re
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from crystal_screen.functions.numbers import is_finite, read_number
 from crystal_screen.functions.text import lack_of_text
 from crystal_screen.schemas import AXES
 from crystal_screen.sources.byte_ranges import EARLIER, as_spans, read_spans, survey_ranges
+from crystal_screen.sources.compressed import read_unpacked
 from crystal_screen.sources.file_tree import Files, FileTree, describe_files, read_files
 
 XYZ_NAMES = "*.*xyz"
@@ -34,17 +36,14 @@ def read_frames(spark: SparkSession, files: Files, range_bytes: int = RANGE_BYTE
     """:func:`split_frames` of a table or a folder tree. The files of a tree also have their ``modified_at``.
 
     A file of more than ``range_bytes`` is never held whole. Tasks read pieces of about that size, which
-    start at count lines, and its frames keep their numbers. The size of the pieces changes no row.
+    start at count lines, and its frames keep their numbers. The size of the pieces changes no row. If the
+    tree's pattern takes in compressed files, as ``*.xyz.gz`` does, they are read like their contents.
     """
     if isinstance(files, DataFrame):
         return split_frames(files)
     tree = FileTree.of(spark, files, XYZ_NAMES)
     described = describe_files(tree.paths(spark), tree.root)
-    is_large = f"coalesce(size_bytes > {range_bytes}, false)"
-    texts = read_files(described.where(f"NOT {is_large}"), tree.root)
-    if not (large := described.where(is_large)).isEmpty():
-        texts = texts.unionByName(_pieces(large, tree.root, range_bytes), allowMissingColumns=True)
-    return split_frames(texts).drop("sha256")
+    return split_frames(read_unpacked(described, tree.root, partial(_texts, range_bytes=range_bytes))).drop("sha256")
 
 
 def split_frames(files: DataFrame) -> DataFrame:
@@ -92,6 +91,15 @@ def split_frames(files: DataFrame) -> DataFrame:
     )
 
 
+def _texts(files: DataFrame, uri: str, range_bytes: int) -> DataFrame:
+    """The ``text`` of each small file, and the pieces of the large ones."""
+    is_large = f"coalesce(size_bytes > {range_bytes}, false)"
+    texts = read_files(files.where(f"NOT {is_large}"), uri)
+    if (large := files.where(is_large)).isEmpty():
+        return texts
+    return texts.unionByName(_pieces(large, uri, range_bytes), allowMissingColumns=True)
+
+
 def _pieces(files: DataFrame, uri: str, range_bytes: int) -> DataFrame:
     """The ``text`` of whole frames that start in each byte range. Of a file without any, only the first range."""
 

@@ -1,13 +1,16 @@
 """How a large file is divided among tasks must change no row. All records and frames are made up."""
 
+import bz2
 import csv
 import gzip
 import io
 import random
+import zlib
 from datetime import UTC, datetime
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +22,7 @@ from crystal_screen.kernels.csv_syntax import CsvLines
 from crystal_screen.sources import byte_ranges
 from crystal_screen.sources.commits import OutputFolder
 from crystal_screen.sources.csv_files import read_csv_by_header, read_csv_records
+from crystal_screen.sources.file_tree import FileTree
 from crystal_screen.sources.xyz import read_frames, split_frames
 from tests.builders import file, xyz_frame
 from tests.odd_rows import xyz_files
@@ -105,6 +109,36 @@ def test_a_compressed_csv_file_is_read_whole(spark, tmp_path):
     assert rows.collect() == [(1, "a\nb")] and malformed.collect() == [("one,c",)]
 
 
+def test_compressed_csv_files_span_many_tasks_and_give_the_rows_of_a_plain_one(spark, tmp_path):
+    rows = [(number, VALUES[number % len(VALUES)], "z") for number in range(1, 60)]
+    content = ("number,value,last\n" + "".join(as_csv(row, "\n") for row in rows)).encode()
+    files = {
+        "plain.csv": content,
+        "appended.csv.gz": gzip.compress(content[:500]) + gzip.compress(content[500:]),
+        "a 50%.csv.bz2": bz2.compress(content),
+        "log.csv.deflate": zlib.compress(content),
+        "log.csv.zst": pa.compress(content, "zstd", asbytes=True),
+    }
+    root = write_tree(tmp_path, files | {"empty.csv.gz": gzip.compress(b"")})
+    found = read_csv_records(spark, root, SCHEMA, ["number"], range_bytes=100)
+    found = records(found.selectExpr("'/' || file AS file", "record_no", "row.*", "spark_partition_id() AS task"))
+    expected = [(f"{root}/{name}", n, n, value or None, last) for name in files for n, value, last in rows]
+    assert_rows([row[:-1] for row in found], expected)
+    assert len({row.task for row in found if row.file.endswith(".gz")}) > 4
+
+
+def test_a_cut_off_archive_is_named_rather_than_read_in_part(spark, tmp_path):
+    write_tree(tmp_path, {"log.csv.gz": gzip.compress(b"number\n" + b"1\n" * 1000)[:-12]})
+    with pytest.raises(Exception, match="Could not unpack .*log.csv.gz"):
+        read_csv_records(spark, str(tmp_path), SCHEMA, ["number"])
+
+
+def test_snappy_files_are_left_to_the_reader_of_spark(spark, tmp_path):
+    spark.range(3).toDF("number").write.csv(f"{tmp_path}/log", header=True, compression="snappy")
+    rows, malformed = read_csv_by_header(spark, f"{tmp_path}/log", SCHEMA, ["number"])
+    assert sorted(rows.collect()) == [(0,), (1,), (2,)] and malformed.isEmpty()
+
+
 def test_a_quote_that_never_closes_is_refused_before_it_fills_a_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(byte_ranges, "MAX_SPAN_BYTES", 100)
     write_tree(tmp_path, {"log.csv": 'number\n"' + "1\n" * 100})
@@ -123,3 +157,16 @@ def test_xyz_files_in_pieces_keep_their_frames_and_numbers(spark, tmp_path, monk
     whole = split_frames(table(spark, "xyz_files", files)).selectExpr(*columns)
     assert_rows([row[:-1] for row in found], records(whole))
     assert len({row.task for row in found if row.path == "many.xyz"}) > 4
+
+
+def test_compressed_xyz_files_give_the_frames_of_their_contents(spark, tmp_path):
+    many = "".join(xyz_frame([f"Fe {number / 50} 0 0"]) for number in range(50))
+    texts = {"run/many.xyz.gz": many, "run/one.xyz.gz": xyz_frame(["Co 0 0 0"]), "empty.xyz.gz": ""}
+    plain = {"plain.xyz": many, "unwritten.xyz.gz": ""}
+    root = write_tree(tmp_path, {path: gzip.compress(text.encode()) for path, text in texts.items()} | plain)
+    columns = "path", "frame", "reason", "to_json(sites) AS sites"
+    frames = read_frames(spark, FileTree(root, pattern="*.xyz*"), range_bytes=200)
+    found = records(frames.where("modified_at IS NOT NULL").selectExpr(*columns, "spark_partition_id() AS task"))
+    whole = split_frames(table(spark, "xyz_files", [file(*entry) for entry in (texts | plain).items()]))
+    assert_rows([row[:-1] for row in found], records(whole.selectExpr(*columns)))
+    assert len({row.task for row in found if row.path == "run/many.xyz.gz"}) > 4

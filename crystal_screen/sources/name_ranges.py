@@ -23,8 +23,7 @@ def s3_names(client: object, location: str, after: str) -> Iterator[str]:
         page = client.list_objects_v2(**request)
         files = [entry["Key"] for entry in page.get("Contents", ())]
         folders = [entry["Prefix"] for entry in page.get("CommonPrefixes", ())]
-        names = (key.removeprefix(prefix) for key in files + folders)
-        yield from sorted(name for name in names if name > after and name != "/")
+        yield from _names_after(files + folders, prefix, after)
         if not page["IsTruncated"]:
             return
         request["ContinuationToken"] = page["NextContinuationToken"]
@@ -39,8 +38,30 @@ def _s3_pager() -> Pager | None:
     return partial(s3_names, boto3.client("s3"))
 
 
+def gcs_names(client: object, location: str, after: str) -> Iterator[str]:
+    """A :data:`Pager` for Google Cloud Storage, given a client for it."""
+    bucket, _, prefix = location.partition("/")
+    for page in client.list_blobs(bucket, prefix=prefix, delimiter="/", start_offset=prefix + after).pages:
+        yield from _names_after([*(blob.name for blob in page), *page.prefixes], prefix, after)
+
+
+def _gcs_pager() -> Pager | None:
+    """Likewise, this takes the optional ``google-cloud-storage`` package."""
+    try:
+        from google.cloud import storage
+    except ImportError:
+        return None
+    return partial(gcs_names, storage.Client())
+
+
+def _names_after(keys: list[str], prefix: str, after: str) -> list[str]:
+    """The names on one page in order, without the markers that stand for the folder itself."""
+    names = (key.removeprefix(prefix) for key in keys)
+    return sorted(name for name in names if name > after and name != "/")
+
+
 # How a task gets a pager for each scheme. Add an entry before starting a job to page another kind of store.
-PAGERS: dict[str, Callable[[], Pager | None]] = {"s3": _s3_pager}
+PAGERS: dict[str, Callable[[], Pager | None]] = {"s3": _s3_pager, "gs": _gcs_pager}
 
 
 def remaining_ranges(seen: Sequence[str], until: str | None) -> list[tuple[str, str | None]]:

@@ -4,7 +4,9 @@ import os
 import random
 from datetime import datetime
 from functools import partial
+from itertools import batched
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -94,6 +96,23 @@ def test_tasks_share_the_listing_of_one_large_folder(spark, tmp_path, requests):
     assert len({task for task, folder in requests() if folder == f"{root}/flat/"}) > 4
 
 
+def test_a_store_that_starts_its_pages_at_the_given_name_lists_each_file_once(spark, tmp_path, monkeypatch):
+    class Page(list):
+        def __init__(self, keys):
+            super().__init__(SimpleNamespace(name=key) for key in keys if not key.endswith("/"))
+            self.prefixes = tuple(key for key in keys if key.endswith("/"))
+
+    class CloudStorage:
+        def list_blobs(self, bucket, prefix, delimiter, start_offset):
+            keys = [prefix, *(prefix + entry.name + delimiter * entry.is_dir() for entry in os.scandir(f"/{prefix}"))]
+            return SimpleNamespace(pages=map(Page, batched(sorted(key for key in keys if key >= start_offset), 7)))
+
+    monkeypatch.setitem(name_ranges.PAGERS, "file", lambda: partial(name_ranges.gcs_names, CloudStorage()))
+    paths = [*(f"flat/{number}{rest}" for number in range(40) for rest in (".cif", "/a.cif")), "flat/試.cif"]
+    root = write_tree(tmp_path, dict.fromkeys(paths, ""))
+    assert_rows(list_files(spark, root, names_per_range=20), zip(paths))
+
+
 def test_selecting_a_run_opens_no_folder_of_another(spark, tmp_path, requests):
     root = write_tree(tmp_path / "tree", dict.fromkeys(RUNS, ""))
     found = list_files(spark, root, selection=Selection(["vae"], ["run_20240105_101500"]))

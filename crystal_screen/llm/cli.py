@@ -3,6 +3,7 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from crystal_screen.llm.class_model import score_texts, train_class_model
 from crystal_screen.llm.corpus import without_ids
 from crystal_screen.llm.line_dedup import drop_repeated_lines
 from crystal_screen.llm.line_variants import UNITS, Closeness
-from crystal_screen.llm.merkle import Layout, Manifest, write_manifest
+from crystal_screen.llm.merkle import Layout, Manifest, verify, write_manifest
 from crystal_screen.llm.mixing import mix_sources, source_rates
 from crystal_screen.llm.personal_data import mask_personal_data
 from crystal_screen.llm.quality import fit_references, judge_quality
@@ -23,7 +24,7 @@ from crystal_screen.sources.commits import published, replacing
 from crystal_screen.storage import write_table
 
 DOCUMENTS, VERDICTS, SCORES, MODEL = "documents", "verdicts", "scores", "model"
-PROOFS, UNLISTED, SPELLINGS, NEIGHBOURS = "proofs", "unlisted", "spellings", "neighbours"
+PROOFS, UNLISTED, CHANGES, SPELLINGS, NEIGHBOURS = "proofs", "unlisted", "changes", "spellings", "neighbours"
 
 
 class Commands:
@@ -32,7 +33,10 @@ class Commands:
     def __init__(self, spark: SparkSession, options: Namespace):
         self.spark = spark
         self.options = options
-        self.rows = self._read(options.input)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._read(self.options.input)
 
     def detoxify(self) -> None:
         """Train on labelled documents and drop the toxic ones; the model is stored beside the rest."""
@@ -96,6 +100,18 @@ class Commands:
         """Extract from a manifest the proofs for the ids in the input."""
         self._write(Manifest(self.spark, self.options.manifest).proofs(self.rows), PROOFS)
 
+    def verify(self) -> None:
+        """Check documents against their proofs and a published root, and end with an error if one fails."""
+        proofs = self.spark.read.parquet(published(self.spark, self.options.proofs, PROOFS))
+        verdicts = self._write(verify(self.rows, proofs, self.options.root, self.options.fields), VERDICTS)
+        if n_failed := verdicts.where("NOT verified").count():
+            raise SystemExit(f"{n_failed} of {verdicts.count()} rows are not proven to belong to that root.")
+
+    def changes(self) -> None:
+        """List the ids whose rows differ between the manifest given as input and an older one."""
+        newer, older = (Manifest(self.spark, folder) for folder in (self.options.input, self.options.since))
+        self._write(newer.changes_since(older), CHANGES)
+
     def audit(self) -> None:
         """Check a copy of a dataset against its manifest, and end with an error if they differ."""
         manifest = Manifest(self.spark, self.options.manifest)
@@ -121,8 +137,10 @@ class Commands:
 
     def neighbours(self) -> None:
         """Find the nearest indexed vectors for each vec_id and embedding of the input."""
-        index = VectorIndex(self.spark, self.options.index)
-        self._write(index.search(self.rows, skip_own_id=not self.options.foreign_ids), NEIGHBOURS)
+        index, skip_own_id = VectorIndex(self.spark, self.options.index), not self.options.foreign_ids
+        found = self._write(index.search(self.rows, skip_own_id), NEIGHBOURS)
+        if self.options.measure_recall:
+            print(f"Recall: {index.recall_of(self.rows, found, skip_own_id):.4f}")
 
     def _training_rows(self) -> DataFrame:
         return self._read(self.options.fit_on) if self.options.fit_on else self.rows
@@ -130,9 +148,9 @@ class Commands:
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(published(self.spark, path, DOCUMENTS))
 
-    def _write(self, rows: DataFrame, name: str = DOCUMENTS) -> None:
+    def _write(self, rows: DataFrame, name: str = DOCUMENTS) -> DataFrame:
         with replacing(self.spark, self.options.output) as folder:
-            write_table(rows, f"{folder}/{name}")
+            return write_table(rows, f"{folder}/{name}")
 
 
 def _rule(verdict: str, text: str) -> Rule:
@@ -198,6 +216,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(Commands.prove)("--manifest", required=True, help="output folder of the manifest command")
 
+    command(Commands.changes)("--since", required=True, help="the manifest of the older version")
+
+    option = command(Commands.verify)
+    option("--proofs", required=True, help="Parquet table of proofs, or the output folder of the prove command")
+    option("--root", required=True, help="the published root")
+    option("--fields", nargs="+", default=Layout.fields, help="the columns that a leaf covers")
+
     option = command(Commands.audit)
     option("--manifest", required=True, help="output folder of the manifest command")
     option("--root", help="the published root, which the manifest must have")
@@ -215,6 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(Commands.neighbours)
     option("--index", required=True, help="output folder of the index-vectors command")
     option("--foreign-ids", action="store_true", help="the input's ids are not the index's, so skip none")
+    option("--measure-recall", action="store_true", help="also compare with all vectors, and print the recall")
     return parser
 
 

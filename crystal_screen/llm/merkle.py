@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crystal_screen.functions import sql
 from crystal_screen.llm.corpus import HOT_ROWS
 from crystal_screen.operators.ordering import with_positions
-from crystal_screen.operators.skew import salted_join
+from crystal_screen.operators.skew import join_summary, salted_join
 from crystal_screen.sources.commits import OutputFolder, replacing
 from crystal_screen.storage import Location, materialize, scratch_tables, write_table
 
@@ -35,6 +35,7 @@ _TOP_TREE = "'top'"
 # As a struct, a null id joins like any other.
 _ID_KEY = "named_struct('doc_id', bigint(doc_id)) AS id_key"
 _PROOF = "array<struct<slot int, siblings array<string>>>"
+_DIGEST = r"\A[0-9a-f]{64}\z"
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,23 @@ def fold(leaf: str, proof: str) -> str:
     return f"if({leaf} IS NULL, NULL, aggregate({proof}, {leaf}, (node, step) -> sha2(array_join({run}, ''), 256)))"
 
 
+def verify(docs: DataFrame, proofs: DataFrame, root: str, fields: Sequence[str] = Layout.fields) -> DataFrame:
+    """``doc_id``, ``leaf`` and ``verified`` for each row: whether one of the ``proofs`` leads from it to the root.
+
+    This is for whoever gets part of a dataset and trusts only its published root. A malformed proof verifies
+    nothing. Above all its siblings must be digests, or a listed text that quotes the digest of a forged row
+    could pose as a run of nodes. Proofs are folded where they are read, and only digests are shuffled.
+    Repeated rows each get the verdict, other columns are ignored, and without proofs no row is verified.
+    """
+    are_digests = f"forall(step.siblings, sibling -> sibling RLIKE {sql.text(_DIGEST)})"
+    is_sound = f"forall(proof, step -> step.slot BETWEEN 0 AND size(step.siblings) AND {are_digests})"
+    leading_to_root = proofs.where(f"if({is_sound}, {fold('leaf', 'proof')}, NULL) = {sql.text(root)}")
+    proven = materialize(leading_to_root.selectExpr("leaf", "true AS verified").distinct())
+    rows = materialize(docs.selectExpr("bigint(doc_id) AS doc_id", f"{Layout(fields).leaf} AS leaf"))
+    matched = salted_join(rows, proven, ["leaf"], hot_key_rows=HOT_ROWS)
+    return matched.selectExpr("doc_id", "leaf", "verified IS NOT NULL AS verified")
+
+
 def write_manifest(docs: DataFrame, output_dir: str, layout: Layout = Layout()) -> "Manifest":
     """Store the checkpoints of the tree over all rows, in place of an earlier manifest.
 
@@ -152,6 +170,25 @@ class Manifest:
         listed = self.checkpoints[0].selectExpr("digest AS leaf").distinct()
         return rows.join(listed, "leaf", "left_anti").select("doc_id", "leaf")
 
+    def changes_since(self, older: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ between two versions, with ``n_added`` and ``n_removed`` of them.
+
+        An edited row counts as both. No document is read, and the leaves of subtrees that both versions share
+        are dropped before they are compared. Null is an id like any other, and repeated rows count each.
+        """
+        if older.layout != self.layout:
+            raise ValueError("Only manifests of the same layout can be compared.")
+        signed = sql.add(self._leaves_unlike(older), sign="1").union(sql.add(older._leaves_unlike(self), sign="-1"))
+        net = sql.aggregate(signed, ["doc_id", "digest"], net="sum(sign)").where("net != 0")
+        return sql.aggregate(net, ["doc_id"], n_added="sum(greatest(net, 0))", n_removed="sum(greatest(-net, 0))")
+
+    def _leaves_unlike(self, other: "Manifest") -> DataFrame:
+        """``doc_id`` and ``digest`` of the leaves whose subtree has another top in the other manifest, or none."""
+        own, theirs = (manifest.checkpoints[1].select("below.*", "digest") for manifest in (self, other))
+        differing = materialize(own.join(theirs, own.columns, "left_anti").drop("digest"))
+        leaves = sql.add(self.checkpoints[0], block=f"position DIV {self.layout.span}")
+        return join_summary(leaves, differing, ["tree", "block"], "left_semi").select("doc_id", "digest")
+
     @staticmethod
     def _join_by_id(leaves: DataFrame, table: DataFrame) -> DataFrame:
         return salted_join(leaves.selectExpr("*", _ID_KEY), table, ["id_key"], hot_key_rows=HOT_ROWS)

@@ -14,6 +14,7 @@ How far to search is measured, not guessed. Some indexed vectors are compared wi
 little; for vectors without any structure it approaches a full scan, and recall holds all the same.
 """
 
+import copy
 import io
 import math
 import uuid
@@ -131,6 +132,18 @@ class VectorIndex:
             best = _best(found, self.k).select("query_id", "rank", "vec_id", "score")
             return materialize(best.join(effort, "query_id"))
 
+    def recall_of(self, queries: DataFrame, found: DataFrame, skip_own_id: bool = True) -> float:
+        """The share of the queries' true neighbours that is in ``found``, a result of :meth:`search`; 1 if none.
+
+        The reach was tuned on indexed vectors, so queries of another kind may fare worse. This compares each
+        query with every indexed vector, a segment at a time, and so is meant for a trial set.
+        """
+        unlimited = copy.copy(self)
+        unlimited.cell_reach = unlimited.leaf_reach = math.inf
+        true = unlimited.search(queries, skip_own_id)
+        n_true = true.count()
+        return true.join(found, ["query_id", "vec_id"], "left_semi").count() / n_true if n_true else 1.0
+
     def _visit(self, queries: DataFrame, at_home: bool, skip_own_id: bool, store: Store) -> DataFrame:
         """Search each query's own cell, or else all other cells within its reach."""
         crown, uri, dimension, k = share(queries.sparkSession, self._crown), self._uri, self.dimension, self.k

@@ -1,9 +1,12 @@
 """Proofs from a few stored levels must be those of the whole tree. All rows are made up."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from crystal_screen.llm.merkle import Layout, Manifest, write_manifest
+from crystal_screen.llm.merkle import Layout, Manifest, verify, write_manifest
+from crystal_screen.storage import materialize
 from tests.llm import brute_force
 from tests.support import assert_rows, records
 
@@ -67,6 +70,43 @@ def test_an_audit_finds_changed_missing_and_added_rows(spark, manifest):
     assert {found.doc_id for found in manifest.unlisted(docs).collect()} == {30_000, 40_000, *changed}
 
 
+def test_rows_are_verified_by_their_proofs_and_the_root_alone(spark, manifest):
+    forged = [row(300, "Other Text"), row(None, "thrice"), row(40_000)]
+    docs = spark.createDataFrame(ROWS + forged, SCHEMA).withColumns({"leaf": F.lit("x"), "verified": F.lit(True)})
+    proofs = materialize(manifest.proofs())
+    expected = [(source["doc_id"], brute_force.leaf(source), source in ROWS) for source in ROWS + forged]
+    assert_rows(verify(docs, proofs, manifest.root), expected)
+    assert verify(docs, proofs, manifest.root[::-1]).where("verified").isEmpty()
+    assert verify(docs, proofs.limit(0), manifest.root).where("NOT verified").count() == len(expected)
+
+
+def test_a_text_that_quotes_a_digest_proves_nothing_and_neither_do_malformed_proofs(spark):
+    forged = brute_force.sha256("6:forged")
+    root = brute_force.sha256("68:see ", forged)
+    posing = [(1, ["68:see "])]
+    assert brute_force.fold(forged, posing) == root
+    malformed = [None, [None], [(-1, [root])], [(2**31 - 1, [root])], [(None, [])], [(0, None)], [(0, [None])]]
+    schema = "leaf string, proof array<struct<slot int, siblings array<string>>>"
+    proofs = spark.createDataFrame([(forged, proof) for proof in (posing, *malformed)], schema)
+    assert_rows(verify(spark.createDataFrame([row(1, "forged")], SCHEMA), proofs, root, ["text"]), [(1, forged, False)])
+
+
+def test_changes_between_versions_are_the_differences_of_their_rows(spark, manifest, tmp_path):
+    def surplus(rows, others):
+        own, theirs = (Counter(tuple(source.values()) for source in side) for side in (rows, others))
+        return Counter(doc_id for doc_id, *_ in (own - theirs).elements())
+
+    edited = {10_000: row(10_000, ""), 300: row(300, lang="de")}
+    rows = [*(edited.get(source["doc_id"], source) for source in ROWS[1:]), row(None, "twice"), row(7, lang="fr")]
+    newer = write_manifest(spark.createDataFrame(rows, SCHEMA), str(tmp_path), manifest.layout)
+    added, removed = surplus(rows, ROWS), surplus(ROWS, rows)
+    assert_rows(newer.changes_since(manifest), [(doc_id, added[doc_id], removed[doc_id]) for doc_id in added | removed])
+    assert newer.changes_since(newer).isEmpty()
+    newer.layout = Layout(fanout=3)
+    with pytest.raises(ValueError, match="same layout"):
+        newer.changes_since(manifest)
+
+
 def test_a_lone_leaf_is_the_root_and_a_rerun_replaces_it(spark, tmp_path):
     docs = spark.createDataFrame([row(1)], SCHEMA)
     (found,) = write_manifest(docs, str(tmp_path)).audit(docs).collect()

@@ -57,6 +57,16 @@ def test_the_sample_embeddings(spark, sample):
     assert len(result) == 5 * len(every)
 
 
+def test_the_measured_recall_is_that_against_all_vectors(spark, tmp_path):
+    matrix = np.random.default_rng(2).standard_normal((600, 24))
+    vectors = as_table(spark, matrix)
+    index = build_vector_index(vectors, str(tmp_path), IndexSettings(recall=0.3, n_trees=2, segment_size=100))
+    asked = vectors.where("vec_id % 10 = 0")
+    found = index.search(asked)
+    nearest = brute_force.nearest(dict(enumerate(matrix.tolist())), range(0, 600, 10), index.k)
+    assert index.recall_of(asked, found) == recall(records(found), nearest) < 0.9
+
+
 @pytest.mark.parametrize(("noise", "most_candidates"), [(0.2, 0.1), (100, 0.8)])
 def test_recall_holds_with_and_without_clusters(spark, tmp_path, noise, most_candidates):
     random = np.random.default_rng(1)

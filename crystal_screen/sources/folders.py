@@ -15,8 +15,8 @@ from typing import BinaryIO
 
 from pyarrow import fs
 
-from crystal_screen.sources.commits import newest_marker
 from crystal_screen.sources.name_ranges import PAGERS, Pager
+from crystal_screen.sources.name_streams import STREAMS, Stream
 
 REMOTE_REQUESTS_PER_TASK = 16
 
@@ -42,7 +42,7 @@ class Folder:
     def __init__(self, uri: str):
         scheme, authority, path = split_uri(uri)
         self._is_local = scheme == "file"
-        self._scheme = "s3" if scheme == "s3a" else scheme
+        self._scheme, self._authority = "s3" if scheme == "s3a" else scheme, authority
         self._fs, top = fs.FileSystem.from_uri(f"{self._scheme}://{authority}/")
         self._prefix = f"{top.rstrip('/')}{path.rstrip('/')}/"
 
@@ -50,6 +50,10 @@ class Folder:
     def _pager(self) -> Pager | None:
         return PAGERS[self._scheme]() if self._scheme in PAGERS else None
 
+    @cached_property
+    def _stream(self) -> Stream | None:
+        return STREAMS[self._scheme](self._authority) if self._scheme in STREAMS else None
+
     @property
     def is_paged(self) -> bool:
         """Whether :meth:`names_after` can be used."""
@@ -61,7 +65,10 @@ class Folder:
 
     def children(self, path: str) -> Iterator[tuple[str, bool]]:
         """The path of each file and folder in a folder, and whether it is a folder."""
-        if self._is_local:
+        if self._stream:
+            for name in self._stream(posixpath.join(self._prefix + path, "")):
+                yield posixpath.join(path, name.removesuffix("/")), name.endswith("/")
+        elif self._is_local:
             # A mounted folder can be listed as a stream, however many files it holds.
             with os.scandir(self._prefix + path) as entries:
                 for entry in entries:
@@ -71,15 +78,10 @@ class Folder:
             for entry in self._fs.get_file_info(fs.FileSelector(self._prefix + path)):
                 yield posixpath.join(path, entry.base_name), not entry.is_file
 
-    def visible_writes(self, path: str) -> list[str]:
-        """The names of the finished writes that readers of an output folder should see."""
-
-        def names_in(subfolder: str) -> list[str]:
-            selector = fs.FileSelector(self._prefix + posixpath.join(path, subfolder), allow_not_found=True)
-            return [entry.base_name for entry in self._fs.get_file_info(selector)]
-
-        marker = newest_marker(names_in)
-        return self.read(posixpath.join(path, marker)).decode().split() if marker else []
+    def names_in(self, path: str) -> list[str]:
+        """All names in a small folder; none if it does not exist."""
+        selector = fs.FileSelector(self._prefix + path, allow_not_found=True)
+        return [entry.base_name for entry in self._fs.get_file_info(selector)]
 
     def open(self, path: str) -> BinaryIO:
         """A file for reading, in which one can seek."""

@@ -6,7 +6,7 @@ import re
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import batched, islice, takewhile
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crystal_screen.operators.provenance import Selection
-from crystal_screen.sources.commits import WRITE_NAME
+from crystal_screen.sources.commits import WRITE_NAME, newest_marker
 from crystal_screen.sources.folders import Folder, as_listed
 from crystal_screen.sources.name_ranges import remaining_ranges
 from crystal_screen.storage import Location, materialize
@@ -89,6 +89,12 @@ def _name_test(pattern: str) -> Callable[[str], bool]:
     return lambda path: bool((name := posixpath.basename(path)) and fits(name))
 
 
+def _visible_writes(folder: Folder, path: str) -> list[str]:
+    """The names of the finished writes that readers of an output folder should see."""
+    marker = newest_marker(lambda subfolder: folder.names_in(posixpath.join(path, subfolder)))
+    return folder.read(posixpath.join(path, marker)).decode().split() if marker else []
+
+
 @dataclass(frozen=True)
 class _Walk:
     """One task's work: list the given folders, and up to ``allowance`` of those that it finds below them."""
@@ -105,7 +111,7 @@ class _Walk:
 
     def _entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         folder, is_wanted, allowance = Folder(self.uri), _name_test(self.pattern), self.allowance
-        visible_writes = cache(folder.visible_writes)
+        visible_writes = cache(partial(_visible_writes, folder))
 
         def is_worth_opening(path: str) -> bool:
             parent, name = posixpath.split(path)

@@ -4,7 +4,7 @@ import os
 import random
 from datetime import datetime
 from functools import partial
-from itertools import batched
+from itertools import batched, count, islice
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,7 +18,7 @@ from crystal_screen.jobs.diagnose import diagnose_failures
 from crystal_screen.jobs.screen import screen_listed
 from crystal_screen.models.linear import LinearModel
 from crystal_screen.operators.provenance import Selection, with_provenance
-from crystal_screen.sources import name_ranges
+from crystal_screen.sources import name_ranges, name_streams
 from crystal_screen.sources.commits import OutputFolder
 from crystal_screen.sources.file_tree import FileTree
 from crystal_screen.sources.folders import Folder
@@ -113,6 +113,36 @@ def test_a_store_that_starts_its_pages_at_the_given_name_lists_each_file_once(sp
     assert_rows(list_files(spark, root, names_per_range=20), zip(paths))
 
 
+def stream_from(monkeypatch, walk_blobs):
+    service = SimpleNamespace(get_container_client=lambda container: SimpleNamespace(walk_blobs=walk_blobs))
+    monkeypatch.setitem(name_streams.STREAMS, "file", lambda authority: partial(name_streams.azure_names, service))
+
+
+def test_a_streamed_store_lists_empty_files_but_no_markers_of_folders(spark, tmp_path, monkeypatch):
+    def walk_blobs(prefix, include, delimiter):
+        yield SimpleNamespace(name=prefix, metadata=None)
+        for entry in os.scandir(f"/{prefix}"):
+            mark = {"hdi_isfolder": "true"} if entry.is_dir() else None
+            yield SimpleNamespace(name=prefix + entry.name.replace("on_disk", "in_store"), metadata=mark)
+            if entry.is_dir():
+                yield SimpleNamespace(name=prefix + entry.name + delimiter)
+
+    stream_from(monkeypatch, walk_blobs)
+    paths = ["run/a.cif", "run/a/b.cif", "run/試.cif"]
+    root = write_tree(tmp_path, dict.fromkeys([*paths, "on_disk.cif"], ""))
+    assert_rows(list_files(spark, root), zip([*paths, "in_store.cif"]))
+
+
+def test_names_of_a_streamed_folder_are_passed_on_before_it_ends(tmp_path, monkeypatch):
+    def walk_blobs(prefix, include, delimiter):
+        for number in count():
+            assert number < 100
+            yield SimpleNamespace(name=f"{prefix}{number}.cif", metadata={})
+
+    stream_from(monkeypatch, walk_blobs)
+    assert list(islice(Folder(f"file:{tmp_path}").children("run"), 2)) == [("run/0.cif", False), ("run/1.cif", False)]
+
+
 def test_selecting_a_run_opens_no_folder_of_another(spark, tmp_path, requests):
     root = write_tree(tmp_path / "tree", dict.fromkeys(RUNS, ""))
     found = list_files(spark, root, selection=Selection(["vae"], ["run_20240105_101500"]))

@@ -11,7 +11,7 @@ from crystal_screen.operators.prefilter import possibly_in
 from crystal_screen.operators.skew import salted_join
 from crystal_screen.schemas import DIAGNOSIS, column_types
 from crystal_screen.sources.cif import HAS_WARNING
-from crystal_screen.storage import materialize
+from crystal_screen.storage import materialize, stored_bytes
 
 # The failure categories in order of precedence, and the hint that reports show for each.
 HINTS = {
@@ -24,6 +24,8 @@ HINTS = {
 FILE_NOT_FOUND, EMPTY_FILE, POSTPROCESS_FAILED, NO_STRUCTURES, OTHER = HINTS
 
 DIAGNOSIS_COLUMNS = tuple(column_types(DIAGNOSIS))
+# The facts of a smaller table of files take less time to join than a filter for them takes to build.
+WORTH_FILTERING_BYTES = 64 * 2**20
 
 CATEGORY = f"""CASE
     WHEN size_bytes IS NULL THEN '{FILE_NOT_FOUND}'
@@ -48,11 +50,13 @@ def with_logged_source(errors: DataFrame) -> DataFrame:
 def attach_evidence(errors: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``source``, and the ``size_bytes`` and ``has_warning`` of the logged file.
 
-    Files that are not logged are dropped where they are read, and the texts of the others are reduced to
-    one flag. So the shuffle follows the size of the log, not that of the corpus.
+    Texts are reduced to one flag where they are read. Unless the table is small, the files that are not
+    logged are dropped there too. So the shuffle follows the size of the log, not that of the corpus.
     """
     logged = with_logged_source(errors)
-    likely = possibly_in(files.select("path", "size_bytes", "text"), logged, "path").where("size_bytes IS NOT NULL")
+    likely = files.select("path", "size_bytes", "text").where("size_bytes IS NOT NULL")
+    if stored_bytes(files) > WORTH_FILTERING_BYTES:
+        likely = possibly_in(likely, logged, "path")
     return salted_join(logged, likely.selectExpr("path", "size_bytes", f"{HAS_WARNING} AS has_warning"), ["path"])
 
 

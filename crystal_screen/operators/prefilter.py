@@ -2,21 +2,25 @@
 
 The keys of the other side are folded into a split-block Bloom filter (Putze et al., WEA 2007): a key
 picks a block of eight 64-bit words and sets one bit in each. A block is a row, so building the filter is
-one aggregation, and asking it is one broadcast join.
+one aggregation, and asking it is one broadcast join. Where the keys would crowd the largest filter that may
+be broadcast, the rows of a stored table are marked by :mod:`row_masks` instead.
 """
 
 import logging
 import math
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
+from crystal_screen.operators.row_masks import can_be_masked, is_marked
 
 _LOG = logging.getLogger(__name__)
 
-# About 0.02% of absent keys pass a filter with this many keys per block, and 45% one with the most.
+# About 0.02% of absent keys pass a filter with this many keys per block, 4% a crowded one, 45% the fullest.
 KEYS_PER_BLOCK = 24
+CROWDED_KEYS_PER_BLOCK = 68
 MAX_KEYS_PER_BLOCK = 150
 # 128 MB of bits, which let 0.7% of absent keys pass at 100 million keys, and 5% at 150 million.
 MAX_BLOCKS = 2**21
@@ -36,7 +40,8 @@ class KeyFilter:
     """Tells which rows may have a ``key`` (SQL expressions, with commas) that occurs in ``wanted``.
 
     The keys are counted first, and the filter is sized to them. It never loses a row, null keys included.
-    With too many keys nothing is broadcast and every row counts as possible.
+    Any number of keys will do for rows that are read from Parquet. For others, with too many keys nothing
+    is broadcast and every row counts as possible.
     """
 
     def __init__(self, wanted: DataFrame, key: str):
@@ -45,18 +50,25 @@ class KeyFilter:
         if (n_keys := hashes.count()) > MAX_BLOCKS * KEYS_PER_BLOCK:
             (n_keys,) = hashes.select(F.approx_count_distinct("_hash")).first()
         self.n_blocks = blocks_for(n_keys)
+        self._is_crowded = n_keys > MAX_BLOCKS * CROWDED_KEYS_PER_BLOCK
+        self._is_marked = cache(lambda rows: is_marked(rows, wanted, key))
         if self.n_blocks:
             words = {word: f"bit_or({bit})" for word, bit in _BITS.items()}
             self._blocks = sql.aggregate(sql.add(hashes, _block=self._block()), ["_block"], **words)
-        else:
-            _LOG.warning("%d keys are too many for a filter; all rows go on to the join.", n_keys)
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """Every row whose key is wanted, and a few others; an exact join should follow."""
-        return self._probe(rows, "inner", _ALL_SET) if self.n_blocks else rows
+        if self._is_crowded and can_be_masked(rows):
+            return rows.where(self._is_marked(rows))
+        if self.n_blocks:
+            return self._probe(rows, "inner", _ALL_SET)
+        _LOG.warning("There are too many keys to filter rows that are not stored; all go on to the join.")
+        return rows
 
     def impossible(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that :meth:`possible` leaves out."""
+        """Exactly the rows that :meth:`possible` leaves out of the same table."""
+        if self._is_crowded and can_be_masked(rows):
+            return rows.where(~self._is_marked(rows))
         return self._probe(rows, "left", f"_block IS NULL OR NOT {_ALL_SET}") if self.n_blocks else rows.limit(0)
 
     def _block(self) -> str:

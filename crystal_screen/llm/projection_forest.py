@@ -6,6 +6,7 @@ there. Its own leaf has none, and the smaller the detour, the likelier a leaf ho
 """
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -58,8 +59,8 @@ class Forest:
             total += np.where((margin > 0) == side, 0, margin**2)
         return total.min(axis=1)
 
-    def nearest_leaves(self, point: np.ndarray) -> Iterator[tuple[float, int]]:
-        """The detour to every leaf and its number in the whole forest, least detour first.
+    def nearest_leaves(self, point: np.ndarray, limit: float = math.inf) -> Iterator[tuple[float, int]]:
+        """The detour to every leaf within the ``limit`` and its number in the whole forest, least detour first.
 
         All trees share one priority queue of the branches not taken, so a tree that cuts close to the
         point is searched further than one that does not.
@@ -72,7 +73,8 @@ class Forest:
             for value in projections[tree][node.bit_length() - 1 :]:
                 margin = value - cuts[node]
                 node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (detour + margin * margin, tree, node ^ 1))
+                if (across := detour + margin * margin) <= limit:
+                    heapq.heappush(queue, (across, tree, node ^ 1))
             yield detour, (tree - 1) * n_leaves + node
 
     @cached_property

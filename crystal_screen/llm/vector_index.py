@@ -7,7 +7,8 @@ shuffles the index.
 
 A query first searches its own cell. What it finds there tells how far away better neighbours can be, and
 so which other cells are worth a visit. In each, leaves come from a priority queue that all trees share,
-and their vectors are reranked exactly.
+and their vectors are reranked exactly. Every visit takes a copy of its query, so many queries go in blocks,
+whose copies need about as much room as the index itself.
 
 How far to search is measured, not guessed. Some indexed vectors are compared with all others, and the
 *reach* is set to what it takes to find the wanted share of their true neighbours. Clustered vectors need
@@ -20,8 +21,8 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import takewhile
+from functools import lru_cache, reduce
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ from crystal_screen.storage import Location, Store, materialize, scratch_tables,
 SAMPLE_PER_CELL = 64
 MAX_SAMPLE_NUMBERS = 2**24
 MAX_CROWN_DEPTH = 16
+MIN_VISITS_PER_BLOCK = 2**20
 VISITS_PER_TASK = 4096
 SEGMENTS_PER_TASK = 16
 
@@ -109,10 +111,10 @@ class VectorIndex:
         self.segments = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
         self._uri = Location(spark, folder).uri
         with np.load(io.BytesIO(Folder(self._uri).read(_SETTINGS_FILE))) as stored:
-            self._crown = Forest(stored["directions"], stored["cuts"])
+            crown = Forest(stored["directions"], stored["cuts"])
             self.k = int(stored["k"])
             self.cell_reach, self.leaf_reach = stored["reach"].tolist()
-        self.dimension = self._crown.directions.shape[2]
+        self.dimension, self._shared_crown = crown.directions.shape[2], share(spark, crown)
 
     def search(self, queries: DataFrame, skip_own_id: bool = True) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the k nearest that each query finds.
@@ -124,13 +126,12 @@ class VectorIndex:
         """
         with scratch_tables() as store:
             asked = store(_usable(queries, self.dimension).withColumnRenamed("vec_id", "query_id"))
-            at_home = store(self._visit(sql.add(asked, floor=sql.double(NO_FLOOR)), True, skip_own_id, store))
+            first_visits = store(self._visits(sql.add(asked, floor=sql.double(NO_FLOOR)), True))
+            at_home = store(self._search_segments(first_visits, skip_own_id))
             floors = _best(at_home, self.k).where(f"rank = {self.k}").selectExpr("query_id", "score AS floor")
-            informed = asked.join(floors, "query_id", "left").fillna({"floor": NO_FLOOR})
-            found = at_home.union(store(self._visit(informed, False, skip_own_id, store)))
-            effort = sql.aggregate(found, ["query_id"], n_candidates="sum(n_candidates)")
-            best = _best(found, self.k).select("query_id", "rank", "vec_id", "score")
-            return materialize(best.join(effort, "query_id"))
+            informed = store(asked.join(floors, "query_id", "left").fillna({"floor": NO_FLOOR}))
+            blocks = ((informed.where(block), at_home.where(block)) for block in self._blocks(informed))
+            return reduce(DataFrame.union, (self._finish(*block, skip_own_id) for block in blocks))
 
     def recall_of(self, queries: DataFrame, found: DataFrame, skip_own_id: bool = True) -> float:
         """The share of the queries' true neighbours that is in ``found``, a result of :meth:`search`; 1 if none.
@@ -144,33 +145,52 @@ class VectorIndex:
         n_true = true.count()
         return true.join(found, ["query_id", "vec_id"], "left_semi").count() / n_true if n_true else 1.0
 
-    def _visit(self, queries: DataFrame, at_home: bool, skip_own_id: bool, store: Store) -> DataFrame:
-        """Search each query's own cell, or else all other cells within its reach."""
-        crown, uri, dimension, k = share(queries.sparkSession, self._crown), self._uri, self.dimension, self.k
-        cell_reach, leaf_reach = self.cell_reach, self.leaf_reach
+    def _blocks(self, queries: DataFrame) -> list[str]:
+        """Conditions that divide the queries, so that each block makes about as many visits as there are vectors."""
+        (n_vectors,) = self.segments.selectExpr("coalesce(sum(n_vectors), 0)").first()
+        n_blocks = max(math.ceil(self._visits(queries, False).count() / max(n_vectors, MIN_VISITS_PER_BLOCK)), 1)
+        return [f"pmod(xxhash64(query_id), {n_blocks}) = {block}" for block in range(n_blocks)]
+
+    def _finish(self, queries: DataFrame, at_home: DataFrame, skip_own_id: bool) -> DataFrame:
+        """The stored result of a block of queries. Its visits are removed before the next block starts."""
+        with scratch_tables() as store:
+            found = at_home.union(store(self._search_segments(store(self._visits(queries, False)), skip_own_id)))
+            effort = sql.aggregate(found, ["query_id"], n_candidates="sum(n_candidates)")
+            best = _best(found, self.k).select("query_id", "rank", "vec_id", "score")
+            return materialize(best.join(effort, "query_id"))
+
+    def _visits(self, queries: DataFrame, at_home: bool) -> DataFrame:
+        """Each query with every ``file`` of its own cell, or else of all other cells within its reach."""
+        crown, dimension, cell_reach = self._shared_crown, self.dimension, self.cell_reach
+
+        def cells_for(point: np.ndarray, floor: float) -> Iterator[int]:
+            cells = (cell for _, cell in crown.value.nearest_leaves(point, longest_detour(cell_reach, floor)))
+            return islice(cells, 1) if at_home else islice(cells, 1, None)
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                routes = map(cells_for, unit(to_rows(batch["embedding"], dimension)), batch["floor"].to_pylist())
+                pairs = ((row, cell) for row, cells in enumerate(routes) for cell in cells)
+                for some in batched(pairs, VISITS_PER_TASK):
+                    rows, cells = np.array(some, np.int64).T
+                    yield batch.take(rows).append_column("cell", pa.array(cells))
 
-        def cells_for(point: np.ndarray, floor: float) -> list[int]:
-            cells, limit = crown.value.nearest_leaves(point), longest_detour(cell_reach, floor)
-            _, home = next(cells)
-            return [home] if at_home else [cell for _, cell in takewhile(lambda near: near[0] <= limit, cells)]
+        routed = queries.mapInArrow(route, sql.add(queries, cell="0L").schema)
+        return join_summary(routed, self.segments.select("cell", "file"), ["cell"], "inner")
 
-        @F.arrow_udf("array<bigint>")
-        def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            cells = map(cells_for, unit(to_rows(vectors, dimension)), floors.to_pylist())
-            return pa.array(cells, pa.list_(pa.int64()))
+    def _search_segments(self, visits: DataFrame, skip_own_id: bool) -> DataFrame:
+        uri, dimension, k, leaf_reach = self._uri, self.dimension, self.k, self.leaf_reach
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             segment = _segment_reader(uri)
             for batch in batches:
                 ids, floors, files = (batch[name].to_pylist() for name in ("query_id", "floor", "file"))
-                visits = zip(ids, to_rows(batch["embedding"], dimension), floors, files)
+                arrivals = zip(ids, to_rows(batch["embedding"], dimension), floors, files)
                 yield _found(
                     (query_id, segment(file).search(query, query_id if skip_own_id else None, k, leaf_reach, floor))
-                    for query_id, query, floor, file in visits
+                    for query_id, query, floor, file in arrivals
                 )
 
-        routed = queries.withColumn("cell", F.explode(route("embedding", "floor")))
-        visits = store(join_summary(routed, self.segments.select("cell", "file"), ["cell"], "inner"))
         # In ranges, a task loads few segments, and a segment that many queries visit spans many tasks.
         ranged = visits.repartitionByRange(_task_count(visits, VISITS_PER_TASK), "file", "query_id")
         return ranged.sortWithinPartitions("file").mapInArrow(search, _FOUND)

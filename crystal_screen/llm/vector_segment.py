@@ -80,7 +80,8 @@ class Segment:
         Every better neighbour raises the floor and so shortens the search. No count limits the candidates.
         """
         ranking, is_new = Ranking(self, query, own_id, k, floor), np.ones(len(self.vectors), bool)
-        queue, count = self.forest.nearest_leaves(ranking.direction), len(self.forest.cuts)
+        queue = self.forest.nearest_leaves(ranking.direction, longest_detour(reach, floor))
+        count = len(self.forest.cuts)
         while True:
             limit = longest_detour(reach, ranking.floor)
             leaves = []
@@ -104,7 +105,7 @@ class Segment:
 
     def cosines(self, entries: np.ndarray, query: np.ndarray, query_length: float) -> np.ndarray:
         vectors, lengths = self._rescaled
-        return np.einsum("pd,d->p", vectors[entries], query) / (lengths[entries] * query_length)
+        return np.einsum("pd,d->p", vectors.take(entries, axis=0), query) / (lengths[entries] * query_length)
 
     def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some vectors, after the place of each one's vector in ``entries``."""

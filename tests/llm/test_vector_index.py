@@ -45,6 +45,14 @@ def test_the_shared_queue_gives_every_leaf_in_order_of_its_detour(dimension):
     assert forest.detours(points[[0] * 16], same_leaf_in_each_tree) == pytest.approx(by_tree.min(axis=0))
 
 
+@pytest.mark.parametrize("limit", [0, 0.05, 1])
+def test_a_limited_queue_gives_the_start_of_the_whole_one(limit):
+    random = np.random.default_rng(0)
+    forest, point = Forest.grow(random.standard_normal((256, 8)), 3, 5, random), random.standard_normal(8)
+    within = [(detour, leaf) for detour, leaf in forest.nearest_leaves(point) if detour <= limit]
+    assert list(forest.nearest_leaves(point, limit)) == within
+
+
 def test_the_sample_embeddings(spark, sample):
     rows = pq.read_table(sample / "embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: row["embedding"] for row in rows}
@@ -91,6 +99,21 @@ def test_full_cells_and_many_copies_lose_nothing(spark, tmp_path, monkeypatch):
     assert_rows(index.search(vectors.where("vec_id % 5 = 0")).drop("n_candidates"), expected)
 
 
+def test_many_queries_go_in_blocks_no_larger_than_the_index_with_the_same_answers(spark, tmp_path, monkeypatch):
+    vectors = as_table(spark, np.random.default_rng(3).standard_normal((800, 16)))
+    index, asked = build_vector_index(vectors, str(tmp_path), IndexSettings(segment_size=50)), "vec_id % 5 = 0"
+    at_once, sizes, search_segments = records(index.search(vectors.where(asked))), [], index._search_segments
+
+    def counting(visits, skip_own_id):
+        sizes.append(visits.count())
+        return search_segments(visits, skip_own_id)
+
+    monkeypatch.setattr(vector_index, "MIN_VISITS_PER_BLOCK", 1)
+    monkeypatch.setattr(index, "_search_segments", counting)
+    assert_rows(index.search(vectors.where(asked)), at_once)
+    assert sum(sizes) > 2 * 800 and max(sizes) < 1.3 * 800
+
+
 def test_odd_vectors(spark, tmp_path):
     usable = {1: [1.0, 0.0], 2: [2.0, 0.0], 3: [3e200, 4e200], 4: [-1e-300, 0.0], 5: [0.0, 1.0]}
     useless = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 100_000]

@@ -4,7 +4,6 @@ Decompressing is the only part of reading them that has to be done in order, and
 one task streams each file into the shared folder, and then many tasks read byte ranges of that copy.
 """
 
-import shutil
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -12,16 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crystal_screen.functions import sql
+from crystal_screen.sources.decompression import CODECS
 from crystal_screen.sources.folders import Folder
 from crystal_screen.sources.listing import task_count
 from crystal_screen.storage import Location, materialize, new_folder
 
-# The endings of compressed files, and PyArrow's name for the codec that reads each.
-CODECS = {"bz2": "bz2", "deflate": "gzip", "gz": "gzip", "zst": "zstd", "zstd": "zstd"}
 COMPRESSED_BYTES_PER_TASK = 2**25
 
 _IS_COMPRESSED = "coalesce(size_bytes > 0, false) AND path RLIKE " + sql.text(rf"\.(?:{'|'.join(CODECS)})\z")
-_BUFFER_BYTES = 2**22
 
 
 def read_unpacked(
@@ -63,7 +60,8 @@ def _copy(source: Folder, path: str, target: Folder, copy: str) -> int:
     """Decompress one file through a small buffer, and return its unpacked size."""
     with source.open(path) as packed, target.create(copy) as plain:
         try:
-            shutil.copyfileobj(pa.CompressedInputStream(packed, CODECS[path.rpartition(".")[2]]), plain, _BUFFER_BYTES)
+            for piece in CODECS[path.rpartition(".")[2]](packed):
+                plain.write(piece)
         except OSError as error:
             raise OSError(f"Could not unpack {path}: {error}") from error
         return plain.tell()

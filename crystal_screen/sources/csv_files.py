@@ -4,7 +4,6 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
 
 from crystal_screen.functions import sql
 from crystal_screen.functions.text import TEXT_WITHOUT_BOM
@@ -27,8 +26,6 @@ _DIALECT = {
 
 _FIELD = r'(?>"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-# Hadoop frames these codecs in its own way, which only Spark's source can read.
-_HADOOP_FRAMED_NAME = r"\.(?:lz4|snappy)\z"
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -55,11 +52,9 @@ def read_csv_records(
     Each has its ``file``, its ``record_no`` there from 1, and the ``line_no`` on which it starts. A well-formed
     one is a ``row`` of the header's columns, with their types in the schema ``known`` or else as text, and
     null for empty fields. Any other is given as its ``record`` text. A header that lacks a ``required`` column,
-    or differs between the files, is an error. Files may be compressed with gzip, deflate, bzip2 or Zstandard.
+    or differs between the files, is an error. Files may be compressed in any format of :mod:`decompression`.
     """
     files, headers = _csv_files(spark, path), []
-    if _any_hadoop_framed(files):
-        raise ValueError(f"Unpack {path} first; LZ4 and Snappy files cannot be read by byte ranges.")
 
     def split(plain_files: DataFrame, uri: str) -> DataFrame:
         their_headers, their_records = split_csv_files(plain_files, uri, range_bytes)
@@ -82,14 +77,8 @@ def read_csv_records(
 def read_csv_by_header(
     spark: SparkSession, path: str, known: str, required: Collection[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The well-formed rows of :func:`read_csv_records`, and the ``record`` text of the others, both stored.
-
-    LZ4 and Snappy files are accepted too. Spark's own source reads those, each in one task.
-    """
-    if _any_hadoop_framed(_csv_files(spark, path)):
-        records = _read_whole_files(spark, path, known, required)
-    else:
-        records = materialize(read_csv_records(spark, path, known, required).select("row", "record"))
+    """The well-formed rows of :func:`read_csv_records`, and the ``record`` text of the others, both stored."""
+    records = materialize(read_csv_records(spark, path, known, required).select("row", "record"))
     return records.where("record IS NULL").select("row.*"), records.select("record").dropna()
 
 
@@ -141,10 +130,6 @@ def _csv_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).selectExpr(within_store, "length AS size_bytes")
 
 
-def _any_hadoop_framed(files: DataFrame) -> bool:
-    return not files.where(files.path.rlike(_HADOOP_FRAMED_NAME)).isEmpty()
-
-
 def _column_names(header: list[str], required: Collection[str], path: str) -> list[str]:
     """Empty and repeated names get their position, as in Spark's own source."""
     folded = [name.lower() for name in header]
@@ -154,14 +139,3 @@ def _column_names(header: list[str], required: Collection[str], path: str) -> li
     if absent := [name for name in required if name not in names]:
         raise ValueError(f"The header of {path} lacks the columns {', '.join(absent)}.")
     return names
-
-
-def _read_whole_files(spark: SparkSession, path: str, known: str, required: Collection[str]) -> DataFrame:
-    options = _DIALECT | {"lineSep": None, "multiLine": True}
-    header = [name.removeprefix("\N{BYTE ORDER MARK}") for name in spark.read.csv(path, **options).columns]
-    types, names = column_types(known), _column_names(header, required, path)
-    schema = StructType([StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in names])
-    checks = {"enforceSchema": False, "columnNameOfCorruptRecord": "_record"}
-    # Spark notices a malformed record only if it reads all columns.
-    records = materialize(spark.read.csv(path, schema.add("_record", "string"), **options, **checks))
-    return records.selectExpr("struct(* EXCEPT (_record)) AS row", "_record AS record")

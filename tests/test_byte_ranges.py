@@ -23,6 +23,7 @@ from crystal_screen.sources import byte_ranges
 from crystal_screen.sources.commits import OutputFolder
 from crystal_screen.sources.csv_files import read_csv_by_header, read_csv_records
 from crystal_screen.sources.file_tree import FileTree
+from crystal_screen.sources.decompression import CODECS
 from crystal_screen.sources.xyz import read_frames, split_frames
 from tests.builders import file, xyz_frame
 from tests.odd_rows import xyz_files
@@ -117,6 +118,7 @@ def test_compressed_csv_files_span_many_tasks_and_give_the_rows_of_a_plain_one(s
         "appended.csv.gz": gzip.compress(content[:500]) + gzip.compress(content[500:]),
         "a 50%.csv.bz2": bz2.compress(content),
         "log.csv.deflate": zlib.compress(content),
+        "log.csv.lz4": pa.compress(content, "lz4", asbytes=True),
         "log.csv.zst": pa.compress(content, "zstd", asbytes=True),
     }
     root = write_tree(tmp_path, files | {"empty.csv.gz": gzip.compress(b"")})
@@ -133,7 +135,25 @@ def test_a_cut_off_archive_is_named_rather_than_read_in_part(spark, tmp_path):
         read_csv_records(spark, str(tmp_path), SCHEMA, ["number"])
 
 
-def test_snappy_files_are_left_to_the_reader_of_spark(spark, tmp_path):
+@pytest.mark.parametrize("codec", ["lz4", "snappy"])
+def test_one_file_in_hadoop_blocks_spans_many_tasks(spark, tmp_path, codec):
+    # The long value takes several chunks of one block.
+    value = r"if(id = 7, repeat('long\n', 200000), sha2(string(id), 256) || '\n,') AS value"
+    written = spark.range(20_000, numPartitions=1).selectExpr("int(id) AS number", value)
+    lines = written.selectExpr(r"""if(number = 0, 'number,value\n', '') || number || ',"' || value || '"' AS line""")
+    lines.write.text(f"{tmp_path}/log", compression=codec)
+    found = read_csv_records(spark, f"{tmp_path}/log", SCHEMA, ["number"], range_bytes=200_000)
+    found = sorted(found.selectExpr("record_no", "row.*", "spark_partition_id() AS task").collect())
+    assert [row[:-1] for row in found] == [(row.number + 1, *row) for row in written.collect()]
+    assert len({row.task for row in found}) > 4
+
+    (packed,) = (file.read_bytes() for file in Path(tmp_path, "log").glob("part-*"))
+    for damaged in (packed[:2], packed[:6], packed[:-1], b"\0\0\0\1" + packed[4:], b"not compressed at all"):
+        with pytest.raises(OSError):
+            list(CODECS[codec](io.BytesIO(damaged)))
+
+
+def test_a_folder_of_small_snappy_files(spark, tmp_path):
     spark.range(3).toDF("number").write.csv(f"{tmp_path}/log", header=True, compression="snappy")
     rows, malformed = read_csv_by_header(spark, f"{tmp_path}/log", SCHEMA, ["number"])
     assert sorted(rows.collect()) == [(0,), (1,), (2,)] and malformed.isEmpty()

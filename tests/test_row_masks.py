@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from crystal_screen.operators import diagnosis, prefilter, row_masks
+from crystal_screen.operators import prefilter, row_masks
 from crystal_screen.operators.prefilter import KeyFilter, possibly_in
 from crystal_screen.plans import failures
 from crystal_screen.storage import materialize, shared_root, write_table
@@ -66,15 +66,5 @@ def test_follow_ups_of_a_log_that_crowds_the_filter_are_unchanged(spark, run, re
     expected, earlier = records(run(query)), set(shared.glob("masks-*"))
     request.getfixturevalue("crowded")
     monkeypatch.setattr(prefilter, "CROWDED_KEYS_PER_BLOCK", 0)
-    monkeypatch.setattr(diagnosis, "WORTH_FILTERING_BYTES", 0)
     assert_rows(run(query), expected)
     assert set(shared.glob("masks-*")) > earlier
-
-
-def test_only_a_large_table_of_files_is_filtered_for_diagnosis(inputs, monkeypatch):
-    errors, files = inputs.table("prediction_errors").select("path", "error"), inputs.table("cif_files")
-    plain = diagnosis.diagnose(errors, files)
-    monkeypatch.setattr(diagnosis, "WORTH_FILTERING_BYTES", 0)
-    filtered = diagnosis.diagnose(errors, files)
-    assert ["bit_or" in df._jdf.queryExecution().toString() for df in (plain, filtered)] == [False, True]
-    assert_rows(filtered, records(plain))

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -86,3 +87,21 @@ def in_slices(function: Callable[..., pa.Array], max_rows: int = 1024) -> Callab
 
     on_slices.__name__ = function.__name__
     return on_slices
+
+
+def in_byte_slices(function: Callable[[pa.Array], pa.Array], max_bytes: int = 2**20) -> Callable[[pa.Array], pa.Array]:
+    """Like :func:`in_slices`, for a function whose memory follows the size of its texts. A longer text goes alone."""
+
+    def on_slices(texts: pa.Array) -> pa.Array:
+        offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+        if offsets[-1] <= max_bytes:
+            return function(texts)
+        results, start = [], 0
+        while start < len(texts):
+            stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, side="right") - 1)
+            results.append(function(texts[start:stop]))
+            start = stop
+        return pa.concat_arrays(results)
+
+    on_slices.__name__ = function.__name__
+    return on_slices

@@ -4,6 +4,8 @@ Fields are found by tag, so case, quoting and column order do not matter. No tex
 what cannot be read is null, and validation then says what the structure lacks.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +16,7 @@ from crystal_screen.functions import sql
 from crystal_screen.functions.numbers import NUMBER_PATTERN
 from crystal_screen.functions.text import TEXT_WITHOUT_BOM, lack_of_text
 from crystal_screen.kernels.cif_syntax import CifBatch
-from crystal_screen.kernels.ragged import once_per_value, to_lists, to_structs
+from crystal_screen.kernels.ragged import in_byte_slices, once_per_value, to_lists, to_structs
 from crystal_screen.operators.validation import DEFECT
 from crystal_screen.schemas import ANGLES, AXES, CELL, DECLARED, LENGTHS, SITE
 
@@ -58,11 +60,7 @@ def parse_cif(files: DataFrame) -> DataFrame:
     unless it is given). Empty files, of which there can be whole runs, never reach the reader. Nor does
     a text that its batch has already shown, as a run's snapshots do many times over; that takes no shuffle.
     """
-    frame = "frame" if "frame" in files.columns else "0"
-    flagged = sql.compute(files, frame=frame, has_warning=HAS_WARNING, _lack=lack_of_text(files.columns))
-    text = F.expr(f"if(_lack IS NULL, {TEXT_WITHOUT_BOM}, NULL)")
-    parsed = sql.unpack(flagged, F.arrow_udf(once_per_value(read_fields), _FIELDS)(text))
-    return sql.compute(parsed, reason=f"coalesce(_lack, {DEFECT})").drop("_lack")
+    return _parse(files, read_fields, _FIELDS)
 
 
 def atom_types(files: DataFrame) -> DataFrame:
@@ -70,20 +68,38 @@ def atom_types(files: DataFrame) -> DataFrame:
 
     The new columns are ``type_no`` from 0, whether the file also ``parsed`` as a valid structure, ``element``
     as written, and the ``TYPE_PROPERTIES``, null where absent or not a number. Files that never mention
-    the loop's key are not parsed at all.
+    the loop's key are not parsed at all, and the others in one pass for both their structure and their types.
     """
     properties = ", ".join(f"{name} double" for name in TYPE_PROPERTIES)
-    read = F.arrow_udf(once_per_value(_read_types), f"array<struct<element string, {properties}>>")
+    fields = f"{_FIELDS}, _types array<struct<element string, {properties}>>"
     mentioning = files.where(F.col("text").rlike(f"(?i){TYPE_SYMBOL_TAG}"))
-    parsed = parse_cif(mentioning).withColumn("_types", read(F.expr(TEXT_WITHOUT_BOM)))
+    parsed = _parse(mentioning, _read_fields_and_types, fields)
     kept = [f"`{name}`" for name in files.columns if name != "text"]
     rows = parsed.selectExpr(*kept, "posexplode(_types) AS (type_no, _type)", "reason IS NULL AS parsed")
     return rows.selectExpr(*kept, "type_no", "parsed", "_type.*")
 
 
+@in_byte_slices
 def read_fields(texts: pa.Array) -> pa.Array:
     """One struct of structure fields for each text of an Arrow batch."""
+    return _fields(CifBatch(texts))
+
+
+@in_byte_slices
+def _read_fields_and_types(texts: pa.Array) -> pa.Array:
     batch = CifBatch(texts)
+    return _fields(batch, _types=_types(batch))
+
+
+def _parse(files: DataFrame, read: Callable[[pa.Array], pa.Array], fields: str) -> DataFrame:
+    frame = "frame" if "frame" in files.columns else "0"
+    flagged = sql.compute(files, frame=frame, has_warning=HAS_WARNING, _lack=lack_of_text(files.columns))
+    text = F.expr(f"if(_lack IS NULL, {TEXT_WITHOUT_BOM}, NULL)")
+    parsed = sql.unpack(flagged, F.arrow_udf(once_per_value(read), fields)(text))
+    return sql.compute(parsed, reason=f"coalesce(_lack, {DEFECT})").drop("_lack")
+
+
+def _fields(batch: CifBatch, **more: pa.Array) -> pa.Array:
     n_operations, (operations,) = batch.loop(OPERATION_TAG, OPERATION_TAG)
     return to_structs(
         block_name=batch.block_name(),
@@ -98,6 +114,7 @@ def read_fields(texts: pa.Array) -> pa.Array:
             volume=_numbers(batch.item("_cell_volume")),
             z=_whole_numbers(batch.item("_cell_formula_units_z")),
         ),
+        **more,
     )
 
 
@@ -113,9 +130,9 @@ def _sites(batch: CifBatch) -> pa.Array:
     return to_lists(sites, n_sites)
 
 
-def _read_types(texts: pa.Array) -> pa.Array:
+def _types(batch: CifBatch) -> pa.Array:
     tags = (f"_atom_type_{name}" for name in TYPE_PROPERTIES)
-    n_types, (element, *values) = CifBatch(texts).loop(TYPE_SYMBOL_TAG, TYPE_SYMBOL_TAG, *tags)
+    n_types, (element, *values) = batch.loop(TYPE_SYMBOL_TAG, TYPE_SYMBOL_TAG, *tags)
     return to_lists(to_structs(element=element, **dict(zip(TYPE_PROPERTIES, map(_numbers, values)))), n_types)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from crystal_screen.functions import sql
 from crystal_screen.functions.text import TEXT_WITHOUT_BOM
 from crystal_screen.kernels.cif_syntax import CifBatch
-from crystal_screen.kernels.ragged import skipping_nulls, to_lists, to_structs
+from crystal_screen.kernels.ragged import in_byte_slices, skipping_nulls, to_lists, to_structs
 from crystal_screen.operators.validation import FAULTS, fault
 from crystal_screen.sources.cif import CELL_TAGS, OPERATION_TAG, SITE_TAGS, parse_cif
 
@@ -39,6 +39,7 @@ def locate_faults(files: DataFrame) -> DataFrame:
     return located.select("path", "reason", "row_no", "field", "token.*")
 
 
+@in_byte_slices
 def _written_tokens(texts: pa.Array) -> pa.Array:
     batch = CifBatch(texts, located=True)
     n_operations, (operations,) = batch.loop(OPERATION_TAG, OPERATION_TAG)

@@ -1,10 +1,14 @@
 """The batch reader against the character-by-character one, on made-up and corrupted text."""
 
+import tracemalloc
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crystal_screen.sources.cif import parse_cif, read_fields
+from crystal_screen.sources.cif import atom_types, parse_cif, read_fields
+from crystal_screen.sources.cif_faults import _written_tokens
 from tests.brute_force.formats import cif_fields
 from tests.builders import cif_text, file
 from tests.support import assert_rows, table
@@ -41,3 +45,37 @@ def test_a_very_long_file_is_read_to_its_end(spark):
         parse_cif(files).selectExpr("path", "reason", "size(sites) AS n"),
         [("whole", None, 10**5), ("broken", "bad_site", 10**5 + 1)],
     )
+
+
+@pytest.mark.parametrize("read", [read_fields, _written_tokens])
+def test_the_memory_for_tokens_does_not_grow_with_the_batch(read):
+    # Most tokens are in a loop that is not returned, so the result itself stays small.
+    text = cif_text() + "loop_ _refln_index_h _refln_index_k _refln_index_l\n" + "1 0 2\n" * 200
+
+    def peak_bytes(n_files):
+        texts = pa.array([f"{text}# {i}" for i in range(n_files)])
+        tracemalloc.start()
+        try:
+            assert len(read(texts)) == n_files
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(8000) < 1.5 * peak_bytes(1000)
+
+
+def test_a_batch_of_several_megabytes_reads_as_each_text_would_alone():
+    paddings = [1_500_000, 0, 400_000, 400_000, 400_000, 0, 0, 1_500_000]
+    texts = [f"#{'x' * n}\n{cif_text([('Fe', i / 10, 0, 0)] * i)}" for i, n in enumerate(paddings)] + [""]
+    assert read_fields(pa.array(texts)).to_pylist() == list(map(cif_fields, texts))
+
+
+def test_atom_types_stay_with_their_files_in_a_batch_of_several_megabytes(spark):
+    def text(i):
+        return f"#{'x' * 300_000}\n{cif_text() if i % 2 else ''}loop_ _atom_type_symbol _atom_type_radius Fe {i} O ?"
+
+    files = table(spark, "cif_files", [file(str(i), text(i % 10)) for i in range(12)]).coalesce(1)
+    assert_rows(
+        atom_types(files).select("path", "parsed", "type_no", "element", "radius"),
+        [(str(i), i % 2 == 1, *row) for i in range(12) for row in [(0, "Fe", float(i % 10)), (1, "O", None)]],
+    )

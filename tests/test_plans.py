@@ -8,7 +8,7 @@ from crystal_screen.jobs.incremental import PredictionTable, ResumableScoring
 from crystal_screen.operators.diagnosis import diagnose
 from crystal_screen.operators.error_report import report_entries
 from crystal_screen.operators.scoring import outcomes, route_outcomes
-from crystal_screen.plans import failures, generation, screening, structures
+from crystal_screen.plans import failures, files, generation, screening, structures
 from crystal_screen.sources.cif import parse_cif
 from crystal_screen.sources.commits import KeyedTable
 from crystal_screen.storage import materialize
@@ -47,6 +47,10 @@ def test_scoring_needs_no_shuffle_and_runs_each_costly_step_once(inputs):
             assert plan.count(step) == 1
 
 
+def test_atom_types_take_one_python_worker_per_task(run):
+    assert plan_of(run(files.parse_atom_types)).count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [

@@ -53,6 +53,15 @@ def to_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
+def to_views(texts: pa.Array) -> list[memoryview | None]:
+    """The bytes of each text where they lie in the array, without a copy. Nulls give None."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, buffer = texts.buffers()
+    chars, bounds = memoryview(buffer or b""), np.frombuffer(offsets, np.int64)[texts.offset :]
+    present = texts.is_valid().to_pylist()
+    return [chars[bounds[row] : bounds[row + 1]] if present[row] else None for row in range(len(texts))]
+
+
 def skipping_nulls(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
     """Keep rows with a null argument away from a function of columns, and give them null."""
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from crystal_screen.functions import sql
+from crystal_screen.kernels.ragged import to_views
 from crystal_screen.operators.prefilter import possibly_in
 from crystal_screen.operators.provenance import Selection
 from crystal_screen.sources.commits import published
@@ -132,8 +133,8 @@ def write_files(files: DataFrame, root: str, path_column: str = "path") -> DataF
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(uri)
         for batch in batches:
-            paths, texts = batch.select([path_column, "text"]).drop_null().columns
-            folder.write_all(dict(zip(paths.to_pylist(), texts.cast(pa.binary()).to_pylist())))
+            rows = zip(batch[path_column].to_pylist(), to_views(batch["text"]))
+            folder.write_all({path: text for path, text in rows if path is not None and text is not None})
             yield batch.drop_columns("text")
 
     return materialize(files.mapInArrow(write, files.drop("text").schema))

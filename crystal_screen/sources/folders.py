@@ -138,7 +138,7 @@ class Folder:
             misspelt.update(unseen.values())
         return [path if misspelt.isdisjoint(own) else None for path, own in zip(paths, steps)]
 
-    def write_all(self, contents: dict[str, bytes]) -> None:
+    def write_all(self, contents: dict[str, bytes | memoryview]) -> None:
         def write(path: str) -> None:
             with self._fs.open_output_stream(self._inside(path), compression=None) as file:
                 file.write(contents[path])

@@ -10,7 +10,7 @@ from crystal_screen.operators.elements import Elements, standard_order
 from crystal_screen.operators.symmetry import with_atoms
 from crystal_screen.schemas import AXES, CELL_FIELDS
 from crystal_screen.sources.cif import CIF_NAMES, parse_cif
-from crystal_screen.sources.cif_writer import p1_cif_text
+from crystal_screen.sources.cif_writer import are_whole_and_inside, p1_cif_text
 from crystal_screen.sources.commits import replacing
 from crystal_screen.sources.csv_files import write_csv
 from crystal_screen.sources.file_tree import CIF_FOLDER, Files, as_file_table, read_back, write_files
@@ -52,11 +52,9 @@ def clean_cif(spark: SparkSession, files: Files, elements: Elements, output_dir:
     Numbers are rounded to eight decimals. Returns the written files with their text.
     """
     expanded = with_atoms(parse_cif(as_file_table(spark, files, CIF_NAMES)), _WRITTEN_FIELDS)
-    structures = with_composition(_rounded(expanded))
     ordered = f"transform({standard_order('atoms', elements)}, position -> atoms[position])"
-    cleaned = structures.selectExpr(
-        "path", "reason", "path AS cif_path", f"{p1_cif_text(atoms=ordered)} AS text"
-    )
+    structures = sql.add(with_composition(_rounded(expanded)), atoms=ordered)
+    cleaned = structures.selectExpr("path", "reason", "path AS cif_path", f"{p1_cif_text()} AS text")
     return _publish(cleaned, output_dir, "path")
 
 
@@ -82,7 +80,7 @@ def _with_contents(structures: DataFrame) -> DataFrame:
 def _rounded(structures: DataFrame) -> DataFrame:
     """The cell and atoms as they will be written, so that volume and formula follow from those values.
 
-    A cell or occupancy that rounding would make invalid stays in full.
+    A cell or occupancy that rounding would make invalid stays in full. Atoms are rebuilt only if one may change.
     """
     cell = sql.struct(**{field: f"round(cell.{field}, 8)" for field in CELL_FIELDS})
     atom = sql.struct(
@@ -94,7 +92,7 @@ def _rounded(structures: DataFrame) -> DataFrame:
     return sql.compute(
         structures,
         cell=sql.let("short", cell, f"if({is_good_cell('short')}, short, cell)"),
-        atoms=f"transform(atoms, atom -> {atom})",
+        atoms=f"if({are_whole_and_inside('atoms')}, atoms, transform(atoms, atom -> {atom}))",
     )
 
 

@@ -39,7 +39,7 @@ def p1_cif_text(
     formula_structural: str = "formula_reduced",
     formula_sum: str = "formula_sum",
 ) -> str:
-    """The CIF text of a row with a ``cell``, a composition, and atoms that have labels."""
+    """The CIF text of a row with a ``cell``, a composition, and a column of atoms that have labels."""
     header = [
         r"regexp_replace(formula_reduced, '\\s', '')",
         *(_exact(f"cell.{field}") for field in CELL_FIELDS),
@@ -48,6 +48,31 @@ def p1_cif_text(
         _quoted(formula_structural),
         _quoted(formula_sum),
     ]
+    plain, general = (f"transform({atoms}, atom -> {line})" for line in (_plain_site_line(), _site_line()))
+    site_lines = f"if({_are_plain(atoms)}, {plain}, {general})"
+    return f"format_string({sql.text(_HEADER)}, {', '.join(header)}) || array_join({site_lines}, '')"
+
+
+def are_whole_and_inside(atoms: str) -> str:
+    """Whether all atoms have the occupancy 1, and no coordinate that eight decimals could round up to 1."""
+    inside = (f"array_max({atoms}.{axis}) < 1D - 1e-8" for axis in AXES)
+    return sql.all_of([f"array_min({atoms}.occupancy) = 1D", *inside])
+
+
+def _are_plain(atoms: str) -> str:
+    """Whether no atom needs quotes or a number of another form. Whole arrays are far quicker to test than atoms."""
+    names = f"concat({atoms}.element, {atoms}.label)"
+    bare = f"array_join({names}, '') NOT RLIKE '[^A-Za-z0-9]' AND NOT array_contains({names}, '')"
+    return f"{are_whole_and_inside(atoms)} AND {bare}"
+
+
+def _plain_site_line() -> str:
+    """The same line as :func:`_site_line`, for an ``atom`` that is known to be plain."""
+    position = ", ".join(f"'  0.', lpad(bigint(rint(atom.{axis} * 1e8)), 8, '0')" for axis in AXES)
+    return rf"concat('  ', atom.element, '  ', atom.label, '  1', {position}, '  1.00000000\n')"
+
+
+def _site_line() -> str:
     site = [
         _quoted("atom.element"),
         _quoted("atom.label"),
@@ -55,8 +80,7 @@ def p1_cif_text(
         *(_coordinate(f"atom.{axis}") for axis in AXES),
         f"if(atom.occupancy = 1D, '1.00000000', {_exact('atom.occupancy')})",
     ]
-    site_lines = rf"transform({atoms}, atom -> concat_ws('  ', '', {', '.join(site)}) || '\n')"
-    return f"format_string({sql.text(_HEADER)}, {', '.join(header)}) || array_join({site_lines}, '')"
+    return rf"concat_ws('  ', '', {', '.join(site)}) || '\n'"
 
 
 def _coordinate(value: str) -> str:

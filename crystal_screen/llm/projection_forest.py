Make each visit to a vector segment cheaper

Symptom: nearest_embeddings took 468 Python seconds a GB, and searching the segments was its slowest stage.
Evidence: A profile put a visit's time in the leaf queue and in reranking, which gathered and scored thousands of candidates in double precision to keep five.
Fix: A single-precision product with a safe error bound rules out candidates, and only the rest get exact cosines. The queue's loop uses plain floats and local lists. Leaves, scores and n_candidates stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 233 -> 293 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2344 -> 1354 s, shuffle 1.28 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 264 -> 221 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -66,13 +66,13 @@ class Forest:
         point is searched further than one that does not.
         """
         (projections,), n_leaves = self.project(point[None]).tolist(), self.n_leaves
-        queue = [(0.0, tree, 1) for tree in range(len(projections))]
+        queue, cut_lists = [(0.0, tree, 1) for tree in range(len(projections))], self._cut_lists
         while queue:
             detour, tree, node = heapq.heappop(queue)
-            cuts = self._cut_lists[tree]
+            cuts = cut_lists[tree]
             for value in projections[tree][node.bit_length() - 1 :]:
                 margin = value - cuts[node]
-                node = 2 * node + (margin > 0)
+                node = 2 * node + 1 if margin > 0.0 else 2 * node
                 if (across := detour + margin * margin) <= limit:
                     heapq.heappush(queue, (across, tree, node ^ 1))
             yield detour, (tree - 1) * n_leaves + node

@@ -35,7 +35,7 @@ def squared_distance(cosine: float | np.ndarray) -> float | np.ndarray:
 
 def longest_detour(reach: float, floor: float) -> float:
     """How far a search goes, given the least score that can still make its result."""
-    return math.inf if floor == NO_FLOOR else reach * squared_distance(floor) + _ROUNDING
+    return math.inf if floor == NO_FLOOR else float(reach * squared_distance(floor) + _ROUNDING)
 
 
 @dataclass
@@ -81,14 +81,14 @@ class Segment:
         """
         ranking, is_new = Ranking(self, query, own_id, k, floor), np.ones(len(self.vectors), bool)
         queue = self.forest.nearest_leaves(ranking.direction, longest_detour(reach, floor))
-        count = len(self.forest.cuts)
+        count, members = len(self.forest.cuts), self._members
         while True:
             limit = longest_detour(reach, ranking.floor)
             leaves = []
             for detour, leaf in islice(queue, count):
                 if detour > limit:
                     break
-                leaves.append(self._members[leaf])
+                leaves.append(members[leaf])
             is_member = np.zeros_like(is_new)
             is_member[np.concatenate([np.empty(0, np.int64), *leaves])] = True
             ranking.add(np.flatnonzero(is_member & is_new))
@@ -104,8 +104,22 @@ class Segment:
         return ranking
 
     def cosines(self, entries: np.ndarray, query: np.ndarray, query_length: float) -> np.ndarray:
-        vectors, lengths = self._rescaled
-        return np.einsum("pd,d->p", vectors.take(entries, axis=0), query) / (lengths[entries] * query_length)
+        vectors, lengths = rescaled(self.vectors[entries])
+        return np.einsum("pd,d->p", vectors, query) / (lengths * query_length)
+
+    def contenders(self, entries: np.ndarray, direction: np.ndarray, count: int, floor: float) -> np.ndarray:
+        """Those of the entries that may reach the ``floor`` and be among the ``count`` nearest to a unit vector.
+
+        Single precision is enough to rule out the others. It rounds both vectors and each step of their
+        product, and ``error`` is twice what that can add up to, so no contender is ever lost.
+        """
+        rough = self._directions.take(entries, axis=0) @ direction.astype(np.float32)
+        error = (len(direction) + 2) * float(np.finfo(np.float32).eps)
+        high = rough >= floor - error
+        entries, rough = entries[high], rough[high]
+        if len(entries) <= count:
+            return entries
+        return entries[rough >= np.partition(rough, -count)[-count] - 2 * error]
 
     def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some vectors, after the place of each one's vector in ``entries``."""
@@ -113,8 +127,8 @@ class Segment:
         return place, self.ids[self._first_ids[entries[place]] + nth]
 
     @cached_property
-    def _rescaled(self) -> tuple[np.ndarray, np.ndarray]:
-        return rescaled(self.vectors)
+    def _directions(self) -> np.ndarray:
+        return unit(self.vectors).astype(np.float32)
 
     @cached_property
     def _first_ids(self) -> np.ndarray:
@@ -141,10 +155,12 @@ class Ranking:
 
     def add(self, entries: np.ndarray) -> None:
         self.n_candidates += len(entries)
-        scores = self._segment.cosines(entries, self._query, self._length)
         # One more than k vectors are enough, since only one of them can stand for the query alone.
-        cut = np.partition(scores, -self._k - 1)[-self._k - 1] if len(scores) > self._k else NO_FLOOR
-        promising = scores >= max(cut, self.floor)
+        entries = self._segment.contenders(entries, self.direction, self._k + 1, self.floor)
+        if not len(entries):
+            return
+        scores = self._segment.cosines(entries, self._query, self._length)
+        promising = scores >= self.floor
         place, ids = self._segment.ids_of(entries[promising])
         is_other = ids != self._own_id
         place, ids = place[is_other], np.append(self.ids, ids[is_other])

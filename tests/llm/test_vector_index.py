@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crystal_screen.llm import queries, vector_index
 from crystal_screen.llm.projection_forest import Forest
 from crystal_screen.llm.vector_index import IndexSettings, VectorIndex, build_vector_index
+from crystal_screen.llm.vector_segment import NO_FLOOR, Segment, rescaled
 from tests.llm import brute_force
 from tests.support import assert_rows, records
 
@@ -53,6 +54,38 @@ def test_a_limited_queue_gives_the_start_of_the_whole_one(limit):
     assert list(forest.nearest_leaves(point, limit)) == within
 
 
+def as_segment(matrix):
+    return Segment.grow(matrix, np.ones(len(matrix), np.int64), np.arange(len(matrix)), 3, 16, np.random.default_rng(0))
+
+
+def test_few_candidates_are_scored_in_double_precision(monkeypatch):
+    matrix = np.random.default_rng(4).standard_normal((2000, 32))
+    segment, scored, cosines = as_segment(matrix), [], Segment.cosines
+
+    def counting(segment, entries, *query):
+        scored.extend(entries)
+        return cosines(segment, entries, *query)
+
+    monkeypatch.setattr(Segment, "cosines", counting)
+    assert segment.search(matrix[0], 0, 5, math.inf, NO_FLOOR).n_candidates == 2000
+    assert len(scored) < 50
+
+
+@pytest.mark.parametrize("dimension", [1, 3, 700])
+@pytest.mark.parametrize("noise", [0, 1e-6, 1e-3, 1])
+def test_scores_too_close_for_single_precision_are_ranked_exactly(dimension, noise):
+    random, ids = np.random.default_rng(5), np.arange(300)
+    matrix = random.standard_normal(dimension) + noise * random.standard_normal((300, dimension))
+    matrix *= 10.0 ** random.integers(-200, 200, (300, 1))
+    segment = as_segment(matrix)
+    for own_id, (query, length) in enumerate(zip(*rescaled(matrix[:10]))):
+        scores = segment.cosines(ids, query, length)
+        best = [i for i in np.lexsort((ids, -scores)) if i != own_id][:5]
+        for floor in (NO_FLOOR, scores[best[-1]]):
+            found = segment.search(matrix[own_id], own_id, 5, math.inf, floor)
+            assert (found.ids.tolist(), found.scores.tolist()) == (best, scores[best].tolist())
+
+
 def test_the_sample_embeddings(spark, sample):
     rows = pq.read_table(sample / "embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: row["embedding"] for row in rows}

Merge equal vectors in one shuffle when building an index

Symptom: nearest_embeddings took 385 JVM and 14 GC seconds a GB, and shuffled 59 MB for 0.02 GB of input.
Evidence: The stages that merge equal vectors had the most JVM time. They sorted by whole vectors, then shuffled all vectors again to group rows that were already together.
Fix: Sort by the vector's hash ahead of the vector, and gather the ids with a second window over the same partitions. Copies of a common vector are still cut down before the shuffle.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 233 -> 293 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2344 -> 1354 s, shuffle 1.28 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 264 -> 221 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -26,7 +26,7 @@ from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crystal_screen.functions import sql
@@ -82,10 +82,9 @@ def build_vector_index(vectors: DataFrame, output_dir: str, settings: IndexSetti
     other can ever be an answer. Other columns are ignored, and an empty table gives an empty index.
     """
     spark, dimension = vectors.sparkSession, _usual_dimension(vectors)
-    least_ids = top_per_group(_usable(vectors, dimension), ["embedding"], ["vec_id"], settings.k + 1)
     with replacing(spark, output_dir) as folder, scratch_tables() as store:
         uri = Location(spark, folder).uri
-        entries = store(sql.aggregate(least_ids, ["embedding"], ids="sort_array(collect_list(vec_id))"))
+        entries = store(_entries(_usable(vectors, dimension), settings.k + 1))
         depth = min((max(entries.count() - 1, 0) // settings.segment_size).bit_length(), MAX_CROWN_DEPTH)
         n_sampled = max(settings.n_trials, min(SAMPLE_PER_CELL << depth, MAX_SAMPLE_NUMBERS // dimension))
         sample = _sample(entries, n_sampled, settings.seed)
@@ -216,6 +215,18 @@ def _usable(rows: DataFrame, dimension: int) -> DataFrame:
     return sql.aggregate(typed, ["vec_id"], embedding="min(embedding)")
 
 
+def _entries(vectors: DataFrame, max_ids: int) -> DataFrame:
+    """Each distinct ``embedding`` with its least ``ids``.
+
+    Sorting by the hash first spares nearly all comparisons of whole vectors. A second window gathers the
+    ids where they already are; grouping by the vector would shuffle it once more.
+    """
+    keys = ["hash", "embedding"]
+    least = top_per_group(sql.add(vectors, hash="xxhash64(embedding)"), keys, ["vec_id"], max_ids)
+    ids = F.sort_array(F.collect_list("vec_id").over(Window.partitionBy(*keys)))
+    return least.withColumn("ids", ids).where("rank = 1").select("embedding", "ids")
+
+
 def _sample(entries: DataFrame, size: int, seed: int) -> pa.Table:
     """The entries with the least hashes, in that order. A filter spares most of the others the sort."""
     level = f"shiftrightunsigned(xxhash64({int(seed)}L, ids[0]), 11) / {sql.double(2**53)}"

@@ -1,6 +1,7 @@
 """The forest's answers against comparing every query with every vector. All vectors are made up."""
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,15 @@ def test_scores_too_close_for_single_precision_are_ranked_exactly(dimension, noi
             assert (found.ids.tolist(), found.scores.tolist()) == (best, scores[best].tolist())
 
 
+def test_equal_vectors_share_an_entry_after_one_shuffle_by_id_and_one_by_vector(spark):
+    copies = [(i, [1.0, -0.0 if i % 2 else 0.0]) for i in range(9, 2, -1)]
+    rows = [*copies, *copies, (1, [2.0, 2.0]), (1, [3.0, 0.0]), (2, None), (0, [1.0, None]), (None, [1.0, 0.0])]
+    entries = vector_index._entries(vector_index._usable(spark.createDataFrame(rows, SCHEMA), 2), 3)
+    plan = entries._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and re.search("WindowGroupLimit .* Partial", plan)
+    assert sorted(map(tuple, entries.collect())) == [([1.0, 0.0], [3, 4, 5]), ([2.0, 2.0], [1])]
+
+
 def test_the_sample_embeddings(spark, sample):
     rows = pq.read_table(sample / "embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: row["embedding"] for row in rows}
